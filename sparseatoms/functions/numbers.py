@@ -18,6 +18,10 @@ def kept_count(length: Column, fraction: float) -> Column:
     return F.greatest(F.rint(length * fraction).cast("bigint"), F.lit(1))
 
 
-def sum_of_squares(value: str) -> Column:
-    """The aggregate of the squares of a column."""
-    return F.expr(f"sum({value} * {value})")
+def tie_key(value: str, typical_size: str) -> str:
+    """SQL for `value` rounded to steps of 2**-40 of the size of its vector's typical entry.
+
+    Sums of the same terms in another order differ in their last bits, but tie on this key.
+    """
+    step = f"({typical_size} / {2**40}D)"
+    return f"coalesce(rint(try_divide({value}, {step})) * {step}, 0D)"

@@ -20,6 +20,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from sparseatoms.functions.numbers import tie_key
 from sparseatoms.learning.layout import Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.learning.starts import VectorSource, attach, count_vectors
 from sparseatoms.operators.generate import shared_positions
@@ -70,10 +71,11 @@ class TableVector:
 
 
 class TableCode(NamedTuple):
-    """A stored vector up to its cutoff."""
+    """The stored vector `name`, as far as the SQL expression `key` is within its cutoff."""
 
     table: Table
     name: str
+    key: str
     cutoff: Cutoff
     norm: float
 
@@ -86,9 +88,9 @@ class TableCode(NamedTuple):
         return self.entry(elsewhere=0.0)
 
     def entry(self, elsewhere: float) -> str:
-        name, value = self.name, _double(self.cutoff.value)
-        kept = f"{name} > {value} OR ({name} = {value} AND idx <= {self.cutoff.idx})"
-        return f"if({kept}, {name}, {_double(elsewhere)})"
+        key, cutoff = self.key, _double(self.cutoff.value)
+        kept = f"{key} > {cutoff} OR ({key} = {cutoff} AND idx <= {self.cutoff.idx})"
+        return f"if({kept}, {self.name}, {_double(elsewhere)})"
 
 
 Stored = TableVector | TableCode
@@ -118,22 +120,30 @@ class JoinLayout(Layout):
         columns = attach(cells.groupBy(F.col("col_id").alias("idx")).agg(squares), codes)
         self._columns, found = self._save(columns, _extras(codes), "sum_squares")
         self.n_cols = found["length"]
-        self.empty_code = TableCode(self._columns, "0D", Cutoff(math.inf, 0), 0.0)
+        self.empty_code = TableCode(self._columns, "0D", "0D", Cutoff(math.inf, 0), 0.0)
         self.given_codes = [
-            TableCode(self._columns, name, KEEP_ALL, math.sqrt(found[f"{name}_squares"]))
+            TableCode(self._columns, name, name, KEEP_ALL, math.sqrt(found[f"{name}_squares"]))
             for name in self._columns.vectors
         ]
 
     def encode(self, requests: Sequence[Encoding]) -> list[TableCode]:
-        table, _ = self._multiply(
+        table, found = self._multiply(
             self._by_row,
             source=self._rows,
             target=self._columns,
             requests=[(request.atom, request.removed) for request in requests],
         )
         ranks = {name: request.r for name, request in zip(table.vectors, requests, strict=True)}
-        selections = select_largest(table.frame, ranks, self.n_cols)
-        return [TableCode(table, name, *found) for name, found in zip(ranks, selections, strict=True)]
+        keys = {
+            name: tie_key(name, _double(math.sqrt(found[f"{name}_squares"] / self.n_cols)))
+            for name in ranks
+        }
+        keyed = table.frame.selectExpr("idx", *(f"{key} AS {name}" for name, key in keys.items()))
+        selections = select_largest(keyed, ranks, self.n_cols)
+        return [
+            TableCode(table, name, keys[name], *selection)
+            for name, selection in zip(ranks, selections, strict=True)
+        ]
 
     def expand(self, requests: Sequence[Expansion]) -> list[Centered]:
         transposed = [(code, [(z, u) for u, z in removed]) for code, removed in requests]

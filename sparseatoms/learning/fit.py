@@ -32,7 +32,7 @@ from sparseatoms.learning.settings import (
 )
 
 # Below this, a squared distance that was derived from dot products has lost too many digits.
-SMALL_SQUARED_DISTANCE = 1e-8
+SMALL_SQUARED_DISTANCE = 1e-5
 
 OUTCOME_SCHEMA = (
     "steps int, delta double, status string, atom_norm double, code_norm double,"

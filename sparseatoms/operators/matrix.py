@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sparseatoms.functions.numbers import is_finite
 from sparseatoms.operators.generate import shared_positions
-from sparseatoms.operators.ranking import top_r
+from sparseatoms.operators.ranking import top_r, top_r_of_sums
 from sparseatoms.operators.vectors import finite_records, sum_by_key, vector_norm, zero_fill
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import pin, pin_counted
@@ -83,7 +83,7 @@ def encode(
     fraction: float | None = None,
 ) -> DataFrame:
     """The sparse code of each atom u, taken as it is: the `top_r` entries of uᵀS."""
-    return top_r(vecmat(atoms, cells, by), r, by, fraction).drop("rank")
+    return top_r_of_sums(vecmat(atoms, cells, by), r, by, fraction).drop("rank")
 
 
 def deflate(

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparseatoms.functions.numbers import kept_count
+from sparseatoms.functions.numbers import kept_count, tie_key
+from sparseatoms.plans.joins import with_group_totals
+from sparseatoms.plans.lineage import pin
 from sparseatoms.plans.ordering import rank_within
 
 # Up to this r, every task cuts each vector down to r entries before the shuffle.
@@ -37,6 +39,15 @@ def top_r(
     return rank_within(vectors, by, _largest_first()).where(kept).drop("size")
 
 
+def top_r_of_sums(
+    sums: DataFrame, r: int | None = None, by: Sequence[str] = (), fraction: float | None = None
+) -> DataFrame:
+    """`top_r` for computed values, whose ties must not depend on the order of summation."""
+    sized = with_group_totals(pin(sums), by, typical=F.expr("sqrt(avg(value * value))"))
+    keyed = sized.selectExpr(*by, "idx", f"{tie_key('value', 'typical')} AS value", "value AS sum")
+    return top_r(keyed, r, by, fraction).selectExpr(*by, "idx", "sum AS value", "rank")
+
+
 def sparsify(
     vectors: DataFrame, r: int | None = None, by: Sequence[str] = (), fraction: float | None = None
 ) -> DataFrame:

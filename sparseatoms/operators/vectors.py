@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparseatoms.functions.numbers import is_finite, sum_of_squares
+from sparseatoms.functions.numbers import is_finite
 from sparseatoms.plans.joins import lookup_join, with_group_totals
 from sparseatoms.plans.lineage import pin, pin_counted
 
@@ -77,7 +77,7 @@ def vector_norm(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return vectors.groupBy(*by).agg(
         F.expr("count(*) AS n_entries"),
         F.expr("coalesce(sum(value), 0D) AS total"),
-        F.sqrt(F.coalesce(sum_of_squares("value"), F.lit(0.0))).alias("norm"),
+        F.expr("sqrt(coalesce(sum(value * value), 0D)) AS norm"),
     )
 
 

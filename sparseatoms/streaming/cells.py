@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparseatoms.functions.numbers import is_finite
 from sparseatoms.operators.matrix import vecmat
-from sparseatoms.operators.ranking import top_r
+from sparseatoms.operators.ranking import top_r_of_sums
 from sparseatoms.operators.vectors import finite_records, sum_by_key
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import pin_counted
@@ -65,7 +65,7 @@ class SparseCodes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.upsert(batch_id, vecmat(self._signals, batch, ["signal_id"]))
-        strongest = top_r(self.totals.read(), self._r, ["signal_id"])
+        strongest = top_r_of_sums(self.totals.read(), self._r, ["signal_id"])
         self.codes.replace(
             batch_id, strongest.selectExpr("signal_id", "idx AS col_id", "value", "int(rank) AS rank")
         )

@@ -1,0 +1,63 @@
+"""The plans for data beyond the size limits give the same answers as those within them."""
+
+import pytest
+
+from sparseatoms.plans import limits
+from sparseatoms.queries import factorizations, matrices, reports, streams, text, vectors
+from tests.support.answers import QUERIES, assert_right_answer
+from tests.support.plans import LAYOUTS, MANY_PARTITIONS, NO_BROADCASTS
+
+ALGEBRA = [q for q in QUERIES if q.__module__ in (m.__name__ for m in (text, vectors, matrices))]
+STREAMS = [streams.stream_row_scores, streams.stream_sparse_codes, streams.stream_current_outputs]
+
+# Between them, these use every operation of a layout.
+FITS = [
+    factorizations.alternating_step,
+    factorizations.approx_dense_components,
+    factorizations.atom_job_on_cell_files,
+    factorizations.deflate_known_signals,
+    factorizations.factorize_embeddings,
+    factorizations.refit_after_new_loads,
+    factorizations.resume_factorization,
+    reports.audit_given_factors,
+    reports.column_fit_quality,
+    reports.convergence_trace,
+]
+
+
+@pytest.mark.parametrize("query", ALGEBRA + STREAMS)
+def test_without_broadcasts(spark, configure, odd_tables, query):
+    configure(MANY_PARTITIONS | NO_BROADCASTS)
+    assert_right_answer(query, query(spark, odd_tables), odd_tables)
+
+
+@pytest.mark.parametrize("layout", ["rows", "columns", "joins"])
+@pytest.mark.parametrize("query", FITS)
+def test_in_layout(spark, configure, odd_tables, query, layout):
+    configure(MANY_PARTITIONS | LAYOUTS[layout])
+    assert_right_answer(query, query(spark, odd_tables), odd_tables)
+
+
+def test_codes_too_long_to_select_from_at_once(spark, configure, odd_tables):
+    configure(MANY_PARTITIONS | LAYOUTS["columns"] | {limits.SELECTION_ROWS: 40})
+    assert_right_answer(reports.sparsity_sweep, reports.sparsity_sweep(spark, odd_tables), odd_tables)
+
+
+@pytest.mark.parametrize(
+    "query", [factorizations.factorize_requests, streams.stream_factorize_requests]
+)
+def test_requests_too_large_for_a_task(spark, configure, odd_tables, query):
+    configure(NO_BROADCASTS | {limits.RECORD_VALUES: 35})
+    assert_right_answer(query, query(spark, odd_tables), odd_tables)
+
+
+def test_lines_too_long_for_a_task(spark, configure, odd_tables):
+    configure(MANY_PARTITIONS | {limits.RECORD_VALUES: 10})
+    query = matrices.append_atoms_text
+    assert_right_answer(query, query(spark, odd_tables), odd_tables)
+
+
+@pytest.mark.parametrize("query", [text.project_rows_on_codes, streams.stream_code_drift])
+def test_codes_too_many_to_send_at_once(spark, configure, odd_tables, query):
+    configure({limits.MODEL_VALUES: 64})
+    assert_right_answer(query, query(spark, odd_tables), odd_tables)
