@@ -1 +1,5 @@
-"""Column expressions, all built from Spark's own functions."""
+"""Expressions made of Spark's own functions.
+
+They take and return SQL text, such as a column's name. Text composes freely, also inside lambdas,
+and reaches the JVM in one call, which matters in jobs that build hundreds of plans.
+"""

@@ -3,48 +3,45 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def array_literal(numbers: Sequence, element_type: str) -> str:
+    """A constant array of numbers or booleans that is one node of the plan, however long it is."""
+    return f"from_json('{json.dumps(list(numbers))}', 'array<{element_type}>')"
 
-def array_literal(values: Sequence, element_type: str) -> Column:
-    """A constant array that is a single node of the plan, however long it is."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
 
+def double_array(elements: Iterable[str] = ()) -> str:
+    """An array that has its type even if it is empty."""
+    return f"CAST(array({', '.join(elements)}) AS ARRAY<DOUBLE>)"
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once, also where `body` uses it for every element."""
-    return F.transform(F.array(value), body)[0]
 
+def dot(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (x, y) -> x * y), 0D, (total, x) -> total + x)"
 
-def array_sum(vals: Column) -> Column:
-    return F.aggregate(vals, F.lit(0.0), lambda total, x: total + x)
 
+def squared_norm(vals: str) -> str:
+    return f"aggregate({vals}, 0D, (total, x) -> total + x * x)"
 
-def dot(left: Column, right: Column) -> Column:
-    return array_sum(F.zip_with(left, right, lambda x, y: x * y))
 
-
-def squared_norm(vals: Column | str) -> Column:
-    return F.aggregate(vals, F.lit(0.0), lambda total, x: total + x * x)
-
-
-def whitened(vals: Column) -> Column:
+def whitened(vals: str) -> str:
     """The array with mean 0 and norm 1; all null if its elements are equal.
 
     Measuring from the first element keeps a large common offset from costing precision, and
     makes the differences of a constant array exactly 0.
     """
-
-    def centered(shifted: Column) -> Column:
-        mean = F.try_divide(array_sum(shifted), F.size(shifted))
-        return bind(mean, lambda centre: F.transform(shifted, lambda x: x - centre))
-
-    def scaled(differences: Column) -> Column:
-        norm = F.sqrt(squared_norm(differences))
-        return bind(norm, lambda scale: F.transform(differences, lambda x: F.try_divide(x, scale)))
-
-    from_first = bind(F.get(vals, 0), lambda first: F.transform(vals, lambda x: x - first))
-    return bind(bind(from_first, centered), scaled)
+    return _with_names(
+        "transform(_centered, x -> try_divide(x, _norm))",
+        _vals=vals,
+        _first="get(_vals, 0)",
+        _mean="try_divide(aggregate(_vals, 0D, (total, x) -> total + (x - _first)), size(_vals))",
+        _centered="transform(_vals, x -> x - _first - _mean)",
+        _norm=f"sqrt({squared_norm('_centered')})",
+    )
+
+
+def _with_names(result: str, **values: str) -> str:
+    """Bind values to names in turn, so that each is computed once and not for every element."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result

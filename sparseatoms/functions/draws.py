@@ -6,9 +6,7 @@ A draw does not depend on partitioning or on other rows, so a task that is run a
 from __future__ import annotations
 
 from functools import cache
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from typing import NamedTuple
 
 from sparseatoms.functions.arrays import array_literal
 
@@ -19,59 +17,66 @@ JAVA_MULTIPLIER = 0x5DEECE66D
 JAVA_INCREMENT = 11
 JAVA_STATE_BITS = 48
 
-STATE_MASK = (1 << JAVA_STATE_BITS) - 1
+JAVA_STATE_BYTES = JAVA_STATE_BITS // 8
+MODULUS = 1 << JAVA_STATE_BITS
 HALF_BITS = JAVA_STATE_BITS // 2
 HALF_MASK = (1 << HALF_BITS) - 1
-STATE_BYTES = JAVA_STATE_BITS // 8
 
 
-def hashed_draw(seed: Column, atom: Column, idx: Column) -> Column:
+def hashed_draw(seed: int | str, atom: int | str, idx: str) -> str:
     """The leading 52 bits of the MD5 of `seed:atom:idx`, as a fraction."""
-    digest = F.md5(F.concat_ws(":", seed, atom, idx))
-    return F.conv(digest.substr(1, HASH_DIGITS), 16, 10).cast("bigint") / float(16**HASH_DIGITS)
+    digits = f"left(md5(concat_ws(':', {seed}, {atom}, {idx})), {HASH_DIGITS})"
+    return f"(bigint(conv({digits}, 16, 10)) / {16**HASH_DIGITS}D)"
+
+
+class Jump(NamedTuple):
+    """Any number of steps of Java's generator, which together are again one linear step."""
+
+    multiplier: int
+    increment: int
+
+    @classmethod
+    def of(cls, n_steps: int) -> Jump:
+        power = pow(JAVA_MULTIPLIER, n_steps, (JAVA_MULTIPLIER - 1) * MODULUS)
+        geometric_sum = (power - 1) // (JAVA_MULTIPLIER - 1)
+        return cls(power % MODULUS, JAVA_INCREMENT * geometric_sum % MODULUS)
+
+
+def java_seed_state(seed: int) -> str:
+    return f"{(seed ^ JAVA_MULTIPLIER) % MODULUS}L"
 
 
-def java_draw(seed: int, position: Column) -> Column:
-    """What `new java.util.Random(seed).nextDouble()` returns after `position` earlier calls.
+def java_advance(state: str, n_steps: int) -> str:
+    """The generator's state a fixed number of steps later."""
+    multiplier, increment = Jump.of(n_steps)
+    return _linear_step(state, f"{multiplier}L", f"{increment}L")
 
-    The generator jumps there with one multiplication per byte of the number of steps.
-    """
-    multipliers, increments = (array_literal(table, "bigint") for table in _jump_tables())
-    n_steps = position.cast("bigint") * 2 + 1
 
-    def jump(state: Column, byte: Column) -> Column:
-        entry = byte * 256 + F.call_function("shiftright", n_steps, byte * 8).bitwiseAND(255)
-        return _advance(state, multipliers[entry], increments[entry])
+def java_advance_by_byte(state: str, n_steps: str, byte: int) -> str:
+    """The state after the steps that one byte of `n_steps` stands for, counted from the lowest."""
+    digit = f"int(shiftright({n_steps}, {8 * byte}) & 255)"
+    multipliers, increments = _jump_tables(byte)
+    return _linear_step(state, f"{multipliers}[{digit}]", f"{increments}[{digit}]")
 
-    def to_double(state: Column) -> Column:
-        following = _advance(state, F.lit(JAVA_MULTIPLIER), F.lit(JAVA_INCREMENT))
-        bits = F.shiftleft(F.shiftright(state, 22), 27) + F.shiftright(following, 21)
-        return bits / float(1 << 53)
 
-    seeded = F.lit((seed ^ JAVA_MULTIPLIER) & STATE_MASK).cast("bigint")
-    return F.aggregate(F.sequence(F.lit(0), F.lit(STATE_BYTES - 1)), seeded, jump, to_double)
+def java_double(first_state: str, second_state: str) -> str:
+    """What `nextDouble` makes of two successive states."""
+    bits = f"shiftleft(shiftright({first_state}, 22), 27) + shiftright({second_state}, 21)"
+    return f"(({bits}) / {2**53}D)"
 
 
-def _advance(state: Column, multiplier: Column, increment: Column) -> Column:
+def _linear_step(state: str, multiplier: str, increment: str) -> str:
     """`multiplier * state + increment` modulo 2**48, in halves that cannot overflow a BIGINT."""
-    state_low, factor_low = state.bitwiseAND(HALF_MASK), multiplier.bitwiseAND(HALF_MASK)
-    state_high, factor_high = F.shiftright(state, HALF_BITS), F.shiftright(multiplier, HALF_BITS)
-    middle = (state_high * factor_low + state_low * factor_high).bitwiseAND(HALF_MASK)
-    total = F.shiftleft(middle, HALF_BITS) + state_low * factor_low + increment
-    return total.bitwiseAND(STATE_MASK)
+    (state_high, state_low), (factor_high, factor_low) = (
+        (f"shiftright({number}, {HALF_BITS})", f"({number} & {HALF_MASK})")
+        for number in (state, multiplier)
+    )
+    middle = f"({state_high} * {factor_low} + {state_low} * {factor_high}) & {HALF_MASK}"
+    total = f"shiftleft({middle}, {HALF_BITS}) + {state_low} * {factor_low} + {increment}"
+    return f"(({total}) & {MODULUS - 1})"
 
 
 @cache
-def _jump_tables() -> tuple[list[int], list[int]]:
-    """Entry `256 * k + d` of the two tables advances the generator by `d * 256**k` steps."""
-    multipliers, increments = [], []
-    unit_multiplier, unit_increment = JAVA_MULTIPLIER, JAVA_INCREMENT
-    for _ in range(STATE_BYTES):
-        multiplier, increment = 1, 0
-        for _ in range(256):
-            multipliers.append(multiplier)
-            increments.append(increment)
-            multiplier = multiplier * unit_multiplier & STATE_MASK
-            increment = (increment * unit_multiplier + unit_increment) & STATE_MASK
-        unit_multiplier, unit_increment = multiplier, increment
-    return multipliers, increments
+def _jump_tables(byte: int) -> list[str]:
+    jumps = [Jump.of(digit << 8 * byte) for digit in range(256)]
+    return [array_literal(table, "bigint") for table in zip(*jumps, strict=True)]

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
+def double_literal(number: float) -> str:
+    """The exact double, be it infinite or NaN."""
+    return f"double('{float(number)!r}')"
 
-def is_finite(value: Column) -> Column:
+
+def is_finite(value: str) -> str:
     """False for null, NaN and the infinities. As a filter, it reaches the Parquet scan."""
-    return value.isNotNull() & value.between(-sys.float_info.max, sys.float_info.max)
+    largest = f"{sys.float_info.max}D"
+    return f"({value} IS NOT NULL AND {value} >= -{largest} AND {value} <= {largest})"
 
 
-def kept_count(length: Column, fraction: float) -> Column:
+def kept_count(length: str, fraction: float) -> str:
     """How many of `length` entries a code keeps: the share, rounded half to even, at least 1."""
-    return F.greatest(F.rint(length * fraction).cast("bigint"), F.lit(1))
+    return f"greatest(bigint(rint({length} * {double_literal(fraction)})), 1)"
 
 
 def tie_key(value: str, typical_size: str) -> str:
-    """SQL for `value` rounded to steps of 2**-40 of the size of its vector's typical entry.
+    """`value` rounded to steps of 2**-40 of the size of its vector's typical entry.
 
     Sums of the same terms in another order differ in their last bits, but tie on this key.
     """

@@ -1,39 +1,39 @@
 """Numbers from and to text.
 
 A *finite number* is an optional sign, ASCII digits with at most one point, and an optional
-exponent, whose nearest double is finite. White space is ASCII only, which is what `\\s` means in
-Spark's regular expressions.
+exponent, whose nearest double is finite.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from sparseatoms.functions.numbers import is_finite
 
-# Spark's cast also reads `nan`, `2d` and `0x1p3`. On these characters it reads decimals only.
-NUMBER_CHARACTERS = r"0-9eE+.\-"
+# Character classes of regular expressions. Java matches characters that are listed one by one
+# several times faster than ranges.
+WHITE_SPACE = " \t\n\v\f\r"
+NUMBER_CHARACTERS = "-+.0123456789eE"
+
 
+def token_values(line: str) -> str:
+    """The nearest double of each token of a line, null for a token that is no decimal number.
 
-def token_values(line: Column) -> Column:
-    """The nearest double of each token of a line, null for a token that is no decimal number."""
-    masked = F.regexp_replace(F.coalesce(line, F.lit("")), rf"[^{NUMBER_CHARACTERS}\s]", "?")
-    return F.regexp_extract_all(masked, F.lit(r"\S+"), 0).try_cast("array<double>")
+    Spark's cast would also read `nan`, `2d` and `0x1p3`, so their letters are masked first.
+    """
+    masked = f"regexp_replace(coalesce({line}, ''), '[^{NUMBER_CHARACTERS}{WHITE_SPACE}]', '?')"
+    return f"try_cast(array_remove(split({masked}, '[{WHITE_SPACE}]+'), '') AS ARRAY<DOUBLE>)"
 
 
-def all_finite(values: Column) -> Column:
-    """Whether `token_values` found only finite numbers, and at least one."""
+def all_finite(values: str) -> str:
+    """Whether none of `token_values` is null or infinite."""
     # The overlap is null, not false, if an element is null.
-    overflows = F.arrays_overlap(values, F.expr("array(double('inf'), double('-inf'))"))
-    return (F.size(values) > 0) & overflows.eqNullSafe(False)
+    return f"(arrays_overlap({values}, array(double('inf'), double('-inf'))) <=> false)"
 
 
-def first_bad_position(values: Column) -> Column:
-    """The position from 0 of the first of `token_values` that is not finite, or null."""
-    return F.nullif(F.array_position(F.transform(values, is_finite), False), F.lit(0)).cast("int") - 1
+def first_bad_position(values: str) -> str:
+    """The position from 0 of the first of `token_values` that is not finite, or -1."""
+    return f"int(array_position(transform({values}, x -> {is_finite('x')}), false) - 1)"
 
 
-def six_decimals(value: Column) -> Column:
+def six_decimals(value: str) -> str:
     """The number as C's `%.6f` writes it: rounded half to even, without grouping."""
-    return F.call_function("format_number", value, F.lit("0.000000"))
+    return f"format_number({value}, '0.000000')"

@@ -41,7 +41,7 @@ class MatrixStore:
         changes = finite_records(readings).selectExpr(
             "row_id", "col_id", "value", "1L AS n_records", "date(loaded_at) AS last_loaded_on"
         )
-        failed = readings.where(~is_finite(F.col("value")))
+        failed = readings.where(f"NOT {is_finite('value')}")
         applied, _ = run_together(
             self.spark,
             partial(self.cells.upsert, load_id, changes),

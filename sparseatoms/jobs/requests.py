@@ -79,7 +79,7 @@ def run_requests(requests: DataFrame, lines: DataFrame) -> RequestResults:
             f"status = '{ACCEPTED}' AS accepted",
             f"{n_values} > {RECORD_VALUES.of(lines.sparkSession)} AS large",
         ),
-        n_large=F.expr("count_if(accepted AND large)"),
+        n_large="count_if(accepted AND large)",
     )
     tables = _run_small(checked.where("accepted AND NOT large"), rows)
     if found["n_large"]:
@@ -106,42 +106,37 @@ def _checked(requests: DataFrame, rows: DataFrame) -> DataFrame:
         F.expr("min(n_tokens) AS narrowest"),
         F.expr("max(n_tokens) AS widest"),
     )
-    r = F.expr("rint(nonzero_fraction * n_cols)")
-    usable = is_finite(r) & is_finite(F.col("epsilon")) & (r >= 1) & F.expr("n_atoms >= 1 AND epsilon >= 0")
-    status = (
-        F.when(~usable, "bad_arguments")
-        .when(F.expr("n_lines IS NULL"), "no_input")
-        .when(F.expr("n_numeric < n_lines"), "bad_lines")
-        .when(F.expr("n_lines = n_rows AND narrowest = n_cols AND widest = n_cols"), ACCEPTED)
-        .otherwise("wrong_shape")
-    )
+    r = "rint(nonzero_fraction * n_cols)"
+    status = f"""
+        CASE WHEN NOT ({is_finite(r)} AND {is_finite("epsilon")})
+                  OR {r} < 1 OR n_atoms < 1 OR epsilon < 0 THEN 'bad_arguments'
+             WHEN n_lines IS NULL THEN 'no_input'
+             WHEN n_numeric < n_lines THEN 'bad_lines'
+             WHEN n_lines = n_rows AND narrowest = n_cols AND widest = n_cols THEN '{ACCEPTED}'
+             ELSE 'wrong_shape' END"""
     derived = {
-        "r": F.least(r, "n_cols").cast("bigint"),
-        "max_steps": F.col("n_cols") * STEPS_PER_COLUMN,
-        "atoms_file": F.concat("prefix", F.lit(ATOMS_SUFFIX)),
-        "codes_file": F.concat("prefix", F.lit(CODES_SUFFIX)),
+        "r": f"bigint(least({r}, n_cols))",
+        "max_steps": f"{STEPS_PER_COLUMN} * n_cols",
+        "atoms_file": f"prefix || '{ATOMS_SUFFIX}'",
+        "codes_file": f"prefix || '{CODES_SUFFIX}'",
     }
-    accepted = F.col("status") == ACCEPTED
+    if_accepted = (f"if(status = '{ACCEPTED}', {sql}, NULL) AS {name}" for name, sql in derived.items())
     return (
         lookup_join(requests, inputs, ["matrix_id"], "left")
-        .select(*requests.columns, status.alias("status"))
-        .withColumns({name: F.when(accepted, value) for name, value in derived.items()})
+        .selectExpr(*requests.columns, f"{status} AS status")
+        .selectExpr("*", *if_accepted)
     )
 
 
 def _run_small(requests: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
     cells = F.expr("flatten(sort_array(collect_list(struct(byte_offset, vals))).vals) AS cells")
     matrices = requested_lines(requests, rows).groupBy("matrix_id").agg(cells)
-    starts = F.transform(
-        F.expr("sequence(0, n_atoms - 1)"),
-        lambda atom: F.transform(
-            F.expr("sequence(0, n_rows - 1)"), lambda row: hashed_draw(F.col("seed"), atom, row)
-        ),
-    )
+    draw = hashed_draw("seed", "k DIV n_rows", "k % n_rows")
+    starts = f"transform(sequence(0, n_atoms * n_rows - 1), k -> {draw}) AS starts"
     problems = (
         SaltedFacts(requests, ["matrix_id"])
         .join(matrices)
-        .select("request_id", "n_rows", "r", "epsilon", "max_steps", "cells", F.flatten(starts).alias("starts"))
+        .selectExpr("request_id", "n_rows", "r", "epsilon", "max_steps", "cells", starts)
     )
     schema = to_arrow_schema(StructType.fromDDL(SMALL_FIT_SCHEMA))
 

@@ -20,7 +20,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sparseatoms.functions.numbers import tie_key
+from sparseatoms.functions.arrays import double_array
+from sparseatoms.functions.numbers import double_literal, tie_key
 from sparseatoms.learning.layout import Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.learning.starts import VectorSource, attach, count_vectors
 from sparseatoms.operators.generate import shared_positions
@@ -66,7 +67,7 @@ class TableVector:
 
     @property
     def sql(self) -> str:
-        differences = [f"({term.name} - {_double(term.mean)})" for term in self.weights]
+        differences = [f"({term.name} - {double_literal(term.mean)})" for term in self.weights]
         return _weighted_sum(differences, self.weights.values())
 
 
@@ -88,9 +89,9 @@ class TableCode(NamedTuple):
         return self.entry(elsewhere=0.0)
 
     def entry(self, elsewhere: float) -> str:
-        key, cutoff = self.key, _double(self.cutoff.value)
+        key, cutoff = self.key, double_literal(self.cutoff.value)
         kept = f"{key} > {cutoff} OR ({key} = {cutoff} AND idx <= {self.cutoff.idx})"
-        return f"if({kept}, {self.name}, {_double(elsewhere)})"
+        return f"if({kept}, {self.name}, {double_literal(elsewhere)})"
 
 
 Stored = TableVector | TableCode
@@ -107,7 +108,7 @@ class JoinLayout(Layout):
         self._returned: set[Table] = set()
         self._numbers = count()
 
-        cells, found = pin_measured(cells, squares=F.expr("coalesce(sum(value * value), 0D)"))
+        cells, found = pin_measured(cells, squares="coalesce(sum(value * value), 0D)")
         self._cells, self.sum_squares = cells, found["squares"]
         self._by_row = _keyed(cells.selectExpr("row_id AS idx", "col_id AS other", "value"))
         self._by_column = _keyed(cells.selectExpr("col_id AS idx", "row_id AS other", "value"))
@@ -135,7 +136,7 @@ class JoinLayout(Layout):
         )
         ranks = {name: request.r for name, request in zip(table.vectors, requests, strict=True)}
         keys = {
-            name: tie_key(name, _double(math.sqrt(found[f"{name}_squares"] / self.n_cols)))
+            name: tie_key(name, double_literal(math.sqrt(found[f"{name}_squares"] / self.n_cols)))
             for name in ranks
         }
         keyed = table.frame.selectExpr("idx", *(f"{key} AS {name}" for name, key in keys.items()))
@@ -161,11 +162,11 @@ class JoinLayout(Layout):
         return gram
 
     def row_table(self, vectors: Sequence[TableVector]) -> DataFrame:
-        entries = _array(vector.sql for vector in vectors)
+        entries = double_array(vector.sql for vector in vectors)
         return self._returning(self._rows, vectors).selectExpr("idx", f"{entries} AS entries")
 
     def column_table(self, codes: Sequence[TableCode]) -> DataFrame:
-        entries = _array(code.entry(elsewhere=math.nan) for code in codes)
+        entries = double_array(code.entry(elsewhere=math.nan) for code in codes)
         columns = self._returning(self._columns, [self.empty_code, *codes])
         return columns.selectExpr("idx", "sum_squares", f"{entries} AS entries")
 
@@ -264,7 +265,7 @@ def _dot_products(axis: Table, pairs: Sequence[tuple[Stored, Stored]]) -> list[f
     names = {sql: f"x{k}" for k, sql in enumerate(dict.fromkeys(vector.sql for vector in vectors))}
     frame = _aligned(axis, vectors).selectExpr(*(f"{sql} AS {name}" for sql, name in names.items()))
     sums = (f"coalesce(sum({names[a.sql]} * {names[b.sql]}), 0D)" for a, b in pairs)
-    return frame.selectExpr(_array(sums)).first()[0]
+    return frame.selectExpr(double_array(sums)).first()[0]
 
 
 def _centered(table: Table, found: dict[str, Any]) -> list[Centered]:
@@ -280,13 +281,5 @@ def _extras(sources: Sequence[VectorSource]) -> list[str]:
 
 
 def _weighted_sum(vectors: Iterable[str], weights: Iterable[float]) -> str:
-    terms = [f"{_double(weight)} * {sql}" for sql, weight in zip(vectors, weights, strict=True)]
+    terms = [f"{double_literal(weight)} * {sql}" for sql, weight in zip(vectors, weights, strict=True)]
     return f"({' + '.join(terms) or '0D'})"
-
-
-def _array(elements: Iterable[str]) -> str:
-    return f"CAST(array({', '.join(elements)}) AS ARRAY<DOUBLE>)"
-
-
-def _double(number: float) -> str:
-    return f"double('{float(number)!r}')"

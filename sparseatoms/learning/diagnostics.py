@@ -11,7 +11,6 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sparseatoms.functions.arrays import array_literal, dot
 from sparseatoms.learning.dictionary import Dictionary
@@ -49,17 +48,16 @@ def column_errors(learned: Dictionary) -> DataFrame:
         f"transform(slice(entries, 1, {n_atoms}), entry -> nanvl(entry, 0D)) AS weights",
         f"slice(entries, {n_atoms + 1}, {n_atoms}) AS projections",
     )
-    weights = F.col("weights")
-    fitted_ss = dot(weights, F.transform(overlaps, lambda row: dot(row, weights)))
-    residual_ss = F.col("input_ss") - 2 * dot(weights, F.col("projections")) + fitted_ss
-    return columns.select("col_id", "input_ss", F.greatest(residual_ss, F.lit(0.0)).alias("residual_ss"))
+    fitted_ss = dot("weights", f"transform({overlaps}, overlap -> {dot('overlap', 'weights')})")
+    residual_ss = f"input_ss - 2 * {dot('weights', 'projections')} + {fitted_ss}"
+    return columns.selectExpr("col_id", "input_ss", f"greatest({residual_ss}, 0D) AS residual_ss")
 
 
 def dominant_atoms(learned: Dictionary) -> DataFrame:
     """For each `col_id`, the `n_atoms` that weigh it positively, and the heaviest `atom` and `weight`."""
     columns = learned.matrix.column_table([fit.code for fit in learned.fits])
-    weights = F.filter("entries", lambda entry: ~F.isnan(entry) & (entry > NEGLIGIBLE_WEIGHT))
-    return columns.withColumn("weights", weights).selectExpr(
+    weights = f"filter(entries, entry -> nanvl(entry, 0D) > {NEGLIGIBLE_WEIGHT}D) AS weights"
+    return columns.selectExpr("*", weights).selectExpr(
         "idx AS col_id",
         "size(weights) AS n_atoms",
         "int(array_position(entries, array_max(weights)) - 1) AS atom",

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sparseatoms.functions.arrays import array_literal
 from sparseatoms.learning.fit import OUTCOME_SCHEMA, Fit, atoms_in_turn
@@ -67,10 +66,9 @@ class Dictionary:
         return save_tables(path, **tables)
 
     def _by_atom(self, table: DataFrame) -> DataFrame:
-        atom = F.col("atom")
-        name = atom if self.names is None else array_literal(list(self.names), "bigint")[atom]
-        return table.selectExpr("idx", "posexplode(entries) AS (atom, value)").select(
-            name.alias("atom"), "idx", F.expr("nanvl(value, 0D) + 0D AS value")
+        name = "atom" if self.names is None else f"{array_literal(self.names, 'bigint')}[atom]"
+        return table.selectExpr("idx", "posexplode(entries) AS (atom, value)").selectExpr(
+            f"{name} AS atom", "idx", "nanvl(value, 0D) + 0D AS value"
         )
 
 

@@ -43,46 +43,49 @@ def prepare_matrix(
 def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ()) -> Layout:
     """Prepare the matrix of `row_id`, `col_id` and `value` records, with vectors over both axes.
 
-    Failed readings are dropped and repeats add up. Estimated counts suggest which axis is the
-    short one; its ids are then fetched only if they stay within `MODEL_VALUES`.
+    Failed readings and records without an id are dropped, and repeats add up. Estimated counts
+    suggest which axis is the short one; its ids are fetched only if they fit in `MODEL_VALUES`.
     """
     spark = records.sparkSession
-    records = finite_records(
-        records.selectExpr(*(f"bigint({key}) AS {key}" for key in CELL_KEYS), "double(value) AS value")
-    )
+    ids = (f"bigint({key}) AS {key}" for key in CELL_KEYS)
+    records = finite_records(records.selectExpr(*ids, "double(value) AS value")).dropna()
     cells = sum_by_key(records, CELL_KEYS)
     estimates = (f"hll_sketch_estimate(hll_sketch_agg({key}))" for key in CELL_KEYS)
     n_rows, n_cols = records.selectExpr(*estimates).first()
-    max_length = _max_short_axis(spark, starts, codes)
+    longest = _longest_short_axis(spark, starts, codes)
     is_wide = n_cols > max(WIDE_RATIO.of(spark) * n_rows, SUMMARY_WIDTH.of(spark))
 
-    if not is_wide and n_cols <= max_length:
-        if columns := _fetch_axis(matrix_index(records, "col_id"), codes, max_length):
-            rows = attach(_gather(cells, "row_id", "col_id"), starts)
-            return _row_layout(Blocks.of_sparse(rows, columns.ids, count_vectors(starts)), columns, starts)
-    if n_rows <= max_length:
-        if rows := _fetch_axis(matrix_index(records, "row_id"), starts, max_length):
-            lines = attach(_gather(cells, "col_id", "row_id"), codes)
-            blocks = Blocks.of_sparse(lines, rows.ids, count_vectors(codes)).stored()
-            return ColumnLayout(blocks, rows.ids, rows.vectors, count_vectors(codes))
+    if n_cols <= longest and not is_wide:
+        columns = _fetch_axis(matrix_index(records, "col_id"), codes, longest)
+        if columns is not None:
+            blocks = _sparse_blocks(_gather(cells, "row_id", "col_id"), starts, columns)
+            return _row_layout(blocks.stored(), starts, columns)
+    if n_rows <= longest:
+        rows = _fetch_axis(matrix_index(records, "row_id"), starts, longest)
+        if rows is not None:
+            blocks = _sparse_blocks(_gather(cells, "col_id", "row_id"), codes, rows)
+            return ColumnLayout(blocks.stored(), rows.ids, rows.vectors, count_vectors(codes))
     return JoinLayout(cells, starts, codes)
 
 
 def prepare_rows(
     rows: DataFrame, starts: Sources = (), codes: Sources = (), n_cols: int | None = None
 ) -> Layout:
-    """Prepare the matrix of unique `row_id` and `vals`. Unless it is very wide, nothing is shuffled.
+    """Prepare the matrix of unique `row_id` and `vals`. Only a very wide one is shuffled.
 
     Give `n_cols` if every row is known to have that many finite numbers. Otherwise rows may be
-    ragged, and elements that are not finite are absent cells.
+    ragged, and elements that are not finite are absent cells. A narrow matrix is not copied:
+    it is read once now, and once for each table of results.
     """
     spark = rows.sparkSession
     rows = rows.selectExpr("bigint(row_id) AS row_id", "CAST(vals AS ARRAY<DOUBLE>) AS vals")
-    max_length = _max_short_axis(spark, starts, codes)
+    longest = _longest_short_axis(spark, starts, codes)
     if n_cols is None:
-        columns = _fetch_axis(matrix_index(explode_cells(rows), "col_id"), codes, max_length)
-    elif codes or n_cols > max_length:
-        columns = _fetch_axis(spark.range(n_cols).toDF("idx"), codes, max_length)
+        columns = _fetch_axis(matrix_index(explode_cells(rows), "col_id"), codes, longest)
+    elif n_cols > longest:
+        columns = None
+    elif codes:
+        columns = _fetch_axis(spark.range(n_cols).toDF("idx"), codes, longest)
     else:
         columns = ShortAxis(np.arange(n_cols), np.zeros((0, n_cols)))
     if columns is None:
@@ -90,19 +93,24 @@ def prepare_rows(
 
     lines = rows.withColumnRenamed("row_id", "idx")
     if n_cols is None:
-        blocks = Blocks.of_sparse(attach(_finite_elements(lines), starts), columns.ids, count_vectors(starts))
+        blocks = _sparse_blocks(_finite_elements(lines), starts, columns)
     else:
         blocks = Blocks.of_dense(attach(lines, starts), n_cols, count_vectors(starts))
-    return _row_layout(blocks, columns, starts)
+    narrow = _is_narrow(spark, starts, columns)
+    return _row_layout(blocks if narrow else blocks.stored(), starts, columns)
 
 
-def _max_short_axis(spark: SparkSession, starts: Sources, codes: Sources) -> int:
+def _longest_short_axis(spark: SparkSession, starts: Sources, codes: Sources) -> int:
     """A model has about one short vector for each vector that its matrix is prepared with."""
     return MODEL_VALUES.of(spark) // (1 + count_vectors(starts) + count_vectors(codes))
 
 
-def _fetch_axis(index: DataFrame, sources: Sources, max_length: int) -> ShortAxis | None:
-    fetched = fetch_at_most(attach(index, sources), max_length)
+def _is_narrow(spark: SparkSession, starts: Sources, columns: ShortAxis) -> bool:
+    return len(columns.ids) + count_vectors(starts) <= SUMMARY_WIDTH.of(spark)
+
+
+def _fetch_axis(index: DataFrame, sources: Sources, longest: int) -> ShortAxis | None:
+    fetched = fetch_at_most(attach(index, sources), longest)
     if fetched is None:
         return None
     fetched = fetched.sort_by("idx")
@@ -111,26 +119,27 @@ def _fetch_axis(index: DataFrame, sources: Sources, max_length: int) -> ShortAxi
 
 
 def _gather(cells: DataFrame, long_axis: str, short_axis: str) -> DataFrame:
-    """One record per line. Cells are unique, so no line is longer than the short axis."""
-    entries = F.expr(f"collect_list(struct({short_axis} AS key, value)) AS entries")
-    return (
-        cells.repartition(long_axis)
-        .groupBy(long_axis)
-        .agg(entries)
-        .selectExpr(f"{long_axis} AS idx", "entries.key AS keys", "entries.value AS vals")
-    )
+    """One record per line. Cells are unique, so no line is longer than the short axis.
+
+    The two lists are filled by one aggregation from values that are never null, so they match.
+    """
+    lists = F.expr(f"collect_list({short_axis}) AS keys"), F.expr("collect_list(value) AS vals")
+    return cells.withColumnRenamed(long_axis, "idx").repartition("idx").groupBy("idx").agg(*lists)
 
 
 def _finite_elements(lines: DataFrame) -> DataFrame:
-    positions = F.transform("vals", lambda value, position: F.when(is_finite(value), position))
-    return lines.select(
-        "idx", F.array_compact(positions).alias("keys"), F.filter("vals", is_finite).alias("vals")
-    ).where("size(vals) > 0")
-
-
-def _row_layout(blocks: Blocks, columns: ShortAxis, starts: Sources) -> RowLayout:
-    n_cols, n_starts = len(columns.ids), count_vectors(starts)
-    narrow = n_cols + n_starts <= SUMMARY_WIDTH.of(blocks.frame.sparkSession)
-    if not narrow:
-        blocks = blocks.stored()
-    return RowLayout(blocks, columns.ids, summarize(blocks, n_cols, n_starts, narrow), columns.vectors)
+    return lines.where(f"exists(vals, x -> {is_finite('x')})").selectExpr(
+        "idx",
+        f"array_compact(transform(vals, (x, place) -> if({is_finite('x')}, place, NULL))) AS keys",
+        f"filter(vals, x -> {is_finite('x')}) AS vals",
+    )
+
+
+def _sparse_blocks(lines: DataFrame, sources: Sources, short_axis: ShortAxis) -> Blocks:
+    return Blocks.of_sparse(attach(lines, sources), short_axis.ids, count_vectors(sources))
+
+
+def _row_layout(blocks: Blocks, starts: Sources, columns: ShortAxis) -> RowLayout:
+    narrow = _is_narrow(blocks.frame.sparkSession, starts, columns)
+    summary = summarize(blocks, len(columns.ids), count_vectors(starts), narrow)
+    return RowLayout(blocks, columns.ids, summary, columns.vectors)

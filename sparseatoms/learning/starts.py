@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparseatoms.functions.arrays import array_literal
-from sparseatoms.functions.draws import hashed_draw, java_draw
+from sparseatoms.functions.arrays import array_literal, double_array
+from sparseatoms.functions.draws import hashed_draw
+from sparseatoms.operators.generate import with_java_draws
 from sparseatoms.operators.vectors import finite_records
 from sparseatoms.plans.limits import fetch_at_most
 
@@ -37,10 +38,8 @@ class HashedStarts:
         return len(self.atoms)
 
     def extend(self, frame: DataFrame) -> DataFrame:
-        def draw(atom: Column) -> Column:
-            return hashed_draw(F.lit(self.seed), atom, F.col("idx"))
-
-        return _append(frame, F.transform(array_literal(list(self.atoms), "bigint"), draw))
+        draw = hashed_draw(self.seed, "atom", "idx")
+        return _append(frame, f"transform({array_literal(self.atoms, 'bigint')}, atom -> {draw})")
 
 
 @dataclass(frozen=True)
@@ -55,10 +54,8 @@ class JavaStarts:
         return len(self.atoms)
 
     def extend(self, frame: DataFrame) -> DataFrame:
-        def draw(atom: Column) -> Column:
-            return java_draw(self.seed, atom * self.length + F.col("idx"))
-
-        return _append(frame, F.transform(array_literal(list(self.atoms), "bigint"), draw))
+        offsets = [atom * self.length for atom in self.atoms]
+        return _append(with_java_draws(frame, self.seed, "idx", offsets), "draws").drop("draws")
 
 
 @dataclass(frozen=True)
@@ -87,7 +84,7 @@ class GivenVectors:
     def extend(self, frame: DataFrame) -> DataFrame:
         sums = ", ".join(f"sum(if({self.by} = {name:d}, value, 0D))" for name in self.names)
         given = finite_records(self.records).groupBy("idx").agg(F.expr(f"array({sums}) AS _given"))
-        entries = F.coalesce("_given", F.array_repeat(F.lit(0.0), len(self)))
+        entries = f"coalesce(_given, array_repeat(0D, {len(self)}))"
         return _append(frame.join(given, "idx", "left"), entries).drop("_given")
 
 
@@ -109,7 +106,7 @@ def fresh_seed() -> int:
 
 def attach(frame: DataFrame, sources: Sequence[VectorSource]) -> DataFrame:
     """Add the array `extras`, with the entry of every vector at the row's unique `idx`."""
-    frame = frame.withColumn("extras", F.expr("CAST(array() AS ARRAY<DOUBLE>)"))
+    frame = frame.selectExpr("*", f"{double_array()} AS extras")
     for source in filter(len, sources):
         frame = source.extend(frame)
     return frame
@@ -119,5 +116,5 @@ def count_vectors(sources: Sequence[VectorSource]) -> int:
     return sum(map(len, sources))
 
 
-def _append(frame: DataFrame, entries: Column) -> DataFrame:
-    return frame.withColumn("extras", F.concat("extras", entries))
+def _append(frame: DataFrame, entries: str) -> DataFrame:
+    return frame.withColumn("extras", F.expr(f"concat(extras, {entries})"))

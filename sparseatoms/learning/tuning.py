@@ -40,12 +40,10 @@ def trace_fits(matrix: DataFrame, guesses: GivenVectors, settings: FitSettings)
         steps = sorted(taken)
 
         is_first_step = array_literal([step == 1 for _, step in steps], "boolean")
-        entered = F.transform(
-            "entries",
-            lambda entry, k: ~F.isnan(entry) & (is_first_step[k] | F.isnan(F.get("entries", k - 1))),
-        )
+        was_out = f"{is_first_step}[k] OR isnan(get(entries, k - 1))"
+        entered = f"transform(entries, (entry, k) -> NOT isnan(entry) AND ({was_out}))"
         columns = prepared.column_table([taken[step].code for step in steps])
-        counts = columns.select(F.posexplode(entered)).where("col").groupBy("pos").count()
+        counts = columns.selectExpr(f"posexplode({entered})").where("col").groupBy("pos").count()
         n_entered = dict(counts.collect())
     return report_table(
         prepared.spark,
@@ -136,7 +134,7 @@ def holdout_errors(learned: Dictionary, held_out: DataFrame) -> DataFrame:
     """
     matrix = learned.matrix
     pages = code_pages(learned.codes().withColumnRenamed("atom", "code_id"), matrix.n_cols)
-    untouched = held_out.select(F.lit(-1).alias("code_id"), squared_norm("vals").alias("residual_ss"))
+    untouched = held_out.selectExpr("-1 AS code_id", f"{squared_norm('vals')} AS residual_ss")
     projected = project_rows(held_out.select("vals"), pages).select(untouched.columns)
     mean_square = F.avg("residual_ss") / matrix.n_cols
     test_errors = dict(projected.union(untouched).groupBy("code_id").agg(mean_square).collect())

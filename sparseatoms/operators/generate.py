@@ -3,30 +3,59 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparseatoms.functions.draws import hashed_draw, java_draw
+from sparseatoms.functions import draws
+from sparseatoms.functions.arrays import double_array
 from sparseatoms.plans.limits import LITERAL_NAMES, fetch_at_most, shuffle_partitions
 
 # Positions that are generated from one input row before the work is spread again.
 POSITIONS_PER_ROW = 4_096
 
 
+class FewNames(NamedTuple):
+    """The names of a small family of vectors as a constant array of structs, and their number."""
+
+    listed: Column
+    size: int
+
+
 def zero_vector(spark: SparkSession, length: int) -> DataFrame:
     return spark.range(length).selectExpr("id AS idx", "0D AS value")
 
 
-def random_vector(index: DataFrame, seed: int, atom: int | Column = 0) -> DataFrame:
-    """Give each `idx` of `index` a uniform `value` that depends only on seed, atom and idx."""
-    return index.withColumn("value", hashed_draw(F.lit(seed), F.lit(atom), F.col("idx")))
+def random_vector(index: DataFrame, seed: int, atom: int | str = 0) -> DataFrame:
+    """Give each `idx` of `index` a uniform `value` that depends only on seed, atom and idx.
+
+    `atom` is a number or the name of a column.
+    """
+    return index.withColumn("value", F.expr(draws.hashed_draw(seed, atom, "idx")))
 
 
 def java_random_vector(spark: SparkSession, length: int, seed: int, offset: int = 0) -> DataFrame:
     """The `length` doubles that `java.util.Random(seed)` draws after its first `offset`."""
-    draw = java_draw(seed, F.col("id") + offset)
-    return spark.range(length).select(F.col("id").alias("idx"), draw.alias("value"))
+    drawn = with_java_draws(spark.range(length), seed, "id", [offset])
+    return drawn.selectExpr("id AS idx", "draws[0] AS value")
+
+
+def with_java_draws(frame: DataFrame, seed: int, place: str, offsets: Sequence[int]) -> DataFrame:
+    """Add the array `draws`: for each offset, double `offset + place` of `java.util.Random(seed)`.
+
+    The generator is sequential, but each row jumps to its place with one multiplication per byte.
+    """
+    jumped = frame.selectExpr("*", f"{draws.java_seed_state(seed)} AS _state")
+    for byte in range(draws.JAVA_STATE_BYTES):
+        # A generator keeps a later filter from nesting all jumps into one huge expression.
+        state = draws.java_advance_by_byte("_state", f"2L * {place}", byte)
+        jumped = jumped.selectExpr(*frame.columns, f"explode(array({state})) AS _state")
+    doubles = (
+        draws.java_double(*(draws.java_advance("_state", 2 * offset + step) for step in (1, 2)))
+        for offset in offsets
+    )
+    return jumped.selectExpr(*frame.columns, f"{double_array(doubles)} AS draws")
 
 
 def declared_positions(headers: DataFrame, length: str = "length") -> DataFrame:
@@ -35,29 +64,38 @@ def declared_positions(headers: DataFrame, length: str = "length") -> DataFrame:
     A long vector is cut into stretches that different tasks expand.
     """
     carried = [name for name in headers.columns if name != length]
-    last = F.col(length).cast("bigint") - 1
-    stretch_starts = F.sequence(F.lit(0), last, F.lit(POSITIONS_PER_ROW))
-    stretch = F.sequence("_start", F.least(F.col("_start") + (POSITIONS_PER_ROW - 1), last))
+    stretch = f"sequence(_start, least(_start + {POSITIONS_PER_ROW}, {length}) - 1)"
     return (
-        headers.where(F.col(length) > 0)
-        .withColumn("_start", F.explode(stretch_starts))
+        headers.where(f"{length} > 0")
+        .selectExpr("*", f"explode(sequence(0L, {length} - 1, {POSITIONS_PER_ROW})) AS _start")
         .repartition(shuffle_partitions(headers.sparkSession), *carried, "_start")
-        .select(*carried, F.explode(stretch).alias("idx"))
+        .selectExpr(*carried, f"explode({stretch}) AS idx")
     )
 
 
+def few_names(vectors: DataFrame, by: Sequence[str]) -> FewNames | None:
+    """The distinct values of `by`, or None if there are more than `LITERAL_NAMES`."""
+    names = vectors.select(*by).distinct()
+    as_json = names.selectExpr("to_json(struct(*))")
+    fetched = fetch_at_most(as_json, LITERAL_NAMES.of(vectors.sparkSession))
+    if fetched is None:
+        return None
+    listed = F.lit(f"[{','.join(fetched.column(0).to_pylist())}]")
+    schema = f"array<struct<{names.schema.toNullable().toDDL()}>>"
+    return FewNames(F.from_json(listed, schema), fetched.num_rows)
+
+
 def shared_positions(index: DataFrame, vectors: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The positions of a family of vectors that all run over the `idx` values of `index`."""
+    """The positions of a family of vectors that all run over the `idx` values of `index`.
+
+    Many vectors meet the index shard by shard, so that neither side has to be small.
+    """
     if not by:
         return index.select("idx")
-    spark = index.sparkSession
-    names = vectors.select(*by).distinct()
-    few = fetch_at_most(names.select(F.to_json(F.struct(*by))), LITERAL_NAMES.of(spark))
-    if few is not None:
-        listed = F.lit(f"[{','.join(few.column(0).to_pylist())}]")
-        every_name = F.from_json(listed, f"array<struct<{names.schema.toNullable().toDDL()}>>")
-        return index.select(F.inline(every_name), "idx")
-    n_shards = shuffle_partitions(spark)
-    shards = index.select("idx", F.pmod(F.hash("idx"), F.lit(n_shards)).alias("_shard"))
-    wanted = names.withColumn("_shard", F.explode(F.sequence(F.lit(0), F.lit(n_shards - 1))))
-    return wanted.join(shards, "_shard").select(*by, "idx")
+    if few := few_names(vectors, by):
+        return index.select(F.inline(few.listed), "idx")
+    n_shards = shuffle_partitions(index.sparkSession)
+    shards = index.selectExpr("idx", f"pmod(hash(idx), {n_shards}) AS _shard")
+    every_shard = f"explode(sequence(0, {n_shards - 1})) AS _shard"
+    wanted = vectors.select(*by).distinct().selectExpr(*by, every_shard)
+    return wanted.join(shards.repartition(n_shards, "_shard"), "_shard").select(*by, "idx")

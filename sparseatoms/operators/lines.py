@@ -33,13 +33,13 @@ def number_lines(lines: DataFrame, offsets: DataFrame | None = None) -> DataFram
     that is a cheaper table of the same lines.
     """
     keys = ["file_name", "_stretch"]
-    stretch = F.shiftright("byte_offset", STRETCH_BITS).alias("_stretch")
-    n_lines = F.size(F.collect_set("byte_offset")).alias("_size")
+    stretch = F.expr(f"shiftright(byte_offset, {STRETCH_BITS}) AS _stretch")
+    n_lines = F.expr("size(collect_set(byte_offset)) AS _size")
     sizes = (lines if offsets is None else offsets).groupBy("file_name", stretch).agg(n_lines)
-    first_rows = with_offsets(sizes, keys, _first_row=F.col("_size"))
+    first_rows = with_offsets(sizes, keys, _first_row="_size")
 
-    content = F.struct("byte_offset", *(name for name in lines.columns if name not in LINE_KEYS))
-    in_order = F.sort_array(F.collect_set(content)).alias("_lines")
+    content = ", ".join(["byte_offset", *(name for name in lines.columns if name not in LINE_KEYS)])
+    in_order = F.expr(f"sort_array(collect_set(struct({content}))) AS _lines")
     return (
         lookup_join(lines.groupBy("file_name", stretch).agg(in_order), first_rows, keys)
         .selectExpr("file_name", "_first_row", "posexplode(_lines) AS (_place, _line)")
@@ -53,19 +53,18 @@ def parse_rows(lines: DataFrame, n_cols: int | None = None) -> DataFrame:
     A valid line has `vals` and no `reason`. For any other, `reason` is the first that applies of
     "blank", "bad_token" and, if a width `n_cols` is given, "ragged".
     """
-    values = F.col("_values")
-    n_tokens = F.size(values)
-    reason = F.when(n_tokens == 0, "blank").when(~all_finite(values), "bad_token")
-    if n_cols is not None:
-        reason = reason.when(n_tokens != n_cols, "ragged")
+    reason = f"""
+        CASE WHEN size(_values) = 0 THEN 'blank'
+             WHEN NOT {all_finite("_values")} THEN 'bad_token'
+             WHEN size(_values) != {"NULL" if n_cols is None else n_cols} THEN 'ragged' END"""
     # Filters do not move below a generator, where each of them would parse the line again.
-    parsed = lines.withColumn("_values", F.explode(F.array(token_values(F.col("line")))))
-    return parsed.select(
+    parsed = lines.selectExpr("*", f"explode(array({token_values('line')})) AS _values")
+    return parsed.selectExpr("*", f"{reason} AS reason").selectExpr(
         *lines.columns,
-        n_tokens.alias("n_tokens"),
-        reason.alias("reason"),
-        F.when(reason == "bad_token", first_bad_position(values)).alias("bad_position"),
-        F.when(reason.isNull(), values).alias("vals"),
+        "size(_values) AS n_tokens",
+        "reason",
+        f"if(reason = 'bad_token', {first_bad_position('_values')}, NULL) AS bad_position",
+        "if(reason IS NULL, _values, NULL) AS vals",
     )
 
 
@@ -109,5 +108,5 @@ def parse_cell_records(lines: DataFrame) -> DataFrame:
         "try_cast(_fields[1] AS BIGINT) AS col_id",
         "try_cast(_fields[2] AS DOUBLE) AS value",
     )
-    has_ids = F.expr("row_id IS NOT NULL AND col_id IS NOT NULL")
-    return typed.withColumn("valid", has_ids & is_finite(F.col("value")))
+    valid = f"row_id IS NOT NULL AND col_id IS NOT NULL AND {is_finite('value')}"
+    return typed.selectExpr("*", f"{valid} AS valid")

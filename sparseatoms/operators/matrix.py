@@ -12,9 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparseatoms.functions.arrays import double_array
 from sparseatoms.functions.numbers import is_finite
-from sparseatoms.operators.generate import shared_positions
-from sparseatoms.operators.ranking import top_r, top_r_of_sums
+from sparseatoms.operators.generate import FewNames, few_names, shared_positions
+from sparseatoms.operators.ranking import top_r
 from sparseatoms.operators.vectors import finite_records, sum_by_key, vector_norm, zero_fill
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import pin, pin_counted
@@ -30,7 +31,8 @@ SKETCH_BITS = 15
 def explode_cells(rows: DataFrame) -> DataFrame:
     """A cell for every finite element of `vals`, zeros included, with its position as `col_id`."""
     keys = [name for name in rows.columns if name != "vals"]
-    elements = rows.selectExpr(*keys, "posexplode(vals) AS (col_id, value)")
+    # For an inner explode, Spark adds a filter on the array, which computes it a second time.
+    elements = rows.selectExpr(*keys, "posexplode_outer(vals) AS (col_id, value)")
     return finite_records(
         elements.selectExpr(*keys, "bigint(col_id) AS col_id", "double(value) AS value")
     )
@@ -83,7 +85,7 @@ def encode(
     fraction: float | None = None,
 ) -> DataFrame:
     """The sparse code of each atom u, taken as it is: the `top_r` entries of uᵀS."""
-    return top_r_of_sums(vecmat(atoms, cells, by), r, by, fraction).drop("rank")
+    return top_r(vecmat(atoms, cells, by), r, by, fraction, computed=True).drop("rank")
 
 
 def deflate(
@@ -130,7 +132,7 @@ def axis_norms(cells: DataFrame) -> DataFrame:
 
 def profile_matrix(records: DataFrame) -> DataFrame:
     """One row of exact counts, density and energy, from a single scan of the records."""
-    reading = F.when(is_finite(F.col("value")), F.col("value"))
+    reading = F.expr(f"if({is_finite('value')}, value, NULL)")
     cells = records.groupBy(*CELL_KEYS).agg(
         F.count("*").alias("n_all"), F.count(reading).alias("n_used"), F.sum(reading).alias("cell")
     )
@@ -173,8 +175,35 @@ def _product(
     cells: DataFrame, vectors: DataFrame, by: Sequence[str], summed: str, remaining: str
 ) -> DataFrame:
     """Products are linear, so repeated cells need no shuffle of their own to be added up."""
-    weights = pin_counted(sum_by_key(vectors, [*by, "idx"]).toDF(*by, summed, "weight"))
-    terms = lookup_join(_records(cells), weights, [summed]).selectExpr(
-        *by, f"{remaining} AS idx", "value * weight AS value"
+    records = _records(cells).selectExpr(f"{summed} AS idx", f"{remaining} AS other", "value")
+    names = by or ["_name"]
+    entries = finite_records(vectors).selectExpr(*(by or ["0 AS _name"]), "idx", "value")
+    few = few_names(entries, names)
+    if few and few.size:
+        return _side_by_side(records, entries, names, few).select(*by, "idx", "value")
+
+    weights = pin_counted(sum_by_key(entries, [*names, "idx"]).withColumnRenamed("value", "weight"))
+    terms = lookup_join(records, weights, ["idx"]).selectExpr(
+        *by, "other AS idx", "value * weight AS value"
+    )
+    return zero_fill(terms, shared_positions(matrix_index(records, "other"), weights.frame, by), by)
+
+
+def _side_by_side(
+    records: DataFrame, entries: DataFrame, by: Sequence[str], names: FewNames
+) -> DataFrame:
+    """With a column per vector, each cell is joined and grouped once for all of them."""
+    slots = range(1, names.size + 1)
+    weights = (
+        entries.withColumn("_slot", F.array_position(names.listed, F.struct(*by)))
+        .groupBy("idx")
+        .agg(*(F.expr(f"sum(value) FILTER (WHERE _slot = {k}) AS weight_{k}") for k in slots))
+    )
+    sums = double_array(f"coalesce(sum(value * weight_{k}), 0D)" for k in slots)
+    return (
+        lookup_join(records, weights, ["idx"], "left")
+        .groupBy("other")
+        .agg(F.expr(f"{sums} AS value"))
+        .select("other", F.inline(F.arrays_zip(names.listed.alias("name"), "value")))
+        .selectExpr("name.*", "other AS idx", "value")
     )
-    return zero_fill(terms, shared_positions(matrix_index(cells, remaining), weights.frame, by), by)

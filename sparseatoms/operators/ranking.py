@@ -21,40 +21,56 @@ SMALL_R = 128
 # The rank of an estimated cutoff is off by at most the vector's length over this.
 CUTOFF_ACCURACY = 10_000
 
+# The share of a vector that is sorted beyond its estimated cutoff: a hundred times that error.
+CUTOFF_MARGIN = 0.01
+
 
 def sort_entries(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each entry's `rank` from 1 within its vector, largest first."""
-    return rank_within(vectors, by, _largest_first()).drop("size")
+    return rank_within(vectors, by, _largest_first("value")).drop("size")
 
 
 def top_r(
-    vectors: DataFrame, r: int | None = None, by: Sequence[str] = (), fraction: float | None = None
+    vectors: DataFrame,
+    r: int | None = None,
+    by: Sequence[str] = (),
+    fraction: float | None = None,
+    computed: bool = False,
 ) -> DataFrame:
-    """The `r` largest entries of each vector, or that `fraction` of them, with their `rank`."""
-    kept = _is_kept(r, fraction)
-    if by and r is not None and r <= SMALL_R:
-        rank = F.row_number().over(Window.partitionBy(*by).orderBy(*_largest_first()))
-        top = vectors.withColumn("rank", rank).where(kept)
-        return top.withColumn("rank", F.col("rank").cast("bigint"))
-    return rank_within(vectors, by, _largest_first()).where(kept).drop("size")
-
+    """The `r` largest entries of each vector, or that `fraction` of them, with their `rank`.
 
-def top_r_of_sums(
-    sums: DataFrame, r: int | None = None, by: Sequence[str] = (), fraction: float | None = None
-) -> DataFrame:
-    """`top_r` for computed values, whose ties must not depend on the order of summation."""
-    sized = with_group_totals(pin(sums), by, typical=F.expr("sqrt(avg(value * value))"))
-    keyed = sized.selectExpr(*by, "idx", f"{tie_key('value', 'typical')} AS value", "value AS sum")
-    return top_r(keyed, r, by, fraction).selectExpr(*by, "idx", "sum AS value", "rank")
+    The result is exact. For a fraction, a quantile sketch first rules out the entries that cannot
+    be among them, so that only the others are sorted. Values that are `computed` sums tie if they
+    differ by no more than the order of summation explains.
+    """
+    kept = _is_kept(r, fraction, length="_length")
+    totals = {"_typical": "sqrt(avg(value * value))"} if computed else {}
+    if fraction is not None:
+        below = max(1 - fraction - CUTOFF_MARGIN, 0.0)
+        floor = f"percentile_approx(value, {below}D, {CUTOFF_ACCURACY})"
+        totals |= {"_length": "count(*)", "_floor": floor}
+    entries = with_group_totals(pin(vectors), by, **totals) if totals else vectors
+
+    def key(value: str) -> str:
+        return tie_key(value, "_typical") if computed else value
+
+    if fraction is not None:
+        entries = entries.where(f"{key('value')} >= {key('_floor')}").drop("_floor")
+    order = _largest_first(key("value"))
+    if by and r is not None and r <= SMALL_R:
+        ranked = entries.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(order)))
+    else:
+        ranked = rank_within(entries, by, order)
+    return ranked.where(kept).selectExpr(*vectors.columns, "bigint(rank) AS rank")
 
 
 def sparsify(
     vectors: DataFrame, r: int | None = None, by: Sequence[str] = (), fraction: float | None = None
 ) -> DataFrame:
     """Set all entries outside `top_r` to 0, and mark the others as `kept`."""
-    kept = _is_kept(r, fraction)
-    return rank_within(vectors, by, _largest_first()).select(
-        *by, "idx", F.when(kept, F.col("value")).otherwise(0.0).alias("value"), kept.alias("kept")
+    kept = _is_kept(r, fraction, length="size")
+    return rank_within(vectors, by, _largest_first("value")).selectExpr(
+        *by, "idx", f"if({kept}, value, 0D) AS value", f"{kept} AS kept"
     )
 
 
@@ -65,27 +81,27 @@ def estimate_cutoffs(
 
     One quantile sketch per vector serves all fractions, so the `cutoff` never rises with them.
     """
-    cutoffs = F.percentile_approx("value", [1 - share for share in fractions], CUTOFF_ACCURACY)
+    cutoffs = F.percentile_approx("value", [1.0 - share for share in fractions], CUTOFF_ACCURACY)
     return (
         vectors.groupBy(*by)
         .agg(F.count("*").alias("n_entries"), cutoffs.alias("cutoff"))
         .withColumn("fraction", F.lit([float(share) for share in fractions]))
-        .select(*by, "n_entries", F.inline(F.arrays_zip("fraction", "cutoff")))
+        .selectExpr(*by, "n_entries", "inline(arrays_zip(fraction, cutoff))")
         .select(*by, "fraction", "n_entries", "cutoff")
     )
 
 
-def _largest_first() -> list[Column]:
-    return [F.desc("value"), F.asc("idx")]
+def _largest_first(value: str) -> list[Column]:
+    return [F.expr(value).desc(), F.col("idx")]
 
 
-def _is_kept(r: int | None, fraction: float | None) -> Column:
+def _is_kept(r: int | None, fraction: float | None, length: str) -> str:
     if (r is None) == (fraction is None):
         raise ValueError("give either r or fraction")
     if r is not None:
         if r < 1:
             raise ValueError(f"r must be at least 1, not {r}")
-        return F.col("rank") <= r
+        return f"rank <= {r:d}"
     if not fraction > 0:
         raise ValueError(f"fraction must be positive, not {fraction}")
-    return F.col("rank") <= kept_count(F.col("size"), min(fraction, 1.0))
+    return f"rank <= {kept_count(length, min(fraction, 1.0))}"

@@ -29,7 +29,7 @@ class CodePage(NamedTuple):
 
 def whiten_rows(rows: DataFrame) -> DataFrame:
     """Give the `vals` of each row mean 0 and norm 1. Those of a constant row become null."""
-    return rows.withColumn("vals", whitened(F.col("vals")))
+    return rows.withColumn("vals", F.expr(whitened("vals")))
 
 
 def varying_rows(rows: DataFrame) -> DataFrame:

@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sparseatoms.functions.draws import java_draw
-from sparseatoms.operators.generate import random_vector
+from sparseatoms.functions.arrays import array_literal
+from sparseatoms.operators.generate import random_vector, with_java_draws
 from sparseatoms.operators.vectors import normalize_centered, normalize_raw
 from sparseatoms.plans.ordering import key_positions
 
@@ -23,13 +22,16 @@ def init_atom(
     With `rng="java"`, the atoms take their draws in turn from one `java.util.Random` sequence,
     each in the order of `idx`.
     """
-    atom = F.explode(F.lit(list(atoms))).alias("atom")
+    numbers = array_literal(atoms, "int")
     if rng == "md5":
-        draws = random_vector(index.select(atom, "idx"), seed, F.col("atom"))
+        draws = random_vector(index.selectExpr(f"explode({numbers}) AS atom", "idx"), seed, "atom")
     elif rng == "java":
-        places, length = key_positions(index, "idx", "place")
-        position = F.col("atom").cast("bigint") * length + F.col("place")
-        draws = places.select(atom, "idx", "place").withColumn("value", java_draw(seed, position))
+        places, length, _ = key_positions(index, "idx", "place")
+        draws = (
+            with_java_draws(places, seed, "place", [atom * length for atom in atoms])
+            .selectExpr("idx", "posexplode(draws) AS (turn, value)")
+            .selectExpr(f"{numbers}[turn] AS atom", "idx", "value")
+        )
     else:
         raise ValueError(f"rng must be 'md5' or 'java', not {rng!r}")
     return NORMALIZERS[norm](draws.selectExpr("atom", "idx", "value AS draw", "value"), ["atom"])

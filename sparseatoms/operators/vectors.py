@@ -21,7 +21,7 @@ ENTRIES_PER_PIECE = 65_536
 
 def finite_records(records: DataFrame) -> DataFrame:
     """Drop failed readings: records whose `value` is null, NaN or infinite."""
-    return records.where(is_finite(F.col("value")))
+    return records.where(is_finite("value"))
 
 
 def sum_by_key(records: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -136,7 +136,7 @@ def normalize_centered(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
     Values are measured from their vector's minimum, so a large offset costs no precision.
     """
-    shifted = with_group_totals(pin(vectors), by, _lowest=F.min("value"))
+    shifted = with_group_totals(pin(vectors), by, _lowest="min(value)")
     shifted = shifted.withColumn("value", F.expr("value - _lowest"))
     return _rescaled(shifted, by, "sqrt(count(*) * var_pop(value))").select(vectors.columns)
 
@@ -150,5 +150,5 @@ def normalize_raw(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _rescaled(vectors: DataFrame, by: Sequence[str], scale: str) -> DataFrame:
-    measured = with_group_totals(vectors, by, _mean=F.avg("value"), _scale=F.expr(scale))
+    measured = with_group_totals(vectors, by, _mean="avg(value)", _scale=scale)
     return measured.withColumn("value", F.expr("try_divide(value - _mean, _scale)"))

@@ -19,12 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sparseatoms.plans.arrow import Batches, lists_to_matrix, map_batches
-from sparseatoms.plans.lineage import pin
+from sparseatoms.plans.lineage import pin_counted, pin_measured
 
 # Partial results are merged in a tree whose nodes receive at most this many, and this many numbers.
 MAX_FAN_IN = 256
 MAX_MERGED_VALUES = 1 << 25
 
+# Several partial results are fetched only if they have no more than this many numbers together.
+MAX_FETCHED_VALUES = 1 << 18
+
 # Cells of a block that are made dense at a time.
 DENSE_CELLS = 1 << 20
 
@@ -77,7 +80,7 @@ def add_arrays(left: Arrays, right: Arrays) -> Arrays:
 
 @dataclass
 class Blocks:
-    """A DataFrame, and the way to read each of its Arrow batches as blocks."""
+    """A DataFrame, the way to read its Arrow batches as blocks, and its partitions if known."""
 
     frame: DataFrame
     decode: Callable[[pa.RecordBatch], Iterable[Block]]
@@ -121,7 +124,9 @@ class Blocks:
     def stored(self, change: Callable[[Block], Block] = lambda block: block) -> Blocks:
         """A copy for repeated passes: packed, checkpointed, and cached until `release`."""
         packed = self.transform(lambda block: [_pack(change(block))], PACKED_SCHEMA)
-        return Blocks(pin(packed).persist(), lambda batch: map(Block._make, _unpack(batch)))
+        placed = packed.selectExpr("arrays", "spark_partition_id() AS part")
+        pinned, found = pin_measured(placed, n="coalesce(max(part) + 1, 0)")
+        return Blocks(pinned.persist(), lambda batch: map(Block._make, _unpack(batch)), found["n"])
 
     def release(self) -> None:
         """Drop the cached copy. The blocks stay readable."""
@@ -157,12 +162,13 @@ class Blocks:
         def node(batches: Batches) -> Batches:
             return merged(arrays for batch in batches for arrays in _unpack(batch))
 
-        if self.n_partitions is None:
-            self.n_partitions = self.frame.rdd.getNumPartitions()
-        n_values = sum(np.size(array) for array in zero)
-        fan_in = min(max(MAX_MERGED_VALUES // (n_values + 1), 2), MAX_FAN_IN)
         partials, n_partials = map_batches(self.frame, leaf, PACKED_SCHEMA), self.n_partitions
-        while n_partials > fan_in:
+        if n_partials is None:
+            partials, n_partials, _ = pin_counted(partials)
+        n_values = max(sum(np.size(array) for array in zero), 1)
+        fan_in = np.clip(MAX_MERGED_VALUES // n_values, 2, MAX_FAN_IN)
+        n_fetched = np.clip(MAX_FETCHED_VALUES // n_values, 1, MAX_FAN_IN)
+        while n_partials > n_fetched:
             n_partials = math.ceil(n_partials / fan_in)
             partials = map_batches(partials.repartition(n_partials), node, PACKED_SCHEMA)
         return reduce(merge, _unpack(partials.toArrow()), zero)

@@ -4,30 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from sparseatoms.plans.limits import BROADCAST_ROWS, shuffle_partitions
+from sparseatoms.plans.limits import BROADCAST_BYTES, shuffle_partitions
 from sparseatoms.plans.lineage import Counted, pin_counted, pin_measured
 
 # Share of the rows that is looked at to find hot keys. It has no effect on a join's result.
 HOT_KEY_SAMPLE = 0.02
 
+# A hot key is cut into slices this much smaller than a partition, so that they hash evenly.
+SLICES_PER_PARTITION = 8
+
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame | Counted, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a large, possibly skewed table to a table of narrow rows.
+    """Join a large, possibly skewed table to a smaller one.
 
-    The lookup is counted first, and broadcast only if it is within `BROADCAST_ROWS`.
+    The lookup is measured first, and broadcast only if it is within `BROADCAST_BYTES`.
     `how` is "inner", "left", "left_semi" or "left_anti".
     """
-    if isinstance(lookup, DataFrame):
-        lookup = pin_counted(lookup)
-    if lookup.n_rows <= BROADCAST_ROWS.of(facts.sparkSession):
-        return facts.join(F.broadcast(lookup.frame), list(on), how)
-    return SaltedFacts(facts, on).join(lookup.frame, how)
+    frame, _, n_bytes = pin_counted(lookup) if isinstance(lookup, DataFrame) else lookup
+    if n_bytes <= BROADCAST_BYTES.of(facts.sparkSession):
+        return facts.join(F.broadcast(frame), list(on), how)
+    return SaltedFacts(facts, on).join(frame, how)
 
 
 class SaltedFacts:
@@ -38,50 +40,51 @@ class SaltedFacts:
     """
 
     def __init__(self, facts: DataFrame, on: Sequence[str]):
-        self._keys = list(on)
+        self._keys, self._salted_keys = list(on), [*on, "_salt"]
         self._hot = F.broadcast(_hot_keys(facts, self._keys))
         ids = [field.name for field in facts.schema if isinstance(field.dataType, IntegralType)]
-        self._facts = self._salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *ids), "_n_salts"))
+        salt = f"pmod(xxhash64({', '.join(['spark_partition_id()', *ids])}), _n_salts)"
+        n_partitions = shuffle_partitions(facts.sparkSession)
+        self._facts = self._salted(facts, salt).repartition(n_partitions, *self._salted_keys)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        copied = self._salted(lookup, F.expr("explode(sequence(0, _n_salts - 1))"))
-        return self._facts.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        copied = self._salted(lookup, "explode(sequence(0, _n_salts - 1))")
+        return self._facts.join(copied, self._salted_keys, how).drop("_salt")
 
     def keep_partitioned(self) -> SaltedFacts:
-        """Shuffle and sort the facts once and cache them, so that joins move only the lookup."""
-        keys = [*self._keys, "_salt"]
-        spread = self._facts.repartition(shuffle_partitions(self._facts.sparkSession), *keys)
-        self._facts = spread.sortWithinPartitions(*keys).persist()
+        """Sort and cache the shuffled facts, so that every join moves only its lookup."""
+        self._facts = self._facts.sortWithinPartitions(self._salted_keys).persist()
         return self
 
     def release(self) -> None:
         self._facts.unpersist()
 
-    def _salted(self, frame: DataFrame, salt: Column) -> DataFrame:
+    def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
         marked = frame.join(self._hot, self._keys, "left").fillna({"_n_salts": 1})
-        return marked.withColumn("_salt", salt).drop("_n_salts")
-
-
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that would fill over a quarter of a shuffle partition: at most four per partition."""
-    counts, measured = pin_measured(
-        facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count(),
-        total=F.sum("count"),
-    )
-    fair_share = max((measured["total"] or 0) / (4 * shuffle_partitions(facts.sparkSession)), 1)
-    n_salts = F.ceil(F.col("count") / fair_share)
-    return counts.where(n_salts > 1).select(*keys, n_salts.alias("_n_salts"))
+        return marked.selectExpr(*frame.columns, f"{salt} AS _salt")
 
 
-def with_group_totals(frame: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
-    """Add aggregates of each group to all of its rows.
+def with_group_totals(frame: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
+    """Add SQL aggregates of each group to all of its rows.
 
     Unlike a window, this never brings a group into one task. It reads `frame` twice.
     """
-    totals = frame.groupBy(*by).agg(*(column.alias(name) for name, column in aggregates.items()))
+    named = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    totals = frame.groupBy(*by).agg(*named)
     if by:
         return lookup_join(frame, totals, by)
     only = totals.first()
     return frame.withColumns(
         {field.name: F.lit(only[field.name]).cast(field.dataType) for field in totals.schema}
     )
+
+
+def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that would fill over a slice of a shuffle partition. There is at most one per slice."""
+    counts, measured = pin_measured(
+        facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count(),
+        total="coalesce(sum(count), 0)",
+    )
+    n_slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    n_salts = f"ceil(count / {max(measured['total'] / n_slices, 1)}D)"
+    return counts.where(f"{n_salts} > 1").selectExpr(*keys, f"{n_salts} AS _n_salts")

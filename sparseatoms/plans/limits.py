@@ -20,8 +20,8 @@ class Limit:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Rows of a lookup table that is broadcast. Larger ones are joined by a salted shuffle.
-BROADCAST_ROWS = Limit("spark.sparseatoms.broadcastRows", 1_000_000)
+# Measured size of a lookup table that is broadcast. Larger ones are joined by a salted shuffle.
+BROADCAST_BYTES = Limit("spark.sparseatoms.broadcastBytes", 24 << 20)
 
 # Numbers that are sent to every task as model parameters. Larger models stay in tables.
 MODEL_VALUES = Limit("spark.sparseatoms.modelValues", 4_000_000)
@@ -38,8 +38,8 @@ SELECTION_ROWS = Limit("spark.sparseatoms.selectionRows", 262_144)
 # Numbers that are gathered into one record: a small matrix, or one line of text output.
 RECORD_VALUES = Limit("spark.sparseatoms.recordValues", 4_000_000)
 
-# Vector names that are written into a plan as a literal. More are joined.
-LITERAL_NAMES = Limit("spark.sparseatoms.literalNames", 1_024)
+# Vectors of a family that are named in the plan and handled side by side. More are joined.
+LITERAL_NAMES = Limit("spark.sparseatoms.literalNames", 32)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

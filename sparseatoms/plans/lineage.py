@@ -6,17 +6,19 @@ import tempfile
 import uuid
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 class Counted(NamedTuple):
-    """A DataFrame that is cheap to read again, and its exact number of rows."""
+    """A DataFrame that is cheap to read again, and its measured size."""
 
     frame: DataFrame
     n_rows: int
+    n_bytes: int
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -44,13 +46,24 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def pin_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Pin `frame`, and take aggregates over all its rows in the same pass."""
+def pin_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Pin `frame`, and take SQL aggregates over all its rows in the same pass."""
     observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    named = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     return pin(frame.observe(observation, *named)), observation.get
 
 
 def pin_counted(frame: DataFrame) -> Counted:
-    pinned, measured = pin_measured(frame, n_rows=F.count("*"))
-    return Counted(pinned, measured["n_rows"])
+    pinned, measured = pin_measured(frame, n_rows="count(*)", n_bytes=total_bytes(frame))
+    return Counted(pinned, **measured)
+
+
+def total_bytes(frame: DataFrame) -> str:
+    """The SQL aggregate of the size of all values. Nested ones are measured as JSON."""
+    sizes = []
+    for field in frame.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({field.name}), 0)")
+        elif not isinstance(field.dataType, AtomicType):
+            sizes.append(f"coalesce(octet_length(to_json({field.name})), 0)")
+    return f"coalesce(sum({' + '.join([f'{8 * len(frame.columns)}L', *sizes])}), 0)"

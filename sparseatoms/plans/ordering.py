@@ -10,40 +10,41 @@ from pyspark.sql import functions as F
 
 from sparseatoms.functions.arrays import array_literal
 from sparseatoms.plans.joins import with_group_totals
-from sparseatoms.plans.lineage import Counted, pin_measured
+from sparseatoms.plans.lineage import Counted, pin_measured, total_bytes
 
 # monotonically_increasing_id keeps the row's number within its partition in this many low bits.
 ROW_BITS = 33
 
 
-def with_offsets(
-    frame: DataFrame, order: Sequence[Column | str], **weights: Column | None
-) -> Counted:
-    """Add a column per weight: its total over the rows that come earlier in `order`.
+def with_offsets(frame: DataFrame, order: Sequence[Column | str], **weights: str | None) -> Counted:
+    """Add a column per integer weight: its total over the rows that come earlier in `order`.
 
     A weight of None counts the rows. They are range-partitioned and pinned; only the totals of
     each partition are fetched, and it counts on from those before it. `order` must have no ties.
     """
-    part = F.shiftright("_serial", ROW_BITS)
+    part = f"shiftright(_serial, {ROW_BITS})"
     ordered, measured = pin_measured(
-        frame.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()),
-        n_rows=F.count("*"),
-        last_part=F.max(part),
+        frame.orderBy(*order).selectExpr("*", "monotonically_increasing_id() AS _serial"),
+        n_rows="count(*)",
+        n_bytes=f"{total_bytes(frame)} + {8 * len(weights)} * count(*)",
+        n_parts=f"coalesce(max({part}), 0) + 1",
     )
-    totals, offsets = {}, {}
-    for name, weight in weights.items():
-        if weight is None:
-            totals[name], offsets[name] = F.count("*"), F.col("_serial") % (1 << ROW_BITS)
-        else:
-            totals[name] = F.sum(weight)
-            offsets[name] = totals[name].over(Window.partitionBy(part).orderBy("_serial")) - weight
-    if measured["last_part"]:
-        by_part = np.zeros((measured["last_part"] + 1, len(weights)), np.int64)
-        found = np.array(ordered.groupBy(part).agg(*totals.values()).collect())
-        by_part[found[:, 0]] = found[:, 1:]
-        for name, earlier in zip(weights, (by_part.cumsum(axis=0) - by_part).T, strict=True):
-            offsets[name] += array_literal(earlier.tolist(), "bigint")[part]
-    return Counted(ordered.withColumns(offsets).drop("_serial"), measured["n_rows"])
+    offsets = {
+        name: f"_serial % {1 << ROW_BITS}"
+        if weight is None
+        else f"sum({weight}) OVER (PARTITION BY {part} ORDER BY _serial) - {weight}"
+        for name, weight in weights.items()
+    }
+    if measured["n_parts"] > 1:
+        sums = (F.expr(f"sum({weight or 1})") for weight in weights.values())
+        found = np.array(ordered.groupBy(F.expr(part)).agg(*sums).collect())
+        totals = np.zeros((measured["n_parts"], len(weights)), np.int64)
+        totals[found[:, 0]] = found[:, 1:]
+        for name, earlier in zip(weights, (totals.cumsum(axis=0) - totals).T, strict=True):
+            offsets[name] += f" + {array_literal(earlier.tolist(), 'bigint')}[{part}]"
+    added = (f"{offset} AS {name}" for name, offset in offsets.items())
+    numbered = ordered.selectExpr(*frame.columns, *added)
+    return Counted(numbered, measured["n_rows"], measured["n_bytes"])
 
 
 def key_positions(frame: DataFrame, key: str, name: str) -> Counted:
@@ -57,5 +58,5 @@ def rank_within(frame: DataFrame, by: Sequence[str], order: Sequence[Column | st
     A large group spans as many partitions as it needs.
     """
     placed = with_offsets(frame, [*by, *order], _place=None).frame
-    placed = with_group_totals(placed, by, _first=F.min("_place"), size=F.count("*"))
+    placed = with_group_totals(placed, by, _first="min(_place)", size="count(*)")
     return placed.selectExpr(*frame.columns, "_place - _first + 1 AS rank", "size")

@@ -19,7 +19,7 @@ from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import GivenVectors
 from sparseatoms.operators.rows import varying_rows, whiten_rows
 from sparseatoms.plans.joins import lookup_join
-from sparseatoms.plans.lineage import Counted, scratch_folder
+from sparseatoms.plans.lineage import scratch_folder
 from sparseatoms.queries.inputs import (
     ROUGH_FIT,
     SEED,
@@ -167,8 +167,7 @@ def refine_given_atoms(spark: SparkSession, sf_dir: str) -> DataFrame:
     guesses = GivenVectors.all_of(row_vectors(spark, sf_dir), "atom_id")
     refined = refine_atoms(read_table(spark, sf_dir, "sparse_cells"), guesses, USUAL_FIT)
     save_tables(scratch_folder(spark, "refined"), codes=refined.codes())
-    outcomes = Counted(refined.summary(), len(refined.fits))
-    return lookup_join(refined.atoms(), outcomes, ["atom"]).selectExpr(
+    return lookup_join(refined.atoms(), refined.summary(), ["atom"]).selectExpr(
         "atom AS atom_id", "idx AS row_id", "value", "steps", "status"
     )
 

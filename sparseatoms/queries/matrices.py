@@ -106,11 +106,11 @@ def export_atoms_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def append_atoms_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbers in a text output to which two runs have appended the given codes."""
-    columns, n_cols = pin_counted(matrix.matrix_index(_sparse_cells(spark, sf_dir), "col_id"))
-    codes = pin(matrix.align_to_axis(col_vectors(spark, sf_dir), columns, BY_ATOM))
+    columns = pin_counted(matrix.matrix_index(_sparse_cells(spark, sf_dir), "col_id"))
+    codes = pin(matrix.align_to_axis(col_vectors(spark, sf_dir), columns.frame, BY_ATOM))
     output = scratch_folder(spark, "codes-text")
     for _ in range(2):
-        write_atoms_text(codes, output, n_cols, *BY_ATOM)
+        write_atoms_text(codes, output, columns.n_rows, *BY_ATOM)
     return read_atoms_text(spark, output)
 
 

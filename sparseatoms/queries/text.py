@@ -64,7 +64,7 @@ def load_cell_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 def whiten_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbers of the tall matrix after giving each row mean 0 and norm 1."""
     whitened = rows.whiten_rows(tall_rows(spark, sf_dir))
-    numbers = whitened.selectExpr(*LINE_KEYS, "posexplode(vals) AS (col_id, value)")
+    numbers = whitened.selectExpr(*LINE_KEYS, "posexplode_outer(vals) AS (col_id, value)")
     return numbers.selectExpr(*LINE_KEYS, "bigint(col_id) AS col_id", "value")
 
 

@@ -56,18 +56,18 @@ def read_atoms_text(spark: SparkSession, path: str) -> DataFrame:
     placed = with_offsets(
         tokens,
         ["file", "split", "serial"],
-        lines_before=F.col("n_line_ends"),
-        numbers_before=F.expr("int(value IS NOT NULL)"),
+        lines_before="n_line_ends",
+        numbers_before="int(value IS NOT NULL)",
     )
     numbers = placed.frame.where("value IS NOT NULL").selectExpr(
         "lines_before + n_line_ends AS line_no", "numbers_before", "value"
     )
-    numbers = with_group_totals(numbers, ["line_no"], line_start=F.min("numbers_before"))
+    numbers = with_group_totals(numbers, ["line_no"], line_start="min(numbers_before)")
     return numbers.selectExpr("line_no", "numbers_before - line_start AS idx", "value")
 
 
 def _write_whole_lines(vectors: DataFrame, path: str, by: str) -> None:
-    number = F.concat(six_decimals(F.col("value")), F.lit(" ")).alias("number")
+    number = F.expr(f"{six_decimals('value')} || ' ' AS number")
     line = F.expr("array_join(sort_array(collect_list(struct(idx, number))).number, '') AS line")
     vectors.select(by, "idx", number).groupBy(by).agg(line).orderBy(by).drop(by).write.text(path)
 
@@ -76,7 +76,7 @@ def _write_continued_lines(vectors: DataFrame, path: str, by: str, n_files: int)
     """Every number is a record that ends in a space; a line's first one ends the line before it."""
     first_name, first_idx = vectors.agg(F.min(by), F.min("idx")).first()
     opens_line = (F.col("idx") == first_idx) & (F.col(by) != first_name)
-    number = F.concat(F.when(opens_line, "\n").otherwise(""), six_decimals(F.col("value")))
+    number = F.concat(F.when(opens_line, "\n").otherwise(""), F.expr(six_decimals("value")))
     ordered = vectors.repartitionByRange(n_files, by, "idx").sortWithinPartitions(by, "idx")
     ordered.select(number).write.option("maxRecordsPerFile", 0).text(path, lineSep=" ")
     if first_name is not None:

@@ -52,9 +52,9 @@ def read_text_matrix(
     n_cols = n_cols or _commonest_width(lines)
     parsed, found = pin_measured(
         _without_valid_text(parse_rows(number_lines(lines), n_cols)),
-        n_lines=F.count("*"),
-        n_rows=F.count("vals"),
-        n_ragged=F.expr("count_if(reason = 'ragged')"),
+        n_lines="count(*)",
+        n_rows="count(vals)",
+        n_ragged="count_if(reason = 'ragged')",
     )
     matrix = TextMatrix(parsed, found["n_lines"], found["n_rows"], n_cols)
     if found["n_ragged"] and not matrix.n_rows:

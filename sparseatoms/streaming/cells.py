@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparseatoms.functions.numbers import is_finite
 from sparseatoms.operators.matrix import vecmat
-from sparseatoms.operators.ranking import top_r_of_sums
+from sparseatoms.operators.ranking import top_r
 from sparseatoms.operators.vectors import finite_records, sum_by_key
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import pin_counted
@@ -65,7 +65,7 @@ class SparseCodes(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.upsert(batch_id, vecmat(self._signals, batch, ["signal_id"]))
-        strongest = top_r_of_sums(self.totals.read(), self._r, ["signal_id"])
+        strongest = top_r(self.totals.read(), self._r, ["signal_id"], computed=True)
         self.codes.replace(
             batch_id, strongest.selectExpr("signal_id", "idx AS col_id", "value", "int(rank) AS rank")
         )
@@ -93,14 +93,15 @@ class DailyColumnTotals(StreamJob):
         self.quarantine = AppendedTable(spark, f"{path}/quarantine", READINGS_SCHEMA)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.where("observed_at IS NOT NULL").withColumn("usable", is_finite(F.col("value")))
-        changes = dated.selectExpr(
+        usable = is_finite("value")
+        late = f"loaded_at > observed_at + INTERVAL {self._late_after_hours:d} HOURS"
+        changes = batch.where("observed_at IS NOT NULL").selectExpr(
             "date(observed_at) AS day",
             "col_id",
             "1L AS n_records",
-            "if(usable, 0L, 1L) AS n_failed",
-            f"if(loaded_at > observed_at + INTERVAL {self._late_after_hours:d} HOURS, 1L, 0L) AS n_late",
-            "if(usable, value, 0D) AS total",
+            f"if({usable}, 0L, 1L) AS n_failed",
+            f"if({late}, 1L, 0L) AS n_late",
+            f"if({usable}, value, 0D) AS total",
         )
         run_together(
             self.spark,

@@ -57,7 +57,7 @@ class LineIngest(StreamJob):
                 F.expr("count(vals) AS n_accepted"),
                 F.expr("count_if(vals IS NULL) AS n_quarantined"),
                 F.expr("coalesce(sum(array_size(vals)), 0) AS n_values"),
-                F.coalesce(F.sum(squared_norm("vals")), F.lit(0.0)).alias("sum_squares"),
+                F.expr(f"coalesce(sum({squared_norm('vals')}), 0D) AS sum_squares"),
             )
         )
 
@@ -140,7 +140,7 @@ class OnlineDictionary(StreamJob):
         fits = list(atoms_in_turn(matrix, self._settings, matrix.starts))
 
         shares = array_literal([fit.residual.explained for fit in fits], "double")
-        codes = Dictionary(matrix, fits).codes().withColumn("explained", shares[F.col("atom")])
+        codes = Dictionary(matrix, fits).codes().withColumn("explained", F.expr(f"{shares}[atom]"))
         self.model.replace(
             batch_id,
             codes.selectExpr("*", "idx AS col_id", f"{matrix.n_rows}L AS n_rows"),

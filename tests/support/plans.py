@@ -9,7 +9,7 @@ MANY_PARTITIONS = {
 
 NO_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
-    limits.BROADCAST_ROWS: 0,
+    limits.BROADCAST_BYTES: 0,
     limits.LITERAL_NAMES: 0,
 }
 
