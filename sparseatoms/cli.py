@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from sparseatoms.jobs.cell_files import learn_atom_from_files, load_cell_files
-from sparseatoms.jobs.loads import AtomStore, MatrixStore, weekly_loads
+from sparseatoms.jobs.loads import AtomStore, MatrixStore
 from sparseatoms.jobs.requests import run_requests
 from sparseatoms.jobs.resumable import ResumableFactorization
 from sparseatoms.jobs.text_files import FORMAT_DEFAULTS, factorize_files, ingest_text
@@ -87,9 +87,8 @@ def requests(spark: SparkSession, args: Namespace) -> None:
 
 def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet table of readings into a stored matrix."""
-    store, readings = MatrixStore(spark, args.output), spark.read.parquet(args.input)
-    for name, load in [(args.load_id, readings)] if args.load_id else weekly_loads(readings):
-        print(f"{name}: {'merged' if store.merge(name, load) else 'already applied'}")
+    is_new = MatrixStore(spark, args.output).merge(args.load_id, spark.read.parquet(args.input))
+    print(f"{args.load_id}: {'merged' if is_new else 'already applied'}")
 
 
 def refit(spark: SparkSession, args: Namespace) -> None:
@@ -158,7 +157,7 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--lines", required=True, help="Parquet table of the matrices' lines")
 
     options = command(merge, "the stored matrix")
-    options.add_argument("--load-id", help="merge one load of this name, not one per whole week")
+    options.add_argument("--load-id", required=True, help="the load's name; it is merged only once")
 
     _add_fit_options(command(refit, "the stored atom"), several_atoms=False, seed=0)
     return parser

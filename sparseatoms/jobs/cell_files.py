@@ -14,7 +14,7 @@ from sparseatoms.operators.lines import LINE_KEYS, parse_cell_records
 from sparseatoms.operators.matrix import CELL_KEYS
 from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.csv_files import read_cells_csv, write_cells_csv, write_vector_csv
-from sparseatoms.sources.folders import Folder
+from sparseatoms.sources.folders import require_apart
 from sparseatoms.sources.tables import save_tables
 from sparseatoms.sources.text import TextSource, read_lines
 
@@ -52,10 +52,7 @@ def learn_atom_from_files(
     The residual is the input of the job for the next `atom`, so that a scheduler can run one job
     per atom.
     """
-    cells_folder = Folder(spark, cells_path)
-    for output in (atom_path, code_path, residual_path):
-        if cells_folder.overlaps(Folder(spark, output)):
-            raise ValueError(f"writing to {output} would change the input {cells_path}")
+    require_apart(spark, cells_path, atom_path, code_path, residual_path)
     starts = random_starts([atom], seed)
     learned = learn_dictionary(read_cells_csv(spark, cells_path), 1, settings, starts=starts)
     run_together(

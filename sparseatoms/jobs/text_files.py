@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import time
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,15 +14,16 @@ from sparseatoms.learning.dictionary import Dictionary, learn_dictionary, stack_
 from sparseatoms.learning.fit import Residual, learn_atom
 from sparseatoms.learning.prepare import prepare_rows
 from sparseatoms.learning.settings import FitSettings
-from sparseatoms.learning.starts import fresh_seed, random_starts
+from sparseatoms.learning.starts import VectorSource, fresh_seed, random_starts
 from sparseatoms.operators.matrix import explode_cells
 from sparseatoms.plans.arrow import report_table
 from sparseatoms.plans.lineage import scratch_folder
 from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.atoms_text import write_atoms_text
 from sparseatoms.sources.csv_files import read_vector_csv, write_cells_csv, write_vector_csv
+from sparseatoms.sources.folders import require_apart
 from sparseatoms.sources.text import TextSource
-from sparseatoms.sources.text_matrix import TextMatrix, read_text_matrix, write_quarantine
+from sparseatoms.sources.text_matrix import TextMatrix, read_text_matrix
 
 # What follows the prefix in the names of a factorization's outputs.
 ATOMS_SUFFIX = "_D.txt"
@@ -32,13 +34,15 @@ QUARANTINE_SUFFIX = "_quarantine"
 # The ingest's number among the atoms in the run times.
 INGEST_STAGE = -1
 
-# The variant of the fit that each output format uses unless told otherwise.
-FORMAT_DEFAULTS = {
-    "text": {"norm": "centered", "codes": "last"},
-    "csv": {"norm": "raw", "codes": "refit"},
-}
+# The `norm` and `codes` that each output format uses unless told otherwise.
+FORMAT_DEFAULTS = {"text": ("centered", "last"), "csv": ("raw", "refit")}
 
-ROWS_SCHEMA = "row_id bigint, vals array<double>"
+
+class Outputs(NamedTuple):
+    atoms: str
+    codes: str
+    run_times: str
+    quarantine: str
 
 
 def ingest_text(
@@ -48,12 +52,17 @@ def ingest_text(
     quarantine_dir: str,
     n_cols: int | None = None,
 ) -> None:
-    """Write a text matrix as `row,col,value` CSV, and its invalid lines to a quarantine."""
+    """Write a text matrix as `row,col,value` CSV, and its invalid lines to a quarantine.
+
+    Both replace the output of an earlier run.
+    """
+    if isinstance(source, str):
+        require_apart(spark, source, cells_dir, quarantine_dir)
     matrix = read_text_matrix(spark, source, n_cols=n_cols)
     run_together(
         spark,
         partial(write_cells_csv, explode_cells(matrix.rows), cells_dir),
-        partial(write_quarantine, matrix.invalid_lines, quarantine_dir),
+        partial(matrix.write_quarantine, quarantine_dir),
     )
 
 
@@ -91,82 +100,94 @@ def factorize_files(
         raise ValueError(f"output_format must be 'text' or 'csv', not {output_format!r}")
     if n_atoms < 1:
         raise ValueError(f"n_atoms must be at least 1, not {n_atoms}")
-    usual = FORMAT_DEFAULTS[output_format]
-    job = _Factorization(
-        FitSettings(
-            nonzero_fraction, epsilon=epsilon, norm=norm or usual["norm"], codes=codes or usual["codes"]
-        ),
-        n_atoms,
-        fresh_seed() if seed is None else seed,
-        rng,
-        atoms_path=f"{dictionary_dir}/{prefix}{ATOMS_SUFFIX}",
-        codes_path=f"{codes_dir}/{prefix}{CODES_SUFFIX}",
-        run_times_path=f"{codes_dir}/{prefix}{RUN_TIMES_SUFFIX}",
-        started=time.monotonic(),
+    usual_norm, usual_codes = FORMAT_DEFAULTS[output_format]
+    settings = FitSettings(
+        nonzero_fraction, epsilon=epsilon, norm=norm or usual_norm, codes=codes or usual_codes
     )
+    outputs = Outputs(
+        atoms=f"{dictionary_dir}/{prefix}{ATOMS_SUFFIX}",
+        codes=f"{codes_dir}/{prefix}{CODES_SUFFIX}",
+        run_times=f"{codes_dir}/{prefix}{RUN_TIMES_SUFFIX}",
+        quarantine=f"{dictionary_dir}/{prefix}{QUARANTINE_SUFFIX}",
+    )
+    if isinstance(source, str):
+        require_apart(spark, source, *outputs)
+    seed = fresh_seed() if seed is None else seed
+
+    started = time.monotonic()
     matrix = read_text_matrix(spark, source, n_rows, n_cols, strict)
     if output_format == "text":
-        factorize = partial(job.to_text, spark, matrix)
-    else:
-        factorize = partial(job.to_csv, spark, matrix, scratch_folder(spark, "residuals", work_dir))
-    quarantine_dir = f"{dictionary_dir}/{prefix}{QUARANTINE_SUFFIX}"
-    factors, _ = run_together(
-        spark, factorize, partial(write_quarantine, matrix.invalid_lines, quarantine_dir)
+        starts = random_starts(range(n_atoms), seed, rng, matrix.n_lines)
+        return _append_text(spark, matrix, starts, settings, outputs)
+
+    one_each = [random_starts([atom], seed, rng, matrix.n_lines) for atom in range(n_atoms)]
+    residuals_dir = scratch_folder(spark, "residuals", work_dir)
+    ends = _write_csv_stages(spark, matrix, one_each, settings, outputs, residuals_dir)
+    _write_run_times(spark, [started, *ends], outputs.run_times)
+    return stack_factors(*(_read_csv(spark, path, n_atoms) for path in outputs[:2]))
+
+
+def _append_text(
+    spark: SparkSession,
+    matrix: TextMatrix,
+    starts: VectorSource,
+    settings: FitSettings,
+    outputs: Outputs,
+) -> DataFrame:
+    rows, n_cols = matrix.rows, matrix.n_cols
+    learned = learn_dictionary(rows, len(starts), settings, starts=starts, n_cols=n_cols)
+    run_together(
+        spark,
+        partial(write_atoms_text, learned.atoms(), outputs.atoms, matrix.n_rows),
+        partial(write_atoms_text, learned.codes(), outputs.codes, n_cols),
+        partial(matrix.write_quarantine, outputs.quarantine),
+    )
+    return learned.factors()
+
+
+def _write_csv_stages(
+    spark: SparkSession,
+    matrix: TextMatrix,
+    starts: Sequence[VectorSource],
+    settings: FitSettings,
+    outputs: Outputs,
+    residuals_dir: str,
+) -> Iterator[float]:
+    """Save the matrix, then learn each atom from the last saved residual. Yields when each ends."""
+    run_together(
+        spark,
+        partial(matrix.rows.write.parquet, f"{residuals_dir}/0"),
+        partial(matrix.write_quarantine, outputs.quarantine),
+    )
+    yield time.monotonic()
+
+    original_ss = None
+    for atom, start in enumerate(starts):
+        rows = spark.read.schema(matrix.rows.schema).parquet(f"{residuals_dir}/{atom}")
+        with prepare_rows(rows, [start], n_cols=matrix.n_cols) as prepared:
+            original_ss = original_ss or prepared.sum_squares
+            target = Residual((), prepared.sum_squares, original_ss)
+            fit = learn_atom(prepared, settings, prepared.starts[0], target)
+            learned = Dictionary(prepared, [fit])
+            residual = prepared.residual_rows(learned.pairs)
+            run_together(
+                spark,
+                partial(write_vector_csv, learned.atoms(), f"{outputs.atoms}.{atom}"),
+                partial(write_vector_csv, learned.codes(), f"{outputs.codes}.{atom}"),
+                partial(residual.write.parquet, f"{residuals_dir}/{atom + 1}"),
+            )
+        yield time.monotonic()
+
+
+def _write_run_times(spark: SparkSession, moments: Sequence[float], path: str) -> None:
+    durations = (round(1000 * (end - start)) for start, end in pairwise(moments))
+    run_times = report_table(spark, enumerate(durations, INGEST_STAGE), "stage int, ms bigint")
+    run_times.coalesce(1).write.csv(path, mode="overwrite")
+
+
+def _read_csv(spark: SparkSession, path: str, n_atoms: int) -> DataFrame:
+    vectors = (
+        read_vector_csv(spark, f"{path}.{atom}").selectExpr(f"{atom} AS atom", "idx", "value")
+        for atom in range(n_atoms)
     )
-    return factors
-
-
-@dataclass(frozen=True)
-class _Factorization:
-    settings: FitSettings
-    n_atoms: int
-    seed: int
-    rng: str
-    atoms_path: str
-    codes_path: str
-    run_times_path: str
-    started: float
-
-    def to_text(self, spark: SparkSession, matrix: TextMatrix) -> DataFrame:
-        starts = random_starts(range(self.n_atoms), self.seed, self.rng, matrix.n_lines)
-        learned = learn_dictionary(
-            matrix.rows, self.n_atoms, self.settings, starts=starts, n_cols=matrix.n_cols
-        )
-        run_together(
-            spark,
-            partial(write_atoms_text, learned.atoms(), self.atoms_path, matrix.n_rows),
-            partial(write_atoms_text, learned.codes(), self.codes_path, matrix.n_cols),
-        )
-        return learned.factors()
-
-    def to_csv(self, spark: SparkSession, matrix: TextMatrix, residuals_dir: str) -> DataFrame:
-        matrix.rows.write.parquet(f"{residuals_dir}/0")
-        ended, original_ss = [self.started, time.monotonic()], None
-        for atom in range(self.n_atoms):
-            rows = spark.read.schema(ROWS_SCHEMA).parquet(f"{residuals_dir}/{atom}")
-            start = random_starts([atom], self.seed, self.rng, matrix.n_lines)
-            with prepare_rows(rows, [start], n_cols=matrix.n_cols) as prepared:
-                original_ss = original_ss or prepared.sum_squares
-                target = Residual((), prepared.sum_squares, original_ss)
-                fit = learn_atom(prepared, self.settings, *prepared.starts, target)
-                learned = Dictionary(prepared, [fit])
-                residual = prepared.residual_rows(learned.pairs)
-                run_together(
-                    spark,
-                    partial(write_vector_csv, learned.atoms(), f"{self.atoms_path}.{atom}"),
-                    partial(write_vector_csv, learned.codes(), f"{self.codes_path}.{atom}"),
-                    partial(residual.write.parquet, f"{residuals_dir}/{atom + 1}"),
-                )
-            ended.append(time.monotonic())
-
-        durations = (round(1000 * (end - start)) for start, end in pairwise(ended))
-        run_times = report_table(spark, enumerate(durations, INGEST_STAGE), "stage int, ms bigint")
-        run_times.coalesce(1).write.csv(self.run_times_path, mode="overwrite")
-        return stack_factors(self._written(spark, self.atoms_path), self._written(spark, self.codes_path))
-
-    def _written(self, spark: SparkSession, path: str) -> DataFrame:
-        vectors = (
-            read_vector_csv(spark, f"{path}.{atom}").selectExpr(f"{atom} AS atom", "idx", "value")
-            for atom in range(self.n_atoms)
-        )
-        return reduce(DataFrame.union, vectors)
+    return reduce(DataFrame.union, vectors)

@@ -16,9 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparseatoms.learning.dense import split_cells, stack
-from sparseatoms.learning.layout import Centered, Encoding, Expansion, Layout, Pair
-from sparseatoms.plans.arrow import matrix_to_lists
+from sparseatoms.learning.dense import SPLIT_SCHEMA, axis_records, split_cells, stack
+from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.plans.blocks import Arrays, Block, Blocks
 from sparseatoms.plans.selection import KEEP_ALL, Cutoff, select_largest
 
@@ -70,22 +69,24 @@ class CodeReader:
 
 
 class ColumnLayout(Layout):
-    def __init__(self, blocks: Blocks, row_ids: np.ndarray, starts: np.ndarray, n_given_codes: int):
+    def __init__(self, blocks: Blocks, row_ids: np.ndarray, starts: np.ndarray, n_given: int):
+        """The extras of the blocks are the `n_given` codes."""
+        self.spark = blocks.frame.sparkSession
+        self.n_rows = n_rows = len(row_ids)
+
         def measure(block: Block) -> Arrays:
-            squares = block.values @ block.values
-            return [np.array(len(block.ids)), squares, np.square(block.extras).sum(axis=0)]
+            given_squares = np.square(block.extras).sum(axis=0)
+            return [np.array(len(block.ids)), block.position_squares(n_rows), given_squares]
 
-        n_cols, sum_squares, given_squares = blocks.aggregate(
-            [np.array(0), np.array(0.0), np.zeros(n_given_codes)], measure
-        )
-        self.spark = blocks.frame.sparkSession
-        self.n_rows, self.n_cols, self.sum_squares = len(row_ids), int(n_cols), float(sum_squares)
+        zero = [np.array(0), np.zeros(n_rows), np.zeros(n_given)]
+        n_cols, self._row_squares, given_squares = blocks.aggregate(zero, measure)
+        self.n_cols, self.sum_squares = int(n_cols), float(self._row_squares.sum())
         self.starts = [_centered(start) for start in starts]
         self.given_codes = [
-            LongCode(slot=slot, norm=math.sqrt(squares)) for slot, squares in enumerate(given_squares)
+            LongCode(slot=slot, norm=math.sqrt(total)) for slot, total in enumerate(given_squares)
         ]
-        self.empty_code = LongCode(np.zeros(self.n_rows), cutoff=Cutoff(math.inf, 0))
-        self._blocks, self._row_ids, self._n_slots = blocks, row_ids, n_given_codes
+        self.empty_code = LongCode(np.zeros(n_rows), cutoff=Cutoff(math.inf, 0))
+        self._blocks, self._row_ids, self._n_slots = blocks, row_ids, n_given
 
     def encode(self, requests: Sequence[Encoding]) -> list[LongCode]:
         codes = {}
@@ -130,20 +131,16 @@ class ColumnLayout(Layout):
         return stacked @ stacked.T
 
     def row_table(self, vectors: Sequence[np.ndarray]) -> DataFrame:
-        entries = matrix_to_lists(stack(list(vectors), self.n_rows).T)
-        return self.spark.createDataFrame(pa.table({"idx": self._row_ids, "entries": entries}))
+        entries = stack(list(vectors), self.n_rows).T
+        records = axis_records(self._row_ids, self._row_squares, entries)
+        return self.spark.createDataFrame(pa.table(records))
 
     def column_table(self, codes: Sequence[LongCode]) -> DataFrame:
         def emit(block: Block) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch(
-                {
-                    "idx": block.ids,
-                    "sum_squares": block.line_sums(np.square(block.values)),
-                    "entries": matrix_to_lists(CodeReader(block).side_by_side(codes)),
-                }
-            )
+            entries = CodeReader(block).side_by_side(codes)
+            yield axis_records(block.ids, block.line_squares(), entries)
 
-        return self._blocks.transform(emit, "idx bigint, sum_squares double, entries array<double>")
+        return self._blocks.transform(emit, AXIS_SCHEMA)
 
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         atoms, row_ids = stack([pair.atom for pair in pairs], self.n_rows), self._row_ids
@@ -153,9 +150,8 @@ class ColumnLayout(Layout):
             values = np.nan_to_num(CodeReader(block).side_by_side(codes))
             return split_cells(block, values.T, atoms, row_ids)
 
-        return self._blocks.transform(
-            emit, "line_id bigint, other_id bigint, fitted double, residual double"
-        ).selectExpr("other_id AS row_id", "line_id AS col_id", "fitted", "residual")
+        cells = self._blocks.transform(emit, SPLIT_SCHEMA)
+        return cells.selectExpr("other_id AS row_id", "line_id AS col_id", "fitted", "residual")
 
     def close(self) -> None:
         self._blocks.release()

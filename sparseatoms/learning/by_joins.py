@@ -13,6 +13,7 @@ import weakref
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import count
 from typing import Any, NamedTuple
 
@@ -96,6 +97,9 @@ class TableCode(NamedTuple):
 
 Stored = TableVector | TableCode
 
+# A table's `length`, and the `_mean`, `_variance` and `_squares` of each of its vectors.
+Measures = dict[str, Any]
+
 
 class JoinLayout(Layout):
     def __init__(
@@ -113,13 +117,9 @@ class JoinLayout(Layout):
         self._by_row = _keyed(cells.selectExpr("row_id AS idx", "col_id AS other", "value"))
         self._by_column = _keyed(cells.selectExpr("col_id AS idx", "row_id AS other", "value"))
 
-        rows = attach(cells.selectExpr("row_id AS idx").distinct(), starts)
-        self._rows, found = self._save(rows, _extras(starts))
+        self._rows, found = self._save_axis("row_id", starts)
         self.n_rows, self.starts = found["length"], _centered(self._rows, found)
-
-        squares = F.expr("sum(value * value) AS sum_squares")
-        columns = attach(cells.groupBy(F.col("col_id").alias("idx")).agg(squares), codes)
-        self._columns, found = self._save(columns, _extras(codes), "sum_squares")
+        self._columns, found = self._save_axis("col_id", codes)
         self.n_cols = found["length"]
         self.empty_code = TableCode(self._columns, "0D", "0D", Cutoff(math.inf, 0), 0.0)
         self.given_codes = [
@@ -128,12 +128,8 @@ class JoinLayout(Layout):
         ]
 
     def encode(self, requests: Sequence[Encoding]) -> list[TableCode]:
-        table, found = self._multiply(
-            self._by_row,
-            source=self._rows,
-            target=self._columns,
-            requests=[(request.atom, request.removed) for request in requests],
-        )
+        atoms = [(request.atom, request.removed) for request in requests]
+        table, found = self._multiply(self._by_row, atoms, self._columns)
         ranks = {name: request.r for name, request in zip(table.vectors, requests, strict=True)}
         keys = {
             name: tie_key(name, double_literal(math.sqrt(found[f"{name}_squares"] / self.n_cols)))
@@ -148,27 +144,20 @@ class JoinLayout(Layout):
 
     def expand(self, requests: Sequence[Expansion]) -> list[Centered]:
         transposed = [(code, [(z, u) for u, z in removed]) for code, removed in requests]
-        return _centered(
-            *self._multiply(
-                self._by_column, source=self._columns, target=self._rows, requests=transposed
-            )
-        )
+        return _centered(*self._multiply(self._by_column, transposed, self._rows))
 
     def gram(self, vectors: Sequence[TableVector]) -> np.ndarray:
         upper = np.triu_indices(len(vectors))
         gram = np.zeros((len(vectors), len(vectors)))
         pairs = [(vectors[i], vectors[j]) for i, j in zip(*upper, strict=True)]
-        gram[upper] = gram.T[upper] = _dot_products(self._rows, pairs)
+        gram[upper] = gram.T[upper] = _dot_products(pairs)
         return gram
 
     def row_table(self, vectors: Sequence[TableVector]) -> DataFrame:
-        entries = double_array(vector.sql for vector in vectors)
-        return self._returning(self._rows, vectors).selectExpr("idx", f"{entries} AS entries")
+        return self._axis_table(self._rows, vectors, [vector.sql for vector in vectors])
 
     def column_table(self, codes: Sequence[TableCode]) -> DataFrame:
-        entries = double_array(code.entry(elsewhere=math.nan) for code in codes)
-        columns = self._returning(self._columns, [self.empty_code, *codes])
-        return columns.selectExpr("idx", "sum_squares", f"{entries} AS entries")
+        return self._axis_table(self._columns, codes, [code.entry(math.nan) for code in codes])
 
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         atoms = self.row_table([pair.atom for pair in pairs])
@@ -196,13 +185,15 @@ class JoinLayout(Layout):
     def _multiply(
         self,
         cells: SaltedFacts,
-        source: Table,
-        target: Table,
         requests: Sequence[tuple[Stored, Sequence[tuple[Stored, Stored]]]],
-    ) -> tuple[Table, dict[str, Any]]:
-        """Multiply vectors on the `source` axis with S, less its `(source, target)` factor pairs."""
+        target: Table,
+    ) -> tuple[Table, Measures]:
+        """Multiply each vector with S less its pairs, which gives a vector on the `target` axis.
+
+        In a pair, the factor on the vector's own axis comes first.
+        """
         vectors = [vector for vector, _ in requests]
-        weights = _aligned(source, vectors).selectExpr(
+        weights = _joined(_tables_of(vectors)).selectExpr(
             "idx", *(f"{vector.sql} AS weight_{k}" for k, vector in enumerate(vectors))
         )
         sums = [F.expr(f"sum(value * weight_{k}) AS product_{k}") for k in range(len(vectors))]
@@ -210,17 +201,17 @@ class JoinLayout(Layout):
         products = cells.join(weights.where(in_use)).groupBy(F.col("other").alias("idx")).agg(*sums)
 
         near = [(vector, factor) for vector, pairs in requests for factor, _ in pairs]
-        overlaps = iter(_dot_products(source, near))
+        overlaps = iter(_dot_products(near))
         results = []
         for k, (_, pairs) in enumerate(requests):
             removed = _weighted_sum([far.sql for _, far in pairs], [next(overlaps) for _ in pairs])
             results.append(f"coalesce(product_{k}, 0D) - {removed}")
-        factors = _aligned(target, [far for _, pairs in requests for _, far in pairs])
+        factors = _joined(_tables_of(far for _, pairs in requests for _, far in pairs) or [target])
         return self._save(factors.join(products, "idx", "left"), results)
 
     def _save(
         self, frame: DataFrame, vectors: Sequence[str], *carried: str
-    ) -> tuple[Table, dict[str, Any]]:
+    ) -> tuple[Table, Measures]:
         """Write vectors, measuring them on the way, and remove the tables that have lost their use."""
         self._folder.remove_created(except_for=set(self._in_use))
         named = {f"v{next(self._numbers)}": sql for sql in vectors}
@@ -239,36 +230,44 @@ class JoinLayout(Layout):
         self._in_use[folder_name] = table
         return table, observation.get
 
-    def _returning(self, axis: Table, vectors: Sequence[Stored]) -> DataFrame:
-        """Line up vectors for the caller, and keep their tables for good."""
-        self._returned.update(table for vector in vectors for table in vector.tables)
-        return _aligned(axis, vectors)
+    def _save_axis(self, key: str, sources: Sequence[VectorSource]) -> tuple[Table, Measures]:
+        squares = F.expr("sum(value * value) AS sum_squares")
+        axis = attach(self._cells.groupBy(F.col(key).alias("idx")).agg(squares), sources)
+        attached = [f"extras[{k}]" for k in range(count_vectors(sources))]
+        return self._save(axis, attached, "sum_squares")
+
+    def _axis_table(self, axis: Table, vectors: Sequence[Stored], entries: list[str]) -> DataFrame:
+        """The caller may read the result at any time, so the tables behind it are kept for good."""
+        tables = [axis, *_tables_of(vectors)]
+        self._returned.update(tables)
+        return _joined(tables).selectExpr("idx", "sum_squares", f"{double_array(entries)} AS entries")
 
 
 def _keyed(cells: DataFrame) -> SaltedFacts:
     return SaltedFacts(cells, ["idx"]).keep_partitioned()
 
 
-def _aligned(axis: Table, vectors: Sequence[Stored]) -> DataFrame:
-    """A row for every `idx` of the axis, with the columns that the vectors are made of."""
-    first, *others = dict.fromkeys(table for vector in vectors for table in vector.tables) or [axis]
-    frame = first.frame
-    for table in others:
-        frame = frame.join(table.frame, "idx")
-    return frame
+def _tables_of(vectors: Iterable[Stored]) -> list[Table]:
+    return [table for vector in vectors for table in vector.tables]
+
 
+def _joined(tables: Iterable[Table]) -> DataFrame:
+    frames = (table.frame for table in dict.fromkeys(tables))
+    return reduce(lambda left, right: left.join(right, "idx"), frames)
 
-def _dot_products(axis: Table, pairs: Sequence[tuple[Stored, Stored]]) -> list[float]:
+
+def _dot_products(pairs: Sequence[tuple[Stored, Stored]]) -> list[float]:
     if not pairs:
         return []
     vectors = [vector for pair in pairs for vector in pair]
     names = {sql: f"x{k}" for k, sql in enumerate(dict.fromkeys(vector.sql for vector in vectors))}
-    frame = _aligned(axis, vectors).selectExpr(*(f"{sql} AS {name}" for sql, name in names.items()))
+    named = (f"{sql} AS {name}" for sql, name in names.items())
+    frame = _joined(_tables_of(vectors)).selectExpr(*named)
     sums = (f"coalesce(sum({names[a.sql]} * {names[b.sql]}), 0D)" for a, b in pairs)
     return frame.selectExpr(double_array(sums)).first()[0]
 
 
-def _centered(table: Table, found: dict[str, Any]) -> list[Centered]:
+def _centered(table: Table, found: Measures) -> list[Centered]:
     vectors = []
     for name in table.vectors:
         mean, norm = found[f"{name}_mean"], math.sqrt(found["length"] * found[f"{name}_variance"])
@@ -276,10 +275,6 @@ def _centered(table: Table, found: dict[str, Any]) -> list[Centered]:
     return vectors
 
 
-def _extras(sources: Sequence[VectorSource]) -> list[str]:
-    return [f"extras[{k}]" for k in range(count_vectors(sources))]
-
-
 def _weighted_sum(vectors: Iterable[str], weights: Iterable[float]) -> str:
     terms = [f"{double_literal(weight)} * {sql}" for sql, weight in zip(vectors, weights, strict=True)]
     return f"({' + '.join(terms) or '0D'})"

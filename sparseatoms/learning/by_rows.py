@@ -19,8 +19,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparseatoms.learning.dense import largest, split_block, split_cells, stack
-from sparseatoms.learning.layout import Centered, Encoding, Expansion, Layout, Pair
+from sparseatoms.learning.dense import (
+    SPLIT_SCHEMA,
+    axis_records,
+    largest,
+    split_block,
+    split_cells,
+    stack,
+)
+from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.plans.arrow import matrix_to_lists
 from sparseatoms.plans.blocks import Arrays, Block, Blocks, add_arrays
 
@@ -61,7 +68,7 @@ def summarize(blocks: Blocks, n_cols: int, n_starts: int, narrow: bool) -> RowSu
             triangle = _stacked_triangle(triangle, piece)
         return [
             np.array(len(block.ids)),
-            np.bincount(block.positions, np.square(block.values), n_cols),
+            block.position_squares(n_cols),
             stack([block.weighted_sum(probe, n_cols) for probe in probes.T], n_cols),
             triangle,
         ]
@@ -126,21 +133,20 @@ class RowLayout(Layout):
         evaluate = self._evaluator([vector[WEIGHTS] for vector in vectors])
 
         def emit(block: Block) -> Iterator[pa.RecordBatch]:
-            yield pa.record_batch({"idx": block.ids, "entries": matrix_to_lists(evaluate(block).T)})
+            yield axis_records(block.ids, block.line_squares(), evaluate(block).T)
 
-        return self._blocks.transform(emit, "idx bigint, entries array<double>")
+        return self._blocks.transform(emit, AXIS_SCHEMA)
 
     def column_table(self, codes: Sequence[ShortCode]) -> DataFrame:
         entries = stack([np.where(code.kept, code.values, np.nan) for code in codes], self.n_cols)
-        columns = [self._col_ids, self._column_squares, matrix_to_lists(entries.T)]
-        return self.spark.createDataFrame(pa.table(columns, ["idx", "sum_squares", "entries"]))
+        records = axis_records(self._col_ids, self._column_squares, entries.T)
+        return self.spark.createDataFrame(pa.table(records))
 
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         evaluate = self._evaluator([pair.atom[WEIGHTS] for pair in pairs])
         codes, col_ids = self._stacked([pair.code for pair in pairs]), self._col_ids
         return self._blocks.transform(
-            lambda block: split_cells(block, evaluate(block), codes, col_ids),
-            "line_id bigint, other_id bigint, fitted double, residual double",
+            lambda block: split_cells(block, evaluate(block), codes, col_ids), SPLIT_SCHEMA
         ).toDF("row_id", "col_id", "fitted", "residual")
 
     def residual_rows(self, pairs: Sequence[Pair]) -> DataFrame:

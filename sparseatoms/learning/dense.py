@@ -10,8 +10,11 @@ import numpy as np
 import pyarrow as pa
 
 from sparseatoms.learning.settings import CONVERGED, DEGENERATE, MAX_ITER, ROUNDING
+from sparseatoms.plans.arrow import matrix_to_lists
 from sparseatoms.plans.blocks import Block
 
+SPLIT_SCHEMA = "line_id bigint, other_id bigint, fitted double, residual double"
+
 
 class SmallFit(NamedTuple):
     atom: np.ndarray
@@ -76,6 +79,11 @@ def split_cells(
         )
 
 
+def axis_records(ids: np.ndarray, squares: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
+    """Records of a row table or a column table. `entries` has a row per id."""
+    return pa.record_batch({"idx": ids, "sum_squares": squares, "entries": matrix_to_lists(entries)})
+
+
 def stack(vectors: list[np.ndarray], length: int) -> np.ndarray:
     """Any number of vectors, none included, as the rows of a matrix."""
     return np.array(vectors, dtype=float).reshape(len(vectors), length)

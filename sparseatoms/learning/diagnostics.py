@@ -1,6 +1,6 @@
 """Reports on a dictionary: what it explains, where it fails, and how its atoms relate.
 
-None of them makes a sparse matrix dense unless it reports on rows of a dense one.
+Errors cover all cells, absent ones too, but none of the reports makes a sparse matrix dense.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from sparseatoms.functions.arrays import array_literal, dot
+from sparseatoms.functions.arrays import array_literal, dot, double_array
 from sparseatoms.learning.dictionary import Dictionary
 from sparseatoms.learning.fit import atoms_in_turn, scale_of
 from sparseatoms.learning.layout import Code, Encoding, Expansion, Layout
@@ -27,30 +27,22 @@ NEGLIGIBLE_WEIGHT = 1e-9
 
 
 def row_errors(learned: Dictionary) -> DataFrame:
-    """Each `row_id` with the `residual_norm` that the atoms leave of it."""
-    norm = F.expr("sqrt(sum(residual * residual)) AS residual_norm")
-    return learned.reconstruction().groupBy("row_id").agg(norm)
+    """Each `row_id` with its sums of squares before and after, `input_ss` and `residual_ss`."""
+    matrix = learned.matrix
+    atoms, codes = zip(*learned.pairs, strict=True)
+    images, means, _ = zip(*matrix.expand([Expansion(code) for code in codes]), strict=True)
+    overlaps, _ = _code_products(matrix, codes, 0.0)
+    return _errors(matrix.row_table([*atoms, *images]), "row_id", means, overlaps)
 
 
 def column_errors(learned: Dictionary) -> DataFrame:
-    """Each `col_id` with its sums of squares before and after, `input_ss` and `residual_ss`.
-
-    For a column s with weights z on the atoms D, the latter is s·s - 2·z·Ds + zᵀDDᵀz.
-    """
-    matrix, n_atoms = learned.matrix, len(learned.fits)
+    """Each `col_id` with its sums of squares before and after, `input_ss` and `residual_ss`."""
+    matrix = learned.matrix
     atoms, codes = zip(*learned.pairs, strict=True)
     requests = [Encoding(atom, matrix.n_cols) for atom in atoms]
     projections = matrix.encode(requests) if matrix.n_cols else codes
-    overlaps = array_literal(matrix.gram(atoms).tolist(), "array<double>")
-    columns = matrix.column_table([*codes, *projections]).selectExpr(
-        "idx AS col_id",
-        "sum_squares AS input_ss",
-        f"transform(slice(entries, 1, {n_atoms}), entry -> nanvl(entry, 0D)) AS weights",
-        f"slice(entries, {n_atoms + 1}, {n_atoms}) AS projections",
-    )
-    fitted_ss = dot("weights", f"transform({overlaps}, overlap -> {dot('overlap', 'weights')})")
-    residual_ss = f"input_ss - 2 * {dot('weights', 'projections')} + {fitted_ss}"
-    return columns.selectExpr("col_id", "input_ss", f"greatest({residual_ss}, 0D) AS residual_ss")
+    columns = matrix.column_table([*codes, *projections])
+    return _errors(columns, "col_id", [0.0] * len(atoms), matrix.gram(atoms))
 
 
 def dominant_atoms(learned: Dictionary) -> DataFrame:
@@ -106,6 +98,25 @@ def audit_factors(matrix: DataFrame, atoms: DataFrame, codes: DataFrame, by: str
     return report_table(matrix.sparkSession, rows, schema)
 
 
+def _errors(axis: DataFrame, key: str, means: Sequence[float], overlaps: np.ndarray) -> DataFrame:
+    """A line s with weights w on the factors F of the other axis leaves s·s - 2·w·Fs + wᵀFFᵀw.
+
+    Its `entries` are w, followed by Fs less its `means`. `overlaps` is FFᵀ.
+    """
+    n_atoms = len(means)
+    lines = axis.selectExpr(
+        f"idx AS {key}",
+        "sum_squares AS input_ss",
+        f"transform(slice(entries, 1, {n_atoms}), entry -> nanvl(entry, 0D)) AS weights",
+        f"slice(entries, {n_atoms + 1}, {n_atoms}) AS projections",
+    )
+    gain = f"{dot('weights', 'projections')} + {dot('weights', array_literal(means, 'double'))}"
+    factors = array_literal(overlaps.tolist(), "array<double>")
+    fitted_ss = dot("weights", f"transform({factors}, overlap -> {dot('overlap', 'weights')})")
+    residual_ss = f"greatest(input_ss - 2 * ({gain}) + {fitted_ss}, 0D)"
+    return lines.selectExpr(key, "input_ss", f"{residual_ss} AS residual_ss")
+
+
 def _audit(matrix: Layout) -> list[tuple[float, float, int, float]]:
     """Uses ‖S - Σ u·zᵀ‖² = ‖S‖² - 2·Σ u·Sz + ΣΣ (u·u')(z·z')."""
     n_atoms = len(matrix.starts)
@@ -127,7 +138,7 @@ def _code_products(matrix: Layout, codes: Sequence[Code], negligible: float) ->
     lines = matrix.column_table(codes).selectExpr(
         "idx",
         "transform(entries, entry -> nanvl(entry, 0D)) AS vals",
-        "CAST(array() AS ARRAY<DOUBLE>) AS extras",
+        f"{double_array()} AS extras",
     )
 
     def measure(block: Block) -> Arrays:

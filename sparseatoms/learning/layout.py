@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparseatoms.operators.vectors import assemble_dense
 
+AXIS_SCHEMA = "idx bigint, sum_squares double, entries array<double>"
+
 
 class Vector(Protocol):
     """A layout's handle of a centred vector with an entry per row. It is combined lazily."""
@@ -88,7 +90,7 @@ class Layout(ABC):
 
     @abstractmethod
     def row_table(self, vectors: Sequence[Vector]) -> DataFrame:
-        """For each row, its `idx` and the array of the vectors' `entries`."""
+        """For each row, its `idx`, its `sum_squares` in S, and the vectors' `entries`."""
 
     @abstractmethod
     def column_table(self, codes: Sequence[Code]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.numbers import kept_count, tie_key
-from sparseatoms.plans.joins import with_group_totals
+from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import pin
 from sparseatoms.plans.ordering import rank_within
 
@@ -21,8 +21,8 @@ SMALL_R = 128
 # The rank of an estimated cutoff is off by at most the vector's length over this.
 CUTOFF_ACCURACY = 10_000
 
-# The share of a vector that is sorted beyond its estimated cutoff: a hundred times that error.
-CUTOFF_MARGIN = 0.01
+# A histogram bin that rises with the value: 32 per power of two, mirrored at 0.
+HISTOGRAM_BIN = "coalesce(signum(value) * floor(32 * (log2(abs(value)) + 1075)), 0)"
 
 
 def sort_entries(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,36 +39,35 @@ def top_r(
 ) -> DataFrame:
     """The `r` largest entries of each vector, or that `fraction` of them, with their `rank`.
 
-    The result is exact. For a fraction, a quantile sketch first rules out the entries that cannot
-    be among them, so that only the others are sorted. Values that are `computed` sums tie if they
-    differ by no more than the order of summation explains.
+    Only the entries that a histogram leaves in question are sorted. Values that are `computed`
+    sums tie if they differ by no more than the order of summation explains.
     """
-    kept = _is_kept(r, fraction, length="_length")
-    totals = {"_typical": "sqrt(avg(value * value))"} if computed else {}
-    if fraction is not None:
-        below = max(1 - fraction - CUTOFF_MARGIN, 0.0)
-        floor = f"percentile_approx(value, {below}D, {CUTOFF_ACCURACY})"
-        totals |= {"_length": "count(*)", "_floor": floor}
-    entries = with_group_totals(pin(vectors), by, **totals) if totals else vectors
+    wanted = _wanted(r, fraction, length="_length")
+    is_few = bool(by) and r is not None and r <= SMALL_R
 
     def key(value: str) -> str:
         return tie_key(value, "_typical") if computed else value
 
-    if fraction is not None:
-        entries = entries.where(f"{key('value')} >= {key('_floor')}").drop("_floor")
+    entries = vectors
+    if computed or not is_few:
+        groups = by or ["_single"]
+        entries = pin(vectors if by else vectors.selectExpr("*", "0 AS _single"))
+        entries = lookup_join(entries, _floors(entries, groups, wanted), groups)
+        entries = entries.where(f"{key('value')} >= {key('_floor')}")
     order = _largest_first(key("value"))
-    if by and r is not None and r <= SMALL_R:
-        ranked = entries.withColumn("rank", F.row_number().over(Window.partitionBy(*by).orderBy(order)))
+    if is_few:
+        in_order = Window.partitionBy(*by).orderBy(order)
+        ranked = entries.withColumn("rank", F.row_number().over(in_order))
     else:
         ranked = rank_within(entries, by, order)
-    return ranked.where(kept).selectExpr(*vectors.columns, "bigint(rank) AS rank")
+    return ranked.where(f"rank <= {wanted}").selectExpr(*vectors.columns, "bigint(rank) AS rank")
 
 
 def sparsify(
     vectors: DataFrame, r: int | None = None, by: Sequence[str] = (), fraction: float | None = None
 ) -> DataFrame:
     """Set all entries outside `top_r` to 0, and mark the others as `kept`."""
-    kept = _is_kept(r, fraction, length="size")
+    kept = f"rank <= {_wanted(r, fraction, length='size')}"
     return rank_within(vectors, by, _largest_first("value")).selectExpr(
         *by, "idx", f"if({kept}, value, 0D) AS value", f"{kept} AS kept"
     )
@@ -95,13 +94,32 @@ def _largest_first(value: str) -> list[Column]:
     return [F.expr(value).desc(), F.col("idx")]
 
 
-def _is_kept(r: int | None, fraction: float | None, length: str) -> str:
+def _floors(vectors: DataFrame, by: Sequence[str], wanted: str) -> DataFrame:
+    """Each vector's `_length`, `_typical` size, and a `_floor` that `wanted` entries reach."""
+    bins = vectors.groupBy(*by, F.expr(f"{HISTOGRAM_BIN} AS _bin")).agg(
+        F.expr("count(*) AS _n"),
+        F.expr("min(value) AS _lowest"),
+        F.expr("sum(abs(value)) AS _size"),
+    )
+    vector = f"PARTITION BY {', '.join(by)}"
+    counted = bins.selectExpr(
+        "*",
+        f"sum(_n) OVER ({vector}) AS _length",
+        f"sum(_n) OVER ({vector} ORDER BY _bin DESC) - _n AS _above",
+    )
+    return counted.groupBy(*by, "_length").agg(
+        F.expr("sum(_size) / _length AS _typical"),
+        F.expr(f"min(_lowest) FILTER (WHERE _above < {wanted}) AS _floor"),
+    )
+
+
+def _wanted(r: int | None, fraction: float | None, length: str) -> str:
     if (r is None) == (fraction is None):
         raise ValueError("give either r or fraction")
     if r is not None:
         if r < 1:
             raise ValueError(f"r must be at least 1, not {r}")
-        return f"rank <= {r:d}"
+        return f"{r:d}"
     if not fraction > 0:
         raise ValueError(f"fraction must be positive, not {fraction}")
-    return f"rank <= {kept_count(length, min(fraction, 1.0))}"
+    return kept_count(length, min(fraction, 1.0))

@@ -49,13 +49,17 @@ class Block(NamedTuple):
     values: np.ndarray
     extras: np.ndarray
 
-    def line_sums(self, terms: np.ndarray) -> np.ndarray:
-        """Add up one term per entry into one sum per line."""
-        return np.add.reduceat(terms, np.cumsum(self.sizes) - self.sizes)
-
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product of every line with `vector`."""
-        return self.line_sums(self.values * vector.take(self.positions))
+        return self._line_sums(self.values * vector.take(self.positions))
+
+    def line_squares(self) -> np.ndarray:
+        """The sum of squares of every line."""
+        return self._line_sums(np.square(self.values))
+
+    def position_squares(self, width: int) -> np.ndarray:
+        """The sum of squares at every position."""
+        return np.bincount(self.positions, np.square(self.values), width)
 
     def weighted_sum(self, weights: np.ndarray, width: int) -> np.ndarray:
         """The sum of the lines, each times its weight."""
@@ -73,6 +77,9 @@ class Block(NamedTuple):
             dense[owners, self.positions[entries]] = self.values[entries]
             yield lines, dense
 
+    def _line_sums(self, terms: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(terms, np.cumsum(self.sizes) - self.sizes)
+
 
 def add_arrays(left: Arrays, right: Arrays) -> Arrays:
     return [a + b for a, b in zip(left, right, strict=True)]

@@ -49,7 +49,8 @@ class SaltedFacts:
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         copied = self._salted(lookup, "explode(sequence(0, _n_salts - 1))")
-        return self._facts.join(copied, self._salted_keys, how).drop("_salt")
+        # Left to choose, Spark might broadcast few facts to the one task that has their hot key.
+        return self._facts.join(copied.hint("merge"), self._salted_keys, how).drop("_salt")
 
     def keep_partitioned(self) -> SaltedFacts:
         """Sort and cache the shuffled facts, so that every join moves only its lookup."""

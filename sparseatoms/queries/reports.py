@@ -84,8 +84,15 @@ def residual_outlier_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred lines of the tall matrix that three atoms explain worst."""
     matrix = tall_matrix(spark, sf_dir)
     learned = learn_dictionary(matrix.rows, 3, TALL_FIT, SEED, n_cols=TALL_WIDTH)
-    worst = diagnostics.row_errors(learned).orderBy(F.desc("residual_norm"), "row_id")
-    return lookup_join(matrix.lines.select("row_id", *LINE_KEYS), worst.limit(N_OUTLIERS), ["row_id"])
+    norms = diagnostics.row_errors(learned).selectExpr("row_id", "sqrt(residual_ss) AS residual_norm")
+    worst = norms.orderBy(F.desc("residual_norm"), "row_id").limit(N_OUTLIERS)
+    return lookup_join(matrix.lines.select("row_id", *LINE_KEYS), worst, ["row_id"])
+
+
+def row_fit_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each row of the sparse matrix two atoms leave unexplained."""
+    learned = learn_dictionary(read_table(spark, sf_dir, "sparse_cells"), 2, USUAL_FIT, SEED)
+    return diagnostics.row_errors(learned)
 
 
 def column_fit_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

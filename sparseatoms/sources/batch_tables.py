@@ -6,8 +6,10 @@ before the current one, for readers that have already opened them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,6 +19,8 @@ from sparseatoms.sources.folders import Folder, Versions
 # Batches that may wait beside a merged table's base before they are merged into it.
 MAX_PENDING_BATCHES = 16
 
+BatchId = int | str
+
 
 class AppendedTable:
     """A table that only grows: one partition `batch=<id>` per batch, readable by any tool."""
@@ -26,9 +30,9 @@ class AppendedTable:
         self.schema = StructType.fromDDL(schema)
         self._folder = Folder(spark, path)
 
-    def append(self, batch_id: int | str, rows: DataFrame) -> None:
+    def append(self, batch_id: BatchId, rows: DataFrame) -> None:
         """Add the rows, unless this batch was added before."""
-        name = f"batch={batch_id}"
+        name = f"batch={quote(str(batch_id), safe='')}"
         if not self._folder.has(name):
             with self._folder.publishing(name) as staged:
                 rows.select(self.schema.names).write.parquet(staged)
@@ -69,6 +73,27 @@ class ReplacedTable:
         return self.spark.read.schema(self.schema).parquet(latest.path)
 
 
+@dataclass(frozen=True)
+class _MergeState:
+    """The folders of a merged table with their sizes, base first, and the batches that it holds.
+
+    Those are the numbers below `n_numbered`, which is all that a stream needs, and the `others`.
+    """
+
+    parts: dict[str, int]
+    n_numbered: int
+    others: list[BatchId]
+
+    def includes(self, batch_id: BatchId) -> bool:
+        is_numbered = isinstance(batch_id, int) and 0 <= batch_id < self.n_numbered
+        return is_numbered or batch_id in self.others
+
+    def after(self, batch_id: BatchId, parts: dict[str, int]) -> _MergeState:
+        if batch_id == self.n_numbered:
+            return _MergeState(parts, self.n_numbered + 1, self.others)
+        return _MergeState(parts, self.n_numbered, [*self.others, batch_id])
+
+
 class MergedTable:
     """A table with one row per key, into which batches are upserted.
 
@@ -90,35 +115,31 @@ class MergedTable:
         self._merge = merge
         self._versions = Versions(spark, path)
 
-    def applied_batches(self) -> list[int | str]:
-        return self._state()[0]
-
-    def upsert(self, batch_id: int | str, rows: DataFrame) -> bool:
-        """Insert new keys and update known ones. Returns False for a batch that was applied before."""
-        applied, parts = self._state()
-        if batch_id in applied:
+    def upsert(self, batch_id: BatchId, rows: DataFrame) -> bool:
+        """Insert new keys and update known ones. Returns False if the batch was applied before."""
+        state = self._state()
+        if state.includes(batch_id):
             return False
-        rows, kept = rows.select(self.schema.names), parts
-        if self._rewrite_is_due(list(parts.values())):
-            rows, kept = rows.unionByName(self._scan(list(parts))), {}
+        rows, kept = rows.select(self.schema.names), state.parts
+        if self._rewrite_is_due(list(state.parts.values())):
+            rows, kept = rows.unionByName(self._scan(state.parts)), {}
         folder = self._versions.folder
         with self._versions.adding() as version:
             self._merged(rows).write.parquet(version.path)
-            kept = {**kept, version.name: folder.size_of(version.name)}
-            version.notes.update(batches=[*applied, batch_id], parts=kept)
-        folder.remove_created(except_for={*parts, *kept})
+            parts = {**kept, version.name: folder.size_of(version.name)}
+            version.notes.update(asdict(state.after(batch_id, parts)))
+        folder.remove_created(except_for={*state.parts, *parts})
         return True
 
     def read(self) -> DataFrame:
-        parts = list(self._state()[1])
+        parts = self._state().parts
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         return self._scan(parts) if len(parts) == 1 else self._merged(self._scan(parts))
 
-    def _state(self) -> tuple[list[int | str], dict[str, int]]:
-        """The applied batches, and the folders that hold them with their sizes, base first."""
+    def _state(self) -> _MergeState:
         latest = self._versions.latest()
-        return (latest.notes["batches"], latest.notes["parts"]) if latest else ([], {})
+        return _MergeState(**latest.notes) if latest else _MergeState({}, 0, [])
 
     @staticmethod
     def _rewrite_is_due(sizes: Sequence[int]) -> bool:
@@ -127,7 +148,7 @@ class MergedTable:
         base, *pending = sizes
         return len(pending) >= MAX_PENDING_BATCHES or 2 * sum(pending) >= base
 
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, parts: Iterable[str]) -> DataFrame:
         paths = map(self._versions.folder.path_of, parts)
         return self.spark.read.schema(self.schema).parquet(*paths)
 

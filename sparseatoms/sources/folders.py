@@ -30,10 +30,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def overlaps(self, other: Folder) -> bool:
-        """Whether the two are the same folder, or one lies within the other."""
-        mine, theirs = (f"{f._fs.makeQualified(f._child('')).toString()}/" for f in (self, other))
-        return mine.startswith(theirs) or theirs.startswith(mine)
+    def uri(self) -> str:
+        """The full name, with scheme and a closing slash."""
+        return f"{self._fs.makeQualified(self._child('')).toString()}/"
 
     def names(self) -> list[str]:
         if not self.has(""):
@@ -72,6 +71,15 @@ class Folder:
         return self._hadoop_path(self.path_of(name))
 
 
+def require_apart(spark: SparkSession, source: str, *outputs: str) -> None:
+    """Refuse outputs that are the input, lie within it or contain it."""
+    read = Folder(spark, source).uri()
+    for output in outputs:
+        written = Folder(spark, output).uri()
+        if read.startswith(written) or written.startswith(read):
+            raise ValueError(f"writing to {output} would change the input {source}")
+
+
 class ScratchFolder(Folder):
     """A folder whose owner may remove the entries that it has itself created, and no others."""
 

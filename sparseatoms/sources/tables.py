@@ -54,11 +54,12 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def save_tables(path: str, **tables: DataFrame) -> dict[str, DataFrame]:
-    """Write each table to the Parquet folder of its name under `path`, and return the copies."""
+    """Write each table to a new Parquet folder of its name under `path`, and return the copies."""
     spark = next(iter(tables.values())).sparkSession
 
     def save(name: str) -> DataFrame:
-        tables[name].write.parquet(f"{path}/{name}", mode="overwrite")
+        tables[name].write.parquet(f"{path}/{name}")
         return spark.read.schema(tables[name].schema).parquet(f"{path}/{name}")
 
-    return dict(zip(tables, run_together(spark, *(partial(save, name) for name in tables)), strict=True))
+    copies = run_together(spark, *(partial(save, name) for name in tables))
+    return dict(zip(tables, copies, strict=True))

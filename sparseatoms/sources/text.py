@@ -1,46 +1,82 @@
-"""Text files as lines that know where they start."""
+"""Text files as lines that know their number and where they start."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import defaultdict
+from itertools import pairwise
+
+import numpy as np
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparseatoms.operators.lines import LINE_KEYS, number_lines
+from sparseatoms.plans.arrow import Batches, map_batches
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import pin
+from sparseatoms.plans.ordering import with_offsets
 
 # The path of a text file or folder, or lines that are already in a table.
 TextSource = str | DataFrame
 
+SCANNED_SCHEMA = "file_name string, split_start bigint, serial bigint, line string"
+
 
 def read_lines(spark: SparkSession, source: TextSource) -> DataFrame:
-    """`file_name`, `byte_offset` and `line`, without its line feed, for every line of `source`.
+    """`file_name`, `byte_offset` and `line`, without its line feed, for every line of `source`."""
+    lines = source if isinstance(source, DataFrame) else _read_files(spark, source)
+    return lines.select(*LINE_KEYS, "line")
 
-    Files are split over tasks as usual. A line's offset is the length of the earlier splits of
-    its file plus that of the earlier lines of its split, so it does not depend on the splits.
-    """
+
+def read_indexed_lines(spark: SparkSession, source: TextSource) -> DataFrame:
+    """The distinct `read_lines`, each with its `row_id` from 0 by file name and byte offset."""
     if isinstance(source, DataFrame):
-        return source.select(*LINE_KEYS, "line")
-    split_keys = ["file_name", "split"]
-    scanned = spark.read.text(source, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        return number_lines(read_lines(spark, source))
+    return _read_files(spark, source)
+
+
+def _read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Each task counts lines and bytes within its splits, and the splits' totals do the rest.
+
+    The text is scanned once and pinned, because a second scan might split it differently.
+    """
+    scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS split",
-        "octet_length(value) + 1 AS n_bytes",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS serial",
         "value AS line",
     )
-    n_bytes = F.col("n_bytes")
-    before_split = F.sum(n_bytes).over(Window.partitionBy("file_name").orderBy("split")) - n_bytes
-    splits = (
-        scanned.groupBy(split_keys)
-        .agg(F.sum(n_bytes).alias("n_bytes"))
-        .select(*split_keys, before_split.alias("split_offset"))
+    placed = pin(
+        map_batches(scanned, _place_in_splits, f"{SCANNED_SCHEMA}, split bigint, offset bigint")
+    )
+    sizes = placed.groupBy("file_name", "split_start", "split").agg(
+        F.expr("count(*) AS n_lines"), F.expr("sum(octet_length(line) + 1) AS n_bytes")
+    )
+    splits = with_offsets(sizes, ["file_name", "split_start"], first_row="n_lines").frame.selectExpr(
+        "split",
+        "first_row",
+        "sum(n_bytes) OVER (PARTITION BY file_name ORDER BY split_start) - n_bytes AS first_byte",
+    )
+    return lookup_join(placed, splits, ["split"]).selectExpr(
+        "first_row + serial - split AS row_id",
+        "file_name",
+        "first_byte + offset AS byte_offset",
+        "line",
     )
-    before_line = F.sum(n_bytes).over(Window.partitionBy(split_keys).orderBy("serial")) - n_bytes
-    placed = scanned.withColumn("serial", F.monotonically_increasing_id())
-    placed = lookup_join(placed.withColumn("line_offset", before_line), splits, split_keys)
-    return pin(placed.selectExpr("file_name", "split_offset + line_offset AS byte_offset", "line"))
 
 
-def read_indexed_lines(spark: SparkSession, source: TextSource) -> DataFrame:
-    """`read_lines`, with each line's `row_id` from 0 in the order of file names and offsets."""
-    return number_lines(read_lines(spark, source))
+def _place_in_splits(batches: Batches) -> Batches:
+    """Add `split`, the serial number of the split's first line, and the `offset` from that line."""
+    first_serials, bytes_seen = {}, defaultdict(int)
+    for batch in filter(len, batches):
+        files = pc.dictionary_encode(batch["file_name"]).indices.to_numpy()
+        changes = np.flatnonzero(np.diff(files) | np.diff(batch["split_start"].to_numpy())) + 1
+        for begin, end in pairwise([0, *changes, len(batch)]):
+            lines = batch.slice(begin, end - begin)
+            key = lines["file_name"][0].as_py(), lines["split_start"][0].as_py()
+            split = first_serials.setdefault(key, lines["serial"][0].as_py())
+            sizes = pc.binary_length(lines["line"]).to_numpy().astype(np.int64) + 1
+            offsets = bytes_seen[key] + sizes.cumsum() - sizes
+            bytes_seen[key] += sizes.sum()
+            lines = lines.append_column("split", np.full(len(lines), split))
+            yield lines.append_column("offset", offsets)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparseatoms.operators.lines import LINE_KEYS, infer_shapes, number_lines, parse_rows
 from sparseatoms.plans.lineage import pin, pin_measured
-from sparseatoms.sources.text import TextSource, read_lines
+from sparseatoms.sources.text import TextSource, read_indexed_lines, read_lines
 
 PROBLEM_COLUMNS = ("row_id", *LINE_KEYS, "reason", "n_tokens", "bad_position", "line")
 
@@ -35,6 +35,10 @@ class TextMatrix:
     def invalid_lines(self) -> DataFrame:
         return self.lines.where("reason IS NOT NULL").select(*PROBLEM_COLUMNS)
 
+    def write_quarantine(self, path: str) -> None:
+        """Set the invalid lines aside as a Parquet table, in place of those of an earlier run."""
+        self.invalid_lines.write.parquet(path, mode="overwrite")
+
 
 def read_text_matrix(
     spark: SparkSession,
@@ -48,10 +52,10 @@ def read_text_matrix(
     `n_rows` may count all lines or only the valid ones. Without `n_cols`, the commonest width is
     taken. With `strict`, any invalid line is an error.
     """
-    lines = read_lines(spark, source)
+    lines = read_indexed_lines(spark, source)
     n_cols = n_cols or _commonest_width(lines)
     parsed, found = pin_measured(
-        _without_valid_text(parse_rows(number_lines(lines), n_cols)),
+        _without_valid_text(parse_rows(lines, n_cols)),
         n_lines="count(*)",
         n_rows="count(vals)",
         n_ragged="count_if(reason = 'ragged')",
@@ -76,31 +80,26 @@ def check_text_matrix(
     n_cols: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Write the invalid lines to `quarantine_dir` and return them; with `strict`, fail on any.
+    """Write the invalid lines to a new table and return them; with `strict`, then fail on any.
 
     Lines are parsed as they are scanned, and only the offsets of the valid ones are shuffled.
     """
     lines = read_lines(spark, source)
-    parsed = parse_rows(lines, n_cols or _commonest_width(lines)).drop("vals")
+    parsed = parse_rows(lines, n_cols or _commonest_width(lines.distinct())).drop("vals")
     numbered = number_lines(_without_valid_text(parsed), offsets=lines)
     invalid = pin(numbered.where("reason IS NOT NULL").select(*PROBLEM_COLUMNS))
-    write_quarantine(invalid, quarantine_dir)
+    invalid.write.parquet(quarantine_dir)
     if strict:
         _reject_first(invalid)
     return invalid
 
 
-def write_quarantine(invalid: DataFrame, path: str) -> None:
-    """Set unusable input aside as a Parquet table, in place of that of an earlier run."""
-    invalid.write.parquet(path, mode="overwrite")
-
-
 def _without_valid_text(parsed: DataFrame) -> DataFrame:
     return parsed.withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
 
 
 def _commonest_width(lines: DataFrame) -> int:
-    n_cols = infer_shapes(lines.distinct()).first().n_cols
+    n_cols = infer_shapes(lines).first().n_cols
     if n_cols is None:
         raise InvalidMatrixError("the input has no line of numbers")
     return n_cols

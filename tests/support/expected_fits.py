@@ -203,6 +203,12 @@ def column_fit_quality(tables: Tables):
     return zip(sparse.col_ids, *squares, strict=True)
 
 
+def row_fit_quality(tables: Tables):
+    sparse = tables.matrix("sparse_cells")
+    squares = (np.square(m).sum(axis=1) for m in (sparse.values, sparse.learn(2)[-1].residual))
+    return zip(sparse.row_ids, *squares, strict=True)
+
+
 def dominant_atom_per_column(tables: Tables):
     wide = tables.matrix("wide_cells")
     codes = np.array([atom.z for atom in wide.learn(4)])

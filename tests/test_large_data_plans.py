@@ -22,6 +22,7 @@ FITS = [
     reports.audit_given_factors,
     reports.column_fit_quality,
     reports.convergence_trace,
+    reports.row_fit_quality,
 ]
 
 

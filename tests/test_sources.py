@@ -143,10 +143,11 @@ def test_upserts_add_up_whether_or_not_they_wait_beside_the_base(spark, tmp_path
 
 
 def test_applied_batches_are_remembered_across_restarts(spark, tmp_path):
-    for batch, applied in [("b", True), ("c", True), ("b", False), ("a", True), ("c", False)]:
-        assert totals_table(spark, tmp_path).upsert(batch, frames.vector(spark, [1])) is applied
-    assert frames.values(totals_table(spark, tmp_path).read()) == [3]
-    assert totals_table(spark, tmp_path).applied_batches() == ["b", "c", "a"]
+    offered = ["b", "c", "b", "a", "c", 1, 0, 1, 0, 2]
+    for turn, batch in enumerate(offered):
+        is_new = totals_table(spark, tmp_path).upsert(batch, frames.vector(spark, [1]))
+        assert is_new is (batch not in offered[:turn])
+    assert frames.values(totals_table(spark, tmp_path).read()) == [len(set(offered))]
 
 
 def test_a_writer_leaves_the_files_of_earlier_runs(spark, tmp_path):
