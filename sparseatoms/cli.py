@@ -68,7 +68,8 @@ def learn_atom(spark: SparkSession, args: Namespace) -> None:
 
 def learn(spark: SparkSession, args: Namespace) -> None:
     """Factorize a Parquet table of cells or rows into tables."""
-    learned = learn_dictionary(spark.read.parquet(args.input), args.atoms, _settings(args), args.seed)
+    matrix = spark.read.parquet(args.input)
+    learned = learn_dictionary(matrix, args.atoms, _settings(args), args.seed)
     learned.save(args.output, args.with_residual)["summary"].show(args.atoms)
 
 
@@ -196,7 +197,7 @@ def _add_fit_options(options: ArgumentParser, several_atoms: bool, seed: int | N
     )
     group.add_argument("-e", "--epsilon", type=float, default=0.01, help="move that ends a fit")
     group.add_argument("-z", "--seed", type=int, default=seed, help="makes the starts repeatable")
-    group.add_argument("--norm", choices=NORMS, help="take an atom's norm after centring, or before")
+    group.add_argument("--norm", choices=NORMS, help="take the norm after centring, or before")
     group.add_argument("--codes", choices=CODE_CHOICES, help="keep the last code, or encode again")
 
 

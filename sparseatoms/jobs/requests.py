@@ -44,7 +44,9 @@ LARGE_REQUESTS_AT_ONCE = 8
 RESULT_SCHEMAS = {
     "atoms": "request_id bigint, atom int, idx bigint, value double",
     "codes": "request_id bigint, atom int, idx bigint, value double",
-    "summary": "request_id bigint, atom int, steps int, delta double, status string, residual_ss double",
+    "summary": (
+        "request_id bigint, atom int, steps int, delta double, status string, residual_ss double"
+    ),
     "skipped": "request_id bigint, reason string",
 }
 SMALL_FIT_SCHEMA = f"{RESULT_SCHEMAS['summary']}, atoms array<double>, codes array<double>"
@@ -120,7 +122,9 @@ def _checked(requests: DataFrame, rows: DataFrame) -> DataFrame:
         "atoms_file": f"prefix || '{ATOMS_SUFFIX}'",
         "codes_file": f"prefix || '{CODES_SUFFIX}'",
     }
-    if_accepted = (f"if(status = '{ACCEPTED}', {sql}, NULL) AS {name}" for name, sql in derived.items())
+    if_accepted = (
+        f"if(status = '{ACCEPTED}', {sql}, NULL) AS {name}" for name, sql in derived.items()
+    )
     return (
         lookup_join(requests, inputs, ["matrix_id"], "left")
         .selectExpr(*requests.columns, f"{status} AS status")
@@ -154,11 +158,14 @@ def _run_small(requests: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
 
 def _fit_each(problems: pa.RecordBatch) -> Iterator[dict[str, Any]]:
     arguments = problems.drop_columns(["cells", "starts"]).to_pylist()
-    for request, cells, starts in zip(arguments, problems["cells"], problems["starts"], strict=True):
-        residual = cells.values.to_numpy().reshape(request["n_rows"], -1)
+    for number, request in enumerate(arguments):
+        cells, starts = (problems[name][number].values.to_numpy() for name in ("cells", "starts"))
+        residual = cells.reshape(request["n_rows"], -1)
         noise = ROUNDING * np.linalg.norm(residual)
-        for atom, start in enumerate(starts.values.to_numpy().reshape(-1, request["n_rows"])):
-            fit = fit_small(residual, start, request["r"], request["epsilon"], request["max_steps"], noise)
+        for atom, start in enumerate(starts.reshape(-1, request["n_rows"])):
+            fit = fit_small(
+                residual, start, request["r"], request["epsilon"], request["max_steps"], noise
+            )
             residual = residual - np.outer(fit.atom, fit.code)
             yield {
                 "request_id": request["request_id"],
@@ -181,9 +188,12 @@ def _run_large(requests: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
         lines = spark.read.parquet(f"{folder}/matrices/matrix_id={request.matrix_id}")
         matrix = with_offsets(lines, ["byte_offset"], row_id=None).frame
         settings = FitSettings(r=request.r, epsilon=request.epsilon)
-        learned = learn_dictionary(matrix, request.n_atoms, settings, request.seed, n_cols=request.n_cols)
+        learned = learn_dictionary(
+            matrix, request.n_atoms, settings, request.seed, n_cols=request.n_cols
+        )
         tables = {"atoms": learned.atoms(), "codes": learned.codes(), "summary": learned.summary()}
-        save_tables(folder, **{f"{name}/request_id={request.request_id}": tables[name] for name in tables})
+        partition = f"request_id={request.request_id}"
+        save_tables(folder, **{f"{name}/{partition}": table for name, table in tables.items()})
 
     for group in batched(requests.toLocalIterator(), LARGE_REQUESTS_AT_ONCE):
         run_together(spark, *(partial(run, request) for request in group))

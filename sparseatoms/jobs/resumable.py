@@ -78,8 +78,11 @@ class ResumableFactorization:
         return self._read("codes")
 
     def summary(self) -> DataFrame:
-        """Each finished `atom`, the `run` that learned it, counted from 1, and how its fit ended."""
-        rows = [(v.number, v.notes["run"], *Outcome(**v.notes["outcome"])) for v in self._finished()]
+        """Each finished `atom`, the `run` from 1 that learned it, and how its fit ended."""
+        rows = [
+            (atom.number, atom.notes["run"], *Outcome(**atom.notes["outcome"]))
+            for atom in self._finished()
+        ]
         return report_table(self.spark, rows, f"atom int, run int, {OUTCOME_SCHEMA}")
 
     def _finished(self) -> list[Version]:
@@ -97,5 +100,5 @@ def _saved_residual(matrix: Layout, notes: dict[str, Any]) -> Residual:
     same_energy = math.isclose(notes["sum_squares"], matrix.sum_squares)
     if notes["shape"] != [matrix.n_rows, matrix.n_cols] or not same_energy:
         raise ChangedInputError("the matrix has changed since the saved atoms were learned")
-    removed = tuple(Pair(matrix.starts[k].vector, code) for k, code in enumerate(matrix.given_codes))
-    return Residual(removed, notes["outcome"]["residual_ss"], matrix.sum_squares)
+    pairs = (Pair(matrix.starts[k].vector, code) for k, code in enumerate(matrix.given_codes))
+    return Residual(tuple(pairs), notes["outcome"]["residual_ss"], matrix.sum_squares)

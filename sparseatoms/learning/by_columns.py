@@ -133,7 +133,7 @@ class ColumnLayout(Layout):
     def row_table(self, vectors: Sequence[np.ndarray]) -> DataFrame:
         entries = stack(list(vectors), self.n_rows).T
         records = axis_records(self._row_ids, self._row_squares, entries)
-        return self.spark.createDataFrame(pa.table(records))
+        return self.spark.createDataFrame(pa.Table.from_batches([records]))
 
     def column_table(self, codes: Sequence[LongCode]) -> DataFrame:
         def emit(block: Block) -> Iterator[pa.RecordBatch]:

@@ -212,10 +212,11 @@ class JoinLayout(Layout):
     def _save(
         self, frame: DataFrame, vectors: Sequence[str], *carried: str
     ) -> tuple[Table, Measures]:
-        """Write vectors, measuring them on the way, and remove the tables that have lost their use."""
+        """Write and measure vectors, and remove the tables that no handle refers to any more."""
         self._folder.remove_created(except_for=set(self._in_use))
         named = {f"v{next(self._numbers)}": sql for sql in vectors}
-        frame = frame.selectExpr("idx", *carried, *(f"{sql} AS {name}" for name, sql in named.items()))
+        columns = (f"{sql} AS {name}" for name, sql in named.items())
+        frame = frame.selectExpr("idx", *carried, *columns)
         measures = ["count(*) AS length"]
         for name in named:
             measures += [
@@ -240,7 +241,8 @@ class JoinLayout(Layout):
         """The caller may read the result at any time, so the tables behind it are kept for good."""
         tables = [axis, *_tables_of(vectors)]
         self._returned.update(tables)
-        return _joined(tables).selectExpr("idx", "sum_squares", f"{double_array(entries)} AS entries")
+        listed = f"{double_array(entries)} AS entries"
+        return _joined(tables).selectExpr("idx", "sum_squares", listed)
 
 
 def _keyed(cells: DataFrame) -> SaltedFacts:
@@ -276,5 +278,5 @@ def _centered(table: Table, found: Measures) -> list[Centered]:
 
 
 def _weighted_sum(vectors: Iterable[str], weights: Iterable[float]) -> str:
-    terms = [f"{double_literal(weight)} * {sql}" for sql, weight in zip(vectors, weights, strict=True)]
+    terms = [f"{double_literal(w)} * {sql}" for sql, w in zip(vectors, weights, strict=True)]
     return f"({' + '.join(terms) or '0D'})"

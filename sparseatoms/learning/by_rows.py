@@ -59,13 +59,12 @@ def summarize(blocks: Blocks, n_cols: int, n_starts: int, narrow: bool) -> RowSu
 
     def measure(block: Block) -> Arrays:
         probes = np.column_stack([np.ones(len(block.ids)), block.extras])
+        triangle = np.zeros((size, size))
         if narrow:
-            pieces = (np.hstack([probes[lines], dense]) for lines, dense in block.dense_slices(n_cols))
+            for lines, dense in block.dense_slices(n_cols):
+                triangle = _stacked_triangle(triangle, np.hstack([probes[lines], dense]))
         else:
-            pieces = [probes]
-        triangle = np.zeros((size, size))
-        for piece in pieces:
-            triangle = _stacked_triangle(triangle, piece)
+            triangle = _stacked_triangle(triangle, probes)
         return [
             np.array(len(block.ids)),
             block.position_squares(n_cols),
@@ -104,8 +103,9 @@ class RowLayout(Layout):
 
         start_means, centered_starts = self._means[:n_starts], self._triangle[:, :n_starts]
         with_columns = summary.cross[1:] - np.outer(start_means, column_sums)
-        products = np.hstack([centered_starts.T @ centered_starts, with_columns])
-        self.starts = _centered(np.eye(*products.shape), products, start_means)
+        self._start_products = np.hstack([centered_starts.T @ centered_starts, with_columns])
+        unit_weights = np.eye(*self._start_products.shape)
+        self.starts = _centered(unit_weights, self._start_products, start_means)
 
     def encode(self, requests: Sequence[Encoding]) -> list[ShortCode]:
         codes = []
@@ -130,65 +130,73 @@ class RowLayout(Layout):
         return handles[WEIGHTS] @ handles[PRODUCTS].T
 
     def row_table(self, vectors: Sequence[np.ndarray]) -> DataFrame:
-        evaluate = self._evaluator([vector[WEIGHTS] for vector in vectors])
+        blocks, evaluate = self._scan([vector[WEIGHTS] for vector in vectors])
 
         def emit(block: Block) -> Iterator[pa.RecordBatch]:
             yield axis_records(block.ids, block.line_squares(), evaluate(block).T)
 
-        return self._blocks.transform(emit, AXIS_SCHEMA)
+        return blocks.transform(emit, AXIS_SCHEMA)
 
     def column_table(self, codes: Sequence[ShortCode]) -> DataFrame:
         entries = stack([np.where(code.kept, code.values, np.nan) for code in codes], self.n_cols)
         records = axis_records(self._col_ids, self._column_squares, entries.T)
-        return self.spark.createDataFrame(pa.table(records))
+        return self.spark.createDataFrame(pa.Table.from_batches([records]))
 
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
-        evaluate = self._evaluator([pair.atom[WEIGHTS] for pair in pairs])
+        blocks, evaluate = self._scan([pair.atom[WEIGHTS] for pair in pairs])
         codes, col_ids = self._stacked([pair.code for pair in pairs]), self._col_ids
-        return self._blocks.transform(
-            lambda block: split_cells(block, evaluate(block), codes, col_ids), SPLIT_SCHEMA
-        ).toDF("row_id", "col_id", "fitted", "residual")
+
+        def emit(block: Block) -> Iterator[pa.RecordBatch]:
+            return split_cells(block, evaluate(block), codes, col_ids)
+
+        return blocks.transform(emit, SPLIT_SCHEMA).toDF("row_id", "col_id", "fitted", "residual")
 
     def residual_rows(self, pairs: Sequence[Pair]) -> DataFrame:
-        evaluate = self._evaluator([pair.atom[WEIGHTS] for pair in pairs])
+        blocks, evaluate = self._scan([pair.atom[WEIGHTS] for pair in pairs])
         codes = self._stacked([pair.code for pair in pairs])
 
         def emit(block: Block) -> Iterator[pa.RecordBatch]:
             for ids, _, residual in split_block(block, evaluate(block), codes):
                 yield pa.record_batch({"row_id": ids, "vals": matrix_to_lists(residual)})
 
-        return self._blocks.transform(emit, "row_id bigint, vals array<double>")
+        return blocks.transform(emit, "row_id bigint, vals array<double>")
 
     def close(self) -> None:
         self._blocks.release()
 
     def _products(self, weights: np.ndarray) -> np.ndarray:
         """AᵀA·a for each row a of `weights`. Forming A·a first keeps small residuals accurate."""
-        n_cols, width = self.n_cols, len(self._means)
-        if len(self._triangle) == width:
+        if len(self._triangle) == len(self._means):
             return weights @ self._triangle.T @ self._triangle
-        evaluate = self._evaluator(list(weights))
+        blocks, evaluate = self._scan(list(weights))
+        n_cols, n_skipped = self.n_cols, 0 if blocks is self._blocks else self._n_starts
 
         def measure(block: Block) -> Arrays:
             vectors = evaluate(block)
             with_columns = stack([block.weighted_sum(vector, n_cols) for vector in vectors], n_cols)
             return [np.hstack([vectors @ block.extras, with_columns]), vectors.sum(axis=1)]
 
-        zero = [np.zeros_like(weights), np.zeros(len(weights))]
-        products, sums = self._blocks.aggregate(zero, measure)
-        return products - np.outer(sums, self._means)
+        zero = [np.zeros_like(weights[:, n_skipped:]), np.zeros(len(weights))]
+        products, sums = blocks.aggregate(zero, measure)
+        with_skipped_starts = weights @ self._start_products[:n_skipped].T
+        return np.hstack([with_skipped_starts, products - np.outer(sums, self._means[n_skipped:])])
+
+    def _scan(self, weights: list[np.ndarray]) -> tuple[Blocks, Callable[[Block], np.ndarray]]:
+        """The blocks to read, and a task's function for the entries of each A·a on one of them.
 
-    def _evaluator(self, weights: list[np.ndarray]) -> Callable[[Block], np.ndarray]:
-        """A task's function for the entries of each A·a on the rows of a block."""
+        After its first step an atom is made of columns alone, so most scans skip the starts.
+        """
         stacked = stack(weights, len(self._means))
         offsets = stacked @ self._means
-        on_starts, on_columns = np.hsplit(stacked, [self._n_starts])
+        blocks, (on_starts, on_columns) = self._blocks, np.hsplit(stacked, [self._n_starts])
+        if not on_starts.any():
+            blocks, on_starts = blocks.without_extras, on_starts[:, :0]
 
         def evaluate(block: Block) -> np.ndarray:
             from_columns = stack([block.times(row) for row in on_columns], len(block.ids))
             return from_columns + on_starts @ block.extras.T - offsets[:, None]
 
-        return evaluate
+        return blocks, evaluate
 
     def _stacked(self, codes: Sequence[ShortCode]) -> np.ndarray:
         return stack([code.values for code in codes], self.n_cols)

@@ -37,7 +37,7 @@ def largest(scores: np.ndarray, r: int) -> np.ndarray:
 def fit_small(
     matrix: np.ndarray, start: np.ndarray, r: int, epsilon: float, max_steps: int, noise: float
 ) -> SmallFit:
-    """Fit one atom to a matrix that a task holds whole. Codes of a norm up to `noise` count as 0."""
+    """Fit one atom to a matrix that a task holds whole. A code up to the norm `noise` is 0."""
     atom, steps, delta = _unit(start), 0, None
     while atom is not None:
         scores = atom @ matrix
@@ -46,7 +46,8 @@ def fit_small(
         if atom is not None:
             steps, delta = steps + 1, _norm(atom - previous)
             if delta <= epsilon or steps == max_steps:
-                return SmallFit(atom, code, steps, delta, CONVERGED if delta <= epsilon else MAX_ITER)
+                status = CONVERGED if delta <= epsilon else MAX_ITER
+                return SmallFit(atom, code, steps, delta, status)
     n_rows, n_cols = matrix.shape
     return SmallFit(np.zeros(n_rows), np.zeros(n_cols), steps, delta, DEGENERATE)
 
@@ -81,7 +82,9 @@ def split_cells(
 
 def axis_records(ids: np.ndarray, squares: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
     """Records of a row table or a column table. `entries` has a row per id."""
-    return pa.record_batch({"idx": ids, "sum_squares": squares, "entries": matrix_to_lists(entries)})
+    return pa.record_batch(
+        {"idx": ids, "sum_squares": squares, "entries": matrix_to_lists(entries)}
+    )
 
 
 def stack(vectors: list[np.ndarray], length: int) -> np.ndarray:

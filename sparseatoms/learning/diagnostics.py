@@ -46,7 +46,7 @@ def column_errors(learned: Dictionary) -> DataFrame:
 
 
 def dominant_atoms(learned: Dictionary) -> DataFrame:
-    """For each `col_id`, the `n_atoms` that weigh it positively, and the heaviest `atom` and `weight`."""
+    """Each `col_id`, the `n_atoms` that weigh it positively, and the top `atom` and `weight`."""
     columns = learned.matrix.column_table([fit.code for fit in learned.fits])
     weights = f"filter(entries, entry -> nanvl(entry, 0D) > {NEGLIGIBLE_WEIGHT}D) AS weights"
     return columns.selectExpr("*", weights).selectExpr(
@@ -58,11 +58,12 @@ def dominant_atoms(learned: Dictionary) -> DataFrame:
 
 
 def compare_atoms(learned: Dictionary) -> DataFrame:
-    """For every two atoms, their dot product `similarity` and the `n_shared` columns that both use."""
+    """For every two atoms, their dot product `similarity` and the `n_shared` columns in use."""
     atoms, codes = zip(*learned.pairs, strict=True)
     similarity = learned.matrix.gram(atoms)
     _, n_shared = _code_products(learned.matrix, codes, NEGLIGIBLE_WEIGHT)
-    rows = [(*pair, similarity[pair], n_shared[pair]) for pair in combinations(range(len(atoms)), 2)]
+    pairs = combinations(range(len(atoms)), 2)
+    rows = [(*pair, similarity[pair], n_shared[pair]) for pair in pairs]
     schema = "atom_a int, atom_b int, similarity double, n_shared bigint"
     return report_table(learned.matrix.spark, rows, schema)
 
@@ -70,7 +71,7 @@ def compare_atoms(learned: Dictionary) -> DataFrame:
 def correlate_with_signals(
     matrix: DataFrame, signals: GivenVectors, n_atoms: int, settings: FitSettings, seed: int
 ) -> DataFrame:
-    """Learn atoms, and give Pearson's `correlation` of each with each signal; null if one is constant."""
+    """Pearson's `correlation` of each learned atom with each signal; null if one is constant."""
     with prepare_matrix(matrix, [HashedStarts(seed, range(n_atoms)), signals]) as prepared:
         starts, known = prepared.starts[:n_atoms], prepared.starts[n_atoms:]
         fits = list(atoms_in_turn(prepared, settings, starts))
@@ -88,14 +89,15 @@ def audit_factors(matrix: DataFrame, atoms: DataFrame, codes: DataFrame, by: str
     Gives each atom's mean and norm, its code's `n_nonzero` entries, and the `residual_ss` left
     over all cells once it and those before it are subtracted. A missing atom or code is zero.
     """
-    names = GivenVectors.all_of(atoms.select(by, "value").union(codes.select(by, "value")), by).names
+    either = atoms.select(by, "value").union(codes.select(by, "value"))
+    names = GivenVectors.all_of(either, by).names
     given_atoms, given_codes = GivenVectors(atoms, by, names), GivenVectors(codes, by, names)
     rows = []
     if names:
         with prepare_matrix(matrix, [given_atoms], [given_codes]) as prepared:
             rows = [(name, *found) for name, found in zip(names, _audit(prepared), strict=True)]
-    schema = f"{by} bigint, atom_mean double, atom_norm double, n_nonzero bigint, residual_ss double"
-    return report_table(matrix.sparkSession, rows, schema)
+    measures = "atom_mean double, atom_norm double, n_nonzero bigint, residual_ss double"
+    return report_table(matrix.sparkSession, rows, f"{by} bigint, {measures}")
 
 
 def _errors(axis: DataFrame, key: str, means: Sequence[float], overlaps: np.ndarray) -> DataFrame:
@@ -147,4 +149,4 @@ def _code_products(matrix: Layout, codes: Sequence[Code], negligible: float) ->
         return [weights.T @ weights, (used.T @ used).astype(np.int64)]
 
     zero = [np.zeros((n_codes, n_codes)), np.zeros((n_codes, n_codes), np.int64)]
-    return Blocks.of_dense(lines, n_codes, 0).aggregate(zero, measure)
+    return Blocks.of_dense(lines, n_codes).aggregate(zero, measure)

@@ -60,10 +60,10 @@ class Dictionary:
 
     def save(self, path: str, with_residual: bool = False) -> dict[str, DataFrame]:
         """Write the tables `atoms`, `codes`, `summary` and perhaps `residual` under `path`."""
-        tables = {"atoms": self.atoms(), "codes": self.codes(), "summary": self.summary().coalesce(1)}
+        tables = {"atoms": self.atoms(), "codes": self.codes()}
         if with_residual:
             tables["residual"] = self.residual()
-        return save_tables(path, **tables)
+        return save_tables(path, **tables, summary=self.summary().coalesce(1))
 
     def _by_atom(self, table: DataFrame) -> DataFrame:
         name = "atom" if self.names is None else f"{array_literal(self.names, 'bigint')}[atom]"
@@ -97,4 +97,5 @@ def learn_dictionary(
 
 def stack_factors(atoms: DataFrame, codes: DataFrame) -> DataFrame:
     """Both factors in one table, told apart by `factor`: "D" for atoms and "Z" for codes."""
-    return atoms.selectExpr("'D' AS factor", "*").unionByName(codes.selectExpr("'Z' AS factor", "*"))
+    labelled_atoms = atoms.selectExpr("'D' AS factor", "*")
+    return labelled_atoms.unionByName(codes.selectExpr("'Z' AS factor", "*"))

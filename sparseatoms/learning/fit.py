@@ -98,15 +98,23 @@ class Fit:
 
     @property
     def outcome(self) -> Outcome:
-        left = self.residual
-        norms = self.atom_norm, self.code.norm
-        return Outcome(self.steps, self.delta, self.status, *norms, left.sum_squares, left.explained)
+        return Outcome(
+            self.steps,
+            self.delta,
+            self.status,
+            self.atom_norm,
+            self.code.norm,
+            self.residual.sum_squares,
+            self.residual.explained,
+        )
 
 
 def begin_fit(
     matrix: Layout, settings: FitSettings, start: Centered, target: Residual | None = None
 ) -> Fit:
     """A fit before its first step, to `target` or else to the matrix itself."""
+    if not math.isfinite(matrix.sum_squares * matrix.sum_squares):
+        raise ValueError("the matrix's values are so large that a step would overflow")
     target = target or Residual((), matrix.sum_squares, matrix.sum_squares)
     fit = Fit(settings, target, start.vector, matrix.empty_code)
     scale = scale_of(matrix, start, settings.norm)
@@ -154,7 +162,10 @@ def learn_atom(
 
 
 def atoms_in_turn(
-    matrix: Layout, settings: FitSettings, starts: Sequence[Centered], target: Residual | None = None
+    matrix: Layout,
+    settings: FitSettings,
+    starts: Sequence[Centered],
+    target: Residual | None = None,
 ) -> Iterator[Fit]:
     """Fit an atom from each start, each to what the ones before it have left."""
     for start in starts:
@@ -204,8 +215,9 @@ def _moved(matrix: Layout, fit: Fit, image: Centered) -> Fit:
 
 
 def _degenerate(matrix: Layout, fit: Fit) -> Fit:
-    zero = fit.atom * 0.0
-    return replace(fit, atom=zero, code=matrix.empty_code, atom_norm=0.0, gain=0.0, status=DEGENERATE)
+    return replace(
+        fit, atom=fit.atom * 0.0, code=matrix.empty_code, atom_norm=0.0, gain=0.0, status=DEGENERATE
+    )
 
 
 def _is_running(fit: Fit) -> bool:

@@ -120,5 +120,5 @@ class Layout(ABC):
 
 def combine(vectors: Sequence[Vector], weights: Sequence[float]) -> Vector:
     """The weighted sum of one or more vectors."""
-    first, *others = (vector * float(weight) for vector, weight in zip(vectors, weights, strict=True))
+    first, *others = (vector * float(w) for vector, w in zip(vectors, weights, strict=True))
     return sum(others, first)

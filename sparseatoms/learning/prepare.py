@@ -58,12 +58,12 @@ def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ())
     if n_cols <= longest and not is_wide:
         columns = _fetch_axis(matrix_index(records, "col_id"), codes, longest)
         if columns is not None:
-            blocks = _sparse_blocks(_gather(cells, "row_id", "col_id"), starts, columns)
-            return _row_layout(blocks.stored(), starts, columns)
+            lines = attach(_gather(cells, "row_id", "col_id"), starts)
+            return _row_layout(Blocks.of_sparse(lines, columns.ids).stored(), starts, columns)
     if n_rows <= longest:
         rows = _fetch_axis(matrix_index(records, "row_id"), starts, longest)
         if rows is not None:
-            blocks = _sparse_blocks(_gather(cells, "col_id", "row_id"), codes, rows)
+            blocks = Blocks.of_sparse(attach(_gather(cells, "col_id", "row_id"), codes), rows.ids)
             return ColumnLayout(blocks.stored(), rows.ids, rows.vectors, count_vectors(codes))
     return JoinLayout(cells, starts, codes)
 
@@ -93,9 +93,9 @@ def prepare_rows(
 
     lines = rows.withColumnRenamed("row_id", "idx")
     if n_cols is None:
-        blocks = _sparse_blocks(_finite_elements(lines), starts, columns)
+        blocks = Blocks.of_sparse(attach(_finite_elements(lines), starts), columns.ids)
     else:
-        blocks = Blocks.of_dense(attach(lines, starts), n_cols, count_vectors(starts))
+        blocks = Blocks.of_dense(attach(lines, starts), n_cols)
     narrow = _is_narrow(spark, starts, columns)
     return _row_layout(blocks if narrow else blocks.stored(), starts, columns)
 
@@ -135,10 +135,6 @@ def _finite_elements(lines: DataFrame) -> DataFrame:
     )
 
 
-def _sparse_blocks(lines: DataFrame, sources: Sources, short_axis: ShortAxis) -> Blocks:
-    return Blocks.of_sparse(attach(lines, sources), short_axis.ids, count_vectors(sources))
-
-
 def _row_layout(blocks: Blocks, starts: Sources, columns: ShortAxis) -> RowLayout:
     narrow = _is_narrow(blocks.frame.sparkSession, starts, columns)
     summary = summarize(blocks, len(columns.ids), count_vectors(starts), narrow)

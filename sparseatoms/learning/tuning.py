@@ -45,11 +45,12 @@ def trace_fits(matrix: DataFrame, guesses: GivenVectors, settings: FitSettings)
         columns = prepared.column_table([taken[step].code for step in steps])
         counts = columns.selectExpr(f"posexplode({entered})").where("col").groupBy("pos").count()
         n_entered = dict(counts.collect())
-    return report_table(
-        prepared.spark,
-        [(*s, taken[s].delta, taken[s].code.norm, n_entered.get(k, 0)) for k, s in enumerate(steps)],
-        f"{guesses.by} bigint, step int, delta double, code_norm double, n_entered bigint",
-    )
+    rows = [
+        (*step, taken[step].delta, taken[step].code.norm, n_entered.get(k, 0))
+        for k, step in enumerate(steps)
+    ]
+    schema = f"{guesses.by} bigint, step int, delta double, code_norm double, n_entered bigint"
+    return report_table(prepared.spark, rows, schema)
 
 
 def sweep_sparsity(
@@ -63,7 +64,8 @@ def sweep_sparsity(
         (s.nonzero_fraction, s.kept(prepared.n_cols), fit.steps, fit.residual.sum_squares)
         for s, fit in zip(choices, fits, strict=True)
     ]
-    return report_table(prepared.spark, rows, "fraction double, r bigint, steps int, residual_ss double")
+    schema = "fraction double, r bigint, steps int, residual_ss double"
+    return report_table(prepared.spark, rows, schema)
 
 
 def compare_restarts(
@@ -86,7 +88,7 @@ def compare_restarts(
 def learn_until_explained(
     matrix: DataFrame, share: float, max_atoms: int, settings: FitSettings, seed: int
 ) -> Dictionary:
-    """Add atoms until they explain that `share` of the sum of squares, but no more than `max_atoms`."""
+    """Add atoms, up to `max_atoms`, until they explain that `share` of the sum of squares."""
     with prepare_matrix(matrix, [HashedStarts(seed, range(max_atoms))]) as prepared:
         fits = []
         for fit in atoms_in_turn(prepared, settings, prepared.starts):

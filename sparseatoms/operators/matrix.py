@@ -154,11 +154,13 @@ def profile_matrix(records: DataFrame) -> DataFrame:
 def estimate_growth(records: DataFrame, day: Column) -> DataFrame:
     """The records, and about how many rows, columns and cells, the matrix has as of each `day`.
 
-    One scan leaves three fixed-size sketches per day, and only those are accumulated.
+    One scan leaves three fixed-size sketches per day. Only those pass through the window, whose
+    size is thus set by the calendar and not by the data.
     """
     ids = {"n_rows": F.col("row_id"), "n_cols": F.col("col_id"), "n_cells": F.xxhash64(*CELL_KEYS)}
     sketches = [F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in ids.items()]
-    daily = finite_records(records).groupBy(day.alias("day")).agg(F.count("*").alias("n"), *sketches)
+    by_day = finite_records(records).groupBy(day.alias("day"))
+    daily = by_day.agg(F.count("*").alias("n"), *sketches)
     so_far = Window.orderBy("day")
     return daily.select(
         "day",

@@ -103,7 +103,8 @@ def _remainders(rows: DataFrame, page: CodePage) -> DataFrame:
             matrix = lists_to_matrix(batch["vals"], page.weights.shape[1])
             for code in page.weights:
                 _, matrix = _split(matrix, code)
-            yield batch.set_column(batch.schema.names.index("vals"), "vals", matrix_to_lists(matrix))
+            place = batch.schema.get_field_index("vals")
+            yield batch.set_column(place, "vals", matrix_to_lists(matrix))
 
     return map_batches(rows, task, rows.schema.toNullable().toDDL())
 

@@ -15,7 +15,11 @@ NORMALIZERS = {"centered": normalize_centered, "raw": normalize_raw}
 
 
 def init_atom(
-    index: DataFrame, seed: int, atoms: Sequence[int] = (0,), rng: str = "md5", norm: str = "centered"
+    index: DataFrame,
+    seed: int,
+    atoms: Sequence[int] = (0,),
+    rng: str = "md5",
+    norm: str = "centered",
 ) -> DataFrame:
     """For each `atom` and each `idx` of `index`, the uniform `draw` and its normalized `value`.
 

@@ -88,7 +88,9 @@ def vector_distance(left: DataFrame, right: DataFrame, by: Sequence[str] = ()) -
     return vector_norm(sum_by_key(signed, keys), by).selectExpr(*by, "norm AS distance")
 
 
-def version_distances(records: DataFrame, headers: DataFrame, latest_only: bool = False) -> DataFrame:
+def version_distances(
+    records: DataFrame, headers: DataFrame, latest_only: bool = False
+) -> DataFrame:
     """`vector_id`, `previous_id` and the `distance` between these two versions of a vector.
 
     `headers` has `vector_id`, `length` and `previous_id`. A vector whose previous version is

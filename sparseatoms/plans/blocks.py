@@ -1,8 +1,7 @@
 """A matrix as a DataFrame of blocks, for passes that multiply it without a shuffle.
 
-A *line* is a whole row or a whole column, whichever there are more of. A block holds a few
-thousand lines in compressed sparse form, so a pass costs one Arrow transfer and one vectorized
-product per block.
+A *line* is a whole row or a whole column, whichever there are more of. A block holds many lines
+in compressed sparse form, so a pass costs one Arrow transfer and one vectorized product per block.
 """
 
 from __future__ import annotations
@@ -10,14 +9,16 @@ from __future__ import annotations
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sparseatoms.functions.arrays import double_array
 from sparseatoms.plans.arrow import Batches, lists_to_matrix, map_batches
 from sparseatoms.plans.lineage import pin_counted, pin_measured
 
@@ -28,6 +29,9 @@ MAX_MERGED_VALUES = 1 << 25
 # Several partial results are fetched only if they have no more than this many numbers together.
 MAX_FETCHED_VALUES = 1 << 18
 
+# Stored blocks have about this many numbers, which outweighs the work that is done per block.
+STORED_VALUES = 1 << 20
+
 # Cells of a block that are made dense at a time.
 DENSE_CELLS = 1 << 20
 
@@ -85,7 +89,7 @@ def add_arrays(left: Arrays, right: Arrays) -> Arrays:
     return [a + b for a, b in zip(left, right, strict=True)]
 
 
-@dataclass
+@dataclass(frozen=True)
 class Blocks:
     """A DataFrame, the way to read its Arrow batches as blocks, and its partitions if known."""
 
@@ -94,24 +98,23 @@ class Blocks:
     n_partitions: int | None = None
 
     @classmethod
-    def of_dense(cls, lines: DataFrame, width: int, n_extras: int) -> Blocks:
-        """From `(idx, vals, extras)`, where every `vals` has `width` finite numbers."""
-        positions = np.arange(width, dtype=np.min_scalar_type(width))
+    def of_dense(cls, lines: DataFrame, width: int) -> Blocks:
+        """From `idx`, `vals` and `extras`, where every `vals` has `width` finite numbers."""
 
         def decode(batch: pa.RecordBatch) -> Iterator[Block]:
             yield Block(
                 batch["idx"].to_numpy(),
                 np.full(len(batch), width, np.int32),
-                np.tile(positions, len(batch)),
+                np.tile(np.arange(width, dtype=np.min_scalar_type(width)), len(batch)),
                 lists_to_matrix(batch["vals"], width).ravel(),
-                lists_to_matrix(batch["extras"], n_extras),
+                _per_line(batch["extras"].flatten().to_numpy(), len(batch)),
             )
 
         return cls(lines.select("idx", "vals", "extras"), decode)
 
     @classmethod
-    def of_sparse(cls, lines: DataFrame, known_keys: np.ndarray, n_extras: int) -> Blocks:
-        """From `(idx, keys, vals, extras)`, where `keys` are one or more of the sorted `known_keys`."""
+    def of_sparse(cls, lines: DataFrame, known_keys: np.ndarray) -> Blocks:
+        """From `idx`, `keys`, `vals` and `extras`, with one or more of the sorted `known_keys`."""
         width = len(known_keys)
 
         def decode(batch: pa.RecordBatch) -> Iterator[Block]:
@@ -123,23 +126,37 @@ class Blocks:
                 sizes,
                 positions[order].astype(np.min_scalar_type(width)),
                 batch["vals"].flatten().to_numpy()[order],
-                lists_to_matrix(batch["extras"], n_extras),
+                _per_line(batch["extras"].flatten().to_numpy(), len(batch)),
             )
 
         return cls(lines.select("idx", "keys", "vals", "extras"), decode)
 
     def stored(self, change: Callable[[Block], Block] = lambda block: block) -> Blocks:
         """A copy for repeated passes: packed, checkpointed, and cached until `release`."""
-        packed = self.transform(lambda block: [_pack(change(block))], PACKED_SCHEMA)
-        placed = packed.selectExpr("arrays", "spark_partition_id() AS part")
-        pinned, found = pin_measured(placed, n="coalesce(max(part) + 1, 0)")
-        return Blocks(pinned.persist(), lambda batch: map(Block._make, _unpack(batch)), found["n"])
+        read = self._reader()
+
+        def task(batches: Batches) -> Batches:
+            for *matrix, extras in _enlarged(map(change, read(batches))):
+                yield _pack(matrix).append_column("extras", pa.array([extras.tobytes()]))
+
+        packed = map_batches(self.frame, task, f"{PACKED_SCHEMA}, extras binary")
+        placed = packed.selectExpr("*", "spark_partition_id() AS part")
+        pinned, found = pin_measured(placed, n_partitions="coalesce(max(part) + 1, 0)")
+        return Blocks(pinned.persist(), _decode_stored, **found)
 
     def release(self) -> None:
         """Drop the cached copy. The blocks stay readable."""
         self.frame.unpersist()
 
-    def transform(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
+    @cached_property
+    def without_extras(self) -> Blocks:
+        """The same lines for passes that need no extras, which then are not read or computed."""
+        nothing = "X''" if self.decode is _decode_stored else double_array()
+        return replace(self, frame=self.frame.withColumn("extras", F.expr(nothing)))
+
+    def transform(
+        self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str
+    ) -> DataFrame:
         """The rows that `emit` makes of each block."""
         read = self._reader()
 
@@ -185,6 +202,27 @@ class Blocks:
         return lambda batches: (block for batch in batches if len(batch) for block in decode(batch))
 
 
+def _enlarged(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Successive blocks, joined until they have `STORED_VALUES`."""
+    remaining = iter(blocks)
+    for first in remaining:
+        group = [first]
+        while sum(block.values.size + block.extras.size for block in group) < STORED_VALUES:
+            if (following := next(remaining, None)) is None:
+                break
+            group.append(following)
+        yield Block(*map(np.concatenate, zip(*group, strict=True)))
+
+
+def _decode_stored(batch: pa.RecordBatch) -> Iterator[Block]:
+    for (ids, *entries), extras in zip(_unpack(batch), batch["extras"], strict=True):
+        yield Block(ids, *entries, _per_line(np.frombuffer(extras.as_py()), len(ids)))
+
+
+def _per_line(numbers: np.ndarray, n_lines: int) -> np.ndarray:
+    return numbers.reshape(n_lines, len(numbers) // n_lines)
+
+
 def _pack(arrays: Arrays) -> pa.RecordBatch:
     buffer = io.BytesIO()
     for array in arrays:

@@ -41,7 +41,7 @@ def factorize_text_to_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def factorize_text_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same through saved residuals into CSV, with Java's draws, raw norms and refitted codes."""
+    """The same through saved residuals into CSV: Java's draws, raw norms and refitted codes."""
     return _factorize_tall_text(spark, sf_dir, output_format="csv", rng="java")
 
 
@@ -184,7 +184,9 @@ def approx_dense_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return components.withColumnRenamed("idx", "row_id")
 
 
-def _factorize_tall_text(spark: SparkSession, sf_dir: str, output_format: str, rng: str) -> DataFrame:
+def _factorize_tall_text(
+    spark: SparkSession, sf_dir: str, output_format: str, rng: str
+) -> DataFrame:
     folder = scratch_folder(spark, "text-factorization")
     return factorize_files(
         spark,

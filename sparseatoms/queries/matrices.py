@@ -29,11 +29,12 @@ def fact_table_to_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def profile_cell_matrices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Shape, density, energy and failed readings of the sparse and the wide matrix."""
-    sparse, wide = (
-        matrix.profile_matrix(read_table(spark, sf_dir, name)).select(F.lit(name).alias("matrix"), "*")
-        for name in ("sparse_cells", "wide_cells")
-    )
-    return sparse.union(wide)
+
+    def profile(name: str) -> DataFrame:
+        figures = matrix.profile_matrix(read_table(spark, sf_dir, name))
+        return figures.select(F.lit(name).alias("matrix"), "*")
+
+    return profile("sparse_cells").union(profile("wide_cells"))
 
 
 def approx_matrix_growth(spark: SparkSession, sf_dir: str) -> DataFrame:

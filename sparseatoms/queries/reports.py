@@ -84,7 +84,8 @@ def residual_outlier_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred lines of the tall matrix that three atoms explain worst."""
     matrix = tall_matrix(spark, sf_dir)
     learned = learn_dictionary(matrix.rows, 3, TALL_FIT, SEED, n_cols=TALL_WIDTH)
-    norms = diagnostics.row_errors(learned).selectExpr("row_id", "sqrt(residual_ss) AS residual_norm")
+    errors = diagnostics.row_errors(learned)
+    norms = errors.selectExpr("row_id", "sqrt(residual_ss) AS residual_norm")
     worst = norms.orderBy(F.desc("residual_norm"), "row_id").limit(N_OUTLIERS)
     return lookup_join(matrix.lines.select("row_id", *LINE_KEYS), worst, ["row_id"])
 
@@ -120,7 +121,7 @@ def match_atoms_to_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def audit_given_factors(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Centring, norm and sparsity of the given factors, and what they leave of the sparse matrix."""
+    """Mean, norm and sparsity of the given factors, and what they leave of the sparse matrix."""
     atoms, codes = row_vectors(spark, sf_dir), col_vectors(spark, sf_dir)
     cells = read_table(spark, sf_dir, "sparse_cells")
     return diagnostics.audit_factors(cells, atoms, codes, "atom_id")

@@ -59,7 +59,7 @@ def normalize_centered(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def normalize_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The long vectors over the sparse matrix's rows, centred and divided by their uncentred norm."""
+    """The long vectors over the sparse matrix's rows, centred and divided by their raw norm."""
     cells = read_table(spark, sf_dir, "sparse_cells")
     dense = align_to_axis(row_vectors(spark, sf_dir), matrix_index(cells, "row_id"), BY_ATOM)
     return vectors.normalize_raw(dense, BY_ATOM).withColumnRenamed("idx", "row_id")

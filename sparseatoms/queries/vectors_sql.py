@@ -25,7 +25,8 @@ VECTOR_DISTANCES = f"""
     pairs AS (
         SELECT own.vector_id, own.previous_id,
                unnest(range(greatest(own.length, previous.length, 1))) AS idx
-        FROM vector_headers own JOIN vector_headers previous ON previous.vector_id = own.previous_id)
+        FROM vector_headers own
+        JOIN vector_headers previous ON previous.vector_id = own.previous_id)
     SELECT pairs.vector_id, previous_id,
            sqrt(sum(pow(coalesce(a.value, 0) - coalesce(b.value, 0), 2))) AS distance
     FROM pairs

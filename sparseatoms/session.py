@@ -13,10 +13,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Checkpoints that nothing refers to any more are removed while the application runs.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams remember every line they have seen, which has to fit on disk but not in the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    # Streams remember every line they have seen, so a batch should save only what it adds.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the call site of every column expression slows down plans that are built in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -129,7 +129,7 @@ class Versions:
 
     @contextmanager
     def adding(self) -> Iterator[Version]:
-        """Give the next version to fill with files and notes, and commit it if the block succeeds."""
+        """Give the next version to fill with files and notes; commit it if the block succeeds."""
         latest = self.latest()
         number = latest.number + 1 if latest else 0
         name = self.folder.create(f"v{number:010d}")

@@ -52,7 +52,8 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = placed.groupBy("file_name", "split_start", "split").agg(
         F.expr("count(*) AS n_lines"), F.expr("sum(octet_length(line) + 1) AS n_bytes")
     )
-    splits = with_offsets(sizes, ["file_name", "split_start"], first_row="n_lines").frame.selectExpr(
+    numbered = with_offsets(sizes, ["file_name", "split_start"], first_row="n_lines")
+    splits = numbered.frame.selectExpr(
         "split",
         "first_row",
         "sum(n_bytes) OVER (PARTITION BY file_name ORDER BY split_start) - n_bytes AS first_byte",

@@ -66,9 +66,8 @@ class SparseCodes(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.upsert(batch_id, vecmat(self._signals, batch, ["signal_id"]))
         strongest = top_r(self.totals.read(), self._r, ["signal_id"], computed=True)
-        self.codes.replace(
-            batch_id, strongest.selectExpr("signal_id", "idx AS col_id", "value", "int(rank) AS rank")
-        )
+        codes = strongest.selectExpr("signal_id", "idx AS col_id", "value", "int(rank) AS rank")
+        self.codes.replace(batch_id, codes)
 
     def current(self) -> DataFrame:
         return self.codes.read()
@@ -87,7 +86,8 @@ class DailyColumnTotals(StreamJob):
         self.totals = MergedTable(
             spark,
             f"{path}/totals",
-            "day date, col_id bigint, n_records bigint, n_failed bigint, n_late bigint, total double",
+            "day date, col_id bigint,"
+            " n_records bigint, n_failed bigint, n_late bigint, total double",
             merge={"n_records": F.sum, "n_failed": F.sum, "n_late": F.sum, "total": F.sum},
         )
         self.quarantine = AppendedTable(spark, f"{path}/quarantine", READINGS_SCHEMA)

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class StreamJob(ABC):
     """A stream that is applied, batch by batch, to tables under `path`.
@@ -39,17 +43,16 @@ class StreamJob(ABC):
         """The job's result, from what is stored now."""
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every `interval`, such as "1 minute", or else stop at the end of the input."""
-        if self.identity:
-            stream = stream.dropDuplicates(list(self.identity))
+        """Run a batch every `interval`, such as "1 minute", or else stop when input runs out."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.foreachBatch(self._apply_deduplicated if self.identity else self.apply)
-            .option("checkpointLocation", f"{self.path}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        options = {"checkpointLocation": f"{self.path}/checkpoint"}
+        if not self.identity:
+            writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
+            return writer.trigger(**trigger).start(**options)
+        distinct = self.prepare(stream.dropDuplicates(list(self.identity)))
+        with _state_on_disk(stream.sparkSession):
+            writer = distinct.writeStream.foreachBatch(self._apply_deduplicated)
+            return writer.trigger(**trigger).start(**options)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived, and return the result."""
@@ -64,3 +67,18 @@ class StreamJob(ABC):
             self.apply(batch, batch_id)
         finally:
             batch.unpersist()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Keep the state of queries that start here out of the heap, unless the session has chosen.
+
+    The identities seen grow with the stream, which Spark's default store could not hold.
+    """
+    chosen = spark.conf.get(STATE_STORE_SETTING, None)
+    spark.conf.set(STATE_STORE_SETTING, chosen or ROCKSDB)
+    try:
+        yield
+    finally:
+        if chosen is None:
+            spark.conf.unset(STATE_STORE_SETTING)

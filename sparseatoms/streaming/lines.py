@@ -17,7 +17,6 @@ from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import HashedStarts, attach
 from sparseatoms.operators.lines import LINE_KEYS, parse_rows, valid_rows
 from sparseatoms.operators.rows import code_pages, project_rows
-from sparseatoms.plans.arrow import report_table
 from sparseatoms.plans.blocks import Blocks
 from sparseatoms.plans.limits import MODEL_VALUES
 from sparseatoms.plans.parallel import run_together
@@ -34,7 +33,9 @@ class LineIngest(StreamJob):
         super().__init__(spark, path)
         keys = "matrix_id bigint, byte_offset bigint"
         self.rows = AppendedTable(spark, f"{path}/rows", f"{keys}, vals array<double>")
-        self.quarantine = AppendedTable(spark, f"{path}/quarantine", f"{keys}, reason string, line string")
+        self.quarantine = AppendedTable(
+            spark, f"{path}/quarantine", f"{keys}, reason string, line string"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return parse_rows(stream).withColumn("line", F.expr("if(reason IS NULL, NULL, line)"))
@@ -132,7 +133,7 @@ class OnlineDictionary(StreamJob):
         return valid_rows(stream, self._n_cols).select(F.xxhash64(*LINE_KEYS).alias("idx"), "vals")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        blocks = Blocks.of_dense(attach(batch, [self._starts]), self._n_cols, len(self._starts))
+        blocks = Blocks.of_dense(attach(batch, [self._starts]), self._n_cols)
         summary = summarize(blocks, self._n_cols, len(self._starts), narrow=True)
         if saved := self.model.notes():
             summary = RowSummary(*merge_summaries([*map(np.array, saved["summary"])], summary))

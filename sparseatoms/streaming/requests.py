@@ -31,10 +31,8 @@ class RequestService(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         results = run_requests(batch, requested_lines(batch, self._lines))._asdict()
-        run_together(
-            self.spark,
-            *(partial(table.append, batch_id, results[name]) for name, table in self.tables.items()),
-        )
+        appends = (partial(self.tables[name].append, batch_id, results[name]) for name in results)
+        run_together(self.spark, *appends)
 
     def current(self) -> DataFrame:
         return self.tables["summary"].read()

@@ -19,7 +19,7 @@ def run_sql(sql: str, tables_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame, expected: pa.Table | Iterable[Sequence]) -> None:
-    """`expected` is a table with the same names and types, or tuples in the order of the columns."""
+    """`expected` is a table of the same names and types, or tuples in column order."""
     found = actual.toArrow()
     if not isinstance(expected, pa.Table):
         records = [dict(zip(found.column_names, row, strict=True)) for row in expected]

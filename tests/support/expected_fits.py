@@ -1,4 +1,4 @@
-"""The rows that each query with a fit must return, by brute force. Functions are named after them."""
+"""The rows that each query with a fit must return, by brute force, under the query's name."""
 
 import math
 from datetime import date, datetime, timedelta
@@ -21,7 +21,8 @@ def factorize_text_to_csv(tables: Tables):
     tall, n_lines = tables.tall(), len(tables.tall_lines())
     draws = np.array(list(islice(model.java_doubles(42), 3 * n_lines))).reshape(3, n_lines)
     starts = draws[:, tall.row_ids]
-    return tall.factor_rows(model.factorize(tall.values, starts, 8, 0.01, norm="raw", codes="refit"))
+    atoms = model.factorize(tall.values, starts, 8, 0.01, norm="raw", codes="refit")
+    return tall.factor_rows(atoms)
 
 
 def factorize_whitened_rows(tables: Tables):
@@ -239,7 +240,7 @@ def _served_requests(tables: Tables):
     for request in tables.records("fit_requests", *columns.split()):
         request_id, matrix_id, n_rows, n_cols, fraction, n_atoms, epsilon, seed = request
         rows, r = matrices[matrix_id], np.rint(fraction * n_cols)
-        fits_shape = rows and len(rows) == n_rows and all(row and len(row) == n_cols for row in rows)
+        fits_shape = len(rows) == n_rows > 0 and all(row and len(row) == n_cols for row in rows)
         if fits_shape and 1 <= r < math.inf and 0 <= epsilon < math.inf:
             matrix = Matrix(np.array(rows), list(range(n_rows)), list(range(n_cols)))
             yield request_id, matrix, matrix.learn(n_atoms, int(r), epsilon, seed or 0)

@@ -50,7 +50,8 @@ def learn_from_free_starts(result: DataFrame, tables: Tables) -> None:
 
 def approx_matrix_growth(result: DataFrame, tables: Tables) -> None:
     loads = defaultdict(list)
-    for *cell, value, at in tables.records("sparse_cells", "row_id", "col_id", "value", "loaded_at"):
+    readings = tables.records("sparse_cells", "row_id", "col_id", "value", "loaded_at")
+    for *cell, value, at in readings:
         if value is not None and np.isfinite(value):
             loads[at.date()].append(tuple(cell))
     found, cells = sorted(result.collect()), []

@@ -129,7 +129,8 @@ def _requests(rng):
         (LARGEST_ID, 4, 5, 0.4, 3, 1e-6, 42, "planted"),
     ]
     requests = [
-        (3 * k, *request, MARCH + timedelta(hours=k // 2 % 4)) for k, request in enumerate(arguments)
+        (3 * k, *request, MARCH + timedelta(hours=k // 2 % 4))
+        for k, request in enumerate(arguments)
     ]
     return {"batch_lines": lines + lines[::4], "fit_requests": requests}
 
@@ -162,10 +163,13 @@ def _sparse(rng):
 
     shapes = {-1: rng.normal(size=70), 2: 1e5 + rng.random(70), 2**40: rng.integers(1, 4, 70) / 1}
     atoms = [(a, *entry) for a, v in shapes.items() for entry in zip(row_ids, _stepped(v))][2:]
-    atoms += atoms[:30:4] + [(2, 888, 1e5), (-1, 777, 9.0), (5, 777, 1.0), (6, 0, 0.0), (6, 3, -0.0)]
+    atoms += atoms[:30:4]
+    atoms += [(2, 888, 1e5), (-1, 777, 9.0), (5, 777, 1.0), (6, 0, 0.0), (6, 3, -0.0)]
     atoms += [(7, row_id, 0.1) for row_id in [*row_ids, 888]]
     atoms += [(a, 0, value) for a in (2, 9) for value in FAILED]
-    codes = [(a, int(c), int(c) % 7 / 4 - 1) for a in (-1, 2, 5, 6, 11) for c in rng.choice(col_ids, 9)]
+    codes = [
+        (a, int(c), int(c) % 7 / 4 - 1) for a in (-1, 2, 5, 6, 11) for c in rng.choice(col_ids, 9)
+    ]
     codes += [(2, 777, 50.0), (7, 777, 1.0), (-1, 888, 1.0), (-1, 888, -1.0), (11, 0, 0.0078125)]
     codes += [(a, 0, value) for a in (2, 12) for value in FAILED]
     return {"sparse_cells": readings, "row_vectors": atoms, "col_vectors": codes}

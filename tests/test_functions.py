@@ -16,6 +16,7 @@ from tests.support import frames, model
 from tests.support.dense_tables import numbers_of
 
 few_examples = settings(max_examples=15, deadline=None, database=None, derandomize=True)
+exact_halves = st.integers(-9999, 9999).map(lambda k: k / 128)
 
 
 def evaluate(spark, expression, inputs, input_type="double"):
@@ -41,7 +42,7 @@ def test_parsing_agrees_with_the_grammar(spark, lines):
 
 
 @few_examples
-@given(st.lists(st.floats(-1e9, 1e9) | st.integers(-9999, 9999).map(lambda k: k / 128), min_size=40))
+@given(st.lists(st.floats(-1e9, 1e9) | exact_halves, min_size=40))
 def test_six_decimals_agree_with_printf(spark, numbers):
     assert evaluate(spark, six_decimals("input"), numbers) == [f"{x:.6f}" for x in numbers]
 

@@ -27,7 +27,7 @@ FIT = FitSettings(r=3)
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which `@` stands for the test's folder."""
-    return lambda command: cli.main([part.replace("@", f"{tmp_path}/") for part in shlex.split(command)])
+    return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in shlex.split(line)])
 
 
 @pytest.fixture
@@ -35,6 +35,10 @@ def matrix_file(tmp_path):
     np.savetxt(tmp_path / "matrix.txt", MATRIX.values, footer="made-up trailing comment")
 
 
+def read_tables(spark, folder: Path, *names: str):
+    return [spark.read.parquet(str(folder / name)) for name in names]
+
+
 def records_of(folder: Path) -> np.ndarray:
     return np.array(sorted([*map(float, line.split(","))] for line in text_of(folder).splitlines()))
 
@@ -43,7 +47,8 @@ def test_text_outputs_gain_a_line_per_atom(spark, run, matrix_file, tmp_path):
     for n_atoms in (2, 1):
         run(f"factorize -i @matrix.txt -t 14 -p 8 -r 0.375 -m {n_atoms} -z 42 -d @d -o @z -x study")
     atoms = [MATRIX.learn(2, r=3)[k] for k in (0, 1, 0)]
-    for output, vectors in [("d/study_D.txt", [a.u for a in atoms]), ("z/study_z.txt", [a.z for a in atoms])]:
+    outputs = {"d/study_D.txt": [a.u for a in atoms], "z/study_z.txt": [a.z for a in atoms]}
+    for output, vectors in outputs.items():
         lines = ("".join(f"{x:.6f} " for x in vector) + "\n" for vector in vectors)
         assert text_of(tmp_path / output) == "".join(lines)
     quarantine = spark.read.parquet(str(tmp_path / "d/study_quarantine"))
@@ -51,8 +56,9 @@ def test_text_outputs_gain_a_line_per_atom(spark, run, matrix_file, tmp_path):
 
 
 def test_csv_outputs_are_replaced_by_a_rerun(spark, run, matrix_file, tmp_path):
+    files = "-i @matrix.txt -d @d -o @z -x s -y @work"
     for seed in (1, 42):
-        run(f"factorize --format csv -i @matrix.txt -r 0.375 -m 2 -z {seed} -d @d -o @z -x s -y @work")
+        run(f"factorize --format csv {files} -r 0.375 -m 2 -z {seed}")
     expected = MATRIX.learn(2, r=3, norm="raw", codes="refit")
     for number, atom in enumerate(expected):
         for output, vector in [(f"d/s_D.txt.{number}", atom.u), (f"z/s_z.txt.{number}", atom.z)]:
@@ -118,7 +124,7 @@ def test_malformed_cell_records_are_quarantined_with_their_place(spark, run, tmp
     (tmp_path / "raw/a.csv").write_bytes(b"row,col,value\r\n1,2,0.5\r\n1,2,0.5\r\n")
     (tmp_path / "raw/b.csv").write_bytes(b"0,0,0\n-1,0,1")
     run("load-cells -i @raw -o @loaded")
-    cells, quarantine = (spark.read.parquet(f"{tmp_path}/loaded/{t}") for t in ("cells", "quarantine"))
+    cells, quarantine = read_tables(spark, tmp_path / "loaded", "cells", "quarantine")
     assert_same_rows(cells, [(0, 0, 0, 1), (1, 2, 1, 2)])
     places = [(Path(row.file_name).name, row.byte_offset) for row in sorted(quarantine.collect())]
     assert places == [("a.csv", 0), ("b.csv", 6)]
@@ -127,22 +133,22 @@ def test_malformed_cell_records_are_quarantined_with_their_place(spark, run, tmp
 def test_learned_tables_add_up_to_the_input(spark, run, tmp_path):
     frames.cells(spark, MATRIX.values).write.parquet(str(tmp_path / "cells"))
     run("learn -i @cells -o @learned -m 2 -r 0.5 --with-residual")
-    atoms, codes, residual = (
-        spark.read.parquet(f"{tmp_path}/learned/{table}") for table in ("atoms", "codes", "residual")
-    )
+    atoms, codes, residual = read_tables(spark, tmp_path / "learned", "atoms", "codes", "residual")
     fitted = frames.as_matrix(atoms).T @ frames.as_matrix(codes)
     assert fitted + frames.as_matrix(residual, "row_id", "col_id") == pytest.approx(MATRIX.values)
 
 
 def test_skipped_requests_are_listed_with_their_reason(spark, run, odd_tables, tmp_path):
-    run(f"requests -i {odd_tables}/fit_requests.parquet --lines {odd_tables}/batch_lines.parquet -o @")
+    lines = f"{odd_tables}/batch_lines.parquet"
+    run(f"requests -i {odd_tables}/fit_requests.parquet --lines {lines} -o @")
     reasons = f"SELECT request_id, status AS reason FROM ({VALIDATE_REQUESTS}) WHERE status != 'ok'"
     assert_same_rows(spark.read.parquet(str(tmp_path / "skipped")), run_sql(reasons, odd_tables))
 
 
 def test_loads_are_merged_once_and_the_atom_follows_them(spark, run, odd_tables, tmp_path, capsys):
     for part in (0, 1, 1, 2):
-        run(f"merge -i {odd_tables}/sparse_cells.parquet/{part}.parquet -o @matrix --load-id {part}")
+        load = f"{odd_tables}/sparse_cells.parquet/{part}.parquet"
+        run(f"merge -i {load} -o @matrix --load-id {part}")
     assert capsys.readouterr().out == "0: merged\n1: merged\n1: already applied\n2: merged\n"
     store = MatrixStore(spark, str(tmp_path / "matrix"))
     assert_same_rows(store.cells.read(), run_sql(MERGE_CELL_LOADS, odd_tables))
@@ -151,10 +157,11 @@ def test_loads_are_merged_once_and_the_atom_follows_them(spark, run, odd_tables,
 
     run("refit -i @matrix -o @atom -r 0.125 -z 42")
     (expected,) = Tables(odd_tables).matrix("sparse_cells").learn(1)
-    assert frames.values(AtomStore(spark, str(tmp_path / "atom")).atom()) == pytest.approx(expected.u)
+    stored = AtomStore(spark, str(tmp_path / "atom"))
+    assert frames.values(stored.atom()) == pytest.approx(expected.u)
 
 
-def test_a_half_written_atom_is_learned_again_and_finished_ones_are_not(spark, tmp_path, monkeypatch):
+def test_only_unfinished_atoms_are_learned_after_a_stop(spark, tmp_path, monkeypatch):
     cells, job = frames.cells(spark, MATRIX.values), ResumableFactorization(spark, str(tmp_path))
     job.run(cells, 3, FIT, 42, stop_after=0)
     finished, save_tables = snapshot(tmp_path), resumable.save_tables

@@ -41,7 +41,8 @@ def test_in_layout(spark, configure, odd_tables, query, layout):
 
 def test_codes_too_long_to_select_from_at_once(spark, configure, odd_tables):
     configure(MANY_PARTITIONS | LAYOUTS["columns"] | {limits.SELECTION_ROWS: 40})
-    assert_right_answer(reports.sparsity_sweep, reports.sparsity_sweep(spark, odd_tables), odd_tables)
+    query = reports.sparsity_sweep
+    assert_right_answer(query, query(spark, odd_tables), odd_tables)
 
 
 @pytest.mark.parametrize(

@@ -13,7 +13,7 @@ from sparseatoms.learning.starts import HashedStarts
 from sparseatoms.plans import limits
 from sparseatoms.plans.lineage import checkpoint_folder
 from sparseatoms.sources.folders import Folder
-from tests.support import frames, model
+from tests.support import frames
 from tests.support.dense_tables import Matrix
 from tests.support.odd_tables import planted
 from tests.support.plans import LAYOUTS, NO_BROADCASTS
@@ -50,7 +50,8 @@ def test_planted_atoms_are_recovered_and_then_nothing_is_left(spark, any_layout)
 
 
 @pytest.mark.parametrize(
-    ("codes", "code", "residual_ss"), [("last", [7.155418, 5.366563], 21.114562), ("refit", [8, 6], 20)]
+    ("codes", "code", "residual_ss"),
+    [("last", [7.155418, 5.366563], 21.114562), ("refit", [8, 6], 20)],
 )
 def test_the_choice_of_code_shows_before_convergence(spark, codes, code, residual_ss):
     one_step = replace(EXACT_FIT, max_steps=1, codes=codes)
@@ -78,6 +79,11 @@ def test_a_degenerate_fit_gives_zeros_and_removes_nothing(spark, any_layout, mat
     assert np.array_equal(frames.as_matrix(learned.residual(), "row_id", "col_id"), matrix)
 
 
+def test_values_that_would_overflow_are_refused(spark):
+    with pytest.raises(ValueError, match="overflow"):
+        learn_from(spark, TWO_ATOMS * 1e100, [[4, 3, 2, 1]])
+
+
 def test_a_matrix_without_cells_has_empty_factors(spark):
     learned = learn_dictionary(frames.records(spark, [(0, 0, None)]), 2, EXACT_FIT, seed=1)
     assert learned.factors().isEmpty() and learned.residual().isEmpty()
@@ -117,7 +123,7 @@ def test_of_equal_columns_the_lower_ones_are_kept(spark, any_layout):
         ((20, 20), {limits.MODEL_VALUES: 10}, "JoinLayout"),
     ],
 )
-def test_only_an_axis_within_the_limit_leaves_the_cluster(spark, configure, shape, settings, expected):
+def test_only_a_short_axis_leaves_the_cluster(spark, configure, shape, settings, expected):
     configure(settings)
     with prepare_cells(frames.cells(spark, np.ones(shape))) as prepared:
         assert type(prepared).__name__ == expected
@@ -200,7 +206,8 @@ def test_dense_components_match_the_singular_values(spark, singular_values):
     right = np.linalg.qr(rng.normal(size=(30, 30)))[0][:rank]
     found = leading_components(frames.rows(spark, left * singular_values @ right + 3), 3, seed=1)
     strengths = sorted(found.select("atom", "strength").distinct().collect())
-    assert [row.strength for row in strengths] == pytest.approx([*singular_values, 0, 0, 0][:3], 1e-3)
+    expected = [*singular_values, 0, 0, 0][:3]
+    assert [row.strength for row in strengths] == pytest.approx(expected, 1e-3)
     atoms = frames.as_matrix(found)
     assert atoms @ atoms.T == pytest.approx(np.diag(np.arange(3) < rank) / 1, abs=1e-7)
 

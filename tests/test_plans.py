@@ -96,8 +96,8 @@ def test_selection_is_exact_when_it_has_to_narrow(spark, configure, r):
 def test_partial_results_merge_through_a_tree_of_several_levels(spark, monkeypatch):
     monkeypatch.setattr(blocks, "MAX_FAN_IN", 2)
     lines = spark.range(100, numPartitions=11).selectExpr("id AS idx", "array(1D, id) AS vals")
-    dense = blocks.Blocks.of_dense(attach(lines, []), width=2, n_extras=0)
-    (sums,) = dense.aggregate([np.zeros(2)], lambda block: [block.values.reshape(-1, 2).sum(axis=0)])
+    dense = blocks.Blocks.of_dense(attach(lines, []), width=2)
+    (sums,) = dense.aggregate([np.zeros(2)], lambda block: [block.values.reshape(-1, 2).sum(0)])
     assert sums.tolist() == [100, 4950]
 
 

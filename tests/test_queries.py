@@ -2,7 +2,17 @@
 
 import pytest
 
-from tests.support.answers import QUERIES, assert_right_answer
+from sparseatoms.sources.tables import SCHEMAS
+from tests.support.answers import QUERIES, assert_right_answer, sql_of
+from tests.support.odd_tables import write_table
+
+
+@pytest.fixture(scope="module")
+def empty_tables(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty-tables")
+    for name in SCHEMAS:
+        write_table(folder / f"{name}.parquet", name, [])
+    return str(folder)
 
 
 @pytest.mark.parametrize("query", QUERIES)
@@ -13,3 +23,11 @@ def test_on_sample_tables(spark, sample_tables, query):
 @pytest.mark.parametrize("query", QUERIES)
 def test_on_odd_rows(spark, odd_tables, query):
     assert_right_answer(query, query(spark, odd_tables), odd_tables)
+
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_on_empty_tables(spark, empty_tables, query):
+    result = query(spark, empty_tables)
+    assert all(value == value for row in result.collect() for value in row), "there is a NaN"
+    if sql_of(query):
+        assert_right_answer(query, result, empty_tables)

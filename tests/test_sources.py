@@ -16,6 +16,7 @@ from sparseatoms.sources.text_matrix import InvalidMatrixError, check_text_matri
 from tests.support import frames
 from tests.support.compare import assert_same_rows
 from tests.support.files import text_of
+from tests.support.plans import MANY_PARTITIONS
 
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": 4_096, "spark.sql.files.openCostInBytes": 0}
 SPARK_FAILURE = (Py4JJavaError, PySparkException)
@@ -26,10 +27,12 @@ def text_file(folder: Path, content: str) -> str:
     return str(folder / "matrix.txt")
 
 
-def test_lines_are_numbered_in_file_order_however_files_are_split(spark, configure, tmp_path):
-    configure(SMALL_SPLITS)
+@pytest.mark.parametrize("settings", [{}, SMALL_SPLITS, SMALL_SPLITS | MANY_PARTITIONS])
+def test_lines_are_numbered_however_files_are_split(spark, configure, tmp_path, settings):
+    configure(settings)
     expected = []
-    for name, n_lines in [("Rig_9", 300), ("rig a+b", 1), ("rig!", 2), ("rig_10", 9_000), ("rig_9", 5)]:
+    lengths = {"Rig_9": 300, "rig a+b": 1, "rig!": 2, "rig_10": 9_000, "rig_9": 5}
+    for name, n_lines in lengths.items():
         lines = [f"{len(expected) + k} é\r" if k % 50 else "" for k in range(n_lines)]
         (tmp_path / name).write_bytes("".join(f"{line}\n" for line in lines).encode())
         offsets = np.cumsum([0] + [len(line.encode()) + 1 for line in lines])
@@ -78,7 +81,8 @@ def test_a_strict_check_quarantines_before_it_fails(spark, tmp_path):
     quarantine = str(tmp_path / "quarantine")
     with pytest.raises(InvalidMatrixError, match="row 2 is invalid"):
         check_text_matrix(spark, text_file(tmp_path, "1 2\n3 4\n5\nx y\n"), quarantine, strict=True)
-    assert_same_rows(spark.read.parquet(quarantine).select("row_id", "line"), [(2, "5"), (3, "x y")])
+    quarantined = spark.read.parquet(quarantine).select("row_id", "line")
+    assert_same_rows(quarantined, [(2, "5"), (3, "x y")])
 
 
 def test_cells_survive_csv_exactly_and_a_second_export_replaces_the_first(spark, tmp_path):
@@ -109,7 +113,9 @@ def test_later_runs_append_their_lines(spark, configure, tmp_path, line_limit):
     for run in (first, [], second):
         write_atoms_text(frames.vectors(spark, run).repartition(3), str(tmp_path), length=3)
     assert text_of(tmp_path) == (
-        "8.000000 0.007812 0.000000 \n-0.500000 1234567.000000 0.023438 \n1.000000 2.000000 3.000000 \n"
+        "8.000000 0.007812 0.000000 \n"
+        "-0.500000 1234567.000000 0.023438 \n"
+        "1.000000 2.000000 3.000000 \n"
     )
     read_back = frames.as_matrix(read_atoms_text(spark, str(tmp_path)), "line_no")
     assert read_back == pytest.approx(np.array(first + second), abs=1e-6)

@@ -10,6 +10,7 @@ from sparseatoms import FitSettings
 from sparseatoms.queries import streams
 from sparseatoms.sources.tables import stream_table
 from sparseatoms.streaming.cells import DailyColumnTotals, RowScores, SparseCodes
+from sparseatoms.streaming.job import STATE_STORE_SETTING
 from sparseatoms.streaming.lines import CodeDrift, LineIngest, OnlineDictionary
 from sparseatoms.streaming.requests import OutputOwners, RequestService
 from tests.support.answers import assert_right_answer
@@ -43,7 +44,9 @@ class Arrivals:
 
 
 @pytest.mark.parametrize(("query", "job", "table"), STREAMS)
-def test_a_restart_loses_and_doubles_nothing(spark, odd_tables, tmp_path, monkeypatch, query, job, table):
+def test_a_restart_loses_and_doubles_nothing(
+    spark, odd_tables, tmp_path, monkeypatch, query, job, table
+):
     in_one_batch = query(spark, odd_tables).toArrow()
     monkeypatch.setattr(streams, "scratch_folder", lambda *_: str(tmp_path / "job"))
     arrivals, apply = Arrivals(odd_tables, tmp_path / "tables", table), job.apply
@@ -82,6 +85,14 @@ def test_a_running_stream_takes_files_as_they_come(spark, odd_tables, tmp_path):
     assert job.quarantine.read().count() == undated.num_rows > 0
 
 
+def test_lines_seen_are_kept_on_disk_without_changing_the_session(spark, odd_tables, tmp_path):
+    running = LineIngest(spark, str(tmp_path)).start(stream_table(spark, odd_tables, "batch_lines"))
+    running.awaitTermination()
+    (state,) = running.lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in state.customMetrics)
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+
 def test_an_online_model_is_not_continued_with_other_parameters(spark, odd_tables, tmp_path):
     job = OnlineDictionary(spark, str(tmp_path), 32, 2, FitSettings(r=8), seed=1)
     job.catch_up(stream_table(spark, odd_tables, "tall_lines"))

@@ -55,7 +55,8 @@ def test_a_vector_of_several_pieces_is_assembled_in_order(spark):
 
 def test_a_long_vector_is_generated_by_many_tasks(spark):
     headers = report_table(spark, [(1, 200_000), (2, 3), (3, 0)], "name int, length bigint")
-    positions = declared_positions(headers).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    with_tasks = declared_positions(headers).selectExpr("*", "spark_partition_id() AS task")
+    positions = with_tasks.toPandas()
     assert sorted(positions["idx"][positions["name"] == 1]) == list(range(200_000))
     assert len(positions) == 200_003
     assert positions["task"].value_counts().max() < 200_000 / 3
@@ -86,7 +87,9 @@ def test_top_r_rejects_an_unclear_size(spark, size):
         ranking.top_r(frames.vector(spark, MIXED), **size)
 
 
-@pytest.mark.parametrize(("size", "r"), [({"r": 50}, 50), ({"r": 900}, 900), ({"fraction": 0.3}, 9_000)])
+@pytest.mark.parametrize(
+    ("size", "r"), [({"r": 50}, 50), ({"r": 900}, 900), ({"fraction": 0.3}, 9_000)]
+)
 def test_top_r_of_long_vectors_is_exact(spark, configure, size, r):
     configure(MANY_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": 10_000})
     rng = np.random.default_rng(1)
