@@ -15,11 +15,18 @@ from sparseatoms.jobs.text_files import FORMAT_DEFAULTS, factorize_files, ingest
 from sparseatoms.learning.dictionary import learn_dictionary
 from sparseatoms.learning.settings import CODE_CHOICES, NORMS, FitSettings
 from sparseatoms.session import build_session
-from sparseatoms.sources.tables import save_tables
+from sparseatoms.sources.tables import save_tables, stream_files
 from sparseatoms.sources.text_matrix import check_text_matrix
+from sparseatoms.streaming.cells import DailyColumnTotals, RowScores, SparseCodes
+from sparseatoms.streaming.job import StreamJob
+from sparseatoms.streaming.lines import CodeDrift, LineIngest, OnlineDictionary
+from sparseatoms.streaming.requests import OutputOwners, RequestService
 
 Job = Callable[[SparkSession, Namespace], None]
 
+# Adds a job, given what its output folder is for, and returns the parser of its options.
+Command = Callable[[Job, str], ArgumentParser]
+
 
 def factorize(spark: SparkSession, args: Namespace) -> None:
     """Factorize a text matrix into files of atoms and codes."""
@@ -98,6 +105,50 @@ def refit(spark: SparkSession, args: Namespace) -> None:
     AtomStore(spark, args.output).refit(cells, _settings(args), args.seed)
 
 
+def stream_lines(spark: SparkSession, args: Namespace) -> None:
+    """Parse arriving lines of many matrices into a table of rows and a quarantine."""
+    _follow(LineIngest(spark, args.output), "batch_lines", args)
+
+
+def stream_drift(spark: SparkSession, args: Namespace) -> None:
+    """Track how much of each day's arriving lines fixed templates explain."""
+    codes = spark.read.parquet(args.templates).withColumnRenamed("template_id", "code_id")
+    _follow(CodeDrift(spark, args.output, codes, args.cols), "tall_lines", args)
+
+
+def stream_dictionary(spark: SparkSession, args: Namespace) -> None:
+    """Keep sparse codes current while the lines of a matrix arrive."""
+    job = OnlineDictionary(spark, args.output, args.cols, args.atoms, _settings(args), args.seed)
+    _follow(job, "tall_lines", args)
+
+
+def stream_scores(spark: SparkSession, args: Namespace) -> None:
+    """Keep each row's product with fixed codes current while readings arrive."""
+    _follow(RowScores(spark, args.output, spark.read.parquet(args.codes)), "sparse_cells", args)
+
+
+def stream_codes(spark: SparkSession, args: Namespace) -> None:
+    """Keep the strongest columns for fixed signals current while cells arrive."""
+    job = SparseCodes(spark, args.output, spark.read.parquet(args.signals), args.top)
+    _follow(job, "wide_cells", args)
+
+
+def stream_totals(spark: SparkSession, args: Namespace) -> None:
+    """Count and sum arriving readings by column and day."""
+    _follow(DailyColumnTotals(spark, args.output), "sparse_cells", args)
+
+
+def stream_requests(spark: SparkSession, args: Namespace) -> None:
+    """Serve factorization requests as they arrive."""
+    job = RequestService(spark, args.output, spark.read.parquet(args.lines))
+    _follow(job, "fit_requests", args)
+
+
+def stream_owners(spark: SparkSession, args: Namespace) -> None:
+    """Track which arriving request owns each output."""
+    _follow(OutputOwners(spark, args.output), "fit_requests", args)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser("sparseatoms", description="Sparse rank-1 dictionary learning.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -111,6 +162,26 @@ def build_parser() -> ArgumentParser:
         _add_session_options(options)
         return options
 
+    _add_text_jobs(command)
+    _add_cell_jobs(command)
+    _add_stream_jobs(command)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    settings = {"spark.sql.shuffle.partitions": str(args.parallelism)} if args.parallelism else {}
+    spark = build_session(master="local[*]" if args.local else None, settings=settings)
+    if args.quiet:
+        spark.sparkContext.setLogLevel("ERROR")
+    try:
+        args.job(spark, args)
+    except ValueError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _add_text_jobs(command: Command) -> None:
     options = command(factorize, "the codes")
     options.add_argument("-d", "--dictionary", required=True, help="folder for the atoms")
     options.add_argument("-x", "--prefix", required=True, help="how the outputs' names begin")
@@ -138,6 +209,11 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--quarantine", required=True, help="folder for the invalid lines")
     _add_width_option(options)
 
+    options = command(requests, "the tables")
+    options.add_argument("--lines", required=True, help="Parquet table of the matrices' lines")
+
+
+def _add_cell_jobs(command: Command) -> None:
     command(load_cells, "the tables")
 
     options = command(learn_atom, "the code")
@@ -154,27 +230,31 @@ def build_parser() -> ArgumentParser:
     options.add_argument("--stop-after", type=int, metavar="ATOM", help="leave the rest for later")
     _add_fit_options(options, several_atoms=True, seed=0)
 
-    options = command(requests, "the tables")
-    options.add_argument("--lines", required=True, help="Parquet table of the matrices' lines")
-
     options = command(merge, "the stored matrix")
     options.add_argument("--load-id", required=True, help="the load's name; it is merged only once")
 
     _add_fit_options(command(refit, "the stored atom"), several_atoms=False, seed=0)
-    return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
-    args = parser.parse_args(argv)
-    settings = {"spark.sql.shuffle.partitions": str(args.parallelism)} if args.parallelism else {}
-    spark = build_session(master="local[*]" if args.local else None, settings=settings)
-    if args.quiet:
-        spark.sparkContext.setLogLevel("ERROR")
-    try:
-        args.job(spark, args)
-    except ValueError as error:
-        parser.exit(1, f"{parser.prog}: {error}\n")
+def _add_stream_jobs(command: Command) -> None:
+    def stream(job: Job, static: str | None = None) -> ArgumentParser:
+        options = command(job, "the tables and the saved progress")
+        options.add_argument("--interval", help="such as '1 minute'; default: stop when caught up")
+        if static:
+            options.add_argument(f"--{static}", required=True, help="a static Parquet table")
+        return options
+
+    stream(stream_lines)
+    _add_width_option(stream(stream_drift, "templates"), required=True)
+    options = stream(stream_dictionary)
+    _add_width_option(options, required=True)
+    _add_fit_options(options, several_atoms=True, seed=0)
+    stream(stream_scores, "codes")
+    options = stream(stream_codes, "signals")
+    options.add_argument("--top", type=int, default=100, help="columns to keep per signal")
+    stream(stream_totals)
+    stream(stream_requests, "lines")
+    stream(stream_owners)
 
 
 def _add_session_options(options: ArgumentParser) -> None:
@@ -184,8 +264,9 @@ def _add_session_options(options: ArgumentParser) -> None:
     group.add_argument("-q", "--quiet", action="store_true", help="log errors only")
 
 
-def _add_width_option(options: ArgumentParser) -> None:
-    options.add_argument("-p", "--cols", type=int, help="numbers per line; default: the commonest")
+def _add_width_option(options: ArgumentParser, required: bool = False) -> None:
+    meaning = "numbers per line" if required else "numbers per line; default: the commonest count"
+    options.add_argument("-p", "--cols", type=int, required=required, help=meaning)
 
 
 def _add_fit_options(options: ArgumentParser, several_atoms: bool, seed: int | None = None) -> None:
@@ -204,3 +285,8 @@ def _add_fit_options(options: ArgumentParser, several_atoms: bool, seed: int | N
 def _settings(args: Namespace) -> FitSettings:
     variant = {name: choice for name in ("norm", "codes") if (choice := getattr(args, name))}
     return FitSettings(args.nonzero_fraction, epsilon=args.epsilon, **variant)
+
+
+def _follow(job: StreamJob, like: str, args: Namespace) -> None:
+    job.start(stream_files(job.spark, args.input, like), args.interval).awaitTermination()
+    job.current().show()

@@ -49,8 +49,13 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The same table as a stream of its present and future files."""
     # A file stream takes a folder or a pattern. A pattern also matches a table that is one file.
     literal_dir = re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", tables_dir)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
-    return reader.parquet(f"{literal_dir}/{{{name}.parquet}}")
+    return stream_files(spark, f"{literal_dir}/{{{name}.parquet}}", like=name)
+
+
+def stream_files(spark: SparkSession, path: str, like: str) -> DataFrame:
+    """The Parquet files that appear in a folder, which have the columns of the table `like`."""
+    reader = spark.readStream.schema(SCHEMAS[like])
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH).parquet(path)
 
 
 def save_tables(path: str, **tables: DataFrame) -> dict[str, DataFrame]:

@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from sparseatoms import build_session
-from sparseatoms.plans.limits import Limit
 from tests.support.odd_tables import write_odd_tables
+from tests.support.plans import spark_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,11 +35,10 @@ def configure(spark):
     """Changes Spark settings, or limits, until the end of the test."""
     before = {}
 
-    def change(settings: dict[str | Limit, object]) -> None:
-        for setting, value in settings.items():
-            key = setting.key if isinstance(setting, Limit) else setting
+    def change(settings: dict) -> None:
+        for key, value in spark_settings(settings).items():
             before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, str(value))
+            spark.conf.set(key, value)
 
     yield change
     for key, value in before.items():

@@ -19,3 +19,7 @@ LAYOUTS = {
     "columns": {limits.SUMMARY_WIDTH: 0, limits.WIDE_RATIO: 0},
     "joins": {limits.MODEL_VALUES: 0},
 }
+
+
+def spark_settings(settings: dict[str | limits.Limit, object]) -> dict[str, str]:
+    return {getattr(setting, "key", setting): str(value) for setting, value in settings.items()}

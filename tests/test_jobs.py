@@ -14,6 +14,7 @@ from sparseatoms.jobs.resumable import ChangedInputError, ResumableFactorization
 from sparseatoms.queries.matrices_sql import MERGE_CELL_LOADS
 from sparseatoms.queries.text_sql import VALIDATE_REQUESTS
 from sparseatoms.sources.csv_files import read_cells_csv
+from sparseatoms.sources.tables import SCHEMAS
 from tests.support import frames
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.dense_tables import Matrix, Tables
@@ -196,3 +197,22 @@ def test_a_factorization_does_not_continue_with_other_inputs(spark, run, tmp_pat
     ]:
         with pytest.raises(ChangedInputError):
             ResumableFactorization(spark, str(tmp_path / "state")).run(*changed)
+
+
+@pytest.mark.parametrize(
+    ("line", "column"),
+    [
+        ("stream-lines -i {batch_lines}", "n_quarantined"),
+        ("stream-drift -i {tall_lines} --templates {tall_templates} -p 32", "explained"),
+        ("stream-dictionary -i {tall_lines} -p 32 -m 1 -r 0.25", "explained"),
+        ("stream-scores -i {sparse_cells} --codes {col_vectors}", "n_records"),
+        ("stream-codes -i {wide_cells} --signals {wide_signals} --top 2", "rank"),
+        ("stream-totals -i {sparse_cells}", "n_late"),
+        ("stream-requests -i {fit_requests} --lines {batch_lines}", "residual_ss"),
+        ("stream-owners -i {fit_requests}", "stale"),
+    ],
+)
+def test_a_stream_catches_up_and_shows_its_result(run, odd_tables, capsys, line, column):
+    run(line.format(**{name: f"{odd_tables}/{name}.parquet" for name in SCHEMAS}) + " -o @state")
+    header, *rows = (row for row in capsys.readouterr().out.splitlines() if row.startswith("|"))
+    assert column in header and rows

@@ -1,10 +1,86 @@
-"""Every query against an answer that is worked out without Spark."""
+"""Every query against an answer that is worked out without Spark.
+
+The plans for data beyond the size limits have to give the same answers as those within them.
+Queries on tiny tables leave most cores idle, so several are checked at a time.
+"""
+
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pytest
+from pyspark.sql import SparkSession
 
+from sparseatoms.plans import limits
+from sparseatoms.queries import factorizations, matrices, reports, streams, text, vectors
 from sparseatoms.sources.tables import SCHEMAS
-from tests.support.answers import QUERIES, assert_right_answer, sql_of
+from tests.support.answers import QUERIES, Query, assert_right_answer, sql_of
 from tests.support.odd_tables import write_table
+from tests.support.plans import LAYOUTS, MANY_PARTITIONS, NO_BROADCASTS, spark_settings
+
+CHECKS_AT_ONCE = 5
+
+ALGEBRA = [q for q in QUERIES if q.__module__ in (m.__name__ for m in (text, vectors, matrices))]
+JOINING = [streams.stream_row_scores, streams.stream_sparse_codes, streams.stream_current_outputs]
+REQUESTS = [factorizations.factorize_requests, streams.stream_factorize_requests]
+PROJECTIONS = [text.project_rows_on_codes, streams.stream_code_drift]
+
+# Between them, these use every operation of a layout.
+FITS = [
+    factorizations.alternating_step,
+    factorizations.approx_dense_components,
+    factorizations.atom_job_on_cell_files,
+    factorizations.deflate_known_signals,
+    factorizations.factorize_embeddings,
+    factorizations.refit_after_new_loads,
+    factorizations.resume_factorization,
+    reports.audit_given_factors,
+    reports.column_fit_quality,
+    reports.convergence_trace,
+    reports.row_fit_quality,
+]
+
+
+@dataclass(frozen=True, eq=False)
+class Case:
+    query: Query
+    tables: str
+    settings: dict
+
+    def check(self, spark: SparkSession, tables_dir: str) -> None:
+        session = spark.newSession()
+        for key, value in spark_settings(self.settings).items():
+            session.conf.set(key, value)
+        result = self.query(session, tables_dir)
+        if self.tables == "empty_tables" and not sql_of(self.query):
+            assert all(value == value for row in result.collect() for value in row), "found a NaN"
+        else:
+            assert_right_answer(self.query, result, tables_dir)
+
+
+def cases(label: str, queries: Iterable[Query], settings: dict, tables: str = "odd_tables") -> list:
+    return [pytest.param(Case(q, tables, settings), id=f"{q.__name__}-{label}") for q in queries]
+
+
+CASES = [
+    *cases("sample", QUERIES, {}, "sample_tables"),
+    *cases("odd", QUERIES, {}),
+    *cases("by_joins", FITS, MANY_PARTITIONS | LAYOUTS["joins"]),
+    *cases("by_rows", FITS, MANY_PARTITIONS | LAYOUTS["rows"]),
+    *cases("by_columns", FITS, MANY_PARTITIONS | LAYOUTS["columns"]),
+    *cases(
+        "long_codes",
+        [reports.sparsity_sweep],
+        MANY_PARTITIONS | LAYOUTS["columns"] | {limits.SELECTION_ROWS: 40},
+    ),
+    *cases("large_requests", REQUESTS, NO_BROADCASTS | {limits.RECORD_VALUES: 35}),
+    *cases(
+        "long_lines", [matrices.append_atoms_text], MANY_PARTITIONS | {limits.RECORD_VALUES: 10}
+    ),
+    *cases("many_codes", PROJECTIONS, {limits.MODEL_VALUES: 64}),
+    *cases("no_broadcasts", ALGEBRA + JOINING, MANY_PARTITIONS | NO_BROADCASTS),
+    *cases("empty", QUERIES, {}, "empty_tables"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -15,19 +91,18 @@ def empty_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_sample_tables(spark, sample_tables, query):
-    assert_right_answer(query, query(spark, sample_tables), sample_tables)
-
-
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_odd_rows(spark, odd_tables, query):
-    assert_right_answer(query, query(spark, odd_tables), odd_tables)
+@pytest.fixture(scope="module")
+def checks(request, spark) -> Iterator[dict[Case, Future]]:
+    """Starts the checks of all selected tests of this module."""
+    items = (item for item in request.session.items if item.module is request.module)
+    pool = ThreadPoolExecutor(CHECKS_AT_ONCE)
+    yield {
+        case: pool.submit(case.check, spark, request.getfixturevalue(case.tables))
+        for case in (item.callspec.params["case"] for item in items)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_on_empty_tables(spark, empty_tables, query):
-    result = query(spark, empty_tables)
-    assert all(value == value for row in result.collect() for value in row), "there is a NaN"
-    if sql_of(query):
-        assert_right_answer(query, result, empty_tables)
+@pytest.mark.parametrize("case", CASES)
+def test_answer(checks, case):
+    checks[case].result()
