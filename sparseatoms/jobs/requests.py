@@ -3,7 +3,7 @@
 `requests` has `request_id`, `matrix_id`, `n_rows`, `n_cols`, `nonzero_fraction`, `n_atoms`,
 `epsilon`, `random_state` and `prefix`. `lines` has `matrix_id`, `byte_offset` and `line`.
 
-Most matrices are tiny, so the work is spread by request: a matrix within `RECORD_VALUES` becomes
+Most matrices are tiny, so the work is spread by request: a matrix within `REQUEST_VALUES` becomes
 one record and is fitted by one task. A larger one goes through the distributed learner.
 """
 
@@ -30,7 +30,7 @@ from sparseatoms.learning.settings import ROUNDING, STEPS_PER_COLUMN, FitSetting
 from sparseatoms.operators.lines import parse_rows
 from sparseatoms.plans.arrow import Batches, map_batches
 from sparseatoms.plans.joins import SaltedFacts, lookup_join
-from sparseatoms.plans.limits import RECORD_VALUES
+from sparseatoms.plans.limits import REQUEST_VALUES
 from sparseatoms.plans.lineage import pin, pin_measured, scratch_folder
 from sparseatoms.plans.ordering import with_offsets
 from sparseatoms.plans.parallel import run_together
@@ -79,7 +79,7 @@ def run_requests(requests: DataFrame, lines: DataFrame) -> RequestResults:
             "*",
             "coalesce(random_state, 0) AS seed",
             f"status = '{ACCEPTED}' AS accepted",
-            f"{n_values} > {RECORD_VALUES.of(lines.sparkSession)} AS large",
+            f"{n_values} > {REQUEST_VALUES.of(lines.sparkSession)} AS large",
         ),
         n_large="count_if(accepted AND large)",
     )

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import weakref
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,7 +25,8 @@ from sparseatoms.functions.numbers import double_literal, tie_key
 from sparseatoms.learning.layout import Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.learning.starts import VectorSource, attach, count_vectors
 from sparseatoms.operators.generate import shared_positions
-from sparseatoms.plans.joins import SaltedFacts, lookup_join
+from sparseatoms.operators.matrix import outer_products
+from sparseatoms.plans.joins import SaltedFacts
 from sparseatoms.plans.lineage import pin_measured, scratch_folder
 from sparseatoms.plans.selection import KEEP_ALL, Cutoff, select_largest
 from sparseatoms.sources.folders import ScratchFolder
@@ -55,9 +55,8 @@ class TableVector:
     weights: dict[Term, float]
 
     def __add__(self, other: TableVector) -> TableVector:
-        weights = Counter(self.weights)
-        weights.update(other.weights)
-        return TableVector(dict(weights))
+        added = {term: self.weights.get(term, 0.0) + w for term, w in other.weights.items()}
+        return TableVector(self.weights | added)
 
     def __mul__(self, factor: float) -> TableVector:
         return TableVector({term: weight * factor for term, weight in self.weights.items()})
@@ -160,20 +159,17 @@ class JoinLayout(Layout):
         return self._axis_table(self._columns, codes, [code.entry(math.nan) for code in codes])
 
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
-        atoms = self.row_table([pair.atom for pair in pairs])
-        codes = self.column_table([pair.code for pair in pairs]).selectExpr(
-            "idx AS col_id", "posexplode_outer(entries) AS (atom, weight)"
+        rows = self.row_table([pair.atom for pair in pairs])
+        columns = self.column_table([pair.code for pair in pairs])
+        atoms, codes = (
+            axis.selectExpr("idx", "posexplode(entries) AS (atom, value)").where("NOT isnan(value)")
+            for axis in (rows, columns)
         )
-        products = lookup_join(
-            atoms.selectExpr("idx", "posexplode(entries) AS (atom, entry)"),
-            codes.where("NOT isnan(weight)"),
-            ["atom"],
-        )
-        every_cell = shared_positions(atoms, codes, ["col_id"])
+        every_cell = shared_positions(rows, columns.selectExpr("idx AS col_id"), ["col_id"])
         return (
             self._cells.selectExpr("row_id", "col_id", "value", "0D AS fitted")
             .union(every_cell.selectExpr("idx", "col_id", "0D", "0D"))
-            .union(products.selectExpr("idx", "col_id", "0D", "entry * weight"))
+            .union(outer_products(atoms, codes).selectExpr("row_id", "col_id", "0D", "value"))
             .groupBy("row_id", "col_id")
             .agg(F.expr("sum(fitted) AS fitted"), F.expr("sum(value) - sum(fitted) AS residual"))
         )

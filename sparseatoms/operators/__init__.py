@@ -6,4 +6,6 @@ They share four layouts:
     rows     row_id, vals                      a dense matrix, one array per row
     cells    row_id, col_id, value             any matrix; absent cells are 0
     vectors  <by columns>, idx, value          one vector per value of `by`; absent entries are 0
+
+Column names, those in `by` included, are plain SQL identifiers.
 """

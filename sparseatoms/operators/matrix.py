@@ -1,8 +1,8 @@
 """Algebra on matrices as cells.
 
 A matrix may come as raw records: failed readings are dropped and repeats add up. Its rows and
-columns are the ids of the remaining records. Every join goes through `lookup_join`, and every
-sum is pre-aggregated, so a row or column may hold any share of the cells.
+columns are the ids of the remaining records. Joins with the cells are salted or broadcast, and
+sums are pre-aggregated, so a row or column may hold any share of the cells.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from sparseatoms.functions.numbers import is_finite
 from sparseatoms.operators.generate import FewNames, few_names, shared_positions
 from sparseatoms.operators.ranking import top_r
 from sparseatoms.operators.vectors import finite_records, sum_by_key, vector_norm, zero_fill
-from sparseatoms.plans.joins import lookup_join
+from sparseatoms.plans.joins import lookup_join, many_to_many_join
 from sparseatoms.plans.lineage import pin, pin_counted
 from sparseatoms.plans.ordering import key_positions
 from sparseatoms.plans.parallel import run_together
@@ -88,21 +88,26 @@ def encode(
     return top_r(vecmat(atoms, cells, by), r, by, fraction, computed=True).drop("rank")
 
 
+def outer_products(atoms: DataFrame, codes: DataFrame, by: Sequence[str] = ("atom",)) -> DataFrame:
+    """The cells of u·zᵀ for each atom u and the code z of the same name, not added up."""
+    if not by:
+        raise ValueError("atoms and codes need a column that pairs them")
+    weights = codes.selectExpr(*by, "idx AS col_id", "value AS weight")
+    return many_to_many_join(atoms, weights, by).selectExpr(
+        "idx AS row_id", "col_id", "value * weight AS value"
+    )
+
+
 def deflate(
     cells: DataFrame, atoms: DataFrame, codes: DataFrame, by: Sequence[str] = ("atom",)
 ) -> DataFrame:
-    """S minus the product u·zᵀ of each atom with the code of the same name.
+    """S minus the `outer_products` of atoms and codes.
 
     The result has a cell wherever S or a product has one, so it grows with the length of the
     atoms times the entries of the codes. The learner itself never forms these products.
     """
-    if not by:
-        raise ValueError("atoms and codes need a column that pairs them")
-    weights = codes.selectExpr(*by, "idx AS col_id", "value AS weight")
-    products = lookup_join(atoms, weights, by).selectExpr(
-        "idx AS row_id", "col_id", "-value * weight AS value"
-    )
-    return sum_by_key(_records(cells).unionByName(products), CELL_KEYS)
+    removed = outer_products(atoms, codes, by).withColumn("value", F.expr("-value"))
+    return sum_by_key(_records(cells).unionByName(removed), CELL_KEYS)
 
 
 def deflate_strongest(
@@ -185,7 +190,7 @@ def _product(
         return _side_by_side(records, entries, names, few).select(*by, "idx", "value")
 
     weights = pin_counted(sum_by_key(entries, [*names, "idx"]).withColumnRenamed("value", "weight"))
-    terms = lookup_join(records, weights, ["idx"]).selectExpr(
+    terms = many_to_many_join(records, weights, ["idx"]).selectExpr(
         *by, "other AS idx", "value * weight AS value"
     )
     return zero_fill(terms, shared_positions(matrix_index(records, "other"), weights.frame, by), by)

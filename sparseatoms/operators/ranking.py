@@ -42,24 +42,23 @@ def top_r(
     Only the entries that a histogram leaves in question are sorted. Values that are `computed`
     sums tie if they differ by no more than the order of summation explains.
     """
-    wanted = _wanted(r, fraction, length="_length")
-    is_few = bool(by) and r is not None and r <= SMALL_R
-
-    def key(value: str) -> str:
-        return tie_key(value, "_typical") if computed else value
+    if not by:
+        named = vectors.withColumn("_name", F.lit(0))
+        return top_r(named, r, ["_name"], fraction, computed).drop("_name")
 
-    entries = vectors
+    wanted = _wanted(r, fraction, length="_length")
+    is_few = r is not None and r <= SMALL_R
+    key, floor = (tie_key(name, "_typical") if computed else name for name in ("value", "_floor"))
+    candidates = vectors
     if computed or not is_few:
-        groups = by or ["_single"]
-        entries = pin(vectors if by else vectors.selectExpr("*", "0 AS _single"))
-        entries = lookup_join(entries, _floors(entries, groups, wanted), groups)
-        entries = entries.where(f"{key('value')} >= {key('_floor')}")
-    order = _largest_first(key("value"))
+        entries = pin(vectors)
+        candidates = lookup_join(entries, _floors(entries, by, wanted), by)
+        candidates = candidates.where(f"{key} >= {floor}")
     if is_few:
-        in_order = Window.partitionBy(*by).orderBy(order)
-        ranked = entries.withColumn("rank", F.row_number().over(in_order))
+        in_order = Window.partitionBy(*by).orderBy(_largest_first(key))
+        ranked = candidates.withColumn("rank", F.row_number().over(in_order))
     else:
-        ranked = rank_within(entries, by, order)
+        ranked = rank_within(candidates, by, _largest_first(key))
     return ranked.where(f"rank <= {wanted}").selectExpr(*vectors.columns, "bigint(rank) AS rank")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.numbers import is_finite
-from sparseatoms.plans.joins import lookup_join, with_group_totals
+from sparseatoms.plans.joins import lookup_join, many_to_many_join, with_group_totals
 from sparseatoms.plans.lineage import pin, pin_counted
 
 # Entries that are packed into one array on the way to a whole dense vector.
@@ -105,7 +105,7 @@ def version_distances(
 
     entries = declared_entries(records, headers, ["vector_id"])
     current = lookup_join(entries, pairs, ["vector_id"], "left_semi")
-    previous = lookup_join(
+    previous = many_to_many_join(
         entries.withColumnRenamed("vector_id", "previous_id"), pairs, ["previous_id"]
     )
     distances = vector_distance(current, previous, ["vector_id"])

@@ -25,6 +25,8 @@ def lists_to_matrix(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray
     """Arrays of `width` doubles as the rows of a matrix."""
     if isinstance(lists, pa.ChunkedArray):
         lists = lists.combine_chunks()
+    if lists.null_count or np.any(lists.value_lengths().to_numpy() != width):
+        raise ValueError(f"every row must have {width} numbers")
     return lists.flatten().to_numpy().reshape(len(lists), width)
 
 

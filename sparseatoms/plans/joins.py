@@ -21,71 +21,110 @@ SLICES_PER_PARTITION = 8
 def lookup_join(
     facts: DataFrame, lookup: DataFrame | Counted, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join a large, possibly skewed table to a smaller one.
+    """Join a large, possibly skewed table to one that has few rows per key.
 
     The lookup is measured first, and broadcast only if it is within `BROADCAST_BYTES`.
     `how` is "inner", "left", "left_semi" or "left_anti".
     """
-    frame, _, n_bytes = pin_counted(lookup) if isinstance(lookup, DataFrame) else lookup
-    if n_bytes <= BROADCAST_BYTES.of(facts.sparkSession):
-        return facts.join(F.broadcast(frame), list(on), how)
-    return SaltedFacts(facts, on).join(frame, how)
+    lookup, is_small = _measured(lookup)
+    if is_small:
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return SaltedFacts(facts, on).join(lookup, how)
 
 
-class SaltedFacts:
-    """One side of shuffle joins, with each hot key spread over as many tasks as its share needs.
+def many_to_many_join(left: DataFrame, right: DataFrame | Counted, on: Sequence[str]) -> DataFrame:
+    """An inner `lookup_join` in which either side may have hot keys."""
+    right, is_small = _measured(right)
+    if is_small:
+        return left.join(F.broadcast(right), list(on))
+    hot_left, hot_right = HotKeys(left, on, "_left_salt"), HotKeys(right, on, "_right_salt")
+    salts = [hot_left.salt, hot_right.salt]
+    left = _partitioned(hot_right.copy(hot_left.spread(left)), [*on, *salts])
+    right = hot_left.copy(hot_right.spread(right))
+    return left.join(right.hint("merge"), [*on, *salts]).drop(*salts)
+
+
+def with_group_totals(frame: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
+    """Add SQL aggregates of each group to all of its rows.
 
-    Only the lookup rows of hot keys are copied. A row's salt comes from its input partition and
-    its integer columns, so a task that is run again sends it to the same place.
+    Unlike a window, this never brings a group into one task. It reads `frame` twice.
     """
+    named = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
+    totals = frame.groupBy(*by).agg(*named)
+    if by:
+        return lookup_join(frame, totals, by)
+    only = totals.first()
+    return frame.withColumns(
+        {field.name: F.lit(only[field.name]).cast(field.dataType) for field in totals.schema}
+    )
+
+
+class HotKeys:
+    """The keys that fill more than a slice of a table, and the salts that each of them needs.
+
+    There is at most one per slice, so they can be broadcast however large the table is.
+    """
+
+    def __init__(self, frame: DataFrame, on: Sequence[str], salt: str):
+        self.salt, self._keys = salt, list(on)
+        counts, found = pin_measured(
+            frame.select(*on).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*on).count(),
+            total="coalesce(sum(count), 0)",
+        )
+        n_slices = SLICES_PER_PARTITION * shuffle_partitions(frame.sparkSession)
+        n_salts = f"ceil(count / {max(found['total'] / n_slices, 1)}D)"
+        hot = counts.where(f"{n_salts} > 1").selectExpr(*on, f"{n_salts} AS _n_salts")
+        self._hot = F.broadcast(hot)
+
+    def spread(self, frame: DataFrame) -> DataFrame:
+        """Give each row one of its key's salts.
+
+        It comes from the row's input partition and integer columns, so that identical rows are
+        spread too, and a task that is run again repeats it.
+        """
+        ids = [field.name for field in frame.schema if isinstance(field.dataType, IntegralType)]
+        mixed = f"xxhash64({', '.join(['spark_partition_id()', *ids])})"
+        return self._salted(frame, f"pmod({mixed}, _n_salts)")
+
+    def copy(self, frame: DataFrame) -> DataFrame:
+        """Repeat each row of the other side for every salt of its key."""
+        return self._salted(frame, "explode(sequence(0, _n_salts - 1))")
+
+    def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
+        # Spark would fold a literal key out of the join and then partition anew, but it does not
+        # look through a generator.
+        others = (name for name in frame.columns if name not in self._keys)
+        keyed = frame.selectExpr(f"inline(array(struct({', '.join(self._keys)})))", *others)
+        marked = keyed.join(self._hot, self._keys, "left").fillna({"_n_salts": 1})
+        return marked.selectExpr(*frame.columns, f"{salt} AS {self.salt}")
+
+
+class SaltedFacts:
+    """One side of shuffle joins, with each hot key spread over as many tasks as its share needs."""
 
     def __init__(self, facts: DataFrame, on: Sequence[str]):
-        self._keys, self._salted_keys = list(on), [*on, "_salt"]
-        self._hot = F.broadcast(_hot_keys(facts, self._keys))
-        ids = [field.name for field in facts.schema if isinstance(field.dataType, IntegralType)]
-        salt = f"pmod(xxhash64({', '.join(['spark_partition_id()', *ids])}), _n_salts)"
-        n_partitions = shuffle_partitions(facts.sparkSession)
-        self._facts = self._salted(facts, salt).repartition(n_partitions, *self._salted_keys)
+        self._hot = HotKeys(facts, on, "_salt")
+        self._keys = [*on, self._hot.salt]
+        self._facts = _partitioned(self._hot.spread(facts), self._keys)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
-        copied = self._salted(lookup, "explode(sequence(0, _n_salts - 1))")
         # Left to choose, Spark might broadcast few facts to the one task that has their hot key.
-        return self._facts.join(copied.hint("merge"), self._salted_keys, how).drop("_salt")
+        copied = self._hot.copy(lookup).hint("merge")
+        return self._facts.join(copied, self._keys, how).drop(self._hot.salt)
 
     def keep_partitioned(self) -> SaltedFacts:
         """Sort and cache the shuffled facts, so that every join moves only its lookup."""
-        self._facts = self._facts.sortWithinPartitions(self._salted_keys).persist()
+        self._facts = self._facts.sortWithinPartitions(self._keys).persist()
         return self
 
     def release(self) -> None:
         self._facts.unpersist()
 
-    def _salted(self, frame: DataFrame, salt: str) -> DataFrame:
-        marked = frame.join(self._hot, self._keys, "left").fillna({"_n_salts": 1})
-        return marked.selectExpr(*frame.columns, f"{salt} AS _salt")
-
 
-def with_group_totals(frame: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
-    """Add SQL aggregates of each group to all of its rows.
-
-    Unlike a window, this never brings a group into one task. It reads `frame` twice.
-    """
-    named = (F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items())
-    totals = frame.groupBy(*by).agg(*named)
-    if by:
-        return lookup_join(frame, totals, by)
-    only = totals.first()
-    return frame.withColumns(
-        {field.name: F.lit(only[field.name]).cast(field.dataType) for field in totals.schema}
-    )
+def _measured(lookup: DataFrame | Counted) -> tuple[DataFrame, bool]:
+    frame, _, n_bytes = pin_counted(lookup) if isinstance(lookup, DataFrame) else lookup
+    return frame, n_bytes <= BROADCAST_BYTES.of(frame.sparkSession)
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys that would fill over a slice of a shuffle partition. There is at most one per slice."""
-    counts, measured = pin_measured(
-        facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count(),
-        total="coalesce(sum(count), 0)",
-    )
-    n_slices = SLICES_PER_PARTITION * shuffle_partitions(facts.sparkSession)
-    n_salts = f"ceil(count / {max(measured['total'] / n_slices, 1)}D)"
-    return counts.where(f"{n_salts} > 1").selectExpr(*keys, f"{n_salts} AS _n_salts")
+def _partitioned(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)

@@ -35,8 +35,11 @@ WIDE_RATIO = Limit("spark.sparseatoms.wideRatio", 32)
 # Candidates that are fetched to finish a selection. More are narrowed down on the cluster first.
 SELECTION_ROWS = Limit("spark.sparseatoms.selectionRows", 262_144)
 
-# Numbers that are gathered into one record: a small matrix, or one line of text output.
-RECORD_VALUES = Limit("spark.sparseatoms.recordValues", 4_000_000)
+# Numbers of a requested factorization that one task does alone. Larger ones are distributed.
+REQUEST_VALUES = Limit("spark.sparseatoms.requestValues", 1_000_000)
+
+# Numbers of a line of text output that one task writes. Longer lines continue over several files.
+LINE_VALUES = Limit("spark.sparseatoms.lineValues", 100_000)
 
 # Vectors of a family that are named in the plan and handled side by side. More are joined.
 LITERAL_NAMES = Limit("spark.sparseatoms.literalNames", 32)

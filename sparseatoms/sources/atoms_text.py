@@ -7,14 +7,13 @@ part file into the next; all other lines lie whole in one file.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.text import six_decimals
 from sparseatoms.plans.joins import with_group_totals
-from sparseatoms.plans.limits import RECORD_VALUES
+from sparseatoms.plans.limits import LINE_VALUES
+from sparseatoms.plans.lineage import pin_measured
 from sparseatoms.plans.ordering import with_offsets
 from sparseatoms.sources.folders import Folder
 
@@ -32,13 +31,12 @@ def write_atoms_text(vectors: DataFrame, path: str, length: int, by: str = "atom
     spark = vectors.sparkSession
     folder = Folder(spark, path)
     runs = [name.removeprefix(RUN_PREFIX) for name in folder.names() if name.startswith(RUN_PREFIX)]
-    line_limit = RECORD_VALUES.of(spark)
+    line_limit = LINE_VALUES.of(spark)
     with folder.publishing(f"{RUN_PREFIX}{max(map(int, runs), default=-1) + 1:06d}") as staged:
         if length <= line_limit:
             _write_whole_lines(vectors, staged, by)
         else:
-            n_files = min(math.ceil(length / line_limit), MAX_PART_FILES)
-            _write_continued_lines(vectors, staged, by, n_files)
+            _write_continued_lines(vectors, staged, by, line_limit)
 
 
 def read_atoms_text(spark: SparkSession, path: str) -> DataFrame:
@@ -72,12 +70,15 @@ def _write_whole_lines(vectors: DataFrame, path: str, by: str) -> None:
     vectors.select(by, "idx", number).groupBy(by).agg(line).orderBy(by).drop(by).write.text(path)
 
 
-def _write_continued_lines(vectors: DataFrame, path: str, by: str, n_files: int) -> None:
+def _write_continued_lines(vectors: DataFrame, path: str, by: str, per_file: int) -> None:
     """Every number is a record that ends in a space; a line's first one ends the line before it."""
-    first_name, first_idx = vectors.agg(F.min(by), F.min("idx")).first()
-    opens_line = (F.col("idx") == first_idx) & (F.col(by) != first_name)
+    entries, found = pin_measured(
+        vectors.select(by, "idx", "value"), n="count(*)", name=f"min({by})", idx="min(idx)"
+    )
+    opens_line = (F.col("idx") == found["idx"]) & (F.col(by) != found["name"])
     number = F.concat(F.when(opens_line, "\n").otherwise(""), F.expr(six_decimals("value")))
-    ordered = vectors.repartitionByRange(n_files, by, "idx").sortWithinPartitions(by, "idx")
+    n_files = min(found["n"] // per_file + 1, MAX_PART_FILES)
+    ordered = entries.repartitionByRange(n_files, by, "idx").sortWithinPartitions(by, "idx")
     ordered.select(number).write.option("maxRecordsPerFile", 0).text(path, lineSep=" ")
-    if first_name is not None:
+    if found["n"]:
         Folder(vectors.sparkSession, path).write_text("part-end.txt", "\n")

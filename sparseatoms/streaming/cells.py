@@ -11,7 +11,7 @@ from sparseatoms.functions.numbers import is_finite
 from sparseatoms.operators.matrix import vecmat
 from sparseatoms.operators.ranking import top_r
 from sparseatoms.operators.vectors import finite_records, sum_by_key
-from sparseatoms.plans.joins import lookup_join
+from sparseatoms.plans.joins import many_to_many_join
 from sparseatoms.plans.lineage import pin_counted
 from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.batch_tables import AppendedTable, MergedTable, ReplacedTable
@@ -38,7 +38,7 @@ class RowScores(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readings = finite_records(batch).select("row_id", "col_id", "value")
-        terms = lookup_join(readings, self._weights, ["col_id"]).selectExpr(
+        terms = many_to_many_join(readings, self._weights, ["col_id"]).selectExpr(
             "atom_id", "row_id", "value * weight AS value", "1L AS n_records"
         )
         self.scores.upsert(batch_id, terms)

@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from sparseatoms import FitSettings, GivenVectors, learn_dictionary
 from sparseatoms.learning import by_columns
@@ -79,6 +80,12 @@ def test_a_degenerate_fit_gives_zeros_and_removes_nothing(spark, any_layout, mat
     assert np.array_equal(frames.as_matrix(learned.residual(), "row_id", "col_id"), matrix)
 
 
+def test_rows_of_another_width_than_declared_are_refused(spark):
+    ragged = frames.rows(spark, [[1, 2, 3], [4]]).coalesce(1)
+    with pytest.raises(PythonException, match="must have 2 numbers"):
+        learn_dictionary(ragged, 1, EXACT_FIT, n_cols=2)
+
+
 def test_values_that_would_overflow_are_refused(spark):
     with pytest.raises(ValueError, match="overflow"):
         learn_from(spark, TWO_ATOMS * 1e100, [[4, 3, 2, 1]])

@@ -6,7 +6,7 @@ import pytest
 from sparseatoms.learning.starts import attach
 from sparseatoms.operators.lines import number_lines
 from sparseatoms.plans import blocks, limits
-from sparseatoms.plans.joins import SaltedFacts, lookup_join
+from sparseatoms.plans.joins import SaltedFacts, lookup_join, many_to_many_join
 from sparseatoms.plans.lineage import checkpoint_folder, pin_counted, scratch_folder
 from sparseatoms.plans.ordering import rank_within, with_offsets
 from sparseatoms.plans.parallel import run_together
@@ -43,6 +43,16 @@ def test_a_hot_key_is_spread_over_tasks(spark, configure, skewed):
     assert largest_share(lookup_join(skewed, spark.range(1000).toDF("key"), ["key"])) < 0.25
 
 
+@pytest.mark.parametrize(("n_left", "n_right"), [(3, 20_000), (20_000, 3), (400, 400)])
+def test_a_key_that_is_hot_on_either_side_is_spread(spark, configure, n_left, n_right):
+    configure(NO_BROADCASTS)
+    left = spark.range(n_left).selectExpr("0 AS key", "id AS a")
+    right = spark.range(-1, n_right).selectExpr("int(id < 0) AS key", "id AS b")
+    joined = many_to_many_join(left, right, ["key"])
+    assert joined.count() == joined.distinct().count() == n_left * n_right
+    assert largest_share(joined) < 0.3
+
+
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, configure, skewed):
     configure(NO_BROADCASTS | {limits.BROADCAST_BYTES: 1_000})
     short, long = (spark.range(10).selectExpr("id AS key", f"space({n}) AS name") for n in (5, 500))

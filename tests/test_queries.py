@@ -73,10 +73,8 @@ CASES = [
         [reports.sparsity_sweep],
         MANY_PARTITIONS | LAYOUTS["columns"] | {limits.SELECTION_ROWS: 40},
     ),
-    *cases("large_requests", REQUESTS, NO_BROADCASTS | {limits.RECORD_VALUES: 35}),
-    *cases(
-        "long_lines", [matrices.append_atoms_text], MANY_PARTITIONS | {limits.RECORD_VALUES: 10}
-    ),
+    *cases("large_requests", REQUESTS, NO_BROADCASTS | {limits.REQUEST_VALUES: 35}),
+    *cases("long_lines", [matrices.append_atoms_text], MANY_PARTITIONS | {limits.LINE_VALUES: 10}),
     *cases("many_codes", PROJECTIONS, {limits.MODEL_VALUES: 64}),
     *cases("no_broadcasts", ALGEBRA + JOINING, MANY_PARTITIONS | NO_BROADCASTS),
     *cases("empty", QUERIES, {}, "empty_tables"),

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sparseatoms.plans.limits import RECORD_VALUES
+from sparseatoms.plans.limits import LINE_VALUES
 from sparseatoms.sources import csv_files
 from sparseatoms.sources.atoms_text import read_atoms_text, write_atoms_text
 from sparseatoms.sources.batch_tables import AppendedTable, MergedTable, ReplacedTable
@@ -108,7 +108,7 @@ def test_writing_an_atom_again_leaves_the_others(spark, tmp_path):
 
 @pytest.mark.parametrize("line_limit", [100, 2], ids=["whole lines", "continued lines"])
 def test_later_runs_append_their_lines(spark, configure, tmp_path, line_limit):
-    configure({RECORD_VALUES: line_limit})
+    configure({LINE_VALUES: line_limit})
     first, second = [[8, 0.0078125, 0], [-0.5, 1234567, 0.0234375]], [[1, 2, 3]]
     for run in (first, [], second):
         write_atoms_text(frames.vectors(spark, run).repartition(3), str(tmp_path), length=3)

@@ -99,6 +99,12 @@ def test_top_r_of_long_vectors_is_exact(spark, configure, size, r):
     assert np.array_equal(found, np.argsort(-np.array(entries), kind="stable")[:, :r])
 
 
+@pytest.mark.parametrize("by", [[], ["atom"]])
+def test_a_small_r_is_applied_before_the_shuffle(spark, by):
+    plan = frames.final_plan(ranking.top_r(frames.vectors(spark, [MIXED]), 2, by))
+    assert "TakeOrderedAndProject" in plan or "2, Partial" in plan
+
+
 def test_computed_values_tie_despite_their_last_bits(spark):
     sums = frames.vector(spark, [0.3, 0.1 + 0.2, -1.0])
     assert ranking.top_r(sums, 1).first().idx == 1
