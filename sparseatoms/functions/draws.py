@@ -17,7 +17,6 @@ JAVA_MULTIPLIER = 0x5DEECE66D
 JAVA_INCREMENT = 11
 JAVA_STATE_BITS = 48
 
-JAVA_STATE_BYTES = JAVA_STATE_BITS // 8
 MODULUS = 1 << JAVA_STATE_BITS
 HALF_BITS = JAVA_STATE_BITS // 2
 HALF_MASK = (1 << HALF_BITS) - 1

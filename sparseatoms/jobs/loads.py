@@ -53,7 +53,8 @@ class MatrixStore:
 def weekly_loads(readings: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """The readings of each calendar week of `loaded_at`, oldest first, named after its Monday.
 
-    A week is selected by a range on the column, so the scan skips the files of other weeks.
+    Only the list of weeks is fetched. Each is selected by a range on the column, so that its scan
+    skips the files of the others.
     """
     loaded_at, as_stored = F.col("loaded_at"), readings.schema["loaded_at"].dataType
     mondays = readings.selectExpr("trunc(date(loaded_at), 'week')").distinct().collect()

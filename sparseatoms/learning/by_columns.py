@@ -16,8 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparseatoms.learning.dense import SPLIT_SCHEMA, axis_records, split_cells, stack
+from sparseatoms.learning.dense import SPLIT_SCHEMA, axis_records, dot, split_cells, stack
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
+from sparseatoms.plans.arrow import model_table
 from sparseatoms.plans.blocks import Arrays, Block, Blocks
 from sparseatoms.plans.selection import KEEP_ALL, Cutoff, select_largest
 
@@ -92,7 +93,7 @@ class ColumnLayout(Layout):
         codes = {}
         for number, (atom, _, removed) in enumerate(requests):
             self._store_if_many([pair.code for pair in removed])
-            corrections = [(float(pair.atom @ atom), pair.code) for pair in removed]
+            corrections = [(float(dot(pair.atom, atom)), pair.code) for pair in removed]
             codes[f"score_{number}"] = LongCode(atom, corrections)
 
         def emit(block: Block) -> Iterator[pa.RecordBatch]:
@@ -123,17 +124,17 @@ class ColumnLayout(Layout):
         images = []
         for sums, request in zip(self._blocks.aggregate(zero, measure), requests, strict=True):
             atoms = stack([pair.atom for pair in request.removed], n_rows)
-            images.append(_centered(sums[:n_rows] - sums[n_rows:] @ atoms))
+            images.append(_centered(sums[:n_rows] - dot(atoms.T, sums[n_rows:])))
         return images
 
     def gram(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
         stacked = stack(list(vectors), self.n_rows)
-        return stacked @ stacked.T
+        return dot(stacked[:, None], stacked)
 
     def row_table(self, vectors: Sequence[np.ndarray]) -> DataFrame:
         entries = stack(list(vectors), self.n_rows).T
         records = axis_records(self._row_ids, self._row_squares, entries)
-        return self.spark.createDataFrame(pa.Table.from_batches([records]))
+        return model_table(self.spark, records)
 
     def column_table(self, codes: Sequence[LongCode]) -> DataFrame:
         def emit(block: Block) -> Iterator[pa.RecordBatch]:
@@ -174,4 +175,5 @@ class ColumnLayout(Layout):
 
 def _centered(vector: np.ndarray) -> Centered:
     mean = float(vector.mean())
-    return Centered(vector - mean, mean, float(np.linalg.norm(vector - mean)))
+    centered = vector - mean
+    return Centered(centered, mean, math.sqrt(dot(centered, centered)))

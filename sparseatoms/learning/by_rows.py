@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame
 from sparseatoms.learning.dense import (
     SPLIT_SCHEMA,
     axis_records,
+    dot,
     largest,
     split_block,
     split_cells,
     stack,
 )
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
-from sparseatoms.plans.arrow import matrix_to_lists
+from sparseatoms.plans.arrow import matrix_to_lists, model_table
 from sparseatoms.plans.blocks import Arrays, Block, Blocks, add_arrays
 
 # A vector's handle is an array of these two rows, so handles add and scale like their vectors.
@@ -112,22 +113,22 @@ class RowLayout(Layout):
         for atom, r, removed in requests:
             scores = atom[PRODUCTS, self._n_starts :].copy()
             for pair in removed:
-                scores -= (pair.atom[WEIGHTS] @ atom[PRODUCTS]) * pair.code.values
+                scores -= dot(pair.atom[WEIGHTS], atom[PRODUCTS]) * pair.code.values
             codes.append(_code(scores, largest(scores, r)))
         return codes
 
     def expand(self, requests: Sequence[Expansion]) -> list[Centered]:
         weights = np.zeros((len(requests), len(self._means)))
         weights[:, self._n_starts :] = self._stacked([request.code for request in requests])
-        means = weights @ self._means
+        means = dot(weights, self._means)
         for row, (code, removed) in zip(weights, requests, strict=True):
             for pair in removed:
-                row -= (pair.code.values @ code.values) * pair.atom[WEIGHTS]
+                row -= dot(pair.code.values, code.values) * pair.atom[WEIGHTS]
         return _centered(weights, self._products(weights), means)
 
     def gram(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
         handles = np.stack(vectors, axis=1)
-        return handles[WEIGHTS] @ handles[PRODUCTS].T
+        return dot(handles[WEIGHTS, :, None], handles[PRODUCTS])
 
     def row_table(self, vectors: Sequence[np.ndarray]) -> DataFrame:
         blocks, evaluate = self._scan([vector[WEIGHTS] for vector in vectors])
@@ -140,7 +141,7 @@ class RowLayout(Layout):
     def column_table(self, codes: Sequence[ShortCode]) -> DataFrame:
         entries = stack([np.where(code.kept, code.values, np.nan) for code in codes], self.n_cols)
         records = axis_records(self._col_ids, self._column_squares, entries.T)
-        return self.spark.createDataFrame(pa.Table.from_batches([records]))
+        return model_table(self.spark, records)
 
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         blocks, evaluate = self._scan([pair.atom[WEIGHTS] for pair in pairs])
@@ -178,7 +179,7 @@ class RowLayout(Layout):
 
         zero = [np.zeros_like(weights[:, n_skipped:]), np.zeros(len(weights))]
         products, sums = blocks.aggregate(zero, measure)
-        with_skipped_starts = weights @ self._start_products[:n_skipped].T
+        with_skipped_starts = dot(weights[:, None], self._start_products[:n_skipped])
         return np.hstack([with_skipped_starts, products - np.outer(sums, self._means[n_skipped:])])
 
     def _scan(self, weights: list[np.ndarray]) -> tuple[Blocks, Callable[[Block], np.ndarray]]:
@@ -187,7 +188,7 @@ class RowLayout(Layout):
         After its first step an atom is made of columns alone, so most scans skip the starts.
         """
         stacked = stack(weights, len(self._means))
-        offsets = stacked @ self._means
+        offsets = dot(stacked, self._means)
         blocks, (on_starts, on_columns) = self._blocks, np.hsplit(stacked, [self._n_starts])
         if not on_starts.any():
             blocks, on_starts = blocks.without_extras, on_starts[:, :0]
@@ -204,12 +205,12 @@ class RowLayout(Layout):
 
 def _code(scores: np.ndarray, kept: np.ndarray) -> ShortCode:
     values = np.where(kept, scores, 0.0)
-    return ShortCode(values, kept, float(np.linalg.norm(values)))
+    return ShortCode(values, kept, math.sqrt(dot(values, values)))
 
 
 def _centered(weights: np.ndarray, products: np.ndarray, means: np.ndarray) -> list[Centered]:
     return [
-        Centered(np.array([a, product]), float(mean), math.sqrt(max(a @ product, 0.0)))
+        Centered(np.array([a, product]), float(mean), math.sqrt(max(dot(a, product), 0.0)))
         for a, product, mean in zip(weights, products, means, strict=True)
     ]
 

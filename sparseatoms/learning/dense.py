@@ -87,6 +87,11 @@ def axis_records(ids: np.ndarray, squares: np.ndarray, entries: np.ndarray) -> p
     )
 
 
+def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Dot products along the last axis. BLAS would start threads that then spin between steps."""
+    return np.einsum("...i,...i->...", left, right)
+
+
 def stack(vectors: list[np.ndarray], length: int) -> np.ndarray:
     """Any number of vectors, none included, as the rows of a matrix."""
     return np.array(vectors, dtype=float).reshape(len(vectors), length)

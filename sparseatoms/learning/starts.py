@@ -44,7 +44,7 @@ class HashedStarts:
 
 @dataclass(frozen=True)
 class JavaStarts:
-    """The draws of `java.util.Random(seed)`, of which each atom takes `length`, one per row id."""
+    """The draws of `java.util.Random(seed)`, `length` for each atom: one per row id from 0."""
 
     seed: int
     atoms: Sequence[int]
@@ -55,7 +55,8 @@ class JavaStarts:
 
     def extend(self, frame: DataFrame) -> DataFrame:
         offsets = [atom * self.length for atom in self.atoms]
-        return _append(with_java_draws(frame, self.seed, "idx", offsets), "draws").drop("draws")
+        drawn = with_java_draws(frame, self.seed, "idx", self.length, offsets)
+        return _append(drawn, "draws").drop("draws")
 
 
 @dataclass(frozen=True)

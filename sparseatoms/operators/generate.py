@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -37,17 +38,22 @@ def random_vector(index: DataFrame, seed: int, atom: int | str = 0) -> DataFrame
 
 def java_random_vector(spark: SparkSession, length: int, seed: int, offset: int = 0) -> DataFrame:
     """The `length` doubles that `java.util.Random(seed)` draws after its first `offset`."""
-    drawn = with_java_draws(spark.range(length), seed, "id", [offset])
+    drawn = with_java_draws(spark.range(length), seed, "id", length, [offset])
     return drawn.selectExpr("id AS idx", "draws[0] AS value")
 
 
-def with_java_draws(frame: DataFrame, seed: int, place: str, offsets: Sequence[int]) -> DataFrame:
+def with_java_draws(
+    frame: DataFrame, seed: int, place: str, n_places: int, offsets: Sequence[int]
+) -> DataFrame:
     """Add the array `draws`: for each offset, double `offset + place` of `java.util.Random(seed)`.
 
-    The generator is sequential, but each row jumps to its place with one multiplication per byte.
+    The generator is sequential, but each row jumps to its place, from 0 to `n_places` - 1, with
+    one multiplication per byte of that number.
     """
-    jumped = frame.selectExpr("*", f"{draws.java_seed_state(seed)} AS _state")
-    for byte in range(draws.JAVA_STATE_BYTES):
+    outside = f"raise_error('{place} must be from 0 to {n_places - 1}')"
+    seeded = f"if({place} BETWEEN 0 AND {n_places - 1}, {draws.java_seed_state(seed)}, {outside})"
+    jumped = frame.selectExpr("*", f"{seeded} AS _state")
+    for byte in range(math.ceil((2 * n_places).bit_length() / 8)):
         # A generator keeps a later filter from nesting all jumps into one huge expression.
         state = draws.java_advance_by_byte("_state", f"2L * {place}", byte)
         jumped = jumped.selectExpr(*frame.columns, f"explode(array({state})) AS _state")

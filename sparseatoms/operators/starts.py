@@ -32,7 +32,7 @@ def init_atom(
     elif rng == "java":
         places, length, _ = key_positions(index, "idx", "place")
         draws = (
-            with_java_draws(places, seed, "place", [atom * length for atom in atoms])
+            with_java_draws(places, seed, "place", length, [atom * length for atom in atoms])
             .selectExpr("idx", "posexplode(draws) AS (turn, value)")
             .selectExpr(f"{numbers}[turn] AS atom", "idx", "value")
         )

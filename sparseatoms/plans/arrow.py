@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MODEL_BYTES_PER_TASK = 1 << 18
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -36,6 +38,12 @@ def matrix_to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(n_rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def model_table(spark: SparkSession, records: pa.RecordBatch) -> DataFrame:
+    """A DataFrame of the short side of a model, in no more partitions than its size calls for."""
+    frame = spark.createDataFrame(pa.Table.from_batches([records]))
+    return frame.coalesce(records.nbytes // MODEL_BYTES_PER_TASK + 1)
+
+
 def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few figures that a job has gathered, such as one row per atom."""
     fields = StructType.fromDDL(schema)

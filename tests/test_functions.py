@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import SparkRuntimeException
 
 from sparseatoms.functions.arrays import whitened
 from sparseatoms.functions.draws import Jump
@@ -71,12 +72,21 @@ def test_java_draws_are_those_of_the_jvm(spark, seed):
 
 def test_java_draws_far_into_the_sequence(spark):
     places = [2**bits + 12_345 for bits in (17, 26, 35, 44, 46)]
-    jumped = with_java_draws(report_table(spark, zip(places), "place bigint"), 42, "place", [0])
-    offset = with_java_draws(spark.range(1), 42, "id", places)
+    far = report_table(spark, zip(places), "place bigint")
+    jumped = with_java_draws(far, 42, "place", 2**47, [0])
+    offset = with_java_draws(spark.range(1), 42, "id", 1, places)
     assert [row.draws[0] for row in jumped.collect()] == offset.first().draws
     assert Jump.of(2**48) == Jump.of(0) == (1, 0)
 
 
+@pytest.mark.parametrize("length", [127, 128, 129])
+def test_java_draws_reach_the_last_place_and_no_further(spark, length):
+    expected = list(islice(model.java_doubles(7), length))
+    assert frames.values(java_random_vector(spark, length, 7)) == expected
+    with pytest.raises(SparkRuntimeException, match="must be from 0"):
+        with_java_draws(spark.range(length + 1), 7, "id", length, [0]).collect()
+
+
 def test_a_filter_on_java_draws_does_not_blow_up_the_plan(spark):
     plan = frames.final_plan(java_random_vector(spark, 10, 42).where("value > 0.5"))
     assert plan.count("shiftleft") < 50
