@@ -16,7 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sparseatoms.learning.dense import SPLIT_SCHEMA, axis_records, dot, split_cells, stack
+from sparseatoms.learning.dense import (
+    SPLIT_SCHEMA,
+    axis_records,
+    dot,
+    less_mean,
+    split_cells,
+    stack,
+)
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.plans.arrow import model_table
 from sparseatoms.plans.blocks import Arrays, Block, Blocks
@@ -174,6 +181,5 @@ class ColumnLayout(Layout):
 
 
 def _centered(vector: np.ndarray) -> Centered:
-    mean = float(vector.mean())
-    centered = vector - mean
-    return Centered(centered, mean, math.sqrt(dot(centered, centered)))
+    centered = less_mean(vector)
+    return Centered(centered, float(vector.mean()), math.sqrt(dot(centered, centered)))

@@ -30,7 +30,7 @@ from sparseatoms.learning.dense import (
 )
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.plans.arrow import matrix_to_lists, model_table
-from sparseatoms.plans.blocks import Arrays, Block, Blocks, add_arrays
+from sparseatoms.plans.blocks import Arrays, Block, Blocks
 
 # A vector's handle is an array of these two rows, so handles add and scale like their vectors.
 WEIGHTS, PRODUCTS = 0, 1
@@ -39,12 +39,14 @@ WEIGHTS, PRODUCTS = 0, 1
 class RowSummary(NamedTuple):
     """What one pass finds out about the rows. Summaries of disjoint rows merge exactly.
 
-    With H for the start vectors, `cross` is [1 H]ᵀS, and `triangle` is the R of [1 H S], or of
-    [1 H] alone for a matrix that is not narrow.
+    With H for the start vectors, `cross` is HᵀS for centred H. `triangle` is the R of [1 H S],
+    or of [1 H] alone for a matrix that is not narrow.
     """
 
     n_rows: np.ndarray
+    column_sums: np.ndarray
     column_squares: np.ndarray
+    start_means: np.ndarray
     cross: np.ndarray
     triangle: np.ndarray
 
@@ -56,29 +58,51 @@ class ShortCode(NamedTuple):
 
 
 def summarize(blocks: Blocks, n_cols: int, n_starts: int, narrow: bool) -> RowSummary:
+    """Summarize rows whose extras are the start vectors.
+
+    Each block measures from its own values, so that large offsets and long sums of constants
+    leave no rounding error that could pass for a pattern.
+    """
     size = 1 + n_starts + (n_cols if narrow else 0)
 
-    def measure(block: Block) -> Arrays:
-        probes = np.column_stack([np.ones(len(block.ids)), block.extras])
+    def measure(block: Block) -> RowSummary:
+        starts = np.ascontiguousarray(block.extras.T)
+        means = starts.mean(axis=1)
         triangle = np.zeros((size, size))
         if narrow:
             for lines, dense in block.dense_slices(n_cols):
-                triangle = _stacked_triangle(triangle, np.hstack([probes[lines], dense]))
+                triangle = _with_rows(triangle, np.hstack([block.extras[lines], dense]))
         else:
-            triangle = _stacked_triangle(triangle, probes)
-        return [
+            triangle = _with_rows(triangle, block.extras)
+        return RowSummary(
             np.array(len(block.ids)),
+            np.bincount(block.positions, block.values, n_cols),
             block.position_squares(n_cols),
-            stack([block.weighted_sum(probe, n_cols) for probe in probes.T], n_cols),
+            means,
+            stack([block.weighted_sum(start, n_cols) for start in starts - means[:, None]], n_cols),
             triangle,
-        ]
+        )
 
-    zero = [np.array(0), np.zeros(n_cols), np.zeros((1 + n_starts, n_cols)), np.zeros((size, size))]
+    shapes = [n_cols, n_cols, n_starts, (n_starts, n_cols), (size, size)]
+    zero = RowSummary(np.array(0), *map(np.zeros, shapes))
     return RowSummary(*blocks.aggregate(zero, measure, merge_summaries))
 
 
-def merge_summaries(left: Arrays, right: Arrays) -> Arrays:
-    return [*add_arrays(left[:-1], right[:-1]), _stacked_triangle(left[-1], right[-1])]
+def merge_summaries(first: Arrays, second: Arrays) -> RowSummary:
+    """Merges centred products as Chan, Golub and LeVeque merge variances."""
+    left, right = RowSummary(*first), RowSummary(*second)
+    n_rows = left.n_rows + right.n_rows
+    left_share, right_share = np.array([left.n_rows, right.n_rows]) / max(n_rows, 1)
+    mean_gap = right.start_means - left.start_means
+    sum_gap = left_share * right.column_sums - right_share * left.column_sums
+    return RowSummary(
+        n_rows,
+        left.column_sums + right.column_sums,
+        left.column_squares + right.column_squares,
+        left.start_means + right_share * mean_gap,
+        left.cross + right.cross + np.outer(mean_gap, sum_gap),
+        _stacked_triangle(left.triangle, right.triangle),
+    )
 
 
 class RowLayout(Layout):
@@ -96,17 +120,14 @@ class RowLayout(Layout):
         self.empty_code = _code(np.zeros(self.n_cols), np.zeros(self.n_cols, bool))
         self._blocks, self._col_ids, self._column_squares = blocks, col_ids, summary.column_squares
 
+        self._n_starts = n_starts = len(summary.start_means)
+        self._means = np.append(summary.start_means, summary.column_sums / max(self.n_rows, 1))
         # The first column of Q is constant, so the rest of the triangle describes centred columns.
-        self._n_starts = n_starts = len(summary.cross) - 1
-        ones_row, self._triangle = summary.triangle[0], summary.triangle[1:, 1:]
-        column_sums, start_sums = summary.cross[0], ones_row[0] * ones_row[1 : 1 + n_starts]
-        self._means = np.concatenate([start_sums, column_sums]) / max(self.n_rows, 1)
-
-        start_means, centered_starts = self._means[:n_starts], self._triangle[:, :n_starts]
-        with_columns = summary.cross[1:] - np.outer(start_means, column_sums)
-        self._start_products = np.hstack([centered_starts.T @ centered_starts, with_columns])
+        self._triangle = summary.triangle[1:, 1:]
+        centered_starts = self._triangle[:, :n_starts]
+        self._start_products = np.hstack([centered_starts.T @ centered_starts, summary.cross])
         unit_weights = np.eye(*self._start_products.shape)
-        self.starts = _centered(unit_weights, self._start_products, start_means)
+        self.starts = _centered(unit_weights, self._start_products, summary.start_means)
 
     def encode(self, requests: Sequence[Encoding]) -> list[ShortCode]:
         codes = []
@@ -215,5 +236,12 @@ def _centered(weights: np.ndarray, products: np.ndarray, means: np.ndarray) -> l
     ]
 
 
+def _with_rows(triangle: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The triangle after adding the rows, each with a 1 in front."""
+    added = np.linalg.qr(np.column_stack([np.ones(len(rows)), rows - rows[0]]), mode="r")
+    added[0, 1:] += added[0, 0] * rows[0]
+    return _stacked_triangle(triangle, added)
+
+
 def _stacked_triangle(upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return np.linalg.qr(np.vstack([upper, lower]), mode="r")

@@ -87,6 +87,12 @@ def axis_records(ids: np.ndarray, squares: np.ndarray, entries: np.ndarray) -> p
     )
 
 
+def less_mean(vector: np.ndarray) -> np.ndarray:
+    """Centres twice: what the first time leaves would be multiplied by large column means."""
+    roughly = vector - vector.sum() / len(vector)
+    return roughly - roughly.sum() / len(vector)
+
+
 def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Dot products along the last axis. BLAS would start threads that then spin between steps."""
     return np.einsum("...i,...i->...", left, right)
@@ -102,6 +108,6 @@ def _norm(vector: np.ndarray) -> float:
 
 
 def _unit(vector: np.ndarray) -> np.ndarray | None:
-    centered = vector - vector.sum() / len(vector)
+    centered = less_mean(vector)
     norm = _norm(centered)
     return centered / norm if norm > ROUNDING * _norm(vector) else None

@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 from sparseatoms import FitSettings, GivenVectors, learn_dictionary
 from sparseatoms.learning import by_columns
 from sparseatoms.learning.components import leading_components
-from sparseatoms.learning.fit import begin_fit, rank1_step
+from sparseatoms.learning.fit import begin_fit, rank1_step, refit_codes
 from sparseatoms.learning.prepare import prepare_cells
 from sparseatoms.learning.sampling import learn_on_sample
 from sparseatoms.learning.starts import HashedStarts
@@ -80,6 +80,18 @@ def test_a_degenerate_fit_gives_zeros_and_removes_nothing(spark, any_layout, mat
     assert np.array_equal(frames.as_matrix(learned.residual(), "row_id", "col_id"), matrix)
 
 
+def test_rounding_errors_of_many_rows_do_not_pass_for_a_pattern(spark, any_layout):
+    equal_rows = spark.range(600_000).selectExpr(
+        "id DIV 2 AS row_id", "id % 2 AS col_id", "if(id % 2 = 0, 0.1D, -0.7D) AS value"
+    )
+    constant = spark.range(300_000).selectExpr("0 AS atom", "id AS idx", "0.3D AS value")
+    starts = [HashedStarts(1, [0]), GivenVectors(constant, "atom", [0])]
+    with prepare_cells(equal_rows, starts) as prepared:
+        random_fit, constant_fit = (begin_fit(prepared, EXACT_FIT, s) for s in prepared.starts)
+        assert constant_fit.status == "degenerate"
+        assert refit_codes(prepared, [random_fit])[0].status == "degenerate"
+
+
 def test_rows_of_another_width_than_declared_are_refused(spark):
     ragged = frames.rows(spark, [[1, 2, 3], [4]]).coalesce(1)
     with pytest.raises(PythonException, match="must have 2 numbers"):
@@ -207,8 +219,9 @@ def test_the_kept_entries_are_between_one_and_all():
     [[9, 8.99, 8.98, 8.97, 8.9, *np.linspace(8, 1, 20)], [1e4, 1, 0.5], [5, 2], []],
     ids=["clustered", "graded", "rank two", "constant columns"],
 )
-def test_dense_components_match_the_singular_values(spark, singular_values):
-    rng, rank = np.random.default_rng(9), len(singular_values)
+@pytest.mark.parametrize("data_seed", [9, 10])
+def test_dense_components_match_the_singular_values(spark, singular_values, data_seed):
+    rng, rank = np.random.default_rng(data_seed), len(singular_values)
     left = np.linalg.qr(np.column_stack([np.ones(40), rng.normal(size=(40, rank))]))[0][:, 1:]
     right = np.linalg.qr(rng.normal(size=(30, 30)))[0][:rank]
     found = leading_components(frames.rows(spark, left * singular_values @ right + 3), 3, seed=1)
