@@ -2,7 +2,7 @@
 
 S is never changed. The residual after some atoms is S with their `removed` pairs, and products
 with it are products with S plus a low-rank correction. So a sparse matrix stays sparse, and the
-plan of the hundredth step is as short as that of the first.
+lineage of the hundredth step is as short as that of the first.
 """
 
 from __future__ import annotations

@@ -47,8 +47,7 @@ def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ())
     suggest which axis is the short one; its ids are fetched only if they fit in `MODEL_VALUES`.
     """
     spark = records.sparkSession
-    ids = (f"bigint({key}) AS {key}" for key in CELL_KEYS)
-    records = finite_records(records.selectExpr(*ids, "double(value) AS value")).dropna()
+    records = _usable(records)
     cells = sum_by_key(records, CELL_KEYS)
     estimates = (f"hll_sketch_estimate(hll_sketch_agg({key}))" for key in CELL_KEYS)
     n_rows, n_cols = records.selectExpr(*estimates).first()
@@ -68,6 +67,11 @@ def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ())
     return JoinLayout(cells, starts, codes)
 
 
+def prepare_for_joins(records: DataFrame, starts: Sources = (), codes: Sources = ()) -> Layout:
+    """`prepare_cells` without looking for a short axis, for a matrix known to have none."""
+    return JoinLayout(sum_by_key(_usable(records), CELL_KEYS), starts, codes)
+
+
 def prepare_rows(
     rows: DataFrame, starts: Sources = (), codes: Sources = (), n_cols: int | None = None
 ) -> Layout:
@@ -100,6 +104,11 @@ def prepare_rows(
     return _row_layout(blocks if narrow else blocks.stored(), starts, columns)
 
 
+def _usable(records: DataFrame) -> DataFrame:
+    ids = (f"bigint({key}) AS {key}" for key in CELL_KEYS)
+    return finite_records(records.selectExpr(*ids, "double(value) AS value")).dropna()
+
+
 def _longest_short_axis(spark: SparkSession, starts: Sources, codes: Sources) -> int:
     """A model has about one short vector for each vector that its matrix is prepared with."""
     return MODEL_VALUES.of(spark) // (1 + count_vectors(starts) + count_vectors(codes))

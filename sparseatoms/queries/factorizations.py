@@ -12,11 +12,13 @@ from sparseatoms.jobs.requests import run_requests
 from sparseatoms.jobs.resumable import ResumableFactorization
 from sparseatoms.jobs.text_files import factorize_files
 from sparseatoms.learning.components import leading_components
-from sparseatoms.learning.dictionary import learn_dictionary, stack_factors
+from sparseatoms.learning.dictionary import Dictionary, learn_dictionary, stack_factors
+from sparseatoms.learning.fit import learn_atom
 from sparseatoms.learning.given import refine_atoms, remove_signals
+from sparseatoms.learning.prepare import prepare_for_joins
 from sparseatoms.learning.sampling import learn_on_sample
 from sparseatoms.learning.settings import FitSettings
-from sparseatoms.learning.starts import GivenVectors
+from sparseatoms.learning.starts import GivenVectors, HashedStarts
 from sparseatoms.operators.rows import varying_rows, whiten_rows
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import scratch_folder
@@ -65,6 +67,14 @@ def factorize_sparse_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stack_factors(saved["atoms"], saved["codes"])
 
 
+def learn_atom_by_joins(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sparse matrix's first atom and code, by the plan for matrices that are long both ways."""
+    cells = read_table(spark, sf_dir, "sparse_cells")
+    with prepare_for_joins(cells, [HashedStarts(SEED, [0])]) as matrix:
+        fit = learn_atom(matrix, USUAL_FIT, matrix.starts[0])
+        return Dictionary(matrix, [fit]).factors()
+
+
 def factorize_wide_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four atoms and codes of the wide matrix, saved as tables together with the residual."""
     learned = learn_dictionary(read_table(spark, sf_dir, "wide_cells"), 4, USUAL_FIT, SEED)

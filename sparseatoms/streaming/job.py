@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sparseatoms.plans.arrow import Batches, map_batches
+
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -49,7 +51,7 @@ class StreamJob(ABC):
         if not self.identity:
             writer = self.prepare(stream).writeStream.foreachBatch(self.apply)
             return writer.trigger(**trigger).start(**options)
-        distinct = self.prepare(stream.dropDuplicates(list(self.identity)))
+        distinct = self.prepare(without_repeats(stream, list(self.identity)))
         with _state_on_disk(stream.sparkSession):
             writer = distinct.writeStream.foreachBatch(self._apply_deduplicated)
             return writer.trigger(**trigger).start(**options)
@@ -69,6 +71,20 @@ class StreamJob(ABC):
             batch.unpersist()
 
 
+def without_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first record of each key.
+
+    Spark shuffles a stream before it drops any duplicate, so copies are first thinned out where
+    they are read. Otherwise a record that is delivered very often would flood one task.
+    """
+
+    def thin_out(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return map_batches(stream, thin_out, stream.schema.toDDL()).dropDuplicates(keys)
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Keep the state of queries that start here out of the heap, unless the session has chosen.

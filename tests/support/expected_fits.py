@@ -37,6 +37,11 @@ def factorize_sparse_matrix(tables: Tables):
     return sparse.factor_rows(sparse.learn(3))
 
 
+def learn_atom_by_joins(tables: Tables):
+    sparse = tables.matrix("sparse_cells")
+    return sparse.factor_rows(sparse.learn(1))
+
+
 def factorize_wide_matrix(tables: Tables):
     wide = tables.matrix("wide_cells")
     return wide.factor_rows(wide.learn(4))

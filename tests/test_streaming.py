@@ -15,6 +15,7 @@ from sparseatoms.streaming.lines import CodeDrift, LineIngest, OnlineDictionary
 from sparseatoms.streaming.requests import OutputOwners, RequestService
 from tests.support.answers import assert_right_answer
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.odd_tables import write_table
 
 STREAMS = [
     (streams.stream_ingest_lines, LineIngest, "batch_lines"),
@@ -93,6 +94,15 @@ def test_lines_seen_are_kept_on_disk_without_changing_the_session(spark, odd_tab
     assert spark.conf.get(STATE_STORE_SETTING, None) is None
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
+    write_table(tmp_path / "batch_lines.parquet", "batch_lines", [(1, 0, "1 2")] * 50_000)
+    job = LineIngest(spark, str(tmp_path / "job"))
+    running = job.start(stream_table(spark, str(tmp_path), "batch_lines"))
+    running.awaitTermination()
+    assert running.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    assert_same_rows(job.current(), [(1, 1, 0, 2, 5)])
+
+
 def test_an_online_model_is_not_continued_with_other_parameters(spark, odd_tables, tmp_path):
     job = OnlineDictionary(spark, str(tmp_path), 32, 2, FitSettings(r=8), seed=1)
     job.catch_up(stream_table(spark, odd_tables, "tall_lines"))
