@@ -41,6 +41,7 @@ class Dictionary:
         return self._by_atom(self.matrix.column_table([fit.code for fit in self.fits]))
 
     def factors(self) -> DataFrame:
+        """`atoms` and `codes` in one table."""
         return stack_factors(self.atoms(), self.codes())
 
     def reconstruction(self) -> DataFrame:

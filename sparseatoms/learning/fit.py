@@ -158,6 +158,7 @@ def finish_fits(matrix: Layout, fits: Sequence[Fit]) -> list[Fit]:
 def learn_atom(
     matrix: Layout, settings: FitSettings, start: Centered, target: Residual | None = None
 ) -> Fit:
+    """Fit one atom from `start` until it has converged or has used up its steps."""
     return finish_fits(matrix, [begin_fit(matrix, settings, start, target)])[0]
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from sparseatoms.learning.dictionary import Dictionary
 from sparseatoms.learning.fit import begin_fit, finish_fits, refit_codes
 from sparseatoms.learning.prepare import prepare_matrix
-from sparseatoms.learning.settings import FitSettings
+from sparseatoms.learning.settings import GIVEN, RUNNING, FitSettings
 from sparseatoms.learning.starts import GivenVectors
 
 
@@ -26,6 +28,7 @@ def remove_signals(matrix: DataFrame, signals: GivenVectors, settings: FitSettin
     with prepare_matrix(matrix, [signals]) as prepared:
         fits, target = [], None
         for start in prepared.starts:
-            fits += refit_codes(prepared, [begin_fit(prepared, settings, start, target)])
-            target = fits[-1].residual
+            (fit,) = refit_codes(prepared, [begin_fit(prepared, settings, start, target)])
+            fits.append(replace(fit, status=GIVEN) if fit.status == RUNNING else fit)
+            target = fit.residual
         return Dictionary(prepared, fits, signals.names)

@@ -25,6 +25,7 @@ class FewNames(NamedTuple):
 
 
 def zero_vector(spark: SparkSession, length: int) -> DataFrame:
+    """`length` zeros, indexed from 0."""
     return spark.range(length).selectExpr("id AS idx", "0D AS value")
 
 

@@ -16,6 +16,7 @@ def read_cells_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_cells_csv(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write `row,col,value` records, by default in place of an earlier export."""
     cells.select("row_id", "col_id", "value").write.csv(path, mode=mode)
 
 
@@ -25,6 +26,7 @@ def read_vector_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_vector_csv(vector: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write one vector's `index,value` records, by default in place of an earlier export."""
     vector.select("idx", "value").write.csv(path, mode=mode)
 
 
