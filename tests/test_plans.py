@@ -1,5 +1,7 @@
 """Joins, orderings, selections and block passes: their results, and how they spread the work."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -135,6 +137,14 @@ def test_scratch_folders_are_unique_and_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in first
 
 
+def test_a_cluster_is_never_given_a_local_checkpoint_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="all executors share"):
+        checkpoint_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
+
+
 def test_an_empty_table_can_be_pinned(spark):
     assert pin_counted(spark.range(9).where("id > 9").distinct())[1:] == (0, 0)
 
