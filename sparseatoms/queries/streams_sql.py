@@ -25,6 +25,8 @@ STREAM_ROW_SCORES = f"""
     WHERE isfinite(readings.value) AND codes.value != 0
     GROUP BY atom_id, row_id"""
 
+# Equal sums differ in their last bits, so they are rounded to tie. Without the factor, a short
+# decimal could lie exactly halfway and be rounded either way.
 STREAM_SPARSE_CODES = f"""
     WITH signals AS {summed("wide_signals", "signal_id, row_id")},
     totals AS (
@@ -35,7 +37,7 @@ STREAM_SPARSE_CODES = f"""
         GROUP BY signal_id, col_id)
     SELECT *, row_number() OVER strongest::INTEGER AS rank
     FROM totals
-    WINDOW strongest AS (PARTITION BY signal_id ORDER BY round(value, 10) DESC, col_id)
+    WINDOW strongest AS (PARTITION BY signal_id ORDER BY round(value * pi(), 10) DESC, col_id)
     QUALIFY rank <= 100"""
 
 STREAM_DAILY_COLUMN_TOTALS = """
