@@ -17,9 +17,14 @@ MODEL_BYTES_PER_TASK = 1 << 18
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(frame: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """`mapInArrow` whose task carries the library code it needs; executors need not install it."""
+def carry_library() -> None:
+    """Let Python tasks carry the library code they need, so that executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__.partition(".")[0]])
+
+
+def map_batches(frame: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` with a task that may use this library."""
+    carry_library()
     return frame.mapInArrow(task, schema)
 
 

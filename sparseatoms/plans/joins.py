@@ -32,6 +32,14 @@ def lookup_join(
     return SaltedFacts(facts, on).join(lookup, how)
 
 
+def even_join(
+    facts: DataFrame, lookup: DataFrame | Counted, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` for facts without hot keys, such as a table joined on its own id."""
+    lookup, is_small = _measured(lookup)
+    return facts.join(F.broadcast(lookup) if is_small else lookup, list(on), how)
+
+
 def many_to_many_join(left: DataFrame, right: DataFrame | Counted, on: Sequence[str]) -> DataFrame:
     """An inner `lookup_join` in which either side may have hot keys."""
     right, is_small = _measured(right)
