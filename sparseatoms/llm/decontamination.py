@@ -1,0 +1,200 @@
+"""Finding benchmark passages in training texts by spaced seeds, even with words replaced.
+
+A seed is the hash of the words under the `#` places of a mask. The masks are such that however the
+allowed substitutions fall in a window, one of them fits between them, so no overlap is missed.
+Training seeds are joined with the benchmark's, and the words around each hit are then compared.
+
+The training texts are read once and never shuffled. A bit filter of fixed size stops nearly all
+of their seeds in the task that made them; the others take their surrounding words along.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+from functools import partial
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sparseatoms.llm.batches import Columns, expand_texts
+from sparseatoms.llm.words import CHAIN, Words, is_alphanumeric, run_starts
+from sparseatoms.plans.arrow import matrix_to_lists
+from sparseatoms.plans.joins import even_join, many_to_many_join
+from sparseatoms.plans.lineage import pin_measured
+
+# The filter has a 64-bit word for each benchmark seed, up to this power of two (32 MB). A larger
+# benchmark lets more seeds through to the join, which does not change the result.
+MAX_FILTER_POWER = 22
+
+
+@dataclass(frozen=True)
+class OverlapRule:
+    """An overlap is `window` aligned words of which at most `max_substitutions` differ.
+
+    A benchmark item that is shorter than the window must occur whole and unchanged. One of fewer
+    than `min_item_words` words could occur by chance, and is ignored.
+    """
+
+    window: int = 13
+    max_substitutions: int = 2
+    min_item_words: int = 8
+    masks: tuple[str, ...] = ("#######", "###.#..###", "##..###.#.#")
+
+    def __post_init__(self) -> None:
+        if not min(map(len, self.masks)) <= self.min_item_words <= self.window <= 32:
+            raise ValueError("need shortest mask <= min_item_words <= window <= 32")
+        placements = [
+            {shift + place for place in places}
+            for places in self.mask_places
+            for shift in range(self.window - places[-1])
+        ]
+        for changed in combinations(range(self.window), self.max_substitutions):
+            if not any(placement.isdisjoint(changed) for placement in placements):
+                raise ValueError(f"the masks miss a window whose words {changed} are replaced")
+
+    @property
+    def mask_places(self) -> list[list[int]]:
+        return [[at for at, mark in enumerate(mask.strip(".")) if mark == "#"] for mask in self.masks]
+
+    @property
+    def reach(self) -> int:
+        """How many words before a seed a window around it may begin."""
+        return self.window - 1 - min(places[-1] for places in self.mask_places)
+
+
+def find_overlaps(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """The passages that `docs` (`doc_id`, `text`) share with `benchmark` (`item_id`, `text`).
+
+    One row for each alignment of a document with an item: `doc_id`, `item_id`, the `first_word`
+    and `last_word` of its overlaps in the document, and the `item_word` that the first aligns with.
+    Words are lower-cased runs of letters and digits, counted from 0 and compared by 64-bit hashes.
+    Null and empty texts overlap with nothing, and other columns are ignored.
+    """
+    known, found = pin_measured(_seeds(benchmark, "item", rule, None), n_seeds="count(*)")
+    seeds = _seeds(docs, "doc", rule, SeedFilter.of(known, found["n_seeds"]))
+    hits = many_to_many_join(seeds, known, ["seed"])
+
+    # Bit i of these numbers is about the i-th of the words around a hit; 0 is no word.
+    around = range(rule.reach + rule.window)
+    both = " + ".join(f"if(doc_words[{i}] != 0 AND item_words[{i}] != 0, {1 << i}L, 0)" for i in around)
+    equal = " + ".join(f"if(doc_words[{i}] = item_words[{i}], {1 << i}L, 0)" for i in around)
+    windows = hits.selectExpr(
+        "doc_id",
+        "item_id",
+        "doc_word",
+        "doc_word - item_word AS alignment",
+        f"least({rule.window}, item_size) AS width",
+        f"if(item_size < {rule.window}, 0, {rule.max_substitutions}) AS allowed",
+        f"{both} AS both",
+        f"{equal} AS equal",
+    ).selectExpr("*", f"explode(sequence(0, {rule.reach})) AS shift")
+    within = "shiftleft(shiftleft(1L, width) - 1, shift)"
+    verified = windows.where(
+        f"width >= {rule.min_item_words} AND bit_count(both & {within}) = width"
+        f" AND bit_count(equal & {within}) >= width - allowed"
+    ).withColumn("start", F.expr(f"bigint(doc_word) - {rule.reach} + shift"))
+    spans = verified.groupBy("doc_id", "item_id", "alignment").agg(
+        F.min("start").alias("first_word"), F.max(F.expr("start + width - 1")).alias("last_word")
+    )
+    return spans.withColumn("item_word", F.expr("first_word - alignment")).drop("alignment")
+
+
+def flag_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """For every row of `docs`: `doc_id`, whether it is `contaminated`, and by how much.
+
+    `n_items` counts the benchmark items that it overlaps with, and `overlap_words` is its longest
+    span. Rows that repeat a `doc_id` share one verdict. An empty benchmark flags nothing.
+    """
+    flagged = find_overlaps(docs, benchmark, rule).groupBy("doc_id").agg(
+        F.count_distinct(F.struct("item_id")).alias("n_items"),
+        F.max(F.expr("last_word - first_word + 1")).alias("overlap_words"),
+    )
+    return even_join(docs.select("doc_id"), flagged, ["doc_id"], "left").selectExpr(
+        "doc_id",
+        "n_items IS NOT NULL AS contaminated",
+        "coalesce(n_items, 0) AS n_items",
+        "coalesce(overlap_words, 0) AS overlap_words",
+    )
+
+
+def remove_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()
+) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose `doc_id` has no overlap."""
+    flagged = find_overlaps(docs, benchmark, rule).select("doc_id").distinct()
+    return even_join(docs, flagged, ["doc_id"], "left_anti")
+
+
+@dataclass(frozen=True)
+class SeedFilter:
+    """A Bloom filter in which a seed's high bits choose a word, and its low bits three bits of it."""
+
+    words: np.ndarray
+
+    @classmethod
+    def of(cls, seeds: DataFrame, n_seeds: int) -> SeedFilter:
+        power = min(max(n_seeds.bit_length(), 16), MAX_FILTER_POWER)
+        bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {at}) & 63))" for at in (8, 14, 20))
+        filled = (
+            seeds.groupBy(F.shiftrightunsigned("seed", 64 - power).alias("place"))
+            .agg(F.bit_or(F.expr(bits)).alias("bits"))
+            .toArrow()
+        )
+        words = np.zeros(1 << power, np.int64)
+        words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
+        return cls(words.view(np.uint64))
+
+    def passing(self, seeds: np.ndarray) -> np.ndarray:
+        """The positions of the seeds that may be in the filter."""
+        words = self.words[(seeds >> 65 - len(self.words).bit_length()).view(np.int64)]
+        places = np.flatnonzero(words)
+        for at in (8, 14, 20):
+            places = places[(words[places] >> (seeds[places] >> at & 63) & 1).astype(bool)]
+        return places
+
+
+def _seeds(texts: DataFrame, side: str, rule: OverlapRule, only: SeedFilter | None) -> DataFrame:
+    keyed = texts.select(F.col(f"{side}_id").alias("id"), "text")
+    id_type = keyed.schema["id"].dataType.simpleString()
+    schema = f"seed bigint, id {id_type}, size int, word int, words array<bigint>"
+    seeds = expand_texts(keyed, partial(_seed_batch, rule=rule, only=only), schema)
+    return seeds.withColumnsRenamed({name: f"{side}_{name}" for name in seeds.columns[1:]})
+
+
+def _seed_batch(batch: pa.RecordBatch, rule: OverlapRule, only: SeedFilter | None) -> Columns:
+    """Every seed of every text, with the number of its first word and the hashes around it."""
+    words = Words.of(pc.utf8_lower(batch["text"]), is_alphanumeric)
+
+    # All texts lie in one row of hashes, with a window of zeros before and after each.
+    gaps = rule.window * np.arange(1, len(batch) + 1)
+    firsts = run_starts(words.counts) + gaps
+    row = np.zeros(len(words.starts) + gaps[-1] + rule.window, np.uint64)
+    row[np.arange(len(words.starts)) + np.repeat(gaps, words.counts)] = words.hashes() | 1
+
+    found = []
+    for number, places in enumerate(rule.mask_places):
+        seeds = np.full(len(row) - rule.window, number, np.uint64)
+        for place in places:
+            seeds += row[place : place + len(seeds)]
+            seeds *= CHAIN
+        starts = np.arange(len(seeds)) if only is None else only.passing(seeds)
+        starts = starts[(row[starts] != 0) & (row[starts + places[-1]] != 0)]
+        found.append((seeds[starts], starts))
+    seeds, starts = map(np.concatenate, zip(*found, strict=True))
+    text = np.searchsorted(firsts, starts, "right") - 1
+    around = row[starts[:, None] + np.arange(-rule.reach, rule.window)]
+    return {
+        "seed": seeds.view(np.int64),
+        "id": batch["id"].take(text),
+        "size": words.counts[text],
+        "word": starts - firsts[text],
+        "words": matrix_to_lists(around.view(np.int64)),
+    }
