@@ -19,13 +19,17 @@ from sparseatoms.plans.arrow import Batches, carry_library, map_batches
 # Bytes of text that are worked on at once. The arrays made from them are some ten times larger.
 BATCH_BYTES = 1 << 20
 
+# What a row counts for besides its text, so that a batch of tiny texts is bounded too.
+ROW_BYTES = 128
+
 ArrayFunction = Callable[[pa.Array], pa.Array]
+Rows = Iterator[dict]
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 
 def even_slices(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
     """Runs of whole texts, each at most one text longer than `batch_bytes`."""
-    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64) + ROW_BYTES
     run = (np.cumsum(sizes) - sizes) // batch_bytes
     cuts = [*np.flatnonzero(np.diff(run, prepend=-1)).tolist(), len(texts)]
     return (slice(start, end) for start, end in pairwise(cuts))
@@ -64,3 +68,27 @@ def expand_texts(
                 yield pa.RecordBatch.from_pydict(expand(batch[rows]), fields)
 
     return map_batches(frame.withColumn("text", or_empty("text")), task, schema)
+
+
+def map_rows(frame: DataFrame, task: Callable[[Rows], Rows], schema: str) -> DataFrame:
+    """Stream each partition through `task`, which takes and gives its rows as dictionaries."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+
+    def unpacked(batches: Batches) -> Rows:
+        for batch in batches:
+            step = max(len(batch) * BATCH_BYTES // max(batch.nbytes, 1), 1)
+            for start in range(0, len(batch), step):
+                yield from batch.slice(start, step).to_pylist()
+
+    def packed(batches: Batches) -> Batches:
+        rows, size = [], 0
+        for row in task(unpacked(batches)):
+            rows.append(row)
+            size += ROW_BYTES + sum(len(v) for v in row.values() if isinstance(v, (str, bytes)))
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, fields)
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, fields)
+
+    return map_batches(frame, packed, schema)

@@ -22,12 +22,12 @@ def is_visible(character: str) -> bool:
     return character not in " \t\n\v\f\r"
 
 
-def is_letter(character: str) -> bool:
-    return character.isalpha()
+def is_alphabetic(character: str) -> bool:
+    """Letters, and the marks that combine with them."""
+    return unicodedata.category(character)[0] in "LM"
 
 
 def is_alphanumeric(character: str) -> bool:
-    """Letters, the marks that combine with them, and digits."""
     return unicodedata.category(character)[0] in "LMN"
 
 
@@ -72,6 +72,10 @@ class Words:
         starts, ends = edges[0::2].copy(), edges[1::2]
         return cls(data, starts, ends - starts, np.diff(np.searchsorted(starts, offsets)))
 
+    def take(self, chosen: np.ndarray) -> Words:
+        """These words, as a single text."""
+        return Words(self.data, self.starts[chosen], self.lengths[chosen], np.array([len(chosen)]))
+
     def read(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each of these positions of `data`, as numbers."""
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
