@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparseatoms.llm.decontamination import flag_contaminated
+from sparseatoms.llm.extraction import extract_main_text, standard_labeller
+from sparseatoms.llm.language import fit_language_model, identify_languages
 from sparseatoms.llm.licenses import scan_licenses
 from sparseatoms.llm.mixing import mix_sources, repeating_weights, word_sizes
 from sparseatoms.llm.quality import clean_lines
+from sparseatoms.llm.similarity import jaccard_components
 from sparseatoms.llm.tables import read_table
 from sparseatoms.llm.token_counts import count_tokens
+from sparseatoms.llm.warc import write_archive
+from sparseatoms.plans.lineage import scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -20,6 +25,32 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def ngram_jaccard_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of exact and near copies."""
+    return jaccard_components(read_table(spark, sf_dir, "documents"))
+
+
+def html_extraction(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each page's main text."""
+    pages = read_table(spark, sf_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, standard_labeller()).drop("html")
+
+
+def is_held_out() -> Column:
+    """The third of the documents whose language labels are kept back for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that has not seen the held-out documents."""
+    docs = read_table(spark, sf_dir, "documents")
+    model = fit_language_model(docs.where(~is_held_out()))
+    texts = docs.select("doc_id", is_held_out().alias("held_out"), "text")
+    return identify_languages(texts, model).selectExpr(
+        "* EXCEPT (text, spans)", "bigint(size(spans)) AS n_spans"
+    )
+
+
 def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licenses that each document names, and where."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
@@ -27,6 +58,19 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scanned.drop("text", "detections")
 
 
+def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, then find each in the index by its URL and describe the record read."""
+    pages = read_table(spark, sf_dir, "pages")
+    archive = write_archive(pages, scratch_folder(spark, "archive"))
+    return archive.read(archive.find(pages)).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's measures, what cleaning its lines removes, and whether it is kept."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
