@@ -26,7 +26,7 @@ from sparseatoms.functions.numbers import is_finite
 from sparseatoms.jobs.text_files import ATOMS_SUFFIX, CODES_SUFFIX
 from sparseatoms.learning.dense import fit_small
 from sparseatoms.learning.dictionary import learn_dictionary
-from sparseatoms.learning.settings import ROUNDING, STEPS_PER_COLUMN, FitSettings
+from sparseatoms.learning.settings import STEPS_PER_COLUMN, FitSettings
 from sparseatoms.operators.lines import parse_rows
 from sparseatoms.plans.arrow import Batches, map_batches
 from sparseatoms.plans.joins import SaltedFacts, lookup_join
@@ -161,10 +161,10 @@ def _fit_each(problems: pa.RecordBatch) -> Iterator[dict[str, Any]]:
     for number, request in enumerate(arguments):
         cells, starts = (problems[name][number].values.to_numpy() for name in ("cells", "starts"))
         residual = cells.reshape(request["n_rows"], -1)
-        noise = ROUNDING * np.linalg.norm(residual)
+        size = np.linalg.norm(residual)
         for atom, start in enumerate(starts.reshape(-1, request["n_rows"])):
             fit = fit_small(
-                residual, start, request["r"], request["epsilon"], request["max_steps"], noise
+                residual, start, request["r"], request["epsilon"], request["max_steps"], size
             )
             residual = residual - np.outer(fit.atom, fit.code)
             yield {

@@ -27,7 +27,7 @@ from sparseatoms.learning.dense import (
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.plans.arrow import model_table
 from sparseatoms.plans.blocks import Arrays, Block, Blocks
-from sparseatoms.plans.selection import KEEP_ALL, Cutoff, select_largest
+from sparseatoms.plans.selection import KEEP_ALL, KEEP_NONE, Cutoff, select_largest
 
 # Every pass works out the codes of the earlier atoms again. This many are stored with the blocks.
 CODES_BEFORE_STORING = 8
@@ -93,12 +93,12 @@ class ColumnLayout(Layout):
         self.given_codes = [
             LongCode(slot=slot, norm=math.sqrt(total)) for slot, total in enumerate(given_squares)
         ]
-        self.empty_code = LongCode(np.zeros(n_rows), cutoff=Cutoff(math.inf, 0))
+        self.empty_code = LongCode(np.zeros(n_rows), cutoff=KEEP_NONE)
         self._blocks, self._row_ids, self._n_slots = blocks, row_ids, n_given
 
     def encode(self, requests: Sequence[Encoding]) -> list[LongCode]:
         codes = {}
-        for number, (atom, _, removed) in enumerate(requests):
+        for number, (atom, _, removed, _) in enumerate(requests):
             self._store_if_many([pair.code for pair in removed])
             corrections = [(float(dot(pair.atom, atom)), pair.code) for pair in removed]
             codes[f"score_{number}"] = LongCode(atom, corrections)
@@ -109,8 +109,8 @@ class ColumnLayout(Layout):
             yield pa.record_batch({"idx": block.ids, **scores})
 
         schema = ", ".join(["idx bigint", *(f"{name} double" for name in codes)])
-        ranks = {name: request.r for name, request in zip(codes, requests, strict=True)}
-        selections = select_largest(self._blocks.transform(emit, schema), ranks, self.n_cols)
+        wanted = [request.wanted for request in requests]
+        selections = select_largest(self._blocks.transform(emit, schema), wanted, self.n_cols)
         for code, selection in zip(codes.values(), selections, strict=True):
             code.cutoff, code.norm = selection
         return list(codes.values())

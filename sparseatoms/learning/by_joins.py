@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.arrays import double_array
-from sparseatoms.functions.numbers import double_literal, tie_key
+from sparseatoms.functions.numbers import double_literal
 from sparseatoms.learning.layout import Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.learning.starts import VectorSource, attach, count_vectors
 from sparseatoms.operators.generate import shared_positions
 from sparseatoms.operators.matrix import outer_products
 from sparseatoms.plans.joins import SaltedFacts
 from sparseatoms.plans.lineage import pin_measured, scratch_folder
-from sparseatoms.plans.selection import KEEP_ALL, Cutoff, select_largest
+from sparseatoms.plans.selection import KEEP_ALL, KEEP_NONE, Cutoff, select_largest
 from sparseatoms.sources.folders import ScratchFolder
 
 
@@ -72,11 +72,10 @@ class TableVector:
 
 
 class TableCode(NamedTuple):
-    """The stored vector `name`, as far as the SQL expression `key` is within its cutoff."""
+    """The stored vector `name`, as far as its cutoff keeps it."""
 
     table: Table
     name: str
-    key: str
     cutoff: Cutoff
     norm: float
 
@@ -89,8 +88,9 @@ class TableCode(NamedTuple):
         return self.entry(elsewhere=0.0)
 
     def entry(self, elsewhere: float) -> str:
-        key, cutoff = self.key, double_literal(self.cutoff.value)
-        kept = f"{key} > {cutoff} OR ({key} = {cutoff} AND idx <= {self.cutoff.idx})"
+        low, high, last = self.cutoff
+        tied = f"{self.name} >= {double_literal(low)} AND idx <= {last}"
+        kept = f"{self.name} > {double_literal(high)} OR ({tied})"
         return f"if({kept}, {self.name}, {double_literal(elsewhere)})"
 
 
@@ -120,25 +120,19 @@ class JoinLayout(Layout):
         self.n_rows, self.starts = found["length"], _centered(self._rows, found)
         self._columns, found = self._save_axis("col_id", codes)
         self.n_cols = found["length"]
-        self.empty_code = TableCode(self._columns, "0D", "0D", Cutoff(math.inf, 0), 0.0)
+        self.empty_code = TableCode(self._columns, "0D", KEEP_NONE, 0.0)
         self.given_codes = [
-            TableCode(self._columns, name, name, KEEP_ALL, math.sqrt(found[f"{name}_squares"]))
+            TableCode(self._columns, name, KEEP_ALL, math.sqrt(found[f"{name}_squares"]))
             for name in self._columns.vectors
         ]
 
     def encode(self, requests: Sequence[Encoding]) -> list[TableCode]:
         atoms = [(request.atom, request.removed) for request in requests]
-        table, found = self._multiply(self._by_row, atoms, self._columns)
-        ranks = {name: request.r for name, request in zip(table.vectors, requests, strict=True)}
-        keys = {
-            name: tie_key(name, double_literal(math.sqrt(found[f"{name}_squares"] / self.n_cols)))
-            for name in ranks
-        }
-        keyed = table.frame.selectExpr("idx", *(f"{key} AS {name}" for name, key in keys.items()))
-        selections = select_largest(keyed, ranks, self.n_cols)
+        table, _ = self._multiply(self._by_row, atoms, self._columns)
+        selections = select_largest(table.frame, [each.wanted for each in requests], self.n_cols)
         return [
-            TableCode(table, name, keys[name], *selection)
-            for name, selection in zip(ranks, selections, strict=True)
+            TableCode(table, name, *selection)
+            for name, selection in zip(table.vectors, selections, strict=True)
         ]
 
     def expand(self, requests: Sequence[Expansion]) -> list[Centered]:

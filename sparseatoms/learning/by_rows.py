@@ -131,11 +131,11 @@ class RowLayout(Layout):
 
     def encode(self, requests: Sequence[Encoding]) -> list[ShortCode]:
         codes = []
-        for atom, r, removed in requests:
-            scores = atom[PRODUCTS, self._n_starts :].copy()
-            for pair in removed:
-                scores -= dot(pair.atom[WEIGHTS], atom[PRODUCTS]) * pair.code.values
-            codes.append(_code(scores, largest(scores, r)))
+        for request in requests:
+            scores = request.atom[PRODUCTS, self._n_starts :].copy()
+            for pair in request.removed:
+                scores -= dot(pair.atom[WEIGHTS], request.atom[PRODUCTS]) * pair.code.values
+            codes.append(_code(scores, largest(scores, request.wanted)))
         return codes
 
     def expand(self, requests: Sequence[Expansion]) -> list[Centered]:

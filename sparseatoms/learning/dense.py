@@ -12,6 +12,7 @@ import pyarrow as pa
 from sparseatoms.learning.settings import CONVERGED, DEGENERATE, MAX_ITER, ROUNDING
 from sparseatoms.plans.arrow import matrix_to_lists
 from sparseatoms.plans.blocks import Block
+from sparseatoms.plans.selection import Wanted, cutoff_of
 
 SPLIT_SCHEMA = "line_id bigint, other_id bigint, fitted double, residual double"
 
@@ -24,24 +25,21 @@ class SmallFit(NamedTuple):
     status: str
 
 
-def largest(scores: np.ndarray, r: int) -> np.ndarray:
-    """Mark the `r` largest scores. Of those that are equal up to rounding, the first are taken."""
-    cutoff = np.partition(scores, -r)[-r]
-    slack = ROUNDING * abs(cutoff)
-    kept = scores >= cutoff - slack
-    if surplus := np.count_nonzero(kept) - r:
-        kept[np.flatnonzero(kept & (scores <= cutoff + slack))[-surplus:]] = False
-    return kept
+def largest(scores: np.ndarray, wanted: Wanted) -> np.ndarray:
+    """Mark the scores that are selected."""
+    places = np.arange(len(scores))
+    return cutoff_of(scores, places, wanted).keeps(scores, places)
 
 
 def fit_small(
-    matrix: np.ndarray, start: np.ndarray, r: int, epsilon: float, max_steps: int, noise: float
+    matrix: np.ndarray, start: np.ndarray, r: int, epsilon: float, max_steps: int, size: float
 ) -> SmallFit:
-    """Fit one atom to a matrix that a task holds whole. A code up to the norm `noise` is 0."""
+    """Fit one atom to a matrix that a task holds whole. `size` is its norm before any deflation."""
+    wanted, noise = Wanted(r, size / math.sqrt(matrix.shape[1])), ROUNDING * size
     atom, steps, delta = _unit(start), 0, None
     while atom is not None:
         scores = atom @ matrix
-        code = np.where(largest(scores, r), scores, 0.0)
+        code = np.where(largest(scores, wanted), scores, 0.0)
         previous, atom = atom, _unit(matrix @ code) if _norm(code) > noise else None
         if atom is not None:
             steps, delta = steps + 1, _norm(atom - previous)

@@ -185,9 +185,12 @@ def scale_of(matrix: Layout, vector: Centered, norm: str = "centered") -> float
 
 def _encoded(matrix: Layout, fits: list[Fit]) -> list[Fit]:
     """The fits with the codes of their atoms. A code that is only rounding error ends its fit."""
-    codes = matrix.encode(
-        [Encoding(fit.atom, fit.settings.kept(matrix.n_cols), fit.target.removed) for fit in fits]
-    )
+
+    def request(fit: Fit) -> Encoding:
+        scale = fit.atom_norm * math.sqrt(fit.target.original_ss / matrix.n_cols)
+        return Encoding(fit.atom, fit.settings.kept(matrix.n_cols), fit.target.removed, scale)
+
+    codes = matrix.encode([request(fit) for fit in fits])
     return [
         replace(fit, code=code, gain=code.norm**2)
         if code.norm > ROUNDING * fit.atom_norm * math.sqrt(fit.target.original_ss)

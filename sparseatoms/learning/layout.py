@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from sparseatoms.operators.vectors import assemble_dense
+from sparseatoms.plans.selection import Wanted
 
 AXIS_SCHEMA = "idx bigint, sum_squares double, entries array<double>"
 
@@ -49,11 +50,19 @@ class Pair(NamedTuple):
 
 
 class Encoding(NamedTuple):
-    """Asks for the `r` largest signed entries of uᵀ(S - removed); ties go to the lower column."""
+    """Asks for the `r` largest signed entries of uᵀ(S - removed); ties go to the lower column.
+
+    `scale` is the size of the terms of an entry, which decides how close entries must be to tie.
+    """
 
     atom: Vector
     r: int
     removed: Sequence[Pair] = ()
+    scale: float = 0.0
+
+    @property
+    def wanted(self) -> Wanted:
+        return Wanted(self.r, self.scale)
 
 
 class Expansion(NamedTuple):

@@ -32,8 +32,8 @@ SUMMARY_WIDTH = Limit("spark.sparseatoms.summaryWidth", 256)
 # Columns per row beyond which a matrix is stored by column, so that its codes stay distributed.
 WIDE_RATIO = Limit("spark.sparseatoms.wideRatio", 32)
 
-# Candidates that are fetched to finish a selection. More are narrowed down on the cluster first.
-SELECTION_ROWS = Limit("spark.sparseatoms.selectionRows", 262_144)
+# Scores of all running fits that are fetched for a selection. More are narrowed down first.
+SELECTION_VALUES = Limit("spark.sparseatoms.selectionValues", 262_144)
 
 # Numbers of a requested factorization that one task does alone. Larger ones are distributed.
 REQUEST_VALUES = Limit("spark.sparseatoms.requestValues", 1_000_000)

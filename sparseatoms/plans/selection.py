@@ -1,34 +1,59 @@
-"""Exact selection of the r-th largest entry of a long vector, without sorting it."""
+"""Selecting the r largest entries of vectors, short or long, by one rule for ties.
+
+Entries tie with the r-th largest if rounding could explain the difference. Larger ones are kept,
+and of the tied ones those with the lowest indices.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple, TypeVar
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparseatoms.plans.limits import SELECTION_ROWS
+from sparseatoms.functions.arrays import array_literal
+from sparseatoms.plans.limits import SELECTION_VALUES
+
+# The rounding error of a sum: a share of the sum, and one of the terms that have cancelled in it.
+ERROR_OF_SUM = 1e-12
+ERROR_OF_TERMS = 1e-13
+
+# A smaller sample could not narrow a vector's candidates down.
+MIN_CANDIDATES = 40
 
 Entries = TypeVar("Entries", Column, np.ndarray)
 
 
+class Wanted(NamedTuple):
+    """Asks for `r` entries of a vector whose entries are sums of terms of about the size `scale`."""
+
+    r: int
+    scale: float
+
+    def ties_of(self, value: float) -> tuple[float, float]:
+        """The lowest and the highest value that tie with this one."""
+        slack = ERROR_OF_SUM * abs(value) + ERROR_OF_TERMS * self.scale
+        return float(value - slack), float(value + slack)
+
+
 class Cutoff(NamedTuple):
-    """A place in the order of falling value and rising index."""
+    """Keeps all entries above `high`, and those from `low` to `high` up to the index `idx`."""
 
-    value: float
+    low: float
+    high: float
     idx: int
 
     def keeps(self, value: Entries, idx: Entries) -> Entries:
-        """Whether an entry is at this place or before it."""
-        return (value > self.value) | ((value == self.value) & (idx <= self.idx))
+        return (value > self.high) | ((value >= self.low) & (idx <= self.idx))
 
 
-KEEP_ALL = Cutoff(-math.inf, 0)
+KEEP_ALL = Cutoff(-math.inf, -math.inf, 0)
+KEEP_NONE = Cutoff(math.inf, math.inf, 0)
 
 
 class Selection(NamedTuple):
@@ -38,68 +63,97 @@ class Selection(NamedTuple):
     norm: float
 
 
-def select_largest(vectors: DataFrame, ranks: Mapping[str, int], length: int) -> list[Selection]:
-    """For each column named in `ranks`, select that many of its largest signed entries.
+def cutoff_of(values: np.ndarray, ids: np.ndarray, wanted: Wanted) -> Cutoff:
+    """The cutoff of a vector that is at hand."""
+    low, high = wanted.ties_of(np.partition(values, -wanted.r)[-wanted.r])
+    is_above = values > high
+    last = wanted.r - np.count_nonzero(is_above) - 1
+    return Cutoff(low, high, int(np.partition(ids[(values >= low) ^ is_above], last)[last]))
+
 
-    `vectors` has `length` rows with a unique `idx`; ties go to the lower one. No more than
-    `SELECTION_ROWS` candidates are fetched at a time.
+def select_largest(vectors: DataFrame, wanted: Sequence[Wanted], length: int) -> list[Selection]:
+    """Select from each column of `vectors` after `idx`, which is unique in its `length` rows.
+
+    All vectors share their passes, and no more than about `SELECTION_VALUES` entries of them
+    together are fetched at a time.
     """
-    limit = SELECTION_ROWS.of(vectors.sparkSession)
+    names = vectors.columns[1:]
+    limit = max(SELECTION_VALUES.of(vectors.sparkSession) // len(names), MIN_CANDIDATES)
     if length <= limit:
-        candidates = vectors.toArrow()
-        return [_finish(candidates, name, r, 0.0) for name, r in ranks.items()]
+        ids, *fetched = (column.to_numpy() for column in vectors.toArrow().columns)
+        cutoffs = [cutoff_of(values, ids, w) for values, w in zip(fetched, wanted, strict=True)]
+        return [
+            Selection(cutoff, math.sqrt(np.square(values[cutoff.keeps(values, ids)]).sum()))
+            for cutoff, values in zip(cutoffs, fetched, strict=True)
+        ]
     vectors.persist()
     try:
-        return [_narrow(vectors, name, r, length, limit) for name, r in ranks.items()]
+        entries = vectors.select("idx", F.posexplode(F.array(*names)).alias("vector", "value"))
+        return _select_on_cluster(entries, wanted, length, limit)
     finally:
         vectors.unpersist()
 
 
-def _narrow(vectors: DataFrame, name: str, r: int, length: int, limit: int) -> Selection:
-    """Floyd and Rivest's selection: a sample proposes a band, and exact counts confirm it."""
-    candidates = vectors.select("idx", name)
-    value, idx = F.col(name), F.col("idx")
-    squares_above = 0.0
-    seeds = count()
-    while length > limit:
-        sample = candidates.sample(limit / (2 * length), next(seeds)).toArrow()
-        if sample.num_rows == 0:
+def _select_on_cluster(
+    entries: DataFrame, wanted: Sequence[Wanted], length: int, limit: int
+) -> list[Selection]:
+    """Find each r-th largest value, and then how far its ties are kept."""
+    ranks, value = np.array([w.r for w in wanted]), F.col("value")
+    last = _locate(entries, ranks, np.full(len(ranks), length), limit)["value"].to_numpy()
+    lows, highs = zip(*map(Wanted.ties_of, wanted, last), strict=True)
+    is_above = value > _by_vector(highs)
+    reached = entries.where(value >= _by_vector(lows))
+    found = reached.groupBy("vector").agg(
+        F.count_if(is_above),
+        F.count_if(~is_above),
+        F.sum(F.when(is_above, value * value).otherwise(0.0)),
+        F.max(F.when(~is_above, F.col("idx"))),
+    )
+    _, n_above, n_tied, squares, ids = map(np.array, zip(*sorted(found.collect()), strict=True))
+    if np.any(n_above + n_tied > ranks):
+        tied = reached.where(~is_above).withColumn("value", F.lit(0.0))
+        ids = _locate(tied, ranks - n_above, n_tied, limit)["idx"]
+    norms = np.sqrt(squares + (ranks - n_above) * last**2)
+    return list(map(Selection, map(Cutoff, lows, highs, ids.tolist()), norms.tolist()))
+
+
+def _locate(entries: DataFrame, ranks: np.ndarray, lengths: np.ndarray, limit: int) -> pd.DataFrame:
+    """Each vector's entry of that rank, by falling value and rising index.
+
+    This is Floyd and Rivest's selection: a sample proposes a band, and exact counts confirm it.
+    """
+    vectors, value, idx = np.arange(len(ranks)), F.col("value"), F.col("idx")
+    for attempt in count():
+        if lengths.max() <= limit:
+            return _largest_first(entries).iloc[np.cumsum(lengths) - lengths + ranks - 1]
+        lot = F.pmod(F.xxhash64(idx, F.lit(attempt)), _by_vector(lengths))
+        sample = _largest_first(entries.where(lot < limit // 2))
+        sizes = np.bincount(sample["vector"], minlength=len(ranks))
+        if not sizes.all():
             continue
-        upper, lower = _band_around(sample, name, r / length)
-        band = F.when(upper.keeps(value, idx), 0).when(lower.keeps(value, idx), 1).otherwise(2)
-        bands = candidates.groupBy(band).agg(F.count("*"), F.sum(value * value)).collect()
-        for number, size, squares in sorted(bands):
-            if r <= size:
-                candidates, length = candidates.where(band == number), size
-                break
-            r -= size
-            squares_above += squares
-    return _finish(candidates.toArrow(), name, r, squares_above)
-
-
-def _band_around(sample: pa.Table, name: str, share: float) -> list[Cutoff]:
-    """Two sampled entries, at least four standard errors before and after the wanted place."""
-    values, ids = _largest_first(sample, name, sample.num_rows)
-    centre, margin = share * len(ids), 2 * math.sqrt(len(ids))
-    places = np.clip([centre - margin, centre + margin], 0, len(ids) - 1).astype(int)
-    return [Cutoff(float(values[place]), int(ids[place])) for place in places]
-
-
-def _finish(candidates: pa.Table, name: str, r: int, squares_above: float) -> Selection:
-    values, ids = _largest_first(candidates, name, r + 1)
-    # Halfway to the first entry left out, the cutoff survives a recomputation that differs in
-    # the last bit.
-    halfway = values[r - 1 : r + 1].mean()
-    value = halfway if r < len(values) and halfway > values[r] else values[r - 1]
-    norm = math.sqrt(squares_above + float(np.square(values[:r]).sum()))
-    return Selection(Cutoff(float(value), int(ids[r - 1])), norm)
-
-
-def _largest_first(entries: pa.Table, name: str, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The values and ids of at least the first `n` entries, in order."""
-    values, ids = entries[name].to_numpy(), entries["idx"].to_numpy()
-    if n < len(values):
-        leading = values >= np.partition(values, -n)[-n]
-        values, ids = values[leading], ids[leading]
-    order = np.lexsort((ids, -values))
-    return values[order], ids[order]
+        passed = []
+        for standard_errors in (-4, 4):
+            place = ranks / lengths * sizes + standard_errors * np.sqrt(sizes) / 2
+            bound = sample.iloc[np.cumsum(sizes) - sizes + place.clip(0, sizes - 1).astype(int)]
+            at = _by_vector(bound["value"])
+            passed.append(Cutoff(at, at, _by_vector(bound["idx"])).keeps(value, idx))
+        band = F.when(passed[0], 0).when(passed[1], 1).otherwise(2)
+        counts = np.zeros((len(ranks), 3), np.int64)
+        for vector, number, size in entries.groupBy("vector", band).count().collect():
+            counts[vector, number] = size
+        chosen = np.argmax(counts.cumsum(axis=1) >= ranks[:, None], axis=1)
+        lengths = counts[vectors, chosen]
+        ranks = ranks - counts.cumsum(axis=1)[vectors, chosen] + lengths
+        entries = entries.where(band == _by_vector(chosen))
+
+
+def _by_vector(numbers: Sequence[float]) -> Column:
+    """For each entry, the number that belongs to its vector."""
+    numbers = np.asarray(numbers)
+    element_type = "double" if numbers.dtype.kind == "f" else "bigint"
+    return F.expr(f"{array_literal(numbers.tolist(), element_type)}[vector]")
+
+
+def _largest_first(entries: DataFrame) -> pd.DataFrame:
+    fetched = entries.toArrow().to_pandas()
+    return fetched.iloc[np.lexsort((fetched["idx"], -fetched["value"], fetched["vector"]))]

@@ -3,6 +3,7 @@
 from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparseatoms.learning.starts import attach
@@ -12,7 +13,7 @@ from sparseatoms.plans.joins import SaltedFacts, lookup_join, many_to_many_join
 from sparseatoms.plans.lineage import checkpoint_folder, pin_counted, scratch_folder
 from sparseatoms.plans.ordering import rank_within, with_offsets
 from sparseatoms.plans.parallel import run_together
-from sparseatoms.plans.selection import select_largest
+from sparseatoms.plans.selection import Wanted, select_largest
 from sparseatoms.queries import matrices, text
 from tests.support import frames
 from tests.support.plans import MANY_PARTITIONS, NO_BROADCASTS
@@ -95,14 +96,26 @@ def test_a_large_file_is_numbered_by_many_tasks(spark, configure):
 
 
 @pytest.mark.parametrize("r", [1, 700, 4_999, 5_000])
-def test_selection_is_exact_when_it_has_to_narrow(spark, configure, r):
-    configure({limits.SELECTION_ROWS: 1_000})
-    rng = np.random.default_rng(r)
-    for entries in (rng.normal(size=5_000), rng.integers(-1, 2, 5_000) / 1):
-        ((cutoff, norm),) = select_largest(frames.vector(spark, entries), {"value": r}, 5_000)
+def test_selection_is_exact_when_it_has_to_narrow(spark, configure, monkeypatch, r):
+    configure({limits.SELECTION_VALUES: 3_000})
+    rng, ids = np.random.default_rng(r), np.arange(5_000)
+    levels = rng.integers(-1, 2, 5_000) / 1
+    exact = {"distinct": rng.normal(size=5_000), "tied": levels, "nearly_tied": levels}
+    computed = exact | {"nearly_tied": levels + rng.normal(size=5_000) * 1e-15}
+    vectors = spark.createDataFrame(pa.table({"idx": ids} | computed))
+    fetch, sizes = type(vectors).toArrow, []
+
+    def counted_fetch(frame):
+        sizes.append(len(fetched := fetch(frame)))
+        return fetched
+
+    monkeypatch.setattr(type(vectors), "toArrow", counted_fetch)
+    selections = select_largest(vectors, [Wanted(r, 1.0)] * 3, 5_000)
+    for entries, seen, (cutoff, norm) in zip(exact.values(), computed.values(), selections):
         expected = np.sort(np.argsort(-entries, kind="stable")[:r])
-        assert np.array_equal(np.flatnonzero(cutoff.keeps(entries, np.arange(5_000))), expected)
+        assert np.array_equal(np.flatnonzero(cutoff.keeps(seen, ids)), expected)
         assert norm == pytest.approx(np.linalg.norm(entries[expected]))
+    assert max(sizes) <= 3_000
 
 
 def test_partial_results_merge_through_a_tree_of_several_levels(spark, monkeypatch):

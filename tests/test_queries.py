@@ -71,7 +71,7 @@ CASES = [
     *cases(
         "long_codes",
         [reports.sparsity_sweep],
-        MANY_PARTITIONS | LAYOUTS["columns"] | {limits.SELECTION_ROWS: 40},
+        MANY_PARTITIONS | LAYOUTS["columns"] | {limits.SELECTION_VALUES: 40},
     ),
     *cases("large_requests", REQUESTS, NO_BROADCASTS | {limits.REQUEST_VALUES: 35}),
     *cases("long_lines", [matrices.append_atoms_text], MANY_PARTITIONS | {limits.LINE_VALUES: 10}),
