@@ -28,6 +28,10 @@ N_STEPS = 200
 SEQUENCES_PER_STEP = 96
 MAX_RUN_WORDS = 16
 SWITCH_SHARE = 0.3
+
+# This share of the words is swapped for any other, so that one odd word does not count as a switch.
+STRAY_SHARE = 0.08
+
 FEATURE_RATE, TRANSITION_RATE = 0.05, 0.05
 
 
@@ -83,7 +87,9 @@ class LanguageModel:
         weights, transitions = Adam(model.weights), Adam(model.transitions)
         for step in range(N_STEPS if n_languages > 1 else 0):
             chosen, lengths = _spliced_sequences(counts, random)
-            features = model.features(words.take(chosen))
+            strays = random.integers(len(word_labels), size=len(chosen))
+            seen = np.where(random.random(len(chosen)) < STRAY_SHARE, strays, chosen)
+            features = model.features(words.take(seen))
             posterior = Posterior(features.times(model.weights), model.transitions, lengths)
             of_scores, of_transitions = posterior.gradients(word_labels[chosen])
             decay = 1 - step / N_STEPS
