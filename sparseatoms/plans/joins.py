@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from sparseatoms.plans.limits import BROADCAST_BYTES, shuffle_partitions
-from sparseatoms.plans.lineage import Counted, pin_counted, pin_measured
+from sparseatoms.plans.lineage import Counted, pin_counted, pin_measured, rereadable
 
 # Share of the rows that is looked at to find hot keys. It has no effect on a join's result.
 HOT_KEY_SAMPLE = 0.02
@@ -45,6 +45,7 @@ def many_to_many_join(left: DataFrame, right: DataFrame | Counted, on: Sequence[
     right, is_small = _measured(right)
     if is_small:
         return left.join(F.broadcast(right), list(on))
+    left, right = rereadable(left), rereadable(right)
     hot_left, hot_right = HotKeys(left, on, "_left_salt"), HotKeys(right, on, "_right_salt")
     salts = [hot_left.salt, hot_right.salt]
     left = _partitioned(hot_right.copy(hot_left.spread(left)), [*on, *salts])
@@ -111,6 +112,7 @@ class SaltedFacts:
     """One side of shuffle joins, with each hot key spread over as many tasks as its share needs."""
 
     def __init__(self, facts: DataFrame, on: Sequence[str]):
+        facts = rereadable(facts)
         self._hot = HotKeys(facts, on, "_salt")
         self._keys = [*on, self._hot.salt]
         self._facts = _partitioned(self._hot.spread(facts), self._keys)

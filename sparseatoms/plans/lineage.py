@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from typing import Any, NamedTuple
@@ -12,6 +13,9 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Fewer bytes than this are not worth a task of their own.
+TASK_BYTES = 1 << 20
+
 
 class Counted(NamedTuple):
     """A DataFrame that is cheap to read again, and its measured size."""
@@ -46,6 +50,12 @@ def pin(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def rereadable(frame: DataFrame) -> DataFrame:
+    """`frame`, pinned if reading it again would repeat a shuffle. A plain scan is not copied."""
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return pin(frame) if re.search(r"\bExchange\b", plan) else frame
+
+
 def pin_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Pin `frame`, and take SQL aggregates over all its rows in the same pass."""
     observation = Observation()
@@ -54,8 +64,10 @@ def pin_measured(frame: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[s
 
 
 def pin_counted(frame: DataFrame) -> Counted:
+    """Pin and measure `frame`. If it is small, it is read by no more tasks than there are cores."""
     pinned, measured = pin_measured(frame, n_rows="count(*)", n_bytes=total_bytes(frame))
-    return Counted(pinned, **measured)
+    n_cores = frame.sparkSession.sparkContext.defaultParallelism
+    return Counted(pinned.coalesce(max(n_cores, measured["n_bytes"] // TASK_BYTES)), **measured)
 
 
 def total_bytes(frame: DataFrame) -> str:
