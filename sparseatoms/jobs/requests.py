@@ -3,7 +3,7 @@
 `requests` has `request_id`, `matrix_id`, `n_rows`, `n_cols`, `nonzero_fraction`, `n_atoms`,
 `epsilon`, `random_state` and `prefix`. `lines` has `matrix_id`, `byte_offset` and `line`.
 
-Most matrices are tiny, so the work is spread by request: a matrix within `REQUEST_VALUES` becomes
+Most matrices are tiny, so the work is spread by request: a matrix within `TASK_VALUES` becomes
 one record and is fitted by one task. A larger one goes through the distributed learner.
 """
 
@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from itertools import batched
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -30,16 +29,18 @@ from sparseatoms.learning.settings import STEPS_PER_COLUMN, FitSettings
 from sparseatoms.operators.lines import parse_rows
 from sparseatoms.plans.arrow import Batches, map_batches
 from sparseatoms.plans.joins import SaltedFacts, lookup_join
-from sparseatoms.plans.limits import REQUEST_VALUES
+from sparseatoms.plans.limits import TASK_VALUES
 from sparseatoms.plans.lineage import pin, pin_measured, scratch_folder
 from sparseatoms.plans.ordering import with_offsets
-from sparseatoms.plans.parallel import run_together
+from sparseatoms.plans.parallel import run_each
 from sparseatoms.sources.tables import save_tables
 
 ACCEPTED = "ok"
 
-# Requests for large matrices that share the cluster at a time.
-LARGE_REQUESTS_AT_ONCE = 8
+# Large requests share the cluster with this many cores each. The models of those that run at a
+# time are held here, which sets the upper limit.
+CORES_PER_REQUEST = 4
+FEWEST_AT_ONCE, MOST_AT_ONCE = 8, 128
 
 RESULT_SCHEMAS = {
     "atoms": "request_id bigint, atom int, idx bigint, value double",
@@ -79,7 +80,7 @@ def run_requests(requests: DataFrame, lines: DataFrame) -> RequestResults:
             "*",
             "coalesce(random_state, 0) AS seed",
             f"status = '{ACCEPTED}' AS accepted",
-            f"{n_values} > {REQUEST_VALUES.of(lines.sparkSession)} AS large",
+            f"{n_values} > {TASK_VALUES.of(lines.sparkSession)} AS large",
         ),
         n_large="count_if(accepted AND large)",
     )
@@ -195,8 +196,9 @@ def _run_large(requests: DataFrame, rows: DataFrame) -> dict[str, DataFrame]:
         partition = f"request_id={request.request_id}"
         save_tables(folder, **{f"{name}/{partition}": table for name, table in tables.items()})
 
-    for group in batched(requests.toLocalIterator(), LARGE_REQUESTS_AT_ONCE):
-        run_together(spark, *(partial(run, request) for request in group))
+    share = spark.sparkContext.defaultParallelism // CORES_PER_REQUEST
+    at_once = min(max(share, FEWEST_AT_ONCE), MOST_AT_ONCE)
+    run_each(spark, (partial(run, request) for request in requests.toLocalIterator()), at_once)
     return {
         name: spark.read.schema(RESULT_SCHEMAS[name]).parquet(f"{folder}/{name}")
         for name in ("atoms", "codes", "summary")

@@ -18,15 +18,21 @@ from pyspark.sql import DataFrame
 
 from sparseatoms.learning.dense import (
     SPLIT_SCHEMA,
+    STORED_SCHEMA,
     axis_records,
     dot,
+    fit_small,
     less_mean,
+    less_product,
     split_cells,
     stack,
+    stored_records,
 )
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
+from sparseatoms.learning.settings import FitSettings
 from sparseatoms.plans.arrow import model_table
 from sparseatoms.plans.blocks import Arrays, Block, Blocks
+from sparseatoms.plans.limits import TASK_VALUES
 from sparseatoms.plans.selection import KEEP_ALL, KEEP_NONE, Cutoff, select_largest
 
 # Every pass works out the codes of the earlier atoms again. This many are stored with the blocks.
@@ -95,6 +101,7 @@ class ColumnLayout(Layout):
         ]
         self.empty_code = LongCode(np.zeros(n_rows), cutoff=KEEP_NONE)
         self._blocks, self._row_ids, self._n_slots = blocks, row_ids, n_given
+        self._given_starts = starts
 
     def encode(self, requests: Sequence[Encoding]) -> list[LongCode]:
         codes = {}
@@ -150,6 +157,17 @@ class ColumnLayout(Layout):
 
         return self._blocks.transform(emit, AXIS_SCHEMA)
 
+    def stored_cells(self, pairs: Sequence[Pair]) -> DataFrame:
+        atoms, row_ids = stack([pair.atom for pair in pairs], self.n_rows), self._row_ids
+        codes = [pair.code for pair in pairs]
+
+        def emit(block: Block) -> Iterator[pa.RecordBatch]:
+            values = np.nan_to_num(CodeReader(block).side_by_side(codes))
+            return stored_records(block, values.T, atoms, row_ids)
+
+        cells = self._blocks.transform(emit, STORED_SCHEMA)
+        return cells.toDF("col_id", "row_id", "value", "codes", "atoms")
+
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         atoms, row_ids = stack([pair.atom for pair in pairs], self.n_rows), self._row_ids
         codes = [pair.code for pair in pairs]
@@ -161,17 +179,41 @@ class ColumnLayout(Layout):
         cells = self._blocks.transform(emit, SPLIT_SCHEMA)
         return cells.selectExpr("other_id AS row_id", "line_id AS col_id", "fitted", "residual")
 
+    def subtracted(self, pair: Pair) -> ColumnLayout:
+        n_given = len(self.given_codes)
+
+        def subtract(block: Block) -> Iterator[Block]:
+            code = CodeReader(block).values(pair.code)
+            return less_product(block._replace(extras=block.extras[:, :n_given]), code, pair.atom)
+
+        return ColumnLayout(self._blocks.stored(subtract), self._row_ids, self._given_starts, n_given)
+
     def close(self) -> None:
         self._blocks.release()
 
+    @property
+    def fits_one_task(self) -> bool:
+        return 0 < self.n_rows * self.n_cols <= TASK_VALUES.of(self.spark)
+
+    def before_last_step(self, start: Centered, settings: FitSettings, size: float) -> Centered:
+        """Take all other steps of a fit within one task, which saves two passes for each."""
+        n_rows, r, limit = self.n_rows, settings.kept(self.n_cols), settings.step_limit(self.n_cols)
+
+        def fit(block: Block) -> Arrays:
+            columns = np.vstack([dense for _, dense in block.dense_slices(n_rows)])
+            matrix = columns[np.argsort(block.ids)].T
+            return [fit_small(matrix, start.vector, r, settings.epsilon, limit, size).last_start]
+
+        return _centered(*self._blocks.in_one_task(fit))
+
     def _store_if_many(self, codes: Sequence[LongCode]) -> None:
         pending = [code for code in dict.fromkeys(codes) if code.slot is None]
         if len(pending) < CODES_BEFORE_STORING:
             return
 
-        def with_codes(block: Block) -> Block:
+        def with_codes(block: Block) -> Iterator[Block]:
             entries = CodeReader(block).side_by_side(pending)
-            return block._replace(extras=np.hstack([block.extras, entries]))
+            yield block._replace(extras=np.hstack([block.extras, entries]))
 
         outdated, self._blocks = self._blocks, self._blocks.stored(with_codes)
         outdated.release()

@@ -2,8 +2,8 @@
 
 Atoms and codes are columns of Parquet tables in the checkpoint folder, and a product is a join
 and a grouped sum. The cells are cached twice, partitioned and sorted by row and by column with
-hot keys salted, so a step shuffles vectors and partial sums but never the matrix. Only scalars
-and the last candidates of a selection are fetched.
+hot keys salted. The finished vectors of each axis are cached likewise, all in one array column.
+So a step shuffles its own vectors and partial sums, but neither the matrix nor earlier atoms.
 """
 
 from __future__ import annotations
@@ -11,33 +11,44 @@ from __future__ import annotations
 import math
 import weakref
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
 from itertools import count
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from sparseatoms.functions.arrays import double_array
+from sparseatoms.functions.arrays import array_literal, dot, double_array
 from sparseatoms.functions.numbers import double_literal
+from sparseatoms.learning.dense import gram_matrix
 from sparseatoms.learning.layout import Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.learning.starts import VectorSource, attach, count_vectors
 from sparseatoms.operators.generate import shared_positions
 from sparseatoms.operators.matrix import outer_products
-from sparseatoms.plans.joins import SaltedFacts
+from sparseatoms.plans.joins import SaltedFacts, lookup_join
+from sparseatoms.plans.limits import shuffle_partitions
 from sparseatoms.plans.lineage import pin_measured, scratch_folder
 from sparseatoms.plans.selection import KEEP_ALL, KEEP_NONE, Cutoff, select_largest
 from sparseatoms.sources.folders import ScratchFolder
 
 
+class Measures(NamedTuple):
+    """Of a written vector. `overlaps` are its dot products with the vectors finished by then."""
+
+    mean: float
+    variance: float
+    squares: float
+    overlaps: list[float]
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A written table with a row for every `idx` of one axis, and the names of its vectors."""
+    """A written table with `length` rows, one for every `idx` of an axis, and its vectors by name."""
 
     frame: DataFrame
-    vectors: list[str]
+    length: int = 0
+    vectors: dict[str, Measures] = field(default_factory=dict)
 
 
 class Term(NamedTuple):
@@ -45,10 +56,13 @@ class Term(NamedTuple):
 
     table: Table
     name: str
-    mean: float
+
+    @property
+    def measures(self) -> Measures:
+        return self.table.vectors[self.name]
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableVector:
     """A weighted sum of stored vectors."""
 
@@ -66,13 +80,16 @@ class TableVector:
         return [term.table for term in self.weights]
 
     @property
-    def sql(self) -> str:
-        differences = [f"({term.name} - {double_literal(term.mean)})" for term in self.weights]
-        return _weighted_sum(differences, self.weights.values())
+    def entry(self) -> str:
+        return " + ".join(
+            f"{double_literal(weight)} * ({term.name} - {double_literal(term.measures.mean)})"
+            for term, weight in self.weights.items()
+        )
 
 
-class TableCode(NamedTuple):
-    """The stored vector `name`, as far as its cutoff keeps it."""
+@dataclass(frozen=True, eq=False)
+class TableCode:
+    """The stored vector `name` as far as its cutoff keeps it, and NaN elsewhere."""
 
     table: Table
     name: str
@@ -84,20 +101,110 @@ class TableCode(NamedTuple):
         return [self.table]
 
     @property
-    def sql(self) -> str:
-        return self.entry(elsewhere=0.0)
-
-    def entry(self, elsewhere: float) -> str:
+    def entry(self) -> str:
         low, high, last = self.cutoff
         tied = f"{self.name} >= {double_literal(low)} AND idx <= {last}"
-        kept = f"{self.name} > {double_literal(high)} OR ({tied})"
-        return f"if({kept}, {self.name}, {double_literal(elsewhere)})"
+        return f"if({self.name} > {double_literal(high)} OR ({tied}), {self.name}, double('NaN'))"
 
 
 Stored = TableVector | TableCode
 
-# A table's `length`, and the `_mean`, `_variance` and `_squares` of each of its vectors.
-Measures = dict[str, Any]
+# A vector to multiply, and the removed pairs, each with the factor on the vector's axis first.
+Product = tuple[Stored, Sequence[tuple[Stored, Stored]]]
+
+
+class Workspace:
+    """Writes tables, and removes those that no handle refers to any more."""
+
+    def __init__(self, folder: ScratchFolder):
+        self._folder = folder
+        self._in_use: weakref.WeakValueDictionary[str, Table] = weakref.WeakValueDictionary()
+        self._numbers = count()
+
+    def save(
+        self, frame: DataFrame, vectors: Sequence[str], *carried: str, n_finished: int = 0
+    ) -> Table:
+        """Write and measure the SQL expressions `vectors`, beside `idx` and the `carried` columns."""
+        self._folder.remove_created(except_for=set(self._in_use))
+        named = {f"v{next(self._numbers)}": F.expr(sql) for sql in vectors}
+        aggregates = [
+            f"struct(coalesce(avg({name}), 0D), coalesce(var_pop({name}), 0D),"
+            f" coalesce(sum({name} * {name}), 0D), {_overlaps(name, n_finished)}) AS {name}"
+            for name in named
+        ]
+        observation, folder_name = Observation(), self._folder.create("table")
+        measured = frame.withColumns(named).observe(observation, F.count("*"), *map(F.expr, aggregates))
+        written, path = measured.select("idx", *carried, *named), self._folder.path_of(folder_name)
+        written.write.parquet(path)
+        length, *found = observation.get.values()
+        measures = {name: Measures(*each) for name, each in zip(named, found, strict=True)}
+        reread = frame.sparkSession.read.schema(written.schema).parquet(path)
+        self._in_use[folder_name] = table = Table(reread, length, measures)
+        return table
+
+
+class Axis:
+    """The rows or the columns: the cells by their `idx`, and the vectors that run over them."""
+
+    def __init__(self, cells: DataFrame, sources: Sequence[VectorSource], workspace: Workspace):
+        self.cells = SaltedFacts(cells, ["idx"]).keep_partitioned()
+        squares = cells.groupBy("idx").agg(F.expr("sum(value * value) AS sum_squares"))
+        attached = [f"extras[{k}]" for k in range(count_vectors(sources))]
+        self.attached = workspace.save(attach(squares, sources), attached, "sum_squares")
+        self.slots: dict[Stored, int] = {}
+        self._workspace, self._returned = workspace, set()
+        self._written, self._finished_sums = self.attached, np.zeros(0)
+        self.finished = _cached(self._written.frame.withColumn("finished", F.expr(double_array())))
+
+    def finish(self, vectors: Iterable[Stored]) -> None:
+        """Give each of the vectors a slot of the array `finished`, unless it has one."""
+        new = [vector for vector in dict.fromkeys(vectors) if vector not in self.slots]
+        if not new:
+            return
+        frame = self.entries(new, self.finished)
+        frame = frame.withColumn("finished", F.concat("finished", "entries"))
+        self.slots |= {vector: slot for slot, vector in enumerate(new, len(self.slots))}
+        self._written = self._workspace.save(
+            frame, ["1D"], "sum_squares", "finished", n_finished=len(self.slots)
+        )
+        [ones] = self._written.vectors.values()
+        self._finished_sums = np.array(ones.overlaps)
+        self.finished.frame.unpersist()
+        self.finished = _cached(self._written.frame)
+
+    def entries(self, vectors: Sequence[Stored], *also: Table) -> DataFrame:
+        """The vectors side by side as the array `entries`, with the columns of further tables."""
+        listed = (f"finished[{self.slots[v]}]" if v in self.slots else v.entry for v in vectors)
+        joined, *others = (each.frame for each in dict.fromkeys([*also, *self._tables_of(vectors)]))
+        for other in others:
+            joined = joined.join(other.drop("sum_squares").hint("merge"), "idx")
+        return joined.withColumn("entries", F.expr(double_array(listed)))
+
+    def overlaps(self, vector: Stored) -> np.ndarray:
+        """Its dot products with the finished vectors. An atom's were taken as it was written."""
+        if not self.slots:
+            return np.zeros(0)
+        terms = vector.weights if isinstance(vector, TableVector) else {}
+        if terms and all(len(term.measures.overlaps) == len(self.slots) for term in terms):
+            return sum(
+                weight * (term.measures.overlaps - term.measures.mean * self._finished_sums)
+                for term, weight in terms.items()
+            )
+        kept = self.entries([vector], self.finished).where("NOT isnan(entries[0])")
+        return np.array(kept.selectExpr(_overlaps("entries[0]", len(self.slots))).first()[0])
+
+    def table(self, vectors: Sequence[Stored]) -> DataFrame:
+        """The caller may read the result at any time, so the tables behind it are kept for good."""
+        self._returned.update([self._written, *self._tables_of(vectors)])
+        return self.entries(vectors, self.finished).select("idx", "sum_squares", "entries")
+
+    def release(self) -> None:
+        self.cells.release()
+        self.finished.frame.unpersist()
+
+    def _tables_of(self, vectors: Iterable[Stored]) -> list[Table]:
+        needed = ([self.finished] if vector in self.slots else vector.tables for vector in vectors)
+        return [table for tables in needed for table in tables]
 
 
 class JoinLayout(Layout):
@@ -105,30 +212,26 @@ class JoinLayout(Layout):
         self, cells: DataFrame, starts: Sequence[VectorSource], codes: Sequence[VectorSource]
     ):
         """`cells` has one finite record per cell."""
-        self.spark = cells.sparkSession
-        self._folder = ScratchFolder(self.spark, scratch_folder(self.spark, "vectors"))
-        self._in_use: weakref.WeakValueDictionary[str, Table] = weakref.WeakValueDictionary()
-        self._returned: set[Table] = set()
-        self._numbers = count()
-
+        self.spark, self._sources = cells.sparkSession, (starts, codes)
+        self._workspace = Workspace(ScratchFolder(self.spark, scratch_folder(self.spark, "vectors")))
         cells, found = pin_measured(cells, squares="coalesce(sum(value * value), 0D)")
         self._cells, self.sum_squares = cells, found["squares"]
-        self._by_row = _keyed(cells.selectExpr("row_id AS idx", "col_id AS other", "value"))
-        self._by_column = _keyed(cells.selectExpr("col_id AS idx", "row_id AS other", "value"))
-
-        self._rows, found = self._save_axis("row_id", starts)
-        self.n_rows, self.starts = found["length"], _centered(self._rows, found)
-        self._columns, found = self._save_axis("col_id", codes)
-        self.n_cols = found["length"]
-        self.empty_code = TableCode(self._columns, "0D", KEEP_NONE, 0.0)
+        by_row = cells.selectExpr("row_id AS idx", "col_id AS other", "value")
+        by_column = cells.selectExpr("col_id AS idx", "row_id AS other", "value")
+        self._rows = Axis(by_row, starts, self._workspace)
+        self._columns = Axis(by_column, codes, self._workspace)
+
+        rows, columns = self._rows.attached, self._columns.attached
+        self.n_rows, self.n_cols, self.starts = rows.length, columns.length, _centered(rows)
+        self.empty_code = TableCode(columns, "0D", KEEP_NONE, 0.0)
         self.given_codes = [
-            TableCode(self._columns, name, KEEP_ALL, math.sqrt(found[f"{name}_squares"]))
-            for name in self._columns.vectors
+            TableCode(columns, name, KEEP_ALL, math.sqrt(measures.squares))
+            for name, measures in columns.vectors.items()
         ]
 
     def encode(self, requests: Sequence[Encoding]) -> list[TableCode]:
         atoms = [(request.atom, request.removed) for request in requests]
-        table, _ = self._multiply(self._by_row, atoms, self._columns)
+        table = self._multiply(atoms, self._rows, self._columns)
         selections = select_largest(table.frame, [each.wanted for each in requests], self.n_cols)
         return [
             TableCode(table, name, *selection)
@@ -137,20 +240,23 @@ class JoinLayout(Layout):
 
     def expand(self, requests: Sequence[Expansion]) -> list[Centered]:
         transposed = [(code, [(z, u) for u, z in removed]) for code, removed in requests]
-        return _centered(*self._multiply(self._by_column, transposed, self._rows))
+        return _centered(self._multiply(transposed, self._columns, self._rows))
 
     def gram(self, vectors: Sequence[TableVector]) -> np.ndarray:
-        upper = np.triu_indices(len(vectors))
-        gram = np.zeros((len(vectors), len(vectors)))
-        pairs = [(vectors[i], vectors[j]) for i, j in zip(*upper, strict=True)]
-        gram[upper] = gram.T[upper] = _dot_products(pairs)
-        return gram
+        return gram_matrix(self._rows.entries(vectors), len(vectors))
 
     def row_table(self, vectors: Sequence[TableVector]) -> DataFrame:
-        return self._axis_table(self._rows, vectors, [vector.sql for vector in vectors])
+        return self._rows.table(vectors)
 
     def column_table(self, codes: Sequence[TableCode]) -> DataFrame:
-        return self._axis_table(self._columns, codes, [code.entry(math.nan) for code in codes])
+        return self._columns.table(codes)
+
+    def stored_cells(self, pairs: Sequence[Pair]) -> DataFrame:
+        atoms = self.row_table([pair.atom for pair in pairs])
+        atoms = atoms.selectExpr("idx AS row_id", "entries AS atoms")
+        codes = self.column_table([pair.code for pair in pairs])
+        codes = codes.selectExpr("idx AS col_id", "transform(entries, x -> nanvl(x, 0D)) AS codes")
+        return lookup_join(lookup_join(self._cells, codes, ["col_id"]), atoms, ["row_id"])
 
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         rows = self.row_table([pair.atom for pair in pairs])
@@ -168,105 +274,53 @@ class JoinLayout(Layout):
             .agg(F.expr("sum(fitted) AS fitted"), F.expr("sum(value) - sum(fitted) AS residual"))
         )
 
+    def subtracted(self, pair: Pair) -> JoinLayout:
+        residual = self.cell_table([pair]).selectExpr("row_id", "col_id", "residual AS value")
+        return JoinLayout(residual, *self._sources)
+
     def close(self) -> None:
-        self._by_row.release()
-        self._by_column.release()
-
-    def _multiply(
-        self,
-        cells: SaltedFacts,
-        requests: Sequence[tuple[Stored, Sequence[tuple[Stored, Stored]]]],
-        target: Table,
-    ) -> tuple[Table, Measures]:
-        """Multiply each vector with S less its pairs, which gives a vector on the `target` axis.
-
-        In a pair, the factor on the vector's own axis comes first.
-        """
-        vectors = [vector for vector, _ in requests]
-        weights = _joined(_tables_of(vectors)).selectExpr(
-            "idx", *(f"{vector.sql} AS weight_{k}" for k, vector in enumerate(vectors))
+        self._rows.release()
+        self._columns.release()
+
+    def _multiply(self, requests: Sequence[Product], near: Axis, far: Axis) -> Table:
+        """Multiply vectors on the `near` axis with S less their pairs, giving vectors on the other."""
+        near.finish(factor for _, pairs in requests for factor, _ in pairs)
+        far.finish(factor for _, pairs in requests for _, factor in pairs)
+        slots = range(len(requests))
+        weights = near.entries([vector for vector, _ in requests]).selectExpr(
+            "idx", *(f"nanvl(entries[{k}], 0D) AS weight_{k}" for k in slots)
         )
-        sums = [F.expr(f"sum(value * weight_{k}) AS product_{k}") for k in range(len(vectors))]
-        in_use = " OR ".join(f"weight_{k} != 0" for k in range(len(vectors)))
-        products = cells.join(weights.where(in_use)).groupBy(F.col("other").alias("idx")).agg(*sums)
+        terms = near.cells.join(weights.where(" OR ".join(f"weight_{k} != 0" for k in slots)))
+        sums = [F.expr(f"sum(value * weight_{k}) AS product_{k}") for k in slots]
+        products = terms.groupBy(F.col("other").alias("idx")).agg(*sums)
 
-        near = [(vector, factor) for vector, pairs in requests for factor, _ in pairs]
-        overlaps = iter(_dot_products(near))
         results = []
-        for k, (_, pairs) in enumerate(requests):
-            removed = _weighted_sum([far.sql for _, far in pairs], [next(overlaps) for _ in pairs])
-            results.append(f"coalesce(product_{k}, 0D) - {removed}")
-        factors = _joined(_tables_of(far for _, pairs in requests for _, far in pairs) or [target])
-        return self._save(factors.join(products, "idx", "left"), results)
-
-    def _save(
-        self, frame: DataFrame, vectors: Sequence[str], *carried: str
-    ) -> tuple[Table, Measures]:
-        """Write and measure vectors, and remove the tables that no handle refers to any more."""
-        self._folder.remove_created(except_for=set(self._in_use))
-        named = {f"v{next(self._numbers)}": sql for sql in vectors}
-        columns = (f"{sql} AS {name}" for name, sql in named.items())
-        frame = frame.selectExpr("idx", *carried, *columns)
-        measures = ["count(*) AS length"]
-        for name in named:
-            measures += [
-                f"coalesce(avg({name}), 0D) AS {name}_mean",
-                f"coalesce(var_pop({name}), 0D) AS {name}_variance",
-                f"coalesce(sum({name} * {name}), 0D) AS {name}_squares",
-            ]
-        observation, folder_name = Observation(), self._folder.create("table")
-        path = self._folder.path_of(folder_name)
-        frame.observe(observation, *map(F.expr, measures)).write.parquet(path)
-        table = Table(self.spark.read.schema(frame.schema).parquet(path), list(named))
-        self._in_use[folder_name] = table
-        return table, observation.get
-
-    def _save_axis(self, key: str, sources: Sequence[VectorSource]) -> tuple[Table, Measures]:
-        squares = F.expr("sum(value * value) AS sum_squares")
-        axis = attach(self._cells.groupBy(F.col(key).alias("idx")).agg(squares), sources)
-        attached = [f"extras[{k}]" for k in range(count_vectors(sources))]
-        return self._save(axis, attached, "sum_squares")
-
-    def _axis_table(self, axis: Table, vectors: Sequence[Stored], entries: list[str]) -> DataFrame:
-        """The caller may read the result at any time, so the tables behind it are kept for good."""
-        tables = [axis, *_tables_of(vectors)]
-        self._returned.update(tables)
-        listed = f"{double_array(entries)} AS entries"
-        return _joined(tables).selectExpr("idx", "sum_squares", listed)
-
-
-def _keyed(cells: DataFrame) -> SaltedFacts:
-    return SaltedFacts(cells, ["idx"]).keep_partitioned()
-
-
-def _tables_of(vectors: Iterable[Stored]) -> list[Table]:
-    return [table for vector in vectors for table in vector.tables]
-
-
-def _joined(tables: Iterable[Table]) -> DataFrame:
-    frames = (table.frame for table in dict.fromkeys(tables))
-    return reduce(lambda left, right: left.join(right, "idx"), frames)
-
-
-def _dot_products(pairs: Sequence[tuple[Stored, Stored]]) -> list[float]:
-    if not pairs:
-        return []
-    vectors = [vector for pair in pairs for vector in pair]
-    names = {sql: f"x{k}" for k, sql in enumerate(dict.fromkeys(vector.sql for vector in vectors))}
-    named = (f"{sql} AS {name}" for sql, name in names.items())
-    frame = _joined(_tables_of(vectors)).selectExpr(*named)
-    sums = (f"coalesce(sum({names[a.sql]} * {names[b.sql]}), 0D)" for a, b in pairs)
-    return frame.selectExpr(double_array(sums)).first()[0]
-
-
-def _centered(table: Table, found: Measures) -> list[Centered]:
-    vectors = []
-    for name in table.vectors:
-        mean, norm = found[f"{name}_mean"], math.sqrt(found["length"] * found[f"{name}_variance"])
-        vectors.append(Centered(TableVector({Term(table, name, mean): 1.0}), mean, norm))
-    return vectors
-
-
-def _weighted_sum(vectors: Iterable[str], weights: Iterable[float]) -> str:
-    terms = [f"{double_literal(w)} * {sql}" for sql, w in zip(vectors, weights, strict=True)]
-    return f"({' + '.join(terms) or '0D'})"
+        for k, (vector, pairs) in enumerate(requests):
+            results.append(f"coalesce(product_{k}, 0D)")
+            if pairs:
+                overlaps, factors = near.overlaps(vector), np.zeros(len(far.slots))
+                for own, other in pairs:
+                    factors[far.slots[other]] += overlaps[near.slots[own]]
+                finished = "transform(finished, entry -> nanvl(entry, 0D))"
+                results[k] += f" - {dot(finished, array_literal(factors.tolist(), 'double'))}"
+        joined = far.finished.frame.join(products.hint("merge"), "idx", "left")
+        return self._workspace.save(joined, results, n_finished=len(far.slots))
+
+
+def _cached(frame: DataFrame) -> Table:
+    """Partitioned and sorted as a join on `idx` needs it."""
+    frame = frame.select("idx", "sum_squares", "finished")
+    spread = frame.repartition(shuffle_partitions(frame.sparkSession), "idx")
+    return Table(spread.sortWithinPartitions("idx").persist())
+
+
+def _overlaps(vector: str, n_finished: int) -> str:
+    sums = (f"coalesce(sum({vector} * nanvl(finished[{k}], 0D)), 0D)" for k in range(n_finished))
+    return double_array(sums)
+
+
+def _centered(table: Table) -> list[Centered]:
+    return [
+        Centered(TableVector({Term(table, name): 1.0}), mean, math.sqrt(table.length * variance))
+        for name, (mean, variance, *_) in table.vectors.items()
+    ]

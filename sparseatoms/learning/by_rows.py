@@ -21,12 +21,15 @@ from pyspark.sql import DataFrame
 
 from sparseatoms.learning.dense import (
     SPLIT_SCHEMA,
+    STORED_SCHEMA,
     axis_records,
     dot,
     largest,
+    less_product,
     split_block,
     split_cells,
     stack,
+    stored_records,
 )
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.plans.arrow import matrix_to_lists, model_table
@@ -164,6 +167,16 @@ class RowLayout(Layout):
         records = axis_records(self._col_ids, self._column_squares, entries.T)
         return model_table(self.spark, records)
 
+    def stored_cells(self, pairs: Sequence[Pair]) -> DataFrame:
+        blocks, evaluate = self._scan([pair.atom[WEIGHTS] for pair in pairs])
+        codes, col_ids = self._stacked([pair.code for pair in pairs]), self._col_ids
+
+        def emit(block: Block) -> Iterator[pa.RecordBatch]:
+            return stored_records(block, evaluate(block), codes, col_ids)
+
+        cells = blocks.transform(emit, STORED_SCHEMA)
+        return cells.toDF("row_id", "col_id", "value", "atoms", "codes")
+
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         blocks, evaluate = self._scan([pair.atom[WEIGHTS] for pair in pairs])
         codes, col_ids = self._stacked([pair.code for pair in pairs]), self._col_ids
@@ -183,6 +196,13 @@ class RowLayout(Layout):
 
         return blocks.transform(emit, "row_id bigint, vals array<double>")
 
+    def subtracted(self, pair: Pair) -> RowLayout:
+        (_, evaluate), code = self._scan([pair.atom[WEIGHTS]]), pair.code.values
+        blocks = self._blocks.stored(lambda block: less_product(block, evaluate(block)[0], code))
+        narrow = len(self._triangle) == len(self._means)
+        summary = summarize(blocks, self.n_cols, self._n_starts, narrow)
+        return RowLayout(blocks, self._col_ids, summary, [z.values for z in self.given_codes])
+
     def close(self) -> None:
         self._blocks.release()
 
@@ -216,7 +236,7 @@ class RowLayout(Layout):
 
         def evaluate(block: Block) -> np.ndarray:
             from_columns = stack([block.times(row) for row in on_columns], len(block.ids))
-            return from_columns + on_starts @ block.extras.T - offsets[:, None]
+            return from_columns + on_starts @ block.extras.T[: on_starts.shape[1]] - offsets[:, None]
 
         return blocks, evaluate
 

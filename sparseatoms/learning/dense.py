@@ -8,18 +8,26 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
+from sparseatoms.functions.arrays import double_array
 from sparseatoms.learning.settings import CONVERGED, DEGENERATE, MAX_ITER, ROUNDING
 from sparseatoms.plans.arrow import matrix_to_lists
-from sparseatoms.plans.blocks import Block
+from sparseatoms.plans.blocks import DENSE_CELLS, Block, Blocks
 from sparseatoms.plans.selection import Wanted, cutoff_of
 
 SPLIT_SCHEMA = "line_id bigint, other_id bigint, fitted double, residual double"
+STORED_SCHEMA = (
+    "line_id bigint, other_id bigint, value double, of_line array<double>, of_other array<double>"
+)
 
 
 class SmallFit(NamedTuple):
+    """`last_start` is the vector from which the last step was taken."""
+
     atom: np.ndarray
     code: np.ndarray
+    last_start: np.ndarray
     steps: int
     delta: float | None
     status: str
@@ -36,7 +44,7 @@ def fit_small(
 ) -> SmallFit:
     """Fit one atom to a matrix that a task holds whole. `size` is its norm before any deflation."""
     wanted, noise = Wanted(r, size / math.sqrt(matrix.shape[1])), ROUNDING * size
-    atom, steps, delta = _unit(start), 0, None
+    previous, atom, steps, delta = start, _unit(start), 0, None
     while atom is not None:
         scores = atom @ matrix
         code = np.where(largest(scores, wanted), scores, 0.0)
@@ -45,9 +53,9 @@ def fit_small(
             steps, delta = steps + 1, _norm(atom - previous)
             if delta <= epsilon or steps == max_steps:
                 status = CONVERGED if delta <= epsilon else MAX_ITER
-                return SmallFit(atom, code, steps, delta, status)
+                return SmallFit(atom, code, previous, steps, delta, status)
     n_rows, n_cols = matrix.shape
-    return SmallFit(np.zeros(n_rows), np.zeros(n_cols), steps, delta, DEGENERATE)
+    return SmallFit(np.zeros(n_rows), np.zeros(n_cols), previous, steps, delta, DEGENERATE)
 
 
 def split_block(
@@ -78,6 +86,44 @@ def split_cells(
         )
 
 
+def stored_records(
+    block: Block, line_factors: np.ndarray, other_factors: np.ndarray, other_ids: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A record per stored cell, with the entries that both factors have for it."""
+    lines = np.repeat(np.arange(len(block.ids)), block.sizes)
+    step = max(DENSE_CELLS // len(line_factors), 1)
+    for first in range(0, len(lines), step):
+        line, other, value = (a[first : first + step] for a in (lines, block.positions, block.values))
+        yield pa.record_batch(
+            {
+                "line_id": block.ids[line],
+                "other_id": other_ids[other],
+                "value": value,
+                "of_line": matrix_to_lists(line_factors.T[line]),
+                "of_other": matrix_to_lists(other_factors.T[other]),
+            }
+        )
+
+
+def less_product(block: Block, of_lines: np.ndarray, of_others: np.ndarray) -> Iterator[Block]:
+    """The block minus the outer product of two vectors, as dense blocks."""
+    for lines, dense in block.dense_slices(len(of_others)):
+        dense -= np.outer(of_lines[lines], of_others)
+        yield Block.of_matrix(block.ids[lines], dense, block.extras[lines])
+
+
+def gram_matrix(table: DataFrame, n_vectors: int, entries: str = "entries") -> np.ndarray:
+    """The dot products of all the vectors that a table has side by side in an array."""
+    lines = table.selectExpr("idx", f"{entries} AS vals", f"{double_array()} AS extras")
+
+    def measure(block: Block) -> list[np.ndarray]:
+        vectors = block.values.reshape(-1, n_vectors)
+        return [vectors.T @ vectors]
+
+    zero = [np.zeros((n_vectors, n_vectors))]
+    return Blocks.of_dense(lines, n_vectors).aggregate(zero, measure)[0]
+
+
 def axis_records(ids: np.ndarray, squares: np.ndarray, entries: np.ndarray) -> pa.RecordBatch:
     """Records of a row table or a column table. `entries` has a row per id."""
     return pa.record_batch(

@@ -1,48 +1,31 @@
-"""Reports on a dictionary: what it explains, where it fails, and how its atoms relate.
-
-Errors cover all cells, absent ones too, but none of the reports makes a sparse matrix dense.
-"""
+"""Reports on atoms and codes: how they relate to each other, to known signals and to a matrix."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from itertools import combinations, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from sparseatoms.functions.arrays import array_literal, dot, double_array
+from sparseatoms.functions.arrays import array_literal, double_array
+from sparseatoms.learning.dense import gram_matrix
 from sparseatoms.learning.dictionary import Dictionary
-from sparseatoms.learning.fit import atoms_in_turn, scale_of
-from sparseatoms.learning.layout import Code, Encoding, Expansion, Layout
+from sparseatoms.learning.layout import Centered, Code, Expansion, Layout
 from sparseatoms.learning.prepare import prepare_matrix
-from sparseatoms.learning.settings import FitSettings
-from sparseatoms.learning.starts import GivenVectors, HashedStarts
+from sparseatoms.learning.settings import ROUNDING
+from sparseatoms.learning.starts import GivenVectors, vector_pages
+from sparseatoms.operators.vectors import sum_by_key
 from sparseatoms.plans.arrow import report_table
-from sparseatoms.plans.blocks import Arrays, Block, Blocks
+from sparseatoms.plans.joins import lookup_join
+from sparseatoms.sources.tables import gather_pages
 
 # A code uses a column if its entry there is larger than this.
 NEGLIGIBLE_WEIGHT = 1e-9
 
-
-def row_errors(learned: Dictionary) -> DataFrame:
-    """Each `row_id` with its sums of squares before and after, `input_ss` and `residual_ss`."""
-    matrix = learned.matrix
-    atoms, codes = zip(*learned.pairs, strict=True)
-    images, means, _ = zip(*matrix.expand([Expansion(code) for code in codes]), strict=True)
-    overlaps, _ = _code_products(matrix, codes, 0.0)
-    return _errors(matrix.row_table([*atoms, *images]), "row_id", means, overlaps)
-
-
-def column_errors(learned: Dictionary) -> DataFrame:
-    """Each `col_id` with its sums of squares before and after, `input_ss` and `residual_ss`."""
-    matrix = learned.matrix
-    atoms, codes = zip(*learned.pairs, strict=True)
-    requests = [Encoding(atom, matrix.n_cols) for atom in atoms]
-    projections = matrix.encode(requests) if matrix.n_cols else codes
-    columns = matrix.column_table([*codes, *projections])
-    return _errors(columns, "col_id", [0.0] * len(atoms), matrix.gram(atoms))
+AUDIT_SCHEMA = "atom_mean double, atom_norm double, n_nonzero bigint, residual_ss double"
 
 
 def dominant_atoms(learned: Dictionary) -> DataFrame:
@@ -61,92 +44,92 @@ def compare_atoms(learned: Dictionary) -> DataFrame:
     """For every two atoms, their dot product `similarity` and the `n_shared` columns in use."""
     atoms, codes = zip(*learned.pairs, strict=True)
     similarity = learned.matrix.gram(atoms)
-    _, n_shared = _code_products(learned.matrix, codes, NEGLIGIBLE_WEIGHT)
+    n_shared = _shared_columns(learned.matrix, codes, NEGLIGIBLE_WEIGHT)
     pairs = combinations(range(len(atoms)), 2)
     rows = [(*pair, similarity[pair], n_shared[pair]) for pair in pairs]
     schema = "atom_a int, atom_b int, similarity double, n_shared bigint"
     return report_table(learned.matrix.spark, rows, schema)
 
 
-def correlate_with_signals(
-    matrix: DataFrame, signals: GivenVectors, n_atoms: int, settings: FitSettings, seed: int
-) -> DataFrame:
-    """Pearson's `correlation` of each learned atom with each signal; null if one is constant."""
-    with prepare_matrix(matrix, [HashedStarts(seed, range(n_atoms)), signals]) as prepared:
-        starts, known = prepared.starts[:n_atoms], prepared.starts[n_atoms:]
-        fits = list(atoms_in_turn(prepared, settings, starts))
-        products = prepared.gram([fit.atom for fit in fits] + [signal.vector for signal in known])
-    rows = []
-    for (atom, signal), product in np.ndenumerate(products[:n_atoms, n_atoms:]):
-        norms = fits[atom].atom_norm * (scale_of(prepared, known[signal]) or 0.0)
-        rows.append((atom, signals.names[signal], product / norms if norms else None))
-    return report_table(prepared.spark, rows, f"atom int, {signals.by} bigint, correlation double")
+def correlate_with_signals(learned: Dictionary, signals: DataFrame, by: str) -> DataFrame:
+    """Pearson's `correlation` of each atom with each of `signals` (`by`, `idx`, `value`).
+
+    A signal is 0 on rows where it has no entry. The correlation is null if either is constant.
+    """
+    n_rows, norms = learned.matrix.n_rows, [fit.atom_norm for fit in learned.fits]
+    atoms = learned.matrix.row_table([fit.atom for fit in learned.fits])
+    entries = lookup_join(sum_by_key(signals, [by, "idx"]), atoms, ["idx"], "left")
+    products = double_array(f"sum(value * entries[{k}])" for k in range(len(norms)))
+    moments = (
+        entries.withColumn("value", F.expr("if(entries IS NULL, NULL, value)"))
+        .groupBy(by)
+        .agg(
+            F.expr("count(value) AS n"),
+            F.expr("avg(value) AS mean"),
+            F.expr("var_pop(value) AS variance"),
+            F.expr(f"{products} AS products"),
+        )
+    )
+    spread = f"sqrt(n * (variance + mean * mean * ({n_rows} - n) / {max(n_rows, 1)}))"
+    varies = f"{spread} > {ROUNDING}D * sqrt(n * (variance + mean * mean))"
+    correlation = f"try_divide(product, {spread} * {array_literal(norms, 'double')}[atom])"
+    return moments.selectExpr("*", "posexplode(products) AS (atom, product)").selectExpr(
+        "atom", by, f"if({varies}, {correlation}, NULL) AS correlation"
+    )
 
 
 def audit_factors(matrix: DataFrame, atoms: DataFrame, codes: DataFrame, by: str) -> DataFrame:
-    """Check atoms and codes that were made elsewhere, paired by the column `by`.
+    """Check any number of atoms and codes that were made elsewhere, paired by the column `by`.
 
     Gives each atom's mean and norm, its code's `n_nonzero` entries, and the `residual_ss` left
     over all cells once it and those before it are subtracted. A missing atom or code is zero.
+    That is ‖S‖² - 2·Σ u·Sz + ΣΣ (u·u')(z·z'), whose last sum is taken two pages at a time.
     """
     either = atoms.select(by, "value").union(codes.select(by, "value"))
-    names = GivenVectors.all_of(either, by).names
-    given_atoms, given_codes = GivenVectors(atoms, by, names), GivenVectors(codes, by, names)
-    rows = []
-    if names:
-        with prepare_matrix(matrix, [given_atoms], [given_codes]) as prepared:
-            rows = [(name, *found) for name, found in zip(names, _audit(prepared), strict=True)]
-    measures = "atom_mean double, atom_norm double, n_nonzero bigint, residual_ss double"
-    return report_table(matrix.sparkSession, rows, f"{by} bigint, {measures}")
-
 
-def _errors(axis: DataFrame, key: str, means: Sequence[float], overlaps: np.ndarray) -> DataFrame:
-    """A line s with weights w on the factors F of the other axis leaves s·s - 2·w·Fs + wᵀFFᵀw.
-
-    Its `entries` are w, followed by Fs less its `means`. `overlaps` is FFᵀ.
-    """
-    n_atoms = len(means)
-    lines = axis.selectExpr(
-        f"idx AS {key}",
-        "sum_squares AS input_ss",
-        f"transform(slice(entries, 1, {n_atoms}), entry -> nanvl(entry, 0D)) AS weights",
-        f"slice(entries, {n_atoms + 1}, {n_atoms}) AS projections",
-    )
-    gain = f"{dot('weights', 'projections')} + {dot('weights', array_literal(means, 'double'))}"
-    factors = array_literal(overlaps.tolist(), "array<double>")
-    fitted_ss = dot("weights", f"transform({factors}, overlap -> {dot('overlap', 'weights')})")
-    residual_ss = f"greatest(input_ss - 2 * ({gain}) + {fitted_ss}, 0D)"
-    return lines.selectExpr(key, "input_ss", f"{residual_ss} AS residual_ss")
+    def prepared_with(names: Sequence[int]) -> Layout:
+        starts, given = ([GivenVectors(side, by, names)] for side in (atoms, codes))
+        return prepare_matrix(matrix, starts, given)
+
+    def audit(names: Sequence[int], n_earlier_pages: int, left_ss: float | None) -> list[tuple]:
+        size = len(names)
+        with prepared_with(names) as prepared:
+            images = prepared.expand([Expansion(code) for code in prepared.given_codes])
+            products = _raw_products(prepared, prepared.starts + images)
+            overlaps = products[:size, :size] * _code_products(prepared)
+            n_nonzero = _shared_columns(prepared, prepared.given_codes, 0.0).diagonal()
+        changes = 2 * (np.tril(overlaps).sum(axis=1) - products.diagonal(size)) - overlaps.diagonal()
+        for earlier in islice(vector_pages(either, by), n_earlier_pages):
+            with prepared_with([*names, *earlier.names]) as both:
+                overlaps = _raw_products(both, both.starts) * _code_products(both)
+            changes += 2 * overlaps[:size, size:].sum(axis=1)
+        left = (prepared.sum_squares if left_ss is None else left_ss) + changes.cumsum()
+        return [
+            (name, start.mean, math.sqrt(products[k, k]), n_nonzero[k], max(left[k], 0.0))
+            for k, (name, start) in enumerate(zip(names, prepared.starts, strict=True))
+        ]
+
+    def pages() -> Iterator[dict[str, DataFrame]]:
+        rows = []
+        for number, page in enumerate(vector_pages(either, by)):
+            rows = audit(page.names, number, rows[-1][-1] if rows else None) if page.names else []
+            yield {"audit": report_table(matrix.sparkSession, rows, f"{by} bigint, {AUDIT_SCHEMA}")}
+
+    return gather_pages(pages())["audit"]
+
+
+def _raw_products(matrix: Layout, centered: Sequence[Centered]) -> np.ndarray:
+    """The dot products of the vectors as they were before centring."""
+    vectors, means, _ = zip(*centered, strict=True)
+    return matrix.gram(vectors) + matrix.n_rows * np.outer(means, means)
 
 
-def _audit(matrix: Layout) -> list[tuple[float, float, int, float]]:
-    """Uses ‖S - Σ u·zᵀ‖² = ‖S‖² - 2·Σ u·Sz + ΣΣ (u·u')(z·z')."""
-    n_atoms = len(matrix.starts)
-    centered = matrix.starts + matrix.expand([Expansion(code) for code in matrix.given_codes])
-    vectors, means, _ = zip(*centered, strict=True)
-    products = matrix.gram(vectors) + matrix.n_rows * np.outer(means, means)
-    code_products, n_shared = _code_products(matrix, matrix.given_codes, 0.0)
-    changes = products[:n_atoms, :n_atoms] * code_products - 2 * np.diag(products.diagonal(n_atoms))
-    residual_ss = matrix.sum_squares + changes.cumsum(axis=0).cumsum(axis=1).diagonal()
-    return [
-        (means[k], math.sqrt(products[k, k]), n_shared[k, k], max(residual_ss[k], 0.0))
-        for k in range(n_atoms)
-    ]
-
-
-def _code_products(matrix: Layout, codes: Sequence[Code], negligible: float) -> Arrays:
-    """For every two codes, their dot product and the columns where neither is negligible."""
-    n_codes = len(codes)
-    lines = matrix.column_table(codes).selectExpr(
-        "idx",
-        "transform(entries, entry -> nanvl(entry, 0D)) AS vals",
-        f"{double_array()} AS extras",
-    )
+def _code_products(matrix: Layout) -> np.ndarray:
+    codes, values = matrix.given_codes, "transform(entries, entry -> nanvl(entry, 0D))"
+    return gram_matrix(matrix.column_table(codes), len(codes), values)
 
-    def measure(block: Block) -> Arrays:
-        weights = block.values.reshape(-1, n_codes)
-        used = (np.abs(weights) > negligible).astype(float)
-        return [weights.T @ weights, (used.T @ used).astype(np.int64)]
 
-    zero = [np.zeros((n_codes, n_codes)), np.zeros((n_codes, n_codes), np.int64)]
-    return Blocks.of_dense(lines, n_codes).aggregate(zero, measure)
+def _shared_columns(matrix: Layout, codes: Sequence[Code], negligible: float) -> np.ndarray:
+    """For every two codes, the number of columns where neither is negligible."""
+    used = f"transform(entries, entry -> double(abs(nanvl(entry, 0D)) > {negligible}D))"
+    return gram_matrix(matrix.column_table(codes), len(codes), used).astype(np.int64)

@@ -59,12 +59,13 @@ class Dictionary:
         name_type = "int" if self.names is None else "bigint"
         return report_table(self.matrix.spark, rows, f"atom {name_type}, {OUTCOME_SCHEMA}")
 
+    def tables(self) -> dict[str, DataFrame]:
+        return {"atoms": self.atoms(), "codes": self.codes(), "summary": self.summary().coalesce(1)}
+
     def save(self, path: str, with_residual: bool = False) -> dict[str, DataFrame]:
         """Write the tables `atoms`, `codes`, `summary` and perhaps `residual` under `path`."""
-        tables = {"atoms": self.atoms(), "codes": self.codes()}
-        if with_residual:
-            tables["residual"] = self.residual()
-        return save_tables(path, **tables, summary=self.summary().coalesce(1))
+        residual = {"residual": self.residual()} if with_residual else {}
+        return save_tables(path, **self.tables(), **residual)
 
     def _by_atom(self, table: DataFrame) -> DataFrame:
         name = "atom" if self.names is None else f"{array_literal(self.names, 'bigint')}[atom]"

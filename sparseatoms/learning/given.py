@@ -1,34 +1,50 @@
-"""Working from atoms that a user brings: refining them, or removing them as they are."""
+"""Working from atoms that a user brings, however many: refining them, or removing them."""
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from sparseatoms.learning.dictionary import Dictionary
-from sparseatoms.learning.fit import begin_fit, finish_fits, refit_codes
+from sparseatoms.learning.fit import Residual, begin_fit, finish_fits, refit_codes
 from sparseatoms.learning.prepare import prepare_matrix
-from sparseatoms.learning.settings import GIVEN, RUNNING, FitSettings
-from sparseatoms.learning.starts import GivenVectors
+from sparseatoms.learning.settings import FitSettings
+from sparseatoms.learning.starts import GivenVectors, vector_pages
+from sparseatoms.plans.lineage import pin
+from sparseatoms.sources.tables import gather_pages
+
+
+def refine_atoms(
+    matrix: DataFrame, guesses: DataFrame, by: str, settings: FitSettings
+) -> dict[str, DataFrame]:
+    """Fit an atom to the matrix from each vector of `guesses` (`by`, `idx`, `value`).
+
+    Returns the `atoms`, `codes` and `summary` of a `Dictionary`, with the guesses' names as `atom`.
+    The fits of a page of guesses share their passes.
+    """
 
+    def refine(page: GivenVectors) -> dict[str, DataFrame]:
+        with prepare_matrix(matrix, [page]) as prepared:
+            fits = [begin_fit(prepared, settings, start) for start in prepared.starts]
+            return Dictionary(prepared, finish_fits(prepared, fits), page.names).tables()
 
-def refine_atoms(matrix: DataFrame, guesses: GivenVectors, settings: FitSettings) -> Dictionary:
-    """Fit one atom from each guess, all to the same matrix and in the same passes."""
-    with prepare_matrix(matrix, [guesses]) as prepared:
-        fits = [begin_fit(prepared, settings, start) for start in prepared.starts]
-        return Dictionary(prepared, finish_fits(prepared, fits), guesses.names)
+    return gather_pages(map(refine, vector_pages(guesses, by)))
 
 
-def remove_signals(matrix: DataFrame, signals: GivenVectors, settings: FitSettings) -> Dictionary:
-    """Take the normalized signals as atoms, each encoded against what the earlier ones left.
+def remove_signals(
+    matrix: DataFrame, signals: DataFrame, by: str, settings: FitSettings
+) -> DataFrame:
+    """The dense cells of the matrix without `signals` (`by`, `idx`, `value`).
 
-    The result's `residual` is the matrix without the signals. A constant signal removes nothing.
+    In the order of their names, each is normalized, encoded against what the earlier ones left,
+    and subtracted. A constant signal removes nothing.
     """
-    with prepare_matrix(matrix, [signals]) as prepared:
-        fits, target = [], None
-        for start in prepared.starts:
-            (fit,) = refit_codes(prepared, [begin_fit(prepared, settings, start, target)])
-            fits.append(replace(fit, status=GIVEN) if fit.status == RUNNING else fit)
-            target = fit.residual
-        return Dictionary(prepared, fits, signals.names)
+    original_ss = None
+    for number, page in enumerate(vector_pages(signals, by)):
+        with prepare_matrix(pin(matrix) if number else matrix, [page]) as prepared:
+            original_ss = original_ss or prepared.sum_squares
+            fits, target = [], Residual((), prepared.sum_squares, original_ss)
+            for start in prepared.starts:
+                fits += refit_codes(prepared, [begin_fit(prepared, settings, start, target)])
+                target = fits[-1].residual
+            matrix = Dictionary(prepared, fits).residual()
+    return matrix

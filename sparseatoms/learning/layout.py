@@ -108,6 +108,10 @@ class Layout(ABC):
         An entry is NaN where its code does not keep the column.
         """
 
+    @abstractmethod
+    def stored_cells(self, pairs: Sequence[Pair]) -> DataFrame:
+        """`row_id`, `col_id` and `value` of the cells of S, with the pairs' `atoms` and `codes`."""
+
     @abstractmethod
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         """For each `row_id` and `col_id`, the `fitted` sum of the pairs and the `residual`."""
@@ -117,6 +121,10 @@ class Layout(ABC):
         cells = self.cell_table(pairs).selectExpr("row_id", "col_id AS idx", "residual AS value")
         return assemble_dense(cells, ["row_id"])
 
+    @abstractmethod
+    def subtracted(self, pair: Pair) -> Layout:
+        """The dense matrix S - u·zᵀ in a layout of its own, with the same attached vectors."""
+
     @abstractmethod
     def close(self) -> None: ...
 

@@ -73,13 +73,18 @@ def prepare_for_joins(records: DataFrame, starts: Sources = (), codes: Sources =
 
 
 def prepare_rows(
-    rows: DataFrame, starts: Sources = (), codes: Sources = (), n_cols: int | None = None
+    rows: DataFrame,
+    starts: Sources = (),
+    codes: Sources = (),
+    n_cols: int | None = None,
+    few_products: bool = False,
 ) -> Layout:
     """Prepare the matrix of unique `row_id` and `vals`. Only a very wide one is shuffled.
 
     Give `n_cols` if every row is known to have that many finite numbers. Otherwise rows may be
     ragged, and elements that are not finite are absent cells. A narrow matrix is not copied:
-    it is read once now, and once for each table of results.
+    it is read once now, and once for each table of results. For `few_products`, neither a summary
+    nor a copy pays, and each of them reads the rows.
     """
     spark = rows.sparkSession
     rows = rows.selectExpr("bigint(row_id) AS row_id", "CAST(vals AS ARRAY<DOUBLE>) AS vals")
@@ -100,6 +105,9 @@ def prepare_rows(
         blocks = Blocks.of_sparse(attach(_finite_elements(lines), starts), columns.ids)
     else:
         blocks = Blocks.of_dense(attach(lines, starts), n_cols)
+    if few_products:
+        sums = summarize(blocks, len(columns.ids), count_vectors(starts), narrow=False)
+        return RowLayout(blocks, columns.ids, sums, columns.vectors)
     narrow = _is_narrow(spark, starts, columns)
     return _row_layout(blocks if narrow else blocks.stored(), starts, columns)
 

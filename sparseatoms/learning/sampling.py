@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from sparseatoms.learning.fit import Fit, begin_fit, rank1_step, refit_codes
 from sparseatoms.learning.layout import Expansion, Layout
 from sparseatoms.learning.prepare import prepare_rows
 from sparseatoms.learning.settings import DEGENERATE, RUNNING, FitSettings
-from sparseatoms.learning.starts import GivenVectors, HashedStarts
+from sparseatoms.learning.starts import GivenVectors
 
 SAMPLE_RESOLUTION = 1 << 40
 
@@ -22,12 +24,13 @@ def learn_on_sample(
     seed: int,
     share: float = 0.1,
     min_rows: int = 1_000,
-    max_gain: float = 0.02,
+    max_gain: float = 0.05,
 ) -> Dictionary:
     """Fit one atom to a repeatable sample of the dense rows, and extend it to all of them.
 
-    The sample is that `share` of the rows, but at least `min_rows`. The extended atom takes
-    steps on all rows for as long as one would grow its code by more than the share `max_gain`.
+    The sample is that `share` of the rows, but at least `min_rows`. One product with all rows
+    extends the atom, and a second checks it. Only if a step would grow its code by more than the
+    share `max_gain` does it go on learning there.
     """
     n_rows, n_cols = shape
     share = max(share, 1.2 * min_rows / max(n_rows, 1))
@@ -39,14 +42,15 @@ def learn_on_sample(
         share *= 2
 
     code = GivenVectors(sampled.codes(), "atom", [0])
-    with prepare_rows(rows, [HashedStarts(seed, [0])], [code], n_cols) as matrix:
+    with prepare_rows(rows, [], [code], n_cols, few_products=True) as matrix:
         fit = begin_fit(matrix, settings, *matrix.expand([Expansion(*matrix.given_codes)]))
-        if fit.status == DEGENERATE:
-            fit = begin_fit(matrix, settings, *matrix.starts)
-        return Dictionary(matrix, [_polished(matrix, fit, max_gain)])
+        if fit.status != DEGENERATE:
+            return Dictionary(matrix, [_checked(matrix, fit, max_gain)])
+    # The sample has missed whatever pattern there may be.
+    return learn_dictionary(rows, 1, replace(settings, codes="refit"), seed, n_cols=n_cols)
 
 
-def _polished(matrix: Layout, fit: Fit, max_gain: float) -> Fit:
+def _checked(matrix: Layout, fit: Fit, max_gain: float) -> Fit:
     (fit,) = refit_codes(matrix, [fit])
     while fit.status == RUNNING:
         (stepped,) = refit_codes(matrix, rank1_step(matrix, [fit]))

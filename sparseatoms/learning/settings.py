@@ -9,7 +9,6 @@ RUNNING = "running"
 CONVERGED = "converged"
 MAX_ITER = "max_iter"
 DEGENERATE = "degenerate"
-GIVEN = "given"
 
 # A result this much smaller than the numbers it came from is taken for rounding error.
 ROUNDING = 1e-12

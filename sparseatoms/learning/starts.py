@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,10 +14,7 @@ from sparseatoms.functions.arrays import array_literal, double_array
 from sparseatoms.functions.draws import hashed_draw
 from sparseatoms.operators.generate import with_java_draws
 from sparseatoms.operators.vectors import finite_records
-from sparseatoms.plans.limits import fetch_at_most
-
-# Each given vector is a fit with a state of its own. More than this belong in separate jobs.
-MAX_GIVEN_VECTORS = 4_096
+from sparseatoms.plans.limits import PAGE_VECTORS
 
 
 class VectorSource(Protocol):
@@ -71,14 +68,6 @@ class GivenVectors:
     by: str
     names: Sequence[int]
 
-    @classmethod
-    def all_of(cls, records: DataFrame, by: str) -> GivenVectors:
-        """Every vector that has a finite record, in the order of their names."""
-        names = fetch_at_most(finite_records(records).select(by).distinct(), MAX_GIVEN_VECTORS)
-        if names is None:
-            raise ValueError(f"a job takes at most {MAX_GIVEN_VECTORS} given vectors")
-        return cls(records, by, sorted(names[by].to_pylist()))
-
     def __len__(self) -> int:
         return len(self.names)
 
@@ -89,6 +78,20 @@ class GivenVectors:
         return _append(frame.join(given, "idx", "left"), entries).drop("_given")
 
 
+def vector_pages(records: DataFrame, by: str) -> Iterator[GivenVectors]:
+    """Every vector that has a finite record, by name, in pages. No vectors give one empty page."""
+    size = PAGE_VECTORS.of(records.sparkSession)
+    remaining = usable = finite_records(records).dropna(subset=by)
+    while True:
+        lowest = remaining.select(by).distinct().orderBy(by).limit(size + 1)
+        names = lowest.toArrow()[by].to_pylist()
+        if len(names) <= size:
+            yield GivenVectors(remaining, by, names)
+            return
+        yield GivenVectors(remaining.where(F.col(by) < names[size]), by, names[:size])
+        remaining = usable.where(F.col(by) >= names[size])
+
+
 def random_starts(
     atoms: Sequence[int], seed: int | None = None, rng: str = "md5", length: int | None = None
 ) -> VectorSource:

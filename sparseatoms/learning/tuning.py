@@ -17,19 +17,26 @@ from sparseatoms.learning.dictionary import Dictionary
 from sparseatoms.learning.fit import atoms_in_turn, begin_fit, finish_fits, fit_steps, refit_codes
 from sparseatoms.learning.prepare import prepare_matrix
 from sparseatoms.learning.settings import DEGENERATE, NORMS, FitSettings
-from sparseatoms.learning.starts import GivenVectors, HashedStarts
+from sparseatoms.learning.starts import GivenVectors, HashedStarts, vector_pages
 from sparseatoms.operators.rows import code_pages, project_rows
 from sparseatoms.plans.arrow import report_table
+from sparseatoms.sources.tables import gather_pages
 
 # Restarts whose errors differ by less than this share have found the same optimum.
 RESTART_TOLERANCE = 0.001
 
 
-def trace_fits(matrix: DataFrame, guesses: GivenVectors, settings: FitSettings) -> DataFrame:
+def trace_fits(matrix: DataFrame, guesses: DataFrame, by: str, settings: FitSettings) -> DataFrame:
     """A row per `step` of the fit from each guess, to show when its atom and its columns settle.
 
-    `delta` is how far the atom moved, and `n_entered` counts the kept columns that are new.
+    `guesses` has `by`, `idx` and `value`. `delta` is how far the atom moved, and `n_entered`
+    counts the kept columns that are new.
     """
+    pages = ({"steps": _trace(matrix, page, settings)} for page in vector_pages(guesses, by))
+    return gather_pages(pages)["steps"]
+
+
+def _trace(matrix: DataFrame, guesses: GivenVectors, settings: FitSettings) -> DataFrame:
     with prepare_matrix(matrix, [guesses]) as prepared:
         fits = [begin_fit(prepared, settings, start) for start in prepared.starts]
         taken = {}

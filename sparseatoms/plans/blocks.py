@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -53,6 +54,12 @@ class Block(NamedTuple):
     values: np.ndarray
     extras: np.ndarray
 
+    @classmethod
+    def of_matrix(cls, ids: np.ndarray, dense: np.ndarray, extras: np.ndarray) -> Block:
+        n_lines, width = dense.shape
+        positions = np.tile(np.arange(width, dtype=np.min_scalar_type(width)), n_lines)
+        return cls(ids, np.full(n_lines, width, np.int32), positions, dense.ravel(), extras)
+
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product of every line with `vector`."""
         return self._line_sums(self.values * vector.take(self.positions))
@@ -102,11 +109,9 @@ class Blocks:
         """From `idx`, `vals` and `extras`, where every `vals` has `width` finite numbers."""
 
         def decode(batch: pa.RecordBatch) -> Iterator[Block]:
-            yield Block(
+            yield Block.of_matrix(
                 batch["idx"].to_numpy(),
-                np.full(len(batch), width, np.int32),
-                np.tile(np.arange(width, dtype=np.min_scalar_type(width)), len(batch)),
-                lists_to_matrix(batch["vals"], width).ravel(),
+                lists_to_matrix(batch["vals"], width),
                 _per_line(batch["extras"].flatten().to_numpy(), len(batch)),
             )
 
@@ -131,12 +136,12 @@ class Blocks:
 
         return cls(lines.select("idx", "keys", "vals", "extras"), decode)
 
-    def stored(self, change: Callable[[Block], Block] = lambda block: block) -> Blocks:
+    def stored(self, change: Callable[[Block], Iterable[Block]] = lambda block: [block]) -> Blocks:
         """A copy for repeated passes: packed, checkpointed, and cached until `release`."""
         read = self._reader()
 
         def task(batches: Batches) -> Batches:
-            for *matrix, extras in _enlarged(map(change, read(batches))):
+            for *matrix, extras in _enlarged(chain.from_iterable(map(change, read(batches)))):
                 yield _pack(matrix).append_column("extras", pa.array([extras.tobytes()]))
 
         packed = map_batches(self.frame, task, f"{PACKED_SCHEMA}, extras binary")
@@ -197,6 +202,15 @@ class Blocks:
             partials = map_batches(partials.repartition(n_partials), node, PACKED_SCHEMA)
         return reduce(merge, _unpack(partials.toArrow()), zero)
 
+    def in_one_task(self, measure: Callable[[Block], Arrays]) -> Arrays:
+        """What `measure` finds in all lines together. They must be known to be few, and not none."""
+        read = self._reader()
+
+        def task(batches: Batches) -> Batches:
+            yield _pack(measure(_joined(read(batches))))
+
+        return next(_unpack(map_batches(self.frame.coalesce(1), task, PACKED_SCHEMA).toArrow()))
+
     def _reader(self) -> Callable[[Batches], Iterator[Block]]:
         decode = self.decode
         return lambda batches: (block for batch in batches if len(batch) for block in decode(batch))
@@ -211,7 +225,11 @@ def _enlarged(blocks: Iterable[Block]) -> Iterator[Block]:
             if (following := next(remaining, None)) is None:
                 break
             group.append(following)
-        yield Block(*map(np.concatenate, zip(*group, strict=True)))
+        yield _joined(group)
+
+
+def _joined(blocks: Iterable[Block]) -> Block:
+    return Block(*map(np.concatenate, zip(*blocks, strict=True)))
 
 
 def _decode_stored(batch: pa.RecordBatch) -> Iterator[Block]:

@@ -35,11 +35,11 @@ WIDE_RATIO = Limit("spark.sparseatoms.wideRatio", 32)
 # Scores of all running fits that are fetched for a selection. More are narrowed down first.
 SELECTION_VALUES = Limit("spark.sparseatoms.selectionValues", 262_144)
 
-# Numbers of a requested factorization that one task does alone. Larger ones are distributed.
-REQUEST_VALUES = Limit("spark.sparseatoms.requestValues", 1_000_000)
+# Vectors that are attached to a matrix at a time. More are worked through in pages of this many.
+PAGE_VECTORS = Limit("spark.sparseatoms.pageVectors", 64)
 
-# Numbers of a line of text output that one task writes. Longer lines continue over several files.
-LINE_VALUES = Limit("spark.sparseatoms.lineValues", 100_000)
+# Cells of a matrix that one task may fit alone, in some 300 MB. Larger ones are distributed.
+TASK_VALUES = Limit("spark.sparseatoms.taskValues", 4_000_000)
 
 # Vectors of a family that are named in the plan and handled side by side. More are joined.
 LITERAL_NAMES = Limit("spark.sparseatoms.literalNames", 32)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -18,3 +18,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def run_each(spark: SparkSession, actions: Iterable[Callable[[], Any]], at_once: int) -> None:
+    """Run any number of actions, starting the next as soon as one of `at_once` has ended."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = set()
+        for action in actions:
+            if len(running) == at_once:
+                ended, running = wait(running, return_when=FIRST_COMPLETED)
+                for future in ended:
+                    future.result()
+            running.add(pool.submit(inheritable_thread_target(spark)(action)))
+    for future in running:
+        future.result()

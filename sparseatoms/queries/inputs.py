@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparseatoms.learning.settings import FitSettings
-from sparseatoms.learning.starts import GivenVectors
 from sparseatoms.operators.lines import LINE_KEYS, valid_rows
 from sparseatoms.sources.tables import read_table
 from sparseatoms.sources.text_matrix import TextMatrix, read_text_matrix
@@ -48,6 +47,5 @@ def col_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "col_vectors").withColumnRenamed("col_id", "idx")
 
 
-def wide_signals(spark: SparkSession, sf_dir: str) -> GivenVectors:
-    signals = read_table(spark, sf_dir, "wide_signals").withColumnRenamed("row_id", "idx")
-    return GivenVectors.all_of(signals, "signal_id")
+def wide_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return read_table(spark, sf_dir, "wide_signals").withColumnRenamed("row_id", "idx")

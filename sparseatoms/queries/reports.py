@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sparseatoms.learning import diagnostics, tuning
 from sparseatoms.learning.dictionary import learn_dictionary
+from sparseatoms.learning.residuals import column_errors, row_errors
 from sparseatoms.operators.lines import LINE_KEYS
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import scratch_folder
@@ -32,7 +33,7 @@ HOLDOUT_PERIOD = 5
 def convergence_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every step of the fits to the wide matrix that start from the known signals."""
     cells, settings = read_table(spark, sf_dir, "wide_cells"), replace(USUAL_FIT, epsilon=0.001)
-    return tuning.trace_fits(cells, wide_signals(spark, sf_dir), settings)
+    return tuning.trace_fits(cells, wide_signals(spark, sf_dir), "signal_id", settings)
 
 
 def sparsity_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -84,7 +85,7 @@ def residual_outlier_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred lines of the tall matrix that three atoms explain worst."""
     matrix = tall_matrix(spark, sf_dir)
     learned = learn_dictionary(matrix.rows, 3, TALL_FIT, SEED, n_cols=TALL_WIDTH)
-    errors = diagnostics.row_errors(learned)
+    errors = row_errors(learned)
     norms = errors.selectExpr("row_id", "sqrt(residual_ss) AS residual_norm")
     worst = norms.orderBy(F.desc("residual_norm"), "row_id").limit(N_OUTLIERS)
     return lookup_join(matrix.lines.select("row_id", *LINE_KEYS), worst, ["row_id"])
@@ -93,13 +94,13 @@ def residual_outlier_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 def row_fit_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each row of the sparse matrix two atoms leave unexplained."""
     learned = learn_dictionary(read_table(spark, sf_dir, "sparse_cells"), 2, USUAL_FIT, SEED)
-    return diagnostics.row_errors(learned)
+    return row_errors(learned)
 
 
 def column_fit_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each column of the sparse matrix two atoms leave unexplained."""
     learned = learn_dictionary(read_table(spark, sf_dir, "sparse_cells"), 2, USUAL_FIT, SEED)
-    return diagnostics.column_errors(learned)
+    return column_errors(learned)
 
 
 def dominant_atom_per_column(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -116,8 +117,8 @@ def atom_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def match_atoms_to_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The correlation of three atoms of the wide matrix with each known signal."""
-    cells, signals = read_table(spark, sf_dir, "wide_cells"), wide_signals(spark, sf_dir)
-    return diagnostics.correlate_with_signals(cells, signals, 3, USUAL_FIT, SEED)
+    learned = learn_dictionary(read_table(spark, sf_dir, "wide_cells"), 3, USUAL_FIT, SEED)
+    return diagnostics.correlate_with_signals(learned, wide_signals(spark, sf_dir), "signal_id")
 
 
 def audit_given_factors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparseatoms.plans.lineage import scratch_folder
 from sparseatoms.plans.parallel import run_together
 
 READINGS_SCHEMA = (
@@ -68,3 +71,26 @@ def save_tables(path: str, **tables: DataFrame) -> dict[str, DataFrame]:
 
     copies = run_together(spark, *(partial(save, name) for name in tables))
     return dict(zip(tables, copies, strict=True))
+
+
+def write_partitioned(rows: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write a new Parquet table with a folder for each value of `by`, in files of even size."""
+    (rows.hint("rebalance", *by) if by else rows).write.parquet(path, partitionBy=list(by))
+
+
+def gather_pages(pages: Iterator[dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """The tables of one or more pages of work, each with the rows of all pages.
+
+    Several pages are written out as they come, so that neither they nor their plans pile up.
+    """
+    first, second = next(pages), next(pages, None)
+    if second is None:
+        return first
+    spark = next(iter(first.values())).sparkSession
+    folder = scratch_folder(spark, "pages")
+    for number, page in enumerate(chain([first, second], pages)):
+        save_tables(folder, **{f"{name}/page={number}": table for name, table in page.items()})
+    return {
+        name: spark.read.schema(table.schema).parquet(f"{folder}/{name}").drop("page")
+        for name, table in first.items()
+    }

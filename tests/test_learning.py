@@ -5,16 +5,18 @@ import pytest
 from pyspark.errors import PythonException
 
 from sparseatoms import FitSettings, GivenVectors, learn_dictionary
-from sparseatoms.learning import by_columns
+from sparseatoms.learning import by_columns, by_joins, prepare
 from sparseatoms.learning.components import leading_components
 from sparseatoms.learning.fit import begin_fit, rank1_step, refit_codes
+from sparseatoms.learning.layout import Encoding, Expansion, Pair
 from sparseatoms.learning.prepare import prepare_cells
+from sparseatoms.learning.residuals import column_errors, row_errors
 from sparseatoms.learning.sampling import learn_on_sample
 from sparseatoms.learning.starts import HashedStarts
 from sparseatoms.plans import limits
 from sparseatoms.plans.lineage import checkpoint_folder
 from sparseatoms.sources.folders import Folder
-from tests.support import frames
+from tests.support import frames, model
 from tests.support.dense_tables import Matrix
 from tests.support.odd_tables import planted
 from tests.support.plans import LAYOUTS, NO_BROADCASTS
@@ -182,6 +184,46 @@ def test_tables_of_past_steps_do_not_pile_up(spark, configure):
     assert len(Folder(spark, shared.path_of(own)).names()) <= 6
 
 
+def test_a_step_by_joins_shuffles_as_much_after_ten_atoms_as_after_one(
+    spark, configure, monkeypatch
+):
+    configure(LAYOUTS["joins"] | NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"})
+    save, exchanges = by_joins.Workspace.save, []
+
+    def n_exchanges(plan) -> int:
+        below = map(plan.children().apply, range(plan.children().size()))
+        return (plan.nodeName() == "Exchange") + sum(map(n_exchanges, below))
+
+    def counted_save(workspace, frame, *arguments, **options):
+        exchanges.append(n_exchanges(frame._jdf.queryExecution().executedPlan()))
+        return save(workspace, frame, *arguments, **options)
+
+    monkeypatch.setattr(by_joins.Workspace, "save", counted_save)
+    cells = frames.cells(spark, np.random.default_rng(7).normal(size=(9, 9)))
+    with prepare_cells(cells, [HashedStarts(1, range(11))]) as matrix:
+        atom, *earlier = (start.vector for start in matrix.starts)
+        removed = [Pair(vector, *matrix.encode([Encoding(vector, 3)])) for vector in earlier]
+        for n_removed in (1, 10):
+            (code,) = matrix.encode([Encoding(atom, 3, removed[:n_removed])])
+            matrix.expand([Expansion(code, removed[:n_removed])])
+            assert exchanges[-2:] == [2, 2]
+
+
+def test_errors_of_a_nearly_perfect_fit_keep_their_digits(spark, any_layout):
+    rng = np.random.default_rng(11)
+    course = np.repeat(rng.integers(1, 3_000, 100), 2) * np.tile([1, -1], 100)
+    course[:20] = 0
+    dense = np.outer(course, [3, 2, 1, 0, 0]) + rng.integers(-1, 2, (200, 5)) / 4096
+    dense[:, 4] = 1 / 4096
+    stored = frames.cells(spark, dense).where("value != 0")
+    start = GivenVectors(frames.vectors(spark, [course]), "atom", [0])
+    learned = learn_dictionary(stored, 1, FitSettings(r=4), starts=start)
+    squares = np.square(model.fit_atom(dense, course, 4, 0.01).residual)
+    for errors, expected in [(row_errors, squares.sum(1)), (column_errors, squares.sum(0))]:
+        found = [row.residual_ss for row in sorted(errors(learned).collect())]
+        assert found == pytest.approx(expected, rel=1e-6, abs=0)
+
+
 def test_the_seed_decides_the_result(spark):
     rows = frames.rows(spark, planted(np.random.default_rng(8), 15, 10))
     one_step = FitSettings(r=10, max_steps=1)
@@ -238,3 +280,17 @@ def test_a_sampled_fit_finds_what_its_sample_missed(spark):
     rows = frames.rows(spark, dense)
     learned = learn_on_sample(rows, dense.shape, FitSettings(r=1), 1, share=0.01, min_rows=5)
     assert abs(frames.values(learned.atoms())[7]) == pytest.approx(1, abs=0.01)
+
+
+def test_a_good_sample_spares_all_rows_their_summary(spark, monkeypatch):
+    summarize, factorized = prepare.summarize, {}
+
+    def noted(blocks, n_cols, n_starts, narrow):
+        summary = summarize(blocks, n_cols, n_starts, narrow)
+        factorized[int(summary.n_rows)] = narrow
+        return summary
+
+    monkeypatch.setattr(prepare, "summarize", noted)
+    dense = planted(np.random.default_rng(12), 2_000, 12)
+    learned = learn_on_sample(frames.rows(spark, dense), dense.shape, FitSettings(r=4), 1, min_rows=100)
+    assert factorized[2_000] is False and learned.fits[0].steps == 0

@@ -1,5 +1,7 @@
 """Joins, orderings, selections and block passes: their results, and how they spread the work."""
 
+from functools import partial
+from threading import Event
 from unittest.mock import Mock
 
 import numpy as np
@@ -12,7 +14,7 @@ from sparseatoms.plans import blocks, limits
 from sparseatoms.plans.joins import SaltedFacts, lookup_join, many_to_many_join
 from sparseatoms.plans.lineage import checkpoint_folder, pin_counted, scratch_folder
 from sparseatoms.plans.ordering import rank_within, with_offsets
-from sparseatoms.plans.parallel import run_together
+from sparseatoms.plans.parallel import run_each, run_together
 from sparseatoms.plans.selection import Wanted, select_largest
 from sparseatoms.queries import matrices, text
 from tests.support import frames
@@ -72,6 +74,20 @@ def test_partitioned_facts_are_neither_shuffled_nor_sorted_again(spark, configur
     assert "Exchange" not in between_join_and_cache and "Sort" not in between_join_and_cache
 
 
+def test_nested_salted_joins_compute_shuffled_facts_once(spark, configure, skewed):
+    configure(NO_BROADCASTS)
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    facts = skewed.mapInArrow(counted, skewed.schema).groupBy("id", "key").count()
+    once = lookup_join(facts, spark.range(1000).toDF("key"), ["key"])
+    assert lookup_join(once, spark.range(N_FACTS), ["id"]).count() == n_read.value == N_FACTS
+
+
 def test_offsets_run_across_partitions(spark, configure):
     configure(MANY_PARTITIONS)
     shuffled = spark.range(500).repartition(5)
@@ -167,3 +183,10 @@ def test_a_failed_action_is_raised_after_the_others_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: ended.append(spark.range(5).count()))
     assert ended == [5]
+
+
+def test_a_slow_action_does_not_hold_back_the_others(spark):
+    last_has_run, waited = Event(), []
+    quick = [partial(abs, 0)] * 9
+    run_each(spark, [lambda: waited.append(last_has_run.wait(30)), *quick, last_has_run.set], 2)
+    assert waited == [True]
