@@ -7,8 +7,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from sparseatoms.jobs.cell_files import learn_atom_from_files, load_cell_files
+from sparseatoms.jobs.cell_files import ingest_cell_files, learn_atom_from_files, load_cell_files
 from sparseatoms.jobs.loads import AtomStore, MatrixStore
+from sparseatoms.jobs.many_atoms import learn_many_atoms
+from sparseatoms.jobs.recovery import recover_text_run
 from sparseatoms.jobs.requests import run_requests
 from sparseatoms.jobs.resumable import ResumableFactorization
 from sparseatoms.jobs.text_files import FORMAT_DEFAULTS, factorize_files, ingest_text
@@ -51,6 +53,12 @@ def factorize(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Subtract the atoms that a stopped text run has saved, giving the input of learn-atom."""
+    n_atoms = recover_text_run(spark, args.input, args.atoms, args.codes, args.output, args.cols)
+    print(f"{n_atoms} finished atoms")
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Write the invalid lines of a text matrix to a table."""
     invalid = check_text_matrix(spark, args.input, args.output, args.cols, args.strict)
@@ -62,6 +70,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingest_text(spark, args.input, args.output, args.quarantine, args.cols)
 
 
+def ingest_cells(spark: SparkSession, args: Namespace) -> None:
+    """Turn raw row,col,value files into clean ones, giving the input of learn-atom."""
+    print(f"--length {ingest_cell_files(spark, args.input, args.output, args.quarantine)}")
+
+
 def load_cells(spark: SparkSession, args: Namespace) -> None:
     """Turn raw row,col,value files into a table of cells and a quarantine."""
     load_cell_files(spark, args.input, args.output)
@@ -70,7 +83,8 @@ def load_cells(spark: SparkSession, args: Namespace) -> None:
 def learn_atom(spark: SparkSession, args: Namespace) -> None:
     """Learn one atom from row,col,value files, and write the residual for the next."""
     outputs = args.dictionary, args.output, args.residual
-    learn_atom_from_files(spark, args.input, *outputs, _settings(args), args.seed, args.atom)
+    start = args.seed, args.atom, args.rng, args.length
+    learn_atom_from_files(spark, args.input, *outputs, _settings(args), *start)
 
 
 def learn(spark: SparkSession, args: Namespace) -> None:
@@ -80,6 +94,12 @@ def learn(spark: SparkSession, args: Namespace) -> None:
     learned.save(args.output, args.with_residual)["summary"].show(args.atoms)
 
 
+def learn_many(spark: SparkSession, args: Namespace) -> None:
+    """Learn many atoms of a dense Parquet table, saving and subtracting each in turn."""
+    matrix = spark.read.parquet(args.input)
+    learn_many_atoms(matrix, args.atoms, _settings(args), args.seed, args.output)
+
+
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Factorize a Parquet table atom by atom, continuing where an earlier run stopped."""
     job = ResumableFactorization(spark, args.output)
@@ -189,18 +209,15 @@ def _add_text_jobs(command: Command) -> None:
     options.add_argument("-y", "--temporary", help="shared folder for the residuals of csv runs")
     options.add_argument("-t", "--rows", type=int, help="fail unless there are this many rows")
     options.add_argument("--strict", action="store_true", help="fail on any invalid line")
-    options.add_argument(
-        "-j",
-        "--java-random",
-        dest="rng",
-        action="store_const",
-        const="java",
-        default="md5",
-        help="draw the starts as java.util.Random does",
-    )
+    _add_generator_option(options)
     _add_width_option(options)
     _add_fit_options(options, several_atoms=True)
 
+    options = command(recover, "the residual")
+    options.add_argument("--atoms", required=True, help="the run's PREFIX_D.txt")
+    options.add_argument("--codes", required=True, help="the run's PREFIX_z.txt")
+    _add_width_option(options)
+
     options = command(validate, "the invalid lines")
     options.add_argument("--strict", action="store_true", help="fail on any invalid line")
     _add_width_option(options)
@@ -216,16 +233,23 @@ def _add_text_jobs(command: Command) -> None:
 def _add_cell_jobs(command: Command) -> None:
     command(load_cells, "the tables")
 
+    options = command(ingest_cells, "the cells")
+    options.add_argument("--quarantine", required=True, help="folder for the malformed lines")
+
     options = command(learn_atom, "the code")
     options.add_argument("-d", "--dictionary", required=True, help="folder for the atom")
     options.add_argument("--residual", required=True, help="folder for the residual")
     options.add_argument("--atom", type=int, default=0, help="its number, which picks its start")
+    options.add_argument("--length", type=int, help="with -j, the draws that each atom uses up")
+    _add_generator_option(options)
     _add_fit_options(options, several_atoms=False)
 
     options = command(learn, "the tables")
     options.add_argument("--with-residual", action="store_true", help="write it too; it is dense")
     _add_fit_options(options, several_atoms=True)
 
+    _add_fit_options(command(learn_many, "the factors and run times"), several_atoms=True, seed=0)
+
     options = command(resume, "the finished atoms")
     options.add_argument("--stop-after", type=int, metavar="ATOM", help="leave the rest for later")
     _add_fit_options(options, several_atoms=True, seed=0)
@@ -264,6 +288,18 @@ def _add_session_options(options: ArgumentParser) -> None:
     group.add_argument("-q", "--quiet", action="store_true", help="log errors only")
 
 
+def _add_generator_option(options: ArgumentParser) -> None:
+    options.add_argument(
+        "-j",
+        "--java-random",
+        dest="rng",
+        action="store_const",
+        const="java",
+        default="md5",
+        help="draw the starts as java.util.Random does",
+    )
+
+
 def _add_width_option(options: ArgumentParser, required: bool = False) -> None:
     meaning = "numbers per line" if required else "numbers per line; default: the commonest count"
     options.add_argument("-p", "--cols", type=int, required=required, help=meaning)

@@ -7,17 +7,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparseatoms.learning.dictionary import Dictionary, learn_dictionary
+from sparseatoms.learning.dictionary import Dictionary
+from sparseatoms.learning.fit import Residual, learn_atom
+from sparseatoms.learning.prepare import prepare_cells
 from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import random_starts
 from sparseatoms.operators.lines import LINE_KEYS, parse_cell_records
 from sparseatoms.operators.matrix import CELL_KEYS
+from sparseatoms.plans.lineage import pin, pin_measured
 from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.csv_files import read_cells_csv, write_cells_csv, write_vector_csv
-from sparseatoms.sources.folders import require_apart
+from sparseatoms.sources.folders import Folder, require_apart
 from sparseatoms.sources.tables import save_tables
 from sparseatoms.sources.text import TextSource, read_lines
 
+# Beside a residual lies the first matrix's sum of squares, by which a job knows mere rounding error.
+ORIGINAL_SS_FILE = "_ORIGINAL_SUM_OF_SQUARES"
+
 
 def load_cell_files(spark: SparkSession, source: TextSource, output_dir: str) -> DataFrame:
     """Turn raw CSV into the tables `cells` and `quarantine` under `output_dir`; returns the first.
@@ -25,18 +31,29 @@ def load_cell_files(spark: SparkSession, source: TextSource, output_dir: str) ->
     A line that was delivered twice counts once. Different lines for one cell add up, and
     `n_lines` counts them.
     """
-    records = parse_cell_records(read_lines(spark, source))
-    cells = (
-        records.where("valid")
-        .select(*LINE_KEYS, *CELL_KEYS, "value")
-        .distinct()
-        .groupBy(*CELL_KEYS)
-        .agg(F.expr("sum(value) AS value"), F.expr("count(*) AS n_lines"))
-    )
-    malformed = records.where("NOT valid").select(*LINE_KEYS, "line").distinct()
+    cells, malformed = _cells_and_malformed(spark, source)
     return save_tables(output_dir, cells=cells, quarantine=malformed)["cells"]
 
 
+def ingest_cell_files(
+    spark: SparkSession, source: TextSource, cells_dir: str, quarantine_dir: str
+) -> int:
+    """Write the cells of `load_cell_files` as clean CSV, and the malformed lines to a table.
+
+    Both replace earlier output. Returns the largest row id plus 1: the `length` of Java's draws.
+    """
+    if isinstance(source, str):
+        require_apart(spark, source, cells_dir, quarantine_dir)
+    cells, malformed = _cells_and_malformed(spark, source)
+    cells, found = pin_measured(cells, last_row="coalesce(max(row_id), -1)")
+    run_together(
+        spark,
+        partial(write_cells_csv, cells, cells_dir),
+        partial(malformed.write.parquet, quarantine_dir, mode="overwrite"),
+    )
+    return found["last_row"] + 1
+
+
 def learn_atom_from_files(
     spark: SparkSession,
     cells_path: str,
@@ -46,19 +63,39 @@ def learn_atom_from_files(
     settings: FitSettings,
     seed: int | None = None,
     atom: int = 0,
+    rng: str = "md5",
+    length: int | None = None,
 ) -> Dictionary:
     """Learn one atom and write it, its code and the dense residual as CSV, replacing old output.
 
     The residual is the input of the job for the next `atom`, so that a scheduler can run one job
-    per atom.
+    per atom. With the generator "java", each atom uses up `length` draws, one per row id from 0.
     """
     require_apart(spark, cells_path, atom_path, code_path, residual_path)
-    starts = random_starts([atom], seed)
-    learned = learn_dictionary(read_cells_csv(spark, cells_path), 1, settings, starts=starts)
-    run_together(
-        spark,
-        partial(write_vector_csv, learned.atoms(), atom_path),
-        partial(write_vector_csv, learned.codes(), code_path),
-        partial(write_cells_csv, learned.residual(), residual_path),
-    )
+    starts = random_starts([atom], seed, rng, length)
+    with prepare_cells(pin(read_cells_csv(spark, cells_path)), [starts]) as matrix:
+        earlier, original_ss = Folder(spark, cells_path), matrix.sum_squares
+        if ORIGINAL_SS_FILE in earlier.names():
+            original_ss = float(earlier.read_text(ORIGINAL_SS_FILE))
+        target = Residual((), matrix.sum_squares, original_ss)
+        learned = Dictionary(matrix, [learn_atom(matrix, settings, matrix.starts[0], target)])
+        run_together(
+            spark,
+            partial(write_vector_csv, learned.atoms(), atom_path),
+            partial(write_vector_csv, learned.codes(), code_path),
+            partial(write_cells_csv, learned.residual(), residual_path),
+        )
+    Folder(spark, residual_path).write_text(ORIGINAL_SS_FILE, repr(original_ss))
     return learned
+
+
+def _cells_and_malformed(spark: SparkSession, source: TextSource) -> tuple[DataFrame, DataFrame]:
+    records = parse_cell_records(read_lines(spark, source))
+    cells = (
+        records.where("valid")
+        .select(*LINE_KEYS, *CELL_KEYS, "value")
+        .distinct()
+        .groupBy(*CELL_KEYS)
+        .agg(F.expr("sum(value) AS value"), F.expr("count(*) AS n_lines"))
+    )
+    return cells, records.where("NOT valid").select(*LINE_KEYS, "line").distinct()

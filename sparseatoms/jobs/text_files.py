@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparseatoms.learning.dictionary import Dictionary, learn_dictionary, stack_factors
-from sparseatoms.learning.fit import Residual, learn_atom
+from sparseatoms.learning.dictionary import Dictionary, stack_factors
+from sparseatoms.learning.fit import Residual, atoms_in_turn, learn_atom
 from sparseatoms.learning.prepare import prepare_rows
 from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import VectorSource, fresh_seed, random_starts
@@ -19,8 +19,8 @@ from sparseatoms.operators.matrix import explode_cells
 from sparseatoms.plans.arrow import report_table
 from sparseatoms.plans.lineage import scratch_folder
 from sparseatoms.plans.parallel import run_together
-from sparseatoms.sources.atoms_text import write_atoms_text
-from sparseatoms.sources.csv_files import read_vector_csv, write_cells_csv, write_vector_csv
+from sparseatoms.sources.atoms_text import append_lines
+from sparseatoms.sources.csv_files import read_numbered_csv, write_cells_csv, write_vector_csv
 from sparseatoms.sources.folders import require_apart
 from sparseatoms.sources.text import TextSource
 from sparseatoms.sources.text_matrix import TextMatrix, read_text_matrix
@@ -85,19 +85,21 @@ def factorize_files(
     codes: str | None = None,
     work_dir: str | None = None,
     strict: bool = False,
+    stop_after: int | None = None,
 ) -> DataFrame:
     """Factorize a text matrix and write its atoms and codes. Returns both factors, unrounded.
 
-    The format "text" appends a line per atom to `PREFIX_D.txt` and `PREFIX_z.txt`. The format
-    "csv" replaces `PREFIX_D.txt.ATOM` and `PREFIX_z.txt.ATOM`, saves the matrix and every
-    residual in a new folder under `work_dir`, and writes the milliseconds that each stage took
-    to `PREFIX_z.txt.run_times`.
+    The format "text" appends a line to `PREFIX_D.txt` and `PREFIX_z.txt` for each atom as soon as
+    it is finished. The format "csv" replaces `PREFIX_D.txt.ATOM` and `PREFIX_z.txt.ATOM`, saves
+    the matrix and every residual in a new folder under `work_dir`, and writes the milliseconds
+    that each stage took to `PREFIX_z.txt.run_times`. Both end early after the atom `stop_after`.
 
     A declared shape is checked. Invalid lines go to `PREFIX_quarantine` beside the atoms, or
     with `strict` stop the job.
     """
     if output_format not in FORMAT_DEFAULTS:
         raise ValueError(f"output_format must be 'text' or 'csv', not {output_format!r}")
+    n_atoms = n_atoms if stop_after is None else min(n_atoms, stop_after + 1)
     if n_atoms < 1:
         raise ValueError(f"n_atoms must be at least 1, not {n_atoms}")
     usual_norm, usual_codes = FORMAT_DEFAULTS[output_format]
@@ -124,7 +126,7 @@ def factorize_files(
     residuals_dir = scratch_folder(spark, "residuals", work_dir)
     ends = _write_csv_stages(spark, matrix, one_each, settings, outputs, residuals_dir)
     _write_run_times(spark, [started, *ends], outputs.run_times)
-    return stack_factors(*(_read_csv(spark, path, n_atoms) for path in outputs[:2]))
+    return stack_factors(*(read_numbered_csv(spark, path, n_atoms) for path in outputs[:2]))
 
 
 def _append_text(
@@ -134,15 +136,18 @@ def _append_text(
     settings: FitSettings,
     outputs: Outputs,
 ) -> DataFrame:
-    rows, n_cols = matrix.rows, matrix.n_cols
-    learned = learn_dictionary(rows, len(starts), settings, starts=starts, n_cols=n_cols)
-    run_together(
+    prepared, _ = run_together(
         spark,
-        partial(write_atoms_text, learned.atoms(), outputs.atoms, matrix.n_rows),
-        partial(write_atoms_text, learned.codes(), outputs.codes, n_cols),
+        partial(prepare_rows, matrix.rows, [starts], n_cols=matrix.n_cols),
         partial(matrix.write_quarantine, outputs.quarantine),
     )
-    return learned.factors()
+    with prepared:
+        fits = []
+        for fit in atoms_in_turn(prepared, settings, prepared.starts):
+            finished = Dictionary(prepared, [fit])
+            append_lines({outputs.atoms: finished.atoms(), outputs.codes: finished.codes()})
+            fits.append(fit)
+        return Dictionary(prepared, fits).factors()
 
 
 def _write_csv_stages(
@@ -183,11 +188,3 @@ def _write_run_times(spark: SparkSession, moments: Sequence[float], path: str) -
     durations = (round(1000 * (end - start)) for start, end in pairwise(moments))
     run_times = report_table(spark, enumerate(durations, INGEST_STAGE), "stage int, ms bigint")
     run_times.coalesce(1).write.csv(path, mode="overwrite")
-
-
-def _read_csv(spark: SparkSession, path: str, n_atoms: int) -> DataFrame:
-    vectors = (
-        read_vector_csv(spark, f"{path}.{atom}").selectExpr(f"{atom} AS atom", "idx", "value")
-        for atom in range(n_atoms)
-    )
-    return reduce(DataFrame.union, vectors)

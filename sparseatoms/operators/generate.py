@@ -16,6 +16,9 @@ from sparseatoms.plans.limits import LITERAL_NAMES, fetch_at_most, shuffle_parti
 # Positions that are generated from one input row before the work is spread again.
 POSITIONS_PER_ROW = 4_096
 
+# The doubles of Java's generator repeat after this many.
+JAVA_PERIOD = 1 << 47
+
 
 class FewNames(NamedTuple):
     """The names of a small family of vectors as a constant array of structs, and their number."""
@@ -54,9 +57,9 @@ def with_java_draws(
     outside = f"raise_error('{place} must be from 0 to {n_places - 1}')"
     seeded = f"if({place} BETWEEN 0 AND {n_places - 1}, {draws.java_seed_state(seed)}, {outside})"
     jumped = frame.selectExpr("*", f"{seeded} AS _state")
-    for byte in range(math.ceil((2 * n_places).bit_length() / 8)):
+    for byte in range(math.ceil((2 * min(n_places, JAVA_PERIOD - 1)).bit_length() / 8)):
         # A generator keeps a later filter from nesting all jumps into one huge expression.
-        state = draws.java_advance_by_byte("_state", f"2L * {place}", byte)
+        state = draws.java_advance_by_byte("_state", f"2L * ({place} % {JAVA_PERIOD})", byte)
         jumped = jumped.selectExpr(*frame.columns, f"explode(array({state})) AS _state")
     doubles = (
         draws.java_double(*(draws.java_advance("_state", 2 * offset + step) for step in (1, 2)))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparseatoms.jobs.cell_files import learn_atom_from_files
+from sparseatoms.jobs.cell_files import ingest_cell_files, learn_atom_from_files
 from sparseatoms.jobs.loads import AtomStore
+from sparseatoms.jobs.many_atoms import learn_many_atoms
+from sparseatoms.jobs.recovery import recover_text_run
 from sparseatoms.jobs.requests import run_requests
 from sparseatoms.jobs.resumable import ResumableFactorization
-from sparseatoms.jobs.text_files import factorize_files
+from sparseatoms.jobs.text_files import ATOMS_SUFFIX, CODES_SUFFIX, factorize_files
 from sparseatoms.learning.components import leading_components
 from sparseatoms.learning.dictionary import Dictionary, learn_dictionary, stack_factors
 from sparseatoms.learning.fit import learn_atom
@@ -18,7 +21,7 @@ from sparseatoms.learning.given import refine_atoms, remove_signals
 from sparseatoms.learning.prepare import prepare_for_joins
 from sparseatoms.learning.sampling import learn_on_sample
 from sparseatoms.learning.settings import FitSettings
-from sparseatoms.learning.starts import GivenVectors, HashedStarts
+from sparseatoms.learning.starts import HashedStarts
 from sparseatoms.operators.rows import varying_rows, whiten_rows
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import scratch_folder
@@ -33,18 +36,29 @@ from sparseatoms.queries.inputs import (
     tall_matrix,
     wide_signals,
 )
-from sparseatoms.sources.csv_files import read_cells_csv, write_cells_csv
+from sparseatoms.sources.csv_files import read_cells_csv, read_numbered_csv, write_cells_csv
 from sparseatoms.sources.tables import read_table, save_tables
 
 
 def factorize_text_to_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three atoms and codes of the tall text matrix, which are also appended to text files."""
-    return _factorize_tall_text(spark, sf_dir, output_format="text", rng="md5")
+    return _factorize_tall_text(spark, sf_dir, scratch_folder(spark, "text-factorization"))
 
 
 def factorize_text_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The same through saved residuals into CSV: Java's draws, raw norms and refitted codes."""
-    return _factorize_tall_text(spark, sf_dir, output_format="csv", rng="java")
+    folder = scratch_folder(spark, "csv-factorization")
+    return _factorize_tall_text(spark, sf_dir, folder, output_format="csv", rng="java")
+
+
+def recover_stopped_text_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tall matrix less the two atoms that a run had saved as text when it was stopped."""
+    folder = scratch_folder(spark, "stopped-factorization")
+    _factorize_tall_text(spark, sf_dir, folder, stop_after=1)
+    outputs = f"{folder}/dictionary/tall{ATOMS_SUFFIX}", f"{folder}/codes/tall{CODES_SUFFIX}"
+    lines, residual = read_table(spark, sf_dir, "tall_lines"), f"{folder}/residual"
+    recover_text_run(spark, lines, *outputs, residual, TALL_WIDTH)
+    return read_cells_csv(spark, residual)
 
 
 def factorize_whitened_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -82,6 +96,12 @@ def factorize_wide_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stack_factors(saved["atoms"], saved["codes"])
 
 
+def factorize_many_atoms(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Fifty atoms and codes of the wide matrix, each saved and subtracted when it is finished."""
+    cells = read_table(spark, sf_dir, "wide_cells")
+    return learn_many_atoms(cells, 50, USUAL_FIT, SEED, scratch_folder(spark, "many-atoms"))
+
+
 def learn_from_free_starts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three atoms and codes of the wide matrix from starts that differ from run to run."""
     learned = learn_dictionary(read_table(spark, sf_dir, "wide_cells"), 3, USUAL_FIT)
@@ -142,6 +162,20 @@ def atom_job_on_cell_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_cells_csv(spark, residual)
 
 
+def chain_atom_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Three atoms and codes of the raw triples, from jobs that share nothing but their files."""
+    folder, n_atoms = scratch_folder(spark, "atom-jobs"), 3
+    lines = read_table(spark, sf_dir, "triple_lines")
+    length = ingest_cell_files(spark, lines, f"{folder}/cells.0", f"{folder}/quarantine")
+    settings = replace(TALL_FIT, norm="raw", codes="refit")
+    for atom in range(n_atoms):
+        files = f"cells.{atom}", f"atoms.{atom}", f"codes.{atom}", f"cells.{atom + 1}"
+        paths = (f"{folder}/{name}" for name in files)
+        learn_atom_from_files(spark, *paths, settings, SEED, atom, "java", length)
+    factors = (read_numbered_csv(spark, f"{folder}/{name}", n_atoms) for name in ("atoms", "codes"))
+    return stack_factors(*factors)
+
+
 def resume_factorization(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Four atoms of the wide matrix from two runs: one stops halfway, and the next continues."""
     cells, state_dir = read_table(spark, sf_dir, "wide_cells"), scratch_folder(spark, "resumable")
@@ -166,18 +200,17 @@ def refit_after_new_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def alternating_step(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each given atom after one step on the sparse matrix, with the code of that step."""
-    guesses = GivenVectors.all_of(row_vectors(spark, sf_dir), "atom_id")
-    one_step = replace(USUAL_FIT, max_steps=1)
-    stepped = refine_atoms(read_table(spark, sf_dir, "sparse_cells"), guesses, one_step)
-    return stepped.factors().withColumnRenamed("atom", "atom_id")
+    cells, guesses = read_table(spark, sf_dir, "sparse_cells"), row_vectors(spark, sf_dir)
+    stepped = refine_atoms(cells, guesses, "atom_id", replace(USUAL_FIT, max_steps=1))
+    return stack_factors(stepped["atoms"], stepped["codes"]).withColumnRenamed("atom", "atom_id")
 
 
 def refine_given_atoms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The atom of the sparse matrix that each given one leads to. The codes are saved."""
-    guesses = GivenVectors.all_of(row_vectors(spark, sf_dir), "atom_id")
-    refined = refine_atoms(read_table(spark, sf_dir, "sparse_cells"), guesses, USUAL_FIT)
-    save_tables(scratch_folder(spark, "refined"), codes=refined.codes())
-    return lookup_join(refined.atoms(), refined.summary(), ["atom"]).selectExpr(
+    cells, guesses = read_table(spark, sf_dir, "sparse_cells"), row_vectors(spark, sf_dir)
+    refined = refine_atoms(cells, guesses, "atom_id", USUAL_FIT)
+    save_tables(scratch_folder(spark, "refined"), codes=refined["codes"])
+    return lookup_join(refined["atoms"], refined["summary"], ["atom"]).selectExpr(
         "atom AS atom_id", "idx AS row_id", "value", "steps", "status"
     )
 
@@ -185,7 +218,7 @@ def refine_given_atoms(spark: SparkSession, sf_dir: str) -> DataFrame:
 def deflate_known_signals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The wide matrix after removing each known signal from the columns that follow it most."""
     cells = read_table(spark, sf_dir, "wide_cells")
-    return remove_signals(cells, wide_signals(spark, sf_dir), USUAL_FIT).residual()
+    return remove_signals(cells, wide_signals(spark, sf_dir), "signal_id", USUAL_FIT)
 
 
 def approx_dense_components(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -194,10 +227,7 @@ def approx_dense_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return components.withColumnRenamed("idx", "row_id")
 
 
-def _factorize_tall_text(
-    spark: SparkSession, sf_dir: str, output_format: str, rng: str
-) -> DataFrame:
-    folder = scratch_folder(spark, "text-factorization")
+def _factorize_tall_text(spark: SparkSession, sf_dir: str, folder: str, **options: Any) -> DataFrame:
     return factorize_files(
         spark,
         read_table(spark, sf_dir, "tall_lines"),
@@ -207,8 +237,7 @@ def _factorize_tall_text(
         nonzero_fraction=TALL_FIT.nonzero_fraction,
         n_atoms=3,
         epsilon=TALL_FIT.epsilon,
-        output_format=output_format,
         n_cols=TALL_WIDTH,
         seed=SEED,
-        rng=rng,
+        **options,
     )

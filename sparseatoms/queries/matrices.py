@@ -9,7 +9,7 @@ from sparseatoms.jobs.loads import MatrixStore, weekly_loads
 from sparseatoms.learning.dictionary import stack_factors
 from sparseatoms.operators import matrix
 from sparseatoms.operators.vectors import sum_by_key
-from sparseatoms.plans.lineage import pin, pin_counted, scratch_folder
+from sparseatoms.plans.lineage import pin, scratch_folder
 from sparseatoms.queries.inputs import BY_ATOM, KEPT_SHARE, col_vectors, embedding_rows, row_vectors
 from sparseatoms.sources import csv_files
 from sparseatoms.sources.atoms_text import read_atoms_text, write_atoms_text
@@ -107,11 +107,11 @@ def export_atoms_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def append_atoms_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbers in a text output to which two runs have appended the given codes."""
-    columns = pin_counted(matrix.matrix_index(_sparse_cells(spark, sf_dir), "col_id"))
-    codes = pin(matrix.align_to_axis(col_vectors(spark, sf_dir), columns.frame, BY_ATOM))
+    columns = matrix.matrix_index(_sparse_cells(spark, sf_dir), "col_id")
+    codes = pin(matrix.align_to_axis(col_vectors(spark, sf_dir), columns, BY_ATOM))
     output = scratch_folder(spark, "codes-text")
     for _ in range(2):
-        write_atoms_text(codes, output, columns.n_rows, *BY_ATOM)
+        write_atoms_text(codes, output, *BY_ATOM)
     return read_atoms_text(spark, output)
 
 

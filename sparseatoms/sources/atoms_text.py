@@ -1,48 +1,66 @@
 """Vectors as text: one line each, every number with six decimals and a following space.
 
-An output is a folder with one subfolder per run. Its part files in the order of their names,
-`cat OUTPUT/run-*/part-*`, are the text. A line that is too long for one task continues from one
-part file into the next; all other lines lie whole in one file.
+An output is a folder of text files, each with whole lines, however long. In the order of their
+names, as in `cat OUTPUT/part-*`, they are the text. Many tasks format a line's numbers, and their
+pieces are then joined into one file, so no task ever holds a line.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Mapping
+from contextlib import AbstractContextManager, ExitStack
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.text import six_decimals
 from sparseatoms.plans.joins import with_group_totals
-from sparseatoms.plans.limits import LINE_VALUES
 from sparseatoms.plans.lineage import pin_measured
 from sparseatoms.plans.ordering import with_offsets
-from sparseatoms.sources.folders import Folder
+from sparseatoms.plans.parallel import run_together
+from sparseatoms.sources.folders import Folder, ScratchFolder
 
-RUN_PREFIX = "run-"
+PART_NAME = re.compile(r"part-(\d+)\.txt")
 
-# Spark numbers part files with five digits, and more would not sort by name.
-MAX_PART_FILES = 99_999
+# Spark names a file after its task and its number within that task.
+PIECE_NAME = re.compile(r"part-(\d+)-.*-c(\d+)\.txt")
 
 
-def write_atoms_text(vectors: DataFrame, path: str, length: int, by: str = "atom") -> None:
-    """Append a line for each dense vector of `length` entries, in the order of `by`.
+def write_atoms_text(vectors: DataFrame, path: str, by: str = "atom") -> None:
+    """Append a line for each dense vector, in the order of `by`. They appear all at once."""
+    entries, found = pin_measured(
+        vectors.select(by, "idx", "value"), n="count(*)", name=f"min({by})", idx="min(idx)"
+    )
+    opens_line = (F.col("idx") == found["idx"]) & (F.col(by) != found["name"])
+    with _appending(vectors.sparkSession, path) as staged:
+        before = F.when(opens_line, "\n").otherwise("")
+        _write_numbers(entries.orderBy(by, "idx"), staged, before, "\n" if found["n"] else "")
 
-    The lines of earlier runs stay, and those of this run appear all at once.
-    """
-    spark = vectors.sparkSession
-    folder = Folder(spark, path)
-    runs = [name.removeprefix(RUN_PREFIX) for name in folder.names() if name.startswith(RUN_PREFIX)]
-    line_limit = LINE_VALUES.of(spark)
-    with folder.publishing(f"{RUN_PREFIX}{max(map(int, runs), default=-1) + 1:06d}") as staged:
-        if length <= line_limit:
-            _write_whole_lines(vectors, staged, by)
-        else:
-            _write_continued_lines(vectors, staged, by, line_limit)
+
+def append_lines(vectors: Mapping[str, DataFrame]) -> None:
+    """Append one dense vector to each of these outputs. None appears until all are written."""
+    spark = next(iter(vectors.values())).sparkSession
+    with ExitStack() as outputs:
+        writes = []
+        for path, vector in vectors.items():
+            staged = outputs.enter_context(_appending(spark, path))
+            writes.append(partial(_write_numbers, vector.orderBy("idx"), staged, F.lit(""), "\n"))
+        run_together(spark, *writes)
 
 
 def read_atoms_text(spark: SparkSession, path: str) -> DataFrame:
-    """`line_no`, `idx` and `value` of every number in such a file or folder, counted from 0.
+    """`line_no`, `idx` and `value` of every number in such a file or folder, counted from 0."""
+    numbers = read_tokens(spark, path).where("value IS NOT NULL")
+    numbers = with_group_totals(numbers, ["line_no"], line_start="min(numbers_before)")
+    return numbers.selectExpr("line_no", "numbers_before - line_start AS idx", "value")
+
 
-    The text is split at spaces, not at line ends, so that a long line is read by many tasks.
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """The text split at spaces, not at line ends, so that a long line is read by many tasks.
+
+    A token has the `line_no` on which it ends, the `numbers_before` it, and perhaps a `value`.
     """
     tokens = spark.read.text(path, lineSep=" ", recursiveFileLookup=True).selectExpr(
         "_metadata.file_path AS file",
@@ -57,28 +75,23 @@ def read_atoms_text(spark: SparkSession, path: str) -> DataFrame:
         lines_before="n_line_ends",
         numbers_before="int(value IS NOT NULL)",
     )
-    numbers = placed.frame.where("value IS NOT NULL").selectExpr(
-        "lines_before + n_line_ends AS line_no", "numbers_before", "value"
-    )
-    numbers = with_group_totals(numbers, ["line_no"], line_start="min(numbers_before)")
-    return numbers.selectExpr("line_no", "numbers_before - line_start AS idx", "value")
-
-
-def _write_whole_lines(vectors: DataFrame, path: str, by: str) -> None:
-    number = F.expr(f"{six_decimals('value')} || ' ' AS number")
-    line = F.expr("array_join(sort_array(collect_list(struct(idx, number))).number, '') AS line")
-    vectors.select(by, "idx", number).groupBy(by).agg(line).orderBy(by).drop(by).write.text(path)
+    return placed.frame.selectExpr("lines_before + n_line_ends AS line_no", "numbers_before", "value")
 
 
-def _write_continued_lines(vectors: DataFrame, path: str, by: str, per_file: int) -> None:
-    """Every number is a record that ends in a space; a line's first one ends the line before it."""
-    entries, found = pin_measured(
-        vectors.select(by, "idx", "value"), n="count(*)", name=f"min({by})", idx="min(idx)"
-    )
-    opens_line = (F.col("idx") == found["idx"]) & (F.col(by) != found["name"])
-    number = F.concat(F.when(opens_line, "\n").otherwise(""), F.expr(six_decimals("value")))
-    n_files = min(found["n"] // per_file + 1, MAX_PART_FILES)
-    ordered = entries.repartitionByRange(n_files, by, "idx").sortWithinPartitions(by, "idx")
-    ordered.select(number).write.option("maxRecordsPerFile", 0).text(path, lineSep=" ")
-    if found["n"]:
-        Folder(vectors.sparkSession, path).write_text("part-end.txt", "\n")
+def _appending(spark: SparkSession, path: str) -> AbstractContextManager[str]:
+    folder = Folder(spark, path)
+    taken = (int(part[1]) for part in map(PART_NAME.fullmatch, folder.names()) if part)
+    return folder.publishing(f"part-{max(taken, default=-1) + 1:08d}.txt")
+
+
+def _write_numbers(ordered: DataFrame, target: str, before: Column, ending: str) -> None:
+    spark = ordered.sparkSession
+    scratch = ScratchFolder(spark, target.rpartition("/")[0])
+    pieces = Folder(spark, scratch.path_of(scratch.create("_pieces")))
+    numbers = ordered.select(F.concat(before, F.expr(six_decimals("value"))))
+    numbers.write.text(pieces.path, compression="none", lineSep=" ")
+    written = filter(None, map(PIECE_NAME.fullmatch, pieces.names()))
+    names = [piece[0] for piece in sorted(written, key=lambda piece: [*map(int, piece.groups())])]
+    pieces.write_text("ending", ending)
+    pieces.concatenate([*names, "ending"], target)
+    scratch.remove_created(except_for=set())

@@ -3,16 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-CELLS_SCHEMA = "row_id bigint, col_id bigint, value double"
 VECTOR_SCHEMA = "idx bigint, value double"
 
+# A value is a decimal number, or a failed reading: nothing, NaN or an infinity.
+CELL_RECORD = r"\A(?:\s*[-+]?[0-9]+\s*,){2}\s*(?:[-+.0-9eE]*|NaN|-?Infinity)\s*\z"
+
 
 def read_cells_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read `row,col,value` records, and fail on one that is malformed."""
-    return spark.read.csv(path, schema=CELLS_SCHEMA, mode="FAILFAST")
+    """Read `row,col,value` records, and fail on one that is malformed. Blank lines are skipped."""
+    line = F.col("value")
+    malformed = F.raise_error(F.concat(F.lit("malformed cell record: "), line))
+    fields = F.when(line.rlike(CELL_RECORD), F.split(line, ",")).otherwise(malformed)
+
+    def field(place: int, kind: str) -> Column:
+        text = F.col("fields")[place]
+        return F.coalesce(text.try_cast(kind), F.when(text.rlike(r"\S"), malformed))
+
+    lines = spark.read.text(path).where(line.rlike(r"\S"))
+    split = lines.withColumn("fields", F.explode(F.array(fields)))
+    typed = F.struct(field(0, "bigint"), field(1, "bigint"), field(2, "double"))
+    # Behind generators, every field is checked once, whichever of them a later step reads.
+    return split.select(F.inline(F.array(typed))).toDF("row_id", "col_id", "value")
 
 
 def write_cells_csv(cells: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -25,6 +41,15 @@ def read_vector_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, schema=VECTOR_SCHEMA, mode="FAILFAST")
 
 
+def read_numbered_csv(spark: SparkSession, path: str, n_atoms: int) -> DataFrame:
+    """Read the vectors `PATH.0`, `PATH.1` and so on, with those numbers as `atom`."""
+    vectors = (
+        read_vector_csv(spark, f"{path}.{atom}").selectExpr(f"{atom} AS atom", "idx", "value")
+        for atom in range(n_atoms)
+    )
+    return reduce(DataFrame.union, vectors)
+
+
 def write_vector_csv(vector: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write one vector's `index,value` records, by default in place of an earlier export."""
     vector.select("idx", "value").write.csv(path, mode=mode)

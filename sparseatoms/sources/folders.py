@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -20,8 +20,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path_of(self, name: str) -> str:
@@ -59,6 +59,23 @@ class Folder:
             finally:
                 stream.close()
 
+    def concatenate(self, names: Sequence[str], target: str) -> None:
+        """Join files, which may be used up, into a new one.
+
+        HDFS only relinks their blocks. Elsewhere their bytes are streamed through a small buffer.
+        """
+        parts = [self._child(name) for name in names if self.size_of(name)]
+        if len(parts) > 1 and self._fs.getUri().getScheme() == "hdfs":
+            following = self._gateway.new_array(self._hadoop_path, len(parts) - 1)
+            following[:] = parts[1:]
+            self._fs.concat(parts[0], following)
+            self._fs.rename(parts[0], self._hadoop_path(target))
+            return
+        with closing(self._fs.create(self._hadoop_path(target), False)) as joined:
+            for part in parts:
+                with closing(self._fs.open(part)) as stream:
+                    stream.transferTo(joined)
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Give a hidden path to write to, which is renamed to `name` if the block succeeds."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF8
 from collections import defaultdict
 from itertools import pairwise
 
@@ -19,7 +20,9 @@ from sparseatoms.plans.ordering import with_offsets
 # The path of a text file or folder, or lines that are already in a table.
 TextSource = str | DataFrame
 
-SCANNED_SCHEMA = "file_name string, split_start bigint, serial bigint, line string"
+SCANNED_SCHEMA = "file_name string, file_size bigint, split_start bigint, serial bigint, line string"
+
+COMPRESSED_FILE = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
 
 def read_lines(spark: SparkSession, source: TextSource) -> DataFrame:
@@ -42,6 +45,7 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame:
     """
     scanned = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_name",
+        "_metadata.file_size",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS serial",
         "value AS line",
@@ -49,19 +53,23 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame:
     placed = pin(
         map_batches(scanned, _place_in_splits, f"{SCANNED_SCHEMA}, split bigint, offset bigint")
     )
-    sizes = placed.groupBy("file_name", "split_start", "split").agg(
+    sizes = placed.groupBy("file_name", "file_size", "split_start", "split").agg(
         F.expr("count(*) AS n_lines"), F.expr("sum(octet_length(line) + 1) AS n_bytes")
     )
     numbered = with_offsets(sizes, ["file_name", "split_start"], first_row="n_lines")
-    splits = numbered.frame.selectExpr(
+    # The reader drops a byte order mark, which leaves a plain file longer than its lines.
+    is_longer = F.expr("file_size > sum(n_bytes) OVER (PARTITION BY file_name)")
+    mark = F.when(is_longer & ~F.col("file_name").rlike(COMPRESSED_FILE), len(BOM_UTF8)).otherwise(0)
+    splits = numbered.frame.withColumn("mark", mark).selectExpr(
         "split",
         "first_row",
         "sum(n_bytes) OVER (PARTITION BY file_name ORDER BY split_start) - n_bytes AS first_byte",
+        "mark",
     )
     return lookup_join(placed, splits, ["split"]).selectExpr(
         "first_row + serial - split AS row_id",
         "file_name",
-        "first_byte + offset AS byte_offset",
+        "if(first_byte + offset = 0, 0, mark + first_byte + offset) AS byte_offset",
         "line",
     )
 

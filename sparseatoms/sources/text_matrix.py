@@ -80,7 +80,7 @@ def check_text_matrix(
     n_cols: int | None = None,
     strict: bool = False,
 ) -> DataFrame:
-    """Write the invalid lines to a new table and return them; with `strict`, then fail on any.
+    """Replace a table by the invalid lines and return them; with `strict`, then fail on any.
 
     Lines are parsed as they are scanned, and only the offsets of the valid ones are shuffled.
     """
@@ -88,7 +88,7 @@ def check_text_matrix(
     parsed = parse_rows(lines, n_cols or _commonest_width(lines.distinct())).drop("vals")
     numbered = number_lines(_without_valid_text(parsed), offsets=lines)
     invalid = pin(numbered.where("reason IS NOT NULL").select(*PROBLEM_COLUMNS))
-    invalid.write.parquet(quarantine_dir)
+    invalid.write.parquet(quarantine_dir, mode="overwrite")
     if strict:
         _reject_first(invalid)
     return invalid

@@ -6,7 +6,9 @@ from itertools import combinations, islice
 
 import numpy as np
 
+from sparseatoms.queries.text_sql import LOAD_CELL_CSV
 from tests.support import model
+from tests.support.compare import run_sql
 from tests.support.dense_tables import Matrix, Tables
 
 EPOCH = date(1970, 1, 1)
@@ -25,6 +27,26 @@ def factorize_text_to_csv(tables: Tables):
     return tall.factor_rows(atoms)
 
 
+def recover_stopped_text_run(tables: Tables):
+    tall = tables.tall()
+    saved = (np.outer(atom.u.round(6), atom.z.round(6)) for atom in tall.learn(2, r=8))
+    return tall.cell_rows(tall.values - sum(saved))
+
+
+def chain_atom_jobs(tables: Tables):
+    cells = run_sql(f"SELECT row_id, col_id, value FROM ({LOAD_CELL_CSV})", tables.folder)
+    matrix = Matrix.of_cells(zip(*cells.to_pydict().values(), strict=True))
+    length, r = max(matrix.row_ids) + 1, max(1, round(len(matrix.col_ids) / 4))
+    starts = [[model.java_double_at(42, k * length + row) for row in matrix.row_ids] for k in range(3)]
+    atoms = model.factorize(matrix.values, np.array(starts), r, 0.01, norm="raw", codes="refit")
+    return matrix.factor_rows(atoms)
+
+
+def factorize_many_atoms(tables: Tables):
+    wide = tables.matrix("wide_cells")
+    return wide.factor_rows(wide.learn(50))
+
+
 def factorize_whitened_rows(tables: Tables):
     tall = tables.tall()
     tall = tall.rows_where(np.ptp(tall.values, axis=1) > 0)

@@ -40,6 +40,16 @@ def java_doubles(seed: int) -> Iterator[float]:
         yield ((first >> 22) * 2**27 + (state >> 21)) / 2**53
 
 
+def java_double_at(seed: int, k: int) -> float:
+    """Draw `k` of `java_doubles`, reached by repeated squaring of the generator's step."""
+    state, (factor, added), n_steps = (seed ^ 0x5DEECE66D) % 2**48, (0x5DEECE66D, 11), 2 * k
+    while n_steps:
+        if n_steps % 2:
+            state = (factor * state + added) % 2**48
+        factor, added, n_steps = factor**2 % 2**48, (factor + 1) * added % 2**48, n_steps // 2
+    return next(java_doubles(state ^ 0x5DEECE66D))
+
+
 def normalized(x: np.ndarray, norm: str = "centered", noise: float = 0.0) -> np.ndarray | None:
     spread = np.linalg.norm(x - x.mean())
     if spread <= max(1e-12 * np.linalg.norm(x), noise):

@@ -11,15 +11,19 @@ from sparseatoms import FitSettings, cli
 from sparseatoms.jobs import resumable
 from sparseatoms.jobs.loads import AtomStore, MatrixStore
 from sparseatoms.jobs.resumable import ChangedInputError, ResumableFactorization
+from sparseatoms.learning import fit
+from sparseatoms.plans import limits
+from sparseatoms.queries import factorizations, reports
 from sparseatoms.queries.matrices_sql import MERGE_CELL_LOADS
 from sparseatoms.queries.text_sql import VALIDATE_REQUESTS
 from sparseatoms.sources.csv_files import read_cells_csv
 from sparseatoms.sources.tables import SCHEMAS
-from tests.support import frames
+from tests.support import expected_fits, frames, model
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.dense_tables import Matrix, Tables
 from tests.support.files import snapshot, text_of
 from tests.support.odd_tables import planted
+from tests.support.plans import LAYOUTS
 
 MATRIX = Matrix(planted(np.random.default_rng(1), 14, 8), list(range(14)), list(range(8)))
 FIT = FitSettings(r=3)
@@ -94,8 +98,63 @@ def test_a_job_that_cannot_run_says_why_and_writes_nothing(
 
 
 def test_validate_counts_the_invalid_lines(run, matrix_file, capsys):
-    run("validate -i @matrix.txt -o @invalid")
-    assert capsys.readouterr().out == "1 invalid lines\n"
+    for _ in range(2):
+        run("validate -i @matrix.txt -o @invalid")
+        assert capsys.readouterr().out == "1 invalid lines\n"
+
+
+def test_a_stopped_text_run_keeps_its_atoms_and_can_be_recovered(
+    spark, run, matrix_file, tmp_path, monkeypatch, capsys
+):
+    learn_atom = fit.learn_atom
+
+    def stop_in_the_third_atom(matrix, settings, start, target):
+        if target and len(target.removed) == 2:
+            raise KeyboardInterrupt
+        return learn_atom(matrix, settings, start, target)
+
+    monkeypatch.setattr(fit, "learn_atom", stop_in_the_third_atom)
+    with pytest.raises(KeyboardInterrupt):
+        run("factorize -i @matrix.txt -r 0.375 -m 3 -z 42 -d @ -o @ -x s")
+    recover = "recover -i @matrix.txt --atoms @s_D.txt --codes @s_z.txt -o @residual"
+    run(recover)
+    assert capsys.readouterr().out == "2 finished atoms\n"
+    saved = sum(np.outer(atom.u.round(6), atom.z.round(6)) for atom in MATRIX.learn(2, r=3))
+    residual = read_cells_csv(spark, str(tmp_path / "residual"))
+    assert_same_rows(residual, MATRIX.cell_rows(MATRIX.values - saved))
+
+    # These lines are made up for the test: too short, unfinished, and unevenly divided.
+    for lines in ["1 " * 7 + "\n", "1 " * 8, "1 " * 7 + "\n" + "1 " * 9 + "\n"]:
+        (tmp_path / "s_z.txt/part-00000002.txt").write_text(lines)
+        with pytest.raises(SystemExit):
+            run(recover)
+        assert "whole line of 8 numbers" in capsys.readouterr().err
+
+
+def test_atom_jobs_with_java_starts_equal_the_csv_factorization(run, matrix_file, tmp_path):
+    fit_options = "-j -r 0.375 -z 42 -e 0.2 --norm raw --codes refit"
+    run(f"factorize --format csv -i @matrix.txt -m 2 -d @whole -o @whole -x s {fit_options}")
+    run("ingest -i @matrix.txt -o @cells0 --quarantine @invalid")
+    for atom in (0, 1):
+        files = f"-i @cells{atom} -d @u{atom} -o @z{atom} --residual @cells{atom + 1}"
+        run(f"learn-atom {files} --atom {atom} --length 15 {fit_options}")
+    assert records_of(tmp_path / "u1") == pytest.approx(records_of(tmp_path / "whole/s_D.txt.1"))
+    assert records_of(tmp_path / "z1") == pytest.approx(records_of(tmp_path / "whole/s_z.txt.1"))
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [*LAYOUTS.values(), LAYOUTS["columns"] | {limits.TASK_VALUES: 0}],
+    ids=[*LAYOUTS, "distributed columns"],
+)
+def test_many_atoms_are_saved_with_their_run_times(spark, configure, run, tmp_path, settings):
+    configure(settings | {limits.PAGE_VECTORS: 2})
+    frames.cells(spark, MATRIX.values).write.parquet(str(tmp_path / "cells"))
+    run("learn-many -i @cells -o @many -m 3 -r 0.375 -e 0.3 -z 42")
+    factors = spark.read.parquet(str(tmp_path / "many/factors")).drop("batch")
+    assert_same_rows(factors, MATRIX.factor_rows(MATRIX.learn(3, r=3, epsilon=0.3)))
+    atoms, milliseconds = records_of(tmp_path / "many/run_times").T
+    assert atoms.tolist() == [0, 1, 2] and all(milliseconds > 0)
 
 
 def test_a_chain_of_atom_jobs_equals_one_factorization(spark, run, matrix_file, tmp_path):
@@ -216,3 +275,45 @@ def test_a_stream_catches_up_and_shows_its_result(run, odd_tables, capsys, line,
     run(line.format(**{name: f"{odd_tables}/{name}.parquet" for name in SCHEMAS}) + " -o @state")
     header, *rows = (row for row in capsys.readouterr().out.splitlines() if row.startswith("|"))
     assert column in header and rows
+
+
+@pytest.fixture
+def saved_by(spark, odd_tables, tmp_path, monkeypatch):
+    """Runs a query, and reads back a table that it has written besides its result."""
+
+    def read(query, table: str):
+        monkeypatch.setattr(f"{query.__module__}.scratch_folder", lambda *_: str(tmp_path))
+        query(spark, odd_tables)
+        return spark.read.parquet(str(tmp_path / table))
+
+    return read
+
+
+def test_the_best_restart_is_saved(spark, saved_by, odd_tables, tmp_path):
+    (seed,) = (row[0] for row in expected_fits.best_of_restarts(Tables(odd_tables)) if row[-1])
+    (best,) = Tables(odd_tables).tall().learn(1, r=8, seed=seed)
+    assert frames.values(saved_by(reports.best_of_restarts, "atoms")) == pytest.approx(best.u)
+    assert frames.values(*read_tables(spark, tmp_path, "codes")) == pytest.approx(best.z)
+
+
+def test_the_codes_of_refined_atoms_are_saved(saved_by, odd_tables):
+    sparse = Tables(odd_tables).matrix("sparse_cells")
+    guesses = Tables(odd_tables).vectors("row_vectors", "atom_id", sparse).values()
+    expected = [model.fit_atom(sparse.values, guess, sparse.eighth, 0.01).z for guess in guesses]
+    codes = saved_by(factorizations.refine_given_atoms, "codes")
+    assert frames.as_matrix(codes) == pytest.approx(np.array(expected))
+
+
+def test_the_atoms_of_the_suppliers_are_saved(saved_by, odd_tables):
+    facts = Tables(odd_tables).records("lineitem", "l_suppkey", "l_partkey", "l_quantity")
+    expected = [atom.u for atom in Matrix.of_cells(facts).learn(2, epsilon=0.1)]
+    atoms = saved_by(factorizations.factorize_supplier_parts, "atoms")
+    assert frames.as_matrix(atoms, column="l_suppkey") == pytest.approx(np.array(expected))
+
+
+def test_the_codes_of_the_users_are_saved(saved_by, odd_tables):
+    events = Tables(odd_tables).records("events", "ts", "user_id", "value")
+    daily = (((ts.date() - expected_fits.EPOCH).days, *rest) for ts, *rest in events if ts)
+    expected = [atom.z for atom in Matrix.of_cells(daily).learn(2, epsilon=0.1)]
+    codes = saved_by(factorizations.factorize_daily_activity, "codes")
+    assert frames.as_matrix(codes, column="user_id") == pytest.approx(np.array(expected))
