@@ -6,18 +6,20 @@ before the current one, for readers that have already opened them.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import reduce
 from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparseatoms.plans.limits import BROADCAST_BYTES
+from sparseatoms.plans.lineage import pin_counted
 from sparseatoms.sources.folders import Folder, Versions
-
-# Batches that may wait beside a merged table's base before they are merged into it.
-MAX_PENDING_BATCHES = 16
+from sparseatoms.sources.tables import write_partitioned
 
 BatchId = int | str
 
@@ -98,9 +100,11 @@ class MergedTable:
     """A table with one row per key, into which batches are upserted.
 
     `merge` names the aggregate that combines a stored value with a new one, such as a sum or a
-    maximum; all other columns are the key. Rewriting a large table for each small batch would
-    take quadratic time, so batches wait beside the base, and are merged when read, until they
-    reach half its size. A change becomes visible all at once.
+    maximum; all other columns are the key. Each batch becomes a part of the table, and a part is
+    rewritten only once those after it have reached half its size. So there are few parts, and a
+    row is rewritten a logarithmic number of times. A change becomes visible all at once.
+
+    A read that filters on the key columns `partition_by` opens only the files that match.
     """
 
     def __init__(
@@ -109,10 +113,12 @@ class MergedTable:
         path: str,
         schema: str,
         merge: Mapping[str, Callable[[str], Column]],
+        partition_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema)
-        self._merge = merge
+        self._merge, self._partition_by = merge, partition_by
+        self._keys = [name for name in self.schema.names if name not in merge]
         self._versions = Versions(spark, path)
 
     def upsert(self, batch_id: BatchId, rows: DataFrame) -> bool:
@@ -120,39 +126,50 @@ class MergedTable:
         state = self._state()
         if state.includes(batch_id):
             return False
-        rows, kept = rows.select(self.schema.names), state.parts
-        if self._rewrite_is_due(list(state.parts.values())):
-            rows, kept = rows.unionByName(self._scan(state.parts)), {}
+        due = self._due_for_merging(state.parts)
+        kept = {name: size for name, size in state.parts.items() if name not in due}
+        rows = self._merged(reduce(DataFrame.union, map(self._scan, due), rows[self.schema.names]))
         folder = self._versions.folder
         with self._versions.adding() as version:
-            self._merged(rows).write.parquet(version.path)
+            write_partitioned(rows, version.path, self._partition_by)
             parts = {**kept, version.name: folder.size_of(version.name)}
             version.notes.update(asdict(state.after(batch_id, parts)))
         folder.remove_created(except_for={*state.parts, *parts})
         return True
 
-    def read(self) -> DataFrame:
-        parts = self._state().parts
-        if not parts:
-            return self.spark.createDataFrame([], self.schema)
-        return self._scan(parts) if len(parts) == 1 else self._merged(self._scan(parts))
+    def read(self, condition: Column | str = "true") -> DataFrame:
+        """The rows whose keys meet the condition.
+
+        While the later parts are small, only the first part's rows with their keys are shuffled.
+        """
+        parts = [self._scan(part).where(condition) for part in self._state().parts]
+        if len(parts) < 2:
+            return parts[0] if parts else self.spark.createDataFrame([], self.schema)
+        base, later = parts[0], reduce(DataFrame.union, parts[1:])
+        key = F.struct(*self._keys)
+        changed = pin_counted(later.select(key.alias("changed")).distinct())
+        if changed.n_bytes > BROADCAST_BYTES.of(self.spark):
+            return self._merged(base.union(later))
+        untouched, touched = (
+            base.join(F.broadcast(changed.frame), key == F.col("changed"), how)
+            for how in ("left_anti", "left_semi")
+        )
+        return untouched.union(self._merged(touched.union(later)))
 
     def _state(self) -> _MergeState:
         latest = self._versions.latest()
         return _MergeState(**latest.notes) if latest else _MergeState({}, 0, [])
 
     @staticmethod
-    def _rewrite_is_due(sizes: Sequence[int]) -> bool:
-        if not sizes:
-            return False
-        base, *pending = sizes
-        return len(pending) >= MAX_PENDING_BATCHES or 2 * sum(pending) >= base
+    def _due_for_merging(parts: Mapping[str, int]) -> list[str]:
+        sizes = list(parts.values())
+        outgrown = (k for k, size in enumerate(sizes) if size <= 2 * sum(sizes[k + 1 :]))
+        return list(parts)[next(outgrown, len(sizes)) :]
 
-    def _scan(self, parts: Iterable[str]) -> DataFrame:
-        paths = map(self._versions.folder.path_of, parts)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _scan(self, part: str) -> DataFrame:
+        path = self._versions.folder.path_of(part)
+        return self.spark.read.schema(self.schema).parquet(path).select(self.schema.names)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        keys = [name for name in self.schema.names if name not in self._merge]
         totals = [combine(name).alias(name) for name, combine in self._merge.items()]
-        return rows.groupBy(keys).agg(*totals).select(self.schema.names)
+        return rows.groupBy(self._keys).agg(*totals).select(self.schema.names)

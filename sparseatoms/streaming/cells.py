@@ -16,7 +16,9 @@ from sparseatoms.plans.lineage import pin_counted
 from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.batch_tables import AppendedTable, MergedTable, ReplacedTable
 from sparseatoms.sources.tables import READINGS_SCHEMA
-from sparseatoms.streaming.job import StreamJob
+from sparseatoms.streaming.job import StreamJob, bucket_of, touched_by
+
+TOTALS_SCHEMA = "signal_id bigint, idx bigint, value double, bucket int"
 
 
 class RowScores(StreamJob):
@@ -50,22 +52,30 @@ class RowScores(StreamJob):
 class SparseCodes(StreamJob):
     """Keeps the `r` strongest columns current for `signals` of `signal_id`, `row_id` and `value`.
 
-    The totals of all columns are stored, because one that has fallen behind can return.
+    The totals of all columns are stored, because one that has fallen behind can return. A batch
+    ranks only the buckets of columns that it touches; the `leaders` of the others are remembered.
     """
 
     def __init__(self, spark: SparkSession, path: str, signals: DataFrame, r: int):
         super().__init__(spark, path)
         self._signals, self._r = signals.withColumnRenamed("row_id", "idx"), r
         self.totals = MergedTable(
-            spark, f"{path}/totals", "signal_id bigint, idx bigint, value double", {"value": F.sum}
+            spark, f"{path}/totals", TOTALS_SCHEMA, {"value": F.sum}, partition_by=["bucket"]
         )
+        self.leaders = ReplacedTable(spark, f"{path}/leaders", TOTALS_SCHEMA)
         self.codes = ReplacedTable(
             spark, f"{path}/codes", "signal_id bigint, col_id bigint, value double, rank int"
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.upsert(batch_id, vecmat(self._signals, batch, ["signal_id"]))
-        strongest = top_r(self.totals.read(), self._r, ["signal_id"], computed=True)
+        changes = vecmat(self._signals, batch, ["signal_id"])
+        self.totals.upsert(batch_id, changes.withColumn("bucket", bucket_of("idx")))
+        touched = touched_by(batch, "col_id")
+        leaders = top_r(self.totals.read(touched), self._r, ["signal_id", "bucket"], computed=True)
+        others = self.leaders.read().where(~touched)
+        self.leaders.replace(batch_id, others.unionByName(leaders.drop("rank")))
+
+        strongest = top_r(self.leaders.read(), self._r, ["signal_id"], computed=True)
         codes = strongest.selectExpr("signal_id", "idx AS col_id", "value", "int(rank) AS rank")
         self.codes.replace(batch_id, codes)
 

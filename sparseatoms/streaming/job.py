@@ -6,7 +6,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sparseatoms.plans.arrow import Batches, map_batches
@@ -14,6 +15,20 @@ from sparseatoms.plans.arrow import Batches, map_batches
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Stored rows lie in buckets of neighbouring ids, so that a batch reads only those that it touches.
+N_BUCKETS = 1_024
+IDS_PER_RUN = 256
+
+
+def bucket_of(key: str) -> Column:
+    return F.expr(f"int(pmod({key} div {IDS_PER_RUN}, {N_BUCKETS}))")
+
+
+def touched_by(batch: DataFrame, key: str) -> Column:
+    """Whether a `bucket` is one of those, at most `N_BUCKETS`, that the batch has ids of."""
+    buckets = batch.dropna(subset=key).select(bucket_of(key)).distinct().collect()
+    return F.col("bucket").isin([bucket for (bucket,) in buckets])
+
 
 class StreamJob(ABC):
     """A stream that is applied, batch by batch, to tables under `path`.

@@ -13,6 +13,7 @@ from sparseatoms.functions.arrays import array_literal, squared_norm
 from sparseatoms.learning.by_rows import RowLayout, RowSummary, merge_summaries, summarize
 from sparseatoms.learning.dictionary import Dictionary
 from sparseatoms.learning.fit import atoms_in_turn
+from sparseatoms.learning.prepare import prepare_rows
 from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import HashedStarts, attach
 from sparseatoms.operators.lines import LINE_KEYS, parse_rows, valid_rows
@@ -100,6 +101,9 @@ class OnlineDictionary(StreamJob):
     batch is summarized on the cluster and merged in, and the codes are fitted to the result.
     They are the codes that one batch run over all rows would give, however the rows were
     ordered or batched.
+
+    Where that summary would exceed `MODEL_VALUES`, the parsed rows are stored in its place. The
+    codes are the same, but each batch then learns them from all stored rows.
     """
 
     identity = LINE_KEYS
@@ -114,8 +118,8 @@ class OnlineDictionary(StreamJob):
         seed: int,
     ):
         super().__init__(spark, path)
-        if (n_cols + n_atoms) ** 2 > MODEL_VALUES.of(spark):
-            raise ValueError(f"the summary of {n_cols} columns would exceed {MODEL_VALUES.key}")
+        self._is_narrow = (n_cols + n_atoms) ** 2 <= MODEL_VALUES.of(spark)
+        self._rows = AppendedTable(spark, f"{path}/rows", "idx bigint, vals array<double>")
         self._n_cols, self._settings = n_cols, settings
         self._starts = HashedStarts(seed, range(n_atoms))
         self._parameters = {"n_cols": n_cols, "n_atoms": n_atoms, "seed": seed, **asdict(settings)}
@@ -127,27 +131,33 @@ class OnlineDictionary(StreamJob):
         saved = self.model.notes()
         if saved and saved["parameters"] != self._parameters:
             raise ValueError(f"the model in {path} was learned with {saved['parameters']}")
+        if saved:
+            self._is_narrow = "summary" in saved
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A line has no number while earlier ones may still come, so its identity picks its draws.
         return valid_rows(stream, self._n_cols).select(F.xxhash64(*LINE_KEYS).alias("idx"), "vals")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        blocks = Blocks.of_dense(attach(batch, [self._starts]), self._n_cols)
-        summary = summarize(blocks, self._n_cols, len(self._starts), narrow=True)
-        if saved := self.model.notes():
-            summary = RowSummary(*merge_summaries([*map(np.array, saved["summary"])], summary))
-        matrix = RowLayout(blocks, np.arange(self._n_cols), summary)
-        fits = list(atoms_in_turn(matrix, self._settings, matrix.starts))
+        notes = {"parameters": self._parameters}
+        if self._is_narrow:
+            blocks = Blocks.of_dense(attach(batch, [self._starts]), self._n_cols)
+            summary = summarize(blocks, self._n_cols, len(self._starts), narrow=True)
+            if saved := self.model.notes():
+                summary = RowSummary(*merge_summaries([*map(np.array, saved["summary"])], summary))
+            notes["summary"] = [array.tolist() for array in summary]
+            matrix = RowLayout(blocks, np.arange(self._n_cols), summary)
+        else:
+            self._rows.append(batch_id, batch)
+            rows = self._rows.read().withColumnRenamed("idx", "row_id")
+            matrix = prepare_rows(rows, [self._starts], n_cols=self._n_cols)
+        with matrix:
+            fits = list(atoms_in_turn(matrix, self._settings, matrix.starts))
 
         shares = array_literal([fit.residual.explained for fit in fits], "double")
         codes = Dictionary(matrix, fits).codes().withColumn("explained", F.expr(f"{shares}[atom]"))
-        self.model.replace(
-            batch_id,
-            codes.selectExpr("*", "idx AS col_id", f"{matrix.n_rows}L AS n_rows"),
-            parameters=self._parameters,
-            summary=[array.tolist() for array in summary],
-        )
+        model = codes.selectExpr("*", "idx AS col_id", f"{matrix.n_rows}L AS n_rows")
+        self.model.replace(batch_id, model, **notes)
 
     def current(self) -> DataFrame:
         """Every entry of every code, the share `explained` up to its atom, and the rows seen."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 from sparseatoms.jobs.requests import RESULT_SCHEMAS, requested_lines, run_requests
 from sparseatoms.operators.generate import declared_positions
 from sparseatoms.plans.joins import lookup_join
+from sparseatoms.plans.lineage import scratch_folder
 from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.batch_tables import AppendedTable, MergedTable
-from sparseatoms.streaming.job import StreamJob
+from sparseatoms.sources.tables import write_partitioned
+from sparseatoms.streaming.job import StreamJob, bucket_of, touched_by
 
 
 class RequestService(StreamJob):
     """Factorizes stored text matrices as requests for them arrive.
 
     `tables` holds the `atoms`, `codes` and `summary` of every request, and the `skipped` ones.
+    Each run first copies the lines into buckets of matrices, of which a batch reads only its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, lines: DataFrame):
@@ -30,13 +33,23 @@ class RequestService(StreamJob):
         }
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        results = run_requests(batch, requested_lines(batch, self._lines))._asdict()
+        results = run_requests(batch, self.lines_for(batch))._asdict()
         appends = (partial(self.tables[name].append, batch_id, results[name]) for name in results)
         run_together(self.spark, *appends)
 
     def current(self) -> DataFrame:
         return self.tables["summary"].read()
 
+    def lines_for(self, batch: DataFrame) -> DataFrame:
+        return requested_lines(batch, self._buckets.where(touched_by(batch, "matrix_id")))
+
+    @cached_property
+    def _buckets(self) -> DataFrame:
+        lines = self._lines.withColumn("bucket", bucket_of("matrix_id"))
+        path = scratch_folder(self.spark, "lines")
+        write_partitioned(lines, path, ["bucket"])
+        return self.spark.read.schema(lines.schema).parquet(path)
+
 
 class OutputOwners(StreamJob):
     """Tracks which request owns each per-atom output, as reruns with one prefix overwrite them.

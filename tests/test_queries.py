@@ -24,6 +24,14 @@ ALGEBRA = [q for q in QUERIES if q.__module__ in (m.__name__ for m in (text, vec
 JOINING = [streams.stream_row_scores, streams.stream_sparse_codes, streams.stream_current_outputs]
 REQUESTS = [factorizations.factorize_requests, streams.stream_factorize_requests]
 PROJECTIONS = [text.project_rows_on_codes, streams.stream_code_drift]
+WITH_GIVEN_VECTORS = [
+    factorizations.alternating_step,
+    factorizations.deflate_known_signals,
+    factorizations.refine_given_atoms,
+    reports.audit_given_factors,
+    reports.convergence_trace,
+    reports.match_atoms_to_signals,
+]
 
 # Between them, these use every operation of a layout.
 FITS = [
@@ -73,8 +81,9 @@ CASES = [
         [reports.sparsity_sweep],
         MANY_PARTITIONS | LAYOUTS["columns"] | {limits.SELECTION_VALUES: 40},
     ),
-    *cases("large_requests", REQUESTS, NO_BROADCASTS | {limits.REQUEST_VALUES: 35}),
-    *cases("long_lines", [matrices.append_atoms_text], MANY_PARTITIONS | {limits.LINE_VALUES: 10}),
+    *cases("large_requests", REQUESTS, NO_BROADCASTS | {limits.TASK_VALUES: 35}),
+    *cases("several_pages", WITH_GIVEN_VECTORS, {limits.PAGE_VECTORS: 2}),
+    *cases("stored_rows", [streams.stream_online_dictionary], {limits.MODEL_VALUES: 1_000}),
     *cases("many_codes", PROJECTIONS, {limits.MODEL_VALUES: 64}),
     *cases("no_broadcasts", ALGEBRA + JOINING, MANY_PARTITIONS | NO_BROADCASTS),
     *cases("empty", QUERIES, {}, "empty_tables"),

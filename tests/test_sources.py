@@ -7,9 +7,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from sparseatoms.plans.limits import LINE_VALUES
 from sparseatoms.sources import csv_files
-from sparseatoms.sources.atoms_text import read_atoms_text, write_atoms_text
+from sparseatoms.sources.atoms_text import append_lines, read_atoms_text, write_atoms_text
 from sparseatoms.sources.batch_tables import AppendedTable, MergedTable, ReplacedTable
 from sparseatoms.sources.text import read_indexed_lines
 from sparseatoms.sources.text_matrix import InvalidMatrixError, check_text_matrix, read_text_matrix
@@ -42,6 +41,12 @@ def test_lines_are_numbered_however_files_are_split(spark, configure, tmp_path,
     assert [(Path(row.file_name).name, row.byte_offset, row.line) for row in found] == expected
 
 
+@pytest.mark.parametrize("ending", ["", "\n"])
+def test_a_byte_order_mark_counts_towards_the_offsets(spark, tmp_path, ending):
+    lines = read_indexed_lines(spark, text_file(tmp_path, f"\ufeff1 2\n3 4{ending}"))
+    assert_same_rows(lines.select("byte_offset", "line"), [(0, "1 2"), (7, "3 4")])
+
+
 def test_compressed_files_are_read(spark, tmp_path):
     (tmp_path / "matrix.txt.gz").write_bytes(gzip.compress(b"1 2\n3 4\n"))
     assert_same_rows(read_text_matrix(spark, str(tmp_path)).rows, [(0, [1, 2]), (1, [3, 4])])
@@ -93,9 +98,18 @@ def test_cells_survive_csv_exactly_and_a_second_export_replaces_the_first(spark,
     assert len(text_of(tmp_path).splitlines()) == len(cells)
 
 
-def test_a_malformed_cell_file_fails(spark, tmp_path):
-    with pytest.raises(SPARK_FAILURE):
-        csv_files.read_cells_csv(spark, text_file(tmp_path, "0,0,1\n0,x,1\n")).collect()
+@pytest.mark.parametrize(
+    "record", ["0,x,1", "1,,3", "1,2,2d", "1,2,0x1p3", "1,2,1e", "1,2", "1,2,3,4", f"{2**63},0,1"]
+)
+def test_a_malformed_cell_file_fails(spark, tmp_path, record):
+    # The broken records are made up for the test.
+    with pytest.raises(SPARK_FAILURE, match="malformed cell record"):
+        csv_files.read_cells_csv(spark, text_file(tmp_path, f"0,0,1\n{record}\n")).collect()
+
+
+def test_failed_readings_and_negative_ids_are_not_malformed(spark, tmp_path):
+    cells = csv_files.read_cells_csv(spark, text_file(tmp_path, "-1,0,\r\n\n0, 1 ,-Infinity\n1,0,NaN"))
+    assert_same_rows(cells, [(-1, 0, None), (0, 1, -np.inf), (1, 0, np.nan)])
 
 
 def test_writing_an_atom_again_leaves_the_others(spark, tmp_path):
@@ -106,12 +120,12 @@ def test_writing_an_atom_again_leaves_the_others(spark, tmp_path):
     assert text_of(tmp_path / "atom=0") == "0,5.0\n"
 
 
-@pytest.mark.parametrize("line_limit", [100, 2], ids=["whole lines", "continued lines"])
-def test_later_runs_append_their_lines(spark, configure, tmp_path, line_limit):
-    configure({LINE_VALUES: line_limit})
+@pytest.mark.parametrize("settings", [{}, MANY_PARTITIONS], ids=["one task", "many tasks"])
+def test_later_runs_append_their_lines(spark, configure, tmp_path, settings):
+    configure(settings)
     first, second = [[8, 0.0078125, 0], [-0.5, 1234567, 0.0234375]], [[1, 2, 3]]
     for run in (first, [], second):
-        write_atoms_text(frames.vectors(spark, run).repartition(3), str(tmp_path), length=3)
+        write_atoms_text(frames.vectors(spark, run).repartition(3), str(tmp_path))
     assert text_of(tmp_path) == (
         "8.000000 0.007812 0.000000 \n"
         "-0.500000 1234567.000000 0.023438 \n"
@@ -121,6 +135,16 @@ def test_later_runs_append_their_lines(spark, configure, tmp_path, line_limit):
     assert read_back == pytest.approx(np.array(first + second), abs=1e-6)
 
 
+def test_a_plain_reader_sees_whole_lines_however_long(spark, configure, tmp_path):
+    configure(MANY_PARTITIONS | {"spark.sql.files.maxRecordsPerFile": 5_000})
+    vectors = [np.arange(100_001.0), np.array([-1.0])]
+    for vector in vectors:
+        append_lines({str(tmp_path): frames.vector(spark, vector)})
+    lines = sorted((row.value for row in spark.read.text(str(tmp_path)).collect()), reverse=True)
+    assert lines == ["".join(f"{x:.6f} " for x in vector) for vector in vectors]
+    assert not list(tmp_path.glob("_*"))
+
+
 def test_long_lines_of_one_file_are_read_by_many_tasks(spark, configure, tmp_path):
     configure(SMALL_SPLITS)
     vectors = np.arange(9_000.0).reshape(3, -1)
@@ -141,10 +165,12 @@ def test_upserts_add_up_whether_or_not_they_wait_beside_the_base(spark, tmp_path
     table, expected = totals_table(spark, tmp_path), np.random.default_rng(0).random(20_000)
     assert table.read().isEmpty()
     table.upsert("base", frames.vector(spark, expected))
-    for batch in range(20):
+    base = set(tmp_path.rglob("*"))
+    for batch in range(40):
         assert table.upsert(batch, frames.vector(spark, {batch % 3: 1}))
         expected[batch % 3] += 1
     assert frames.values(table.read()) == pytest.approx(expected)
+    assert base <= set(tmp_path.rglob("*")), "small batches have rewritten the large base"
     assert len(list(tmp_path.iterdir())) < 6
 
 

@@ -1,5 +1,6 @@
 """Streams whose input arrives in pieces and out of order, and which are stopped at a bad moment."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -13,6 +14,7 @@ from sparseatoms.streaming.cells import DailyColumnTotals, RowScores, SparseCode
 from sparseatoms.streaming.job import STATE_STORE_SETTING
 from sparseatoms.streaming.lines import CodeDrift, LineIngest, OnlineDictionary
 from sparseatoms.streaming.requests import OutputOwners, RequestService
+from tests.support import frames
 from tests.support.answers import assert_right_answer
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.odd_tables import write_table
@@ -108,3 +110,19 @@ def test_an_online_model_is_not_continued_with_other_parameters(spark, odd_table
     job.catch_up(stream_table(spark, odd_tables, "tall_lines"))
     with pytest.raises(ValueError, match="was learned with"):
         OnlineDictionary(spark, str(tmp_path), 32, 2, FitSettings(r=8), seed=2)
+
+
+def test_a_request_reads_only_its_own_bucket_of_lines(spark, tmp_path):
+    lines = spark.range(0, 5_000, 100).selectExpr("id AS matrix_id", "0L AS byte_offset", "'1' AS line")
+    batch = spark.range(1_300, 1_301).toDF("matrix_id")
+    found = RequestService(spark, str(tmp_path), lines).lines_for(batch)
+    assert [row.matrix_id for row in found.collect()] == [1_300]
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = 5", frames.final_plan(found))
+
+
+def test_columns_of_untouched_buckets_return_when_others_fall_behind(spark, tmp_path):
+    signals = spark.sql("SELECT 1L AS signal_id, 0L AS row_id, 1D AS value")
+    job = SparseCodes(spark, str(tmp_path), signals, r=2)
+    job.apply(frames.records(spark, [(0, 1, 9), (0, 2, 8), (0, 3, 1), (0, 5_000, 7)]), 0)
+    job.apply(frames.records(spark, [(0, 1, -9), (0, 2, -9)]), 1)
+    assert_same_rows(job.current(), [(1, 5_000, 7, 1), (1, 3, 1, 2)])
