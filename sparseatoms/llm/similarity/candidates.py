@@ -15,7 +15,7 @@ from sparseatoms.llm.similarity import segments
 from sparseatoms.llm.similarity.shingles import Similarity
 from sparseatoms.plans.joins import even_join, lookup_join, many_to_many_join
 from sparseatoms.plans.limits import shuffle_partitions
-from sparseatoms.plans.lineage import Counted, pin, pin_counted
+from sparseatoms.plans.lineage import Counted, pin_counted
 
 # A standing has the binary logarithm of the class's size above this many bits of its hashed id.
 CLASS_BITS = 56
@@ -27,27 +27,13 @@ LARGE_CLASS = 4 << CLASS_BITS
 HUBS_PER_TEXT = 2
 
 
-def own_units(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """What each text can cover with subsets that no other text has, and that so cost nothing.
-
-    `n_clear` counts the bands in which they meet its need, so that it has no partner there.
-    `novelty` is the largest share of a need that they meet. Texts without any are left out.
-    """
-    holders = segments.subsets(texts, similarity).groupBy("key").agg(
-        F.count("*").alias("n"), *(F.min(name).alias(name) for name in ("doc_id", "band", "need"))
-    )
-    free = holders.where("n = 1").groupBy("doc_id", "band", "need").count()
-    return free.groupBy("doc_id").agg(
-        F.expr("count_if(count >= need) AS n_clear"), F.expr("max(count / need) AS novelty")
-    )
-
-
 def hub_candidates(texts: DataFrame, sketches: Counted, similarity: Similarity) -> DataFrame:
     """A few likely partners of each text. They only save work for the exact search.
 
     Every anchor proposes its least novel holder, and a random one in case that is an outlier.
+    The less `novelty` a text has, the nearer it is to the middle of its group.
     """
-    anchors = pin(segments.anchors(texts.select("doc_id", "novelty", "text"), similarity))
+    anchors = pin_counted(segments.anchors(texts, similarity)).frame
     holder = F.struct(F.col("novelty").alias("other_novelty"), F.col("doc_id").alias("other_id"))
     hubs = anchors.groupBy("key").agg(
         F.array(F.min(holder), F.min_by(holder, F.xxhash64("key", "doc_id"))).alias("hubs"),
@@ -71,19 +57,26 @@ def standings(classes: DataFrame) -> DataFrame:
 
 
 def contested(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The `doc_id` of texts that cannot meet a need with subsets that only their class has."""
+    """The `doc_id` of texts that cannot meet a need with subsets that only their class has.
+
+    Such a text `probes` unless it can meet every need with subsets that no higher class has.
+    """
     subsets = segments.subsets(texts, similarity)
-    holders = subsets.groupBy("key").agg(F.expr("min(standing) < max(standing) AS is_shared"))
-    marked = lookup_join(subsets, holders.where("is_shared"), ["key"], "left")
-    free = marked.groupBy("doc_id", "band", "need").agg(F.expr("count_if(is_shared IS NULL) AS n"))
-    return free.where("n < need").select("doc_id")
+    holders = subsets.groupBy("key").agg(F.min("standing").alias("low"), F.max("standing").alias("top"))
+    marked = lookup_join(subsets, holders.where("low < top").drop("low"), ["key"], "left")
+    free = marked.groupBy("doc_id", "band", "need").agg(
+        F.expr("count_if(top IS NULL) AS n_own"), F.expr("count_if(top = standing) AS n_led")
+    )
+    short = free.where("n_own < need")
+    return short.groupBy("doc_id").agg(F.expr("any(n_own + n_led < need) AS probes"))
 
 
 def exact_candidates(texts: DataFrame, sketches: Counted, similarity: Similarity) -> DataFrame:
-    """Candidates that include every link between two classes of these texts."""
+    """Candidates that include every link from a text that `probes` to one of a higher class."""
     postings = segments.neighbourhoods(texts, similarity)
+    probing = segments.neighbourhoods(texts.where("probes"), similarity)
     address = ["key", "is_deletion"]
-    probes = pin(_allocate(postings))
+    probes = pin_counted(_allocate(probing, _list_lengths(postings))).frame
     index = lookup_join(postings, probes.select(*address).distinct(), address, "left_semi")
     index = even_join(index, sketches, ["doc_id"]).selectExpr(
         *address,
@@ -106,23 +99,27 @@ def as_other(table: Counted) -> Counted:
     return table._replace(frame=table.frame.toDF(*names))
 
 
-def _allocate(postings: DataFrame) -> DataFrame:
-    """The look-ups of each text's `need` cheapest units, without those that can find nothing.
-
-    A segment's first unit looks for its subset among the subsets. The second also looks for it
-    among the deletions, and for its deletions among the subsets. A look-up costs the length of
-    its list, or nothing if no higher class is on it.
-    """
+def _list_lengths(postings: DataFrame) -> DataFrame:
+    """Length and highest standing of both posting lists of the keys that a probe could hit."""
     lists = postings.groupBy("key").agg(
         F.expr("count_if(NOT is_deletion) AS n_subsets"),
         F.expr("count_if(is_deletion) AS n_deletions"),
         F.expr("max(if(is_deletion, -1, standing)) AS top_subset"),
         F.expr("max(if(is_deletion, standing, -1)) AS top_deletion"),
-        F.expr("min(standing) AS lowest"),
+        F.expr("min(if(probes, standing, NULL)) AS low"),
     )
-    shared = lists.where("n_subsets > 0 AND lowest < greatest(top_subset, top_deletion)")
+    return lists.where("n_subsets > 0 AND low < greatest(top_subset, top_deletion)").drop("low")
+
+
+def _allocate(postings: DataFrame, lists: DataFrame) -> DataFrame:
+    """The look-ups of each text's `need` cheapest units, without those that can find nothing.
+
+    A segment's first unit looks for its subset among the subsets. The second also looks for it
+    among the deletions, and for its deletions among the subsets. A look-up costs the length of
+    its list, or nothing if no higher class is on it.
+    """
     lookups = (
-        lookup_join(postings, shared.drop("lowest"), ["key"], "left")
+        lookup_join(postings, lists, ["key"], "left")
         .where("NOT is_deletion OR standing < top_subset")
         .selectExpr(
             *("doc_id", "standing", "band", "need", "segment", "key"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparseatoms.plans.joins import lookup_join
-from sparseatoms.plans.lineage import Counted, pin_measured, scratch_folder, total_bytes
+from sparseatoms.plans.lineage import Counted, pin_counted, scratch_folder
 from sparseatoms.sources.folders import ScratchFolder
 
 
@@ -26,17 +26,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         # A written table, unlike a checkpoint, also resets the size estimates that joins multiply.
         name = scratch.create("edges")
-        edges.where("node != component").distinct().write.parquet(scratch.path_of(name))
+        edges = edges.where("node != component").distinct()
+        edges.coalesce(spark.sparkContext.defaultParallelism).write.parquet(scratch.path_of(name))
         edges = spark.read.schema(edges.schema).parquet(scratch.path_of(name))
         scratch.remove_created(except_for={name})
 
         ends = edges.selectExpr("explode(array(node, component)) AS hub", "component")
         hubs = ends.groupBy("hub").agg(F.min("component").alias("lowest"), F.count("*").alias("n"))
         inner = hubs.where("lowest < hub AND n > 1").selectExpr("hub AS component", "lowest")
-        inner, found = pin_measured(inner, n_rows="count(*)", n_bytes=total_bytes(inner))
-        if found["n_rows"] == 0:
+        inner = pin_counted(inner)
+        if inner.n_rows == 0:
             return edges
-        edges = _small_star(_large_star(edges, Counted(inner, **found)))
+        edges = _small_star(_large_star(edges, inner))
 
 
 def _large_star(edges: DataFrame, lowest: Counted) -> DataFrame:

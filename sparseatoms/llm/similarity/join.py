@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from sparseatoms.llm.columns import or_empty
 from sparseatoms.llm.similarity import candidates, segments
 from sparseatoms.llm.similarity.components import connected_components
+from sparseatoms.llm.similarity.screening import shared_subsets
 from sparseatoms.llm.similarity.shingles import Similarity
 from sparseatoms.plans.arrow import Batches, map_batches
 from sparseatoms.plans.joins import even_join, lookup_join
 from sparseatoms.plans.limits import shuffle_partitions
-from sparseatoms.plans.lineage import Counted, pin, pin_counted
+from sparseatoms.plans.lineage import pin_counted, pin_measured
 
 ROW_KEY = ["doc_id", "digest"]
 
@@ -39,19 +40,22 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     """
     texts = docs.dropna(subset="doc_id").select("doc_id", or_empty("text").alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    rows = pin(segments.set_sizes(texts, similarity))
-    members = pin(_with_representatives(rows))
+    rows = _pinned(segments.profiles(texts, similarity))
+    members, found = pin_measured(_with_representatives(rows), total="coalesce(sum(n_shingles), 0)")
     representatives = members.where("doc_id = node")
 
     copies = rows.select(*ROW_KEY).join(representatives, ROW_KEY, "left_anti")
-    distinct = even_join(texts, copies, ROW_KEY, "left_anti").drop("digest")
+    shared = shared_subsets(even_join(texts, copies, ROW_KEY, "left_anti"), found["total"], similarity)
     crowded = (
-        representatives.join(candidates.own_units(distinct, similarity), "doc_id", "left")
-        .fillna(0, ["n_clear", "novelty"])
-        .where("n_clear < n_bands")
+        representatives.select(*ROW_KEY, "n_shingles", F.inline("bands"))
+        .join(shared, ["doc_id", "band"], "left")
+        .withColumn("novelty", F.expr("(spare - coalesce(n_shared, 0)) / n_shingles"))
+        .where("novelty < 0")
+        .groupBy(*ROW_KEY)
+        .agg(F.min("novelty").alias("novelty"))
     )
-    crowded = even_join(texts, crowded.select(*ROW_KEY, "novelty"), ROW_KEY).drop("digest")
-    labels = _connect(pin_counted(_spread(crowded, "doc_id").distinct()), similarity)
+    crowded = even_join(texts, crowded, ROW_KEY).drop("digest")
+    labels = _connect(_pinned(_spread(crowded, "doc_id").distinct()), similarity)
     return lookup_join(members, labels, ["node"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, node) AS component_id"
     )
@@ -65,31 +69,31 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _with_representatives(rows: DataFrame) -> DataFrame:
     """One row per id, with the smallest id that has the same text as its `node`."""
-    first = F.min(F.struct("digest", "n_shingles", "n_bands")).alias("row")
-    docs = pin(rows.groupBy("doc_id").agg(first).select("doc_id", "row.*"))
+    first = F.min(F.struct("digest", "n_shingles", "bands")).alias("row")
+    docs = _pinned(rows.groupBy("doc_id").agg(first).select("doc_id", "row.*"))
     groups = docs.where("n_shingles > 0").groupBy("digest")
     repeated = groups.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1")
     joined = lookup_join(docs, repeated.drop("n"), ["digest"], "left")
     return joined.withColumn("node", F.coalesce("node", "doc_id"))
 
 
-def _connect(texts: Counted, similarity: Similarity) -> DataFrame:
+def _connect(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """`node` and `component` of all texts that are connected to one with a smaller id."""
-    sketches = pin_counted(segments.sketches(texts.frame.select("doc_id", "text"), similarity))
-    to_hubs = candidates.hub_candidates(texts.frame, sketches, similarity)
+    sketches = pin_counted(segments.sketches(texts.select("doc_id", "text"), similarity))
+    to_hubs = _pinned(candidates.hub_candidates(texts, sketches, similarity))
     labels = connected_components(_verified(to_hubs, texts, similarity))
 
-    classes = pin(_with_component(sketches.frame.select("doc_id"), labels, "doc_id", "component"))
-    ranked = even_join(texts.frame.drop("novelty"), candidates.standings(classes), ["doc_id"])
-    contested = candidates.contested(ranked, similarity)
-    texts = pin_counted(even_join(ranked, contested, ["doc_id"], "left_semi"))
-    if texts.n_rows == 0:
+    classes = _pinned(_with_component(sketches.frame.select("doc_id"), labels, "doc_id", "component"))
+    ranked = even_join(texts.drop("novelty"), candidates.standings(classes), ["doc_id"])
+    contested = pin_counted(candidates.contested(ranked, similarity))
+    if contested.n_rows == 0:
         return labels
+    texts = _pinned(even_join(ranked, contested, ["doc_id"]))
 
     # Each text's nearest candidate comes first. If that links, most of its others are settled.
-    pairs = pin(candidates.exact_candidates(texts.frame, sketches, similarity))
+    pairs = _pinned(candidates.exact_candidates(texts, sketches, similarity))
     nearest = pairs.groupBy("doc_id").agg(F.min(F.struct("distance", "other_id")).alias("pair"))
-    nearest = pin(nearest.select("doc_id", "pair.other_id"))
+    nearest = _pinned(nearest.select("doc_id", "pair.other_id"))
     labels = connected_components(labels.union(_verified(nearest, texts, similarity)))
 
     pairs = _with_component(pairs, labels, "doc_id", "own")
@@ -105,13 +109,20 @@ def _with_component(frame: DataFrame, labels: DataFrame, node: str, name: str) -
     return joined.withColumn(name, F.coalesce(name, node))
 
 
+def _pinned(frame: DataFrame) -> DataFrame:
+    return pin_counted(frame).frame
+
+
 def _spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Use all partitions for work that Spark would take for small, going by its input's bytes."""
     return frame.repartition(shuffle_partitions(frame.sparkSession), *keys)
 
 
-def _verified(pairs: DataFrame, texts: Counted, similarity: Similarity) -> DataFrame:
-    """`doc_id` and `other_id` of the pairs that link."""
+def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`doc_id` and `other_id` of the pairs that link.
+
+    A hub's pairs are salted, and its text is sent once for each salt that it has.
+    """
     ids = ["doc_id", "other_id"]
 
     def task(batches: Batches) -> Batches:
@@ -123,8 +134,10 @@ def _verified(pairs: DataFrame, texts: Counted, similarity: Similarity) -> DataF
             ]
             yield batch.select(ids).filter(pa.array(links, pa.bool_()))
 
-    pairs = pairs.select(*ids)
-    texts = texts._replace(frame=texts.frame.select("doc_id", F.col("text").cast("binary")))
-    joined = lookup_join(_spread(pairs, *ids), texts, ["doc_id"])
-    joined = lookup_join(joined, candidates.as_other(texts), ["other_id"])
-    return map_batches(joined, task, pairs.schema.toNullable().toDDL())
+    n_salts = shuffle_partitions(pairs.sparkSession)
+    pairs = pairs.select(*ids, F.pmod(F.xxhash64("doc_id"), F.lit(n_salts)).alias("salt"))
+    texts = texts.select("doc_id", F.col("text").cast("binary"))
+    hubs = pairs.groupBy("other_id").agg(F.explode(F.collect_set("salt")).alias("salt"))
+    hubs = hubs.join(texts.toDF("other_id", "other_text"), "other_id")
+    joined = _spread(pairs.join(texts, "doc_id"), "other_id", "salt").join(hubs, ["other_id", "salt"])
+    return map_batches(joined, task, pairs.select(*ids).schema.toNullable().toDDL())

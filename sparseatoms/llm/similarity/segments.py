@@ -43,9 +43,9 @@ class Segments:
 
     def __init__(self, texts: pa.Array, similarity: Similarity):
         tokens, sizes = similarity.hashed(texts)
-        lowest, n_bands = _bands(sizes, similarity)
-        self.text, step = unroll(n_bands)
-        self.band = lowest[self.text] + step
+        lowest = np.searchsorted(BAND_TOPS, -(-sizes * similarity.percent // 100))
+        self.text, step = unroll((np.searchsorted(BAND_TOPS, sizes) - lowest + 1) * (sizes > 0))
+        self.n_shingles, self.band = sizes, lowest[self.text] + step
 
         size, top = sizes[self.text], BAND_TOPS[self.band]
         largest_partner = np.where(size <= top, 100 * size // similarity.percent, top)
@@ -74,14 +74,18 @@ class Segments:
         return self.text[visit], columns
 
 
-def set_sizes(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`n_shingles` of each text, and the `n_bands` that it takes part in."""
+def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`n_shingles` of each text, and its `bands`, with the subsets to `spare` beyond each need."""
 
     def sign(batch: pa.Array) -> tuple[np.ndarray, Columns]:
-        _, sizes = similarity.hashed(batch)
-        return np.arange(len(batch)), {"n_shingles": sizes, "n_bands": _bands(sizes, similarity)[1]}
+        segments = Segments(batch, similarity)
+        n_subsets = np.bincount(segments.visit[segments.size > 0], minlength=len(segments.text))
+        visits = pa.StructArray.from_arrays([segments.band, n_subsets - segments.need], ["band", "spare"])
+        offsets = np.searchsorted(segments.text, np.arange(len(batch) + 1)).astype(np.int32)
+        bands = pa.ListArray.from_arrays(offsets, visits)
+        return np.arange(len(batch)), {"n_shingles": segments.n_shingles, "bands": bands}
 
-    return _signed(texts, sign, "n_shingles bigint, n_bands int")
+    return _signed(texts, sign, "n_shingles bigint, bands array<struct<band bigint, spare bigint>>")
 
 
 def sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,12 +139,6 @@ def neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return _signed(texts, sign, "key bigint, band int, need int, segment int, is_deletion boolean")
 
 
-def _bands(sizes: np.ndarray, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
-    """The band of each set's smallest possible partner, and the number of bands up to its own."""
-    lowest = np.searchsorted(BAND_TOPS, -(-sizes * similarity.percent // 100))
-    return lowest, np.where(sizes > 0, np.searchsorted(BAND_TOPS, sizes) - lowest + 1, 0)
-
-
 def _signed(texts: DataFrame, sign: Signer, schema: str) -> DataFrame:
     """The rows that `sign` makes of each `text`, with all the other columns of its row."""
     carried = texts.drop("text").schema

@@ -66,7 +66,8 @@ def test_the_allocated_probes_find_every_link(spark, similarity):
     texts = families() + ODD_TEXTS
     docs = documents(spark, texts)
     sketches = pin_counted(segments.sketches(docs, similarity))
-    found = candidates.exact_candidates(docs.withColumn("standing", docs.doc_id), sketches, similarity)
+    each_alone = docs.selectExpr("*", "doc_id AS standing", "true AS probes")
+    found = candidates.exact_candidates(each_alone, sketches, similarity)
     pairs, links = {row[:2] for row in found.collect()}, all_links(texts, similarity)
     assert links and links <= pairs and len(pairs) < 2 * len(links)
 
