@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sparseatoms.llm.columns import WORD, count_matches, let, matches, or_empty, record
 from sparseatoms.plans.joins import even_join, lookup_join
 from sparseatoms.plans.limits import shuffle_partitions
-from sparseatoms.plans.lineage import pin, pin_measured
+from sparseatoms.plans.lineage import pin, pin_counted, pin_measured
 from sparseatoms.plans.ordering import key_positions, rank_within, with_offsets
 
 # Points are fractions with this denominator, and the golden ratio's is GOLDEN_STEP.
@@ -104,8 +104,8 @@ def mix_sources(
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """One row per piece of a mix by `word_sizes`: its document, with `text` cut to the piece.
 
-    White space goes with the word before it, so a document's pieces add up to its text. Columns
-    of `docs` that the pieces have too are replaced.
+    White space goes with the word before it, so a document's pieces add up to its text. Of rows
+    that repeat a `doc_id` the largest is used. Columns that the pieces have too are replaced.
     """
     fields = [name for name in mix.pieces.columns if name != "doc_id"]
     gathered = mix.pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("pieces"))
@@ -117,7 +117,7 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
 
         return F.transform("pieces", with_text)
 
-    joined = even_join(docs.drop("pieces", *fields), gathered, ["doc_id"])
+    joined = even_join(_largest_per_id(docs.drop("pieces", *fields)), gathered, ["doc_id"])
     cut = let(matches(or_empty("text"), r"\s*+\S++\s*+"), with_texts)
     pieces = joined.withColumn("pieces", F.explode(cut))
     return pieces.withColumns({name: F.col("pieces")[name] for name in ["text", *fields]}).drop(
@@ -125,6 +125,17 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     )
 
 
+def _largest_per_id(docs: DataFrame) -> DataFrame:
+    """Only the texts of repeated ids are shuffled."""
+    repeated = pin_counted(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.n_rows == 0:
+        return docs
+    rank = F.struct(count_matches(or_empty("text"), WORD), _source_key(), "text")
+    largest = F.max_by(F.struct("*"), rank).alias("row")
+    chosen = even_join(docs, repeated, ["doc_id"], "left_semi").groupBy("doc_id").agg(largest)
+    return even_join(docs, repeated, ["doc_id"], "left_anti").union(chosen.select("row.*"))
+
+
 def _source_key() -> Column:
     """The source as a value that is never null, so that it can be joined on. Null sorts last."""
     return record(is_null=F.isnull("source"), name=F.col("source")).alias("key")
