@@ -14,6 +14,10 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]++|[A-Z]++")
+
+# Names like "has-sidebar" or "tag-ads" do not say what their element is.
+QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
+
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -171,7 +175,7 @@ def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
     values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
     naming = " ".join([value for name, value in values.items() if name in NAMING_ATTRIBUTES])
     is_hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", "")) is not None
-    return tuple(map(str.lower, NAME_PART.findall(naming))), is_hidden
+    return tuple(map(str.lower, NAME_PART.findall(QUALIFIER.sub("", naming)))), is_hidden
 
 
 def _common_ancestor(first: Element, second: Element) -> Element:

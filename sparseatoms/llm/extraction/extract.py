@@ -14,8 +14,8 @@ from sparseatoms.llm.extraction.layouts import composed_pages
 
 
 @cache
-def standard_labeller(n_pages: int = 2_000, seed: int = 0) -> BlockLabeller:
-    """A labeller fitted on `n_pages` composed pages. That takes a few seconds, once per process."""
+def standard_labeller(n_pages: int = 4_000, seed: int = 0) -> BlockLabeller:
+    """A labeller fitted on `n_pages` composed pages. That takes ten seconds, once per process."""
     return BlockLabeller.fit(composed_pages(n_pages, seed), seed=seed)
 
 

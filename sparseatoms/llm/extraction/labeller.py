@@ -20,12 +20,15 @@ from sparseatoms.llm.words import Words, is_alphabetic, unroll
 
 PATH_BITS, PATH_WIDTH = 15, 12
 WORD_BITS, WORD_WIDTH = 16, 4
-N_MEASURES = 9
+N_MEASURES = 11
 STATE_WIDTH = 16
 
 PAGES_PER_STEP = 32
 LEARNING_RATE = 0.02
 
+# Word vectors shrink by this factor at every step, so only words that keep mattering stay.
+WORD_DECAY = 0.99
+
 BLOCK_BREAK = "\n\n"
 
 
@@ -37,7 +40,7 @@ class Page:
         self.texts = [block.text for block in blocks]
         known: dict[Element | None, frozenset[int]] = {None: frozenset()}
         self.paths = [_path(block.element, known) for block in blocks]
-        self.measures = _measures(blocks)
+        self.measures = _measures(blocks, self.paths)
 
 
 @dataclass(frozen=True)
@@ -52,7 +55,7 @@ class BlockLabeller:
 
     @classmethod
     def fit(
-        cls, examples: Iterable[tuple[str, str]], n_steps: int = 240, seed: int = 0
+        cls, examples: Iterable[tuple[str, str]], n_steps: int = 480, seed: int = 0
     ) -> BlockLabeller:
         """Learn from a sample of pairs of a page and its main text, which is held in memory."""
         pages, labels = [], []
@@ -72,6 +75,7 @@ class BlockLabeller:
             wanted = np.concatenate([labels[at] for at in chosen])
             for name, gradient in model.gradients([pages[at] for at in chosen], wanted).items():
                 optimizers[name].step(LEARNING_RATE * min(1, 2 - 2 * step / n_steps), *gradient)
+            model.word_vectors[:] *= WORD_DECAY
         return model
 
     def scores(self, pages: Sequence[Page]) -> np.ndarray:
@@ -115,7 +119,8 @@ class BlockLabeller:
         texts = pa.array([text for page in pages for text in page.texts], pa.string())
         found = Words.of(pc.ascii_lower(texts), is_alphabetic)
         block = np.repeat(np.arange(len(texts)), found.counts)
-        buckets = (found.hashes() >> 64 - WORD_BITS).view(np.int64)
+        placed = np.sort(block << WORD_BITS | (found.hashes() >> 64 - WORD_BITS).view(np.int64))
+        block, buckets = np.divmod(placed[np.diff(placed, prepend=-1) > 0], 1 << WORD_BITS)
         words = Bags(len(texts), block, buckets, (4 / (found.counts + 8))[block])
 
         measures = np.array([row for page in pages for row in page.measures], np.float32)
@@ -125,27 +130,31 @@ class BlockLabeller:
         return Recurrence(self.from_input, self.from_state, inputs, lengths), paths, words
 
 
+def _bucket(step: str) -> int:
+    return crc32(step.encode()) % (1 << PATH_BITS)
+
+
 def _path(element: Element | None, known: dict[Element | None, frozenset[int]]) -> frozenset[int]:
     """The hashed tags and names of an element and of all elements around it."""
     if element not in known:
-        steps = (f"<{element.tag}", *element.names)
-        own = [crc32(step.encode()) % (1 << PATH_BITS) for step in steps]
+        own = map(_bucket, (f"<{element.tag}", *element.names))
         known[element] = _path(element.parent, known).union(own)
     return known[element]
 
 
-def _measures(blocks: list[Block]) -> list[tuple[float, ...]]:
-    """Each block's length, links and ending, and how it stands among its siblings."""
-    parents = [block.element.nearest_block().parent for block in blocks]
-    prose: Counter[Element | None] = Counter()
-    for block, parent in zip(blocks, parents, strict=True):
-        prose[parent] += len(block.text) * (1 - block.link_share)
+def _measures(blocks: list[Block], paths: list[frozenset[int]]) -> list[tuple[float, ...]]:
+    """Each block's length, links and ending, and how it stands in its page."""
+    parents, headed, prose = [], set(), Counter()
+    for block in blocks:
+        own = block.element.nearest_block()
+        parents.append(own.parent or own)
+        prose[parents[-1]] += len(block.text) * (1 - block.link_share)
+        if own.tag == "h1":
+            headed.add(parents[-1])
     most = max(prose.values(), default=0) + 1
-    headed = {
-        parent
-        for block, parent in zip(blocks, parents, strict=True)
-        if block.element.nearest_block().tag == "h1"
-    }
+    landmarks = {_bucket("<article"), _bucket("<main")}
+    is_outside = [landmarks.isdisjoint(path) for path in paths]
+    has_landmark = not all(is_outside)
     return [
         (
             1.0,
@@ -155,6 +164,8 @@ def _measures(blocks: list[Block]) -> list[tuple[float, ...]]:
             prose[parent] / most,
             min(log1p(prose[parent]), 8) / 4 - 1,
             parent in headed,
+            parent.parent in headed,
+            has_landmark and is_outside[at],
             at > 0 and parents[at - 1] is parent,
             at + 1 < len(blocks) and parents[at + 1] is parent,
         )

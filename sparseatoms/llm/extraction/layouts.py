@@ -13,27 +13,30 @@ from collections.abc import Callable, Iterator
 
 # For each part of a page: its semantic tags, and the class names and ids that are usual for it.
 PARTS = {
-    "wrapper": ("div", "wrapper container page site row inner layout grid col wrap outer box block"),
+    "wrapper": ("div", "wrapper container page site row inner layout grid col wrap box block"),
     "main": ("main", "main content primary main-content site-content page-content content-area"),
     "article": ("article", "article post entry story hentry news-item blog-post content text main"),
     "body": ("div section", "entry-content article-body post-content story-body text prose body"),
-    "header": ("header", "header masthead site-header top topbar branding banner logo head"),
-    "menu": ("nav", "nav menu navbar navigation main-menu breadcrumb breadcrumbs pagination links"),
-    "footer": ("footer", "footer site-footer bottom colophon copyright legal contentinfo foot"),
+    "header": ("header", "header masthead site-header top topbar branding banner logo head hdr"),
+    "menu": ("nav", "nav menu navbar navigation topnav breadcrumb breadcrumbs pagination links"),
+    "footer": ("footer", "footer site-footer bottom colophon copyright legal contentinfo foot ftr"),
     "sidebar": ("aside", "sidebar side widget secondary rail complementary aside popular trending"),
     "related": ("aside", "related related-posts recommended more-stories read-next teasers tags"),
     "share": ("aside", "share social sharing share-buttons social-links toolbar tools follow"),
     "meta": ("footer", "byline meta post-meta author date dateline entry-meta author-bio"),
-    "notice": ("dialog", "cookie cookies cookie-banner consent gdpr notice alert popup modal paywall"),
+    "notice": ("dialog", "cookie cookies consent gdpr notice alert popup modal paywall disclaimer"),
     "advert": ("aside", "ad ad ads advert advertisement ad-slot sponsor sponsored promo banner-ad"),
-    "form": ("form", "newsletter subscribe signup search login form contact-form subscription cta"),
-    "comments": ("section", "comments comment-list comments-area discussion responses replies thread"),
-    "comment": ("article li div", "comment comment-body comment-content reply user-comment response"),
+    "form": ("form", "newsletter subscribe signup search login contact-form subscription cta"),
+    "comments": ("section", "comments comment-list discussion responses replies thread feedback"),
+    "comment": ("article li div", "comment comment-body comment-content reply user-comment"),
 }
 
 # Parts that have no tag of their own, and so are named on most pages that have semantic tags too.
 NAMED_PARTS = frozenset("advert comment comments meta notice related share".split())
 
+# Parts that show by their content, and that any page may leave unmarked.
+EVIDENT_PARTS = frozenset("article body main menu share wrapper".split())
+
 # What the parts typically say.
 PHRASES = {
     "menu": "Home|About us|Contact|News|Blog|Products|Help|Log in|Sign up|Search|Next|Previous"
@@ -50,10 +53,10 @@ PHRASES = {
     "|Your browser is out of date.|Diese Website verwendet Cookies.|Ce site utilise des cookies.",
     "advert": "Advertisement|Sponsored content|Buy now and save 50% with free shipping!|Anzeige"
     "|Limited offer, click here for the best deals.|Publicité|Try it free today.",
-    "form": "Subscribe to our newsletter|Your email address|Submit|Sign up to get updates in your inbox."
-    "|Name|Password|Required fields are marked|Search this site",
+    "form": "Subscribe to our newsletter|Your email address|Submit|Name|Password|Search this site"
+    "|Sign up to get updates in your inbox.|Required fields are marked",
     "comments": "Comments|12 comments|Leave a reply|Join the discussion|Reader comments|Kommentare",
-    "comment": "Reply|said:|wrote:|says:|3 days ago|Report|Great article, thanks!|I agree with you.",
+    "comment": "Reply|said:|wrote:|says:|3 days ago|Report|Great article, thanks!|I agree.",
 }
 
 # Frequent words of several languages. Prose is these, words of the phrases, and nonsense.
@@ -95,6 +98,8 @@ class _Composer:
             column = self._part("main", column)
         middle = self._some(0.25, self._sidebar) + column + self._some(0.5, self._sidebar)
         top = self._some(0.8, self._header, self._menu) + self._some(0.3, self._notice, self._form)
+        if self._style == "semantic" and "<article" in article[:9]:
+            middle = self._some(0.2, self._stray) + middle + self._some(0.3, self._stray)
         page = top + middle + self._some(1.5, self._footer) + self._some(0.2, self._notice)
         if self._maybe(0.03):
             return f"<form>{page}</form>"
@@ -108,14 +113,15 @@ class _Composer:
         if self._style == "semantic" and self._maybe(0.2):
             head = f"<header>{head}</header>"
         paragraph = "div" if self._maybe(0.12) else "p"
-        body = self._main(paragraph, self._paragraph())
+        boxed = self._chance.choice(["{}"] * 12 + ["<div>{}</div>", "<section>{}</section>"])
+        body = boxed.format(self._main(paragraph, self._paragraph()))
         for _ in range(min(int(self._chance.lognormvariate(1.2, 1.2)), 40)):
             body += self._some(0.04, self._advert, self._related) + self._some(0.01, self._form)
-            body += self._passage(paragraph)
+            body += boxed.format(self._passage(paragraph))
         if self._maybe(0.3):
             body = self._part("body", body)
         tail = self._some(0.2, self._share, self._related) + self._some(0.12, self._comments)
-        whole = head + body + tail
+        whole = head + body + tail + self._some(0.08, self._form, self._footer)
         return self._part("article", whole) if self._maybe(0.92) else whole
 
     def _passage(self, paragraph: str) -> str:
@@ -150,6 +156,10 @@ class _Composer:
             text = f"<{inline}>{text}</{inline}>"
         return f"<{tag}>{text}</{tag}>"
 
+    def _stray(self) -> str:
+        """Prose that has nothing against it but that it lies outside a marked article."""
+        return f"<div>{self._times(1, 3, lambda: self._block(self._paragraph(), 'p div'))}</div>"
+
     def _header(self) -> str:
         title = self._link("menu") if self._maybe(0.5) else self._words(1, 4)
         title = self._block(title, "h1 h2 div p") + self._some(0.4, lambda: self._remark("menu"))
@@ -189,7 +199,8 @@ class _Composer:
 
     def _advert(self) -> str:
         is_link = self._maybe(0.2 if self._style in ("semantic", "named") else 0.6)
-        return self._part("advert", self._link("advert", 12) if is_link else self._remarks("advert"))
+        content = self._link("advert", 12) if is_link else self._remarks("advert")
+        return self._part("advert", content)
 
     def _form(self) -> str:
         fields = self._times(0, 2, lambda: self._block(self._phrase("form"), "label button p"))
@@ -197,7 +208,7 @@ class _Composer:
 
     def _comments(self) -> str:
         is_marked = self._style in ("semantic", "named")
-        is_signed = not is_marked or self._maybe(0.5)
+        is_signed = self._maybe(0.5 if is_marked else 0.85)
 
         def comment() -> str:
             author = self._link("comment") if self._maybe(0.4) else self._words(1, 2)
@@ -206,15 +217,14 @@ class _Composer:
             text = signature * is_signed + text
             return self._part("comment", text) if self._maybe(0.7) else text
 
-        heading = self._heading("comments") if is_marked else f"<h3>{self._phrase('comments')}</h3>"
-        return self._part("comments", heading + self._times(1, 5, comment))
+        return self._part("comments", self._heading("comments") + self._times(1, 5, comment))
 
     def _part(self, part: str, content: str) -> str:
         tags, names = (self._chance.choice(choices.split()) for choices in PARTS[part])
         if self._style == "table":
             return f"<table><tr><td>{content}</td></tr></table>"
-        if self._style == "opaque":
-            return f'<div class="{_nonsense(self._chance)[:2]}x">{content}</div>'
+        if self._style == "opaque" or (part in EVIDENT_PARTS and self._maybe(0.15)):
+            return f'<div class="{_nonsense(self._chance)[:1]}">{content}</div>'
         has_tag = self._style == "semantic" and self._maybe(0.3 if part in NAMED_PARTS else 0.9)
         if has_tag and self._maybe(0.6) and part not in ("comments", "comment"):
             return f"<{tags}>{content}</{tags}>"
@@ -235,7 +245,8 @@ class _Composer:
         return f"<ul><li>{'<li>'.join(links)}</ul>"
 
     def _link(self, part: str, max_words: int = 2) -> str:
-        return f"<a href=/>{self._phrase(part) if self._maybe(0.3) else self._words(1, max_words)}</a>"
+        caption = self._phrase(part) if self._maybe(0.3) else self._words(1, max_words)
+        return f"<a href=/>{caption}</a>"
 
     def _remarks(self, part: str) -> str:
         if self._maybe(0.45):

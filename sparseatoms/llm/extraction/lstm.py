@@ -17,11 +17,16 @@ class Recurrence:
     """
 
     def __init__(
-        self, from_input: np.ndarray, from_state: np.ndarray, inputs: np.ndarray, lengths: np.ndarray
+        self,
+        from_input: np.ndarray,
+        from_state: np.ndarray,
+        inputs: np.ndarray,
+        lengths: np.ndarray,
     ):
         self._from_input, self._from_state, self._inputs = from_input, from_state, inputs
         packed = Packed(lengths)
-        self._steps, self._places = packed.steps(), np.stack([packed.forward, packed.backward])
+        self._steps = list(packed.steps())
+        self._places = np.stack([packed.forward, packed.backward])
         size = from_state.shape[1]
         self._gates = np.empty((2, len(inputs), 4 * size), inputs.dtype)
         self._gates[DIRECTIONS, self._places] = inputs @ from_input

@@ -13,7 +13,7 @@ from tests.llm.support import in_order, prose, with_clashes
 
 BLOCKS = ["A title", prose(1, 60), prose(2, 45), "A heading", prose(3, 4), prose(4, 80)]
 STORY = "<h1>{}</h1><p>{}</p><p>{}</p>{{ad}}<h2>{}</h2><p>{}</p><p>{}</p>".format(*BLOCKS)
-LINKS = "<ul>" + "".join(f'<li><a href="/{k}">{prose(k, 2)[:-1]}</a></li>' for k in range(5)) + "</ul>"
+LINKS = "<ul>" + "".join(f'<li><a href="/">{prose(k, 2)[:-1]}</a></li>' for k in range(5)) + "</ul>"
 ASIDE, REMARK = prose(5, 14), prose(6, 70)
 
 # The sites are made up for the test.
@@ -32,6 +32,8 @@ SITES = {
     '<div class="q4">Copyright 2020 Example. All rights reserved.</div>',
     "table": f"<table><tr><td>{LINKS}<td>{STORY.format(ad='')}<tr><td>"
     '<a href="/">Home</a> | <a href="/terms">Terms</a></table>',
+    "misleading": f'<div class="page has-sidebar"><nav>{LINKS}</nav><div class="z9 tag-ads">'
+    f'{STORY.format(ad="")}</div><div class="sidebar">{REMARK}</div></div>',
     "bare": STORY.format(ad=""),
 }
 
@@ -93,7 +95,8 @@ def test_a_label_depends_on_both_sides_and_not_on_other_pages(labeller):
 
 def test_odd_tables(spark, labeller):
     long = [prose(k, 1 + k % 40) for k in range(5_000)]
-    htmls = [None, "", f"<nav>{LINKS}</nav>", "<article><p>😀 Short.", "<article><p>" + "<p>".join(long)]
+    htmls = [None, "", f"<nav>{LINKS}</nav>", "<article><p>😀 Short."]
+    htmls.append("<article><p>" + "<p>".join(long))
     pages = report_table(spark, [*enumerate(htmls), (0, None)], "page_id bigint, html string")
     rows = in_order(extract_main_text(with_clashes(pages, "text", "n_chars"), labeller), "page_id")
     assert [row["text"] for row in rows] == ["", "", "", "", "😀 Short.", "\n\n".join(long)]
