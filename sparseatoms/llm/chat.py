@@ -92,10 +92,9 @@ def format_chats(
     divided = lookup_join(events, long.where("n_stretches > 1"), ["conv_id"], "left").selectExpr(
         *events.columns, f"coalesce(floor({share} * n_stretches), n_stretches) AS stretch"
     )
-    order = ["conv_id", "stretch", "turn", "message_id", "seq", "kind", "role", "text", "generation"]
-    ordered = divided.repartition("conv_id", "stretch").sortWithinPartitions(
-        *map(F.asc_nulls_last, order)
-    )
+    group = ["conv_id", "stretch"]
+    order = [*group, "turn", "message_id", "seq", "kind", "role", "text", "generation"]
+    ordered = divided.repartition(*group).sortWithinPartitions(*map(F.asc_nulls_last, order))
     task = partial(_render_conversations, loss_role=loss_role, part_chars=part_bytes)
     return map_rows(ordered, task, TRANSCRIPTS)
 

@@ -47,6 +47,8 @@ class OverlapRule:
     def __post_init__(self) -> None:
         if not min(map(len, self.masks)) <= self.min_item_words <= self.window <= 32:
             raise ValueError("need shortest mask <= min_item_words <= window <= 32")
+        if not all(mask.startswith("#") and mask.endswith("#") for mask in self.masks):
+            raise ValueError("a mask must begin and end with #")
         placements = [
             {shift + place for place in places}
             for places in self.mask_places
@@ -58,7 +60,7 @@ class OverlapRule:
 
     @property
     def mask_places(self) -> list[list[int]]:
-        return [[at for at, mark in enumerate(mask.strip(".")) if mark == "#"] for mask in self.masks]
+        return [[at for at, mark in enumerate(mask) if mark == "#"] for mask in self.masks]
 
     @property
     def reach(self) -> int:
@@ -82,7 +84,7 @@ def find_overlaps(
 
     # Bit i of these numbers is about the i-th of the words around a hit; 0 is no word.
     around = range(rule.reach + rule.window)
-    both = " + ".join(f"if(doc_words[{i}] != 0 AND item_words[{i}] != 0, {1 << i}L, 0)" for i in around)
+    both = " + ".join(f"if(0 IN (doc_words[{i}], item_words[{i}]), 0, {1 << i}L)" for i in around)
     equal = " + ".join(f"if(doc_words[{i}] = item_words[{i}], {1 << i}L, 0)" for i in around)
     windows = hits.selectExpr(
         "doc_id",
@@ -135,7 +137,7 @@ def remove_contaminated(
 
 @dataclass(frozen=True)
 class SeedFilter:
-    """A Bloom filter in which a seed's high bits choose a word, and its low bits three bits of it."""
+    """A Bloom filter. A seed's high bits choose a word, and its low bits three bits of that."""
 
     words: np.ndarray
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 
 from sparseatoms.llm.sequences import Packed
@@ -37,7 +39,7 @@ class Posterior:
         own = np.empty_like(self._own)
         own[places] = self._own
         messages = np.ones_like(own)
-        for before, now in self._packed.steps()[1:]:
+        for before, now in islice(self._packed.steps(), 1, None):
             passed = (messages[before] * own[before]) @ moves
             np.divide(passed, passed.sum(axis=1, keepdims=True), out=messages[now])
         return messages[places]

@@ -41,7 +41,7 @@ def fit_language_model(
     or the partitioning of the rows.
     """
     rows = labelled.select("text", "lang").dropna()
-    counts = pin_counted(rows.groupBy("lang").count())
+    counts = pin_counted(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")))
     if counts.n_rows > MAX_LANGUAGES:
         raise ValueError(f"lang has {counts.n_rows} values; at most {MAX_LANGUAGES} can be learned")
 
@@ -75,8 +75,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, in whose `text` one language has at least `min_score` of the words."""
-    prediction = _prediction(model)
-    return docs.where((prediction["lang_pred"] != UNDETERMINED) & (prediction["score"] >= min_score))
+    found = _prediction(model)
+    return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
 def _prediction(model: LanguageModel) -> Column:

@@ -33,7 +33,7 @@ SHORTHANDS = {
     "LICENSE": "licen[cs]e",
     "VERSION": "(?:version |ver |v |v)?",
     "BY_FSF": "(?:as published by the free software foundation )?(?:either )?",
-    "OR_LATER": "(?: of the licen[cs]e)? or (?:at your option )?(?:any )?(?:later|newer)(?: version)?",
+    "OR_LATER": "(?: of the license)? or (?:at your option )?(?:any )?(?:later|newer)(?: version)?",
     "CC_BY": "(?:cc by|creative commons (?:by|attribution))",
     "NC": "(?:nc|noncommercial|non commercial)",
     "SA": "(?:sa|sharealike|share alike)",

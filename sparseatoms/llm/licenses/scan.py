@@ -21,7 +21,7 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # The score of a text that has a base phrase, if no rule gives it a higher one.
 BASE_CONFIDENCE = 0.6
 
-RULE_TYPE = "struct<label string, keywords array<string>, regex string, confidence double, rank int>"
+RULE_FIELDS = "label string, keywords array<string>, regex string, confidence double, rank int"
 
 
 def scan_licenses(
@@ -49,7 +49,7 @@ def scan_licenses(
 
     def find(words: Column) -> Column:
         def gated(present: Column) -> Column:
-            numbered = F.transform(words, lambda word, at: F.concat_ws(":", at.cast("string"), word))
+            numbered = F.transform(words, lambda word, at: F.concat_ws(":", at, word))
             return let(
                 F.when(F.size(present) > 0, F.array_join(numbered, " ")),
                 lambda text: record(
@@ -101,7 +101,7 @@ def _find_all(numbered_text: Column, keywords: Column, rules: Sequence[Rule]) ->
 
         return F.transform(matches(numbered_text, rule["regex"]), place)
 
-    candidates = F.when(F.size(keywords) > 0, _constant(table, f"array<{RULE_TYPE}>"))
+    candidates = F.when(F.size(keywords) > 0, _constant(table, f"array<struct<{RULE_FIELDS}>>"))
     opened = F.filter(
         candidates.otherwise(F.array()), lambda rule: F.arrays_overlap(rule["keywords"], keywords)
     )

@@ -149,9 +149,9 @@ def _plan_sources(
     both = docs.select("key", "size", F.lit(0.0).alias("weight")).unionByName(
         weights.select(_source_key(), F.lit(0).alias("size"), weight)
     )
+    totals = F.sum("size").alias("source_size"), F.sum("weight").alias("weight")
     sources, found = pin_measured(
-        both.groupBy("key").agg(F.sum("size").alias("source_size"), F.sum("weight").alias("weight")),
-        n_tokens="coalesce(sum(source_size), 0)",
+        both.groupBy("key").agg(*totals), n_tokens="coalesce(sum(source_size), 0)"
     )
     cap = max_epochs * F.col("source_size")
     planned = (
@@ -229,7 +229,11 @@ def _schedule(sources: DataFrame, n_blocks: int) -> DataFrame:
             f" last_block div {BLOCKS_PER_CELL})) AS cell",
         )
     )
-    slots = lookup_join(points, intervals, ["cell"]).where("point BETWEEN first_block AND last_block")
-    ranked = rank_within(slots.select("slot", "first_block", "last_block"), ["first_block"], ["slot"])
+    slots = (
+        lookup_join(points, intervals, ["cell"])
+        .where("point BETWEEN first_block AND last_block")
+        .select("slot", "first_block", "last_block")
+    )
+    ranked = rank_within(slots, ["first_block"], ["slot"])
     numbered = ranked.withColumn("block", F.expr("first_block + rank - 1"))
     return numbered.where("block <= last_block").select("block", "slot")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,15 +26,14 @@ class Packed:
         self.forward = starts[position] + rank
         self.backward = starts[lengths[sequence] - 1 - position] + rank
         self.is_first = position == 0
-        self._starts, self._widths = starts.tolist(), widths.tolist()
+        self._widths = widths.tolist()
 
-    def steps(self) -> list[tuple[slice | None, slice]]:
+    def steps(self) -> Iterator[tuple[slice | None, slice]]:
         """For each step, the places of the elements before its own, if any, and of its own."""
-        earlier = [None, *self._starts]
-        return [
-            (None if before is None else slice(before, before + width), slice(start, start + width))
-            for before, start, width in zip(earlier, self._starts, self._widths, strict=False)
-        ]
+        before, start = 0, 0
+        for width in self._widths:
+            yield slice(before, before + width) if start else None, slice(start, start + width)
+            before, start = start, start + width
 
 
 @dataclass(frozen=True)

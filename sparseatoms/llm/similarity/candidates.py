@@ -62,7 +62,8 @@ def contested(texts: DataFrame, similarity: Similarity) -> DataFrame:
     Such a text `probes` unless it can meet every need with subsets that no higher class has.
     """
     subsets = segments.subsets(texts, similarity)
-    holders = subsets.groupBy("key").agg(F.min("standing").alias("low"), F.max("standing").alias("top"))
+    extremes = F.min("standing").alias("low"), F.max("standing").alias("top")
+    holders = subsets.groupBy("key").agg(*extremes)
     marked = lookup_join(subsets, holders.where("low < top").drop("low"), ["key"], "left")
     free = marked.groupBy("doc_id", "band", "need").agg(
         F.expr("count_if(top IS NULL) AS n_own"), F.expr("count_if(top = standing) AS n_led")
@@ -142,7 +143,8 @@ def _allocate(postings: DataFrame, lists: DataFrame) -> DataFrame:
 
 def _within_reach(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose sizes and sketches allow a link. Spark checks this inside the join."""
-    differing = (f"bit_count(sketch[{i}] ^ other_sketch[{i}])" for i in range(segments.SKETCH_WORDS))
+    words = range(segments.SKETCH_WORDS)
+    differing = (f"bit_count(sketch[{word}] ^ other_sketch[{word}])" for word in words)
     distance = F.expr(f"greatest(abs(size - other_size), {' + '.join(differing)})")
     percent = similarity.percent
     return pairs.withColumn("distance", distance).where(

@@ -45,7 +45,8 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     representatives = members.where("doc_id = node")
 
     copies = rows.select(*ROW_KEY).join(representatives, ROW_KEY, "left_anti")
-    shared = shared_subsets(even_join(texts, copies, ROW_KEY, "left_anti"), found["total"], similarity)
+    distinct = even_join(texts, copies, ROW_KEY, "left_anti")
+    shared = shared_subsets(distinct, found["total"], similarity)
     crowded = (
         representatives.select(*ROW_KEY, "n_shingles", F.inline("bands"))
         .join(shared, ["doc_id", "band"], "left")
@@ -83,7 +84,8 @@ def _connect(texts: DataFrame, similarity: Similarity) -> DataFrame:
     to_hubs = _pinned(candidates.hub_candidates(texts, sketches, similarity))
     labels = connected_components(_verified(to_hubs, texts, similarity))
 
-    classes = _pinned(_with_component(sketches.frame.select("doc_id"), labels, "doc_id", "component"))
+    ids = sketches.frame.select("doc_id")
+    classes = _pinned(_with_component(ids, labels, "doc_id", "component"))
     ranked = even_join(texts.drop("novelty"), candidates.standings(classes), ["doc_id"])
     contested = pin_counted(candidates.contested(ranked, similarity))
     if contested.n_rows == 0:
@@ -139,5 +141,6 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     texts = texts.select("doc_id", F.col("text").cast("binary"))
     hubs = pairs.groupBy("other_id").agg(F.explode(F.collect_set("salt")).alias("salt"))
     hubs = hubs.join(texts.toDF("other_id", "other_text"), "other_id")
-    joined = _spread(pairs.join(texts, "doc_id"), "other_id", "salt").join(hubs, ["other_id", "salt"])
+    salted = _spread(pairs.join(texts, "doc_id"), "other_id", "salt")
+    joined = salted.join(hubs, ["other_id", "salt"])
     return map_batches(joined, task, pairs.select(*ids).schema.toNullable().toDDL())

@@ -31,7 +31,7 @@ BUCKETS_PER_PARTITION = 4
 
 
 def shared_subsets(texts: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
-    """`n_shared` for each `doc_id` and `band` that has any. All texts together have `n_shingles`."""
+    """`n_shared` of each `doc_id` and `band` that has any. Together the texts have `n_shingles`."""
     fewest = BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
     n_buckets = max(fewest, n_shingles // SHINGLES_PER_BUCKET)
     id_type = texts.schema["doc_id"].dataType.simpleString()
@@ -51,8 +51,8 @@ def _chunks(batches: Batches, similarity: Similarity) -> Iterator[pa.RecordBatch
         for rows in even_slices(batch["text"], BATCH_BYTES):
             segments = Segments(batch["text"][rows], similarity)
             text, columns = segments.rows(np.flatnonzero(segments.size))
-            holders = {"doc_id": batch["doc_id"][rows].take(text), "band": columns["band"].astype("i1")}
-            gathered.append(pa.record_batch(holders | {"key": columns["key"]}))
+            ids, bands = batch["doc_id"][rows].take(text), columns["band"].astype(np.int8)
+            gathered.append(pa.record_batch({"doc_id": ids, "band": bands, "key": columns["key"]}))
             if sum(map(len, gathered)) >= KEYS_PER_CHUNK:
                 yield pa.concat_batches(gathered)
                 gathered = []
@@ -64,10 +64,10 @@ def _parcels(chunk: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     keys = chunk["key"].to_numpy()
     has_twin, is_repeat = _twins(keys)
     bucket = (keys + is_repeat * np.arange(len(keys))) % n_buckets
-    ordered = chunk.append_column("twin", pa.array(has_twin)).take(np.argsort(bucket, kind="stable"))
+    chunk = chunk.append_column("twin", pa.array(has_twin)).take(np.argsort(bucket, kind="stable"))
     buckets, sizes = np.unique(bucket, return_counts=True)
     offsets = np.append(0, np.cumsum(sizes)).astype(np.int32)
-    arrays = {name: pa.ListArray.from_arrays(offsets, ordered[name]) for name in ordered.schema.names}
+    arrays = {name: pa.ListArray.from_arrays(offsets, chunk[name]) for name in chunk.schema.names}
     return pa.record_batch({"bucket": buckets} | arrays)
 
 

@@ -80,7 +80,8 @@ def profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batch: pa.Array) -> tuple[np.ndarray, Columns]:
         segments = Segments(batch, similarity)
         n_subsets = np.bincount(segments.visit[segments.size > 0], minlength=len(segments.text))
-        visits = pa.StructArray.from_arrays([segments.band, n_subsets - segments.need], ["band", "spare"])
+        spare = n_subsets - segments.need
+        visits = pa.StructArray.from_arrays([segments.band, spare], ["band", "spare"])
         offsets = np.searchsorted(segments.text, np.arange(len(batch) + 1)).astype(np.int32)
         bands = pa.ListArray.from_arrays(offsets, visits)
         return np.arange(len(batch)), {"n_shingles": segments.n_shingles, "bands": bands}

@@ -7,10 +7,12 @@ these tables, so files that a lost task left behind are never read.
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import lru_cache, partial
+from urllib.parse import quote
 
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +22,7 @@ from sparseatoms.llm.batches import Rows, map_rows
 from sparseatoms.llm.columns import or_empty
 from sparseatoms.llm.warc import index
 from sparseatoms.llm.warc.files import MemberReader, MemberWriter
-from sparseatoms.llm.warc.keys import printable, url_key
+from sparseatoms.llm.warc.keys import url_key
 from sparseatoms.llm.warc.records import Record, file_record, page_record
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.limits import shuffle_partitions
@@ -29,9 +31,10 @@ from sparseatoms.sources.tables import save_tables
 
 SCOPES = ("exact", "prefix", "host", "domain")
 LOCATION = "struct<file string, offset bigint, length bigint>"
-CAPTURE = f"page_id bigint, url string, location {LOCATION}, payload_location {LOCATION}"
-WRITTEN = f"key string, page_id bigint, url string, location {LOCATION}, shared string, is_revisit boolean"
-RECORDS = "page_id bigint, url string, record_type string, refers_to bigint, payload binary"
+PAGE = "page_id bigint, url string"
+CAPTURE = f"{PAGE}, location {LOCATION}, payload_location {LOCATION}"
+WRITTEN = f"key string, {PAGE}, location {LOCATION}, shared string, is_revisit boolean"
+RECORDS = f"{PAGE}, record_type string, refers_to bigint, payload binary"
 
 # A task begins another file at this size, or at this many records, whose locations it holds.
 FILE_BYTES = 1 << 30
@@ -73,7 +76,8 @@ class Archive:
 
     def uri_of(self, name: str) -> str:
         """The address under which tasks reach a subfolder."""
-        return printable(Folder(self.spark, self.path).uri().replace("%", "%25")) + name
+        uri = re.sub("^s3a:", "s3:", Folder(self.spark, self.path).uri())
+        return quote(uri, safe="/:@") + name
 
 
 def write_archive(

@@ -26,7 +26,7 @@ SHARDS = (
 
 
 def write_shards(entries: DataFrame, folder: str, lines_per_block: int) -> DataFrame:
-    """Index `entries` (`key`, `fields`) in `folder`, when the resulting table of shards is saved."""
+    """Index `entries` (`key`, `fields`) in `folder`, as the returned table of shards is saved."""
 
     def write(rows: Rows) -> Rows:
         blocks, listing = None, []

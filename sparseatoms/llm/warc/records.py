@@ -11,6 +11,7 @@ from sparseatoms.llm.warc.keys import printable
 
 VERSION = "WARC/1.1"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 BLANK_LINE = b"\r\n\r\n"
 
 
@@ -24,10 +25,11 @@ class Record:
         """Raises ValueError unless `data` is one whole record that matches its block digest."""
         head, _, rest = data.partition(BLANK_LINE)
         version, *lines = head.decode().split("\r\n")
-        headers = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
+        fields = (line.partition(":") for line in lines)
+        headers = {name: value.strip() for name, _, value in fields}
         block = rest.removesuffix(BLANK_LINE)
-        expected = (VERSION, headers.pop("Content-Length", ""), headers.pop("WARC-Block-Digest", ""))
-        if (version, str(len(block)), _digest(block)) != expected:
+        stated = headers.pop("Content-Length", ""), headers.pop("WARC-Block-Digest", "")
+        if version != VERSION or (str(len(block)), _digest(block)) != stated:
             raise ValueError(f"damaged WARC record {headers.get('WARC-Record-ID')}")
         return cls(headers, block)
 
@@ -75,8 +77,7 @@ def page_record(page: dict, payload: bytes, date: str, original: dict | None) ->
             "WARC-Refers-To-Date": date,
             "Refers-To-Page-ID": original["page_id"],
         }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}"
-    block = http.encode() + BLANK_LINE + (b"" if original else payload)
+    block = HTTP_HEAD % len(payload) + BLANK_LINE + (b"" if original else payload)
     return Record({name: str(value) for name, value in headers.items() if value is not None}, block)
 
 

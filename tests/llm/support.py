@@ -16,8 +16,8 @@ SYLLABLES = {
 
 
 def words(seed: object, n_words: int, lang: str = "aa") -> list[str]:
-    chance = random.Random(str(seed))
-    return ["".join(chance.choices(SYLLABLES[lang], k=chance.randint(2, 4))) for _ in range(n_words)]
+    chance, syllables = random.Random(str(seed)), SYLLABLES[lang]
+    return ["".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(n_words)]
 
 
 def prose(seed: object, n_words: int, lang: str = "aa") -> str:

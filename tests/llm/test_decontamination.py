@@ -57,7 +57,7 @@ def test_overlaps_equal_those_of_comparing_all_windows(spark, configure, setting
 def test_any_two_substitutions_are_caught_and_no_three(spark):
     item = words(1, 13)
     changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = [" ".join("x" if at in changed else w for at, w in enumerate(item)) for changed in changes]
+    texts = [" ".join("x" if at in each else w for at, w in enumerate(item)) for each in changes]
     flags = flag_contaminated(documents(spark, texts), benchmark_of(spark, [" ".join(item)]))
     assert [row["contaminated"] for row in in_order(flags)] == [len(each) == 2 for each in changes]
 
@@ -69,7 +69,8 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_a_passage_at_the_end_of_a_long_text_is_found(spark):
     docs = documents(spark, [f"{prose(0, 300_000)} {prose(1, 20)}"])
-    assert_same_rows(flag_contaminated(docs, benchmark_of(spark, [prose(1, 20)])), [(0, True, 1, 20)])
+    flags = flag_contaminated(docs, benchmark_of(spark, [prose(1, 20)]))
+    assert_same_rows(flags, [(0, True, 1, 20)])
 
 
 def test_odd_tables(spark):

@@ -60,7 +60,7 @@ def test_switches_are_found_and_the_whole_text_counts(spark, model):
 
 def test_texts_without_letters_or_a_main_language_are_rejected(spark, model):
     mixed = " ".join(prose(1, 30, lang) for lang in SYLLABLES)
-    docs = documents(spark, [None, "", "12 + 3 € ́", mixed, prose(1, 30)])
+    docs = documents(spark, [None, "", "12 + 3 € \u0301", mixed, prose(1, 30)])
     found = [(row["lang_pred"], row["score"]) for row in in_order(identify_languages(docs, model))]
     assert found[:3] == [("und", 0)] * 3
     assert [row["doc_id"] for row in in_order(keep_identified(docs, model))] == [4]

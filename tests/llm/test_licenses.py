@@ -4,6 +4,7 @@ import re
 import pytest
 
 from sparseatoms.llm.licenses import BASE_PHRASES, RULES, Rule, scan_licenses
+from tests.llm.plain import base_findings
 from tests.llm.support import documents, in_order, prose, with_clashes
 from tests.support import frames
 
@@ -24,23 +25,6 @@ NOTICES = {
 }
 
 
-def base_findings(text: str) -> dict:
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.encode().lower().decode())
-    places = [
-        (at, label)
-        for phrase, label in BASE_PHRASES.items()
-        for at in range(len(words))
-        if words[at : at + len(phrase.split())] == phrase.split()
-    ]
-    return {
-        "n_words": len(words),
-        "n_base": len(places),
-        "first_word": min(places)[0] if places else None,
-        "last_word": max(places)[0] if places else None,
-        "base_labels": ",".join(sorted({label for _, label in places})),
-    }
-
-
 def example_of(pattern: list, chance: random.Random) -> str:
     """A random text that a parsed regular expression matches."""
     pieces = []

@@ -37,8 +37,9 @@ def mix(sizes):
 def test_sources_give_their_capped_targets(sizes, mix):
     docs = mix.documents.toPandas().merge(sizes.fillna("null").toPandas())
     totals = docs.groupby("source").agg({"size": "sum", "target": "first", "taken": "sum"})
-    rest = totals["size"].sum() - 3 * totals["size"]["tiny"]
-    expected = {"big": rest / 4, "mid": rest / 2, "null": rest / 4, "tiny": 3 * totals["size"]["tiny"]}
+    cap = 3 * totals["size"]["tiny"]
+    rest = totals["size"].sum() - cap
+    expected = {"big": rest / 4, "mid": rest / 2, "null": rest / 4, "tiny": cap}
     assert totals["target"].to_dict() == pytest.approx(expected)
     assert totals["taken"].to_dict() == pytest.approx(expected, abs=0.5)
     epochs = (docs["taken"] / docs["size"]).groupby(docs["source"])
@@ -48,7 +49,8 @@ def test_sources_give_their_capped_targets(sizes, mix):
 def test_blocks_are_equal_and_every_stretch_has_the_right_shares(sizes, mix):
     pieces = mix.pieces.toPandas().merge(sizes.fillna("null").toPandas())
     pieces = pieces.sort_values(["slot", "position"])
-    assert all(pieces.groupby("slot")["n_tokens"].cumsum() - pieces["n_tokens"] == pieces["position"])
+    ends = pieces.groupby("slot")["n_tokens"].cumsum()
+    assert all(ends - pieces["n_tokens"] == pieces["position"])
     assert all(pieces["first_token"] + pieces["n_tokens"] <= pieces["size"])
     blocks = pieces.groupby(["slot", "source"], as_index=False)["n_tokens"].sum()
     assert blocks["slot"].is_unique and sum(blocks["n_tokens"] != BLOCK) <= 4
@@ -70,8 +72,8 @@ def test_weights_repeat_by_code_point_with_null_last(spark):
 
 
 def test_excess_is_shared_again_and_odd_rows_count_as_stated(spark):
-    rows = [(0, "a", 1), (0, "a", 1), (1, "b", 12), (1, "b", 2), (2, "c", 77), (3, "unweighted", 10)]
-    rows += [(4, "c", None), (5, "empty", -3), (None, "c", 50)]
+    rows = [(0, "a", 1), (0, "a", 1), (1, "b", 12), (1, "b", 2), (2, "c", 77)]
+    rows += [(3, "unweighted", 10), (4, "c", None), (5, "empty", -3), (None, "c", 50)]
     sizes = with_clashes(report_table(spark, rows, SIZES), "key", "target", "weight")
     weights = weights_of(spark, [("a", 5), ("b", 1), ("b", 1), ("c", 1), ("empty", 9), ("c", None)])
     found = mix_sources(sizes, weights).documents.select("doc_id", "taken")

@@ -9,7 +9,8 @@ LEAK = prose("leak", 20)
 
 # The documents are made up for the test. Each of those from 100 on should go at one of the stages.
 CLEAN = [
-    (k, prose(k, 80, lang), lang, [None, "web"][k % 2], 0) for k, lang in enumerate([*SYLLABLES] * 6)
+    (k, prose(k, 80, lang), lang, [None, "web"][k % 2], 0)
+    for k, lang in enumerate([*SYLLABLES] * 6)
 ]
 SPECIAL = {
     50: f"Home | News | Contact\n{prose('cleaned', 80)}",
@@ -42,7 +43,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tables_dir):
     cleaned = docs.where("doc_id = 50").first()
     assert (cleaned.text, cleaned.n_chars) == (prose("cleaned", 80), len(prose("cleaned", 80)))
 
-    pieces = corpus_pipeline.mix_to_weights(spark, with_clashes(docs, "slot"), tables_dir).toPandas()
+    mix = corpus_pipeline.mix_to_weights(spark, with_clashes(docs, "slot"), tables_dir)
+    pieces = mix.toPandas()
     assert all(pieces["text"].str.split().str.len() == pieces["n_tokens"])
     shares = pieces.fillna("none").groupby("source")["n_tokens"].sum() / (80 * len(remaining))
     assert shares.to_dict() == pytest.approx({"web": 5 / 7, "none": 2 / 7}, abs=0.001)

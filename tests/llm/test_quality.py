@@ -1,31 +1,15 @@
 import random
 import re
-from collections import Counter
 
 from sparseatoms.llm.quality import clean_lines
+from tests.llm.plain import measures
 from tests.llm.support import documents, in_order, prose, with_clashes
 from tests.support import frames
 
 
-def measures(text: str) -> dict:
-    words = re.findall(r"\S+", text, re.ASCII)
-    windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
-    counts = Counter(windows)
-    repeated = {at + k for at, window in enumerate(windows) if counts[window] > 1 for k in range(5)}
-    lines = [line for line in text.split("\n") if re.search(r"\S", line, re.ASCII)]
-    return {
-        "n_words": len(words),
-        "word_chars": sum(map(len, words)),
-        "n_symbols": sum(map(text.count, "#*$%&|<>")),
-        "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len(repeated),
-        "base_failed": len(words) < 10 or 100 * len(repeated) > 20 * len(words),
-    }
-
-
 def test_measures_equal_a_plain_count(spark):
     chance = random.Random(0)
-    pieces = ["a ", "a ", "b ", "b\n", "\n", "\r\n", "\t", "\v\f", "é\xa0", "😀", "#<", "\x00", "\x85"]
+    pieces = ["a ", "a ", "b ", "b\n", "\r\n", "\v\f", "é\xa0", "#<", *"\n\t😀\x00\x85"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(120))) for _ in range(200)]
     texts += [None, "", " \n ", "a a a a a", "a a a a a a", prose(0, 60_000), "to be " * 30_000]
     for text, row in zip(texts, in_order(clean_lines(documents(spark, texts))), strict=True):
@@ -64,7 +48,8 @@ def test_a_document_that_loses_too_much_is_rejected(spark):
 def test_odd_tables(spark):
     docs = with_clashes(documents(spark, [prose(1, 20)]), "KEPT", "n_words", "line", "words")
     rows = in_order(clean_lines(docs.union(docs)))
-    assert [(row["kept"], row["n_words"], row["odd.name"]) for row in rows] == [(True, 20, "other")] * 2
+    found = [(row["kept"], row["n_words"], row["odd.name"]) for row in rows]
+    assert found == [(True, 20, "other")] * 2
     assert clean_lines(documents(spark, [])).isEmpty()
 
 

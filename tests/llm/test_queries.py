@@ -7,11 +7,9 @@ import pandas as pd
 import pytest
 
 from sparseatoms.llm import queries, queries_sql
-from tests.llm.test_licenses import base_findings
-from tests.llm.test_quality import measures
-from tests.llm.test_token_counts import tokenizer_file, whole_counts
+from tests.llm.plain import base_findings, measures, tokenizer_file, whole_counts
 from tests.support.compare import assert_same_rows, run_sql
-from tests.test_lost_executors import losing_executors
+from tests.support.losses import losing_executors
 
 
 @pytest.fixture
@@ -60,7 +58,8 @@ def test_quality_rules(beside_input, sample_tables):
 
 
 def test_benchmark_decontamination(beside_input, sample_tables):
-    items = [" ".join(t.split()) for t in pd.read_parquet(f"{sample_tables}/benchmark.parquet").text]
+    benchmark = pd.read_parquet(f"{sample_tables}/benchmark.parquet")
+    items = [" ".join(text.split()) for text in benchmark["text"]]
     for doc in beside_input(queries.benchmark_decontamination).itertuples():
         text = " ".join(doc.text.split())
         assert doc.contaminated == any(item in text for item in items)

@@ -58,7 +58,8 @@ def families() -> list[str]:
     return texts
 
 
-ODD_TEXTS = [None, None, "", " \n", "a b", "A\tB ", "a b", "É", "é", "a\xa0b", "la " * 9, "la " * 90]
+ODD_TEXTS = [None, None, "", " \n", "a b", "A\tB ", "a b", "É", "é", "a\xa0b"]
+ODD_TEXTS += ["la " * 9, "la " * 90]
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 50), Similarity(1, 100)])
@@ -84,10 +85,12 @@ def test_components_equal_those_of_comparing_all_pairs(spark, configure, setting
 
 def test_a_large_group_of_near_copies_is_never_paired_up(spark):
     original, similarity = words(0, 150), Similarity()
-    texts = [" ".join([*original[: k % 150], f"own{k}", *original[k % 150 + 1 :]]) for k in range(600)]
+    places = enumerate([*range(150)] * 4)
+    texts = [" ".join([*original[:at], f"own{k}", *original[at + 1 :]]) for k, at in places]
     docs = documents(spark, texts)
     sketches = pin_counted(segments.sketches(docs, similarity))
-    to_hubs = candidates.hub_candidates(docs.withColumn("novelty", F.lit(0.0)), sketches, similarity)
+    all_alike = docs.withColumn("novelty", F.lit(0.0))
+    to_hubs = candidates.hub_candidates(all_alike, sketches, similarity)
     pairs = [row[:2] for row in to_hubs.collect()]
     assert len(pairs) <= 2 * len(texts) and not any(smallest_reachable(len(texts), pairs))
     assert candidates.contested(docs.withColumn("standing", F.lit(1)), similarity).isEmpty()
@@ -102,8 +105,9 @@ def test_long_chains_and_wide_stars_are_connected(spark):
 
 
 def test_odd_tables(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (3, "x"), (3, "y"), (4, None)]
-    docs = with_clashes(report_table(spark, rows, "doc_id int, text string"), "component_id", "digest")
+    rows = [(1, "a b c"), (1, "a b c"), (2, "a b c"), (None, "a b c"), (3, "x"), (3, "y")]
+    docs = report_table(spark, [*rows, (4, None)], "doc_id int, text string")
+    docs = with_clashes(docs, "component_id", "digest")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert [row["doc_id"] for row in in_order(kept)] == [1, 1, 3, 3, 4, None]

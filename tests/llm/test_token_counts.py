@@ -1,31 +1,18 @@
-import os
 import random
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from sparseatoms.llm import token_counts
 from sparseatoms.llm.token_counts import Encoder, PieceCounter, count_tokens, split_safely
+from tests.llm.plain import tokenizer_file, whole_counts
 from tests.llm.support import documents, in_order, prose, with_clashes
 
 
-def tokenizer_file(name: str) -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
-def whole_counts(path: str, texts: list[str]) -> list[int]:
-    if path.endswith(".model"):
-        return list(map(len, SentencePieceProcessor(model_file=path).encode(texts)))
-    tokenizer = Tokenizer.from_file(path)
-    return [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_counts_equal_those_of_the_whole_texts(spark, name):
     chance = random.Random(0)
-    pieces = [*"    \n\n\t\r\xa0　\x85\x1c\x00​▁́.,'é日😀", "'s", "the", "12", "<s>"]
+    pieces = [*"    \n\n\t\r\xa0\u3000\x85\x1c\x00\u200b▁\u0301.,'é日😀", "'s", "the", "12", "<s>"]
     pieces += ["<|endoftext|>", "<|endof", "Word"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(30))) for _ in range(4_000)]
     texts += [None, "", " ", prose(0, 40_000), "x" * 20_000, " " * 5_000, ""]

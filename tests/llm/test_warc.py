@@ -99,7 +99,8 @@ def test_the_files_are_plain_gzipped_warc(archive):
     for path in Path(archive.path, "records").iterdir():
         with gzip.open(path) as stream:
             while version := stream.readline():
-                headers = dict(line.strip().split(b": ", 1) for line in iter(stream.readline, b"\r\n"))
+                lines = iter(stream.readline, b"\r\n")
+                headers = dict(line.strip().split(b": ", 1) for line in lines)
                 block = stream.read(int(headers[b"Content-Length"]))
                 assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
                 assert headers[b"WARC-Type"] != b"revisit" or len(block) < 100
@@ -108,7 +109,8 @@ def test_the_files_are_plain_gzipped_warc(archive):
 
 
 def test_a_damaged_record_is_refused():
-    data = page_record({"page_id": 1, "url": "a"}, b"payload", "2024-01-01T00:00:00Z", None).to_bytes()
+    record = page_record({"page_id": 1, "url": "a"}, b"payload", "2024-01-01T00:00:00Z", None)
+    data = record.to_bytes()
     assert Record.parse(data).payload == b"payload"
     with pytest.raises(ValueError, match="damaged"):
         Record.parse(data.replace(b"\npayload", b"\nPayload"))
