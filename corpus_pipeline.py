@@ -47,11 +47,12 @@ def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that share no passage with the benchmark. Null and empty texts stay."""
-    return remove_contaminated(docs.select(DOCUMENT_COLUMNS), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return remove_contaminated(docs.select(DOCUMENT_COLUMNS), benchmark)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix, as pieces of text to read by `slot` and `position`. Texts without words give none."""
+    """The mix, as pieces to read by `slot` and `position`. Texts without words give none."""
     sizes = word_sizes(docs)
     mix = mix_sources(sizes, repeating_weights(sizes, SOURCE_WEIGHTS))
     pieces = mixed_texts(docs.select(DOCUMENT_COLUMNS), mix)
