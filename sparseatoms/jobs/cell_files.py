@@ -21,7 +21,7 @@ from sparseatoms.sources.folders import Folder, require_apart
 from sparseatoms.sources.tables import save_tables
 from sparseatoms.sources.text import TextSource, read_lines
 
-# Beside a residual lies the first matrix's sum of squares, by which a job knows mere rounding error.
+# Beside a residual lies the first matrix's sum of squares, which tells what is rounding error.
 ORIGINAL_SS_FILE = "_ORIGINAL_SUM_OF_SQUARES"
 
 

@@ -13,6 +13,7 @@ from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparseatoms.learning.by_columns import ColumnLayout
 from sparseatoms.learning.dictionary import Dictionary
@@ -44,7 +45,7 @@ def learn_many_atoms(
     factors = AppendedTable(spark, f"{path}/factors", FACTORS_SCHEMA)
     run_times, started = Folder(spark, f"{path}/run_times"), time.monotonic()
     for atom, learned in enumerate(_learn_and_subtract(matrix, n_atoms, settings, seed)):
-        factors.append(atom, learned.factors().selectExpr("factor", f"{atom} AS atom", "idx", "value"))
+        factors.append(atom, learned.factors().withColumn("atom", F.lit(atom)))
         began, started = started, time.monotonic()
         run_times.write_text(f"part-{atom:06d}.csv", f"{atom},{round(1000 * (started - began))}\n")
     return factors.read()

@@ -67,4 +67,5 @@ def _saved_vectors(spark: SparkSession, path: str, length: int) -> tuple[DataFra
     if n_misplaced or n_numbers != n_lines * length:
         raise InvalidMatrixError(f"not every line of {path} is a whole line of {length} numbers")
     entries = F.expr("sort_array(collect_list(struct(line_no, value))).value AS entries")
-    return numbers.groupBy(F.expr(f"numbers_before - line_no * {length} AS idx")).agg(entries), n_lines
+    idx = F.expr(f"numbers_before - line_no * {length} AS idx")
+    return numbers.groupBy(idx).agg(entries), n_lines

@@ -186,7 +186,8 @@ class ColumnLayout(Layout):
             code = CodeReader(block).values(pair.code)
             return less_product(block._replace(extras=block.extras[:, :n_given]), code, pair.atom)
 
-        return ColumnLayout(self._blocks.stored(subtract), self._row_ids, self._given_starts, n_given)
+        blocks = self._blocks.stored(subtract)
+        return ColumnLayout(blocks, self._row_ids, self._given_starts, n_given)
 
     def close(self) -> None:
         self._blocks.release()

@@ -16,7 +16,7 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.arrays import array_literal, dot, double_array
@@ -44,7 +44,7 @@ class Measures(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A written table with `length` rows, one for every `idx` of an axis, and its vectors by name."""
+    """A written table with a row for every `idx` of an axis, and its vectors by name."""
 
     frame: DataFrame
     length: int = 0
@@ -116,15 +116,15 @@ Product = tuple[Stored, Sequence[tuple[Stored, Stored]]]
 class Workspace:
     """Writes tables, and removes those that no handle refers to any more."""
 
-    def __init__(self, folder: ScratchFolder):
-        self._folder = folder
+    def __init__(self, spark: SparkSession):
+        self._folder = ScratchFolder(spark, scratch_folder(spark, "vectors"))
         self._in_use: weakref.WeakValueDictionary[str, Table] = weakref.WeakValueDictionary()
         self._numbers = count()
 
     def save(
         self, frame: DataFrame, vectors: Sequence[str], *carried: str, n_finished: int = 0
     ) -> Table:
-        """Write and measure the SQL expressions `vectors`, beside `idx` and the `carried` columns."""
+        """Write and measure the SQL expressions `vectors`, beside `idx` and `carried` columns."""
         self._folder.remove_created(except_for=set(self._in_use))
         named = {f"v{next(self._numbers)}": F.expr(sql) for sql in vectors}
         aggregates = [
@@ -133,7 +133,8 @@ class Workspace:
             for name in named
         ]
         observation, folder_name = Observation(), self._folder.create("table")
-        measured = frame.withColumns(named).observe(observation, F.count("*"), *map(F.expr, aggregates))
+        frame = frame.withColumns(named)
+        measured = frame.observe(observation, F.count("*"), *map(F.expr, aggregates))
         written, path = measured.select("idx", *carried, *named), self._folder.path_of(folder_name)
         written.write.parquet(path)
         length, *found = observation.get.values()
@@ -213,7 +214,7 @@ class JoinLayout(Layout):
     ):
         """`cells` has one finite record per cell."""
         self.spark, self._sources = cells.sparkSession, (starts, codes)
-        self._workspace = Workspace(ScratchFolder(self.spark, scratch_folder(self.spark, "vectors")))
+        self._workspace = Workspace(self.spark)
         cells, found = pin_measured(cells, squares="coalesce(sum(value * value), 0D)")
         self._cells, self.sum_squares = cells, found["squares"]
         by_row = cells.selectExpr("row_id AS idx", "col_id AS other", "value")
@@ -283,7 +284,7 @@ class JoinLayout(Layout):
         self._columns.release()
 
     def _multiply(self, requests: Sequence[Product], near: Axis, far: Axis) -> Table:
-        """Multiply vectors on the `near` axis with S less their pairs, giving vectors on the other."""
+        """Multiply vectors on the `near` axis with S less their pairs, onto the `far` one."""
         near.finish(factor for _, pairs in requests for factor, _ in pairs)
         far.finish(factor for _, pairs in requests for _, factor in pairs)
         slots = range(len(requests))

@@ -236,7 +236,8 @@ class RowLayout(Layout):
 
         def evaluate(block: Block) -> np.ndarray:
             from_columns = stack([block.times(row) for row in on_columns], len(block.ids))
-            return from_columns + on_starts @ block.extras.T[: on_starts.shape[1]] - offsets[:, None]
+            from_starts = on_starts @ block.extras.T[: on_starts.shape[1]]
+            return from_columns + from_starts - offsets[:, None]
 
         return blocks, evaluate
 

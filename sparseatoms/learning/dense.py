@@ -93,7 +93,8 @@ def stored_records(
     lines = np.repeat(np.arange(len(block.ids)), block.sizes)
     step = max(DENSE_CELLS // len(line_factors), 1)
     for first in range(0, len(lines), step):
-        line, other, value = (a[first : first + step] for a in (lines, block.positions, block.values))
+        cells = slice(first, first + step)
+        line, other, value = lines[cells], block.positions[cells], block.values[cells]
         yield pa.record_batch(
             {
                 "line_id": block.ids[line],

@@ -98,7 +98,8 @@ def audit_factors(matrix: DataFrame, atoms: DataFrame, codes: DataFrame, by: str
             products = _raw_products(prepared, prepared.starts + images)
             overlaps = products[:size, :size] * _code_products(prepared)
             n_nonzero = _shared_columns(prepared, prepared.given_codes, 0.0).diagonal()
-        changes = 2 * (np.tril(overlaps).sum(axis=1) - products.diagonal(size)) - overlaps.diagonal()
+        gains = products.diagonal(size)
+        changes = overlaps.diagonal() + 2 * (np.tril(overlaps, -1).sum(axis=1) - gains)
         for earlier in islice(vector_pages(either, by), n_earlier_pages):
             with prepared_with([*names, *earlier.names]) as both:
                 overlaps = _raw_products(both, both.starts) * _code_products(both)

@@ -38,7 +38,7 @@ def column_errors(learned: Dictionary) -> DataFrame:
 
 
 def _errors(cells: DataFrame, other_axis: DataFrame, norms: Sequence[float]) -> DataFrame:
-    """G is the sum over all cells less that over the stored ones, each in a coarse and a fine part."""
+    """G is the sum over all cells less that over the stored ones, in coarse and fine parts."""
     parts, factors = [], []
     for a, b in combinations_with_replacement(range(len(norms)), 2):
         scale = double_literal(norms[a] * norms[b] or 1)

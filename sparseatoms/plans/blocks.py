@@ -203,7 +203,7 @@ class Blocks:
         return reduce(merge, _unpack(partials.toArrow()), zero)
 
     def in_one_task(self, measure: Callable[[Block], Arrays]) -> Arrays:
-        """What `measure` finds in all lines together. They must be known to be few, and not none."""
+        """What `measure` finds in all lines together. There must be some, and only few."""
         read = self._reader()
 
         def task(batches: Batches) -> Batches:

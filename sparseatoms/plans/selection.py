@@ -30,7 +30,7 @@ Entries = TypeVar("Entries", Column, np.ndarray)
 
 
 class Wanted(NamedTuple):
-    """Asks for `r` entries of a vector whose entries are sums of terms of about the size `scale`."""
+    """Asks for `r` entries of a vector whose entries add up terms of about the size `scale`."""
 
     r: int
     scale: float

@@ -227,7 +227,9 @@ def approx_dense_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return components.withColumnRenamed("idx", "row_id")
 
 
-def _factorize_tall_text(spark: SparkSession, sf_dir: str, folder: str, **options: Any) -> DataFrame:
+def _factorize_tall_text(
+    spark: SparkSession, sf_dir: str, folder: str, **options: Any
+) -> DataFrame:
     return factorize_files(
         spark,
         read_table(spark, sf_dir, "tall_lines"),

@@ -75,7 +75,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         lines_before="n_line_ends",
         numbers_before="int(value IS NOT NULL)",
     )
-    return placed.frame.selectExpr("lines_before + n_line_ends AS line_no", "numbers_before", "value")
+    line_no = "lines_before + n_line_ends AS line_no"
+    return placed.frame.selectExpr(line_no, "numbers_before", "value")
 
 
 def _appending(spark: SparkSession, path: str) -> AbstractContextManager[str]:

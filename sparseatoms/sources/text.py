@@ -20,7 +20,9 @@ from sparseatoms.plans.ordering import with_offsets
 # The path of a text file or folder, or lines that are already in a table.
 TextSource = str | DataFrame
 
-SCANNED_SCHEMA = "file_name string, file_size bigint, split_start bigint, serial bigint, line string"
+SCANNED_SCHEMA = (
+    "file_name string, file_size bigint, split_start bigint, serial bigint, line string"
+)
 
 COMPRESSED_FILE = r"\.(bz2|deflate|gz|lz4|snappy|zst)$"
 
@@ -59,7 +61,8 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame:
     numbered = with_offsets(sizes, ["file_name", "split_start"], first_row="n_lines")
     # The reader drops a byte order mark, which leaves a plain file longer than its lines.
     is_longer = F.expr("file_size > sum(n_bytes) OVER (PARTITION BY file_name)")
-    mark = F.when(is_longer & ~F.col("file_name").rlike(COMPRESSED_FILE), len(BOM_UTF8)).otherwise(0)
+    is_plain = ~F.col("file_name").rlike(COMPRESSED_FILE)
+    mark = F.when(is_longer & is_plain, len(BOM_UTF8)).otherwise(0)
     splits = numbered.frame.withColumn("mark", mark).selectExpr(
         "split",
         "first_row",

@@ -37,7 +37,10 @@ def chain_atom_jobs(tables: Tables):
     cells = run_sql(f"SELECT row_id, col_id, value FROM ({LOAD_CELL_CSV})", tables.folder)
     matrix = Matrix.of_cells(zip(*cells.to_pydict().values(), strict=True))
     length, r = max(matrix.row_ids) + 1, max(1, round(len(matrix.col_ids) / 4))
-    starts = [[model.java_double_at(42, k * length + row) for row in matrix.row_ids] for k in range(3)]
+    starts = [
+        [model.java_double_at(42, atom * length + row) for row in matrix.row_ids]
+        for atom in range(3)
+    ]
     atoms = model.factorize(matrix.values, np.array(starts), r, 0.01, norm="raw", codes="refit")
     return matrix.factor_rows(atoms)
 

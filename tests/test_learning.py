@@ -292,5 +292,6 @@ def test_a_good_sample_spares_all_rows_their_summary(spark, monkeypatch):
 
     monkeypatch.setattr(prepare, "summarize", noted)
     dense = planted(np.random.default_rng(12), 2_000, 12)
-    learned = learn_on_sample(frames.rows(spark, dense), dense.shape, FitSettings(r=4), 1, min_rows=100)
+    rows = frames.rows(spark, dense)
+    learned = learn_on_sample(rows, dense.shape, FitSettings(r=4), 1, min_rows=100)
     assert factorized[2_000] is False and learned.fits[0].steps == 0

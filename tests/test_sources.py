@@ -108,7 +108,8 @@ def test_a_malformed_cell_file_fails(spark, tmp_path, record):
 
 
 def test_failed_readings_and_negative_ids_are_not_malformed(spark, tmp_path):
-    cells = csv_files.read_cells_csv(spark, text_file(tmp_path, "-1,0,\r\n\n0, 1 ,-Infinity\n1,0,NaN"))
+    path = text_file(tmp_path, "-1,0,\r\n\n0, 1 ,-Infinity\n1,0,NaN")
+    cells = csv_files.read_cells_csv(spark, path)
     assert_same_rows(cells, [(-1, 0, None), (0, 1, -np.inf), (1, 0, np.nan)])
 
 

@@ -113,7 +113,8 @@ def test_an_online_model_is_not_continued_with_other_parameters(spark, odd_table
 
 
 def test_a_request_reads_only_its_own_bucket_of_lines(spark, tmp_path):
-    lines = spark.range(0, 5_000, 100).selectExpr("id AS matrix_id", "0L AS byte_offset", "'1' AS line")
+    matrices = spark.range(0, 5_000, 100)
+    lines = matrices.selectExpr("id AS matrix_id", "0L AS byte_offset", "'1' AS line")
     batch = spark.range(1_300, 1_301).toDF("matrix_id")
     found = RequestService(spark, str(tmp_path), lines).lines_for(batch)
     assert [row.matrix_id for row in found.collect()] == [1_300]
