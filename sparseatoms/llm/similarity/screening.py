@@ -40,7 +40,9 @@ def shared_subsets(texts: DataFrame, n_shingles: int, similarity: Similarity) ->
         return map(partial(_parcels, n_buckets=n_buckets), _chunks(batches, similarity))
 
     arrays = f"doc_id array<{id_type}>, band array<tinyint>, key array<bigint>, twin array<boolean>"
-    parcels = map_batches(texts.select("doc_id", "text"), send, f"bucket bigint, {arrays}")
+    # In a fixed order, a task that runs again deals its keys out as it did before.
+    ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
+    parcels = map_batches(ordered, send, f"bucket bigint, {arrays}")
     shared = parcels.groupBy("bucket").applyInArrow(_shared, f"doc_id {id_type}, band tinyint")
     return shared.groupBy("doc_id", "band").agg(F.count("*").alias("n_shared"))
 
@@ -78,9 +80,11 @@ def _shared(parcels: pa.Table) -> pa.Table:
 
 
 def _twins(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys occur more than once, and all occurrences but one of those."""
+    """Which keys occur more than once, and which have occurred before."""
     order = np.argsort(keys)
-    repeats = np.flatnonzero(np.diff(keys[order]) == 0)
-    has_twin, is_repeat = np.zeros((2, len(keys)), bool)
-    has_twin[order[repeats]] = is_repeat[order[repeats + 1]] = True
-    return has_twin | is_repeat, is_repeat
+    pairs = np.flatnonzero(np.diff(keys[order]) == 0)
+    has_twin = np.zeros(len(keys), bool)
+    has_twin[order[pairs]] = has_twin[order[pairs + 1]] = True
+    twins, is_repeat = np.flatnonzero(has_twin), has_twin.copy()
+    is_repeat[twins[np.unique(keys[twins], return_index=True)[1]]] = False
+    return has_twin, is_repeat
