@@ -7,12 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparseatoms.learning.by_rows import RowLayout
 from sparseatoms.learning.dictionary import Dictionary, learn_dictionary
 from sparseatoms.learning.fit import Fit, begin_fit, rank1_step, refit_codes
 from sparseatoms.learning.layout import Expansion, Layout
 from sparseatoms.learning.prepare import prepare_rows
 from sparseatoms.learning.settings import DEGENERATE, RUNNING, FitSettings
-from sparseatoms.learning.starts import GivenVectors
+from sparseatoms.learning.starts import GivenVectors, RowProducts
 
 SAMPLE_RESOLUTION = 1 << 40
 
@@ -28,7 +29,7 @@ def learn_on_sample(
 ) -> Dictionary:
     """Fit one atom to a repeatable sample of the dense rows, and extend it to all of them.
 
-    The sample is that `share` of the rows, but at least `min_rows`. One product with all rows
+    The sample is that `share` of the rows, but at least `min_rows`. One pass over all rows
     extends the atom, and a second checks it. Only if a step would grow its code by more than the
     share `max_gain` does it go on learning there.
     """
@@ -41,9 +42,13 @@ def learn_on_sample(
             break
         share *= 2
 
-    code = GivenVectors(sampled.codes(), "atom", [0])
-    with prepare_rows(rows, [], [code], n_cols, few_products=True) as matrix:
-        fit = begin_fit(matrix, settings, *matrix.expand([Expansion(*matrix.given_codes)]))
+    if isinstance(sampled.matrix, RowLayout):
+        starts, codes = [RowProducts(sampled.fits[0].code.values.tolist())], []
+    else:
+        starts, codes = [], [GivenVectors(sampled.codes(), "atom", [0])]
+    with prepare_rows(rows, starts, codes, n_cols, few_products=True) as matrix:
+        (extended,) = matrix.starts or matrix.expand([Expansion(*matrix.given_codes)])
+        fit = begin_fit(matrix, settings, extended)
         if fit.status != DEGENERATE:
             return Dictionary(matrix, [_checked(matrix, fit, max_gain)])
     # The sample has missed whatever pattern there may be.

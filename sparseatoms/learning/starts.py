@@ -10,7 +10,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparseatoms.functions.arrays import array_literal, double_array
+from sparseatoms.functions.arrays import array_literal, dot, double_array
 from sparseatoms.functions.draws import hashed_draw
 from sparseatoms.operators.generate import with_java_draws
 from sparseatoms.operators.vectors import finite_records
@@ -78,6 +78,19 @@ class GivenVectors:
         return _append(frame.join(given, "idx", "left"), entries).drop("_given")
 
 
+@dataclass(frozen=True)
+class RowProducts:
+    """The vector S·z, for a matrix that stays in dense rows and a code that is at hand."""
+
+    code: Sequence[float]
+
+    def __len__(self) -> int:
+        return 1
+
+    def extend(self, frame: DataFrame) -> DataFrame:
+        return _append(frame, f"array({dot('vals', array_literal(self.code, 'double'))})")
+
+
 def vector_pages(records: DataFrame, by: str) -> Iterator[GivenVectors]:
     """Every vector that has a finite record, by name, in pages. No vectors give one empty page."""
     size = PAGE_VECTORS.of(records.sparkSession)
