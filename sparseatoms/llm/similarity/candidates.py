@@ -16,6 +16,7 @@ from sparseatoms.llm.similarity.shingles import Similarity
 from sparseatoms.plans.joins import even_join, lookup_join, many_to_many_join
 from sparseatoms.plans.limits import shuffle_partitions
 from sparseatoms.plans.lineage import Counted, pin_counted
+from sparseatoms.plans.parallel import run_together
 
 # A standing has the binary logarithm of the class's size above this many bits of its hashed id.
 CLASS_BITS = 56
@@ -23,6 +24,9 @@ CLASS_BITS = 56
 # Classes below this standing, 16 texts, share one posting list per key. Others have their own.
 LARGE_CLASS = 4 << CLASS_BITS
 
+# Posting lists are divided further by the size of their sets, in steps of about 4%.
+SIZE_CLASS = "floor(16 * log2(size))"
+
 # Hubs that each text is compared with before the exact search.
 HUBS_PER_TEXT = 2
 
@@ -73,23 +77,36 @@ def contested(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def exact_candidates(texts: DataFrame, sketches: Counted, similarity: Similarity) -> DataFrame:
-    """Candidates that include every link from a text that `probes` to one of a higher class."""
+    """Candidates that include every link from a text that `probes` to one of a higher class.
+
+    A probe passes over any list whose smallest set is too large for what its text can share. So
+    texts that fill one template, each with too much of its own, are not compared at all.
+    """
     postings = segments.neighbourhoods(texts, similarity)
     probing = segments.neighbourhoods(texts.where("probes"), similarity)
     address = ["key", "is_deletion"]
-    probes = pin_counted(_allocate(probing, _list_lengths(postings))).frame
+    probes, lone = run_together(
+        texts.sparkSession,
+        lambda: pin_counted(_allocate(probing, _list_lengths(postings))).frame,
+        lambda: pin_counted(_lone_shingles(texts, similarity)),
+    )
     index = lookup_join(postings, probes.select(*address).distinct(), address, "left_semi")
     index = even_join(index, sketches, ["doc_id"]).selectExpr(
         *address,
-        f"if(standing < {LARGE_CLASS}, 0, standing) AS list",
+        f"xxhash64(if(standing < {LARGE_CLASS}, 0, standing), {SIZE_CLASS}) AS list",
         "doc_id AS other_id",
         *(f"{name} AS other_{name}" for name in ("standing", "size", "sketch")),
     )
     index = pin_counted(index)
 
-    lists = index.frame.groupBy(*address, "list").agg(F.max("other_standing").alias("top"))
-    routed = many_to_many_join(probes, lists, address).where("standing < top")
-    met = many_to_many_join(even_join(routed, sketches, ["doc_id"]), index, [*address, "list"])
+    bounds = F.max("other_standing").alias("top"), F.min("other_size").alias("least")
+    lists = index.frame.groupBy(*address, "list").agg(*bounds)
+    probes = even_join(even_join(probes, sketches, ["doc_id"]), lone, ["doc_id"], "left")
+    percent = similarity.percent
+    routed = many_to_many_join(probes.fillna({"n_lone": 0}), lists, address).where(
+        f"standing < top AND {100 + percent} * (size - n_lone) >= {percent} * (size + least)"
+    )
+    met = many_to_many_join(routed, index, [*address, "list"])
     near = _within_reach(met.where("standing < other_standing"), similarity)
     return near.select("doc_id", "other_id", "distance").distinct()
 
@@ -100,6 +117,13 @@ def as_other(table: Counted) -> Counted:
     return table._replace(frame=table.frame.toDF(*names))
 
 
+def _lone_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """`n_lone` for each `doc_id` that has shingles which no other of these texts has."""
+    shingles = segments.shingles(texts.select("doc_id", "text"), similarity)
+    holders = shingles.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
+    return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_lone"))
+
+
 def _list_lengths(postings: DataFrame) -> DataFrame:
     """Length and highest standing of both posting lists of the keys that a probe could hit."""
     lists = postings.groupBy("key").agg(

@@ -103,6 +103,16 @@ def sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return _signed(texts, sign, "size bigint, sketch array<bigint>")
 
 
+def shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The hash of every shingle of each set, as its `key`."""
+
+    def sign(batch: pa.Array) -> tuple[np.ndarray, Columns]:
+        tokens, sizes = similarity.hashed(batch)
+        return unroll(sizes)[0], {"key": tokens.view(np.int64)}
+
+    return _signed(texts, sign, "key bigint")
+
+
 def subsets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The `key` of every subset that is not empty, with its `band` and the set's `need` there."""
 

@@ -96,6 +96,19 @@ def test_a_large_group_of_near_copies_is_never_paired_up(spark):
     assert candidates.contested(docs.withColumn("standing", F.lit(1)), similarity).isEmpty()
 
 
+def test_texts_that_fill_one_template_and_just_miss_are_not_compared(spark, monkeypatch):
+    template, similarity = prose(0, 120), Similarity()
+    docs = documents(spark, [f"{template} own{k} {prose(k + 1, 16 + k % 9)}" for k in range(300)])
+    sketches = pin_counted(segments.sketches(docs, similarity))
+    each_alone = docs.selectExpr("*", "doc_id AS standing", "true AS probes")
+
+    def all_that_meet(pairs, similarity):
+        return pairs.withColumn("distance", F.lit(0))
+
+    monkeypatch.setattr(candidates, "_within_reach", all_that_meet)
+    assert candidates.exact_candidates(each_alone, sketches, similarity).isEmpty()
+
+
 def test_long_chains_and_wide_stars_are_connected(spark):
     chain = random.Random(0).sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((399, k) for k in range(200, 400)), (401, 400), (400, 401)]
