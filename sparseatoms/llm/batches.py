@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparseatoms.llm.columns import or_empty
+from sparseatoms.llm.memory import limit_transfers, release_memory
 from sparseatoms.plans.arrow import Batches, carry_library, map_batches
 
 # Bytes of text that are worked on at once. The arrays made from them are some ten times larger.
@@ -35,7 +36,14 @@ def even_slices(texts: pa.Array, batch_bytes: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
+def map_texts(frame: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`map_batches` in small transfers, and without memory left over."""
+    limit_transfers(frame.sparkSession)
+    return map_batches(frame, lambda batches: _releasing(task(batches)), schema)
+
+
 def apply_to_texts(
+    spark: SparkSession,
     text: Column | str,
     prepare: Callable[[], ArrayFunction],
     returns: str,
@@ -46,12 +54,16 @@ def apply_to_texts(
     Each task calls `prepare` once, and applies the function that it gets to batches of texts.
     """
 
-    def task(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in arrays:
             for rows in even_slices(texts, batch_bytes):
                 yield function(texts[rows])
 
+    def task(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _releasing(results(arrays))
+
+    limit_transfers(spark)
     carry_library()
     return F.arrow_udf(task, returns)(or_empty(text))
 
@@ -67,7 +79,7 @@ def expand_texts(
             for rows in even_slices(batch["text"], BATCH_BYTES):
                 yield pa.RecordBatch.from_pydict(expand(batch[rows]), fields)
 
-    return map_batches(frame.withColumn("text", or_empty("text")), task, schema)
+    return map_texts(frame.withColumn("text", or_empty("text")), task, schema)
 
 
 def map_rows(frame: DataFrame, task: Callable[[Rows], Rows], schema: str) -> DataFrame:
@@ -91,4 +103,9 @@ def map_rows(frame: DataFrame, task: Callable[[Rows], Rows], schema: str) -> Dat
         if rows:
             yield pa.RecordBatch.from_pylist(rows, fields)
 
-    return map_batches(frame, packed, schema)
+    return map_texts(frame, packed, schema)
+
+
+def _releasing(results: Iterator) -> Iterator:
+    yield from results
+    release_memory()

@@ -30,7 +30,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     is read as far as it goes, and pages of any length are read whole. Every row gives one row,
     repeated or not, and columns with the names of the results are replaced.
     """
-    text = apply_to_texts("html", lambda: partial(main_texts, labeller), "string")
+    extract = partial(main_texts, labeller)
+    text = apply_to_texts(pages.sparkSession, "html", lambda: extract, "string")
     return pages.withColumn("text", text).withColumn("n_chars", F.length("text").cast("bigint"))
 
 

@@ -7,12 +7,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparseatoms.llm.batches import apply_to_texts
 from sparseatoms.llm.columns import or_empty, with_fields
 from sparseatoms.llm.language.model import LanguageModel, words_of
+from sparseatoms.llm.memory import release_memory
 from sparseatoms.llm.words import unroll
 from sparseatoms.plans.joins import lookup_join
 from sparseatoms.plans.lineage import pin_counted
@@ -57,7 +58,9 @@ def fit_language_model(
         .limit(sample_size)
         .toArrow()
     )
-    return LanguageModel.fit(sample["text"].to_pylist(), sample["lang"].to_pylist(), seed)
+    model = LanguageModel.fit(sample["text"].to_pylist(), sample["lang"].to_pylist(), seed)
+    release_memory()
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -70,18 +73,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets `UNDETERMINED` and 0, as does every text if the model
     has no language. Every row gives one row, and columns with the names above are replaced.
     """
-    return with_fields(docs, _prediction(model))
+    return with_fields(docs, _prediction(docs.sparkSession, model))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, in whose `text` one language has at least `min_score` of the words."""
-    found = _prediction(model)
+    found = _prediction(docs.sparkSession, model)
     return docs.where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
 
 
-def _prediction(model: LanguageModel) -> Column:
+def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     batch_bytes = BATCH_BUDGET // max(len(model.languages), 4)
-    return apply_to_texts("text", lambda: partial(_predict, model), PREDICTION, batch_bytes)
+    return apply_to_texts(spark, "text", lambda: partial(_predict, model), PREDICTION, batch_bytes)
 
 
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:

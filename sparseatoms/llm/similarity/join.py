@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparseatoms.llm.batches import map_texts
 from sparseatoms.llm.columns import or_empty
 from sparseatoms.llm.similarity import candidates, segments
 from sparseatoms.llm.similarity.components import connected_components
 from sparseatoms.llm.similarity.screening import shared_subsets
 from sparseatoms.llm.similarity.shingles import Similarity
-from sparseatoms.plans.arrow import Batches, map_batches
+from sparseatoms.plans.arrow import Batches
 from sparseatoms.plans.joins import even_join, lookup_join
 from sparseatoms.plans.limits import shuffle_partitions
 from sparseatoms.plans.lineage import pin_counted, pin_measured
@@ -143,4 +144,4 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     hubs = hubs.join(texts.toDF("other_id", "other_text"), "other_id")
     salted = _spread(pairs.join(texts, "doc_id"), "other_id", "salt")
     joined = salted.join(hubs, ["other_id", "salt"])
-    return map_batches(joined, task, pairs.select(*ids).schema.toNullable().toDDL())
+    return map_texts(joined, task, pairs.select(*ids).schema.toNullable().toDDL())

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparseatoms.llm.batches import BATCH_BYTES, even_slices
+from sparseatoms.llm.batches import BATCH_BYTES, even_slices, map_texts
 from sparseatoms.llm.similarity.segments import Segments
 from sparseatoms.llm.similarity.shingles import Similarity
-from sparseatoms.plans.arrow import Batches, map_batches
+from sparseatoms.plans.arrow import Batches
 from sparseatoms.plans.limits import shuffle_partitions
 
 # Keys that a task gathers before it sends them, and shingles of the corpus per bucket.
@@ -42,8 +43,9 @@ def shared_subsets(texts: DataFrame, n_shingles: int, similarity: Similarity) ->
     arrays = f"doc_id array<{id_type}>, band array<tinyint>, key array<bigint>, twin array<boolean>"
     # In a fixed order, a task that runs again deals its keys out as it did before.
     ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
-    parcels = map_batches(ordered, send, f"bucket bigint, {arrays}")
-    shared = parcels.groupBy("bucket").applyInArrow(_shared, f"doc_id {id_type}, band tinyint")
+    parcels = map_texts(ordered, send, f"bucket bigint, {arrays}")
+    delivered = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    shared = map_texts(delivered, _shared, f"doc_id {id_type}, band tinyint")
     return shared.groupBy("doc_id", "band").agg(F.count("*").alias("n_shared"))
 
 
@@ -73,10 +75,19 @@ def _parcels(chunk: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     return pa.record_batch({"bucket": buckets} | arrays)
 
 
-def _shared(parcels: pa.Table) -> pa.Table:
-    bucket = pa.table({name: pc.list_flatten(parcels[name]) for name in parcels.schema.names[1:]})
-    is_shared = _twins(bucket["key"].to_numpy())[0] | bucket["twin"].to_numpy()
-    return bucket.select(["doc_id", "band"]).filter(is_shared).combine_chunks()
+def _shared(batches: Batches) -> Batches:
+    """The holders of shared keys, one bucket at a time."""
+    for _, parcels in groupby(_by_bucket(batches), key=lambda some: some["bucket"][0].as_py()):
+        arrays = pa.Table.from_batches(parcels).drop_columns("bucket")
+        bucket = pa.table({name: pc.list_flatten(arrays[name]) for name in arrays.column_names})
+        is_shared = _twins(bucket["key"].to_numpy())[0] | bucket["twin"].to_numpy()
+        yield from bucket.select(["doc_id", "band"]).filter(is_shared).to_batches()
+
+
+def _by_bucket(batches: Batches) -> Batches:
+    for batch in batches:
+        firsts = np.flatnonzero(np.diff(batch["bucket"].to_numpy(), prepend=-1))
+        yield from (batch[start:end] for start, end in pairwise([*firsts, len(batch)]))
 
 
 def _twins(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

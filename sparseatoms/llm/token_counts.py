@@ -63,7 +63,7 @@ def count_tokens(
     prepare = partial(PieceCounter, loaders[path.suffix], path.read_bytes())
     counts = {
         "n_bytes": F.octet_length(or_empty("text")).cast("bigint"),
-        "n_tokens": apply_to_texts("text", prepare, "bigint", batch_bytes),
+        "n_tokens": apply_to_texts(docs.sparkSession, "text", prepare, "bigint", batch_bytes),
     }
     return docs.withColumns(counts).withColumn("over_limit", F.col("n_tokens") > limit)
 
