@@ -27,14 +27,11 @@ from sparseatoms.plans.limits import shuffle_partitions
 KEYS_PER_CHUNK = 1 << 20
 SHINGLES_PER_BUCKET = 1 << 22
 
-# Several buckets per partition let them hash evenly.
-BUCKETS_PER_PARTITION = 4
-
 
 def shared_subsets(texts: DataFrame, n_shingles: int, similarity: Similarity) -> DataFrame:
     """`n_shared` of each `doc_id` and `band` that has any. Together the texts have `n_shingles`."""
-    fewest = BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
-    n_buckets = max(fewest, n_shingles // SHINGLES_PER_BUCKET)
+    n_partitions = shuffle_partitions(texts.sparkSession)
+    n_buckets = n_partitions * (1 + n_shingles // (n_partitions * SHINGLES_PER_BUCKET))
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     def send(batches: Batches) -> Batches:
@@ -44,7 +41,8 @@ def shared_subsets(texts: DataFrame, n_shingles: int, similarity: Similarity) ->
     # In a fixed order, a task that runs again deals its keys out as it did before.
     ordered = texts.select("doc_id", "text").sortWithinPartitions("doc_id")
     parcels = map_texts(ordered, send, f"bucket bigint, {arrays}")
-    delivered = parcels.repartition("bucket").sortWithinPartitions("bucket")
+    partition = (F.col("bucket") % n_partitions).cast("int")
+    delivered = parcels.repartitionById(n_partitions, partition).sortWithinPartitions("bucket")
     shared = map_texts(delivered, _shared, f"doc_id {id_type}, band tinyint")
     return shared.groupBy("doc_id", "band").agg(F.count("*").alias("n_shared"))
 
