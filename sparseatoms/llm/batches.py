@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sparseatoms.llm.columns import or_empty
-from sparseatoms.llm.memory import limit_transfers, release_memory
+from sparseatoms.llm.memory import limit_transfers, release_memory, reuse_memory
 from sparseatoms.plans.arrow import Batches, carry_library, map_batches
 
 # Bytes of text that are worked on at once. The arrays made from them are some ten times larger.
@@ -107,5 +107,6 @@ def map_rows(frame: DataFrame, task: Callable[[Rows], Rows], schema: str) -> Dat
 
 
 def _releasing(results: Iterator) -> Iterator:
+    reuse_memory()
     yield from results
     release_memory()

@@ -11,6 +11,10 @@ from pyspark.sql import SparkSession
 TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 TRANSFER_BYTES = 4 << 20
 
+# Two parameters of the GNU C library's allocator, and their values in a worker.
+M_TRIM_THRESHOLD, KEPT_BYTES = -1, 96 << 20
+M_MMAP_THRESHOLD, LARGEST_KEPT_ARRAY = -3, 32 << 20
+
 
 def limit_transfers(spark: SparkSession) -> None:
     """Send texts to Python in small batches, unless the session has chosen a size.
@@ -21,8 +25,19 @@ def limit_transfers(spark: SparkSession) -> None:
         spark.conf.set(TRANSFER_SETTING, TRANSFER_BYTES)
 
 
+def reuse_memory() -> None:
+    """Let a worker keep what one batch frees for the next, which saves faulting it in again."""
+    _call_allocator("mallopt", M_TRIM_THRESHOLD, KEPT_BYTES)
+    _call_allocator("mallopt", M_MMAP_THRESHOLD, LARGEST_KEPT_ARRAY)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. Idle workers would keep that of their largest task."""
     pa.default_memory_pool().release_unused()
-    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-        trim(0)
+    _call_allocator("malloc_trim", 0)
+
+
+def _call_allocator(function: str, *arguments: int) -> None:
+    """Does nothing where the C library is not GNU's."""
+    if sys.platform == "linux" and (found := getattr(ctypes.CDLL(None), function, None)):
+        found(*arguments)
