@@ -1,6 +1,11 @@
 """Near-duplicate documents, by an exact Jaccard join on word shingles."""
 
-from sparseatoms.llm.similarity.join import drop_near_duplicates, jaccard_components
+from sparseatoms.llm.similarity.join import (
+    Links,
+    drop_near_duplicates,
+    jaccard_components,
+    jaccard_links,
+)
 from sparseatoms.llm.similarity.shingles import Similarity
 
-__all__ = ["Similarity", "drop_near_duplicates", "jaccard_components"]
+__all__ = ["Links", "Similarity", "drop_near_duplicates", "jaccard_components", "jaccard_links"]

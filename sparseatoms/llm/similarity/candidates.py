@@ -8,7 +8,7 @@ meets itself.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparseatoms.llm.similarity import segments
@@ -52,12 +52,15 @@ def hub_candidates(texts: DataFrame, sketches: Counted, similarity: Similarity)
     return ranked.where(F.col("place") <= HUBS_PER_TEXT).select("doc_id", "other_id", "distance")
 
 
+def standing(class_id: Column, n_texts: Column) -> Column:
+    tier = F.shiftleft(F.log2(n_texts).cast("bigint"), CLASS_BITS)
+    return tier + F.shiftrightunsigned(F.xxhash64(class_id), 64 - CLASS_BITS)
+
+
 def standings(classes: DataFrame) -> DataFrame:
     """The `standing` of each `doc_id`, from its `component`."""
     sized = lookup_join(classes, classes.groupBy("component").count(), ["component"])
-    tier = F.shiftleft(F.log2("count").cast("bigint"), CLASS_BITS)
-    standing = tier + F.shiftrightunsigned(F.xxhash64("component"), 64 - CLASS_BITS)
-    return sized.select("doc_id", standing.alias("standing"))
+    return sized.select("doc_id", standing(F.col("component"), F.col("count")).alias("standing"))
 
 
 def contested(texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The exact Jaccard self-join, as connected components.
+"""The exact Jaccard self-join, as connected components or as the links themselves.
 
 1. Identical texts are represented by one of them.
 2. All segment subsets are counted. Most texts have enough of their own to rule out any partner.
@@ -7,11 +7,13 @@
    and probe that index where it costs least.
 
 Every link is verified on the words themselves. A pair is skipped only if it provably cannot link
-or is already connected, so the components are those of all links.
+or is already connected, so the components are those of all links. `jaccard_links` leaves out the
+third step and treats every text as a class of its own, so it skips only pairs that cannot link.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import lru_cache
 
 import pyarrow as pa
@@ -32,6 +34,35 @@ from sparseatoms.plans.lineage import pin_counted, pin_measured
 ROW_KEY = ["doc_id", "digest"]
 
 
+@dataclass(frozen=True)
+class Links:
+    """A self-join in which identical texts are represented by the smallest of their ids.
+
+    `pairs` has every link between two representatives once: `doc_id`, the larger `other_id`, and
+    their `jaccard` similarity. `members` has each `doc_id`, its `n_shingles` and `representative`.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
+
+    def per_document(self) -> DataFrame:
+        """The columns of `jaccard_components`, and as `n_links` how many others each id links to.
+
+        Copies are counted by the size of their group, and never paired up.
+        """
+        members = self.members.withColumnRenamed("representative", "node")
+        copies = pin_counted(members.groupBy("node").agg(F.count("*").alias("n")))
+        ends = self.pairs.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (own, node)")
+        to_others = lookup_join(ends, copies, ["node"]).selectExpr("own AS node", "n")
+        to_copies = copies.frame.selectExpr("node", "n - 1 AS n")
+        degrees = to_others.union(to_copies).groupBy("node").agg(F.sum("n").alias("n_links"))
+        counted = lookup_join(members, degrees.where("n_links > 0"), ["node"], "left")
+        labels = connected_components(self.pairs.drop("jaccard"))
+        return _with_component(counted, labels, "node", "component_id").selectExpr(
+            "doc_id", "n_shingles", "component_id", "coalesce(n_links, 0) AS n_links"
+        )
+
+
 def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each `doc_id`: `n_shingles`, and as `component_id` the smallest id that links reach.
 
@@ -39,6 +70,40 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     whole. Of rows that repeat a `doc_id`, the text with the lowest SHA-256 counts. Rows without
     an id are ignored, as are all other columns.
     """
+    members, crowded = _screened(docs, similarity)
+    labels = _connect(crowded, similarity)
+    return lookup_join(members, labels, ["node"], "left").selectExpr(
+        "doc_id", "n_shingles", "coalesce(component, node) AS component_id"
+    )
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows of `docs`, with all their columns, whose id is the smallest of its component."""
+    later = jaccard_components(docs, similarity).where("doc_id != component_id")
+    return even_join(docs, later.select("doc_id"), ["doc_id"], "left_anti")
+
+
+def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Links:
+    """Every link between different texts. Odd rows count as they do in `jaccard_components`.
+
+    The work grows with the links, of which n near copies of one text have up to n²/2. Where the
+    groups are all that is needed, `jaccard_components` finds them without that cost.
+    """
+    members, crowded = _screened(docs, similarity)
+    texts = crowded.select("doc_id", "text")
+    sketches = pin_counted(segments.sketches(texts, similarity))
+    alone = {"standing": candidates.standing(F.col("doc_id"), F.lit(1)), "probes": F.lit(True)}
+    found = _pinned(candidates.exact_candidates(texts.withColumns(alone), sketches, similarity))
+    pairs = _scored(found, texts, similarity).selectExpr(
+        "least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id", "jaccard"
+    )
+    return Links(
+        _pinned(pairs), members.selectExpr("doc_id", "n_shingles", "node AS representative")
+    )
+
+
+def _screened(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Every id with the `node` that represents it, and the texts of nodes that may have a link."""
     texts = docs.dropna(subset="doc_id").select("doc_id", or_empty("text").alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
     rows = _pinned(segments.profiles(texts, similarity))
@@ -57,16 +122,7 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
         .agg(F.min("novelty").alias("novelty"))
     )
     crowded = even_join(texts, crowded, ROW_KEY).drop("digest")
-    labels = _connect(_pinned(_spread(crowded, "doc_id").distinct()), similarity)
-    return lookup_join(members, labels, ["node"], "left").selectExpr(
-        "doc_id", "n_shingles", "coalesce(component, node) AS component_id"
-    )
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows of `docs`, with all their columns, whose id is the smallest of its component."""
-    later = jaccard_components(docs, similarity).where("doc_id != component_id")
-    return even_join(docs, later.select("doc_id"), ["doc_id"], "left_anti")
+    return members, _pinned(_spread(crowded, "doc_id").distinct())
 
 
 def _with_representatives(rows: DataFrame) -> DataFrame:
@@ -122,7 +178,12 @@ def _spread(frame: DataFrame, *keys: str) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`doc_id` and `other_id` of the pairs that link.
+    """`doc_id` and `other_id` of the pairs that link."""
+    return _scored(pairs, texts, similarity).drop("jaccard")
+
+
+def _scored(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that link, with their `jaccard` similarity.
 
     A hub's pairs are salted, and its text is sent once for each salt that it has.
     """
@@ -131,11 +192,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     def task(batches: Batches) -> Batches:
         shingles = lru_cache(maxsize=4)(similarity.shingles)
         for batch in batches:
-            links = [
-                similarity.links(shingles(text.as_py()), shingles(other.as_py()))
+            scores = [
+                similarity.of_link(shingles(text.as_py()), shingles(other.as_py()))
                 for text, other in zip(batch["text"], batch["other_text"], strict=True)
             ]
-            yield batch.select(ids).filter(pa.array(links, pa.bool_()))
+            scored = batch.select(ids).append_column("jaccard", pa.array(scores, pa.float64()))
+            yield scored.filter(scored["jaccard"].is_valid())
 
     n_salts = shuffle_partitions(pairs.sparkSession)
     pairs = pairs.select(*ids, F.pmod(F.xxhash64("doc_id"), F.lit(n_salts)).alias("salt"))
@@ -144,4 +206,5 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     hubs = hubs.join(texts.toDF("other_id", "other_text"), "other_id")
     salted = _spread(pairs.join(texts, "doc_id"), "other_id", "salt")
     joined = salted.join(hubs, ["other_id", "salt"])
-    return map_texts(joined, task, pairs.select(*ids).schema.toNullable().toDDL())
+    id_fields = pairs.select(*ids).schema.toNullable().toDDL()
+    return map_texts(joined, task, f"{id_fields}, jaccard double")

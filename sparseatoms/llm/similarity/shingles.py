@@ -31,9 +31,11 @@ class Similarity:
         width = min(self.shingle_words, len(words))
         return set(zip(*(words[skip:] for skip in range(width)), strict=False))
 
-    def links(self, first: set, second: set) -> bool:
+    def of_link(self, first: set, second: set) -> float | None:
+        """The Jaccard similarity of two sets, or None if they do not link."""
         shared = len(first & second)
-        return shared > 0 and 100 * shared >= self.percent * (len(first) + len(second) - shared)
+        either = len(first) + len(second) - shared
+        return shared / either if shared > 0 and 100 * shared >= self.percent * either else None
 
     def max_distance(self, total_size: np.ndarray) -> np.ndarray:
         """The most shingles that linked sets, of this size together, can have in only one set."""

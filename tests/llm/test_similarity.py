@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -10,6 +11,7 @@ from sparseatoms.llm.similarity import (
     candidates,
     drop_near_duplicates,
     jaccard_components,
+    jaccard_links,
     segments,
 )
 from sparseatoms.llm.similarity.components import connected_components
@@ -83,6 +85,28 @@ def test_components_equal_those_of_comparing_all_pairs(spark, configure, setting
     assert_same_rows(jaccard_components(documents(spark, texts)), expected)
 
 
+def test_links_and_their_counts_equal_those_of_comparing_all_pairs(spark):
+    texts = [*families(), *families()[:40] * 2, *ODD_TEXTS]
+    sets, links = [shingles(text, 5) for text in texts], all_links(texts, Similarity())
+    first = [texts.index(text) if sets[k] else k for k, text in enumerate(texts)]
+    found = jaccard_links(with_clashes(documents(spark, texts), "jaccard", "representative"))
+
+    assert_same_rows(found.members, [(k, len(own), first[k]) for k, own in enumerate(sets)])
+    between = [(i, j) for i, j in links if (first[i], first[j]) == (i, j)]
+    scored = [(i, j, len(sets[i] & sets[j]) / len(sets[i] | sets[j])) for i, j in between]
+    assert_same_rows(found.pairs, scored)
+
+    labels = smallest_reachable(len(texts), links)
+    n_links = Counter(end for link in links for end in link)
+    expected = [(k, len(own), labels[k], n_links[k]) for k, own in enumerate(sets)]
+    assert_same_rows(found.per_document(), expected)
+
+
+def test_an_empty_table_has_no_links(spark):
+    found = jaccard_links(documents(spark, []))
+    assert found.pairs.isEmpty() and found.per_document().isEmpty()
+
+
 def test_a_large_group_of_near_copies_is_never_paired_up(spark):
     original, similarity = words(0, 150), Similarity()
     places = enumerate([*range(150)] * 4)
