@@ -21,12 +21,13 @@ from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparseatoms.llm.batches import Rows, map_rows
 from sparseatoms.llm.columns import or_empty
 from sparseatoms.plans.joins import lookup_join
+from sparseatoms.plans.lineage import pin_counted
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -37,7 +38,7 @@ ESCAPED_OPENING = re.compile(r"<\\(\\*+)\|")
 # What an event counts for besides its text when long conversations are divided.
 EVENT_BYTES = 64
 
-# A part's number has its stretch of turns above this many bits, which count within the stretch.
+# A part's number has its stretch above this many bits, which count within the stretch.
 PIECE_BITS = 32
 
 TRANSCRIPTS = (
@@ -69,8 +70,9 @@ def format_chats(
     """Fold each conversation's events into its final messages, and render those as `text`.
 
     `loss_spans` are the ranges of code points that hold the texts of `loss_role`. A conversation
-    is one row with `is_whole`, unless its log exceeds `part_bytes`. Then stretches of its turns go
-    to different tasks, and it is the concatenation of its rows in the order of `part`.
+    is one row with `is_whole`, unless its log exceeds `part_bytes`. Then stretches of its messages
+    go to different tasks, and it is the concatenation of its rows in the order of `part`. Where it
+    is cut may differ between runs; the concatenation does not.
 
     Events may be stored in any order, and one that repeats a message's `seq` counts once: the
     first by kind, role and text. Null ids, turns and sequence numbers are values that sort last.
@@ -83,20 +85,8 @@ def format_chats(
         *(F.col(name).cast("bigint") for name in numbers),
         *(or_empty(name).alias(name) for name in ("kind", "role", "text")),
     )
-    long = events.groupBy("conv_id").agg(
-        F.ceil(F.sum(F.octet_length("text") + EVENT_BYTES) / part_bytes).alias("n_stretches"),
-        F.min("turn").cast("double").alias("first"),
-        F.max("turn").cast("double").alias("last"),
-    )
-    share = "(turn - first) / (last - first + 1)"
-    divided = lookup_join(events, long.where("n_stretches > 1"), ["conv_id"], "left").selectExpr(
-        *events.columns, f"coalesce(floor({share} * n_stretches), n_stretches) AS stretch"
-    )
-    group = ["conv_id", "stretch"]
-    order = [*group, "turn", "message_id", "seq", "kind", "role", "text", "generation"]
-    ordered = divided.repartition(*group).sortWithinPartitions(*map(F.asc_nulls_last, order))
     task = partial(_render_conversations, loss_role=loss_role, part_chars=part_bytes)
-    return map_rows(ordered, task, TRANSCRIPTS)
+    return map_rows(_in_stretches(events, part_bytes), task, TRANSCRIPTS)
 
 
 def fold_events(events: Iterable[dict]) -> Message | None:
@@ -139,6 +129,30 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
     return map_rows(ordered, _digest_conversations, DIGESTS)
 
 
+def _in_stretches(events: DataFrame, part_bytes: int) -> DataFrame:
+    """The events in order within each task. Those of long conversations have a `stretch`.
+
+    Stretches are range partitions, so they are about equally long however turns are numbered.
+    """
+    # Inside a struct, a null id joins like any other.
+    keyed = events.withColumn("key", F.struct("conv_id"))
+    sizes = keyed.groupBy("key").agg(F.sum(F.octet_length("text") + EVENT_BYTES).alias("n_bytes"))
+    long = pin_counted(sizes.where(F.col("n_bytes") > part_bytes).select("key"))
+    message = [F.asc_nulls_last(name) for name in ("conv_id", "turn", "message_id")]
+    order = [*message, *map(F.asc_nulls_last, ("seq", "kind", "role", "text", "generation"))]
+
+    def in_order(partitioned: DataFrame, stretch: Column) -> DataFrame:
+        ordered = partitioned.sortWithinPartitions(*order)
+        return ordered.select(*events.columns, stretch.cast("bigint").alias("stretch"))
+
+    if long.n_rows == 0:
+        return in_order(events.repartition("conv_id"), F.lit(None))
+    whole = lookup_join(keyed, long, ["key"], "left_anti").drop("key").repartition("conv_id")
+    divided = lookup_join(keyed, long, ["key"], "left_semi").drop("key")
+    divided = divided.repartitionByRange(*message)
+    return in_order(whole, F.lit(None)).union(in_order(divided, F.spark_partition_id()))
+
+
 def _render_conversations(events: Rows, loss_role: str, part_chars: int) -> Rows:
     for (conv_id, stretch), group in groupby(events, itemgetter("conv_id", "stretch")):
         folded = (fold_events(own) for _, own in groupby(group, itemgetter("turn", "message_id")))

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -78,6 +79,28 @@ def test_a_long_conversation_is_divided_and_digested_like_a_short_one(spark, con
         assert_same_rows(transcript_digests(transcripts), expected)
 
 
+@pytest.mark.parametrize(
+    "conv_id, turns",
+    [(None, range(400)), (5, [*range(399), 1 << 60]), (5, [None] * 400)],
+    ids=["null id", "outlying turn", "null turns"],
+)
+def test_a_long_conversation_is_divided_evenly_however_it_is_numbered(
+    spark, configure, conv_id, turns
+):
+    configure(MANY_PARTITIONS)
+    messages = [("user", f"{k:03} " * 50) for k in range(400)]
+    events = [(conv_id, turn, k, 0, "message", 0, *messages[k]) for k, turn in enumerate(turns)]
+    events.append((1, 0, 0, 0, "message", 0, "user", "short"))
+    transcripts = format_chats(log_of(spark, events), part_bytes=10_000)
+    rows = in_order(transcripts.selectExpr("*", "spark_partition_id() AS task"), "part")
+    assert [row["conv_id"] for row in rows if row["is_whole"]] == [1]
+
+    parts = [row for row in rows if not row["is_whole"]]
+    assert list(parse_transcript("".join(part["text"] for part in parts))) == messages
+    per_task = Counter(part["task"] for part in parts for _ in parse_transcript(part["text"]))
+    assert max(per_task.values()) <= len(messages) / 4
+
+
 def test_odd_tables(spark):
     events = [
         (1, None, None, None, "message", None, "a\n<|b", "last"),
