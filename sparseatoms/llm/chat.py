@@ -122,11 +122,12 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
 
     `turns_sha256` is over role, newline, text and newline of every turn. `loss_chars` and
     `loss_sha256` are of the unescaped text in the loss spans. A digest cannot be computed in
-    pieces, so the parts of a divided conversation stream through one task, one at a time.
+    pieces, so the parts of a divided conversation stream through one task, one at a time. Whole
+    conversations are digested where they lie, and `transcripts` is read only once.
     """
-    divided = transcripts.where("NOT is_whole").repartition("conv_id")
-    ordered = transcripts.where("is_whole").union(divided.sortWithinPartitions("conv_id", "part"))
-    return map_rows(ordered, _digest_conversations, DIGESTS)
+    begun = map_rows(transcripts, _digest_whole, f"{TRANSCRIPTS}, digest struct<{DIGESTS}>")
+    ordered = begun.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(ordered, _digest_divided, DIGESTS)
 
 
 def _in_stretches(events: DataFrame, part_bytes: int) -> DataFrame:
@@ -177,18 +178,28 @@ def _render(messages: Iterable[Message], loss_role: str, cut_after: int | None)
         yield {"text": "".join(turns), "loss_spans": spans}
 
 
-def _digest_conversations(transcripts: Rows) -> Rows:
-    for conv_id, parts in groupby(transcripts, itemgetter("conv_id")):
-        turns, loss = hashlib.sha256(), hashlib.sha256()
-        counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-        for part in parts:
-            counts["formatted_chars"] += len(part["text"])
-            for role, text in parse_transcript(part["text"]):
-                counts["n_turns"] += 1
-                turns.update(f"{role}\n{text}\n".encode())
-            for span in part["loss_spans"]:
-                learned = unescape(part["text"][span["start"] : span["end"]])
-                counts["loss_chars"] += len(learned)
-                loss.update(learned.encode())
-        digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
-        yield {"conv_id": conv_id} | counts | digests
+def _digest_whole(transcripts: Rows) -> Rows:
+    for row in transcripts:
+        conv_id = row["conv_id"]
+        yield {"conv_id": conv_id, "digest": _digest(conv_id, [row])} if row["is_whole"] else row
+
+
+def _digest_divided(rows: Rows) -> Rows:
+    for (conv_id, digest), parts in groupby(rows, itemgetter("conv_id", "digest")):
+        yield digest or _digest(conv_id, parts)
+
+
+def _digest(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    counts = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for part in parts:
+        counts["formatted_chars"] += len(part["text"])
+        for role, text in parse_transcript(part["text"]):
+            counts["n_turns"] += 1
+            turns.update(f"{role}\n{text}\n".encode())
+        for span in part["loss_spans"]:
+            learned = unescape(part["text"][span["start"] : span["end"]])
+            counts["loss_chars"] += len(learned)
+            loss.update(learned.encode())
+    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": loss.hexdigest()}
+    return {"conv_id": conv_id} | counts | digests
