@@ -84,17 +84,16 @@ def expand_texts(
 
 def map_rows(frame: DataFrame, task: Callable[[Rows], Rows], schema: str) -> DataFrame:
     """Stream each partition through `task`, which takes and gives its rows as dictionaries."""
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return emit_rows(frame, lambda batches: task(as_rows(batches)), schema)
 
-    def unpacked(batches: Batches) -> Rows:
-        for batch in batches:
-            step = max(len(batch) * BATCH_BYTES // max(batch.nbytes, 1), 1)
-            for start in range(0, len(batch), step):
-                yield from batch.slice(start, step).to_pylist()
+
+def emit_rows(frame: DataFrame, task: Callable[[Batches], Rows], schema: str) -> DataFrame:
+    """`map_texts` with a task that gives its rows as dictionaries."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def packed(batches: Batches) -> Batches:
         rows, size = [], 0
-        for row in task(unpacked(batches)):
+        for row in task(batches):
             rows.append(row)
             size += ROW_BYTES + sum(len(v) for v in row.values() if isinstance(v, (str, bytes)))
             if size >= BATCH_BYTES:
@@ -106,6 +105,14 @@ def map_rows(frame: DataFrame, task: Callable[[Rows], Rows], schema: str) -> Dat
     return map_texts(frame, packed, schema)
 
 
+def as_rows(batches: Batches) -> Rows:
+    """The rows as dictionaries, of which only some exist at a time."""
+    for batch in batches:
+        step = max(len(batch) * BATCH_BYTES // max(batch.nbytes, 1), 1)
+        for start in range(0, len(batch), step):
+            yield from batch.slice(start, step).to_pylist()
+
+
 def _releasing(results: Iterator) -> Iterator:
     reuse_memory()
     yield from results

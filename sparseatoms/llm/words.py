@@ -81,6 +81,13 @@ class Words:
         overlapping = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return overlapping[starts] & FIRST_BYTES[np.minimum(lengths, 8)]
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each word."""
+        edges = np.append(0, np.column_stack([self.starts, self.starts + self.lengths]))
+        buffers = [None, pa.py_buffer(edges), pa.py_buffer(self.data)]
+        with_gaps = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return with_gaps.take(np.arange(1, len(with_gaps), 2))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
         hashes = scramble(self.read(self.starts, self.lengths))
