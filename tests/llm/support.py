@@ -14,6 +14,8 @@ SYLLABLES = {
     "cc": "ла ко ни ст ов ра ме пр ть жи".split(),
 }
 
+EMBEDDINGS = "vec_id bigint, embedding array<float>"
+
 
 def words(seed: object, n_words: int, lang: str = "aa") -> list[str]:
     chance, syllables = random.Random(str(seed)), SYLLABLES[lang]
@@ -28,6 +30,10 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return report_table(spark, enumerate(texts), "doc_id bigint, text string")
 
 
+def embeddings(spark: SparkSession, vectors: Iterable[list | None]) -> DataFrame:
+    return report_table(spark, enumerate(vectors), EMBEDDINGS)
+
+
 def in_order(frame: DataFrame, key: str = "doc_id") -> list[dict]:
     return frame.toArrow().sort_by(key).to_pylist()
 
