@@ -1,9 +1,11 @@
-"""Measures of one text at a time, worked out in the plainest way."""
+"""Expected results, worked out in the plainest way."""
 
 import os
 import re
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -52,3 +54,13 @@ def whole_counts(path: str, texts: list[str]) -> list[int]:
         return list(map(len, SentencePieceProcessor(model_file=path).encode(texts)))
     tokenizer = Tokenizer.from_file(path)
     return [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
+
+
+def true_neighbours(vectors: np.ndarray, queries: Iterable[int], k: int) -> Iterator[tuple]:
+    """Query, rank, neighbour and score, from all inner products. A vector's id is its place."""
+    exact = vectors.astype(float)
+    for query in queries:
+        scores = sum(exact[:, at] * exact[query, at] for at in range(exact.shape[1]))
+        order = np.argsort(-scores, kind="stable")
+        for rank, other in enumerate(order[order != query][:k].tolist(), 1):
+            yield query, rank, other, scores[other]
