@@ -1,4 +1,4 @@
-"""The text operators on the standard tables, with their production settings."""
+"""The operators on the standard tables, with their production settings."""
 
 from __future__ import annotations
 
@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparseatoms.llm.decontamination import flag_contaminated
+from sparseatoms.llm.divergence import audit_sources
 from sparseatoms.llm.extraction import extract_main_text, standard_labeller
 from sparseatoms.llm.language import fit_language_model, identify_languages
 from sparseatoms.llm.licenses import scan_licenses
 from sparseatoms.llm.mixing import mix_sources, repeating_weights, word_sizes
+from sparseatoms.llm.neighbours import nearest_neighbours
 from sparseatoms.llm.quality import clean_lines
+from sparseatoms.llm.quantization import compress_vectors
 from sparseatoms.llm.similarity import jaccard_components
 from sparseatoms.llm.tables import read_table
 from sparseatoms.llm.token_counts import count_tokens
 from sparseatoms.llm.warc import write_archive
-from sparseatoms.plans.lineage import scratch_folder
+from sparseatoms.plans.joins import with_group_totals
+from sparseatoms.plans.lineage import pin, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -99,3 +103,29 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return count_tokens(docs, tokenizer_file).drop("text")
+
+
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest inner products found."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's code of 16 bytes, and what that loses for it and for its whole label."""
+    vectors = read_table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label")
+    compressed = compress_vectors(vectors)
+    # Inside a struct, a null label joins like any other.
+    codes = pin(compressed.codes.withColumn("label", F.struct("label")))
+    return with_group_totals(codes, ["label"], label_error="sum(error)").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(compressed.digest()).alias("codebooks_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each one off."""
+    return audit_sources(read_table(spark, sf_dir, "documents"))

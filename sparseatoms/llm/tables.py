@@ -12,5 +12,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     - `pages`: `page_id`, `url`, `html`
     - `conversations`: `conv_id`, `turn`, `role`, `text`
     - `benchmark`: `item_id`, `text`
+    - `embeddings`: `vec_id`, `embedding`, `label`
     """
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")

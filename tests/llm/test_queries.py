@@ -3,11 +3,12 @@
 import html
 import re
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from sparseatoms.llm import queries, queries_sql
-from tests.llm.plain import base_findings, measures, tokenizer_file, whole_counts
+from tests.llm.plain import base_findings, measures, tokenizer_file, true_neighbours, whole_counts
 from tests.support.compare import assert_same_rows, run_sql
 from tests.support.losses import losing_executors
 
@@ -25,7 +26,15 @@ def beside_input(spark, sample_tables):
     return run
 
 
-@pytest.mark.parametrize("query", [queries.ngram_jaccard_join, queries.warc_round_trip])
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.ngram_jaccard_join,
+        queries.warc_round_trip,
+        queries.vector_codes,
+        queries.source_divergence,
+    ],
+)
 def test_the_result_equals_the_sql_even_if_executors_are_lost(spark, sample_tables, query):
     expected = run_sql(getattr(queries_sql, query.__name__.upper()), sample_tables)
     with losing_executors(spark):
@@ -77,3 +86,13 @@ def test_token_counts(beside_input):
     docs = beside_input(queries.token_counts)
     expected = whole_counts(tokenizer_file(queries.TOKENIZER_FILE), docs["text"].tolist())
     assert docs["n_tokens"].tolist() == expected
+
+
+def test_embedding_neighbours_even_if_executors_are_lost(spark, sample_tables):
+    table = pd.read_parquet(f"{sample_tables}/embeddings.parquet").sort_values("vec_id")
+    assert table["vec_id"].tolist() == list(range(len(table)))
+    expected = true_neighbours(np.stack(table["embedding"]), range(0, len(table), 20), 20)
+    truth = {(query, other, score) for query, _, other, score in expected}
+    with losing_executors(spark):
+        found = queries.embedding_neighbours(spark, sample_tables).drop("rank").collect()
+    assert len(found) == len(truth) and len(truth.intersection(found)) >= 0.95 * len(truth)
