@@ -1,5 +1,6 @@
 import random
 import re
+from collections import defaultdict
 from itertools import combinations
 
 import pytest
@@ -10,56 +11,118 @@ from sparseatoms.llm.decontamination import (
     flag_contaminated,
     remove_contaminated,
 )
+from sparseatoms.llm.decontamination.index import BenchmarkIndex
+from sparseatoms.plans.arrow import report_table
 from tests.llm.support import documents, in_order, prose, with_clashes, words
 from tests.support.compare import assert_same_rows
 from tests.support.plans import MANY_PARTITIONS, NO_BROADCASTS
 
+# The questions are made up for the test.
+CHINESE = "下列哪一座城市位于长江的入海口附近？"
+THAI = "แม่น้ำสายใดยาวที่สุดในประเทศไทย"
+PROMPT = prose("prompt", 22)
+
 
 def benchmark_of(spark, texts):
     return documents(spark, texts).withColumnRenamed("doc_id", "item_id")
 
 
-def overlaps(text: str, item: str):
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
+
+
+def matching_windows(text: list[str], item: list[str], rule: OverlapRule):
     """Compares every window of the text with every window of the item."""
-    text, item = (re.findall(r"[^\W_]+", each.lower()) for each in (text, item))
-    width, allowed = (13, 2) if len(item) >= 13 else (len(item), 0)
-    for shift in range(-len(item), len(text)) if width >= 8 else ():
-        starts = [
-            at
-            for at in range(max(shift, 0), min(len(text), len(item) + shift) - width + 1)
-            if sum(text[k] != item[k - shift] for k in range(at, at + width)) <= allowed
-        ]
-        if starts:
-            yield starts[0], starts[-1] + width - 1, starts[0] - shift
-
-
-@pytest.mark.parametrize("settings", [{}, MANY_PARTITIONS | NO_BROADCASTS], ids=["small", "large"])
-def test_overlaps_equal_those_of_comparing_all_windows(spark, configure, settings):
-    configure(settings)
-    chance = random.Random(0)
-    items = [prose(n, n) for n in (3, 7, 8, 12, 13, 14, 30, 30)] + ["la " * 15, "", None]
-    texts = [None, "", "la " * 20, *items]
-    for number in range(150):
-        copied = (chance.choice(items) or "").split()[chance.choice([0, 0, 2]) :]
+    width = min(len(item), rule.window)
+    for at in range(len(text) - width + 1) if item else ():
+        for place in range(len(item) - width + 1):
+            n_replaced = sum(text[at + k] != item[place + k] for k in range(width))
+            if n_replaced / width <= rule.max_substitutions / rule.window:
+                yield at - place, range(at, at + width)
+
+
+def plain_findings(texts: list, items: list, rule: OverlapRule = OverlapRule()):
+    overlaps, flags = [], []
+    for doc_id, text in enumerate(map(words_of, texts)):
+        covered = defaultdict(set)
+        for item_id, item in enumerate(map(words_of, items)):
+            for shift, places in matching_windows(text, item, rule):
+                covered[item_id, shift].update(places)
+        for (item_id, shift), places in covered.items():
+            overlaps.append((doc_id, item_id, min(places), max(places), min(places) - shift))
+        n_words = len(set().union(*covered.values()))
+        flags.append((doc_id, bool(covered), min(covered, default=[None])[0], n_words))
+    return overlaps, flags
+
+
+def edited_copies(items: list, n_copies: int) -> list[str]:
+    chance, texts = random.Random(0), []
+    for number in range(n_copies):
+        copied = words_of(chance.choice(items))[chance.choice([0, 0, 2]) :]
         rate = chance.choice([0, 0.1, 0.2])
         edited = ["changed" if chance.random() < rate else word.upper() for word in copied]
         around = words(f"around {number}", chance.choice([0, 5]))
         texts.append(chance.choice([" ", ",\n", " “"]).join([*around, *edited, *around]))
-    expected = [
-        (doc_id, item_id, *span)
-        for doc_id, text in enumerate(texts)
-        for item_id, item in enumerate(items)
-        for span in overlaps(text or "", item or "")
-    ]
-    assert_same_rows(find_overlaps(documents(spark, texts), benchmark_of(spark, items)), expected)
+    return texts
 
 
-def test_any_two_substitutions_are_caught_and_no_three(spark):
-    item = words(1, 13)
-    changes = [*combinations(range(13), 2), *combinations(range(13), 3)]
-    texts = [" ".join("x" if at in each else w for at, w in enumerate(item)) for each in changes]
-    flags = flag_contaminated(documents(spark, texts), benchmark_of(spark, [" ".join(item)]))
-    assert [row["contaminated"] for row in in_order(flags)] == [len(each) == 2 for each in changes]
+@pytest.mark.parametrize(
+    ("settings", "rule"),
+    [
+        ({}, OverlapRule()),
+        (MANY_PARTITIONS | NO_BROADCASTS, OverlapRule()),
+        ({}, OverlapRule(window=9, max_substitutions=3, masks=("##",))),
+    ],
+    ids=["small", "large", "other rule"],
+)
+def test_findings_equal_those_of_comparing_all_windows(spark, configure, settings, rule):
+    configure(settings)
+    items = [prose(n, n) for n in (*range(1, 15), 30, 30)] + ["la " * 15, CHINESE, "?", "", None]
+    items += [f"{prose('start', 11)} {prose(k + 50, k % 5)} {prose('end', 9)}" for k in range(9)]
+    items += [f"{prose('stem', 6)} {prose(k + 70, 2)}" for k in range(7)]
+    texts = [None, "", "la " * 20, *items, *edited_copies(items, 150)]
+    overlaps, flags = plain_findings(texts, items, rule)
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, items)
+    assert_same_rows(find_overlaps(docs, benchmark, rule), overlaps)
+    assert_same_rows(flag_contaminated(docs, benchmark, rule), flags)
+
+
+def test_the_allowed_substitutions_are_caught_wherever_they_fall_and_no_more(spark):
+    allowed = {13: 2, 12: 1, 10: 1, 7: 1, 6: 0, 1: 0}
+    items, texts, expected = {size: words(size, size) for size in allowed}, [], []
+    for size, item in items.items():
+        for n_replaced in (allowed[size], allowed[size] + 1):
+            for places in combinations(range(size), n_replaced):
+                texts.append(" ".join("x" if at in places else w for at, w in enumerate(item)))
+                expected.append(n_replaced == allowed[size])
+    benchmark = benchmark_of(spark, map(" ".join, items.values()))
+    flags = flag_contaminated(documents(spark, texts), benchmark)
+    assert [row["contaminated"] for row in in_order(flags)] == expected
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    texts = [f"问题{CHINESE[:-1]}答案", CHINESE.replace("长", "珠"), f"คำถาม{THAI}คำตอบ"]
+    texts += ["长江是中国最长的河流。", "แม่น้ำโขงไหลผ่านหลายประเทศ"]
+    flags = flag_contaminated(documents(spark, texts), benchmark_of(spark, [CHINESE, THAI]))
+    assert [row["first_item"] for row in in_order(flags)] == [0, 0, 1, None, None]
+
+
+def test_short_items_can_be_ignored(spark):
+    docs, benchmark = documents(spark, ["yes", "a b c"]), benchmark_of(spark, ["Yes", "a b c"])
+    kept = remove_contaminated(docs, benchmark, OverlapRule(min_item_words=3))
+    assert_same_rows(kept, [(0, "yes")])
+
+
+def test_a_shared_prompt_costs_in_proportion_to_the_texts(spark):
+    def joined_rows(n: int) -> int:
+        docs = documents(spark, [f"{PROMPT} {prose(('doc', k), 12)}" for k in range(n)])
+        items = benchmark_of(spark, [f"{PROMPT} {prose(('item', k), 12, 'bb')}" for k in range(n)])
+        index = BenchmarkIndex.of(items, OverlapRule())
+        return index.hits(docs.withColumnRenamed("doc_id", "doc"), index.classes).count()
+
+    few, many = joined_rows(500), joined_rows(2_000)
+    n_matching_windows, n_keys = 12, len(OverlapRule().placements(13))
+    assert many <= 4.1 * few and few <= 500 * n_matching_windows * n_keys
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
@@ -69,12 +132,22 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_a_passage_at_the_end_of_a_long_text_is_found(spark):
     docs = documents(spark, [f"{prose(0, 300_000)} {prose(1, 20)}"])
-    flags = flag_contaminated(docs, benchmark_of(spark, [prose(1, 20)]))
+    flags = flag_contaminated(docs, benchmark_of(spark, [prose(2, 20_000, "bb"), prose(1, 20)]))
     assert_same_rows(flags, [(0, True, 1, 20)])
 
 
+def test_rows_without_an_id_are_judged_by_their_own_text(spark):
+    leak, clean = prose(1, 20), prose(2, 20)
+    rows = [(None, leak), (None, clean), (None, None)]
+    docs = report_table(spark, rows, "doc_id int, text string")
+    benchmark = report_table(spark, [(None, leak)], "item_id string, text string")
+    expected = [(None, True, None, 20), *[(None, False, None, 0)] * 2]
+    assert_same_rows(flag_contaminated(docs, benchmark), expected)
+    assert_same_rows(remove_contaminated(docs, benchmark), [(None, clean), (None, None)])
+
+
 def test_odd_tables(spark):
-    docs = with_clashes(documents(spark, [prose(1, 20), None]), "item_id", "seed", "contaminated")
+    docs = with_clashes(documents(spark, [prose(1, 20), None]), "item_id", "key", "doc", "row")
     benchmark = with_clashes(benchmark_of(spark, [prose(1, 20)]), "doc_id")
     kept = remove_contaminated(docs.union(docs), benchmark.union(benchmark))
     assert kept.columns == docs.columns and [row["doc_id"] for row in in_order(kept)] == [1, 1]
