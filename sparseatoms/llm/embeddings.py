@@ -1,4 +1,4 @@
-"""What the operators on embeddings share: which vectors are usable, and batches of them."""
+"""What the operators on embeddings share: which vectors are usable."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.numbers import is_finite
-from sparseatoms.plans.arrow import Batches
 
 
 def finite_vectors(vectors: DataFrame) -> DataFrame:
@@ -26,9 +25,3 @@ def of_usual_width(vectors: DataFrame, **aggregates: str) -> tuple[DataFrame, di
     usual = widths.orderBy(F.desc("n_rows"), F.desc("width")).first()
     found = usual.asDict() if usual else dict.fromkeys(widths.columns, 0)
     return vectors.where(F.size("embedding") == found["width"]), found
-
-
-def in_slices(batches: Batches, n_rows: int) -> Batches:
-    """The same rows, at least one and at most `n_rows` at a time."""
-    for batch in batches:
-        yield from (batch.slice(first, n_rows) for first in range(0, len(batch), n_rows))

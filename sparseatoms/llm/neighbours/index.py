@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.arrays import squared_norm
-from sparseatoms.llm.batches import map_texts
-from sparseatoms.llm.embeddings import finite_vectors, in_slices, of_usual_width
+from sparseatoms.llm.batches import in_slices, map_texts
+from sparseatoms.llm.embeddings import finite_vectors, of_usual_width
 from sparseatoms.llm.neighbours.centroids import CentroidGraph, balanced_centroids, boundary_lists
 from sparseatoms.llm.neighbours.scoring import Vectors
 from sparseatoms.plans.arrow import Batches

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.arrays import array_literal
-from sparseatoms.llm.batches import map_texts
-from sparseatoms.llm.embeddings import in_slices
+from sparseatoms.llm.batches import in_slices, map_texts
 from sparseatoms.llm.neighbours.index import IndexSettings, VectorIndex, build_index, select_lists
 from sparseatoms.llm.neighbours.scoring import SCORED, Ranking, Vectors, best_of
 from sparseatoms.llm.neighbours.tuning import tune_ratio

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.arrays import array_literal
-from sparseatoms.llm.batches import map_texts
-from sparseatoms.llm.embeddings import finite_vectors, in_slices, of_usual_width
+from sparseatoms.llm.batches import in_slices, map_texts
+from sparseatoms.llm.embeddings import finite_vectors, of_usual_width
 from sparseatoms.llm.quantization.bounds import FAR, Assignment, History
 from sparseatoms.plans.arrow import Batches, lists_to_matrix, matrix_to_lists
 from sparseatoms.plans.lineage import scratch_folder
