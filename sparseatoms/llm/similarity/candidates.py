@@ -16,16 +16,15 @@ from sparseatoms.llm.similarity.shingles import Similarity
 from sparseatoms.plans.joins import even_join, lookup_join, many_to_many_join
 from sparseatoms.plans.limits import shuffle_partitions
 from sparseatoms.plans.lineage import Counted, pin_counted
-from sparseatoms.plans.parallel import run_together
 
 # A standing has the binary logarithm of the class's size above this many bits of its hashed id.
 CLASS_BITS = 56
 
-# Classes below this standing, 16 texts, share one posting list per key. Others have their own.
-LARGE_CLASS = 4 << CLASS_BITS
+# Classes of fewer than 16 texts form one pool, and share its posting lists. Others are their own.
+POOL = f"if(standing < {4 << CLASS_BITS}, 0, standing)"
 
-# Posting lists are divided further by the size of their sets, in steps of about 4%.
-SIZE_CLASS = "floor(16 * log2(size))"
+# Posting lists are divided further by the size of their sets: the shared ones in steps of about 4%.
+SIZE_CLASS = "if(pool = 0, floor(16 * log2(size)), size)"
 
 # Hubs that each text is compared with before the exact search.
 HUBS_PER_TEXT = 2
@@ -82,34 +81,32 @@ def contested(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def exact_candidates(texts: DataFrame, sketches: Counted, similarity: Similarity) -> DataFrame:
     """Candidates that include every link from a text that `probes` to one of a higher class.
 
-    A probe passes over any list whose smallest set is too large for what its text can share. So
-    texts that fill one template, each with too much of its own, are not compared at all.
+    A text shares no more with any text of a pool than with the union of them all. A probe passes
+    over any list whose smallest set is too large for that. So neither two large groups that just
+    miss each other are compared, nor texts that fill one template with too much of their own.
     """
     postings = segments.neighbourhoods(texts, similarity)
     probing = segments.neighbourhoods(texts.where("probes"), similarity)
     address = ["key", "is_deletion"]
-    probes, lone = run_together(
-        texts.sparkSession,
-        lambda: pin_counted(_allocate(probing, _list_lengths(postings))).frame,
-        lambda: pin_counted(_lone_shingles(texts, similarity)),
-    )
+    probes = pin_counted(_allocate(probing, _list_lengths(postings))).frame
     index = lookup_join(postings, probes.select(*address).distinct(), address, "left_semi")
-    index = even_join(index, sketches, ["doc_id"]).selectExpr(
+    index = even_join(index.withColumn("pool", F.expr(POOL)), sketches, ["doc_id"]).selectExpr(
         *address,
-        f"xxhash64(if(standing < {LARGE_CLASS}, 0, standing), {SIZE_CLASS}) AS list",
+        "pool",
+        f"{SIZE_CLASS} AS size_class",
         "doc_id AS other_id",
         *(f"{name} AS other_{name}" for name in ("standing", "size", "sketch")),
     )
-    index = pin_counted(index)
+    index, of_list = pin_counted(index), [*address, "pool", "size_class"]
 
     bounds = F.max("other_standing").alias("top"), F.min("other_size").alias("least")
-    lists = index.frame.groupBy(*address, "list").agg(*bounds)
-    probes = even_join(even_join(probes, sketches, ["doc_id"]), lone, ["doc_id"], "left")
+    lists = index.frame.groupBy(of_list).agg(*bounds)
+    routed = many_to_many_join(probes, lists, address).where("standing < top")
+    overlaps = _pool_overlaps(texts, routed.select("doc_id", "pool").distinct(), similarity)
+    routed = even_join(even_join(routed, overlaps, ["doc_id", "pool"]), sketches, ["doc_id"])
     percent = similarity.percent
-    routed = many_to_many_join(probes.fillna({"n_lone": 0}), lists, address).where(
-        f"standing < top AND {100 + percent} * (size - n_lone) >= {percent} * (size + least)"
-    )
-    met = many_to_many_join(routed, index, [*address, "list"])
+    routed = routed.where(f"{100 + percent} * overlap >= {percent} * (size + least)")
+    met = many_to_many_join(routed, index, of_list)
     near = _within_reach(met.where("standing < other_standing"), similarity)
     return near.select("doc_id", "other_id", "distance").distinct()
 
@@ -120,11 +117,17 @@ def as_other(table: Counted) -> Counted:
     return table._replace(frame=table.frame.toDF(*names))
 
 
-def _lone_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """`n_lone` for each `doc_id` that has shingles which no other of these texts has."""
-    shingles = segments.shingles(texts.select("doc_id", "text"), similarity)
-    holders = shingles.groupBy("key").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id"))
-    return holders.where("n = 1").groupBy("doc_id").agg(F.count("*").alias("n_lone"))
+def _pool_overlaps(texts: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each `doc_id` and `pool` of `visits`, the `overlap` with that pool's higher texts."""
+    visits = pin_counted(visits)
+    pooled = texts.select("text", "standing", F.expr(POOL).alias("pool"))
+    visited = lookup_join(pooled, visits.frame.select("pool").distinct(), ["pool"], "left_semi")
+    held = segments.shingles(visited, similarity)
+    unions = held.groupBy("key", "pool").agg(F.max("standing").alias("top"))
+    visitors = even_join(texts.select("doc_id", "text", "standing"), visits, ["doc_id"])
+    shared = lookup_join(segments.shingles(visitors, similarity), unions, ["key", "pool"])
+    by_visit = shared.where("standing < top").groupBy("doc_id", "pool")
+    return by_visit.agg(F.count("*").alias("overlap"))
 
 
 def _list_lengths(postings: DataFrame) -> DataFrame:

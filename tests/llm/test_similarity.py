@@ -120,17 +120,48 @@ def test_a_large_group_of_near_copies_is_never_paired_up(spark):
     assert candidates.contested(docs.withColumn("standing", F.lit(1)), similarity).isEmpty()
 
 
-def test_texts_that_fill_one_template_and_just_miss_are_not_compared(spark, monkeypatch):
-    template, similarity = prose(0, 120), Similarity()
-    docs = documents(spark, [f"{template} own{k} {prose(k + 1, 16 + k % 9)}" for k in range(300)])
-    sketches = pin_counted(segments.sketches(docs, similarity))
-    each_alone = docs.selectExpr("*", "doc_id AS standing", "true AS probes")
+@pytest.fixture
+def all_that_meet(monkeypatch):
+    """The pairs that the exact search brings together, before it looks at their sketches."""
 
-    def all_that_meet(pairs, similarity):
+    def unfiltered(pairs, similarity):
         return pairs.withColumn("distance", F.lit(0))
 
-    monkeypatch.setattr(candidates, "_within_reach", all_that_meet)
-    assert candidates.exact_candidates(each_alone, sketches, similarity).isEmpty()
+    def search(docs, standing):
+        sketches = pin_counted(segments.sketches(docs, Similarity()))
+        ranked = docs.withColumns({"standing": standing, "probes": F.lit(True)})
+        return candidates.exact_candidates(ranked, sketches, Similarity())
+
+    monkeypatch.setattr(candidates, "_within_reach", unfiltered)
+    return search
+
+
+def two_groups(n_texts: int) -> list[str]:
+    """Near copies of two texts in turn, whose similarity with each other is 78%."""
+    return [f"{prose(0, 150)} {prose(1 + k % 2, 19)} own{k}" for k in range(n_texts)]
+
+
+def test_texts_that_fill_one_template_and_just_miss_are_not_compared(spark, all_that_meet):
+    template = prose(0, 120)
+    docs = documents(spark, [f"{template} own{k} {prose(k + 1, 16 + k % 9)}" for k in range(300)])
+    assert all_that_meet(docs, F.col("doc_id")).isEmpty()
+
+
+def test_two_large_groups_that_just_miss_are_not_compared(spark, all_that_meet):
+    standing = candidates.standing(F.col("doc_id") % 2, F.lit(2_000))
+    assert all_that_meet(documents(spark, two_groups(4_000)), standing).isEmpty()
+
+
+def test_a_single_link_between_two_large_groups_is_found(spark):
+    texts = two_groups(60)
+    texts[:2] = (f"{text} {prose(3, 60)}" for text in texts[:2])
+    docs, similarity = documents(spark, texts), Similarity()
+    standing = candidates.standing(F.col("doc_id") % 2, F.lit(30))
+    ranked = docs.withColumns({"standing": standing, "probes": F.lit(True)})
+    sketches = pin_counted(segments.sketches(docs, similarity))
+    found = candidates.exact_candidates(ranked, sketches, similarity).collect()
+    assert {link for link in all_links(texts, similarity) if sum(link) % 2} == {(0, 1)}
+    assert {0, 1} in [set(row[:2]) for row in found] and len(found) <= 30
 
 
 def test_long_chains_and_wide_stars_are_connected(spark):
