@@ -20,9 +20,6 @@ from sparseatoms.plans.lineage import pin_counted
 
 UNDETERMINED = "und"
 
-# The model, which every task gets, takes half a megabyte per language.
-MAX_LANGUAGES = 256
-
 # A batch has this many bytes of text divided by the number of languages, or by 4 if that is more.
 BATCH_BUDGET = 8 << 20
 
@@ -39,13 +36,11 @@ def fit_language_model(
 
     The sample has at most `sample_size` distinct texts, about equally many per language, and of
     each at most `excerpt_chars` characters from a random place. It does not depend on the order
-    or the partitioning of the rows.
+    or the partitioning of the rows. Any number of languages can be learned, so long as the sample
+    has room for some texts of each.
     """
     rows = labelled.select("text", "lang").dropna()
     counts = pin_counted(rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("count")))
-    if counts.n_rows > MAX_LANGUAGES:
-        raise ValueError(f"lang has {counts.n_rows} values; at most {MAX_LANGUAGES} can be learned")
-
     draw = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 52))
     start = 1 + draw % F.greatest(F.length("text") - excerpt_chars + 1, F.lit(1))
     sample = (
@@ -67,7 +62,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add the languages of each `text`, from all of its words and from nothing else.
 
     - `lang_pred`: the language with the most words, by their probabilities; the first on a tie.
-    - `score`: its expected share of the words, from 0 to 1.
+    - `score`: its expected share of the words, from 0 to 1. A word counts only as far as its
+      spelling is a learned one, so a text in an unknown script scores about 0.
     - `spans`: `lang`, `first_word` and `n_words` of the runs of words with one likeliest language.
 
     A text that is null or has no letter gets `UNDETERMINED` and 0, as does every text if the model
@@ -90,12 +86,14 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 def _predict(model: LanguageModel, texts: pa.Array) -> pa.Array:
     is_judged = pc.and_(pc.match_substring_regex(texts, r"\pL"), bool(model.languages))
     words = words_of(pc.if_else(is_judged, texts, ""))
-    marginals = model.marginals(words) if len(words.starts) else np.zeros((0, 1))
+    marginals, familiarity = model.label(words) if len(words.starts) else (np.zeros((0, 1)), 0)
     text, position = unroll(words.counts)
     expected = np.stack([np.bincount(text, column, len(texts)) for column in marginals.T], axis=1)
     names = pa.array([*model.languages, UNDETERMINED])
     best = np.where(words.counts > 0, expected.argmax(axis=1), len(model.languages))
-    score = np.minimum(expected.max(axis=1) / np.maximum(words.counts, 1), 1).round(4)
+    of_best = marginals[np.arange(len(text)), best[text]]
+    support = np.bincount(text, of_best * familiarity, len(texts))
+    score = np.minimum(support / np.maximum(words.counts, 1), 1).round(4)
 
     labels = marginals.argmax(axis=1)
     firsts = np.flatnonzero((position == 0) | (labels != np.roll(labels, 1)))

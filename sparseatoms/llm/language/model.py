@@ -13,7 +13,9 @@ from sparseatoms.llm.language.crf import Posterior
 from sparseatoms.llm.sequences import Adam, Bags
 from sparseatoms.llm.words import CHAIN, Words, is_alphabetic, run_starts, unroll
 
+# Features are hashed to this many bits, or to fewer if the model would exceed this many weights.
 FEATURE_BITS = 17
+MAX_WEIGHTS = 1 << 23
 
 # The lengths, in bytes of UTF-8, of a word's prefixes and suffixes and of its n-grams.
 AFFIX_BYTES = (1, 2, 3, 4)
@@ -23,6 +25,9 @@ NGRAM_BYTES = (2, 4)
 LEXICON_COUNT = 5
 LEXICON_SHARE = 0.8
 
+# A pair of bytes is part of the learned spellings if this share of one language's texts has it.
+SPELLING_SHARE = 0.01
+
 # Training sees sequences of two runs of words, which come from two texts in a share of them.
 N_STEPS = 200
 SEQUENCES_PER_STEP = 96
@@ -49,9 +54,9 @@ class Lexicon:
     @classmethod
     def of(cls, hashes: np.ndarray, labels: np.ndarray) -> Lexicon:
         distinct, word, totals = np.unique(hashes, return_inverse=True, return_counts=True)
-        pairs, counts = np.unique(word << 16 | labels, return_counts=True)
-        pairs = pairs[(counts >= LEXICON_COUNT) & (counts >= LEXICON_SHARE * totals[pairs >> 16])]
-        return cls(distinct[pairs >> 16], pairs & 0xFFFF)
+        pairs, counts = np.unique(word << 32 | labels, return_counts=True)
+        pairs = pairs[(counts >= LEXICON_COUNT) & (counts >= LEXICON_SHARE * totals[pairs >> 32])]
+        return cls(distinct[pairs >> 32], pairs & 0xFFFFFFFF)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """One more than each word's label, or 0 if it is in no language's lexicon."""
@@ -62,12 +67,16 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`weights` has a score per hashed feature and language, `transitions` one per pair of them."""
+    """`weights` has a score per hashed feature and language, `transitions` one per pair of them.
+
+    `is_learned` says of every pair of bytes whether any of the languages spells with it.
+    """
 
     languages: list[str]
     lexicon: Lexicon
     weights: np.ndarray
     transitions: np.ndarray
+    is_learned: np.ndarray
 
     @classmethod
     def fit(cls, texts: Sequence[str], langs: Sequence[str], seed: int = 0) -> LanguageModel:
@@ -77,11 +86,13 @@ class LanguageModel:
         languages, labels = np.unique(np.array(langs, object)[has_words], return_inverse=True)
         counts, n_languages = words.counts[has_words], len(languages)
         word_labels = np.repeat(labels, counts)
+        bits = min(FEATURE_BITS, (MAX_WEIGHTS // max(n_languages, 1)).bit_length() - 1)
         model = cls(
             languages.tolist(),
             Lexicon.of(words.hashes(), word_labels),
-            np.zeros((1 << FEATURE_BITS, n_languages), np.float32, order="F"),
+            np.zeros((1 << bits, n_languages), np.float32, order="F"),
             np.zeros((n_languages, n_languages), np.float32),
+            _learned_pairs(words, word_labels, np.bincount(labels)),
         )
         random = np.random.default_rng(seed)
         weights, transitions = Adam(model.weights), Adam(model.transitions)
@@ -109,7 +120,7 @@ class LanguageModel:
         per_byte = [words.read(begin, np.minimum(left, n_bytes)) for n_bytes in NGRAM_BYTES]
 
         buckets = [
-            (values + np.uint64(kind << 40)) * CHAIN >> 64 - FEATURE_BITS
+            (values + np.uint64(kind << 40)) * CHAIN >> 65 - len(self.weights).bit_length()
             for kind, values in enumerate(per_word + per_byte)
         ]
         rows = [np.arange(len(starts))] * len(per_word) + [word] * len(per_byte)
@@ -118,14 +129,38 @@ class LanguageModel:
         rows, buckets, values = map(np.concatenate, (rows, buckets, values))
         return Bags(len(starts), rows, buckets.view(np.int64), values)
 
-    def marginals(self, words: Words) -> np.ndarray:
-        """The probability of each language for every word, given the whole of its text."""
+    def label(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Every word's probability of each language given its whole text, and its familiarity.
+
+        The field shares out all probability among the languages that it knows, even for a word
+        that is like none of them. Familiarity is the share of the word's spelling that it knows.
+        """
         coded = pa.array(words.hashes()).dictionary_encode()
         kinds = coded.indices.to_numpy()
         examples = np.empty(len(coded.dictionary), np.int64)
         examples[kinds] = np.arange(len(kinds))
-        scores = self.features(words.take(examples)).times(self.weights)
-        return Posterior(scores[kinds], self.transitions, words.counts).marginals
+        distinct = words.take(examples)
+        scores = self.features(distinct).times(self.weights)
+        word, pairs = _byte_pairs(distinct)
+        familiarity = np.bincount(word, self.is_learned[pairs]) / distinct.lengths
+        posterior = Posterior(scores[kinds], self.transitions, words.counts)
+        return posterior.marginals, familiarity[kinds]
+
+
+def _byte_pairs(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of the words: its word, and it with the next, or with 0 at the word's end."""
+    word, place = unroll(words.lengths)
+    pairs = words.read(words.starts[word] + place, np.minimum(words.lengths[word] - place, 2))
+    return word, pairs.view(np.int64)
+
+
+def _learned_pairs(words: Words, word_labels: np.ndarray, n_texts: np.ndarray) -> np.ndarray:
+    """A few texts under a wrong label do not make their script a learned one."""
+    word, pairs = _byte_pairs(words)
+    once_per_text = np.unique(unroll(words.counts)[0][word] << 16 | pairs, return_index=True)[1]
+    uses, counts = np.unique((word_labels[word] << 16 | pairs)[once_per_text], return_counts=True)
+    learned = uses[counts >= SPELLING_SHARE * n_texts[uses >> 16]] & 0xFFFF
+    return np.bincount(learned, minlength=1 << 16) > 0
 
 
 def _spliced_sequences(

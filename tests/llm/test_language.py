@@ -1,12 +1,17 @@
-from itertools import product
+import random
+from dataclasses import replace
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sparseatoms.llm.language import fit_language_model, identify_languages, keep_identified
 from sparseatoms.llm.language.crf import Posterior
+from sparseatoms.llm.language.model import LanguageModel, words_of
+from sparseatoms.llm.words import CHAIN
 from sparseatoms.plans.arrow import report_table
-from tests.llm.support import SYLLABLES, documents, in_order, prose, with_clashes
+from tests.llm.support import SYLLABLES, documents, in_order, prose, with_clashes, words
 
 LABELLED = "text string, lang string"
 
@@ -33,10 +38,10 @@ def test_forward_backward_equals_summing_over_all_labellings():
         chosen = np.eye(3)[list(labelling)]
         return chosen, sum(np.outer(chosen[at - 1], chosen[at]) for at in follows)
 
-    words, moves = map(np.array, zip(*map(counts, product(range(3), repeat=7)), strict=True))
-    weights = np.exp((words * scores).sum(axis=(1, 2)) + (moves * transitions).sum(axis=(1, 2)))
+    chosen, moves = map(np.array, zip(*map(counts, product(range(3), repeat=7)), strict=True))
+    weights = np.exp((chosen * scores).sum(axis=(1, 2)) + (moves * transitions).sum(axis=(1, 2)))
     posterior = Posterior(scores, transitions, lengths)
-    assert posterior.marginals == pytest.approx(np.average(words, 0, weights))
+    assert posterior.marginals == pytest.approx(np.average(chosen, 0, weights))
     expected = np.average(moves, 0, weights) - counts(labels)[1]
     assert posterior.gradients(labels)[1] == pytest.approx(expected)
 
@@ -66,6 +71,74 @@ def test_texts_without_letters_or_a_main_language_are_rejected(spark, model):
     assert [row["doc_id"] for row in in_order(keep_identified(docs, model))] == [4]
 
 
+def word_scores(model: LanguageModel, word: str) -> np.ndarray:
+    """Looks up the features of one word one by one."""
+    data, hashes = word.encode(), words_of(pa.array([word])).hashes()
+    whole = [int(hashes[0]), int(model.lexicon.find(hashes)[0])]
+    whole += [int.from_bytes(end, "little") for n in (1, 2, 3, 4) for end in (data[:n], data[-n:])]
+    features = [(kind, value, 1) for kind, value in enumerate(whole)]
+    for kind, n in enumerate((2, 4), len(whole)):
+        ngrams = (int.from_bytes(data[at : at + n], "little") for at in range(len(data)))
+        features += [(kind, ngram, len(data) ** -0.5) for ngram in ngrams]
+    n_buckets = len(model.weights)
+    return sum(
+        weight * model.weights[(value + (kind << 40)) * int(CHAIN) % 2**64 * n_buckets >> 64]
+        for kind, value, weight in features
+    )
+
+
+def test_predictions_equal_summing_over_all_labellings_of_the_words(spark, model):
+    texts = ["ka ber ни", "tomi Lich ge ko", "rima", "schka miung лако na su"]
+    for text, row in zip(texts, in_order(identify_languages(documents(spark, texts), model))):
+        tokens = text.lower().split()
+        scores = [word_scores(model, word) for word in tokens]
+        marginals = np.zeros((len(tokens), 3))
+        for labels in product(range(3), repeat=len(tokens)):
+            total = sum(own[label] for own, label in zip(scores, labels))
+            total += model.transitions[labels[:-1], labels[1:]].sum()
+            marginals[range(len(tokens)), labels] += np.exp(float(total))
+        marginals /= marginals[0].sum()
+        spellings = [pairwise(word.encode() + b"\0") for word in tokens]
+        known = [np.mean([model.is_learned[a + 256 * b] for a, b in pairs]) for pairs in spellings]
+        best = marginals.sum(axis=0).argmax()
+        assert row["lang_pred"] == model.languages[best]
+        assert row["score"] == pytest.approx(np.mean(marginals[:, best] * known), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_first_language(spark, model):
+    undecided = replace(model, weights=0 * model.weights, transitions=0 * model.transitions)
+    row = identify_languages(documents(spark, [prose(1, 9, "cc")]), undecided).first()
+    assert (row.lang_pred, row.score) == ("aa", pytest.approx(1 / 3, abs=1e-3))
+
+
+def test_unknown_scripts_score_low_even_after_a_wrong_label(spark):
+    foreign = ["Η γλώσσα αυτή είναι άγνωστη στο μοντέλο.", "هذه لغة لا يعرفها النموذج", "这种语言很陌生。"]
+    texts = [prose(k, 40) for k in range(200)]
+    model = LanguageModel.fit([*texts, foreign[0], prose(0, 400, "bb")], ["aa"] * 201 + ["bb"])
+    docs = documents(spark, [*foreign, prose(1, 30, "cc"), f"{prose(1, 30)} {foreign[0]}"])
+    *unknown, quoting = (row["score"] for row in in_order(identify_languages(docs, model)))
+    assert max(unknown) < 0.1 and quoting == pytest.approx(30 / 37, abs=0.02)
+    assert [row["doc_id"] for row in in_order(keep_identified(docs, model))] == [4]
+
+
+def test_hundreds_of_languages_can_be_learned(spark):
+    def text(lang: int, seed: int) -> str:
+        own = words(f"language {lang}", 6, "bb")
+        return " ".join(random.Random(seed).choices(own, k=8))
+
+    examples = [(text(lang, seed), f"l{lang}") for lang in range(300) for seed in range(5)]
+    model = fit_language_model(report_table(spark, examples, LABELLED))
+    rows = in_order(identify_languages(documents(spark, [text(k, 9) for k in range(300)]), model))
+    assert len(model.languages) == 300 and model.weights.nbytes <= 32 << 20
+    assert np.mean([row["lang_pred"] == f"l{row['doc_id']}" for row in rows]) > 0.97
+
+
+def test_the_end_of_a_very_long_text_counts(spark, model):
+    text = f"{prose(1, 90_000, 'aa')} {prose(2, 110_000, 'bb')}"
+    row = identify_languages(documents(spark, [text]), model).first()
+    assert (row.lang_pred, row.score) == ("bb", pytest.approx(0.55, abs=0.01))
+
+
 def test_the_model_does_not_depend_on_partitioning(labelled, model):
     again = fit_language_model(with_clashes(labelled.repartition(3), "count"), sample_size=120)
     assert np.array_equal(again.weights, model.weights)
