@@ -23,8 +23,10 @@ from sparseatoms.llm.columns import (
 
 SYMBOL = r"[#*$%&|<>]"
 
-# Latin marks end a sentence only before white space; those of other scripts do so anywhere.
-SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?!\S)|[。！？؟۔।።]"""
+# Latin marks end a sentence only before white space; those of other scripts do so anywhere. Thai
+# and Lao have no mark, so there a run of letters that is as long as a clause stands for one.
+SENTENCE_END = r"""[.!?…]["'”’»)\]]*+(?!\S)|[。！？؟۔।።։។။།]"""
+UNMARKED_SENTENCE = r"[\u0E01-\u0EDF]{25}"
 PILED_MARKS = r"[!?]{2,}"
 MENU_SEPARATOR = r"[|•·›→]|\s[>/]\s"
 
@@ -42,15 +44,23 @@ NOTICE = (
     r"|©"
 )
 
+# Stands in for the rule of a line without a sentence end, until the lines after it are known.
+UNFINISHED = "unfinished"
+
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The thresholds for lines, and then for documents."""
+    """The thresholds for lines, and then for documents.
+
+    A line needs no sentence end of its own if it is part of a wrapped paragraph: it and the lines
+    after it have `wrapped_chars`, up to one that is no longer and has a sentence end.
+    """
 
     max_symbols_per_word: float = 0.5
     max_piled_marks_per_word: float = 0.25
     min_words_per_menu_item: int = 5
     max_notice_chars: int = 200
+    wrapped_chars: tuple[int, int] = (35, 132)
 
     min_words: int = 10
     repeat_window: int = 5
@@ -74,10 +84,11 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFr
     row gives one row, repeated or not, and columns with the names above are replaced.
     """
     text = or_empty("text")
+    lines = F.transform(F.split(text, "\n"), lambda line, at: _judged_line(line, at, rules))
     parts = record(
         text=text,
         words=matches(text, WORD),
-        lines=F.transform(F.split(text, "\n"), lambda line, at: _judged_line(line, at, rules)),
+        lines=let(lines, lambda judged: _with_wrapped_lines_passed(judged, rules)),
     )
     measured = with_fields(docs, let(parts, lambda bound: _measures(bound, rules)))
     n_words = F.col("n_words")
@@ -97,20 +108,37 @@ def _judged_line(line: Column, number: Column, rules: QualityRules) -> Column:
 
     is_menu = line.rlike(MENU_CAPTION) | exceeds(MENU_SEPARATOR, 1 / rules.min_words_per_menu_item)
     is_notice = (F.length(line) <= rules.max_notice_chars) & line.rlike(NOTICE)
-    is_badly_punctuated = (
-        ~line.rlike(SENTENCE_END)
-        | exceeds(PILED_MARKS, rules.max_piled_marks_per_word)
-        | exceeds(SYMBOL, rules.max_symbols_per_word)
-    )
+    is_shouted = exceeds(PILED_MARKS, rules.max_piled_marks_per_word)
     rule = (
         F.when(~line.rlike(WORD), None)
         .when(is_menu, "navigation")
         .when(is_notice, "boilerplate")
-        .when(is_badly_punctuated, "punctuation")
+        .when(is_shouted | exceeds(SYMBOL, rules.max_symbols_per_word), "punctuation")
+        .when(~line.rlike(SENTENCE_END) & ~line.rlike(UNMARKED_SENTENCE), UNFINISHED)
     )
     return record(line_number=number, rule=rule, text=line)
 
 
+def _with_wrapped_lines_passed(lines: Column, rules: QualityRules) -> Column:
+    """Settle the `UNFINISHED` lines. A letter per line lets one pattern find all paragraphs."""
+    shortest, longest = rules.wrapped_chars
+
+    def letter(line: Column) -> Column:
+        length, rule = F.length(line["text"]), line["rule"]
+        goes_on = (rule == UNFINISHED) & length.between(shortest, longest)
+        closes = rule.isNull() & (length <= longest) & line["text"].rlike(WORD)
+        return F.when(goes_on, "w").when(closes, "e").otherwise("-")
+
+    def settled(line: Column, is_wrapped: Column) -> Column:
+        verdict = F.when(line["rule"] == UNFINISHED, F.when(~is_wrapped, "punctuation"))
+        return line.withField("rule", verdict.otherwise(line["rule"]))
+
+    runs = matches(F.array_join(F.transform(lines, letter), ""), "w*+[e-]|w++")
+    wrapped = F.transform(runs, lambda run: F.array_repeat(run.endswith("e"), F.length(run)))
+    in_doubt = F.array_contains(lines["rule"], UNFINISHED)
+    return F.when(in_doubt, F.zip_with(lines, F.flatten(wrapped), settled)).otherwise(lines)
+
+
 def _measures(parts: Column, rules: QualityRules) -> Column:
     text, words, lines = parts["text"], parts["words"], parts["lines"]
     written = F.filter(lines["text"], lambda line: line.rlike(WORD))

@@ -9,6 +9,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from sparseatoms.llm import quality
 from sparseatoms.llm.licenses import BASE_PHRASES
 
 
@@ -56,6 +57,27 @@ def whole_counts(path: str, texts: list[str]) -> list[int]:
     return [len(tokenizer.encode(text, add_special_tokens=False)) for text in texts]
 
 
+def line_rules(lines: list[str]) -> list[str | None]:
+    """The rule that each line breaks, judged from the last line back."""
+    rules, goes_to_an_end = [], False
+    for line in reversed(lines):
+        n_words, has_end = len(line.split()), re.search(quality.SENTENCE_END, line)
+        limits = {quality.MENU_SEPARATOR: 0.2, quality.PILED_MARKS: 0.25, quality.SYMBOL: 0.5}
+        menu, *marks = (len(re.findall(p, line)) > max(1, n_words * at) for p, at in limits.items())
+        if not n_words:
+            rule = None
+        elif menu or re.search(quality.MENU_CAPTION, line):
+            rule = "navigation"
+        elif len(line) <= 200 and re.search(quality.NOTICE, line):
+            rule = "boilerplate"
+        else:
+            is_prose = has_end or (goes_to_an_end and 35 <= len(line) <= 132)
+            rule = None if is_prose and not any(marks) else "punctuation"
+        rules.append(rule)
+        goes_to_an_end = n_words and not rule and len(line) <= 132
+    return rules[::-1]
+
+
 def true_neighbours(vectors: np.ndarray, queries: Iterable[int], k: int) -> Iterator[tuple]:
     """Query, rank, neighbour and score, from all inner products. A vector's id is its place."""
     exact = vectors.astype(float)

@@ -1,8 +1,9 @@
 import random
 import re
+import textwrap
 
 from sparseatoms.llm.quality import clean_lines
-from tests.llm.plain import measures
+from tests.llm.plain import line_rules, measures
 from tests.llm.support import documents, in_order, prose, with_clashes
 from tests.support import frames
 
@@ -39,6 +40,33 @@ def test_each_rule_removes_its_lines_and_leaves_the_rest(spark):
     assert row["kept"]
 
 
+def test_wrapped_prose_and_scripts_without_sentence_marks_are_kept(spark):
+    wrapped = ("\n\n".join(textwrap.fill(prose(k, 70), n) for k in range(3)) for n in (50, 72))
+    # The sentences are made up for the test.
+    thai = " ".join(f"วันที่{day}อากาศดีมากและเราไปเดินเล่นที่สวนสาธารณะ" for day in range(12))
+    texts = [*wrapped, thai]
+    rows = in_order(clean_lines(documents(spark, texts)))
+    assert [(row["kept"], row["clean_text"]) for row in rows] == [(True, text) for text in texts]
+
+
+def test_verdicts_equal_those_of_judging_line_by_line(spark):
+    chance = random.Random(0)
+    furniture = ["", " ", "Home | News | Art", "Read more", "We use cookies.", "A!! B!!", "$$ a."]
+
+    def line(seed: float) -> str:
+        unfinished = prose(seed, chance.choice([2, 9, 9, 9, 30]))[:-1]
+        return chance.choice([chance.choice(furniture), unfinished, unfinished, f"{unfinished}."])
+
+    docs = [[line(chance.random()) for _ in range(chance.randint(1, 9))] for _ in range(300)]
+    rows = in_order(clean_lines(documents(spark, map("\n".join, docs))))
+    for lines, row in zip(docs, rows, strict=True):
+        failed = {number: rule for number, rule in enumerate(line_rules(lines)) if rule}
+        assert dict(tuple(removed.values()) for removed in row["removed_lines"]) == failed
+        lost, written = sum(len(lines[k]) for k in failed), sum(map(len, filter(str.split, lines)))
+        assert row["kept"] == (not row["base_failed"] and lost <= 0.4 * written)
+    assert 50 < sum(row["kept"] for row in rows) < 250
+
+
 def test_a_document_that_loses_too_much_is_rejected(spark):
     menu = prose(2, 30).replace(" ", " | ")
     rows = in_order(clean_lines(documents(spark, [f"{prose(1, n)}\n{menu}" for n in (20, 200)])))
