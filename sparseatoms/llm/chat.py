@@ -21,13 +21,15 @@ from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparseatoms.llm.batches import Rows, map_rows
 from sparseatoms.llm.columns import or_empty
-from sparseatoms.plans.joins import lookup_join
+from sparseatoms.plans.joins import even_join, lookup_join, with_group_totals
+from sparseatoms.plans.limits import shuffle_partitions
 from sparseatoms.plans.lineage import pin_counted
+from sparseatoms.plans.ordering import with_offsets
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
@@ -38,8 +40,7 @@ ESCAPED_OPENING = re.compile(r"<\\(\\*+)\|")
 # What an event counts for besides its text when long conversations are divided.
 EVENT_BYTES = 64
 
-# A part's number has its stretch above this many bits, which count within the stretch.
-PIECE_BITS = 32
+MESSAGE_KEYS = ("conv_id", "turn", "message_id")
 
 TRANSCRIPTS = (
     "conv_id bigint, part bigint, is_whole boolean, text string,"
@@ -70,9 +71,9 @@ def format_chats(
     """Fold each conversation's events into its final messages, and render those as `text`.
 
     `loss_spans` are the ranges of code points that hold the texts of `loss_role`. A conversation
-    is one row with `is_whole`, unless its log exceeds `part_bytes`. Then stretches of its messages
-    go to different tasks, and it is the concatenation of its rows in the order of `part`. Where it
-    is cut may differ between runs; the concatenation does not.
+    is one row with `is_whole`, unless its log exceeds `part_bytes`. Then `part` k has the messages
+    whose events begin in the k-th stretch of that many bytes. Parts go to different tasks, depend
+    on nothing but the log, and in order make up the conversation.
 
     Events may be stored in any order, and one that repeats a message's `seq` counts once: the
     first by kind, role and text. Null ids, turns and sequence numbers are values that sort last.
@@ -80,13 +81,12 @@ def format_chats(
     opening is missing starts empty. A conversation without remaining messages gives no row. Other
     columns are ignored.
     """
-    numbers = ["conv_id", "turn", "message_id", "seq", "generation"]
     events = events.select(
-        *(F.col(name).cast("bigint") for name in numbers),
+        *(F.col(name).cast("bigint") for name in (*MESSAGE_KEYS, "seq", "generation")),
         *(or_empty(name).alias(name) for name in ("kind", "role", "text")),
     )
-    task = partial(_render_conversations, loss_role=loss_role, part_chars=part_bytes)
-    return map_rows(_in_stretches(events, part_bytes), task, TRANSCRIPTS)
+    task = partial(_render_conversations, loss_role=loss_role)
+    return map_rows(_in_parts(events, part_bytes), task, TRANSCRIPTS)
 
 
 def fold_events(events: Iterable[dict]) -> Message | None:
@@ -130,40 +130,40 @@ def transcript_digests(transcripts: DataFrame) -> DataFrame:
     return map_rows(ordered, _digest_divided, DIGESTS)
 
 
-def _in_stretches(events: DataFrame, part_bytes: int) -> DataFrame:
-    """The events in order within each task. Those of long conversations have a `stretch`.
-
-    Stretches are range partitions, so they are about equally long however turns are numbered.
-    """
-    # Inside a struct, a null id joins like any other.
-    keyed = events.withColumn("key", F.struct("conv_id"))
-    sizes = keyed.groupBy("key").agg(F.sum(F.octet_length("text") + EVENT_BYTES).alias("n_bytes"))
-    long = pin_counted(sizes.where(F.col("n_bytes") > part_bytes).select("key"))
-    message = [F.asc_nulls_last(name) for name in ("conv_id", "turn", "message_id")]
-    order = [*message, *map(F.asc_nulls_last, ("seq", "kind", "role", "text", "generation"))]
-
-    def in_order(partitioned: DataFrame, stretch: Column) -> DataFrame:
-        ordered = partitioned.sortWithinPartitions(*order)
-        return ordered.select(*events.columns, stretch.cast("bigint").alias("stretch"))
-
-    if long.n_rows == 0:
-        return in_order(events.repartition("conv_id"), F.lit(None))
-    whole = lookup_join(keyed, long, ["key"], "left_anti").drop("key").repartition("conv_id")
-    divided = lookup_join(keyed, long, ["key"], "left_semi").drop("key")
-    divided = divided.repartitionByRange(*message)
-    return in_order(whole, F.lit(None)).union(in_order(divided, F.spark_partition_id()))
-
-
-def _render_conversations(events: Rows, loss_role: str, part_chars: int) -> Rows:
-    for (conv_id, stretch), group in groupby(events, itemgetter("conv_id", "stretch")):
-        folded = (fold_events(own) for _, own in groupby(group, itemgetter("turn", "message_id")))
-        is_whole = stretch is None
-        pieces = _render(filter(None, folded), loss_role, None if is_whole else part_chars)
-        for part, piece in enumerate(pieces, (stretch or 0) << PIECE_BITS):
-            yield {"conv_id": conv_id, "part": part, "is_whole": is_whole} | piece
-
-
-def _render(messages: Iterable[Message], loss_role: str, cut_after: int | None) -> Rows:
+def _in_parts(events: DataFrame, part_bytes: int) -> DataFrame:
+    """The events in order within each task. Those of long conversations have a `part`."""
+    # Inside a struct, a null joins like any other value.
+    place = (field for name in MESSAGE_KEYS for field in (F.isnull(name), name))
+    keyed = events.withColumns({"conversation": F.struct("conv_id"), "message": F.struct(*place)})
+    size = F.sum(F.octet_length("text") + EVENT_BYTES).alias("n_bytes")
+    sizes = keyed.groupBy("conversation").agg(size)
+    long = pin_counted(sizes.where(F.col("n_bytes") > part_bytes).select("conversation"))
+    parted = events.withColumn("part", F.lit(None).cast("bigint"))
+    if long.n_rows:
+        divided = lookup_join(keyed, long, ["conversation"], "left_semi")
+        messages = divided.groupBy("conversation", "message").agg(size)
+        placed = with_offsets(messages, ["message"], offset="n_bytes").frame
+        parts = with_group_totals(placed, ["conversation"], start="min(offset)").selectExpr(
+            "message", f"(offset - start) div {part_bytes:d} AS part"
+        )
+        whole = lookup_join(keyed, long, ["conversation"], "left_anti")
+        parted = even_join(divided, parts, ["message"]).unionByName(whole, allowMissingColumns=True)
+    order = [*MESSAGE_KEYS, "seq", "kind", "role", "text", "generation"]
+    n_partitions = shuffle_partitions(events.sparkSession)
+    in_turn = F.expr(f"int(pmod(hash(conv_id) + coalesce(part, 0), {n_partitions}))")
+    spread = parted.select(*events.columns, "part").repartitionById(n_partitions, in_turn)
+    return spread.sortWithinPartitions(*map(F.asc_nulls_last, order))
+
+
+def _render_conversations(events: Rows, loss_role: str) -> Rows:
+    for (conv_id, part), group in groupby(events, itemgetter("conv_id", "part")):
+        folded = (fold_events(own) for _, own in groupby(group, itemgetter(*MESSAGE_KEYS)))
+        rendered = _render(filter(None, folded), loss_role)
+        if rendered["text"]:
+            yield {"conv_id": conv_id, "part": part or 0, "is_whole": part is None} | rendered
+
+
+def _render(messages: Iterable[Message], loss_role: str) -> dict:
     turns, spans, length = [], [], 0
     for role, text in messages:
         opening, body = f"{TURN_START}{quote(role)}\n", escape(text)
@@ -171,11 +171,7 @@ def _render(messages: Iterable[Message], loss_role: str, cut_after: int | None)
             spans.append((length + len(opening), length + len(opening) + len(body)))
         turns.append(opening + body + TURN_END)
         length += len(turns[-1])
-        if cut_after and length >= cut_after:
-            yield {"text": "".join(turns), "loss_spans": spans}
-            turns, spans, length = [], [], 0
-    if turns:
-        yield {"text": "".join(turns), "loss_spans": spans}
+    return {"text": "".join(turns), "loss_spans": spans}
 
 
 def _digest_whole(transcripts: Rows) -> Rows:
