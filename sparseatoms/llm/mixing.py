@@ -104,8 +104,9 @@ def mix_sources(
 def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     """One row per piece of a mix by `word_sizes`: its document, with `text` cut to the piece.
 
-    White space goes with the word before it, so a document's pieces add up to its text. Of rows
-    that repeat a `doc_id` the largest is used. Columns that the pieces have too are replaced.
+    White space goes with the word before it, so a document's pieces add up to its text, however
+    many blocks a long one spans. Texts without words give no piece. Of rows that repeat a `doc_id`
+    the largest is used. Columns that the pieces have too are replaced.
     """
     fields = [name for name in mix.pieces.columns if name != "doc_id"]
     gathered = mix.pieces.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("pieces"))

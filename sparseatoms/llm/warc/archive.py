@@ -94,7 +94,7 @@ def write_archive(
 
     A null page is an empty payload, and a null URL is archived as `about:blank`. A row without an
     id is always a response. Repeated rows give repeated records, and other columns are ignored.
-    No rows give an archive in which nothing is found.
+    A page of any length is one whole record. No rows give an archive in which nothing is found.
     """
     archive = Archive(pages.sparkSession, path)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -1,4 +1,7 @@
 import random
+from bisect import bisect_right
+from collections import Counter
+from itertools import accumulate, batched, count
 
 import pytest
 
@@ -6,6 +9,7 @@ from sparseatoms.llm.mixing import mix_sources, mixed_texts, repeating_weights,
 from sparseatoms.plans.arrow import report_table
 from tests.llm.support import in_order, with_clashes
 from tests.support.compare import assert_same_rows
+from tests.support.losses import losing_executors
 from tests.support.plans import MANY_PARTITIONS, NO_BROADCASTS
 
 SIZES = "doc_id bigint, source string, size bigint"
@@ -46,6 +50,28 @@ def test_sources_give_their_capped_targets(sizes, mix):
     assert epochs.max().max() == 3 and all(epochs.max() - epochs.min() <= 1)
 
 
+def test_the_mix_equals_dealing_blocks_slot_by_slot_even_if_executors_are_lost(spark, sizes):
+    uses = sizes.selectExpr("*", "explode(sequence(0, 2)) AS epoch")
+    shuffled = uses.selectExpr("epoch", "xxhash64(0, epoch, doc_id)", "doc_id", "source", "size")
+    streams = {source: [] for source in ("big", "mid", "tiny", None)}
+    for epoch, _, doc_id, source, size in sorted(shuffled.collect()):
+        streams[source] += [(doc_id, epoch, token) for token in range(size)]
+    rest = sum(map(len, streams.values())) / 3 - len(streams["tiny"])
+    targets = {"big": rest / 4, "mid": rest / 2, "tiny": len(streams["tiny"]), None: rest / 4}
+    blocks = [list(batched(streams[s][: int(targets[s] + 0.5)], BLOCK)) for s in streams]
+
+    ends, slots, pieces = list(accumulate(map(len, blocks))), count(), []
+    while any(blocks):
+        slot = next(slots)
+        if waiting := blocks[bisect_right(ends, slot * (5**0.5 - 1) / 2 % 1 * ends[-1])]:
+            block = waiting.pop(0)
+            owners = [token[:2] for token in block]
+            for owner, n_tokens in Counter(owners).items():
+                pieces.append((slot, owners.index(owner), *block[owners.index(owner)], n_tokens))
+    with losing_executors(spark):
+        assert_same_rows(mix_of(sizes).pieces, pieces)
+
+
 def test_blocks_are_equal_and_every_stretch_has_the_right_shares(sizes, mix):
     pieces = mix.pieces.toPandas().merge(sizes.fillna("null").toPandas())
     pieces = pieces.sort_values(["slot", "position"])
