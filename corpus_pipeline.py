@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 tables. All but the last return the columns of the documents.
+
+Every stage reads texts of any length whole, drops any other columns whatever their names, and gives
+no rows for no rows. A null `lang`, `source` or `n_chars` is no reason to remove a document.
 """
 
 from __future__ import annotations
@@ -23,7 +26,10 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass, without their failed lines. Null and empty texts go."""
+    """The documents that pass, without their failed lines and with `n_chars` counted anew.
+
+    Null and empty texts go. Each row is judged alone, so repeated rows stay or go together.
+    """
     kept = clean_lines(docs.select(DOCUMENT_COLUMNS)).where("kept")
     cleaned = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("bigint")}
     return kept.withColumns(cleaned).select(DOCUMENT_COLUMNS)
@@ -32,8 +38,9 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are mostly in one of the languages which their labels teach.
 
-    Texts without a letter go. A document needs no label itself, and `lang` is left as it is. If
-    no document has a label, there is nothing to judge by and every text with a letter stays.
+    Texts without a letter go, as do those in a script that no label teaches. Each row is judged
+    alone: it needs no label or id itself, and `lang` is left as it is. If no document has a label,
+    there is nothing to judge by and every text with a letter stays.
     """
     docs = docs.select(DOCUMENT_COLUMNS)
     model = fit_language_model(docs.where(~is_held_out()))
@@ -41,18 +48,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of exact and near copies, the smallest id. Texts without words all stay."""
+    """Of each group of exact and near copies, the smallest id, with all rows that repeat it.
+
+    Texts without words and rows without an id all stay.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that share no passage with the benchmark. Null and empty texts stay."""
+    """The documents that share no passage with the benchmark. Null and empty texts stay.
+
+    Rows that repeat an id go together, and one without an id is judged by its own text.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     return remove_contaminated(docs.select(DOCUMENT_COLUMNS), benchmark)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The mix, as pieces to read by `slot` and `position`. Texts without words give none."""
+    """The mix, as pieces to read by `slot` and `position`. A long text spans many slots.
+
+    Texts without words and rows without an id give no piece, and a repeated id counts once.
+    """
     sizes = word_sizes(docs)
     mix = mix_sources(sizes, repeating_weights(sizes, SOURCE_WEIGHTS))
     pieces = mixed_texts(docs.select(DOCUMENT_COLUMNS), mix)

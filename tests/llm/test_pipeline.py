@@ -1,8 +1,11 @@
+import textwrap
+
 import pytest
 
 import corpus_pipeline
 from sparseatoms.plans.arrow import report_table
 from tests.llm.support import SYLLABLES, in_order, prose, with_clashes
+from tests.support.losses import losing_executors
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LEAK = prose("leak", 20)
@@ -14,15 +17,17 @@ CLEAN = [
 ]
 SPECIAL = {
     50: f"Home | News | Contact\n{prose('cleaned', 80)}",
+    51: textwrap.fill(prose("wrapped", 80), 72),
     100: None,
     101: "buy now " * 50,
     110: " ".join(map(str, range(40))) + ".",
+    111: "Αυτό το κείμενο είναι γραμμένο σε μια γλώσσα που καμία ετικέτα δεν διδάσκει εδώ.",
     120: CLEAN[0][1],
     121: f"{CLEAN[1][1]} Two more.",
     130: f"{prose('before', 40)}\n{LEAK}",
 }
 ROWS = CLEAN + [(doc_id, text, None, None, None) for doc_id, text in SPECIAL.items()]
-DROPPED = [{100, 101}, {110}, {120, 121}, {130}]
+DROPPED = [{100, 101}, {110, 111}, {120, 121}, {130}]
 
 
 @pytest.fixture
@@ -50,6 +55,19 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tables_dir):
     assert shares.to_dict() == pytest.approx({"web": 5 / 7, "none": 2 / 7}, abs=0.001)
 
 
+def test_a_whole_run_reads_long_texts_to_their_end_even_if_executors_are_lost(spark, tables_dir):
+    long, leaking = prose("long", 60_000), f"{prose('leaking', 60_000)} {LEAK}"
+    extra = {52: long, 122: f"{long} And more.", 131: leaking, None: prose("no id", 80)}
+    rows = [*ROWS, CLEAN[5], *((doc_id, text, None, "web", 0) for doc_id, text in extra.items())]
+    one_source = report_table(spark, rows, DOCUMENTS).fillna({"source": "web"})
+    with_clashes(one_source, "kept", "slot").write.parquet(f"{tables_dir}/documents.parquet")
+    with losing_executors(spark):
+        pieces = corpus_pipeline.run(spark, tables_dir).toPandas()
+    texts = pieces.sort_values(["slot", "position"]).groupby("doc_id")["text"].agg("".join)
+    expected = {doc_id: text for doc_id, text, *_ in rows if doc_id in range(100)}
+    assert texts.to_dict() == expected | {50: prose("cleaned", 80)}
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tables_dir):
     report_table(spark, [], DOCUMENTS).write.parquet(f"{tables_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, tables_dir).isEmpty()
