@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -15,9 +15,6 @@ MARKUP = re.compile(
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]++|[A-Z]++")
 
-# Names like "has-sidebar" or "tag-ads" do not say what their element is.
-QUALIFIER = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]\S*")
-
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
@@ -52,13 +49,13 @@ IMPLIED_ENDS = {
 
 NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop", "aria-label"])
 
-# As in browsers, elements that are nested more deeply become siblings. Their text stays.
-MAX_DEPTH = 256
-
 
 @dataclass(eq=False)
 class Element:
-    """`names` are the words of its classes, id and role."""
+    """`names` are the words of its id, after "#", and of its classes and role, after ".".
+
+    `block` is the element itself or the nearest one around it that is a block.
+    """
 
     tag: str
     names: tuple[str, ...] = ()
@@ -66,12 +63,15 @@ class Element:
     depth: int = 0
     in_link: bool = False
     is_hidden: bool = False
+    is_open: bool = True
 
-    def nearest_block(self) -> Element:
-        element = self
-        while element.parent and element.tag not in BLOCK_TAGS:
-            element = element.parent
-        return element
+    def __post_init__(self) -> None:
+        is_inline = self.parent is not None and self.tag not in BLOCK_TAGS
+        self._outer_block = self.parent.block if is_inline else None
+
+    @property
+    def block(self) -> Element:
+        return self._outer_block or self
 
 
 @dataclass
@@ -110,14 +110,19 @@ class _Page:
     def __init__(self) -> None:
         self.blocks: list[Block] = []
         self._current = Element("page")
-        self._open: Counter[str] = Counter()
+        self._open: dict[str, list[Element]] = defaultdict(list)
         self._leaves: list[tuple[str, Element]] = []
+        self._around: Element | None = None
 
     def add_text(self, text: str) -> None:
         if text and not self._current.is_hidden:
             if "&" in text:
                 text = unescape(OVERLONG_REFERENCE.sub(r"&#\1", text))
             self._leaves.append((text, self._current))
+            if text and not text.isspace():
+                self._around = self._around or self._current
+                while not self._around.is_open:
+                    self._around = self._around.parent
 
     def open(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -125,62 +130,47 @@ class _Page:
         elif tag in BLOCK_TAGS:
             self.end_block()
             ended = IMPLIED_ENDS.get(tag, ())
-            while (block := self._current.nearest_block()).tag == "p" or block.tag in ended:
+            while (block := self._current.block).tag == "p" or block.tag in ended:
                 self._leave(block)
         if tag in EMPTY_TAGS or (tag != "a" and attributes.endswith("/")):
             return
-        if self._current.depth == MAX_DEPTH:
-            self._leave(self._current)
         parent = self._current
         names, is_hidden = _read_attributes(attributes) if attributes else ((), False)
         is_hidden = is_hidden or parent.is_hidden or tag in UNSEEN_TAGS
         in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
         self._current = Element(tag, names, parent, parent.depth + 1, in_link, is_hidden)
-        self._open[tag] += 1
+        self._open[tag].append(self._current)
 
     def close(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        if not self._open[tag]:
-            return
-        element = self._current
-        while element.tag != tag:
-            if element.tag in BLOCK_TAGS and tag not in BLOCK_TAGS and tag not in UNSEEN_TAGS:
-                return
-            element = element.parent
-        self._leave(element)
+        if self._open[tag]:
+            element = self._open[tag][-1]
+            if tag in BLOCK_TAGS or tag in UNSEEN_TAGS or element.block is self._current.block:
+                self._leave(element)
 
     def end_block(self) -> None:
-        if not self._leaves:
-            return
-        leaves, self._leaves = self._leaves, []
-        around, n_chars, n_linked = None, 0, 0
-        for text, element in leaves:
-            if text and not text.isspace():
-                around = _common_ancestor(around or element, element)
-                n_chars += len(text)
-                n_linked += len(text) * element.in_link
+        leaves, around, self._leaves, self._around = self._leaves, self._around, [], None
         if around:
+            n_chars = sum([len(text) for text, _ in leaves if not text.isspace()])
+            n_linked = sum([len(text) for text, at in leaves if at.in_link and not text.isspace()])
             text = " ".join("".join([text for text, _ in leaves]).split())
             self.blocks.append(Block(text, around, n_linked / n_chars))
 
     def _leave(self, element: Element) -> None:
         while self._current is not element.parent:
-            self._open[self._current.tag] -= 1
+            self._open[self._current.tag].pop().is_open = False
             self._current = self._current.parent
 
 
 def _read_attributes(attributes: str) -> tuple[tuple[str, ...], bool]:
     """The words that name an element, and whether it is hidden."""
     values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
-    naming = " ".join([value for name, value in values.items() if name in NAMING_ATTRIBUTES])
+    names = [
+        ("#" if name == "id" else ".") + word.lower()
+        for name, value in values.items()
+        if name in NAMING_ATTRIBUTES
+        for word in NAME_PART.findall(value)
+    ]
     is_hidden = "hidden" in values or HIDING_STYLE.search(values.get("style", "")) is not None
-    return tuple(map(str.lower, NAME_PART.findall(QUALIFIER.sub("", naming)))), is_hidden
-
-
-def _common_ancestor(first: Element, second: Element) -> Element:
-    while first is not second:
-        if first.depth < second.depth:
-            first, second = second, first
-        first = first.parent
-    return first
+    return tuple(names), is_hidden

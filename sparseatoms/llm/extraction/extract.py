@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparseatoms.llm.batches import apply_to_texts
-from sparseatoms.llm.extraction.labeller import BLOCK_BREAK, BlockLabeller, Page
+from sparseatoms.llm.extraction.labeller import BLOCK_BREAK, BlockLabeller
 from sparseatoms.llm.extraction.layouts import composed_pages
+from sparseatoms.llm.extraction.page import Page
 
 
 @cache
 def standard_labeller(n_pages: int = 4_000, seed: int = 0) -> BlockLabeller:
-    """A labeller fitted on `n_pages` composed pages. That takes ten seconds, once per process."""
+    """A labeller fitted on `n_pages` composed pages. That takes seconds, once per process."""
     return BlockLabeller.fit(composed_pages(n_pages, seed), seed=seed)
 
 
@@ -27,8 +28,8 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     joined in page order by an empty line. Scripts, styles and hidden elements are never text.
 
     A null page counts as empty, and a page without an article gives the empty text. Broken markup
-    is read as far as it goes, and pages of any length are read whole. Every row gives one row,
-    repeated or not, and columns with the names of the results are replaced.
+    is read as far as it goes, and pages of any length and depth are read whole. Every row gives
+    one row, repeated or not, and columns with the names of the results are replaced.
     """
     extract = partial(main_texts, labeller)
     text = apply_to_texts(pages.sparkSession, "html", lambda: extract, "string")

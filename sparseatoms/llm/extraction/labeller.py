@@ -1,30 +1,30 @@
-"""The block labeller: what it reads of each block, the network, and its training."""
+"""The block labeller: its network, and the training of that."""
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
-from math import log1p
-from zlib import crc32
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from sparseatoms.llm.extraction.blocks import Block, Element, leaf_blocks
 from sparseatoms.llm.extraction.lstm import Recurrence
-from sparseatoms.llm.sequences import Adam, Bags
-from sparseatoms.llm.words import Words, is_alphabetic, unroll
+from sparseatoms.llm.extraction.page import N_MEASURES, Page
+from sparseatoms.llm.sequences import Adam, Bags, Spans
+from sparseatoms.llm.words import Words, is_alphabetic, run_starts
 
-PATH_BITS, PATH_WIDTH = 15, 12
+PATH_WIDTH = 12
 WORD_BITS, WORD_WIDTH = 16, 4
-N_MEASURES = 11
 STATE_WIDTH = 16
 
+# A step of a path gets a vector if the examples have it on this many pages. Others have no effect.
+MIN_STEP_PAGES = 3
+
+# A path has dozens of steps, so each of them learns more slowly than the network.
 PAGES_PER_STEP = 32
-LEARNING_RATE = 0.02
+LEARNING_RATE, PATH_RATE = 0.02, 0.008
 
 # Word vectors shrink by this factor at every step, so only words that keep mattering stay.
 WORD_DECAY = 0.99
@@ -32,21 +32,11 @@ WORD_DECAY = 0.99
 BLOCK_BREAK = "\n\n"
 
 
-class Page:
-    """The blocks of a page, with the hashed steps of each one's tag path and a few measures."""
-
-    def __init__(self, html: str):
-        blocks = leaf_blocks(html)
-        self.texts = [block.text for block in blocks]
-        known: dict[Element | None, frozenset[int]] = {None: frozenset()}
-        self.paths = [_path(block.element, known) for block in blocks]
-        self.measures = _measures(blocks, self.paths)
-
-
 @dataclass(frozen=True)
 class BlockLabeller:
     """Vectors for tag paths and words, a bidirectional LSTM over them, and a linear read-out."""
 
+    known_steps: np.ndarray
     path_vectors: np.ndarray
     word_vectors: np.ndarray
     from_input: np.ndarray
@@ -55,7 +45,7 @@ class BlockLabeller:
 
     @classmethod
     def fit(
-        cls, examples: Iterable[tuple[str, str]], n_steps: int = 480, seed: int = 0
+        cls, examples: Iterable[tuple[str, str]], n_steps: int = 800, seed: int = 0
     ) -> BlockLabeller:
         """Learn from a sample of pairs of a page and its main text, which is held in memory."""
         pages, labels = [], []
@@ -68,13 +58,15 @@ class BlockLabeller:
             raise ValueError("no example has any text")
 
         random = np.random.default_rng(seed)
-        model = cls._untrained(random)
+        on_pages = np.concatenate([np.unique(page.steps[0]) for page in pages])
+        steps, n_pages = np.unique(on_pages, return_counts=True)
+        model = cls._untrained(steps[n_pages >= min(MIN_STEP_PAGES, len(pages))], random)
         optimizers = {name: Adam(weights) for name, weights in vars(model).items()}
-        for step in range(n_steps):
-            chosen = random.integers(len(pages), size=PAGES_PER_STEP)
+        for step, chosen in enumerate(islice(_batches(pages, random), n_steps)):
             wanted = np.concatenate([labels[at] for at in chosen])
             for name, gradient in model.gradients([pages[at] for at in chosen], wanted).items():
-                optimizers[name].step(LEARNING_RATE * min(1, 2 - 2 * step / n_steps), *gradient)
+                rate = PATH_RATE if name == "path_vectors" else LEARNING_RATE
+                optimizers[name].step(rate * min(1, 2 - 2 * step / n_steps), *gradient)
             model.word_vectors[:] *= WORD_DECAY
         return model
 
@@ -97,24 +89,27 @@ class BlockLabeller:
         }
 
     @classmethod
-    def _untrained(cls, random: np.random.Generator) -> BlockLabeller:
+    def _untrained(cls, known_steps: np.ndarray, random: np.random.Generator) -> BlockLabeller:
         def noise(*shape: int) -> np.ndarray:
             return random.normal(0, 0.2, shape).astype(np.float32)
 
-        # The vectors start at zero, so names and words that training never saw have no effect.
+        # The vectors start at zero, so words that training never saw have no effect.
         return cls(
-            np.zeros((1 << PATH_BITS, PATH_WIDTH), np.float32, order="F"),
+            known_steps,
+            np.zeros((len(known_steps), PATH_WIDTH), np.float32, order="F"),
             np.zeros((1 << WORD_BITS, WORD_WIDTH), np.float32, order="F"),
             noise(2, PATH_WIDTH + WORD_WIDTH + N_MEASURES, 4 * STATE_WIDTH),
             noise(2, STATE_WIDTH, 4 * STATE_WIDTH),
             noise(2 * STATE_WIDTH),
         )
 
-    def _run(self, pages: Sequence[Page]) -> tuple[Recurrence, Bags, Bags]:
-        steps = [path for page in pages for path in page.paths]
-        block = unroll(np.fromiter(map(len, steps), np.int64))[0]
-        buckets = np.fromiter(chain.from_iterable(steps), np.int64)
-        paths = Bags(len(steps), block, buckets, np.ones(len(block), np.float32))
+    def _run(self, pages: Sequence[Page]) -> tuple[Recurrence, Spans, Bags]:
+        lengths = np.array([len(page.texts) for page in pages])
+        hashes, *runs = np.hstack([page.steps for page in pages])
+        runs = runs + np.repeat(run_starts(lengths), [page.steps.shape[1] for page in pages])
+        rows = np.searchsorted(self.known_steps, hashes) % len(self.known_steps)
+        is_known = self.known_steps[rows] == hashes
+        paths = Spans(lengths.sum(), rows[is_known], *runs[:, is_known])
 
         texts = pa.array([text for page in pages for text in page.texts], pa.string())
         found = Words.of(pc.ascii_lower(texts), is_alphabetic)
@@ -123,51 +118,15 @@ class BlockLabeller:
         block, buckets = np.divmod(placed[np.diff(placed, prepend=-1) > 0], 1 << WORD_BITS)
         words = Bags(len(texts), block, buckets, (4 / (found.counts + 8))[block])
 
-        measures = np.array([row for page in pages for row in page.measures], np.float32)
         vectors = [paths.times(self.path_vectors), words.times(self.word_vectors)]
-        inputs = np.hstack([*vectors, measures.reshape(-1, N_MEASURES)])
-        lengths = np.array([len(page.texts) for page in pages])
+        inputs = np.hstack([*vectors, np.vstack([page.measures for page in pages])])
         return Recurrence(self.from_input, self.from_state, inputs, lengths), paths, words
 
 
-def _bucket(step: str) -> int:
-    return crc32(step.encode()) % (1 << PATH_BITS)
-
-
-def _path(element: Element | None, known: dict[Element | None, frozenset[int]]) -> frozenset[int]:
-    """The hashed tags and names of an element and of all elements around it."""
-    if element not in known:
-        own = map(_bucket, (f"<{element.tag}", *element.names))
-        known[element] = _path(element.parent, known).union(own)
-    return known[element]
-
-
-def _measures(blocks: list[Block], paths: list[frozenset[int]]) -> list[tuple[float, ...]]:
-    """Each block's length, links and ending, and how it stands in its page."""
-    parents, headed, prose = [], set(), Counter()
-    for block in blocks:
-        own = block.element.nearest_block()
-        parents.append(own.parent or own)
-        prose[parents[-1]] += len(block.text) * (1 - block.link_share)
-        if own.tag == "h1":
-            headed.add(parents[-1])
-    most = max(prose.values(), default=0) + 1
-    landmarks = {_bucket("<article"), _bucket("<main")}
-    is_outside = [landmarks.isdisjoint(path) for path in paths]
-    has_landmark = not all(is_outside)
-    return [
-        (
-            1.0,
-            min(log1p(len(block.text)), 7) / 2 - 2,
-            block.link_share,
-            block.text[-1] in ".!?…。\"”",
-            prose[parent] / most,
-            min(log1p(prose[parent]), 8) / 4 - 1,
-            parent in headed,
-            parent.parent in headed,
-            has_landmark and is_outside[at],
-            at > 0 and parents[at - 1] is parent,
-            at + 1 < len(blocks) and parents[at + 1] is parent,
-        )
-        for at, (block, parent) in enumerate(zip(blocks, parents, strict=True))
-    ]
+def _batches(pages: Sequence[Page], random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Random pages of a similar length, since the longest decides how long a step takes."""
+    lengths = np.array([len(page.texts) for page in pages])
+    while True:
+        drawn = random.integers(len(pages), size=4 * PAGES_PER_STEP)
+        by_length = drawn[np.argsort(lengths[drawn], kind="stable")]
+        yield from random.permutation(by_length.reshape(-1, PAGES_PER_STEP))

@@ -3,6 +3,7 @@
 Crawls come without labels, and a composed page has them by construction. Each page marks its parts
 in its own way: by semantic tags, by telling names, by meaningless names, or as cells of a table.
 Parts are left out, reordered and filled with nonsense, so that no single cue can be relied on.
+As on real sites, wrappers and the article's own sections often bear the name of some other part.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ PARTS = {
     "main": ("main", "main content primary main-content site-content page-content content-area"),
     "article": ("article", "article post entry story hentry news-item blog-post content text main"),
     "body": ("div section", "entry-content article-body post-content story-body text prose body"),
+    "title": ("header hgroup", "entry-header post-header article-header page-header title hero"),
     "header": ("header", "header masthead site-header top topbar branding banner logo head hdr"),
     "menu": ("nav", "nav menu navbar navigation topnav breadcrumb breadcrumbs pagination links"),
     "footer": ("footer", "footer site-footer bottom colophon copyright legal contentinfo foot ftr"),
@@ -27,15 +29,38 @@ PARTS = {
     "notice": ("dialog", "cookie cookies consent gdpr notice alert popup modal paywall disclaimer"),
     "advert": ("aside", "ad ad ads advert advertisement ad-slot sponsor sponsored promo banner-ad"),
     "form": ("form", "newsletter subscribe signup search login contact-form subscription cta"),
-    "comments": ("section", "comments comment-list discussion responses replies thread feedback"),
+    "comments": (
+        "section section ol ul",
+        "comments comment-list discussion responses replies thread feedback",
+    ),
     "comment": ("article li div", "comment comment-body comment-content reply user-comment"),
 }
 
+# What sites in other languages call some of the parts.
+FOREIGN_NAMES = {
+    "article": "artikel beitrag inhalt contenu articulo contenido articolo",
+    "header": "kopf kopfzeile entete cabecera testata",
+    "footer": "fuss fusszeile pied pie rodape",
+    "sidebar": "seitenleiste randspalte lateral colonne",
+    "advert": "werbung anzeige publicite pub publicidad anuncio pubblicita reclame",
+    "comments": "kommentare leserkommentare commentaires comentarios commenti reacties komentarze",
+    "comment": "kommentar commentaire comentario commento reactie",
+}
+
+# Wrappers are named for the layout or the state of other parts, as in "has-sidebar".
+MODIFIERS = "has-{} with-{} no-{} tag-{} category-{} {}-left {}-right {}-open {}-enabled {}-fixed"
+
+# What the sections of articles are called, and the classes of their paragraphs and boxes.
+TOPICS = "introduction background methods results discussion conclusion summary history usage"
+PROSE_NAMES = "lead intro standfirst paragraph section chapter text block note highlight title"
+
 # Parts that have no tag of their own, and so are named on most pages that have semantic tags too.
 NAMED_PARTS = frozenset("advert comment comments meta notice related share".split())
 
 # Parts that show by their content, and that any page may leave unmarked.
-EVIDENT_PARTS = frozenset("article body main menu share wrapper".split())
+EVIDENT_PARTS = frozenset("article body main menu share title wrapper".split())
+
+OTHER_PARTS = "header menu footer sidebar related share meta notice advert form comments".split()
 
 # What the parts typically say.
 PHRASES = {
@@ -87,9 +112,12 @@ class _Composer:
         self.main_blocks: list[str] = []
         self._chance, self._prose = chance, prose
         [self._style] = chance.choices(["semantic", "named", "opaque", "table"], [8, 7, 4, 1])
-        self._fullness = chance.choice([0.3, 0.7, 1.0])
+        self._fullness = chance.choice([0.1, 0.3, 0.7, 1.0])
+        self._nesting, self._misleading = chance.choice([0, 0, 0.4]), chance.choice([0, 0.6])
 
     def page(self) -> str:
+        if self._maybe(0.04):
+            return self._note()
         article = self._article() if self._maybe(0.96) else ""
         before = self._some(0.4, self._advert) + self._some(0.2, self._menu, self._notice)
         after = self._some(0.45, self._related, self._comments, self._advert, self._form)
@@ -98,63 +126,88 @@ class _Composer:
             column = self._part("main", column)
         middle = self._some(0.25, self._sidebar) + column + self._some(0.5, self._sidebar)
         top = self._some(0.8, self._header, self._menu) + self._some(0.3, self._notice, self._form)
+        if self._maybe(0.3):
+            middle = self._part("wrapper", middle)
         if self._style == "semantic" and "<article" in article[:9]:
             middle = self._some(0.2, self._stray) + middle + self._some(0.3, self._stray)
         page = top + middle + self._some(1.5, self._footer) + self._some(0.2, self._notice)
-        if self._maybe(0.03):
-            return f"<form>{page}</form>"
+        if self._maybe(0.06):
+            name = self._chance.choice(["", "form1", "mainForm", f"{_nonsense(self._chance)}Form"])
+            return f'<form id="{name}">{page}</form>'
         return self._part("wrapper", page) if self._maybe(0.4) else page
 
+    def _note(self) -> str:
+        """A page with hardly anything on it."""
+        text = self._times(1, 2, lambda: self._main("p", self._line(12)))
+        text = self._part("article", text) if self._maybe(0.8) else text
+        return self._some(0.5, self._menu) + text + self._some(0.5, self._footer)
+
     def _article(self) -> str:
         heading = self._chance.choice(["h1", "h1", "h1", "h2"])
-        head = self._main(heading, self._line(12)) if self._maybe(0.85) else ""
+        head = self._main(heading, self._line(12), self._maybe(0.15)) if self._maybe(0.85) else ""
+        head += self._some(0.1, lambda: self._main("p", self._line(25)))
         if self._style in ("semantic", "named"):
             head += self._some(0.3, self._meta)
-        if self._style == "semantic" and self._maybe(0.2):
-            head = f"<header>{head}</header>"
+        if self._style != "table" and self._maybe(0.3):
+            head = self._part("title", head)
         paragraph = "div" if self._maybe(0.12) else "p"
         boxed = self._chance.choice(["{}"] * 12 + ["<div>{}</div>", "<section>{}</section>"])
         body = boxed.format(self._main(paragraph, self._paragraph()))
-        for _ in range(min(int(self._chance.lognormvariate(1.2, 1.2)), 40)):
+        sectioned = self._chance.choice([0.05, 0.05, 0.5])
+        for _ in range(min(int(self._chance.lognormvariate(1.2, 1.2)), 30)):
             body += self._some(0.04, self._advert, self._related) + self._some(0.01, self._form)
-            body += boxed.format(self._passage(paragraph))
+            passage = self._section if self._maybe(sectioned) else self._passage
+            body += boxed.format(passage(paragraph))
         if self._maybe(0.3):
             body = self._part("body", body)
         tail = self._some(0.2, self._share, self._related) + self._some(0.12, self._comments)
         whole = head + body + tail + self._some(0.08, self._form, self._footer)
         return self._part("article", whole) if self._maybe(0.92) else whole
 
+    def _section(self, paragraph: str) -> str:
+        """Prose under a heading. Its id tells its topic, which may sound like a part of a site."""
+        topic = self._pick(TOPICS)
+        if self._maybe(0.6):
+            topic = "-".join(self._chance.sample([self._any_name(), self._words(1, 1)], 2))
+        title = topic.replace("-", " ").capitalize() if self._maybe(0.5) else self._line(7)
+        heading = self._main(self._pick("h2 h2 h3 h4"), title, self._maybe(0.05))
+        text = self._main(paragraph, self._paragraph())
+        text += self._some(0.4, lambda: self._passage(paragraph))
+        named, tag = f' id="{topic}"' * self._maybe(0.7), self._pick("section section div")
+        if self._maybe(0.4):
+            return heading.replace(">", f"{named}>", 1) + text
+        return f"<{tag}{named}>{heading}{text}</{tag}>"
+
     def _passage(self, paragraph: str) -> str:
         kind = self._chance.random()
-        if kind < 0.1:
-            section = self._main(self._chance.choice(["h2", "h3", "h4"]), self._line(7))
-            section += self._main(paragraph, self._paragraph())
-            return f"<section>{section}</section>" if self._maybe(0.3) else section
-        if kind < 0.16:
+        if kind < 0.07:
             outer, inner = self._chance.choice([("ul", "li"), ("ol", "li"), ("dl", "dd")])
             items = self._times(2, 5, lambda: self._main(inner, self._line(14)))
             return f"<{outer}>{items}</{outer}>"
-        if kind < 0.19:
+        if kind < 0.1:
             cells = self._times(0, 2, lambda: self._main("th", self._words(1, 2)))
             cells += self._times(2, 6, lambda: self._main("td", self._words(1, 4)))
             return f"<table><tr>{cells}</tr></table>"
-        if kind < 0.23:
+        if kind < 0.14:
             return f"<blockquote>{self._main('p', self._paragraph())}</blockquote>"
-        if kind < 0.25:
+        if kind < 0.17:
             return f"<figure>{self._main('figcaption', self._line(12))}</figure>"
-        return self._main("pre" if kind < 0.27 else paragraph, self._paragraph())
+        return self._main("pre" if kind < 0.2 else paragraph, self._paragraph())
 
-    def _main(self, tag: str, text: str) -> str:
+    def _main(self, tag: str, text: str, is_link: bool = False) -> str:
         self.main_blocks.append(text)
         words = text.split()
-        if len(words) > 5 and self._maybe(0.2):
+        if is_link:
+            text = f"<a href=/>{text}</a>"
+        elif len(words) > 5 and self._maybe(0.2):
             at = self._chance.randrange(len(words) - 3)
             words[at : at + 3] = ["<a href=/>", *words[at : at + 3], "</a>"]
             text = " ".join(words)
         if self._maybe(0.15):
             inline = self._chance.choice(["b", "i", "em", "strong", "span", "font", "code"])
             text = f"<{inline}>{text}</{inline}>"
-        return f"<{tag}>{text}</{tag}>"
+        named = f' class="{self._pick(PROSE_NAMES)}"' if self._maybe(0.1) else ""
+        return f"<{tag}{named}>{text}</{tag}>"
 
     def _stray(self) -> str:
         """Prose that has nothing against it but that it lies outside a marked article."""
@@ -217,22 +270,39 @@ class _Composer:
             text = signature * is_signed + text
             return self._part("comment", text) if self._maybe(0.7) else text
 
-        return self._part("comments", self._heading("comments") + self._times(1, 5, comment))
+        listed = self._chance.choice(["{}", "{}", "{}", "<ol>{}</ol>"])
+        thread = listed.format(self._times(1, 4, comment))
+        return self._part("comments", self._heading("comments") + thread)
 
     def _part(self, part: str, content: str) -> str:
-        tags, names = (self._chance.choice(choices.split()) for choices in PARTS[part])
         if self._style == "table":
             return f"<table><tr><td>{content}</td></tr></table>"
+        while self._maybe(self._nesting):
+            inner = self._name("wrapper") if self._maybe(0.5) else ""
+            content = f'<div class="{inner}">{content}</div>'
+        tag, name = self._pick("div div div section"), self._name(part)
         if self._style == "opaque" or (part in EVIDENT_PARTS and self._maybe(0.15)):
-            return f'<div class="{_nonsense(self._chance)[:1]}">{content}</div>'
-        has_tag = self._style == "semantic" and self._maybe(0.3 if part in NAMED_PARTS else 0.9)
-        if has_tag and self._maybe(0.6) and part not in ("comments", "comment"):
-            return f"<{tags}>{content}</{tags}>"
+            tag, name = "div", _nonsense(self._chance)[:1]
+        elif self._style == "semantic" and self._maybe(0.3 if part in NAMED_PARTS else 0.9):
+            tag = self._pick(PARTS[part][0])
+            name = name if part in ("comments", "comment") or self._maybe(0.4) else ""
+        if part in ("wrapper", "main", "article") and self._maybe(self._misleading):
+            name += " " + self._pick(MODIFIERS).format(self._any_name())
+        attribute = "id" if self._maybe(0.2) and " " not in name else "class"
+        return f'<{tag} {attribute}="{name}">{content}</{tag}>'
+
+    def _name(self, part: str) -> str:
+        is_foreign = part in FOREIGN_NAMES and self._maybe(0.2)
+        name = self._pick(FOREIGN_NAMES[part] if is_foreign else PARTS[part][1])
         if self._maybe(0.2):
-            generic = f"{PARTS['wrapper'][1]} content text body item post article main section area"
-            names += "-" + self._chance.choice(generic.split())
-        tag = tags if has_tag else self._chance.choice(["div", "div", "div", "section"])
-        return f'<{tag} class="{names}">{content}</{tag}>'
+            generic = "content text body item post article main section area list"
+            name += "-" + self._pick(f"{PARTS['wrapper'][1]} {generic}")
+        return name.replace("-", "") if self._maybe(0.15) else name
+
+    def _any_name(self) -> str:
+        """A word from the names of the parts that are not the article, most often the usual one."""
+        names = PARTS[self._chance.choice(OTHER_PARTS)][1].replace("-", " ")
+        return names.split()[0] if self._maybe(0.3) else self._pick(names)
 
     def _heading(self, part: str) -> str:
         text = self._phrase(part) if self._maybe(0.7) else self._words(1, 4)
@@ -263,7 +333,7 @@ class _Composer:
         return self._block(text, tags) if tags else text
 
     def _block(self, content: str, tags: str) -> str:
-        tag = self._chance.choice(tags.split())
+        tag = self._pick(tags)
         return f"<{tag}>{content}</{tag}>"
 
     def _phrase(self, part: str) -> str:
@@ -289,5 +359,8 @@ class _Composer:
     def _times(self, fewest: int, most: int, part: Callable[[], str]) -> str:
         return "".join(part() for _ in range(self._chance.randint(fewest, most)))
 
+    def _pick(self, choices: str) -> str:
+        return self._chance.choice(choices.split())
+
     def _maybe(self, probability: float) -> bool:
         return self._chance.random() < probability

@@ -59,6 +59,30 @@ class Bags:
         return Bags(len(used), place, self.rows, self.values).times(of_sums), used
 
 
+@dataclass(frozen=True)
+class Spans:
+    """Like `Bags`, but entry i gives the feature `buckets[i]` to the rows `firsts[i]:ends[i]`."""
+
+    n_rows: int
+    buckets: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+
+    def times(self, table: np.ndarray) -> np.ndarray:
+        n_edges = self.n_rows + 1
+        changes = [
+            np.bincount(self.firsts, column, n_edges) - np.bincount(self.ends, column, n_edges)
+            for column in table.T[:, self.buckets]
+        ]
+        return np.cumsum(changes, axis=1).T[:-1].astype(table.dtype)
+
+    def gradient(self, of_sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        used, place = np.unique(self.buckets, return_inverse=True)
+        running = np.pad(np.cumsum(of_sums.T, axis=1, dtype=float), [(0, 0), (1, 0)])
+        sums = [np.bincount(place, each[self.ends] - each[self.firsts]) for each in running]
+        return np.stack(sums, axis=1).astype(of_sums.dtype), used
+
+
 class Adam:
     """Updates one array in place, or only the rows of it that a batch has used."""
 

@@ -5,14 +5,17 @@ import pytest
 from sparseatoms.llm.extraction import extract_main_text, standard_labeller
 from sparseatoms.llm.extraction.blocks import leaf_blocks
 from sparseatoms.llm.extraction.extract import main_texts
-from sparseatoms.llm.extraction.labeller import Page
 from sparseatoms.llm.extraction.layouts import composed_pages
 from sparseatoms.llm.extraction.lstm import Recurrence
+from sparseatoms.llm.extraction.page import Page
 from sparseatoms.plans.arrow import report_table
+from tests.llm.sites import HELD_OUT_SITES, labelled
 from tests.llm.support import in_order, prose, with_clashes
 
 BLOCKS = ["A title", prose(1, 60), prose(2, 45), "A heading", prose(3, 4), prose(4, 80)]
 STORY = "<h1>{}</h1><p>{}</p><p>{}</p>{{ad}}<h2>{}</h2><p>{}</p><p>{}</p>".format(*BLOCKS)
+PLAIN = STORY.format(ad="")
+TITLE, TEXT = PLAIN[: PLAIN.index("<p>")], PLAIN[PLAIN.index("<p>") :]
 LINKS = "<ul>" + "".join(f'<li><a href="/">{prose(k, 2)[:-1]}</a></li>' for k in range(5)) + "</ul>"
 ASIDE, REMARK = prose(5, 14), prose(6, 70)
 
@@ -34,8 +37,23 @@ SITES = {
     '<a href="/">Home</a> | <a href="/terms">Terms</a></table>',
     "misleading": f'<div class="page has-sidebar"><nav>{LINKS}</nav><div class="z9 tag-ads">'
     f'{STORY.format(ad="")}</div><div class="sidebar">{REMARK}</div></div>',
-    "bare": STORY.format(ad=""),
+    "bare": PLAIN,
+    "wrapper named sidebar": f'<div class="layout sidebar-right"><article>{PLAIN}</article></div>',
+    "article named comments": f'<article class="post comments-open">{PLAIN}</article>',
+    "title in a header": f'<article><header class="entry-header">{TITLE}</header>{TEXT}</article>',
+    "linked title": f'<article><h1><a href="/a">{BLOCKS[0]}</a></h1>{TEXT}</article>',
 }
+for name in ("discussion", "related-work", "side-effects"):
+    sectioned = PLAIN.replace("<h2>", f'<section id="{name}"><h2>')
+    SITES[f"section {name}"] = f"<article>{sectioned}</section></article>"
+for name in ("commentlist", "kommentare"):
+    remarks = f'<div class="{name}"><div><p>{REMARK}</p></div><div><p>{ASIDE}</p></div></div>'
+    SITES[f"{name} after"] = f"<article>{PLAIN}</article>{remarks}"
+    SITES[f"{name} within"] = f'<div class="post">{PLAIN}{remarks}</div>'
+for name in list(SITES)[5:]:
+    SITES[f"{name}, framed"] = f"<nav>{LINKS}</nav>{SITES[name]}<footer>{ASIDE}</footer>"
+for name in ("semantic", "named", "bare"):
+    SITES[f"{name}, in a form"] = f'<form id="aspnetForm">{SITES[name]}</form>'
 
 
 @pytest.fixture(scope="module")
@@ -53,14 +71,31 @@ def labeller():
         ("<ul><li>a<li>b<ul><li>c</ul></ul></div></b>d<svg><text>e</text></svg>", [*"abcd"]),
         ("<p> </p><p>&nbsp;</p>a<script>never closed", ["a"]),
         ("<div>" * 5_000 + "deep", ["deep"]),
+        ("<b>a " * 50_000 + "<p>" + "</b>b" * 50_000, [" ".join("a" * 50_000), "b" * 50_000]),
         ("&#" + "9" * 5_000 + ";", ["�"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks_of_odd_markup(html, expected):
     assert [block.text for block in leaf_blocks(html)] == expected
 
 
+def test_states_equal_those_of_a_plain_loop():
+    rng, lengths = np.random.default_rng(0), np.array([2, 0, 4, 1])
+    from_input, from_state, inputs = (rng.normal(size=s) for s in [(2, 3, 8), (2, 2, 8), (7, 3)])
+    expected = np.zeros((7, 2, 2))
+    for sequence in np.split(np.arange(7), np.cumsum(lengths)):
+        for direction, order in enumerate([sequence, sequence[::-1]]):
+            hidden = cell = np.zeros(2)
+            for at in order:
+                sums = inputs[at] @ from_input[direction] + hidden @ from_state[direction]
+                enter, forget, show = 1 / (1 + np.exp(-sums[:6].reshape(3, 2)))
+                cell = forget * cell + enter * np.tanh(sums[6:])
+                expected[at, direction] = hidden = show * np.tanh(cell)
+    states = Recurrence(from_input, from_state, inputs, lengths).states
+    assert states == pytest.approx(expected.reshape(7, 4))
+
+
 def test_gradients_equal_finite_differences():
     rng, lengths = np.random.default_rng(0), np.array([2, 0, 4, 1])
     arrays = [rng.normal(size=shape) for shape in [(2, 3, 8), (2, 2, 8), (7, 3)]]
@@ -85,6 +120,18 @@ def test_only_the_article_is_kept(labeller, site):
     assert main_texts(labeller, pa.array([SITES[site]]))[0].as_py().split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("site", ["semantic", "named", "misleading"])
+def test_the_depth_of_a_page_does_not_matter(labeller, site):
+    pages = pa.array(["<div>" * depth + SITES[site] for depth in (10, 260, 5_000)])
+    assert main_texts(labeller, pages).to_pylist() == ["\n\n".join(BLOCKS)] * 3
+
+
+def test_recall_and_precision_on_sites_written_by_hand(labeller):
+    pages, truths = zip(*map(labelled, HELD_OUT_SITES), strict=True)
+    kept, truth = labeller.scores(list(map(Page, pages))) > 0, np.concatenate(truths)
+    assert kept[truth].mean() >= 0.9 and truth[kept].mean() >= 0.8
+
+
 def test_a_label_depends_on_both_sides_and_not_on_other_pages(labeller):
     line, article = "<div>kako mina</div>", STORY.format(ad="")
     pages = [Page(html) for html in (line, line + LINKS, LINKS + line, article)]
