@@ -13,7 +13,6 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sparseatoms.functions.arrays import array_literal
 from sparseatoms.llm.batches import in_slices, map_texts
