@@ -13,6 +13,7 @@ from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.atoms_text import read_tokens
 from sparseatoms.sources.csv_files import write_cells_csv
 from sparseatoms.sources.folders import Folder, require_apart
+from sparseatoms.sources.linked_outputs import LinkedOutputs
 from sparseatoms.sources.text import TextSource
 from sparseatoms.sources.text_matrix import InvalidMatrixError, read_text_matrix
 
@@ -27,12 +28,15 @@ def recover_text_run(
 ) -> int:
     """Write the matrix less its saved atoms as `row,col,value` CSV, and return how many those are.
 
-    An atom counts if both outputs have its line. Nothing is learned again: the saved, rounded
-    numbers are subtracted. A line that is unfinished or does not fit the matrix is refused.
+    An atom counts if both outputs have its line, and one that the run had committed gets its
+    second line now. Nothing is learned again: the saved, rounded numbers are subtracted. Lines that
+    are unfinished or do not fit the matrix are refused, as are outputs of different runs.
     """
     for read in (source, atoms_path, codes_path):
         if isinstance(read, str):
             require_apart(spark, read, residual_path)
+    outputs = LinkedOutputs(spark, [atoms_path, codes_path])
+    outputs.settle()
     matrix = read_text_matrix(spark, source, n_cols=n_cols)
     (atoms, n_atoms), (codes, n_codes), rows = run_together(
         spark,
@@ -40,6 +44,7 @@ def recover_text_run(
         lambda: _saved_vectors(spark, codes_path, matrix.n_cols),
         lambda: key_positions(matrix.rows, "row_id", "idx").frame,
     )
+    outputs.aligned_parts()
     n_finished = min(n_atoms, n_codes)
     residual = explode_cells(matrix.rows)
     if n_finished:

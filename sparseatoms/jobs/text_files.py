@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from sparseatoms.learning.dictionary import Dictionary, stack_factors
-from sparseatoms.learning.fit import Residual, atoms_in_turn, learn_atom
+from sparseatoms.learning.fit import Outcome, Residual, atoms_in_turn, learn_atom
 from sparseatoms.learning.prepare import prepare_rows
 from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import VectorSource, fresh_seed, random_starts
@@ -22,6 +22,7 @@ from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.atoms_text import append_lines
 from sparseatoms.sources.csv_files import read_numbered_csv, write_cells_csv, write_vector_csv
 from sparseatoms.sources.folders import require_apart
+from sparseatoms.sources.linked_outputs import LinkedOutputs
 from sparseatoms.sources.text import TextSource
 from sparseatoms.sources.text_matrix import TextMatrix, read_text_matrix
 
@@ -37,6 +38,9 @@ INGEST_STAGE = -1
 # The `norm` and `codes` that each output format uses unless told otherwise.
 FORMAT_DEFAULTS = {"text": ("centered", "last"), "csv": ("raw", "refit")}
 
+# Is told each atom's number and how its fit has ended, before the atom is saved.
+Watcher = Callable[[int, Outcome], None]
+
 
 class Outputs(NamedTuple):
     atoms: str
@@ -85,21 +89,22 @@ def factorize_files(
     codes: str | None = None,
     work_dir: str | None = None,
     strict: bool = False,
-    stop_after: int | None = None,
+    watch: Watcher = lambda atom, outcome: None,
 ) -> DataFrame:
     """Factorize a text matrix and write its atoms and codes. Returns both factors, unrounded.
 
     The format "text" appends a line to `PREFIX_D.txt` and `PREFIX_z.txt` for each atom as soon as
-    it is finished. The format "csv" replaces `PREFIX_D.txt.ATOM` and `PREFIX_z.txt.ATOM`, saves
-    the matrix and every residual in a new folder under `work_dir`, and writes the milliseconds
-    that each stage took to `PREFIX_z.txt.run_times`. Both end early after the atom `stop_after`.
+    it is finished, both in one commit, and refuses outputs that were not written together. The
+    format "csv" replaces `PREFIX_D.txt.ATOM` and `PREFIX_z.txt.ATOM`, saves the matrix and every
+    residual in a new folder under `work_dir`, and writes the milliseconds that each stage took to
+    `PREFIX_z.txt.run_times`. Whatever interrupts a run, such as an error that `watch` raises, the
+    finished atoms stay.
 
     A declared shape is checked. Invalid lines go to `PREFIX_quarantine` beside the atoms, or
     with `strict` stop the job.
     """
     if output_format not in FORMAT_DEFAULTS:
         raise ValueError(f"output_format must be 'text' or 'csv', not {output_format!r}")
-    n_atoms = n_atoms if stop_after is None else min(n_atoms, stop_after + 1)
     if n_atoms < 1:
         raise ValueError(f"n_atoms must be at least 1, not {n_atoms}")
     usual_norm, usual_codes = FORMAT_DEFAULTS[output_format]
@@ -114,17 +119,19 @@ def factorize_files(
     )
     if isinstance(source, str):
         require_apart(spark, source, *outputs)
+    if output_format == "text":
+        LinkedOutputs(spark, outputs[:2]).aligned_parts()
     seed = fresh_seed() if seed is None else seed
 
     started = time.monotonic()
     matrix = read_text_matrix(spark, source, n_rows, n_cols, strict)
     if output_format == "text":
         starts = random_starts(range(n_atoms), seed, rng, matrix.n_lines)
-        return _append_text(spark, matrix, starts, settings, outputs)
+        return _append_text(spark, matrix, starts, settings, outputs, watch)
 
     one_each = [random_starts([atom], seed, rng, matrix.n_lines) for atom in range(n_atoms)]
     residuals_dir = scratch_folder(spark, "residuals", work_dir)
-    ends = _write_csv_stages(spark, matrix, one_each, settings, outputs, residuals_dir)
+    ends = _write_csv_stages(spark, matrix, one_each, settings, outputs, residuals_dir, watch)
     _write_run_times(spark, [started, *ends], outputs.run_times)
     return stack_factors(*(read_numbered_csv(spark, path, n_atoms) for path in outputs[:2]))
 
@@ -135,6 +142,7 @@ def _append_text(
     starts: VectorSource,
     settings: FitSettings,
     outputs: Outputs,
+    watch: Watcher,
 ) -> DataFrame:
     prepared, _ = run_together(
         spark,
@@ -144,8 +152,10 @@ def _append_text(
     with prepared:
         fits = []
         for fit in atoms_in_turn(prepared, settings, prepared.starts):
+            watch(len(fits), fit.outcome)
             finished = Dictionary(prepared, [fit])
-            append_lines({outputs.atoms: finished.atoms(), outputs.codes: finished.codes()})
+            lines = {outputs.atoms: finished.atoms(), outputs.codes: finished.codes()}
+            append_lines(lines, ends=[matrix.n_lines, matrix.n_cols])
             fits.append(fit)
         return Dictionary(prepared, fits).factors()
 
@@ -157,6 +167,7 @@ def _write_csv_stages(
     settings: FitSettings,
     outputs: Outputs,
     residuals_dir: str,
+    watch: Watcher,
 ) -> Iterator[float]:
     """Save the matrix, then learn each atom from the last saved residual. Yields when each ends."""
     run_together(
@@ -173,6 +184,7 @@ def _write_csv_stages(
             original_ss = original_ss or prepared.sum_squares
             target = Residual((), prepared.sum_squares, original_ss)
             fit = learn_atom(prepared, settings, prepared.starts[0], target)
+            watch(atom, fit.outcome)
             learned = Dictionary(prepared, [fit])
             residual = prepared.residual_rows(learned.pairs)
             run_together(

@@ -2,52 +2,57 @@
 
 An output is a folder of text files, each with whole lines, however long. In the order of their
 names, as in `cat OUTPUT/part-*`, they are the text. Many tasks format a line's numbers, and their
-pieces are then joined into one file, so no task ever holds a line.
+pieces are then joined where they lie, so neither a task nor the Spark driver ever holds a line.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
-from contextlib import AbstractContextManager, ExitStack
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparseatoms.functions.text import six_decimals
 from sparseatoms.plans.joins import with_group_totals
+from sparseatoms.plans.limits import shuffle_partitions
 from sparseatoms.plans.lineage import pin_measured
 from sparseatoms.plans.ordering import with_offsets
 from sparseatoms.plans.parallel import run_together
-from sparseatoms.sources.folders import Folder, ScratchFolder
-
-PART_NAME = re.compile(r"part-(\d+)\.txt")
+from sparseatoms.sources.file_pieces import Joining, join_pieces
+from sparseatoms.sources.folders import Folder
+from sparseatoms.sources.linked_outputs import NEW_PART, LinkedOutputs
 
 # Spark names a file after its task and its number within that task.
 PIECE_NAME = re.compile(r"part-(\d+)-.*-c(\d+)\.txt")
 
+# Fewer numbers than this are not worth a piece of their own.
+NUMBERS_PER_PIECE = 1 << 15
+
 
 def write_atoms_text(vectors: DataFrame, path: str, by: str = "atom") -> None:
     """Append a line for each dense vector, in the order of `by`. They appear all at once."""
     entries, found = pin_measured(
         vectors.select(by, "idx", "value"), n="count(*)", name=f"min({by})", idx="min(idx)"
     )
+    if not found["n"]:
+        Folder(vectors.sparkSession, path).make()
+        return
     opens_line = (F.col("idx") == found["idx"]) & (F.col(by) != found["name"])
-    with _appending(vectors.sparkSession, path) as staged:
-        before = F.when(opens_line, "\n").otherwise("")
-        _write_numbers(entries.orderBy(by, "idx"), staged, before, "\n" if found["n"] else "")
+    token = F.concat(F.when(opens_line, "\n").otherwise(""), F.expr(six_decimals("value")))
+    _append({path: entries.orderBy(by, "idx").select(token)})
+
 
+def append_lines(vectors: Mapping[str, DataFrame], ends: Sequence[int] | None = None) -> None:
+    """Append one dense vector to each of these outputs, in one commit of `LinkedOutputs`.
 
-def append_lines(vectors: Mapping[str, DataFrame]) -> None:
-    """Append one dense vector to each of these outputs. None appears until all are written."""
-    spark = next(iter(vectors.values())).sparkSession
-    with ExitStack() as outputs:
-        writes = []
-        for path, vector in vectors.items():
-            staged = outputs.enter_context(_appending(spark, path))
-            writes.append(partial(_write_numbers, vector.orderBy("idx"), staged, F.lit(""), "\n"))
-        run_together(spark, *writes)
+    If each vector's `idx` is known to run from 0 to below its number in `ends`, it is cut into
+    ranges by that, and so computed once and not also sampled.
+    """
+    ordered = map(_in_order, vectors.values(), ends or [None] * len(vectors))
+    tokens = (vector.selectExpr(six_decimals("value")) for vector in ordered)
+    _append(dict(zip(vectors, tokens, strict=True)))
 
 
 def read_atoms_text(spark: SparkSession, path: str) -> DataFrame:
@@ -79,20 +84,25 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return placed.frame.selectExpr(line_no, "numbers_before", "value")
 
 
-def _appending(spark: SparkSession, path: str) -> AbstractContextManager[str]:
-    folder = Folder(spark, path)
-    taken = (int(part[1]) for part in map(PART_NAME.fullmatch, folder.names()) if part)
-    return folder.publishing(f"part-{max(taken, default=-1) + 1:08d}.txt")
+def _in_order(vector: DataFrame, end: int | None) -> DataFrame:
+    if not end:
+        return vector.orderBy("idx")
+    n_pieces = min(-(-end // NUMBERS_PER_PIECE), shuffle_partitions(vector.sparkSession))
+    piece = F.expr(f"int(idx div {-(-end // n_pieces)})")
+    return vector.repartitionById(n_pieces, piece).sortWithinPartitions("idx")
+
+
+def _append(tokens: Mapping[str, DataFrame]) -> None:
+    spark = next(iter(tokens.values())).sparkSession
+    with LinkedOutputs(spark, list(tokens)).adding() as folders:
+        pairs = zip(tokens.values(), folders, strict=True)
+        writes = (partial(_write_pieces, *pair) for pair in pairs)
+        join_pieces(spark, run_together(spark, *writes))
 
 
-def _write_numbers(ordered: DataFrame, target: str, before: Column, ending: str) -> None:
-    spark = ordered.sparkSession
-    scratch = ScratchFolder(spark, target.rpartition("/")[0])
-    pieces = Folder(spark, scratch.path_of(scratch.create("_pieces")))
-    numbers = ordered.select(F.concat(before, F.expr(six_decimals("value"))))
-    numbers.write.text(pieces.path, compression="none", lineSep=" ")
+def _write_pieces(tokens: DataFrame, pieces: Folder) -> Joining:
+    tokens.write.text(pieces.path, compression="none", lineSep=" ")
     written = filter(None, map(PIECE_NAME.fullmatch, pieces.names()))
     names = [piece[0] for piece in sorted(written, key=lambda piece: [*map(int, piece.groups())])]
-    pieces.write_text("ending", ending)
-    pieces.concatenate([*names, "ending"], target)
-    scratch.remove_created(except_for=set())
+    pieces.write_text("ending", "\n")
+    return Joining(pieces, [*names, "ending"], NEW_PART)

@@ -6,7 +6,7 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -30,6 +30,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def make(self) -> None:
+        self._fs.mkdirs(self._child(""))
+
     def uri(self) -> str:
         """The full name, with scheme and a closing slash."""
         return f"{self._fs.makeQualified(self._child('')).toString()}/"
@@ -39,6 +42,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child("")))
 
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each file, from one listing."""
+        listed = self._fs.listStatus(self._child(""))
+        return {status.getPath().getName(): status.getLen() for status in listed}
+
     def size_of(self, name: str) -> int:
         """Bytes in the file or folder `name`."""
         return self._fs.getContentSummary(self._child(name)).getLength()
@@ -59,30 +67,31 @@ class Folder:
             finally:
                 stream.close()
 
+    def can_concatenate(self) -> bool:
+        return self._fs.hasPathCapability(self._child(""), "fs.capability.paths.concat")
+
     def concatenate(self, names: Sequence[str], target: str) -> None:
-        """Join files, which may be used up, into a new one.
-
-        HDFS only relinks their blocks. Elsewhere their bytes are streamed through a small buffer.
-        """
-        parts = [self._child(name) for name in names if self.size_of(name)]
-        if len(parts) > 1 and self._fs.getUri().getScheme() == "hdfs":
-            following = self._gateway.new_array(self._hadoop_path, len(parts) - 1)
-            following[:] = parts[1:]
-            self._fs.concat(parts[0], following)
-            self._fs.rename(parts[0], self._hadoop_path(target))
-            return
-        with closing(self._fs.create(self._hadoop_path(target), False)) as joined:
-            for part in parts:
-                with closing(self._fs.open(part)) as stream:
-                    stream.transferTo(joined)
+        """Let a store that can do so turn these files, none of them empty, into one new file."""
+        first, *others = names
+        if others:
+            following = self._gateway.new_array(self._hadoop_path, len(others))
+            following[:] = [self._child(name) for name in others]
+            self._fs.concat(self._child(first), following)
+        self.rename(first, target)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Never replaces anything."""
+        if self.has(new_name):
+            raise FileExistsError(f"cannot publish {self.path_of(new_name)}")
+        if not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot rename {self.path_of(name)} to {new_name}")
 
     @contextmanager
     def publishing(self, name: str) -> Iterator[str]:
         """Give a hidden path to write to, which is renamed to `name` if the block succeeds."""
         staged = f"_staging-{uuid.uuid4().hex}"
         yield self.path_of(staged)
-        if self.has(name) or not self._fs.rename(self._child(staged), self._child(name)):
-            raise FileExistsError(f"cannot publish {self.path_of(name)}")
+        self.rename(staged, name)
 
     def _child(self, name: str) -> Any:
         return self._hadoop_path(self.path_of(name))

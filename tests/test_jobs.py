@@ -17,6 +17,7 @@ from sparseatoms.queries import factorizations, reports
 from sparseatoms.queries.matrices_sql import MERGE_CELL_LOADS
 from sparseatoms.queries.text_sql import VALIDATE_REQUESTS
 from sparseatoms.sources.csv_files import read_cells_csv
+from sparseatoms.sources.folders import Folder
 from sparseatoms.sources.tables import SCHEMAS
 from tests.support import expected_fits, frames, model
 from tests.support.compare import assert_same_rows, run_sql
@@ -131,6 +132,36 @@ def test_a_stopped_text_run_keeps_its_atoms_and_can_be_recovered(
         assert "whole line of 8 numbers" in capsys.readouterr().err
 
 
+def test_a_run_that_stops_between_an_atoms_two_lines_leaves_them_paired(
+    spark, run, matrix_file, tmp_path, monkeypatch, capsys
+):
+    rename = Folder.rename
+
+    def stop_before_the_second_code(folder, name, new_name):
+        if folder.path.endswith("s_z.txt") and new_name.startswith("part-00000001"):
+            raise KeyboardInterrupt
+        rename(folder, name, new_name)
+
+    def assert_recovers(folder: str, atoms: list[model.Atom]) -> None:
+        run(f"recover -i @matrix.txt --atoms @{folder}/s_D.txt --codes @{folder}/s_z.txt -o @left")
+        assert capsys.readouterr().out == f"{len(atoms)} finished atoms\n"
+        saved = sum(np.outer(atom.u.round(6), atom.z.round(6)) for atom in atoms)
+        residual = read_cells_csv(spark, str(tmp_path / "left"))
+        assert_same_rows(residual, MATRIX.cell_rows(MATRIX.values - saved))
+
+    for folder in ("stopped", "continued"):
+        with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+            patch.setattr(Folder, "rename", stop_before_the_second_code)
+            run(f"factorize -i @matrix.txt -r 0.375 -m 3 -z 42 -d @{folder} -o @{folder} -x s")
+    assert_recovers("stopped", MATRIX.learn(2, r=3))
+    run("factorize -i @matrix.txt -r 0.375 -m 1 -z 7 -d @continued -o @continued -x s")
+    assert_recovers("continued", MATRIX.learn(2, r=3) + MATRIX.learn(1, r=3, seed=7))
+
+    with pytest.raises(SystemExit):
+        run("recover -i @matrix.txt --atoms @stopped/s_D.txt --codes @continued/s_z.txt -o @left")
+    assert "not written together" in capsys.readouterr().err
+
+
 def test_atom_jobs_with_java_starts_equal_the_csv_factorization(run, matrix_file, tmp_path):
     fit_options = "-j -r 0.375 -z 42 -e 0.2 --norm raw --codes refit"
     run(f"factorize --format csv -i @matrix.txt -m 2 -d @whole -o @whole -x s {fit_options}")
