@@ -6,19 +6,15 @@ which keeps a sparse matrix sparse. Here every atom is really subtracted, and th
 
 from __future__ import annotations
 
-import math
 import time
 from collections.abc import Iterator
-from dataclasses import replace
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparseatoms.learning.by_columns import ColumnLayout
 from sparseatoms.learning.dictionary import Dictionary
-from sparseatoms.learning.fit import Fit, Residual, learn_atom
-from sparseatoms.learning.layout import Centered, Layout
+from sparseatoms.learning.fit import Residual, learn_atom
 from sparseatoms.learning.prepare import prepare_matrix
 from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import HashedStarts
@@ -60,16 +56,10 @@ def _learn_and_subtract(
         original_ss = original_ss or prepared.sum_squares
         for place in range(len(page)):
             with prepared as current:
-                fit = _learn(current, settings, current.starts[place], original_ss)
+                target = Residual((), current.sum_squares, original_ss)
+                fit = learn_atom(current, settings, current.starts[place], target)
                 learned = Dictionary(current, [fit])
                 yield learned
                 if place + 1 < len(page):
                     prepared = current.subtracted(*learned.pairs)
         matrix = learned.residual()
-
-
-def _learn(matrix: Layout, settings: FitSettings, start: Centered, original_ss: float) -> Fit:
-    if isinstance(matrix, ColumnLayout) and matrix.fits_one_task and settings.norm == "centered":
-        start = matrix.before_last_step(start, settings, math.sqrt(original_ss))
-        settings = replace(settings, max_steps=1)
-    return learn_atom(matrix, settings, start, Residual((), matrix.sum_squares, original_ss))

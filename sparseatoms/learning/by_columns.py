@@ -2,8 +2,12 @@
 
 Atoms are short, and are sent to the tasks. A code is as long as the matrix is wide, so its handle
 is only a recipe: the atom that it encodes, and the cutoff of its kept entries. Each task works out
-the entries of its own columns from that. A step takes two passes and shuffles no data: one pass
-finds the cutoff, and one adds up the kept columns.
+the entries of its own columns from that.
+
+A step is one pass that shuffles no column. Each block scores its columns, adds up those that are
+clearly kept, and passes on a narrow `Band` of undecided ones, from which come both the cutoff and
+S·z. If columns are too long to travel with the band, a second pass adds them up. If a band misses
+its cutoff, the scores are selected from as a table.
 """
 
 from __future__ import annotations
@@ -11,17 +15,20 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sparseatoms.learning.dense import (
+    ABSENT_SCHEMA,
     SPLIT_SCHEMA,
     STORED_SCHEMA,
+    CellRecords,
+    absent_records,
     axis_records,
     dot,
-    fit_small,
     less_mean,
     less_product,
     split_cells,
@@ -29,11 +36,11 @@ from sparseatoms.learning.dense import (
     stored_records,
 )
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Layout, Pair
-from sparseatoms.learning.settings import FitSettings
 from sparseatoms.plans.arrow import model_table
+from sparseatoms.plans.bands import Band, band_size
 from sparseatoms.plans.blocks import Arrays, Block, Blocks
-from sparseatoms.plans.limits import TASK_VALUES
-from sparseatoms.plans.selection import KEEP_ALL, KEEP_NONE, Cutoff, select_largest
+from sparseatoms.plans.limits import MODEL_VALUES, SELECTION_VALUES
+from sparseatoms.plans.selection import KEEP_ALL, KEEP_NONE, Cutoff, Wanted, select_largest
 
 # Every pass works out the codes of the earlier atoms again. This many are stored with the blocks.
 CODES_BEFORE_STORING = 8
@@ -49,6 +56,10 @@ class LongCode:
     slot: int | None = None
     norm: float = 0.0
 
+    @property
+    def earlier(self) -> list[LongCode]:
+        return [code for _, code in self.corrections]
+
 
 class CodeReader:
     """The entries of codes on the columns of one block. Each code is worked out once."""
@@ -78,13 +89,37 @@ class CodeReader:
         entries = self.entries(code)
         return np.where(np.isnan(entries), 0.0, entries)
 
+    def sums(self, values: np.ndarray, earlier: Sequence[LongCode], n_rows: int) -> np.ndarray:
+        """For a code z with these values: S·z, and then its dot product with each earlier code."""
+        overlaps = [values @ self.values(other) for other in earlier]
+        return np.concatenate([self._block.weighted_sum(values, n_rows), overlaps])
+
+    def band(self, code: LongCode, share: float, n_rows: int | None) -> Band:
+        """An entry's load is its square, followed by its part of `sums` if `n_rows` is given."""
+        block, scores = self._block, self.scores(code)
+
+        def total_of(places: np.ndarray) -> np.ndarray:
+            values = np.zeros_like(scores)
+            values[places] = scores[places]
+            sums = self.sums(values, code.earlier, n_rows) if n_rows else []
+            return np.append(values @ values, sums)
+
+        def loads_of(places: np.ndarray) -> np.ndarray:
+            columns = [scores[places]]
+            if n_rows:
+                columns.append(block.dense_lines(places, n_rows))
+                columns += (self.values(other)[places] for other in code.earlier)
+            return scores[places, None] * np.column_stack(columns)
+
+        return Band.of(block.ids, scores, share, total_of, loads_of)
+
     def side_by_side(self, codes: Sequence[LongCode]) -> np.ndarray:
         return stack([self.entries(code) for code in codes], len(self._block.ids)).T
 
 
 class ColumnLayout(Layout):
     def __init__(self, blocks: Blocks, row_ids: np.ndarray, starts: np.ndarray, n_given: int):
-        """The extras of the blocks are the `n_given` codes."""
+        """The blocks hold the columns in random order. Their extras are the `n_given` codes."""
         self.spark = blocks.frame.sparkSession
         self.n_rows = n_rows = len(row_ids)
 
@@ -102,43 +137,34 @@ class ColumnLayout(Layout):
         self.empty_code = LongCode(np.zeros(n_rows), cutoff=KEEP_NONE)
         self._blocks, self._row_ids, self._n_slots = blocks, row_ids, n_given
         self._given_starts = starts
+        self._last_sums: dict[tuple[LongCode, ...], np.ndarray] = {}
 
     def encode(self, requests: Sequence[Encoding]) -> list[LongCode]:
-        codes = {}
-        for number, (atom, _, removed, _) in enumerate(requests):
-            self._store_if_many([pair.code for pair in removed])
-            corrections = [(float(dot(pair.atom, atom)), pair.code) for pair in removed]
-            codes[f"score_{number}"] = LongCode(atom, corrections)
-
-        def emit(block: Block) -> Iterator[pa.RecordBatch]:
-            reader = CodeReader(block)
-            scores = {name: reader.scores(code) for name, code in codes.items()}
-            yield pa.record_batch({"idx": block.ids, **scores})
-
-        schema = ", ".join(["idx bigint", *(f"{name} double" for name in codes)])
-        wanted = [request.wanted for request in requests]
-        selections = select_largest(self._blocks.transform(emit, schema), wanted, self.n_cols)
-        for code, selection in zip(codes.values(), selections, strict=True):
-            code.cutoff, code.norm = selection
-        return list(codes.values())
+        wanted = {}
+        for request in requests:
+            self._store_if_many([pair.code for pair in request.removed])
+            corrections = [(float(dot(u, request.atom)), z) for u, z in request.removed]
+            wanted[LongCode(request.atom, corrections)] = request.wanted
+        if missed := self._select_by_bands(wanted):
+            self._select_from_scores(missed)
+        return list(wanted)
 
     def expand(self, requests: Sequence[Expansion]) -> list[Centered]:
-        n_rows = self.n_rows
-        wanted = [(code, [pair.code for pair in removed]) for code, removed in requests]
+        n_rows, sums = self.n_rows, dict(self._last_sums)
+        keys = [(code, *(pair.code for pair in removed)) for code, removed in requests]
+        unknown = [key for key in keys if key not in sums]
 
         def measure(block: Block) -> Arrays:
-            reader, sums = CodeReader(block), []
-            for code, earlier in wanted:
-                values = reader.values(code)
-                overlaps = [values @ reader.values(other) for other in earlier]
-                sums.append(np.concatenate([block.weighted_sum(values, n_rows), overlaps]))
-            return sums
-
-        zero = [np.zeros(n_rows + len(earlier)) for _, earlier in wanted]
+            reader = CodeReader(block)
+            return [reader.sums(reader.values(code), earlier, n_rows) for code, *earlier in unknown]
+
+        if unknown:
+            zero = [np.zeros(n_rows + len(earlier)) for _, *earlier in unknown]
+            sums.update(zip(unknown, self._blocks.aggregate(zero, measure), strict=True))
         images = []
-        for sums, request in zip(self._blocks.aggregate(zero, measure), requests, strict=True):
+        for key, request in zip(keys, requests, strict=True):
             atoms = stack([pair.atom for pair in request.removed], n_rows)
-            images.append(_centered(sums[:n_rows] - dot(atoms.T, sums[n_rows:])))
+            images.append(_centered(sums[key][:n_rows] - dot(atoms.T, sums[key][n_rows:])))
         return images
 
     def gram(self, vectors: Sequence[np.ndarray]) -> np.ndarray:
@@ -158,27 +184,17 @@ class ColumnLayout(Layout):
         return self._blocks.transform(emit, AXIS_SCHEMA)
 
     def stored_cells(self, pairs: Sequence[Pair]) -> DataFrame:
-        atoms, row_ids = stack([pair.atom for pair in pairs], self.n_rows), self._row_ids
-        codes = [pair.code for pair in pairs]
-
-        def emit(block: Block) -> Iterator[pa.RecordBatch]:
-            values = np.nan_to_num(CodeReader(block).side_by_side(codes))
-            return stored_records(block, values.T, atoms, row_ids)
-
-        cells = self._blocks.transform(emit, STORED_SCHEMA)
+        cells = self._by_cell(pairs, stored_records, STORED_SCHEMA)
         return cells.toDF("col_id", "row_id", "value", "codes", "atoms")
 
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
-        atoms, row_ids = stack([pair.atom for pair in pairs], self.n_rows), self._row_ids
-        codes = [pair.code for pair in pairs]
-
-        def emit(block: Block) -> Iterator[pa.RecordBatch]:
-            values = np.nan_to_num(CodeReader(block).side_by_side(codes))
-            return split_cells(block, values.T, atoms, row_ids)
-
-        cells = self._blocks.transform(emit, SPLIT_SCHEMA)
+        cells = self._by_cell(pairs, split_cells, SPLIT_SCHEMA)
         return cells.selectExpr("other_id AS row_id", "line_id AS col_id", "fitted", "residual")
 
+    def absent_cells(self, pairs: Sequence[Pair]) -> DataFrame:
+        cells = self._by_cell(pairs, absent_records, ABSENT_SCHEMA)
+        return cells.selectExpr("other_id AS row_id", "line_id AS col_id", "fitted")
+
     def subtracted(self, pair: Pair) -> ColumnLayout:
         n_given = len(self.given_codes)
 
@@ -192,20 +208,59 @@ class ColumnLayout(Layout):
     def close(self) -> None:
         self._blocks.release()
 
-    @property
-    def fits_one_task(self) -> bool:
-        return 0 < self.n_rows * self.n_cols <= TASK_VALUES.of(self.spark)
+    def _by_cell(self, pairs: Sequence[Pair], records: CellRecords, schema: str) -> DataFrame:
+        atoms, row_ids = stack([pair.atom for pair in pairs], self.n_rows), self._row_ids
+        codes = [pair.code for pair in pairs]
+
+        def emit(block: Block) -> Iterator[pa.RecordBatch]:
+            values = np.nan_to_num(CodeReader(block).side_by_side(codes))
+            return records(block, values.T, atoms, row_ids)
 
-    def before_last_step(self, start: Centered, settings: FitSettings, size: float) -> Centered:
-        """Take all other steps of a fit within one task, which saves two passes for each."""
-        n_rows, r, limit = self.n_rows, settings.kept(self.n_cols), settings.step_limit(self.n_cols)
+        return self._blocks.transform(emit, schema)
 
-        def fit(block: Block) -> Arrays:
-            columns = np.vstack([dense for _, dense in block.dense_slices(n_rows)])
-            matrix = columns[np.argsort(block.ids)].T
-            return [fit_small(matrix, start.vector, r, settings.epsilon, limit, size).last_start]
+    def _select_by_bands(self, wanted: dict[LongCode, Wanted]) -> dict[LongCode, Wanted]:
+        """Give the codes their cutoffs in one pass, and return those for which that has failed."""
+        shares = {code: each.r / self.n_cols for code, each in wanted.items()}
+        n_entries = sum(min(band_size(self.n_cols, each), self.n_cols) for each in shares.values())
+        if n_entries > SELECTION_VALUES.of(self.spark):
+            return wanted
+        n_rows, loads = self.n_rows, [1 + self.n_rows + len(code.earlier) for code in wanted]
+        if n_entries * max(loads) > MODEL_VALUES.of(self.spark):
+            n_rows, loads = None, [1] * len(wanted)
 
-        return _centered(*self._blocks.in_one_task(fit))
+        def measure(block: Block) -> Arrays:
+            reader = CodeReader(block)
+            return list(chain(*(reader.band(*each, n_rows) for each in shares.items())))
+
+        def merge(left: Arrays, right: Arrays) -> Arrays:
+            return list(chain(*map(Band.merged, _bands(left), _bands(right), shares.values())))
+
+        zero = list(chain(*map(Band.empty, loads)))
+        bands = _bands(self._blocks.aggregate(zero, measure, merge, n_entries * (max(loads) + 2)))
+        missed, self._last_sums = {}, {}
+        for (code, each), band in zip(wanted.items(), bands, strict=True):
+            if (selected := band.selected(each)) is None:
+                missed[code] = each
+                continue
+            code.cutoff, total = selected
+            code.norm = math.sqrt(total[0])
+            if n_rows:
+                self._last_sums[code, *code.earlier] = total[1:]
+        return missed
+
+    def _select_from_scores(self, wanted: dict[LongCode, Wanted]) -> None:
+        codes = {f"score_{number}": code for number, code in enumerate(wanted)}
+
+        def emit(block: Block) -> Iterator[pa.RecordBatch]:
+            reader = CodeReader(block)
+            scores = {name: reader.scores(code) for name, code in codes.items()}
+            yield pa.record_batch({"idx": block.ids, **scores})
+
+        schema = ", ".join(["idx bigint", *(f"{name} double" for name in codes)])
+        table = self._blocks.transform(emit, schema)
+        selections = select_largest(table, list(wanted.values()), self.n_cols)
+        for code, selection in zip(wanted, selections, strict=True):
+            code.cutoff, code.norm = selection
 
     def _store_if_many(self, codes: Sequence[LongCode]) -> None:
         pending = [code for code in dict.fromkeys(codes) if code.slot is None]
@@ -223,6 +278,10 @@ class ColumnLayout(Layout):
             self._n_slots += 1
 
 
+def _bands(arrays: Arrays) -> list[Band]:
+    return [Band(*fields) for fields in batched(arrays, len(Band._fields))]
+
+
 def _centered(vector: np.ndarray) -> Centered:
     centered = less_mean(vector)
     return Centered(centered, float(vector.mean()), math.sqrt(dot(centered, centered)))

@@ -25,10 +25,10 @@ from sparseatoms.learning.dense import gram_matrix
 from sparseatoms.learning.layout import Centered, Encoding, Expansion, Layout, Pair
 from sparseatoms.learning.starts import VectorSource, attach, count_vectors
 from sparseatoms.operators.generate import shared_positions
-from sparseatoms.operators.matrix import outer_products
+from sparseatoms.operators.matrix import CELL_KEYS, deflate, outer_products
 from sparseatoms.plans.joins import SaltedFacts, lookup_join
 from sparseatoms.plans.limits import shuffle_partitions
-from sparseatoms.plans.lineage import pin_measured, scratch_folder
+from sparseatoms.plans.lineage import pin_counted, pin_measured, scratch_folder
 from sparseatoms.plans.selection import KEEP_ALL, KEEP_NONE, Cutoff, select_largest
 from sparseatoms.sources.folders import ScratchFolder
 
@@ -262,10 +262,7 @@ class JoinLayout(Layout):
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         rows = self.row_table([pair.atom for pair in pairs])
         columns = self.column_table([pair.code for pair in pairs])
-        atoms, codes = (
-            axis.selectExpr("idx", "posexplode(entries) AS (atom, value)").where("NOT isnan(value)")
-            for axis in (rows, columns)
-        )
+        atoms, codes = _long_form(rows), _long_form(columns)
         every_cell = shared_positions(rows, columns.selectExpr("idx AS col_id"), ["col_id"])
         return (
             self._cells.selectExpr("row_id", "col_id", "value", "0D AS fitted")
@@ -275,9 +272,19 @@ class JoinLayout(Layout):
             .agg(F.expr("sum(fitted) AS fitted"), F.expr("sum(value) - sum(fitted) AS residual"))
         )
 
+    def absent_cells(self, pairs: Sequence[Pair]) -> DataFrame:
+        every_cell = self.cell_table(pairs).drop("residual")
+        return every_cell.join(self._cells, list(CELL_KEYS), "left_anti")
+
     def subtracted(self, pair: Pair) -> JoinLayout:
-        residual = self.cell_table([pair]).selectExpr("row_id", "col_id", "residual AS value")
-        return JoinLayout(residual, *self._sources)
+        """Only the columns that the code keeps change, and only those become dense."""
+        atom = _long_form(self.row_table([pair.atom]))
+        code = _long_form(self.column_table([pair.code])).where("value != 0")
+        kept = pin_counted(code.selectExpr("idx AS col_id"))
+        changed, others = (
+            lookup_join(self._cells, kept, ["col_id"], how) for how in ("left_semi", "left_anti")
+        )
+        return JoinLayout(deflate(changed, atom, code).unionByName(others), *self._sources)
 
     def close(self) -> None:
         self._rows.release()
@@ -308,6 +315,10 @@ class JoinLayout(Layout):
         return self._workspace.save(joined, results, n_finished=len(far.slots))
 
 
+def _long_form(axis: DataFrame) -> DataFrame:
+    return axis.selectExpr("idx", "posexplode(entries) AS (atom, value)").where("NOT isnan(value)")
+
+
 def _cached(frame: DataFrame) -> Table:
     """Partitioned and sorted as a join on `idx` needs it."""
     frame = frame.select("idx", "sum_squares", "finished")

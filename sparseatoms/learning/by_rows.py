@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sparseatoms.learning.dense import (
+    ABSENT_SCHEMA,
     SPLIT_SCHEMA,
     STORED_SCHEMA,
+    CellRecords,
+    absent_records,
     axis_records,
     dot,
     largest,
@@ -53,6 +57,11 @@ class RowSummary(NamedTuple):
     cross: np.ndarray
     triangle: np.ndarray
 
+    @property
+    def means(self) -> np.ndarray:
+        """Those of the starts, and then those of the columns."""
+        return np.append(self.start_means, self.column_sums / max(self.n_rows, 1))
+
 
 class ShortCode(NamedTuple):
     values: np.ndarray
@@ -60,34 +69,36 @@ class ShortCode(NamedTuple):
     norm: float
 
 
-def summarize(blocks: Blocks, n_cols: int, n_starts: int, narrow: bool) -> RowSummary:
+def summary_of(block: Block, n_cols: int, narrow: bool) -> RowSummary:
     """Summarize rows whose extras are the start vectors.
 
-    Each block measures from its own values, so that large offsets and long sums of constants
-    leave no rounding error that could pass for a pattern.
+    A block measures from its own values, so that large offsets and long sums of constants leave
+    no rounding error that could pass for a pattern.
     """
-    size = 1 + n_starts + (n_cols if narrow else 0)
+    starts = np.ascontiguousarray(block.extras.T)
+    means, size = starts.mean(axis=1), 1 + len(starts) + (n_cols if narrow else 0)
+    triangle = np.zeros((size, size))
+    if narrow:
+        for lines, dense in block.dense_slices(n_cols):
+            triangle = _with_rows(triangle, np.hstack([block.extras[lines], dense]))
+    else:
+        triangle = _with_rows(triangle, block.extras)
+    return RowSummary(
+        np.array(len(block.ids)),
+        np.bincount(block.positions, block.values, n_cols),
+        block.position_squares(n_cols),
+        means,
+        stack([block.weighted_sum(start, n_cols) for start in starts - means[:, None]], n_cols),
+        triangle,
+    )
 
-    def measure(block: Block) -> RowSummary:
-        starts = np.ascontiguousarray(block.extras.T)
-        means = starts.mean(axis=1)
-        triangle = np.zeros((size, size))
-        if narrow:
-            for lines, dense in block.dense_slices(n_cols):
-                triangle = _with_rows(triangle, np.hstack([block.extras[lines], dense]))
-        else:
-            triangle = _with_rows(triangle, block.extras)
-        return RowSummary(
-            np.array(len(block.ids)),
-            np.bincount(block.positions, block.values, n_cols),
-            block.position_squares(n_cols),
-            means,
-            stack([block.weighted_sum(start, n_cols) for start in starts - means[:, None]], n_cols),
-            triangle,
-        )
 
+def summarize(blocks: Blocks, n_cols: int, n_starts: int, narrow: bool) -> RowSummary:
+    """The `summary_of` all blocks together, in one pass."""
+    size = 1 + n_starts + (n_cols if narrow else 0)
     shapes = [n_cols, n_cols, n_starts, (n_starts, n_cols), (size, size)]
     zero = RowSummary(np.array(0), *map(np.zeros, shapes))
+    measure = partial(summary_of, n_cols=n_cols, narrow=narrow)
     return RowSummary(*blocks.aggregate(zero, measure, merge_summaries))
 
 
@@ -108,23 +119,17 @@ def merge_summaries(first: Arrays, second: Arrays) -> RowSummary:
     )
 
 
-class RowLayout(Layout):
-    def __init__(
-        self,
-        blocks: Blocks,
-        col_ids: np.ndarray,
-        summary: RowSummary,
-        given_codes: Sequence[np.ndarray] = (),
-    ):
-        self.spark = blocks.frame.sparkSession
-        self.n_rows, self.n_cols = int(summary.n_rows), len(col_ids)
+class RowModel:
+    """The steps of a fit, on nothing but the summary of a narrow matrix. A task can hold one."""
+
+    def __init__(self, summary: RowSummary, given_codes: Sequence[np.ndarray] = ()):
+        self.n_rows, self.n_cols = int(summary.n_rows), len(summary.column_sums)
         self.sum_squares = float(summary.column_squares.sum())
         self.given_codes = [_code(values, np.ones(self.n_cols, bool)) for values in given_codes]
         self.empty_code = _code(np.zeros(self.n_cols), np.zeros(self.n_cols, bool))
-        self._blocks, self._col_ids, self._column_squares = blocks, col_ids, summary.column_squares
 
         self._n_starts = n_starts = len(summary.start_means)
-        self._means = np.append(summary.start_means, summary.column_sums / max(self.n_rows, 1))
+        self._means = summary.means
         # The first column of Q is constant, so the rest of the triangle describes centred columns.
         self._triangle = summary.triangle[1:, 1:]
         centered_starts = self._triangle[:, :n_starts]
@@ -154,6 +159,31 @@ class RowLayout(Layout):
         handles = np.stack(vectors, axis=1)
         return dot(handles[WEIGHTS, :, None], handles[PRODUCTS])
 
+    def recipes(self, vectors: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Weights and offsets: a vector's entry is a row's starts and values · weights - offset."""
+        weights = stack([vector[WEIGHTS] for vector in vectors], len(self._means))
+        return weights, dot(weights, self._means)
+
+    def _products(self, weights: np.ndarray) -> np.ndarray:
+        """AᵀA·a for each row a of `weights`. Forming A·a first keeps small residuals accurate."""
+        return weights @ self._triangle.T @ self._triangle
+
+    def _stacked(self, codes: Sequence[ShortCode]) -> np.ndarray:
+        return stack([code.values for code in codes], self.n_cols)
+
+
+class RowLayout(RowModel, Layout):
+    def __init__(
+        self,
+        blocks: Blocks,
+        col_ids: np.ndarray,
+        summary: RowSummary,
+        given_codes: Sequence[np.ndarray] = (),
+    ):
+        super().__init__(summary, given_codes)
+        self.spark = blocks.frame.sparkSession
+        self._blocks, self._col_ids, self._column_squares = blocks, col_ids, summary.column_squares
+
     def row_table(self, vectors: Sequence[np.ndarray]) -> DataFrame:
         blocks, evaluate = self._scan([vector[WEIGHTS] for vector in vectors])
 
@@ -168,23 +198,16 @@ class RowLayout(Layout):
         return model_table(self.spark, records)
 
     def stored_cells(self, pairs: Sequence[Pair]) -> DataFrame:
-        blocks, evaluate = self._scan([pair.atom[WEIGHTS] for pair in pairs])
-        codes, col_ids = self._stacked([pair.code for pair in pairs]), self._col_ids
-
-        def emit(block: Block) -> Iterator[pa.RecordBatch]:
-            return stored_records(block, evaluate(block), codes, col_ids)
-
-        cells = blocks.transform(emit, STORED_SCHEMA)
+        cells = self._by_cell(pairs, stored_records, STORED_SCHEMA)
         return cells.toDF("row_id", "col_id", "value", "atoms", "codes")
 
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
-        blocks, evaluate = self._scan([pair.atom[WEIGHTS] for pair in pairs])
-        codes, col_ids = self._stacked([pair.code for pair in pairs]), self._col_ids
-
-        def emit(block: Block) -> Iterator[pa.RecordBatch]:
-            return split_cells(block, evaluate(block), codes, col_ids)
+        cells = self._by_cell(pairs, split_cells, SPLIT_SCHEMA)
+        return cells.toDF("row_id", "col_id", "fitted", "residual")
 
-        return blocks.transform(emit, SPLIT_SCHEMA).toDF("row_id", "col_id", "fitted", "residual")
+    def absent_cells(self, pairs: Sequence[Pair]) -> DataFrame:
+        cells = self._by_cell(pairs, absent_records, ABSENT_SCHEMA)
+        return cells.toDF("row_id", "col_id", "fitted")
 
     def residual_rows(self, pairs: Sequence[Pair]) -> DataFrame:
         blocks, evaluate = self._scan([pair.atom[WEIGHTS] for pair in pairs])
@@ -207,9 +230,8 @@ class RowLayout(Layout):
         self._blocks.release()
 
     def _products(self, weights: np.ndarray) -> np.ndarray:
-        """AᵀA·a for each row a of `weights`. Forming A·a first keeps small residuals accurate."""
         if len(self._triangle) == len(self._means):
-            return weights @ self._triangle.T @ self._triangle
+            return super()._products(weights)
         blocks, evaluate = self._scan(list(weights))
         n_cols, n_skipped = self.n_cols, 0 if blocks is self._blocks else self._n_starts
 
@@ -241,8 +263,10 @@ class RowLayout(Layout):
 
         return blocks, evaluate
 
-    def _stacked(self, codes: Sequence[ShortCode]) -> np.ndarray:
-        return stack([code.values for code in codes], self.n_cols)
+    def _by_cell(self, pairs: Sequence[Pair], records: CellRecords, schema: str) -> DataFrame:
+        blocks, evaluate = self._scan([pair.atom[WEIGHTS] for pair in pairs])
+        codes, col_ids = self._stacked([pair.code for pair in pairs]), self._col_ids
+        return blocks.transform(lambda rows: records(rows, evaluate(rows), codes, col_ids), schema)
 
 
 def _code(scores: np.ndarray, kept: np.ndarray) -> ShortCode:

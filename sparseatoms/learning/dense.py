@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,18 +16,19 @@ from sparseatoms.plans.arrow import matrix_to_lists
 from sparseatoms.plans.blocks import DENSE_CELLS, Block, Blocks
 from sparseatoms.plans.selection import Wanted, cutoff_of
 
-SPLIT_SCHEMA = "line_id bigint, other_id bigint, fitted double, residual double"
+ABSENT_SCHEMA = "line_id bigint, other_id bigint, fitted double"
+SPLIT_SCHEMA = f"{ABSENT_SCHEMA}, residual double"
 STORED_SCHEMA = (
     "line_id bigint, other_id bigint, value double, of_line array<double>, of_other array<double>"
 )
 
+# Makes records of a block's cells, given the factors of its lines and those and ids of the others.
+CellRecords = Callable[[Block, np.ndarray, np.ndarray, np.ndarray], Iterator[pa.RecordBatch]]
 
-class SmallFit(NamedTuple):
-    """`last_start` is the vector from which the last step was taken."""
 
+class SmallFit(NamedTuple):
     atom: np.ndarray
     code: np.ndarray
-    last_start: np.ndarray
     steps: int
     delta: float | None
     status: str
@@ -44,7 +45,7 @@ def fit_small(
 ) -> SmallFit:
     """Fit one atom to a matrix that a task holds whole. `size` is its norm before any deflation."""
     wanted, noise = Wanted(r, size / math.sqrt(matrix.shape[1])), ROUNDING * size
-    previous, atom, steps, delta = start, _unit(start), 0, None
+    atom, steps, delta = _unit(start), 0, None
     while atom is not None:
         scores = atom @ matrix
         code = np.where(largest(scores, wanted), scores, 0.0)
@@ -53,9 +54,9 @@ def fit_small(
             steps, delta = steps + 1, _norm(atom - previous)
             if delta <= epsilon or steps == max_steps:
                 status = CONVERGED if delta <= epsilon else MAX_ITER
-                return SmallFit(atom, code, previous, steps, delta, status)
+                return SmallFit(atom, code, steps, delta, status)
     n_rows, n_cols = matrix.shape
-    return SmallFit(np.zeros(n_rows), np.zeros(n_cols), previous, steps, delta, DEGENERATE)
+    return SmallFit(np.zeros(n_rows), np.zeros(n_cols), steps, delta, DEGENERATE)
 
 
 def split_block(
@@ -86,6 +87,18 @@ def split_cells(
         )
 
 
+def absent_records(
+    block: Block, line_factors: np.ndarray, other_factors: np.ndarray, other_ids: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """A record per cell that the block does not store, with its fitted value."""
+    marks = block._replace(values=np.ones_like(block.values))
+    for lines, is_stored in marks.dense_slices(len(other_ids)):
+        line, other = np.nonzero(is_stored == 0)
+        fitted = np.einsum("kc,kc->c", line_factors[:, lines][:, line], other_factors[:, other])
+        ids = {"line_id": block.ids[lines][line], "other_id": other_ids[other]}
+        yield pa.record_batch(ids | {"fitted": fitted})
+
+
 def stored_records(
     block: Block, line_factors: np.ndarray, other_factors: np.ndarray, other_ids: np.ndarray
 ) -> Iterator[pa.RecordBatch]:

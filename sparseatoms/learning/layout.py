@@ -116,6 +116,10 @@ class Layout(ABC):
     def cell_table(self, pairs: Sequence[Pair]) -> DataFrame:
         """For each `row_id` and `col_id`, the `fitted` sum of the pairs and the `residual`."""
 
+    @abstractmethod
+    def absent_cells(self, pairs: Sequence[Pair]) -> DataFrame:
+        """`row_id`, `col_id` and the `fitted` sum of the pairs, wherever S stores no cell."""
+
     def residual_rows(self, pairs: Sequence[Pair]) -> DataFrame:
         """S minus the pairs, as `row_id` and dense `vals`."""
         cells = self.cell_table(pairs).selectExpr("row_id", "col_id AS idx", "residual AS value")
@@ -123,7 +127,7 @@ class Layout(ABC):
 
     @abstractmethod
     def subtracted(self, pair: Pair) -> Layout:
-        """The dense matrix S - u·zᵀ in a layout of its own, with the same attached vectors."""
+        """The matrix S - u·zᵀ in a layout of its own, with the same attached vectors."""
 
     @abstractmethod
     def close(self) -> None: ...

@@ -47,7 +47,7 @@ def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ())
     suggest which axis is the short one; its ids are fetched only if they fit in `MODEL_VALUES`.
     """
     spark = records.sparkSession
-    records = _usable(records)
+    records = usable_records(records)
     cells = sum_by_key(records, CELL_KEYS)
     estimates = (f"hll_sketch_estimate(hll_sketch_agg({key}))" for key in CELL_KEYS)
     n_rows, n_cols = records.selectExpr(*estimates).first()
@@ -62,14 +62,15 @@ def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ())
     if n_rows <= longest:
         rows = _fetch_axis(matrix_index(records, "row_id"), starts, longest)
         if rows is not None:
-            blocks = Blocks.of_sparse(attach(_gather(cells, "col_id", "row_id"), codes), rows.ids)
+            lines = attach(_gather(cells, "col_id", "row_id"), codes)
+            blocks = Blocks.of_sparse(lines.sortWithinPartitions(F.xxhash64("idx")), rows.ids)
             return ColumnLayout(blocks.stored(), rows.ids, rows.vectors, count_vectors(codes))
     return JoinLayout(cells, starts, codes)
 
 
 def prepare_for_joins(records: DataFrame, starts: Sources = (), codes: Sources = ()) -> Layout:
     """`prepare_cells` without looking for a short axis, for a matrix known to have none."""
-    return JoinLayout(sum_by_key(_usable(records), CELL_KEYS), starts, codes)
+    return JoinLayout(sum_by_key(usable_records(records), CELL_KEYS), starts, codes)
 
 
 def prepare_rows(
@@ -112,7 +113,8 @@ def prepare_rows(
     return _row_layout(blocks if narrow else blocks.stored(), starts, columns)
 
 
-def _usable(records: DataFrame) -> DataFrame:
+def usable_records(records: DataFrame) -> DataFrame:
+    """`row_id`, `col_id` and `value` of the records that have both ids and a finite value."""
     ids = (f"bigint({key}) AS {key}" for key in CELL_KEYS)
     return finite_records(records.selectExpr(*ids, "double(value) AS value")).dropna()
 

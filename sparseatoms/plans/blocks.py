@@ -39,6 +39,7 @@ DENSE_CELLS = 1 << 20
 PACKED_SCHEMA = "arrays binary"
 
 Arrays = Sequence[np.ndarray]
+Merge = Callable[[Arrays, Arrays], Arrays]
 
 
 class Block(NamedTuple):
@@ -88,6 +89,15 @@ class Block(NamedTuple):
             dense[owners, self.positions[entries]] = self.values[entries]
             yield lines, dense
 
+    def dense_lines(self, lines: np.ndarray, width: int) -> np.ndarray:
+        """The lines at these places, as a dense matrix."""
+        row_of = np.full(len(self.ids), -1)
+        row_of[lines] = np.arange(len(lines))
+        rows, dense = np.repeat(row_of, self.sizes), np.zeros((len(lines), width))
+        entries = np.flatnonzero(rows >= 0)
+        dense[rows[entries], self.positions[entries]] = self.values[entries]
+        return dense
+
     def _line_sums(self, terms: np.ndarray) -> np.ndarray:
         return np.add.reduceat(terms, np.cumsum(self.sizes) - self.sizes)
 
@@ -142,7 +152,7 @@ class Blocks:
 
         def task(batches: Batches) -> Batches:
             for *matrix, extras in _enlarged(chain.from_iterable(map(change, read(batches)))):
-                yield _pack(matrix).append_column("extras", pa.array([extras.tobytes()]))
+                yield pack_arrays(matrix).append_column("extras", pa.array([extras.tobytes()]))
 
         packed = map_batches(self.frame, task, f"{PACKED_SCHEMA}, extras binary")
         placed = packed.selectExpr("*", "spark_partition_id() AS part")
@@ -175,47 +185,58 @@ class Blocks:
         self,
         zero: Arrays,
         measure: Callable[[Block], Arrays],
-        merge: Callable[[Arrays, Arrays], Arrays] = add_arrays,
+        merge: Merge = add_arrays,
+        n_values: int | None = None,
     ) -> Arrays:
-        """Merge what `measure` finds in each block, first within tasks and then in a tree."""
-        read = self._reader()
-
-        def merged(partials: Iterator[Arrays]) -> Batches:
-            first = next(partials, None)
-            if first is not None:
-                yield _pack(reduce(merge, partials, first))
-
-        def leaf(batches: Batches) -> Batches:
-            return merged(map(measure, read(batches)))
-
-        def node(batches: Batches) -> Batches:
-            return merged(arrays for batch in batches for arrays in _unpack(batch))
-
-        partials, n_partials = map_batches(self.frame, leaf, PACKED_SCHEMA), self.n_partitions
-        if n_partials is None:
-            partials, n_partials, _ = pin_counted(partials)
-        n_values = max(sum(np.size(array) for array in zero), 1)
-        fan_in = np.clip(MAX_MERGED_VALUES // n_values, 2, MAX_FAN_IN)
-        n_fetched = np.clip(MAX_FETCHED_VALUES // n_values, 1, MAX_FAN_IN)
-        while n_partials > n_fetched:
-            n_partials = math.ceil(n_partials / fan_in)
-            partials = map_batches(partials.repartition(n_partials), node, PACKED_SCHEMA)
-        return reduce(merge, _unpack(partials.toArrow()), zero)
-
-    def in_one_task(self, measure: Callable[[Block], Arrays]) -> Arrays:
-        """What `measure` finds in all lines together. There must be some, and only few."""
+        """`merge_partials` for what `measure` finds in each block."""
         read = self._reader()
 
-        def task(batches: Batches) -> Batches:
-            yield _pack(measure(_joined(read(batches))))
+        def partials(batches: Batches) -> Iterator[Arrays]:
+            return map(measure, read(batches))
 
-        return next(_unpack(map_batches(self.frame.coalesce(1), task, PACKED_SCHEMA).toArrow()))
+        return merge_partials(self.frame, self.n_partitions, partials, zero, merge, n_values)
 
     def _reader(self) -> Callable[[Batches], Iterator[Block]]:
         decode = self.decode
         return lambda batches: (block for batch in batches if len(batch) for block in decode(batch))
 
 
+def merge_partials(
+    frame: DataFrame,
+    n_partitions: int | None,
+    partials_of: Callable[[Batches], Iterator[Arrays]],
+    zero: Arrays,
+    merge: Merge = add_arrays,
+    n_values: int | None = None,
+) -> Arrays:
+    """Merge the partial results of a table's rows, first within tasks and then in a tree.
+
+    `n_values` is the most numbers that a result can have, if that is more than `zero` has.
+    """
+
+    def merged(partials: Iterator[Arrays]) -> Batches:
+        first = next(partials, None)
+        if first is not None:
+            yield pack_arrays(reduce(merge, partials, first))
+
+    def leaf(batches: Batches) -> Batches:
+        return merged(partials_of(batches))
+
+    def node(batches: Batches) -> Batches:
+        return merged(arrays for batch in batches for arrays in unpack_arrays(batch))
+
+    partials, n_partials = map_batches(frame, leaf, PACKED_SCHEMA), n_partitions
+    if n_partials is None:
+        partials, n_partials, _ = pin_counted(partials)
+    n_values = n_values or max(sum(np.size(array) for array in zero), 1)
+    fan_in = np.clip(MAX_MERGED_VALUES // n_values, 2, MAX_FAN_IN)
+    n_fetched = np.clip(MAX_FETCHED_VALUES // n_values, 1, MAX_FAN_IN)
+    while n_partials > n_fetched:
+        n_partials = math.ceil(n_partials / fan_in)
+        partials = map_batches(partials.repartition(n_partials), node, PACKED_SCHEMA)
+    return reduce(merge, unpack_arrays(partials.toArrow()), zero)
+
+
 def _enlarged(blocks: Iterable[Block]) -> Iterator[Block]:
     """Successive blocks, joined until they have `STORED_VALUES`."""
     remaining = iter(blocks)
@@ -233,7 +254,7 @@ def _joined(blocks: Iterable[Block]) -> Block:
 
 
 def _decode_stored(batch: pa.RecordBatch) -> Iterator[Block]:
-    for (ids, *entries), extras in zip(_unpack(batch), batch["extras"], strict=True):
+    for (ids, *entries), extras in zip(unpack_arrays(batch), batch["extras"], strict=True):
         yield Block(ids, *entries, _per_line(np.frombuffer(extras.as_py()), len(ids)))
 
 
@@ -241,14 +262,14 @@ def _per_line(numbers: np.ndarray, n_lines: int) -> np.ndarray:
     return numbers.reshape(n_lines, len(numbers) // n_lines)
 
 
-def _pack(arrays: Arrays) -> pa.RecordBatch:
+def pack_arrays(arrays: Arrays) -> pa.RecordBatch:
     buffer = io.BytesIO()
     for array in arrays:
         np.save(buffer, array, allow_pickle=False)
     return pa.record_batch({"arrays": pa.array([buffer.getvalue()], pa.binary())})
 
 
-def _unpack(packed: pa.RecordBatch | pa.Table) -> Iterator[Arrays]:
+def unpack_arrays(packed: pa.RecordBatch | pa.Table) -> Iterator[Arrays]:
     for record in packed["arrays"]:
         content = record.as_py()
         buffer, arrays = io.BytesIO(content), []
