@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import combinations, islice
 
 import numpy as np
@@ -14,12 +15,14 @@ from sparseatoms.functions.arrays import array_literal, double_array
 from sparseatoms.learning.dense import gram_matrix
 from sparseatoms.learning.dictionary import Dictionary
 from sparseatoms.learning.layout import Centered, Code, Expansion, Layout
-from sparseatoms.learning.prepare import prepare_matrix
+from sparseatoms.learning.prepare import prepare_matrix, usable_records
 from sparseatoms.learning.settings import ROUNDING
-from sparseatoms.learning.starts import GivenVectors, vector_pages
+from sparseatoms.learning.starts import GivenVectors, attach, vector_pages
+from sparseatoms.operators.matrix import CELL_KEYS, explode_cells, matrix_index
 from sparseatoms.operators.vectors import sum_by_key
 from sparseatoms.plans.arrow import report_table
 from sparseatoms.plans.joins import lookup_join
+from sparseatoms.plans.lineage import pin_counted
 from sparseatoms.sources.tables import gather_pages
 
 # A code uses a column if its entry there is larger than this.
@@ -83,17 +86,25 @@ def audit_factors(matrix: DataFrame, atoms: DataFrame, codes: DataFrame, by: str
 
     Gives each atom's mean and norm, its code's `n_nonzero` entries, and the `residual_ss` left
     over all cells once it and those before it are subtracted. A missing atom or code is zero.
-    That is ‖S‖² - 2·Σ u·Sz + ΣΣ (u·u')(z·z'), whose last sum is taken two pages at a time.
+    That is ‖S‖² - 2·Σ u·Sz + ΣΣ (u·u')(z·z'), whose last sum is taken two pages at a time. It
+    needs only the ids of the matrix, which is therefore prepared just once for each page.
     """
     either = atoms.select(by, "value").union(codes.select(by, "value"))
 
-    def prepared_with(names: Sequence[int]) -> Layout:
-        starts, given = ([GivenVectors(side, by, names)] for side in (atoms, codes))
-        return prepare_matrix(matrix, starts, given)
+    @cache
+    def axes() -> list[DataFrame]:
+        cells = usable_records(explode_cells(matrix) if "vals" in matrix.columns else matrix)
+        return [pin_counted(matrix_index(cells, axis)).frame for axis in CELL_KEYS]
+
+    def overlaps_of(names: Sequence[int]) -> np.ndarray:
+        sides = zip(axes(), (atoms, codes), strict=True)
+        tables = (attach(ids, [GivenVectors(side, by, names)]) for ids, side in sides)
+        return math.prod(gram_matrix(table, len(names), "extras") for table in tables)
 
     def audit(names: Sequence[int], n_earlier_pages: int, left_ss: float | None) -> list[tuple]:
         size = len(names)
-        with prepared_with(names) as prepared:
+        starts, given = ([GivenVectors(side, by, names)] for side in (atoms, codes))
+        with prepare_matrix(matrix, starts, given) as prepared:
             images = prepared.expand([Expansion(code) for code in prepared.given_codes])
             products = _raw_products(prepared, prepared.starts + images)
             overlaps = products[:size, :size] * _code_products(prepared)
@@ -101,9 +112,7 @@ def audit_factors(matrix: DataFrame, atoms: DataFrame, codes: DataFrame, by: str
         gains = products.diagonal(size)
         changes = overlaps.diagonal() + 2 * (np.tril(overlaps, -1).sum(axis=1) - gains)
         for earlier in islice(vector_pages(either, by), n_earlier_pages):
-            with prepared_with([*names, *earlier.names]) as both:
-                overlaps = _raw_products(both, both.starts) * _code_products(both)
-            changes += 2 * overlaps[:size, size:].sum(axis=1)
+            changes += 2 * overlaps_of([*names, *earlier.names])[:size, size:].sum(axis=1)
         left = (prepared.sum_squares if left_ss is None else left_ss) + changes.cumsum()
         return [
             (name, start.mean, math.sqrt(products[k, k]), n_nonzero[k], max(left[k], 0.0))

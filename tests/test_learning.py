@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from sparseatoms import FitSettings, GivenVectors, learn_dictionary
-from sparseatoms.learning import by_columns, by_joins, prepare
+from sparseatoms.learning import by_columns, by_joins, diagnostics, prepare
 from sparseatoms.learning.components import leading_components
 from sparseatoms.learning.fit import begin_fit, rank1_step, refit_codes
 from sparseatoms.learning.layout import Encoding, Expansion, Pair
@@ -209,6 +209,36 @@ def test_a_step_by_joins_shuffles_as_much_after_ten_atoms_as_after_one(
             assert exchanges[-2:] == [2, 2]
 
 
+def test_a_subtraction_by_joins_fills_only_the_kept_columns(spark, configure):
+    configure(LAYOUTS["joins"])
+    dense = np.diag(np.arange(1.0, 13))
+    cells = frames.cells(spark, dense).where("value != 0")
+    learned = learn_dictionary(cells, 1, FitSettings(r=2, max_steps=1), seed=42)
+    with learned.matrix.subtracted(*learned.pairs) as left:
+        stored = left.stored_cells([Pair(left.starts[0].vector, left.empty_code)])
+        found = frames.as_matrix(stored, "row_id", "col_id")
+    assert np.count_nonzero(~np.isnan(found)) == 2 * 12 + 10
+    [expected] = brute_force(dense, 1, r=2, max_steps=1)
+    assert np.nan_to_num(found) == pytest.approx(expected.residual)
+
+
+def test_an_audit_prepares_the_matrix_once_per_page(spark, configure, monkeypatch):
+    configure({limits.PAGE_VECTORS: 1})
+    rng, prepared = np.random.default_rng(0), []
+    dense, atoms, codes = (rng.normal(size=shape) for shape in [(5, 4), (3, 6), (3, 5)])
+
+    def counted(*arguments):
+        prepared.append(prepare.prepare_matrix(*arguments))
+        return prepared[-1]
+
+    monkeypatch.setattr(diagnostics, "prepare_matrix", counted)
+    tables = frames.rows(spark, dense), frames.vectors(spark, atoms), frames.vectors(spark, codes)
+    found = sorted(diagnostics.audit_factors(*tables, "atom").collect())
+    left = [dense - atoms[:k, :5].T @ codes[:k, :4] for k in (1, 2, 3)]
+    assert [row.residual_ss for row in found] == pytest.approx([np.vdot(s, s) for s in left])
+    assert len(prepared) == 3
+
+
 def test_errors_of_a_nearly_perfect_fit_keep_their_digits(spark, any_layout):
     rng = np.random.default_rng(11)
     course = np.repeat(rng.integers(1, 3_000, 100), 2) * np.tile([1, -1], 100)
