@@ -6,18 +6,19 @@ from dataclasses import asdict
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparseatoms.functions.arrays import array_literal, squared_norm
-from sparseatoms.learning.by_rows import RowLayout, RowSummary, merge_summaries, summarize
-from sparseatoms.learning.dictionary import Dictionary
+from sparseatoms.functions.arrays import squared_norm
+from sparseatoms.learning.by_gram import TILE_SCHEMA, GramModel, tile_side, with_rows
+from sparseatoms.learning.by_rows import RowModel, RowSummary, merge_summaries, summarize
 from sparseatoms.learning.fit import atoms_in_turn
-from sparseatoms.learning.prepare import prepare_rows
 from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import HashedStarts, attach
 from sparseatoms.operators.lines import LINE_KEYS, parse_rows, valid_rows
 from sparseatoms.operators.rows import code_pages, project_rows
+from sparseatoms.plans.arrow import model_table
 from sparseatoms.plans.blocks import Blocks
 from sparseatoms.plans.limits import MODEL_VALUES
 from sparseatoms.plans.parallel import run_together
@@ -102,8 +103,8 @@ class OnlineDictionary(StreamJob):
     They are the codes that one batch run over all rows would give, however the rows were
     ordered or batched.
 
-    Where that summary would exceed `MODEL_VALUES`, the parsed rows are stored in its place. The
-    codes are the same, but each batch then learns them from all stored rows.
+    Where that summary would exceed `MODEL_VALUES`, most of it is kept as a table of tiles. The
+    codes are the same, and each step of their fit is then a pass over that table.
     """
 
     identity = LINE_KEYS
@@ -119,7 +120,7 @@ class OnlineDictionary(StreamJob):
     ):
         super().__init__(spark, path)
         self._is_narrow = (n_cols + n_atoms) ** 2 <= MODEL_VALUES.of(spark)
-        self._rows = AppendedTable(spark, f"{path}/rows", "idx bigint, vals array<double>")
+        self._gram = ReplacedTable(spark, f"{path}/gram", TILE_SCHEMA)
         self._n_cols, self._settings = n_cols, settings
         self._starts = HashedStarts(seed, range(n_atoms))
         self._parameters = {"n_cols": n_cols, "n_atoms": n_atoms, "seed": seed, **asdict(settings)}
@@ -133,6 +134,8 @@ class OnlineDictionary(StreamJob):
             raise ValueError(f"the model in {path} was learned with {saved['parameters']}")
         if saved:
             self._is_narrow = "summary" in saved
+        if saved and not self._is_narrow and not self._gram.notes():
+            raise ValueError(f"the model in {path} has no summary of its rows to go on from")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A line has no number while earlier ones may still come, so its identity picks its draws.
@@ -140,25 +143,40 @@ class OnlineDictionary(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         notes = {"parameters": self._parameters}
+        blocks = Blocks.of_dense(attach(batch, [self._starts]), self._n_cols)
+        added = summarize(blocks, self._n_cols, len(self._starts), self._is_narrow)
         if self._is_narrow:
-            blocks = Blocks.of_dense(attach(batch, [self._starts]), self._n_cols)
-            summary = summarize(blocks, self._n_cols, len(self._starts), narrow=True)
-            if saved := self.model.notes():
-                summary = RowSummary(*merge_summaries([*map(np.array, saved["summary"])], summary))
-            notes["summary"] = [array.tolist() for array in summary]
-            matrix = RowLayout(blocks, np.arange(self._n_cols), summary)
+            summary = merge_summaries(_saved_summary(self.model.notes(), added), added)
+            matrix, notes["summary"] = RowModel(summary), [array.tolist() for array in summary]
         else:
-            self._rows.append(batch_id, batch)
-            rows = self._rows.read().withColumnRenamed("idx", "row_id")
-            matrix = prepare_rows(rows, [self._starts], n_cols=self._n_cols)
-        with matrix:
-            fits = list(atoms_in_turn(matrix, self._settings, matrix.starts))
-
-        shares = array_literal([fit.residual.explained for fit in fits], "double")
-        codes = Dictionary(matrix, fits).codes().withColumn("explained", F.expr(f"{shares}[atom]"))
-        model = codes.selectExpr("*", "idx AS col_id", f"{matrix.n_rows}L AS n_rows")
-        self.model.replace(batch_id, model, **notes)
+            matrix = self._with_tiles(blocks, added, batch_id)
+        fits = list(atoms_in_turn(matrix, self._settings, matrix.starts))
+
+        atoms, columns = np.divmod(np.arange(len(fits) * self._n_cols), self._n_cols)
+        entries = {
+            "atom": atoms.astype(np.int32),
+            "col_id": columns,
+            "value": np.concatenate([fit.code.values for fit in fits]) + 0.0,
+            "explained": np.array([fit.residual.explained for fit in fits])[atoms],
+            "n_rows": np.full(len(atoms), matrix.n_rows),
+        }
+        self.model.replace(batch_id, model_table(self.spark, pa.record_batch(entries)), **notes)
 
     def current(self) -> DataFrame:
         """Every entry of every code, the share `explained` up to its atom, and the rows seen."""
         return self.model.read()
+
+    def _with_tiles(self, rows: Blocks, added: RowSummary, batch_id: int) -> GramModel:
+        """The tiles carry their own summary, so a batch that is run again is not added twice."""
+        saved = self._gram.notes()
+        before = _saved_summary(saved, added)
+        side = saved.get("side") or tile_side(MODEL_VALUES.of(self.spark))
+        summary = [array.tolist() for array in merge_summaries(before, added)]
+        tiles = with_rows(self._gram.read(), before, rows, added, side)
+        self._gram.replace(batch_id, tiles, summary=summary, side=side)
+        return GramModel(_saved_summary(self._gram.notes(), added), self._gram.read())
+
+
+def _saved_summary(notes: dict, like: RowSummary) -> RowSummary:
+    """The summary in a table's notes, or else one of no rows."""
+    return RowSummary(*map(np.array, notes.get("summary") or map(np.zeros_like, like)))

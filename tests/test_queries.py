@@ -83,7 +83,7 @@ CASES = [
     ),
     *cases("large_requests", REQUESTS, NO_BROADCASTS | {limits.TASK_VALUES: 35}),
     *cases("several_pages", WITH_GIVEN_VECTORS, {limits.PAGE_VECTORS: 2}),
-    *cases("stored_rows", [streams.stream_online_dictionary], {limits.MODEL_VALUES: 1_000}),
+    *cases("gram_tiles", [streams.stream_online_dictionary], {limits.MODEL_VALUES: 1_000}),
     *cases("many_codes", PROJECTIONS, {limits.MODEL_VALUES: 64}),
     *cases("no_broadcasts", ALGEBRA + JOINING, MANY_PARTITIONS | NO_BROADCASTS),
     *cases("empty", QUERIES, {}, "empty_tables"),

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparseatoms import FitSettings
+from sparseatoms.plans import limits
 from sparseatoms.queries import streams
 from sparseatoms.sources.tables import stream_table
 from sparseatoms.streaming.cells import DailyColumnTotals, RowScores, SparseCodes
@@ -112,6 +113,34 @@ def test_an_online_model_is_not_continued_with_other_parameters(spark, odd_table
         OnlineDictionary(spark, str(tmp_path), 32, 2, FitSettings(r=8), seed=2)
 
 
+def test_a_wide_online_model_keeps_tiles_and_no_rows(
+    spark, configure, odd_tables, tmp_path, monkeypatch
+):
+    def job(name: str) -> OnlineDictionary:
+        settings = FitSettings(r=8, max_steps=3)
+        return OnlineDictionary(spark, str(tmp_path / name), 32, 2, settings, seed=1)
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped")
+
+    expected = job("narrow").catch_up(stream_table(spark, odd_tables, "tall_lines")).toArrow()
+    configure({limits.MODEL_VALUES: 600})
+    arrivals = Arrivals(odd_tables, tmp_path / "tables", "tall_lines")
+    lines = stream_table(spark, arrivals.tables_dir, "tall_lines")
+    for number in range(3):
+        arrivals.deliver_next()
+        if number == 1:
+            stopping = job("wide")
+            monkeypatch.setattr(stopping.model, "replace", stop)
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                stopping.catch_up(lines)
+        found = job("wide").catch_up(lines)
+    assert_same_rows(found, expected)
+    assert {each.name for each in (tmp_path / "wide").iterdir()} == {"checkpoint", "gram", "model"}
+    for version in (tmp_path / "wide/gram").iterdir():
+        assert spark.read.parquet(str(version)).count() == 6
+
+
 def test_a_request_reads_only_its_own_bucket_of_lines(spark, tmp_path):
     matrices = spark.range(0, 5_000, 100)
     lines = matrices.selectExpr("id AS matrix_id", "0L AS byte_offset", "'1' AS line")
