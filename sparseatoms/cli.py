@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 from sparseatoms.jobs.cell_files import ingest_cell_files, learn_atom_from_files, load_cell_files
+from sparseatoms.jobs.completion import complete_matrix
 from sparseatoms.jobs.loads import AtomStore, MatrixStore
 from sparseatoms.jobs.many_atoms import learn_many_atoms
+from sparseatoms.jobs.recordings import compare_files
 from sparseatoms.jobs.recovery import recover_text_run
 from sparseatoms.jobs.requests import run_requests
 from sparseatoms.jobs.resumable import ResumableFactorization
+from sparseatoms.jobs.suggestions import suggest_columns
 from sparseatoms.jobs.text_files import FORMAT_DEFAULTS, factorize_files, ingest_text
 from sparseatoms.learning.dictionary import learn_dictionary
+from sparseatoms.learning.fit import Outcome
 from sparseatoms.learning.settings import CODE_CHOICES, NORMS, FitSettings
 from sparseatoms.session import build_session
 from sparseatoms.sources.tables import save_tables, stream_files
@@ -32,6 +37,11 @@ Command = Callable[[Job, str], ArgumentParser]
 
 def factorize(spark: SparkSession, args: Namespace) -> None:
     """Factorize a text matrix into files of atoms and codes."""
+
+    def report(atom: int, outcome: Outcome) -> None:
+        if not args.quiet:
+            print(f"atom {atom}: {outcome.status} after {outcome.steps} steps", file=sys.stderr)
+
     factorize_files(
         spark,
         args.input,
@@ -50,6 +60,7 @@ def factorize(spark: SparkSession, args: Namespace) -> None:
         codes=args.codes,
         work_dir=args.temporary,
         strict=args.strict,
+        watch=report,
     )
 
 
@@ -59,6 +70,11 @@ def recover(spark: SparkSession, args: Namespace) -> None:
     print(f"{n_atoms} finished atoms")
 
 
+def compare(spark: SparkSession, args: Namespace) -> None:
+    """Learn codes from all files of a text matrix, and report how closely each follows them."""
+    compare_files(spark, args.input, args.atoms, _settings(args), args.seed, args.output, args.cols)
+
+
 def validate(spark: SparkSession, args: Namespace) -> None:
     """Write the invalid lines of a text matrix to a table."""
     invalid = check_text_matrix(spark, args.input, args.output, args.cols, args.strict)
@@ -100,6 +116,19 @@ def learn_many(spark: SparkSession, args: Namespace) -> None:
     learn_many_atoms(matrix, args.atoms, _settings(args), args.seed, args.output)
 
 
+def complete(spark: SparkSession, args: Namespace) -> None:
+    """Estimate the absent cells of a dense Parquet table from its atoms."""
+    cells = spark.read.parquet(args.input)
+    complete_matrix(cells, args.atoms, _settings(args), args.seed).write.parquet(args.output)
+
+
+def suggest(spark: SparkSession, args: Namespace) -> None:
+    """Rank for each row of a sparse Parquet table the best columns that it has no cell in."""
+    cells = spark.read.parquet(args.input)
+    suggested = suggest_columns(cells, args.atoms, _settings(args), args.seed, args.top)
+    suggested.write.parquet(args.output)
+
+
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Factorize a Parquet table atom by atom, continuing where an earlier run stopped."""
     job = ResumableFactorization(spark, args.output)
@@ -218,6 +247,10 @@ def _add_text_jobs(command: Command) -> None:
     options.add_argument("--codes", required=True, help="the run's PREFIX_z.txt")
     _add_width_option(options)
 
+    options = command(compare, "the tables")
+    _add_width_option(options)
+    _add_fit_options(options, several_atoms=True)
+
     options = command(validate, "the invalid lines")
     options.add_argument("--strict", action="store_true", help="fail on any invalid line")
     _add_width_option(options)
@@ -250,6 +283,12 @@ def _add_cell_jobs(command: Command) -> None:
 
     _add_fit_options(command(learn_many, "the factors and run times"), several_atoms=True, seed=0)
 
+    _add_fit_options(command(complete, "the completed matrix"), several_atoms=True)
+
+    options = command(suggest, "the suggestions")
+    options.add_argument("--top", type=int, default=5, help="columns to suggest per row")
+    _add_fit_options(options, several_atoms=True)
+
     options = command(resume, "the finished atoms")
     options.add_argument("--stop-after", type=int, metavar="ATOM", help="leave the rest for later")
     _add_fit_options(options, several_atoms=True, seed=0)

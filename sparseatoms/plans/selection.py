@@ -71,6 +71,14 @@ def cutoff_of(values: np.ndarray, ids: np.ndarray, wanted: Wanted) -> Cutoff:
     return Cutoff(low, high, int(np.partition(ids[(values >= low) ^ is_above], last)[last]))
 
 
+def with_ties_equal(values: np.ndarray) -> np.ndarray:
+    """The entries of a vector, with each run of tied ones set to the lowest of them."""
+    distinct, place = np.unique(values, return_inverse=True)
+    slack = ERROR_OF_SUM * np.abs(distinct) + ERROR_OF_TERMS * math.sqrt(np.square(values).mean())
+    opens_run = np.diff(distinct, prepend=-math.inf) > slack
+    return distinct[opens_run][np.cumsum(opens_run) - 1][place]
+
+
 def select_largest(vectors: DataFrame, wanted: Sequence[Wanted], length: int) -> list[Selection]:
     """Select from each column of `vectors` after `idx`, which is unique in its `length` rows.
 

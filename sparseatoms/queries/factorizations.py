@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from dataclasses import replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparseatoms.jobs.cell_files import ingest_cell_files, learn_atom_from_files
+from sparseatoms.jobs.completion import complete_matrix
 from sparseatoms.jobs.loads import AtomStore
 from sparseatoms.jobs.many_atoms import learn_many_atoms
+from sparseatoms.jobs.recordings import compare_files
 from sparseatoms.jobs.recovery import recover_text_run
 from sparseatoms.jobs.requests import run_requests
 from sparseatoms.jobs.resumable import ResumableFactorization
+from sparseatoms.jobs.suggestions import suggest_columns
 from sparseatoms.jobs.text_files import ATOMS_SUFFIX, CODES_SUFFIX, factorize_files
 from sparseatoms.learning.components import leading_components
 from sparseatoms.learning.dictionary import Dictionary, learn_dictionary, stack_factors
-from sparseatoms.learning.fit import learn_atom
+from sparseatoms.learning.fit import Outcome, learn_atom
 from sparseatoms.learning.given import refine_atoms, remove_signals
 from sparseatoms.learning.prepare import prepare_for_joins
 from sparseatoms.learning.sampling import learn_on_sample
@@ -52,15 +56,27 @@ def factorize_text_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def recover_stopped_text_run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The tall matrix less the two atoms that a run had saved as text when it was stopped."""
+    """The tall matrix less the two atoms that a run had saved as text when it was interrupted."""
+
+    def interrupt_the_third(atom: int, outcome: Outcome) -> None:
+        if atom == 2:
+            raise InterruptedError
+
     folder = scratch_folder(spark, "stopped-factorization")
-    _factorize_tall_text(spark, sf_dir, folder, stop_after=1)
+    with suppress(InterruptedError):
+        _factorize_tall_text(spark, sf_dir, folder, watch=interrupt_the_third)
     outputs = f"{folder}/dictionary/tall{ATOMS_SUFFIX}", f"{folder}/codes/tall{CODES_SUFFIX}"
     lines, residual = read_table(spark, sf_dir, "tall_lines"), f"{folder}/residual"
     recover_text_run(spark, lines, *outputs, residual, TALL_WIDTH)
     return read_cells_csv(spark, residual)
 
 
+def compare_codes_across_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How closely three codes of each file of the tall matrix follow those of all files."""
+    lines, folder = read_table(spark, sf_dir, "tall_lines"), scratch_folder(spark, "recordings")
+    return compare_files(spark, lines, 3, TALL_FIT, SEED, folder, TALL_WIDTH)["comparison"]
+
+
 def factorize_whitened_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Two atoms and codes of the tall matrix after whitening, so that all rows weigh the same."""
     rows = whiten_rows(varying_rows(tall_matrix(spark, sf_dir).rows))
@@ -81,6 +97,12 @@ def factorize_sparse_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stack_factors(saved["atoms"], saved["codes"])
 
 
+def recommend_unseen_columns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each row's five best absent columns under three atoms of the sparse matrix, as saved."""
+    suggested = suggest_columns(read_table(spark, sf_dir, "sparse_cells"), 3, USUAL_FIT, SEED)
+    return save_tables(scratch_folder(spark, "suggested"), suggestions=suggested)["suggestions"]
+
+
 def learn_atom_by_joins(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sparse matrix's first atom and code, by the plan for matrices that are long both ways."""
     cells = read_table(spark, sf_dir, "sparse_cells")
@@ -102,6 +124,12 @@ def factorize_many_atoms(spark: SparkSession, sf_dir: str) -> DataFrame:
     return learn_many_atoms(cells, 50, USUAL_FIT, SEED, scratch_folder(spark, "many-atoms"))
 
 
+def fill_missing_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The wide matrix as saved with its gaps estimated from eight atoms."""
+    completed = complete_matrix(read_table(spark, sf_dir, "wide_cells"), 8, USUAL_FIT, SEED)
+    return save_tables(scratch_folder(spark, "completed"), cells=completed)["cells"]
+
+
 def learn_from_free_starts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three atoms and codes of the wide matrix from starts that differ from run to run."""
     learned = learn_dictionary(read_table(spark, sf_dir, "wide_cells"), 3, USUAL_FIT)

@@ -19,6 +19,7 @@ class Matrix:
     values: np.ndarray
     row_ids: list[int]
     col_ids: list[int]
+    is_absent: np.ndarray | None = None
 
     @classmethod
     def of_cells(cls, records: Iterable[tuple]) -> "Matrix":
@@ -27,7 +28,9 @@ class Matrix:
         col_ids, columns = np.unique([record[1] for record in used], return_inverse=True)
         values = np.zeros((len(row_ids), len(col_ids)))
         np.add.at(values, (rows, columns), [record[2] for record in used])
-        return cls(values, row_ids.tolist(), col_ids.tolist())
+        is_absent = np.ones(values.shape, bool)
+        is_absent[rows, columns] = False
+        return cls(values, row_ids.tolist(), col_ids.tolist(), is_absent)
 
     @property
     def eighth(self) -> int:
@@ -47,6 +50,21 @@ class Matrix:
             rows += [("Z", name, *entry) for entry in zip(self.col_ids, atom.z, strict=True)]
         return rows
 
+    def completed_rows(self, n_atoms: int) -> list[tuple]:
+        start = self.values + self.is_absent * self.values.mean(axis=0, where=~self.is_absent)
+        fitted = start - Matrix(start, self.row_ids, self.col_ids).learn(n_atoms)[-1].residual
+        return self.cell_rows(start + self.is_absent * fitted, self.is_absent)
+
+    def suggestion_rows(self, n_atoms: int, top: int, **options) -> list[tuple]:
+        atoms = self.learn(n_atoms, **options)
+        scores = self.is_absent * sum(np.outer(atom.u, atom.z) for atom in atoms)
+        return [
+            (row_id, rank, self.col_ids[column], own[column])
+            for row_id, own in zip(self.row_ids, scores, strict=True)
+            for rank, column in enumerate(np.argsort(-own, kind="stable")[:top], 1)
+            if own[column] > 1e-9
+        ]
+
     def cell_rows(self, *layers: np.ndarray) -> list[tuple]:
         return [
             (self.row_ids[i], self.col_ids[j], *(layer[i, j] for layer in layers))

@@ -50,6 +50,24 @@ def factorize_many_atoms(tables: Tables):
     return wide.factor_rows(wide.learn(50))
 
 
+def compare_codes_across_files(tables: Tables):
+    tall, lines = tables.tall(), tables.tall_lines()
+    shared, names = tall.learn(3, r=8), np.array([lines[row_id][0] for row_id in tall.row_ids])
+    for name in set(names):
+        own = model.follow_codes(tall.values[names == name], [atom.z for atom in shared], 8, 0.01)
+        for number, (atom, common) in enumerate(zip(own, shared, strict=True)):
+            norm, scale = np.linalg.norm(atom.z), np.linalg.norm(atom.z) * np.linalg.norm(common.z)
+            yield name, number, norm, atom.z @ common.z / scale if scale else None
+
+
+def fill_missing_cells(tables: Tables):
+    return tables.matrix("wide_cells").completed_rows(8)
+
+
+def recommend_unseen_columns(tables: Tables):
+    return tables.matrix("sparse_cells").suggestion_rows(3, top=5)
+
+
 def factorize_whitened_rows(tables: Tables):
     tall = tables.tall()
     tall = tall.rows_where(np.ptp(tall.values, axis=1) > 0)

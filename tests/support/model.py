@@ -99,3 +99,14 @@ def factorize(
         atoms.append(fit_atom(matrix, start, r, epsilon, noise=noise, **options))
         matrix = atoms[-1].residual
     return atoms
+
+
+def follow_codes(matrix: np.ndarray, codes: Iterable[np.ndarray], r: int, epsilon: float):
+    """Like `factorize`, with each start the product of what is left with one of the codes."""
+    atoms, size = [], np.linalg.norm(matrix)
+    for code in codes:
+        start = matrix @ code
+        is_noise = normalized(start, noise=1e-12 * size * np.linalg.norm(code)) is None
+        atoms.append(fit_atom(matrix, start * (not is_noise), r, epsilon, noise=1e-24 * size**2))
+        matrix = atoms[-1].residual
+    return atoms
