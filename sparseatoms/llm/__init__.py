@@ -1,4 +1,5 @@
 """Preparing text for language-model training: extract, filter, deduplicate, format and mix.
 
+It also audits how the sources of a corpus differ, and searches and compresses embeddings.
 Nothing else in the library depends on this package.
 """
