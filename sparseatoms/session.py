@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streams remember every line they have seen, so a batch should save only what it adds.
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Loops run the same plans again and again, and would push each other's code out of the cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the call site of every column expression slows down plans that are built in loops.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
