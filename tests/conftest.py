@@ -8,12 +8,9 @@ from sparseatoms import build_session
 from tests.support.odd_tables import write_odd_tables
 from tests.support.plans import spark_settings
 
-# Tests run thousands of tiny jobs, for which the JVM's optimizing compiler only takes up cores.
 SESSION_SETTINGS = {
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
     "spark.driver.memory": "4g",
+    # Without class loaders of their own, the sessions of the tests share their generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
