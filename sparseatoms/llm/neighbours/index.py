@@ -82,11 +82,12 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     """
     largest = f"sqrt(max({squared_norm('CAST(embedding AS ARRAY<DOUBLE>)')}))"
     usable, found = of_usual_width(_usable(vectors), radius=largest)
-    width, radius = found["width"], found["radius"]
+    n_rows, width, radius = found["n_rows"], found["width"], found["radius"]
     rows = _without_surplus_copies(usable, settings.max_neighbours + 1)
-    sample = sample_of(rows, settings.sample_values // max(width, 1), width, settings.seed).matrix
+    sample_size = settings.sample_values // max(width, 1)
+    sample = Vectors.of(sample_of(usable, n_rows, sample_size, settings.seed), width).matrix
     points = np.unique(on_sphere(sample, radius), axis=0) if width else np.ones((1, 1), np.float32)
-    n_lists = min(found["n_rows"] // settings.list_size, settings.max_lists, len(points) // 2)
+    n_lists = min(n_rows // settings.list_size, settings.max_lists, len(points) // 2)
     centroids = balanced_centroids(points, n_lists, np.random.default_rng(settings.seed))
 
     def post(batches: Batches) -> Batches:
@@ -121,12 +122,11 @@ def on_sphere(vectors: np.ndarray, radius: float | np.ndarray) -> np.ndarray:
     return np.hstack([scaled, rest]).astype(np.float32)
 
 
-def sample_of(rows: DataFrame, size: int, width: int, seed: int) -> Vectors:
-    """At most `size` random rows, whatever their order and partitioning."""
+def sample_of(rows: DataFrame, n_rows: int, size: int, seed: int) -> pa.Table:
+    """At most `size` of the `n_rows` rows at random, whatever their order and partitioning."""
     draw = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 52))
-    likely = rows.where(draw / (1 << 52) * rows.count() <= 2 * size + 50)
-    sample = likely.orderBy(draw, "vec_id", "embedding").limit(max(size, 1))
-    return Vectors.of(sample.toArrow(), width)
+    likely = rows.where(draw / (1 << 52) * n_rows <= 2 * size + 50)
+    return likely.orderBy(draw, "vec_id", "embedding").limit(max(size, 1)).toArrow()
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -117,11 +117,14 @@ def _bundled(rows: DataFrame, bundle_of: np.ndarray) -> DataFrame:
 
 
 def _tiled(rows: DataFrame, slices: dict[str, np.ndarray], own: str, other: str) -> DataFrame:
-    """Give each row one of the slices of its own side, and repeat it for all of the other's."""
+    """Give each row one of the slices of its own side, and repeat it for all of the other's.
+
+    The slice also depends on the row's partition in its stored table, so repeated rows spread too.
+    """
     n_own, n_other = (f"{array_literal(slices[s].tolist(), 'int')}[bundle]" for s in (own, other))
     tiled = rows.where(f"{n_other} > 0").selectExpr(
         "*",
-        f"pmod(hash(vec_id, embedding), {n_own}) AS {own}_slice",
+        f"pmod(hash(vec_id, spark_partition_id()), {n_own}) AS {own}_slice",
         f"explode(sequence(0, {n_other} - 1)) AS {other}_slice",
     )
     return tiled.repartition(shuffle_partitions(rows.sparkSession), *TILE)

@@ -43,7 +43,8 @@ def tune_ratio(
 
     Its true neighbours take one pass over all postings.
     """
-    sample = sample_of(index.usable_queries(queries), sample_size, index.width, seed=1)
+    usable = index.usable_queries(queries)
+    sample = Vectors.of(sample_of(usable, usable.count(), sample_size, seed=1), index.width)
     truth = _true_neighbours(index, sample, k)
     if not len(truth):
         return Tuning(RATIOS[0], 1.0)
