@@ -86,14 +86,15 @@ def compress_vectors(vectors: DataFrame, settings: CodeSettings = CodeSettings()
     not of the commonest length. Every other row counts and gives one row, repeated or not, with
     its other columns except those named like the results. For the start, a null id comes last and
     equal ids go by their components. An empty table gives no rows and empty codebooks. Vectors
-    that cannot be cut evenly, or whose errors could exceed 64 bits, are refused.
+    that cannot be cut evenly, or whose squared distances outgrow 64 bits, are refused.
     """
     largest = "max(greatest(double(array_max(embedding)), -double(array_min(embedding))))"
     usable, found = of_usual_width(finite_vectors(vectors), largest=largest)
     width = found["width"]
     if width % settings.n_parts:
         raise ValueError(f"{width} components cannot be cut into {settings.n_parts} equal parts")
-    if 2 * (found["largest"] * settings.scale + 1) * math.sqrt(width) >= math.isqrt(FAR):
+    farthest = 2 * (found["largest"] * settings.scale + 1) * math.sqrt(width / settings.n_parts)
+    if farthest >= math.isqrt(FAR):
         raise ValueError(f"a component of size {found['largest']} needs a smaller scale")
 
     scaled = f"transform(row.embedding, x -> floor(double(x) * {settings.scale:d})) AS components"
@@ -169,7 +170,8 @@ class _Coder:
             for rows, parts, assignment in self._assignments(batches):
                 nearest = current[np.arange(len(current)), assignment.entry]
                 codes = pa.array(map(bytes, assignment.entry.astype(np.uint8)), pa.binary())
-                errors = np.square(parts - nearest).sum(axis=(1, 2))
+                of_parts = np.square(parts - nearest).sum(axis=2).tolist()
+                errors = pa.array(map(sum, of_parts), pa.int64())
                 yield pa.record_batch({"row": rows["row"], "code": codes, "error": errors})
 
         return map_texts(state, task, f"{_row_field(state)}, code binary, error bigint")

@@ -41,8 +41,9 @@ def plain_codes(vectors: np.ndarray, settings: CodeSettings):
         (CodeSettings(), 0.2),
         (CodeSettings(n_parts=8, n_entries=11, n_rounds=5, group_size=3), 0.006),
         (CodeSettings(n_parts=1, n_entries=256, n_rounds=0), 5_000),
+        (CodeSettings(n_rounds=1), 800_000),
     ],
-    ids=["usual", "full of ties", "fewer vectors than entries"],
+    ids=["usual", "full of ties", "fewer vectors than entries", "beyond exact doubles"],
 )
 def test_codes_equal_those_of_rescanning_everything(spark, configure, settings, spread):
     configure(MANY_PARTITIONS)
