@@ -85,6 +85,35 @@ def test_overlapping_detections(spark, patterns, expected):
     assert [found["label"] for found in row["detections"]] == expected
 
 
+def plain_detections(words: list[str], patterns: list[str]) -> list[tuple]:
+    """Compares every match with every other, and then each that is left with its neighbours."""
+    found = sorted(
+        (match.start(), -match.end(), rank)
+        for rank, pattern in enumerate(patterns)
+        for match in re.finditer(pattern.replace(" ", ""), "".join(words))
+    )
+    left = [own for at, own in enumerate(found) if not any(o[1] <= own[1] for o in found[:at])]
+    return [
+        (start, -end - 1, patterns[rank])
+        for at, (start, end, rank) in enumerate(left)
+        if not any(
+            other[2] < rank and max(start, other[0]) < -max(end, other[1])
+            for other in left[max(at - 1, 0) : at + 2]
+        )
+    ]
+
+
+def test_suppression_equals_comparing_all_matches(spark):
+    chance = random.Random(0)
+    patterns = [" ".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(12)]
+    rules = [Rule(pattern, (pattern[0],), pattern, 0.5) for pattern in patterns]
+    texts = [chance.choices("abcd", k=chance.randrange(60)) for _ in range(200)]
+    rows = in_order(scan_licenses(documents(spark, map(" ".join, texts)), rules))
+    for words, row in zip(texts, rows, strict=True):
+        found = [tuple(detection.values())[:3] for detection in row["detections"]]
+        assert found == plain_detections(words, patterns)
+
+
 def test_odd_tables(spark):
     docs = with_clashes(documents(spark, ["mit license"]), "labels", "Score", "label")
     rows = in_order(scan_licenses(docs.union(docs)))
