@@ -104,5 +104,4 @@ def _write_pieces(tokens: DataFrame, pieces: Folder) -> Joining:
     tokens.write.text(pieces.path, compression="none", lineSep=" ")
     written = filter(None, map(PIECE_NAME.fullmatch, pieces.names()))
     names = [piece[0] for piece in sorted(written, key=lambda piece: [*map(int, piece.groups())])]
-    pieces.write_text("ending", "\n")
-    return Joining(pieces, [*names, "ending"], NEW_PART)
+    return Joining(pieces, names, "\n", NEW_PART)

@@ -1,7 +1,8 @@
 """Joining the pieces that many tasks have written into one file, without reading them here.
 
 * A store that can concatenate, such as HDFS, only relinks the pieces' blocks.
-* On a shared POSIX folder, every piece is copied to its offset in the file by a task of its own.
+* On a shared POSIX folder, the first piece becomes the file and tasks copy the others to their
+  offsets in it, side by side.
 * An object store takes one upload per file, so there a task streams the pieces into it.
 """
 
@@ -11,7 +12,7 @@ import os
 import shutil
 from collections.abc import Sequence
 from itertools import accumulate
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -24,38 +25,45 @@ from sparseatoms.sources.folders import Folder
 # The schemes that Hadoop and Arrow name differently.
 ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+COPY_SCHEMA = "folder string, names array<string>, ending string, target string, offset bigint"
 COPY_BYTES = 4 << 20
 
 
 class Joining(NamedTuple):
-    """The new file `target` is to be the files `names` of the folder `pieces`, in that order."""
+    """The new file `target` is to be the files `names` of the folder `pieces`, then `ending`."""
 
     pieces: Folder
     names: Sequence[str]
+    ending: str
     target: str
 
 
 def join_pieces(spark: SparkSession, joinings: Sequence[Joining]) -> None:
-    """Make each target beside its pieces, which may be used up. That takes at most one job.
+    """Make each target beside its pieces, which are used up. That takes at most one job.
 
     A task that runs again writes the same bytes to the same place.
     """
     copies, totals = [], []
-    for pieces, names, target in joinings:
+    for pieces, names, ending, target in joinings:
         sizes, uri = pieces.sizes(), pieces.uri()
-        names = [name for name in names if sizes[name]]
-        *offsets, total = accumulate((sizes[name] for name in names), initial=0)
-        totals.append(total)
+        first, *others = names = [name for name in names if sizes[name]]
+        *offsets, end = accumulate(sizes[name] for name in names)
+        totals.append(end + len(ending.encode()))
         if _is_posix(uri):
-            copies += [(uri, [name], target, at) for name, at in zip(names, offsets, strict=True)]
+            folder = _located(uri)[1]
+            os.rename(f"{folder}/{first}", f"{folder}/{target}")
+            with _opened_at(f"{folder}/{target}", end) as sink:
+                sink.write(ending.encode())
+            placed = zip(others, offsets, strict=True)
+            copies += [(uri, [name], "", target, offset) for name, offset in placed]
         elif pieces.can_concatenate():
-            pieces.concatenate(names, target)
+            pieces.write_text(f"{target}-ending", ending)
+            pieces.concatenate([*names, f"{target}-ending"], target)
         else:
-            copies.append((uri, names, target, None))
+            copies.append((uri, names, ending, target, None))
     if copies:
-        schema = "folder string, names array<string>, target string, offset bigint"
-        map_batches(report_table(spark, copies, schema), _copy, "n_copies int").toArrow()
-    for (pieces, _, target), total in zip(joinings, totals, strict=True):
+        map_batches(report_table(spark, copies, COPY_SCHEMA), _copy, "n_copies int").toArrow()
+    for (pieces, *_, target), total in zip(joinings, totals, strict=True):
         if pieces.size_of(target) != total:
             raise OSError(f"{pieces.path_of(target)} does not have the {total} bytes of its pieces")
 
@@ -64,19 +72,28 @@ def _is_posix(uri: str) -> bool:
     return uri.startswith("file:")
 
 
+def _located(uri: str) -> tuple[fs.FileSystem, str]:
+    scheme, _, rest = uri.rstrip("/").partition(":")
+    return fs.FileSystem.from_uri(f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")
+
+
+def _opened_at(path: str, offset: int) -> BinaryIO:
+    sink = open(path, "r+b")
+    sink.seek(offset)
+    return sink
+
+
 def _copy(batches: Batches) -> Batches:
     for batch in batches:
-        for uri, names, target, offset in zip(*batch.to_pydict().values(), strict=True):
-            scheme, _, rest = uri.partition(":")
-            address = f"{ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-            files, folder = fs.FileSystem.from_uri(address.rstrip("/"))
+        for uri, names, ending, target, offset in zip(*batch.to_pydict().values(), strict=True):
+            files, folder = _located(uri)
             if offset is None:
                 sink = files.open_output_stream(f"{folder}/{target}", compression=None)
             else:
-                sink = open(os.open(f"{folder}/{target}", os.O_WRONLY | os.O_CREAT, 0o666), "wb")
-                sink.seek(offset)
+                sink = _opened_at(f"{folder}/{target}", offset)
             with sink:
                 for name in names:
                     with files.open_input_stream(f"{folder}/{name}", compression=None) as piece:
                         shutil.copyfileobj(piece, sink, COPY_BYTES)
+                sink.write(ending.encode())
         yield pa.record_batch({"n_copies": pa.array([len(batch)], pa.int32())})

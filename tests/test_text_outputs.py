@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from sparseatoms.plans.arrow import report_table
 from sparseatoms.sources import file_pieces
 from sparseatoms.sources.atoms_text import append_lines
 from sparseatoms.sources.file_pieces import Joining, join_pieces
@@ -15,7 +16,8 @@ from tests.support import frames
 from tests.support.files import snapshot, text_of
 from tests.support.jobs import counting_jobs
 
-PIECES = {"b": b"first ", "empty": b"", "a": bytes(range(256)) * 20_000, "c": b"\n"}
+PIECES = {"b": b"first ", "empty": b"", "a": bytes(range(256)) * 20_000, "c": b"last "}
+JOINED = b"".join(PIECES.values()) + b"\n"
 
 
 class RelinkingStore:
@@ -43,7 +45,7 @@ def pieces(spark, tmp_path) -> Folder:
 
 
 def joined(spark, pieces: Folder) -> bytes:
-    join_pieces(spark, [Joining(pieces, list(PIECES), "joined")])
+    join_pieces(spark, [Joining(pieces, list(PIECES), "\n", "joined")])
     return Path(pieces.path_of("joined")).read_bytes()
 
 
@@ -51,17 +53,20 @@ def lines_of(folder: Path) -> list[float]:
     return [float(line) for line in text_of(folder).splitlines()]
 
 
-def test_tasks_copy_the_pieces_side_by_side_and_may_do_so_twice(spark, pieces):
-    for _ in range(2):
-        with counting_jobs(spark) as jobs:
-            assert joined(spark, pieces) == b"".join(PIECES.values())
-        assert jobs == [3]
+def test_tasks_copy_the_pieces_side_by_side_and_may_do_so_twice(spark, pieces, monkeypatch):
+    def each_twice(spark, copies, schema):
+        return report_table(spark, copies * 2, schema)
+
+    monkeypatch.setattr(file_pieces, "report_table", each_twice)
+    with counting_jobs(spark) as jobs:
+        assert joined(spark, pieces) == JOINED
+    assert jobs == [min(4, spark.sparkContext.defaultParallelism)]
 
 
 def test_one_task_uploads_the_pieces_to_an_object_store(spark, pieces, monkeypatch):
     monkeypatch.setattr(file_pieces, "_is_posix", lambda uri: False)
     with counting_jobs(spark) as jobs:
-        assert joined(spark, pieces) == b"".join(PIECES.values())
+        assert joined(spark, pieces) == JOINED
     assert jobs == [1]
 
 
@@ -69,7 +74,7 @@ def test_a_store_that_relinks_blocks_needs_no_task(spark, pieces, monkeypatch):
     monkeypatch.setattr(file_pieces, "_is_posix", lambda uri: False)
     pieces._fs = RelinkingStore(pieces._fs)
     with counting_jobs(spark) as jobs:
-        assert joined(spark, pieces) == b"".join(PIECES.values())
+        assert joined(spark, pieces) == JOINED
     assert jobs == []
 
 
