@@ -15,8 +15,8 @@ from sparseatoms.llm.extraction.page import Page
 
 
 @cache
-def standard_labeller(n_pages: int = 4_000, seed: int = 0) -> BlockLabeller:
-    """A labeller fitted on `n_pages` composed pages. That takes seconds, once per process."""
+def standard_labeller(n_pages: int = 8_000, seed: int = 0) -> BlockLabeller:
+    """A labeller fitted on `n_pages` composed pages. That takes some 30 s, once per process."""
     return BlockLabeller.fit(composed_pages(n_pages, seed), seed=seed)
 
 

@@ -26,8 +26,8 @@ MIN_STEP_PAGES = 3
 PAGES_PER_STEP = 32
 LEARNING_RATE, PATH_RATE = 0.02, 0.008
 
-# Word vectors shrink by this factor at every step, so only words that keep mattering stay.
-WORD_DECAY = 0.99
+# Vectors shrink by these factors at every step, so only words and names that keep mattering stay.
+WORD_DECAY, PATH_DECAY = 0.99, 0.999
 
 BLOCK_BREAK = "\n\n"
 
@@ -45,7 +45,7 @@ class BlockLabeller:
 
     @classmethod
     def fit(
-        cls, examples: Iterable[tuple[str, str]], n_steps: int = 800, seed: int = 0
+        cls, examples: Iterable[tuple[str, str]], n_steps: int = 1_000, seed: int = 0
     ) -> BlockLabeller:
         """Learn from a sample of pairs of a page and its main text, which is held in memory."""
         pages, labels = [], []
@@ -68,6 +68,7 @@ class BlockLabeller:
                 rate = PATH_RATE if name == "path_vectors" else LEARNING_RATE
                 optimizers[name].step(rate * min(1, 2 - 2 * step / n_steps), *gradient)
             model.word_vectors[:] *= WORD_DECAY
+            model.path_vectors[:] *= PATH_DECAY
         return model
 
     def scores(self, pages: Sequence[Page]) -> np.ndarray:

@@ -156,24 +156,26 @@ class _Composer:
         sectioned = self._chance.choice([0.05, 0.05, 0.5])
         for _ in range(min(int(self._chance.lognormvariate(1.2, 1.2)), 30)):
             body += self._some(0.04, self._advert, self._related) + self._some(0.01, self._form)
+            body += self._some(0.02, self._box)
             passage = self._section if self._maybe(sectioned) else self._passage
             body += boxed.format(passage(paragraph))
         if self._maybe(0.3):
             body = self._part("body", body)
         tail = self._some(0.2, self._share, self._related) + self._some(0.12, self._comments)
+        tail += self._some(0.35, self._box)
         whole = head + body + tail + self._some(0.08, self._form, self._footer)
         return self._part("article", whole) if self._maybe(0.92) else whole
 
     def _section(self, paragraph: str) -> str:
         """Prose under a heading. Its id tells its topic, which may sound like a part of a site."""
-        topic = self._pick(TOPICS)
-        if self._maybe(0.6):
+        topic, attribute = self._pick(TOPICS), self._pick("id id id class")
+        if attribute == "id" and self._maybe(0.6):
             topic = "-".join(self._chance.sample([self._any_name(), self._words(1, 1)], 2))
         title = topic.replace("-", " ").capitalize() if self._maybe(0.5) else self._line(7)
         heading = self._main(self._pick("h2 h2 h3 h4"), title, self._maybe(0.05))
-        text = self._main(paragraph, self._paragraph())
+        text = self._section(paragraph) if self._maybe(0.15) else self._passage(paragraph)
         text += self._some(0.4, lambda: self._passage(paragraph))
-        named, tag = f' id="{topic}"' * self._maybe(0.7), self._pick("section section div")
+        named, tag = f' {attribute}="{topic}"' * self._maybe(0.7), self._pick("section section div")
         if self._maybe(0.4):
             return heading.replace(">", f"{named}>", 1) + text
         return f"<{tag}{named}>{heading}{text}</{tag}>"
@@ -209,6 +211,17 @@ class _Composer:
         named = f' class="{self._pick(PROSE_NAMES)}"' if self._maybe(0.1) else ""
         return f"<{tag}{named}>{text}</{tag}>"
 
+    def _box(self) -> str:
+        """A part that only its name tells from a section of the article."""
+        if self._style not in ("semantic", "named"):
+            return ""
+        part = self._pick("comments comments comments form form related sidebar")
+        name, tag = self._name(part), self._pick("div section")
+        text = self._times(1, 2, lambda: self._block(self._paragraph(), "p"))
+        attribute = self._pick("class id") if name in PARTS[part][1].split() else "class"
+        box = f'<{tag} {attribute}="{name}">{self._heading(part)}{text}</{tag}>'
+        return "" if name in TOPICS.split() else box
+
     def _stray(self) -> str:
         """Prose that has nothing against it but that it lies outside a marked article."""
         return f"<div>{self._times(1, 3, lambda: self._block(self._paragraph(), 'p div'))}</div>"
@@ -286,14 +299,15 @@ class _Composer:
         elif self._style == "semantic" and self._maybe(0.3 if part in NAMED_PARTS else 0.9):
             tag = self._pick(PARTS[part][0])
             name = name if part in ("comments", "comment") or self._maybe(0.4) else ""
-        if part in ("wrapper", "main", "article") and self._maybe(self._misleading):
+        if part in ("wrapper", "main", "article", "body") and self._maybe(self._misleading):
             name += " " + self._pick(MODIFIERS).format(self._any_name())
         attribute = "id" if self._maybe(0.2) and " " not in name else "class"
         return f'<{tag} {attribute}="{name}">{content}</{tag}>'
 
     def _name(self, part: str) -> str:
         is_foreign = part in FOREIGN_NAMES and self._maybe(0.2)
-        name = self._pick(FOREIGN_NAMES[part] if is_foreign else PARTS[part][1])
+        names = FOREIGN_NAMES[part] if is_foreign else PARTS[part][1]
+        name = names.split()[0] if self._maybe(0.15) else self._pick(names)
         if self._maybe(0.2):
             generic = "content text body item post article main section area list"
             name += "-" + self._pick(f"{PARTS['wrapper'][1]} {generic}")

@@ -20,16 +20,24 @@ import numpy as np
 
 from sparseatoms.llm.extraction.blocks import Block, Element, leaf_blocks
 
-# Where an element is: around the page's opening, around some other article, a section under a
-# heading in the article, anything else in it, or elsewhere.
-FRAME, AROUND, SECTION, INSIDE, BESIDE = "frame", "around", "section", "inside", "beside"
+# Where an element is: around the page's opening, around some other article, or apart from both.
+FRAME, AROUND, BESIDE = "frame", "around", "beside"
+
+# Or within the article: under a heading of its own, around its first paragraphs, or otherwise.
+SECTION, BODY, INSIDE = "section", "body", "inside"
 
 LANDMARKS = ("article", "main")
 SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
 
+# Elements that set their content apart from the prose around them, as do all that have a class.
+BOXES = frozenset("article aside dialog div footer form header nav".split())
+
 # The opening is the title and the first block after it that has this much prose.
 LEAD_CHARS = 80
 
+# The title is the heading that the most prose follows, which counts this often in a landmark.
+LANDMARK_WEIGHT = 4
+
 # Steps this near to a block are known by their distance too.
 NEAR_STEPS = 3
 
@@ -53,17 +61,17 @@ class Page:
         self.measures = np.array(list(outline.measures()), np.float32).reshape(-1, N_MEASURES)
         hashes, firsts, ends = zip(*outline.paths(), *outline.near_steps(), ((), 0, 0), strict=True)
         runs = np.repeat([firsts, ends], list(map(len, hashes)), axis=1)
-        self.steps = np.vstack([[step for some in hashes for step in some], runs]).astype(np.int64)
+        self.steps = np.vstack([[step for some in hashes for step in some], runs]).astype(np.uint32)
 
 
 class _Extent:
     """The blocks of an element, and what they hold."""
 
-    __slots__ = ("first", "end", "has_landmark", "side", "is_within")
+    __slots__ = ("first", "end", "has_landmark", "unboxed_prose", "side", "is_within")
 
     def __init__(self, first: int, is_landmark: bool):
         self.first, self.end, self.has_landmark = first, first + 1, is_landmark
-        self.side, self.is_within = FRAME, False
+        self.unboxed_prose, self.side, self.is_within = 0.0, FRAME, False
 
 
 class _Outline:
@@ -76,7 +84,11 @@ class _Outline:
         self._direct_prose: Counter[Element] = Counter()
         for parent, prose in zip(self._parents, self._prose, strict=True):
             self._direct_prose[parent] += prose
-        self._extents = _extents(blocks)
+        self._extents = _extents(blocks, self._prose)
+        self._in_landmark = np.zeros(len(blocks), bool)
+        for element, extent in self._extents.items():
+            if element.tag in LANDMARKS and not self._in_landmark[extent.first]:
+                self._in_landmark[extent.first : extent.end] = True
         self._title, self._lead = self._opening()
         self._find_sides()
 
@@ -103,11 +115,7 @@ class _Outline:
         parents, prose = self._parents, self._direct_prose
         headed = {parent for parent, tag in zip(parents, self._tags, strict=True) if tag == "h1"}
         most = max(prose.values(), default=0) + 1
-        marked = np.zeros(len(parents), bool)
-        for element, extent in self._extents.items():
-            if element.tag in LANDMARKS and not marked[extent.first]:
-                marked[extent.first : extent.end] = True
-        is_outside = (~marked & marked.any()).tolist()
+        is_outside = (~self._in_landmark & self._in_landmark.any()).tolist()
         for at, (block, parent) in enumerate(zip(self._blocks, parents, strict=True)):
             yield (
                 1.0,
@@ -126,10 +134,16 @@ class _Outline:
             )
 
     def _opening(self) -> tuple[int, int]:
-        """The `h1` that the most prose follows, and the first prose after it; or else -1."""
-        heads = [at for at, tag in enumerate(self._tags) if tag == "h1"]
-        runs = pairwise([*heads, len(self._tags)])
-        title, end = max(runs, key=lambda run: sum(self._prose[slice(*run)]), default=(-1, 0))
+        """The title, an `h1` or an article's first `h2`, and the first prose after it; or -1."""
+        tags, extents = self._tags, self._extents.items()
+        firsts = (extent.first for element, extent in extents if element.tag == "article")
+        openers = {at for at in firsts if tags[at] == "h2"}
+        heads = [at for at, tag in enumerate(tags) if tag == "h1" or at in openers]
+
+        def weight(run: tuple[int, int]) -> float:
+            return sum(self._prose[slice(*run)]) * LANDMARK_WEIGHT ** int(self._in_landmark[run[0]])
+
+        title, end = max(pairwise([*heads, len(tags)]), key=weight, default=(-1, 0))
         long = (at for at in range(title + 1, end) if self._prose[at] >= LEAD_CHARS)
         return title, next(long, min(title + 1, end - 1))
 
@@ -151,14 +165,16 @@ class _Outline:
             elif not is_inner:
                 extent.side = AROUND if extent.has_landmark else BESIDE
             elif self._tags[extent.first] in SUBHEADINGS and (
-                extent.end == extent.first + 1 or 2 * self._direct_prose[element] > size
+                extent.end == extent.first + 1 or 2 * extent.unboxed_prose > size
             ):
                 extent.side = SECTION
+            elif extent.first <= self._lead < extent.end - 1:
+                extent.side = BODY
             else:
                 extent.side = INSIDE
 
 
-def _extents(blocks: list[Block]) -> dict[Element, _Extent]:
+def _extents(blocks: list[Block], prose: list[float]) -> dict[Element, _Extent]:
     extents: dict[Element, _Extent] = {}
     for at, block in enumerate(blocks):
         element, opened = block.element, []
@@ -167,24 +183,34 @@ def _extents(blocks: list[Block]) -> dict[Element, _Extent]:
             element = element.parent
         extents.update((each, _Extent(at, each.tag in LANDMARKS)) for each in reversed(opened))
         extents[block.element].end = at + 1
+        extents[block.element].unboxed_prose += prose[at]
     for element, extent in reversed(extents.items()):
         if outer := extents.get(element.parent):
             outer.end = max(outer.end, extent.end)
             outer.has_landmark |= extent.has_landmark
+            is_box = element.tag in BOXES or "." in "".join(element.names)
+            if extent.end == extent.first + 1 or not is_box:
+                outer.unboxed_prose += extent.unboxed_prose
     return extents
 
 
 def _steps(tag: str, names: tuple[str, ...], side: str) -> tuple[int, ...]:
     """Parts of a page also get steps without their side, since an advert is one anywhere."""
+    whole, names = "".join(name[1:] for name in names), _telling(names, side)
     words = [name[1:] for name in names]
     pieces = PIECE.findall(" ".join(words)) if side != FRAME else []
-    kind = side if side in (FRAME, SECTION) else "part"
-    general = [f"<{tag}", *words, *(f"~{piece}" for piece in pieces)]
-    return _hashed(side, [f"<{tag}", *names]) + _hashed(f"any {kind}", general)
+    kind = side if side in (FRAME, SECTION, BODY) else "part"
+    general = [f"<{tag}", f"={whole}", *words, *(f"~{piece}" for piece in pieces)]
+    return _hashed(side, [f"<{tag}", f"={whole}", *names]) + _hashed(f"any {kind}", general)
 
 
 def _near_steps(tag: str, names: tuple[str, ...], side: str, distance: int) -> tuple[int, ...]:
-    return _hashed(f"{side} {distance}", [f"<{tag}", *(name[1:] for name in names)])
+    return _hashed(f"{side} {distance}", [f"<{tag}", *(name[1:] for name in _telling(names, side))])
+
+
+def _telling(names: tuple[str, ...], side: str) -> list[str]:
+    """A section's id is mostly its heading, whose single words say nothing about its role."""
+    return [name for name in names if side != SECTION or name.startswith(".")]
 
 
 def _hashed(place: str, steps: list[str]) -> tuple[int, ...]:

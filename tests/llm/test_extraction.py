@@ -41,6 +41,11 @@ SITES = {
     "wrapper named sidebar": f'<div class="layout sidebar-right"><article>{PLAIN}</article></div>',
     "article named comments": f'<article class="post comments-open">{PLAIN}</article>',
     "title in a header": f'<article><header class="entry-header">{TITLE}</header>{TEXT}</article>',
+    "body named ads": f'<article>{TITLE}<div class="article-body has-ads">{TEXT}</div></article>',
+    "title below the site's": '<header><h1>Site</h1></header><article class="post comments-open">'
+    f'{PLAIN.replace("h1>", "h2>")}</article>',
+    "comments like a section": f'<article>{PLAIN}<section id="comments"><h2>Comments</h2>'
+    f"<p>{REMARK}</p></section></article>",
     "linked title": f'<article><h1><a href="/a">{BLOCKS[0]}</a></h1>{TEXT}</article>',
 }
 for name in ("discussion", "related-work", "side-effects"):
