@@ -46,15 +46,17 @@ def join_pieces(spark: SparkSession, joinings: Sequence[Joining]) -> None:
     copies, totals = [], []
     for pieces, names, ending, target in joinings:
         sizes, uri = pieces.sizes(), pieces.uri()
-        first, *others = names = [name for name in names if sizes[name]]
-        *offsets, end = accumulate(sizes[name] for name in names)
+        names = [name for name in names if sizes[name]]
+        *offsets, end = accumulate((sizes[name] for name in names), initial=0)
         totals.append(end + len(ending.encode()))
-        if _is_posix(uri):
+        if not names:
+            pieces.write_text(target, ending)
+        elif _is_posix(uri):
             folder = _located(uri)[1]
-            os.rename(f"{folder}/{first}", f"{folder}/{target}")
+            os.rename(f"{folder}/{names[0]}", f"{folder}/{target}")
             with _opened_at(f"{folder}/{target}", end) as sink:
                 sink.write(ending.encode())
-            placed = zip(others, offsets, strict=True)
+            placed = zip(names[1:], offsets[1:], strict=True)
             copies += [(uri, [name], "", target, offset) for name, offset in placed]
         elif pieces.can_concatenate():
             pieces.write_text(f"{target}-ending", ending)

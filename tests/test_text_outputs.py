@@ -78,6 +78,11 @@ def test_a_store_that_relinks_blocks_needs_no_task(spark, pieces, monkeypatch):
     assert jobs == []
 
 
+def test_a_vector_without_entries_is_an_empty_line(spark, tmp_path):
+    append_lines({str(tmp_path): frames.vector(spark, [])}, ends=[0])
+    assert text_of(tmp_path) == "\n"
+
+
 def test_a_vector_with_known_ends_is_formatted_in_ranges_and_computed_once(spark, tmp_path):
     n_computed = spark.sparkContext.accumulator(0)
 
