@@ -1,4 +1,9 @@
-"""Forward-backward for a linear-chain conditional random field, on many sequences at once."""
+"""Forward-backward for a linear-chain conditional random field, on many sequences at once.
+
+A long sequence is cut into stretches that advance side by side. What each stretch has missed of its
+neighbour is then carried across the cut, for as long as that changes anything. A chain soon forgets
+how it began, so this takes few steps, and the result is that of one pass, up to rounding.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +12,12 @@ from itertools import islice
 import numpy as np
 
 from sparseatoms.llm.sequences import Packed
+from sparseatoms.llm.words import unroll
+
+STRETCH = 512
+
+# Two messages agree if they differ by no more than this many roundings.
+ROUNDINGS = 8
 
 
 class Posterior:
@@ -16,18 +27,24 @@ class Posterior:
     """
 
     def __init__(self, scores: np.ndarray, transitions: np.ndarray, lengths: np.ndarray):
-        self._packed = packed = Packed(lengths)
+        position = unroll(lengths)[1]
+        starts = np.flatnonzero(position % STRETCH == 0)
+        self._packed = packed = Packed(np.diff(starts, append=len(position)))
+        self._follows = np.append(position > 0, False)
         self._moves = np.exp(transitions - transitions.max())
         self._own = np.exp(scores - scores.max(axis=1, keepdims=True))
         self._from_left = self._messages(self._moves, packed.forward)
         self._from_right = self._messages(self._moves.T, packed.backward)
+        cuts = starts[self._follows[starts]]
+        self._carry(self._from_left, self._moves, cuts, 1)
+        self._carry(self._from_right, self._moves.T, cuts - 1, -1)
         joint = self._from_left * self._own * self._from_right
         self.marginals = joint / joint.sum(axis=1, keepdims=True)
 
     def gradients(self, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the negative log-likelihood of `labels`, for the scores and the transitions."""
         truth = np.eye(len(self._moves), dtype=self._own.dtype)[labels]
-        later = np.flatnonzero(~self._packed.is_first)
+        later = np.flatnonzero(self._follows)
         left = (self._from_left * self._own)[later - 1]
         right = (self._from_right * self._own)[later]
         left /= ((left @ self._moves) * right).sum(axis=1, keepdims=True)
@@ -35,7 +52,7 @@ class Posterior:
         return self.marginals - truth, expected_moves - truth[later - 1].T @ truth[later]
 
     def _messages(self, moves: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """What all earlier elements, in the order of `places`, say of each element's label."""
+        """What earlier elements of its stretch, in the order of `places`, say of each label."""
         own = np.empty_like(self._own)
         own[places] = self._own
         messages = np.ones_like(own)
@@ -43,3 +60,13 @@ class Posterior:
             passed = (messages[before] * own[before]) @ moves
             np.divide(passed, passed.sum(axis=1, keepdims=True), out=messages[now])
         return messages[places]
+
+    def _carry(self, messages: np.ndarray, moves: np.ndarray, at: np.ndarray, step: int) -> None:
+        """Renew the messages from the elements `at` on, until they agree with the old ones."""
+        tolerance = ROUNDINGS * np.finfo(messages.dtype).eps
+        while len(at):
+            passed = (messages[at - step] * self._own[at - step]) @ moves
+            passed /= passed.sum(axis=1, keepdims=True)
+            differs = (np.abs(passed - messages[at]) > tolerance * passed).any(axis=1)
+            messages[at] = passed
+            at = at[differs & self._follows[at + max(step, 0)]] + step

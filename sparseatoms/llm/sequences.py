@@ -25,7 +25,6 @@ class Packed:
         starts = run_starts(widths)
         self.forward = starts[position] + rank
         self.backward = starts[lengths[sequence] - 1 - position] + rank
-        self.is_first = position == 0
         self._widths = widths.tolist()
 
     def steps(self) -> Iterator[tuple[slice | None, slice]]:

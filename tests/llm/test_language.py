@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from sparseatoms.llm.language import fit_language_model, identify_languages, keep_identified
+from sparseatoms.llm.language import crf, fit_language_model, identify_languages, keep_identified
 from sparseatoms.llm.language.crf import Posterior
 from sparseatoms.llm.language.model import LanguageModel, words_of
 from sparseatoms.llm.words import CHAIN
@@ -46,6 +46,21 @@ def test_forward_backward_equals_summing_over_all_labellings():
     assert posterior.gradients(labels)[1] == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 512])
+@pytest.mark.parametrize("evidence", [3, 0.01, 0], ids=["clear", "faint", "only at the ends"])
+def test_stretches_give_what_one_pass_over_each_sequence_gives(monkeypatch, stretch, evidence):
+    rng, lengths = np.random.default_rng(0), np.array([1_300, 0, 1, 512, 513, 14])
+    scores = evidence * rng.normal(size=(lengths.sum(), 3))
+    scores[[0, 1_299]] = [9, 0, 0], [0, 4, 0]
+    transitions, labels = 9 * np.eye(3) + rng.normal(size=(3, 3)), rng.integers(3, size=len(scores))
+    monkeypatch.setattr(crf, "STRETCH", len(scores))
+    whole = Posterior(scores, transitions, lengths)
+    monkeypatch.setattr(crf, "STRETCH", stretch)
+    cut = Posterior(scores, transitions, lengths)
+    np.testing.assert_allclose(cut.marginals, whole.marginals, rtol=1e-10)
+    np.testing.assert_allclose(cut.gradients(labels)[1], whole.gradients(labels)[1], atol=1e-8)
+
+
 def test_unseen_texts_get_their_language(spark, model):
     langs = list(SYLLABLES) * 30
     texts = [prose(f"new {k}", 3 + k, lang).upper() for k, lang in enumerate(langs)]
