@@ -22,6 +22,7 @@ from sparseatoms.plans.lineage import pin_counted, scratch_folder
 from sparseatoms.sources.tables import save_tables
 
 GROUP = ["lang", "source"]
+TILE = ["lang", "term", "low", "high"]
 
 # Shares are counted in this many parts. The square of a difference then fits in 64 bits.
 WHOLE = 1_000_000_000
@@ -71,7 +72,7 @@ def audit_sources(
     q = F.expr(settings.share("total", "lang_tokens"))
     terms = postings.withColumn("q", q).where("p > q")
     terms = terms.selectExpr(*GROUP, "term AS item", f"{_divergence('p', 'q')} AS value")
-    pairs = _ranked(_pair_divergences(postings, groups.frame), "pair")
+    pairs = _ranked(_pair_divergences(postings, groups.frame, limits.tile_sources), "pair")
     return pairs.union(_ranked(terms, "term").where(F.col("rank") <= settings.top_terms))
 
 
@@ -85,8 +86,8 @@ def _groups(frequencies: DataFrame, settings: AuditSettings) -> DataFrame:
     return groups.withColumn("p0", F.expr(settings.share("0", "n_tokens")))
 
 
-def _pair_divergences(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    parts = _as_if_disjoint(postings, groups).union(_corrections(postings))
+def _pair_divergences(postings: DataFrame, groups: DataFrame, tile_sources: int) -> DataFrame:
+    parts = _as_if_disjoint(postings, groups).union(_corrections(_tiles(postings, tile_sources)))
     ends = F.least("source", "other").alias("a"), F.greatest("source", "other").alias("b")
     sums = parts.groupBy("lang", *ends).agg(F.sum("value").alias("value"))
     return sums.selectExpr("lang", "stack(2, a, b, b, a) AS (source, item)", "value")
@@ -108,15 +109,34 @@ def _as_if_disjoint(postings: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _corrections(postings: DataFrame) -> DataFrame:
-    """What each term changes for two sources that both use it. Tasks add these up as they go.
+def _tiles(postings: DataFrame, tile_sources: int) -> DataFrame:
+    """Each shared term's postings in slices, of which every two meet in one row of bounded size.
 
-    A term has at most one posting per source, which is what one source has rows in the result.
+    `users` is the slice `high`, and `others` is the slice `low` unless that is the same one.
     """
-    by_term = postings.repartition(shuffle_partitions(postings.sparkSession), "lang", "term")
-    lists = by_term.groupBy("lang", "term").agg(F.expr("collect_list((source, p, p0)) AS users"))
-    firsts = lists.selectExpr("lang", "users", "posexplode(users) AS (place, a)")
-    shared = firsts.selectExpr("lang", "a", "explode(slice(users, 1, place)) AS b")
+    n_slices = f"int(ceil(n_sources / {tile_sources:d}))"
+    sliced = postings.where("n_sources > 1").selectExpr(
+        "lang",
+        "term",
+        "(source, p, p0) AS posting",
+        f"pmod(hash(source), {n_slices}) AS own",
+        f"explode(sequence(0, {n_slices} - 1)) AS met",
+    )
+    placed = sliced.selectExpr(
+        "* EXCEPT (met)", "least(own, met) AS low", "greatest(own, met) AS high"
+    )
+    by_tile = placed.repartition(shuffle_partitions(postings.sparkSession), *TILE).groupBy(TILE)
+    return by_tile.agg(
+        F.expr("collect_list(posting) FILTER (WHERE own = high) AS users"),
+        F.expr("collect_list(posting) FILTER (WHERE own < high) AS others"),
+    )
+
+
+def _corrections(tiles: DataFrame) -> DataFrame:
+    """What each term changes for two sources that both use it. Tasks add these up as they go."""
+    firsts = tiles.selectExpr("*", "posexplode(users) AS (place, a)")
+    partners = "if(low = high, slice(users, 1, place), others)"
+    shared = firsts.selectExpr("lang", "a", f"explode({partners}) AS b")
     both, neither = _divergence("a.p", "b.p"), _divergence("a.p0", "b.p0")
     one_each = f"({_divergence('a.p', 'b.p0')} + {_divergence('a.p0', 'b.p')})"
     value = f"{both} + {neither} - {one_each} AS value"

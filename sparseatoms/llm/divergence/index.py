@@ -31,7 +31,10 @@ from sparseatoms.plans.limits import shuffle_partitions
 from sparseatoms.plans.lineage import pin_measured
 
 PAGES = "shard int, run bigint, is_first boolean, first_key binary, page binary"
-FREQUENCIES = "lang string, term string, source string, count bigint, n_docs bigint, total bigint"
+FREQUENCIES = (
+    "lang string, term string, source string, count bigint, n_docs bigint, total bigint,"
+    " n_sources int"
+)
 
 # The postings that a merge folds at a time, in pages.
 PAGES_PER_BATCH = 32
@@ -45,14 +48,16 @@ class IndexLimits:
         block_bytes: A block is spilled once its dictionary and postings take this much.
         page_postings: The postings of a page, the unit in which runs are sent and read.
         fan_in: About how many runs one heap merges. More take several passes.
+        tile_sources: A term's sources are compared about this many with this many at a time.
     """
 
     block_bytes: int = 48 << 20
     page_postings: int = 8_192
     fan_in: int = 128
+    tile_sources: int = 256
 
     def __post_init__(self) -> None:
-        if self.block_bytes < 1 or self.page_postings < 1 or self.fan_in < 2:
+        if min(self.block_bytes, self.page_postings, self.tile_sources) < 1 or self.fan_in < 2:
             raise ValueError("sizes must be positive, and a merge needs at least two runs")
 
 
@@ -61,10 +66,10 @@ def term_frequencies(
 ) -> DataFrame:
     """The terms that at least `min_docs` documents of their `lang` hold, for each `source` of them.
 
-    `count` is the term's occurrences in that language and source, `n_docs` the documents there
-    that hold it, and `total` its occurrences in the whole language. Terms are the longest runs of
-    ASCII letters and of any characters beyond ASCII, with A to Z lower-cased. Every language and
-    source that occurs also has a row for the empty term, which counts its documents.
+    `count` is the term's occurrences in that language and source, and `n_docs` the documents there
+    that hold it. In the whole language it occurs `total` times, in `n_sources`. Terms are the
+    longest runs of ASCII letters and of any characters beyond ASCII, with A to Z lower-cased. Every
+    language and source that occurs also has a row for the empty term, which counts its documents.
 
     A null `text`, `lang` or `source` is the empty string. Texts of any length are read whole, a
     repeated row counts as another document, and other columns are ignored.
@@ -149,5 +154,6 @@ def _merge_to_frequencies(batches: Batches, limits: IndexLimits, min_docs: int)
                 "count": counts.take(kept),
                 "n_docs": n_docs.take(kept),
                 "total": np.add.reduceat(counts.to_numpy(), firsts)[entry[kept]],
+                "n_sources": entries["postings"].value_lengths().take(entry[kept]),
             }
         )

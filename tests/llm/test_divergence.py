@@ -9,6 +9,7 @@ import pytest
 from sparseatoms.llm.divergence import (
     AuditSettings,
     IndexLimits,
+    audit,
     audit_sources,
     runs,
     term_frequencies,
@@ -84,6 +85,24 @@ def test_the_audit_equals_summing_over_every_term(spark, configure, settings):
     assert_same_rows(audit_sources(docs), plain_audit(corpus()))
 
 
+@pytest.mark.parametrize("tile_sources", [1, 6])
+def test_terms_of_many_sources_are_compared_in_tiles(spark, tile_sources):
+    rows = corpus() + [("en", f"site {k % 40}", f"a b {prose(k, 30)}") for k in range(200)]
+    limits = IndexLimits(tile_sources=tile_sources)
+    found = audit_sources(report_table(spark, rows, DOCS), limits=limits)
+    assert_same_rows(found, plain_audit(rows))
+
+
+def test_a_term_that_all_sources_use_is_never_one_list(spark):
+    postings = spark.range(3_000).selectExpr(
+        "'en' lang", "'the' term", "string(id) source", "2 p", "1 p0", "3000 n_sources"
+    )
+    n_pairs = "size(users) * if(low = high, (size(users) - 1) / 2, size(others))"
+    tiles = audit._tiles(postings, 100)
+    longest, total = tiles.selectExpr("max(size(users) + size(others))", f"sum({n_pairs})").first()
+    assert longest < 300 and total == 3_000 * 2_999 / 2
+
+
 def test_many_spills_and_merge_passes_give_the_plain_frequencies(spark):
     counts, holders, totals, lang_holders = Counter(), Counter(), Counter(), Counter()
     for lang, source, text in corpus():
@@ -93,8 +112,9 @@ def test_many_spills_and_merge_passes_give_the_plain_frequencies(spark):
             holders[*entry, source or ""] += 1
             totals[entry] += n
             lang_holders[entry] += 1
+    n_sources = Counter(key[:2] for key in counts)
     expected = [
-        (*key, counts[key], holders[key], totals[key[:2]])
+        (*key, counts[key], holders[key], totals[key[:2]], n_sources[key[:2]])
         for key in counts
         if lang_holders[key[:2]] >= 3 or not key[1]
     ]
