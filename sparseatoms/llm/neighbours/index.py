@@ -8,7 +8,7 @@ dimension, as in Bachrach and others (RecSys 2014), which turns inner products i
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -61,13 +61,17 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """`postings` has each `vec_id`, its `embedding` and its `lists`, the nearest first."""
+    """`postings` has each `vec_id`, its `embedding` and its `lists`, the nearest first.
+
+    `radius` is the length of the longest vector at the time when the centroids were fitted.
+    """
 
     postings: DataFrame
     graph: CentroidGraph
     list_lengths: np.ndarray
     width: int
-    max_neighbours: int
+    radius: float
+    settings: IndexSettings
 
     def usable_queries(self, queries: DataFrame) -> DataFrame:
         return _usable(queries).where(F.size("embedding") == self.width)
@@ -83,28 +87,35 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     largest = f"sqrt(max({squared_norm('CAST(embedding AS ARRAY<DOUBLE>)')}))"
     usable, found = of_usual_width(_usable(vectors), radius=largest)
     n_rows, width, radius = found["n_rows"], found["width"], found["radius"]
-    rows = _without_surplus_copies(usable, settings.max_neighbours + 1)
     sample_size = settings.sample_values // max(width, 1)
     sample = Vectors.of(sample_of(usable, n_rows, sample_size, settings.seed), width).matrix
     points = np.unique(on_sphere(sample, radius), axis=0) if width else np.ones((1, 1), np.float32)
     n_lists = min(n_rows // settings.list_size, settings.max_lists, len(points) // 2)
     centroids = balanced_centroids(points, n_lists, np.random.default_rng(settings.seed))
-
-    def post(batches: Batches) -> Batches:
-        for batch in in_slices(batches, ROWS_PER_BATCH):
-            lifted = on_sphere(Vectors.of(batch, width).matrix, radius)
-            nearest, chosen = boundary_lists(
-                lifted, centroids, settings.max_replicas, settings.boundary_ratio
-            )
-            offsets = np.append(0, np.cumsum(chosen.sum(axis=1))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(offsets, nearest[chosen].astype(np.int32))
-            yield batch.append_column("lists", lists)
-
-    posted = map_texts(rows, post, f"{rows.schema.toDDL()}, lists array<int>")
-    postings = save_tables(scratch_folder(rows.sparkSession, "index"), postings=posted)["postings"]
+    postings = _posted(usable, centroids, radius, settings)
     lengths, sizes = _list_sizes(postings, len(centroids))
     graph = CentroidGraph.of(centroids, sizes)
-    return VectorIndex(postings, graph, lengths, width, settings.max_neighbours)
+    return VectorIndex(postings, graph, lengths, width, radius, settings)
+
+
+def add_vectors(index: VectorIndex, vectors: DataFrame) -> VectorIndex:
+    """The index with these rows too, posted under its centroids. Earlier postings are not read.
+
+    Rows take no part on the terms of `build_index`, or if their length is not that of the index.
+    An id that is there already then has both vectors. Lists lose their balance if the new rows are
+    unlike the first, so tune the ratio again. An empty index has no centroids, and is refused.
+    """
+    if not index.width:
+        raise ValueError("an empty index cannot grow; build one from the new vectors")
+    centroids = index.graph.centroids
+    added = _posted(index.usable_queries(vectors), centroids, index.radius, index.settings)
+    lengths, sizes = _list_sizes(added, len(centroids))
+    return replace(
+        index,
+        postings=index.postings.unionByName(added),
+        graph=replace(index.graph, sizes=index.graph.sizes + sizes),
+        list_lengths=index.list_lengths + lengths,
+    )
 
 
 def select_lists(
@@ -134,6 +145,26 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
 
 
+def _posted(
+    usable: DataFrame, centroids: np.ndarray, radius: float, settings: IndexSettings
+) -> DataFrame:
+    """The rows with their `lists`, as a written table."""
+
+    def post(batches: Batches) -> Batches:
+        for batch in in_slices(batches, ROWS_PER_BATCH):
+            lifted = on_sphere(Vectors.of(batch, centroids.shape[1] - 1).matrix, radius)
+            nearest, chosen = boundary_lists(
+                lifted, centroids, settings.max_replicas, settings.boundary_ratio
+            )
+            offsets = np.append(0, np.cumsum(chosen.sum(axis=1))).astype(np.int32)
+            lists = pa.ListArray.from_arrays(offsets, nearest[chosen].astype(np.int32))
+            yield batch.append_column("lists", lists)
+
+    rows = _without_surplus_copies(usable, settings.max_neighbours + 1)
+    posted = map_texts(rows, post, f"{rows.schema.toDDL()}, lists array<int>")
+    return save_tables(scratch_folder(rows.sparkSession, "index"), postings=posted)["postings"]
+
+
 def _without_surplus_copies(rows: DataFrame, n_kept: int) -> DataFrame:
     """Of equal vectors, those with the `n_kept` smallest ids. Only digests and ids are shuffled."""
     digest = F.struct(*(F.xxhash64(F.lit(half), "embedding") for half in range(2)))

@@ -56,8 +56,9 @@ def search_index(index: VectorIndex, queries: DataFrame, k: int, ratio: float) -
     rows on either side repeat an id, each pair of ids appears once, with its best score. An empty
     table on either side gives no rows.
     """
-    if not 1 <= k <= index.max_neighbours or not ratio >= 1:
-        raise ValueError(f"need 1 <= k <= {index.max_neighbours}, and a ratio of at least 1")
+    most = index.settings.max_neighbours
+    if not 1 <= k <= most or not ratio >= 1:
+        raise ValueError(f"need 1 <= k <= {most}, and a ratio of at least 1")
     spark, width = queries.sparkSession, index.width
     n_postings = max(TILE_VALUES.of(spark) // max(width, k), POSTINGS_PER_QUERY)
     bundle_of = np.unique(run_starts(index.list_lengths) // n_postings, return_inverse=True)[1]

@@ -5,8 +5,11 @@ import pytest
 
 from sparseatoms.llm.neighbours import (
     IndexSettings,
+    add_vectors,
     build_index,
+    load_index,
     nearest_neighbours,
+    save_index,
     search_index,
     tune_ratio,
 )
@@ -66,6 +69,33 @@ def test_reading_every_list_in_small_tiles_is_exact_among_many_ties(spark, confi
         search_index(index, table, 8, 1.1)
 
 
+def test_a_saved_index_takes_new_vectors_and_finds_them(spark, tmp_path):
+    vectors = made_up("clustered", 1_500)
+    vectors[1_000::7] *= 1.2
+    table, path = embeddings(spark, [*vectors.tolist(), None, [1.0]]), str(tmp_path)
+    first = build_index(table.where("vec_id < 1000"), IndexSettings(list_size=16))
+    with pytest.raises(FileNotFoundError, match="no complete index"):
+        load_index(spark, path)
+    save_index(first, path)
+    loaded = load_index(spark, path)
+    np.testing.assert_equal(vars(loaded.graph), vars(first.graph))
+
+    grown = add_vectors(loaded, table.where("vec_id >= 1000"))
+    assert grown.graph.sizes.sum() == grown.postings.count() == len(vectors)
+    queries = table.where("vec_id % 10 = 0")
+    truth = list(true_neighbours(vectors, range(0, 1_500, 10), 10))
+    assert_same_rows(search_index(grown, queries, 10, math.inf), truth)
+    found = search_index(grown, queries, 10, tune_ratio(grown, queries, 10).ratio).collect()
+    hits = {(row[0], row[2]) for row in found} & {(row[0], row[2]) for row in truth}
+    assert len(hits) / len(truth) > 0.95
+
+
+def test_an_empty_index_can_be_saved_but_cannot_grow(spark, tmp_path):
+    save_index(build_index(embeddings(spark, [])), str(tmp_path))
+    with pytest.raises(ValueError, match="cannot grow"):
+        add_vectors(load_index(spark, str(tmp_path)), embeddings(spark, [[1.0]]))
+
+
 def test_lists_are_even_although_the_clusters_are_not():
     points = made_up("clustered", 20_000)
     centroids = balanced_centroids(points, 200, np.random.default_rng(0))
