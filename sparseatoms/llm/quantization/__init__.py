@@ -1,5 +1,10 @@
 """Compressing embeddings to a few bytes each by product quantization."""
 
-from sparseatoms.llm.quantization.compress import CodeSettings, Compressed, compress_vectors
+from sparseatoms.llm.quantization.compress import (
+    CodeSettings,
+    Compressed,
+    compress_vectors,
+    encode_vectors,
+)
 
-__all__ = ["CodeSettings", "Compressed", "compress_vectors"]
+__all__ = ["CodeSettings", "Compressed", "compress_vectors", "encode_vectors"]

@@ -28,6 +28,8 @@ from sparseatoms.sources.folders import ScratchFolder
 
 ROWS_PER_BATCH = 4_096
 
+LARGEST_COMPONENT = "max(greatest(double(array_max(embedding)), -double(array_min(embedding))))"
+
 
 @dataclass(frozen=True)
 class CodeSettings:
@@ -88,18 +90,11 @@ def compress_vectors(vectors: DataFrame, settings: CodeSettings = CodeSettings()
     equal ids go by their components. An empty table gives no rows and empty codebooks. Vectors
     that cannot be cut evenly, or whose squared distances outgrow 64 bits, are refused.
     """
-    largest = "max(greatest(double(array_max(embedding)), -double(array_min(embedding))))"
-    usable, found = of_usual_width(finite_vectors(vectors), largest=largest)
+    usable, found = of_usual_width(finite_vectors(vectors), largest=LARGEST_COMPONENT)
     width = found["width"]
     if width % settings.n_parts:
         raise ValueError(f"{width} components cannot be cut into {settings.n_parts} equal parts")
-    farthest = 2 * (found["largest"] * settings.scale + 1) * math.sqrt(width / settings.n_parts)
-    if farthest >= math.isqrt(FAR):
-        raise ValueError(f"a component of size {found['largest']} needs a smaller scale")
-
-    scaled = f"transform(row.embedding, x -> floor(double(x) * {settings.scale:d})) AS components"
-    row = F.col("row").dropFields("embedding", "code", "error").alias("row")
-    state = usable.select(F.struct("*").alias("row")).select(row, F.expr(scaled))
+    state = _as_integers(usable, found["largest"], width // settings.n_parts, settings.scale)
     coder = _Coder([_first_codebooks(state, width, settings)], settings.group_size)
     scratch = ScratchFolder(vectors.sparkSession, scratch_folder(vectors.sparkSession, "codes"))
     for _ in range(settings.n_rounds if width else 0):
@@ -109,6 +104,28 @@ def compress_vectors(vectors: DataFrame, settings: CodeSettings = CodeSettings()
     return Compressed(codes, coder.history[-1], settings.scale)
 
 
+def encode_vectors(vectors: DataFrame, codebooks: np.ndarray, scale: int) -> DataFrame:
+    """`code` and `error` under the codebooks of an earlier `compress_vectors`, which do not move.
+
+    Vectors that arrive later thus get codes that mean the same, and a rising error tells when to
+    train again. Odd rows count as in `compress_vectors`, but the length is that of the codebooks.
+    """
+    n_parts, n_entries, part_size = codebooks.shape
+    fitting = finite_vectors(vectors).where(F.size("embedding") == n_parts * part_size)
+    usable, found = of_usual_width(fitting, largest=LARGEST_COMPONENT)
+    state = _as_integers(usable, found["largest"], part_size, scale)
+    return _Coder([codebooks], n_entries).coded(state).select("row.*", "code", "error")
+
+
+def _as_integers(usable: DataFrame, largest: float, part_size: int, scale: int) -> DataFrame:
+    """Each vector's `components`, and as `row` the columns that pass through."""
+    if 2 * (largest * scale + 1) * math.sqrt(part_size) >= math.isqrt(FAR):
+        raise ValueError(f"a component of size {largest} needs a smaller scale")
+    scaled = f"transform(row.embedding, x -> floor(double(x) * {scale:d})) AS components"
+    row = F.col("row").dropFields("embedding", "code", "error").alias("row")
+    return usable.select(F.struct("*").alias("row")).select(row, F.expr(scaled))
+
+
 def _first_codebooks(state: DataFrame, width: int, settings: CodeSettings) -> np.ndarray:
     first = state.orderBy(F.asc_nulls_last("row.vec_id"), "components").limit(settings.n_entries)
     vectors = lists_to_matrix(first.select("components").toArrow()["components"], width)

@@ -3,7 +3,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from sparseatoms.llm.quantization import CodeSettings, compress_vectors
+from sparseatoms.llm.quantization import CodeSettings, compress_vectors, encode_vectors
 from sparseatoms.llm.quantization.bounds import BOUND_STEPS, History
 from sparseatoms.plans.arrow import report_table
 from tests.llm.support import EMBEDDINGS, embeddings, in_order, with_clashes
@@ -56,6 +56,18 @@ def test_codes_equal_those_of_rescanning_everything(spark, configure, settings,
     assert compressed.digest() == hashlib.sha256(numbers.encode()).hexdigest()
 
 
+def test_later_vectors_are_coded_with_the_given_codebooks(spark):
+    rng = np.random.default_rng(0)
+    books, vectors = rng.integers(-3, 3, (2, 9, 3)), rng.normal(size=(50, 6)).astype(np.float32)
+    parts = np.hsplit(np.floor(vectors * 2).astype(int), 2)
+    squares = np.array(list(map(squared_distances, parts, books)))
+    codes = [bytes(code.tolist()) for code in squares.argmin(axis=2).T]
+    table = embeddings(spark, [*vectors.tolist(), None, [np.nan] * 6, *[[1.0] * 4] * 60])
+    expected = zip(range(50), codes, squares.min(axis=2).sum(axis=0).tolist(), strict=True)
+    assert_same_rows(encode_vectors(table, books, scale=2), expected)
+    assert encode_vectors(embeddings(spark, []), books, scale=2).isEmpty()
+
+
 @pytest.mark.parametrize("seed", range(20))
 def test_bounds_hold_and_assignments_are_exact_however_entries_move(seed):
     rng, group_size = np.random.default_rng(seed), 1 + seed % 5
