@@ -13,11 +13,17 @@ from sparseatoms.jobs.completion import complete_matrix
 from sparseatoms.jobs.loads import AtomStore, MatrixStore
 from sparseatoms.jobs.many_atoms import learn_many_atoms
 from sparseatoms.jobs.recordings import compare_files
-from sparseatoms.jobs.recovery import recover_text_run
+from sparseatoms.jobs.recovery import continue_text_run, recover_text_run
 from sparseatoms.jobs.requests import run_requests
 from sparseatoms.jobs.resumable import ResumableFactorization
 from sparseatoms.jobs.suggestions import suggest_columns
-from sparseatoms.jobs.text_files import FORMAT_DEFAULTS, factorize_files, ingest_text
+from sparseatoms.jobs.text_files import (
+    ATOMS_SUFFIX,
+    CODES_SUFFIX,
+    FORMAT_DEFAULTS,
+    factorize_files,
+    ingest_text,
+)
 from sparseatoms.learning.dictionary import learn_dictionary
 from sparseatoms.learning.fit import Outcome
 from sparseatoms.learning.settings import CODE_CHOICES, NORMS, FitSettings
@@ -70,6 +76,14 @@ def recover(spark: SparkSession, args: Namespace) -> None:
     print(f"{n_atoms} finished atoms")
 
 
+def continue_text(spark: SparkSession, args: Namespace) -> None:
+    """Append to the outputs of a text run until they have the given number of atoms."""
+    atoms = f"{args.dictionary}/{args.prefix}{ATOMS_SUFFIX}"
+    codes = f"{args.output}/{args.prefix}{CODES_SUFFIX}"
+    fit = args.atoms, _settings(args), args.seed, args.rng
+    continue_text_run(spark, args.input, atoms, codes, *fit, args.cols)
+
+
 def compare(spark: SparkSession, args: Namespace) -> None:
     """Learn codes from all files of a text matrix, and report how closely each follows them."""
     compare_files(spark, args.input, args.atoms, _settings(args), args.seed, args.output, args.cols)
@@ -242,6 +256,13 @@ def _add_text_jobs(command: Command) -> None:
     _add_width_option(options)
     _add_fit_options(options, several_atoms=True)
 
+    options = command(continue_text, "the codes")
+    options.add_argument("-d", "--dictionary", required=True, help="folder for the atoms")
+    options.add_argument("-x", "--prefix", required=True, help="how the outputs' names begin")
+    _add_width_option(options)
+    _add_generator_option(options)
+    _add_fit_options(options, several_atoms=True)
+
     options = command(recover, "the residual")
     options.add_argument("--atoms", required=True, help="the run's PREFIX_D.txt")
     options.add_argument("--codes", required=True, help="the run's PREFIX_z.txt")

@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparseatoms.functions.arrays import dot
+from sparseatoms.functions.arrays import array_literal, dot
+from sparseatoms.jobs.many_atoms import FACTORS_SCHEMA
+from sparseatoms.jobs.text_files import Watcher, append_atoms
+from sparseatoms.learning.prepare import prepare_matrix
+from sparseatoms.learning.settings import FitSettings
+from sparseatoms.learning.starts import fresh_seed, random_starts
 from sparseatoms.operators.matrix import CELL_KEYS, explode_cells
+from sparseatoms.plans.arrow import report_table
 from sparseatoms.plans.joins import even_join, lookup_join
+from sparseatoms.plans.limits import LITERAL_VALUES
+from sparseatoms.plans.lineage import pin
 from sparseatoms.plans.ordering import key_positions
 from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.atoms_text import read_tokens
@@ -15,7 +25,35 @@ from sparseatoms.sources.csv_files import write_cells_csv
 from sparseatoms.sources.folders import Folder, require_apart
 from sparseatoms.sources.linked_outputs import LinkedOutputs
 from sparseatoms.sources.text import TextSource
-from sparseatoms.sources.text_matrix import InvalidMatrixError, read_text_matrix
+from sparseatoms.sources.text_matrix import InvalidMatrixError, TextMatrix, read_text_matrix
+
+
+class SavedRun(NamedTuple):
+    """A run's matrix and finished atoms: `atoms` by `row_id` and `codes` by `col_id`, as arrays."""
+
+    matrix: TextMatrix
+    n_finished: int
+    atoms: DataFrame | None = None
+    codes: DataFrame | None = None
+
+    def residual_cells(self) -> DataFrame:
+        if not self.n_finished:
+            return explode_cells(self.matrix.rows)
+        cells = explode_cells(even_join(self.matrix.rows, self.atoms, ["row_id"]))
+        difference = f"value - {dot('atoms', 'codes')} AS value"
+        return lookup_join(cells, self.codes, ["col_id"]).selectExpr(*CELL_KEYS, difference)
+
+    def residual(self) -> DataFrame:
+        """A table to learn from. It keeps its rows whole if the codes fit in `LITERAL_VALUES`."""
+        rows = self.matrix.rows
+        if not self.n_finished:
+            return rows
+        if self.n_finished * self.matrix.n_cols > LITERAL_VALUES.of(rows.sparkSession):
+            return pin(self.residual_cells())
+        by_column = self.codes.toArrow().sort_by("col_id")["codes"].to_pylist()
+        codes = array_literal(by_column, "array<double>")
+        vals = f"zip_with(vals, {codes}, (value, codes) -> value - {dot('atoms', 'codes')}) AS vals"
+        return pin(even_join(rows, self.atoms, ["row_id"]).selectExpr("row_id", vals))
 
 
 def recover_text_run(
@@ -35,6 +73,46 @@ def recover_text_run(
     for read in (source, atoms_path, codes_path):
         if isinstance(read, str):
             require_apart(spark, read, residual_path)
+    saved = _read_run(spark, source, atoms_path, codes_path, n_cols)
+    write_cells_csv(saved.residual_cells(), residual_path)
+    return saved.n_finished
+
+
+def continue_text_run(
+    spark: SparkSession,
+    source: TextSource,
+    atoms_path: str,
+    codes_path: str,
+    n_atoms: int,
+    settings: FitSettings,
+    seed: int | None = None,
+    rng: str = "md5",
+    n_cols: int | None = None,
+    watch: Watcher = lambda atom, outcome: None,
+) -> DataFrame:
+    """Append atoms until both outputs have `n_atoms` lines. Returns the new factors, unrounded.
+
+    The saved atoms are checked and subtracted as in `recover_text_run`. Each new one has the start
+    of its number, so with the first run's seed and settings, the only difference from a run that
+    never stopped is the rounding of the saved lines. Missing outputs are begun and full ones are
+    left alone, so a scheduler can repeat the same call until it succeeds.
+    """
+    if n_atoms < 1:
+        raise ValueError(f"n_atoms must be at least 1, not {n_atoms}")
+    if isinstance(source, str):
+        require_apart(spark, source, atoms_path, codes_path)
+    saved = _read_run(spark, source, atoms_path, codes_path, n_cols)
+    matrix, missing = saved.matrix, range(saved.n_finished, n_atoms)
+    if not missing:
+        return report_table(spark, [], FACTORS_SCHEMA)
+    starts = random_starts(missing, fresh_seed() if seed is None else seed, rng, matrix.n_lines)
+    prepared = prepare_matrix(saved.residual(), [starts], n_cols=matrix.n_cols)
+    return append_atoms(prepared, matrix, settings, atoms_path, codes_path, watch, missing.start)
+
+
+def _read_run(
+    spark: SparkSession, source: TextSource, atoms_path: str, codes_path: str, n_cols: int | None
+) -> SavedRun:
     outputs = LinkedOutputs(spark, [atoms_path, codes_path])
     outputs.settle()
     matrix = read_text_matrix(spark, source, n_cols=n_cols)
@@ -46,16 +124,12 @@ def recover_text_run(
     )
     outputs.aligned_parts()
     n_finished = min(n_atoms, n_codes)
-    residual = explode_cells(matrix.rows)
-    if n_finished:
-        finished = f"slice(entries, 1, {n_finished})"
-        atoms = atoms.join(rows, "idx").selectExpr("row_id", f"{finished} AS atoms")
-        codes = codes.selectExpr("idx AS col_id", f"{finished} AS codes")
-        cells = explode_cells(even_join(matrix.rows, atoms, ["row_id"]))
-        difference = f"value - {dot('atoms', 'codes')} AS value"
-        residual = lookup_join(cells, codes, ["col_id"]).selectExpr(*CELL_KEYS, difference)
-    write_cells_csv(residual, residual_path)
-    return n_finished
+    if not n_finished:
+        return SavedRun(matrix, 0)
+    finished = f"slice(entries, 1, {n_finished})"
+    atoms = atoms.join(rows, "idx").selectExpr("row_id", f"{finished} AS atoms")
+    codes = codes.selectExpr("idx AS col_id", f"{finished} AS codes")
+    return SavedRun(matrix, n_finished, atoms, codes)
 
 
 def _saved_vectors(spark: SparkSession, path: str, length: int) -> tuple[DataFrame | None, int]:

@@ -9,9 +9,11 @@ from itertools import pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparseatoms.learning.dictionary import Dictionary, stack_factors
 from sparseatoms.learning.fit import Outcome, Residual, atoms_in_turn, learn_atom
+from sparseatoms.learning.layout import Layout
 from sparseatoms.learning.prepare import prepare_rows
 from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import VectorSource, fresh_seed, random_starts
@@ -136,6 +138,27 @@ def factorize_files(
     return stack_factors(*(read_numbered_csv(spark, path, n_atoms) for path in outputs[:2]))
 
 
+def append_atoms(
+    prepared: Layout,
+    matrix: TextMatrix,
+    settings: FitSettings,
+    atoms_path: str,
+    codes_path: str,
+    watch: Watcher,
+    first_atom: int = 0,
+) -> DataFrame:
+    """Learn an atom from each start of `prepared`, and commit its two lines before the next."""
+    with prepared:
+        fits = []
+        for atom, fit in enumerate(atoms_in_turn(prepared, settings, prepared.starts), first_atom):
+            watch(atom, fit.outcome)
+            finished = Dictionary(prepared, [fit])
+            lines = {atoms_path: finished.atoms(), codes_path: finished.codes()}
+            append_lines(lines, ends=[matrix.n_lines, matrix.n_cols])
+            fits.append(fit)
+        return Dictionary(prepared, fits).factors().withColumn("atom", F.col("atom") + first_atom)
+
+
 def _append_text(
     spark: SparkSession,
     matrix: TextMatrix,
@@ -149,15 +172,7 @@ def _append_text(
         partial(prepare_rows, matrix.rows, [starts], n_cols=matrix.n_cols),
         partial(matrix.write_quarantine, outputs.quarantine),
     )
-    with prepared:
-        fits = []
-        for fit in atoms_in_turn(prepared, settings, prepared.starts):
-            watch(len(fits), fit.outcome)
-            finished = Dictionary(prepared, [fit])
-            lines = {outputs.atoms: finished.atoms(), outputs.codes: finished.codes()}
-            append_lines(lines, ends=[matrix.n_lines, matrix.n_cols])
-            fits.append(fit)
-        return Dictionary(prepared, fits).factors()
+    return append_atoms(prepared, matrix, settings, outputs.atoms, outputs.codes, watch)
 
 
 def _write_csv_stages(

@@ -44,6 +44,9 @@ TASK_VALUES = Limit("spark.sparseatoms.taskValues", 4_000_000)
 # Vectors of a family that are named in the plan and handled side by side. More are joined.
 LITERAL_NAMES = Limit("spark.sparseatoms.literalNames", 32)
 
+# Numbers that are written into a plan as one constant. More are joined as a table.
+LITERAL_VALUES = Limit("spark.sparseatoms.literalValues", 1 << 16)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,7 +13,7 @@ from sparseatoms.jobs.completion import complete_matrix
 from sparseatoms.jobs.loads import AtomStore
 from sparseatoms.jobs.many_atoms import learn_many_atoms
 from sparseatoms.jobs.recordings import compare_files
-from sparseatoms.jobs.recovery import recover_text_run
+from sparseatoms.jobs.recovery import continue_text_run, recover_text_run
 from sparseatoms.jobs.requests import run_requests
 from sparseatoms.jobs.resumable import ResumableFactorization
 from sparseatoms.jobs.suggestions import suggest_columns
@@ -57,20 +57,20 @@ def factorize_text_to_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recover_stopped_text_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The tall matrix less the two atoms that a run had saved as text when it was interrupted."""
-
-    def interrupt_the_third(atom: int, outcome: Outcome) -> None:
-        if atom == 2:
-            raise InterruptedError
-
     folder = scratch_folder(spark, "stopped-factorization")
-    with suppress(InterruptedError):
-        _factorize_tall_text(spark, sf_dir, folder, watch=interrupt_the_third)
-    outputs = f"{folder}/dictionary/tall{ATOMS_SUFFIX}", f"{folder}/codes/tall{CODES_SUFFIX}"
+    outputs = _stop_in_the_third_atom(spark, sf_dir, folder)
     lines, residual = read_table(spark, sf_dir, "tall_lines"), f"{folder}/residual"
     recover_text_run(spark, lines, *outputs, residual, TALL_WIDTH)
     return read_cells_csv(spark, residual)
 
 
+def continue_stopped_text_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The third and fourth atom of the tall matrix, appended to an interrupted run's outputs."""
+    outputs = _stop_in_the_third_atom(spark, sf_dir, scratch_folder(spark, "continued"))
+    lines = read_table(spark, sf_dir, "tall_lines")
+    return continue_text_run(spark, lines, *outputs, 4, TALL_FIT, SEED, n_cols=TALL_WIDTH)
+
+
 def compare_codes_across_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How closely three codes of each file of the tall matrix follow those of all files."""
     lines, folder = read_table(spark, sf_dir, "tall_lines"), scratch_folder(spark, "recordings")
@@ -271,3 +271,15 @@ def _factorize_tall_text(
         seed=SEED,
         **options,
     )
+
+
+def _stop_in_the_third_atom(spark: SparkSession, sf_dir: str, folder: str) -> tuple[str, str]:
+    """The paths of the atoms and codes that an interrupted text run has left."""
+
+    def interrupt(atom: int, outcome: Outcome) -> None:
+        if atom == 2:
+            raise InterruptedError
+
+    with suppress(InterruptedError):
+        _factorize_tall_text(spark, sf_dir, folder, watch=interrupt)
+    return f"{folder}/dictionary/tall{ATOMS_SUFFIX}", f"{folder}/codes/tall{CODES_SUFFIX}"

@@ -33,6 +33,14 @@ def recover_stopped_text_run(tables: Tables):
     return tall.cell_rows(tall.values - sum(saved))
 
 
+def continue_stopped_text_run(tables: Tables):
+    tall = tables.tall()
+    saved = sum(np.outer(atom.u.round(6), atom.z.round(6)) for atom in tall.learn(2, r=8))
+    starts = (model.hashed_draws(42, atom, tall.row_ids) for atom in (2, 3))
+    added = tall.factor_rows(model.factorize(tall.values - saved, starts, 8, 0.01))
+    return [(factor, atom + 2, *entry) for factor, atom, *entry in added]
+
+
 def chain_atom_jobs(tables: Tables):
     cells = run_sql(f"SELECT row_id, col_id, value FROM ({LOAD_CELL_CSV})", tables.folder)
     matrix = Matrix.of_cells(zip(*cells.to_pydict().values(), strict=True))

@@ -132,6 +132,39 @@ def test_a_stopped_text_run_keeps_its_atoms_and_can_be_recovered(
         assert "whole line of 8 numbers" in capsys.readouterr().err
 
 
+@pytest.mark.parametrize("literal_values", [1_000, 1], ids=["as rows", "as cells"])
+def test_a_text_run_is_continued_from_its_outputs_however_often_it_is_started(
+    run, matrix_file, tmp_path, configure, literal_values
+):
+    configure({limits.LITERAL_VALUES: literal_values})
+    command = "continue-text -i @matrix.txt -r 0.375 -z 42 -d @out -o @out -x s -m"
+    for n_atoms in (1, 3):
+        run(f"{command} {n_atoms}")
+    [first] = MATRIX.learn(1, r=3)
+    left = MATRIX.values - np.outer(first.u.round(6), first.z.round(6))
+    starts = (model.hashed_draws(42, atom, MATRIX.row_ids) for atom in (1, 2))
+    atoms = [first, *model.factorize(left, starts, 3, 0.01)]
+    for output, factor in [("s_D.txt", "u"), ("s_z.txt", "z")]:
+        lines = ["".join(f"{x:.6f} " for x in getattr(atom, factor)) + "\n" for atom in atoms]
+        assert text_of(tmp_path / "out" / output) == "".join(lines)
+        unbroken = np.array([getattr(atom, factor) for atom in MATRIX.learn(3, r=3)])
+        assert np.loadtxt(lines) == pytest.approx(unbroken, abs=1e-3)
+
+    before = snapshot(tmp_path / "out")
+    run(f"{command} 2")
+    assert snapshot(tmp_path / "out") == before
+
+
+def test_the_outputs_of_another_matrix_are_not_continued(run, matrix_file, tmp_path, capsys):
+    run("factorize -i @matrix.txt -r 0.375 -m 1 -d @out -o @out -x s")
+    np.savetxt(tmp_path / "shorter.txt", MATRIX.values[:9])
+    before = snapshot(tmp_path / "out")
+    with pytest.raises(SystemExit):
+        run("continue-text -i @shorter.txt -r 0.375 -m 2 -d @out -o @out -x s")
+    assert "whole line of 9 numbers" in capsys.readouterr().err
+    assert snapshot(tmp_path / "out") == before
+
+
 def test_a_run_that_stops_between_an_atoms_two_lines_leaves_them_paired(
     spark, run, matrix_file, tmp_path, monkeypatch, capsys
 ):
