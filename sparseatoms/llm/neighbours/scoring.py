@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -18,9 +19,18 @@ ROWS_PER_BLOCK = 128
 # A matrix product errs by far less than this share of the product of the two norms.
 PRODUCT_ERROR = 1e-12
 
+# A query remembers its best product in this many buckets of ids for each neighbour that it wants.
+BUCKETS_PER_NEIGHBOUR = 4
+
+# Contenders are sifted when there are this many for each neighbour that is wanted.
+CONTENDERS_PER_NEIGHBOUR = 6
+
 # Components that are gathered at a time for the exact scores.
 GATHERED_VALUES = 1 << 17
 
+# A contender is the place of a query, that of a row, and their product.
+NO_CONTENDERS = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+
 
 class Vectors(NamedTuple):
     ids: np.ndarray
@@ -36,7 +46,9 @@ class Ranking:
     """The `k` best of some rows for each query, by falling score and rising id, its own id aside.
 
     Matrix products only pick contenders, as their rounding depends on a row's place in its block.
-    Scores are then summed in the order of the components, so a pair has the same one in any task.
+    A query's best products in `k` different buckets belong to `k` different ids, and so set a bar
+    that most contenders later fail. Only those that stay above it are scored, by sums in the order
+    of the components, so a pair has the same score in any task.
     """
 
     def __init__(self, queries: Vectors, rows: Vectors, k: int):
@@ -45,36 +57,62 @@ class Ranking:
         radius = np.linalg.norm(rows.matrix, axis=1).max(initial=0)
         self._slack = PRODUCT_ERROR * radius * np.linalg.norm(queries.matrix, axis=1)
         self._bar = np.full(len(queries.ids), -np.inf)
-        self._pairs, self._scores, self._n_new = [np.zeros(0, np.int64)], [np.zeros(0)], 0
+        self._tops = np.full((len(queries.ids), BUCKETS_PER_NEIGHBOUR * k), -np.inf)
+        self._contenders, self._n_contenders = [NO_CONTENDERS], 0
+        self._pairs, self._scores = np.zeros(0, np.int64), np.zeros(0)
 
     def compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
         """Score the queries at these places against the rows at those."""
         matrix = self._queries.matrix[queries]
+        room = CONTENDERS_PER_NEIGHBOUR * self._k * len(self._bar)
         for first in range(0, len(rows), ROWS_PER_BLOCK):
             block = rows[first : first + ROWS_PER_BLOCK]
-            query, row = np.nonzero(matrix @ self._rows.matrix[block].T >= self._bar[queries, None])
-            self._add(queries[query], block[row])
-            if self._n_new > 2 * self._k * len(self._bar):
-                self._settle()
+            products = matrix @ self._rows.matrix[block].T
+            places = np.flatnonzero(products >= self._bar[queries, None])
+            query, row = np.divmod(places, len(block))
+            self._add(queries[query], block[row], products.take(places))
+            if self._n_contenders > room:
+                self._sift()
+                # Only ties and repeats stay so many, and no bar tells those apart.
+                if 2 * self._n_contenders > room:
+                    self._settle()
 
     def table(self) -> pa.Table:
+        self._sift()
         self._settle()
-        query, place = np.divmod(self._pairs[0], len(self._ids))
-        columns = [self._queries.ids[query], self._ids[place], self._scores[0]]
+        query, place = np.divmod(self._pairs, len(self._ids))
+        columns = [self._queries.ids[query], self._ids[place], self._scores]
         return pa.table(columns, ["query_id", "vec_id", "score"])
 
-    def _add(self, query: np.ndarray, row: np.ndarray) -> None:
-        others = np.flatnonzero(self._queries.ids[query] != self._rows.ids[row])
-        step = GATHERED_VALUES // self._rows.matrix.shape[1] + 1
-        for some in (others[first : first + step] for first in range(0, len(others), step)):
+    def _add(self, query: np.ndarray, row: np.ndarray, product: np.ndarray) -> None:
+        is_other = self._queries.ids[query] != self._rows.ids[row]
+        query, row, product = query[is_other], row[is_other], product[is_other]
+        n_buckets = self._tops.shape[1]
+        bucket = query * n_buckets + self._id_of_row[row] % n_buckets
+        np.maximum.at(self._tops.ravel(), bucket, product)
+        self._contenders.append((query, row, product))
+        self._n_contenders += len(query)
+
+    def _sift(self) -> None:
+        """Raise each query's bar to its `k`th best bucket, and forget the contenders below it."""
+        kth = np.partition(self._tops, -self._k, axis=1)[:, -self._k]
+        self._bar = np.maximum(self._bar, kth - 2 * self._slack)
+        query, row, product = map(np.concatenate, zip(*self._contenders, strict=True))
+        kept = np.flatnonzero(product >= self._bar[query])
+        self._contenders, self._n_contenders = [(query[kept], row[kept], product[kept])], len(kept)
+
+    def _exact_scores(self, query: np.ndarray, row: np.ndarray) -> Iterator[np.ndarray]:
+        step = GATHERED_VALUES // max(self._rows.matrix.shape[1], 1) + 1
+        for some in (slice(first, first + step) for first in range(0, len(query), step)):
             terms = self._queries.matrix[query[some]] * self._rows.matrix[row[some]]
-            self._scores.append(terms.cumsum(axis=1)[:, -1] + 0.0)
-            self._pairs.append(query[some] * len(self._ids) + self._id_of_row[row[some]])
-        self._n_new += len(others)
+            yield terms.cumsum(axis=1)[:, -1] + 0.0
 
     def _settle(self) -> None:
-        """Keep only the best contenders, and raise the bar of the queries that have enough."""
-        pairs, scores = np.concatenate(self._pairs), np.concatenate(self._scores)
+        """Score the sifted contenders, keep each query's best so far, and raise its bar to them."""
+        [(query, row, _)] = self._contenders
+        self._contenders, self._n_contenders = [NO_CONTENDERS], 0
+        pairs = np.append(self._pairs, query * len(self._ids) + self._id_of_row[row])
+        scores = np.concatenate([self._scores, *self._exact_scores(query, row)])
         order = np.argsort(pairs)
         firsts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
         pairs, scores = pairs[order[firsts]], np.maximum.reduceat(scores[order], firsts)
@@ -83,7 +121,7 @@ class Ranking:
         place = np.arange(len(query)) - np.searchsorted(query, query)
         last, best = order[place == self._k - 1], order[place < self._k]
         self._bar[query[last]] = scores[last] - self._slack[query[last]]
-        self._pairs, self._scores, self._n_new = [pairs[best]], [scores[best]], 0
+        self._pairs, self._scores = pairs[best], scores[best]
 
 
 def best_of(scored: DataFrame, k: int) -> DataFrame:

@@ -15,6 +15,7 @@ from sparseatoms.llm.neighbours import (
 )
 from sparseatoms.llm.neighbours.centroids import CentroidGraph, balanced_centroids, boundary_lists
 from sparseatoms.llm.neighbours.index import select_lists
+from sparseatoms.llm.neighbours.scoring import Ranking, Vectors
 from sparseatoms.llm.neighbours.search import TILE_VALUES
 from sparseatoms.plans.arrow import report_table
 from tests.llm.plain import true_neighbours
@@ -56,6 +57,28 @@ def test_recall_against_brute_force(spark, kind):
         assert index.list_lengths[lists].sum() / 100 < 0.1 * len(vectors)
 
 
+@pytest.mark.parametrize("k", [1, 7, 400])
+@pytest.mark.parametrize("n_ids", [3, 300, 10**6], ids=lambda n_ids: f"{n_ids} ids")
+@pytest.mark.parametrize("noise", [0, 1e-15, 1], ids=["ties", "near ties", "no ties"])
+def test_a_ranking_equals_sorting_all_scores(k, n_ids, noise):
+    rng = np.random.default_rng(k)
+    matrix = rng.integers(-1, 2, (900, 3)) + noise * rng.normal(size=(900, 3))
+    rows = Vectors(rng.integers(n_ids, size=900), matrix)
+    queries = Vectors(np.arange(9), matrix[:9])
+    ranking = Ranking(queries, rows, k)
+    for members in np.array_split(rng.permutation(np.arange(2_000) % 900), 7):
+        for readers in np.array_split(rng.permutation(9), 2):
+            ranking.compare(readers, members)
+
+    expected = []
+    for query_id, query in enumerate(queries.matrix):
+        scores = (matrix * query).cumsum(axis=1)[:, -1]
+        best = dict(sorted(zip(rows.ids.tolist(), scores.tolist(), strict=True)))
+        others = sorted(best.keys() - {query_id}, key=lambda vec_id: (-best[vec_id], vec_id))
+        expected += [(query_id, vec_id, best[vec_id]) for vec_id in others[:k]]
+    assert list(zip(*ranking.table().to_pydict().values(), strict=True)) == expected
+
+
 def test_reading_every_list_in_small_tiles_is_exact_among_many_ties(spark, configure):
     configure(NO_BROADCASTS | {TILE_VALUES: 400})
     vectors = np.random.default_rng(0).integers(-1, 3, (600, 5)).astype(np.float32) + 0.25
