@@ -72,16 +72,20 @@ class History:
     ) -> None:
         """Find the nearest among each point's own entry and those of its open groups."""
         each, former = np.arange(len(rows)), state.entry[rows]
-        squares = np.full((len(rows), len(self._entries)), FAR)
-        squares[each, former] = self.errors(points, former)
-        for start, chosen in zip(self._group_starts, is_open.T, strict=True):
-            group = slice(start, start + self._group_size)
-            squares[chosen, group] = _squares(points[chosen, None] - self._entries[group])
-        state.entry[rows] = nearest = squares.argmin(axis=1)
-        state.upper[rows], state.upper_round[rows] = _at_most(squares[each, nearest]), self._round
-
-        squares[each, nearest] = FAR
-        exact = _at_least(np.minimum.reduceat(squares, self._group_starts, axis=1))
+        best, least, second = np.full((3, len(self._group_starts), len(rows)), FAR)
+        own = former // self._group_size, each
+        best[own], least[own] = former, self.errors(points, former)
+        for group, start in enumerate(self._group_starts):
+            chosen = np.flatnonzero(is_open[:, group])
+            entries, at = self._entries[start : start + self._group_size], (group, chosen)
+            place, least[at], second[at] = _two_nearest(points[chosen], entries)
+            best[at] = start + place
+        nearest = least.argmin(axis=0), each
+        state.entry[rows] = best[nearest]
+        state.upper[rows], state.upper_round[rows] = _at_most(least[nearest]), self._round
+
+        least[nearest] = second[nearest]
+        exact = _at_least(least.T)
         # An entry that has lost its point joins a bound that may date from an earlier round.
         older = np.minimum(state.lower[rows], exact - self._group_moves(state.lower_round[rows]))
         state.lower[rows] = np.where(is_open, exact, older)
@@ -92,6 +96,19 @@ class History:
         return self._largest[since, np.arange(len(self._group_starts))]
 
 
+def _two_nearest(points: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each point's first nearest entry, and its squared distances from that and from the next.
+
+    They are expanded as |p|² - 2·p·e + |e|², so that no array holds all the differences.
+    """
+    squares = np.einsum("ec,cp->ep", -2 * entries, np.ascontiguousarray(points.T))
+    squares += _squares(entries)[:, None]
+    squares += _squares(points)
+    nearest = squares.argmin(axis=0), np.arange(len(points))
+    least, squares[nearest] = squares[nearest], FAR
+    return nearest[0], least, squares.min(axis=0)
+
+
 def _squares(differences: np.ndarray) -> np.ndarray:
     return np.einsum("...i,...i->...", differences, differences)
 
