@@ -91,4 +91,5 @@ def band_size(length: int, share: float) -> int:
 def _thirds(values: np.ndarray, length: int, n_above: int, share: float) -> list[np.ndarray]:
     """The positions of the values above, within and below the band."""
     middle, reach = round(share * length) - n_above, band_size(length, share) // 2
-    return np.split(np.argsort(-values), np.maximum([middle - reach, middle + reach], 0))
+    cuts = np.maximum([middle - reach, middle + reach], 0)
+    return np.split(np.argpartition(-values, cuts[cuts < len(values)]), cuts)

@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from itertools import chain
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,11 +33,17 @@ MAX_FETCHED_VALUES = 1 << 18
 # Stored blocks have about this many numbers, which outweighs the work that is done per block.
 STORED_VALUES = 1 << 20
 
+# Gathering some of a block's lines beats reading them all while they are less than this share.
+GATHERED_SHARE = 0.4
+
 # Cells of a block that are made dense at a time.
 DENSE_CELLS = 1 << 20
 
 PACKED_SCHEMA = "arrays binary"
 
+# Packed arrays start at multiples of this many bytes, so that they can be used where they lie.
+ALIGNMENT = 8
+
 Arrays = Sequence[np.ndarray]
 Merge = Callable[[Arrays, Arrays], Arrays]
 
@@ -63,6 +69,8 @@ class Block(NamedTuple):
 
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product of every line with `vector`."""
+        if len(self.values) == len(self.ids) * len(vector):
+            return self._line_sums((self.values.reshape(-1, len(vector)) * vector).ravel())
         return self._line_sums(self.values * vector.take(self.positions))
 
     def line_squares(self) -> np.ndarray:
@@ -74,8 +82,20 @@ class Block(NamedTuple):
         return np.bincount(self.positions, np.square(self.values), width)
 
     def weighted_sum(self, weights: np.ndarray, width: int) -> np.ndarray:
-        """The sum of the lines, each times its weight."""
-        return np.bincount(self.positions, self.values * np.repeat(weights, self.sizes), width)
+        """The sum of the lines, each times its weight. If few have one, only those are read."""
+        weighted = np.flatnonzero(weights)
+        if len(weighted) < GATHERED_SHARE * len(weights):
+            return self.lines(weighted).weighted_sum(weights[weighted], width)
+        terms = np.repeat(weights, self.sizes) * self.values
+        return np.bincount(self.positions, terms, width).astype(float, copy=False)
+
+    def lines(self, places: np.ndarray) -> Block:
+        """The block of the lines at these places. No entry of the others is touched."""
+        sizes = self.sizes[places]
+        shifts = np.cumsum(self.sizes)[places] - np.cumsum(sizes)
+        entries = np.repeat(shifts, sizes) + np.arange(sizes.sum())
+        positions, values = self.positions[entries], self.values[entries]
+        return Block(self.ids[places], sizes, positions, values, self.extras[places])
 
     def dense_slices(self, width: int) -> Iterator[tuple[slice, np.ndarray]]:
         """The lines as dense matrices of a bounded size, each with its place in the block."""
@@ -89,13 +109,10 @@ class Block(NamedTuple):
             dense[owners, self.positions[entries]] = self.values[entries]
             yield lines, dense
 
-    def dense_lines(self, lines: np.ndarray, width: int) -> np.ndarray:
+    def dense_lines(self, places: np.ndarray, width: int) -> np.ndarray:
         """The lines at these places, as a dense matrix."""
-        row_of = np.full(len(self.ids), -1)
-        row_of[lines] = np.arange(len(lines))
-        rows, dense = np.repeat(row_of, self.sizes), np.zeros((len(lines), width))
-        entries = np.flatnonzero(rows >= 0)
-        dense[rows[entries], self.positions[entries]] = self.values[entries]
+        chosen, dense = self.lines(places), np.zeros((len(places), width))
+        dense[np.repeat(np.arange(len(places)), chosen.sizes), chosen.positions] = chosen.values
         return dense
 
     def _line_sums(self, terms: np.ndarray) -> np.ndarray:
@@ -263,16 +280,28 @@ def _per_line(numbers: np.ndarray, n_lines: int) -> np.ndarray:
 
 
 def pack_arrays(arrays: Arrays) -> pa.RecordBatch:
+    """One record with the arrays in NumPy's file format, one after the other."""
     buffer = io.BytesIO()
     for array in arrays:
         np.save(buffer, array, allow_pickle=False)
+        buffer.write(bytes(-buffer.tell() % ALIGNMENT))
     return pa.record_batch({"arrays": pa.array([buffer.getvalue()], pa.binary())})
 
 
 def unpack_arrays(packed: pa.RecordBatch | pa.Table) -> Iterator[Arrays]:
-    for record in packed["arrays"]:
-        content = record.as_py()
-        buffer, arrays = io.BytesIO(content), []
-        while buffer.tell() < len(content):
-            arrays.append(np.load(buffer))
-        yield arrays
+    """The arrays of each record, as read-only views of its bytes."""
+    for records in pa.chunked_array(packed["arrays"].cast(pa.large_binary())).chunks:
+        if len(records):
+            _, offsets, content = records.buffers()
+            bounds = np.frombuffer(offsets, np.int64)[records.offset :][: len(records) + 1]
+            for start, end in pairwise(bounds.tolist()):
+                yield list(_views(pa.BufferReader(content[start:end])))
+
+
+def _views(record: pa.BufferReader) -> Iterator[np.ndarray]:
+    while record.tell() < record.size():
+        np.lib.format.read_magic(record)
+        shape, by_column, dtype = np.lib.format.read_array_header_1_0(record)
+        content = memoryview(record.read_buffer(math.prod(shape) * dtype.itemsize)).toreadonly()
+        record.read(-record.tell() % ALIGNMENT)
+        yield np.frombuffer(content, dtype).reshape(shape, order="F" if by_column else "C")
