@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Iterator
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,7 @@ from sparseatoms.learning.prepare import prepare_matrix
 from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import HashedStarts
 from sparseatoms.plans.limits import PAGE_VECTORS
+from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.batch_tables import AppendedTable
 from sparseatoms.sources.folders import Folder
 
@@ -30,8 +32,8 @@ def learn_many_atoms(
 ) -> DataFrame:
     """Learn any number of atoms into a new folder, and return its table `factors`.
 
-    Each atom and its code are added to that table as soon as they are finished, and a record
-    `atom,milliseconds` to the CSV folder `run_times`.
+    Each atom and its code are added to that table as soon as they are finished, while they are
+    being subtracted. A record `atom,milliseconds` then goes to the CSV folder `run_times`.
     """
     spark = matrix.sparkSession
     if n_atoms < 1:
@@ -40,26 +42,31 @@ def learn_many_atoms(
         raise ValueError(f"{path} is not empty")
     factors = AppendedTable(spark, f"{path}/factors", FACTORS_SCHEMA)
     run_times, started = Folder(spark, f"{path}/run_times"), time.monotonic()
-    for atom, learned in enumerate(_learn_and_subtract(matrix, n_atoms, settings, seed)):
-        factors.append(atom, learned.factors().withColumn("atom", F.lit(atom)))
+    for atom in _learn_and_subtract(matrix, n_atoms, settings, seed, factors):
         began, started = started, time.monotonic()
         run_times.write_text(f"part-{atom:06d}.csv", f"{atom},{round(1000 * (started - began))}\n")
     return factors.read()
 
 
 def _learn_and_subtract(
-    matrix: DataFrame, n_atoms: int, settings: FitSettings, seed: int
-) -> Iterator[Dictionary]:
-    original_ss = None
-    for page in batched(range(n_atoms), PAGE_VECTORS.of(matrix.sparkSession)):
+    matrix: DataFrame, n_atoms: int, settings: FitSettings, seed: int, factors: AppendedTable
+) -> Iterator[int]:
+    """Yields each atom's number once it is among the `factors`."""
+    spark, original_ss = matrix.sparkSession, None
+    for page in batched(range(n_atoms), PAGE_VECTORS.of(spark)):
         prepared = prepare_matrix(matrix, [HashedStarts(seed, page)])
         original_ss = original_ss or prepared.sum_squares
-        for place in range(len(page)):
+        for place, atom in enumerate(page):
             with prepared as current:
                 target = Residual((), current.sum_squares, original_ss)
                 fit = learn_atom(current, settings, current.starts[place], target)
                 learned = Dictionary(current, [fit])
-                yield learned
-                if place + 1 < len(page):
-                    prepared = current.subtracted(*learned.pairs)
+                numbered = learned.factors().withColumn("atom", F.lit(atom))
+                save = partial(factors.append, atom, numbered)
+                if atom == page[-1]:
+                    save()
+                else:
+                    subtract = partial(current.subtracted, *learned.pairs)
+                    _, prepared = run_together(spark, save, subtract)
+            yield atom
         matrix = learned.residual()
