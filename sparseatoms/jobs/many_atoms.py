@@ -2,6 +2,7 @@
 
 Elsewhere the learner leaves the matrix as it is and corrects each product for all earlier atoms,
 which keeps a sparse matrix sparse. Here every atom is really subtracted, and then forgotten.
+On a mounted checkpoint folder, the steps read the residual of a wide matrix in place.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from sparseatoms.learning.prepare import prepare_matrix
 from sparseatoms.learning.settings import FitSettings
 from sparseatoms.learning.starts import HashedStarts
 from sparseatoms.plans.limits import PAGE_VECTORS
+from sparseatoms.plans.lineage import scratch_folder
 from sparseatoms.plans.parallel import run_together
 from sparseatoms.sources.batch_tables import AppendedTable
-from sparseatoms.sources.folders import Folder
+from sparseatoms.sources.folders import Folder, ScratchFolder
 
 FACTORS_SCHEMA = "factor string, atom int, idx bigint, value double"
 
@@ -42,14 +44,24 @@ def learn_many_atoms(
         raise ValueError(f"{path} is not empty")
     factors = AppendedTable(spark, f"{path}/factors", FACTORS_SCHEMA)
     run_times, started = Folder(spark, f"{path}/run_times"), time.monotonic()
-    for atom in _learn_and_subtract(matrix, n_atoms, settings, seed, factors):
-        began, started = started, time.monotonic()
-        run_times.write_text(f"part-{atom:06d}.csv", f"{atom},{round(1000 * (started - began))}\n")
+    residuals = ScratchFolder(spark, scratch_folder(spark, "residuals"))
+    try:
+        for atom in _learn_and_subtract(matrix, n_atoms, settings, seed, factors, residuals):
+            began, started = started, time.monotonic()
+            record = f"{atom},{round(1000 * (started - began))}\n"
+            run_times.write_text(f"part-{atom:06d}.csv", record)
+    finally:
+        residuals.remove_created(except_for=set())
     return factors.read()
 
 
 def _learn_and_subtract(
-    matrix: DataFrame, n_atoms: int, settings: FitSettings, seed: int, factors: AppendedTable
+    matrix: DataFrame,
+    n_atoms: int,
+    settings: FitSettings,
+    seed: int,
+    factors: AppendedTable,
+    residuals: ScratchFolder,
 ) -> Iterator[int]:
     """Yields each atom's number once it is among the `factors`."""
     spark, original_ss = matrix.sparkSession, None
@@ -66,7 +78,16 @@ def _learn_and_subtract(
                 if atom == page[-1]:
                     save()
                 else:
-                    subtract = partial(current.subtracted, *learned.pairs)
+                    name = residuals.create("after")
+                    folder = _mounted_path(Folder(spark, residuals.path_of(name)))
+                    subtract = partial(current.subtracted, *learned.pairs, folder)
                     _, prepared = run_together(spark, save, subtract)
+                    residuals.remove_created(except_for={name})
             yield atom
         matrix = learned.residual()
+
+
+def _mounted_path(folder: Folder) -> str | None:
+    """The folder's path in the file system of the machines, or None for any other storage."""
+    uri = folder.uri()
+    return uri.removeprefix("file:") if uri.startswith("file:") else None

@@ -195,14 +195,14 @@ class ColumnLayout(Layout):
         cells = self._by_cell(pairs, absent_records, ABSENT_SCHEMA)
         return cells.selectExpr("other_id AS row_id", "line_id AS col_id", "fitted")
 
-    def subtracted(self, pair: Pair) -> ColumnLayout:
+    def subtracted(self, pair: Pair, folder: str | None = None) -> ColumnLayout:
         n_given = len(self.given_codes)
 
         def subtract(block: Block) -> Iterator[Block]:
             code = CodeReader(block).values(pair.code)
             return less_product(block._replace(extras=block.extras[:, :n_given]), code, pair.atom)
 
-        blocks = self._blocks.stored(subtract)
+        blocks = self._blocks.mapped(folder, subtract) if folder else self._blocks.stored(subtract)
         return ColumnLayout(blocks, self._row_ids, self._given_starts, n_given)
 
     def close(self) -> None:
@@ -235,8 +235,11 @@ class ColumnLayout(Layout):
         def merge(left: Arrays, right: Arrays) -> Arrays:
             return list(chain(*map(Band.merged, as_bands(left), as_bands(right), shares.values())))
 
-        zero = list(chain(*map(Band.empty, loads)))
-        bands = as_bands(self._blocks.aggregate(zero, measure, merge, n_entries * (max(loads) + 2)))
+        def finish(whole: Arrays) -> Arrays:
+            return list(chain(*map(Band.narrowed, as_bands(whole), wanted.values())))
+
+        zero, n_values = list(chain(*map(Band.empty, loads))), n_entries * (max(loads) + 2)
+        bands = as_bands(self._blocks.aggregate(zero, measure, merge, n_values, finish))
         missed, self._last_sums = {}, {}
         for (code, each), band in zip(wanted.items(), bands, strict=True):
             if (selected := band.selected(each)) is None:

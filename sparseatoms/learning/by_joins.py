@@ -231,7 +231,7 @@ class CellLayout(Layout):
         every_cell = self.cell_table(pairs).drop("residual")
         return every_cell.join(self._cells, list(CELL_KEYS), "left_anti")
 
-    def subtracted(self, pair: Pair) -> JoinLayout:
+    def subtracted(self, pair: Pair, folder: str | None = None) -> JoinLayout:
         """Only the columns that the code keeps change, and only those become dense."""
         atom = _long_form(self.row_table([pair.atom]))
         code = _long_form(self.column_table([pair.code])).where("value != 0")

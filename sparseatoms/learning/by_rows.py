@@ -219,7 +219,7 @@ class RowLayout(RowModel, Layout):
 
         return blocks.transform(emit, "row_id bigint, vals array<double>")
 
-    def subtracted(self, pair: Pair) -> RowLayout:
+    def subtracted(self, pair: Pair, folder: str | None = None) -> RowLayout:
         (_, evaluate), code = self._scan([pair.atom[WEIGHTS]]), pair.code.values
         blocks = self._blocks.stored(lambda block: less_product(block, evaluate(block)[0], code))
         narrow = len(self._triangle) == len(self._means)

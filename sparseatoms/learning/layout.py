@@ -126,8 +126,11 @@ class Layout(ABC):
         return assemble_dense(cells, ["row_id"])
 
     @abstractmethod
-    def subtracted(self, pair: Pair) -> Layout:
-        """The matrix S - u·zᵀ in a layout of its own, with the same attached vectors."""
+    def subtracted(self, pair: Pair, folder: str | None = None) -> Layout:
+        """The matrix S - u·zᵀ in a layout of its own, with the same attached vectors.
+
+        It may lie in `folder`, which all executors have mounted, and then lasts as long as that.
+        """
 
     @abstractmethod
     def close(self) -> None: ...

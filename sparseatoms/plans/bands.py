@@ -72,6 +72,16 @@ class Band(NamedTuple):
             *(each[kept] for each in (ids, values, loads)),
         )
 
+    def narrowed(self, wanted: Wanted) -> Band:
+        """The band of a whole vector with only the ties of its cutoff, and the same selection."""
+        if (selected := self.selected(wanted)) is None:
+            return self._replace(ids=self.ids[:0], values=self.values[:0], loads=self.loads[:0])
+        above = self.values > selected[0].high
+        tied = (self.values >= selected[0].low) & ~above
+        total = self.total + self.loads[above].sum(axis=0)
+        scalars = self.length, self.n_above + above.sum(), self.floor, self.ceiling
+        return Band(*scalars, total, *(each[tied] for each in self[-3:]))
+
     def selected(self, wanted: Wanted) -> tuple[Cutoff, np.ndarray] | None:
         """The whole vector's cutoff and the sum of the selected loads, if the band proves them."""
         rest = wanted._replace(r=wanted.r - int(self.n_above))

@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import io
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import chain, pairwise
-from typing import NamedTuple
+from pathlib import Path
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,9 @@ GATHERED_SHARE = 0.4
 # Cells of a block that are made dense at a time.
 DENSE_CELLS = 1 << 20
 
+# Cells of a full block that are multiplied at a time, so that their products stay in the CPU cache.
+CACHED_CELLS = 1 << 15
+
 PACKED_SCHEMA = "arrays binary"
 
 # Packed arrays start at multiples of this many bytes, so that they can be used where they lie.
@@ -70,7 +75,9 @@ class Block(NamedTuple):
     def times(self, vector: np.ndarray) -> np.ndarray:
         """The product of every line with `vector`."""
         if len(self.values) == len(self.ids) * len(vector):
-            return self._line_sums((self.values.reshape(-1, len(vector)) * vector).ravel())
+            dense = self.values.reshape(-1, len(vector))
+            slices = np.array_split(dense, math.ceil(dense.size / CACHED_CELLS) or 1)
+            return np.concatenate([np.add.reduceat(s * vector, [0], axis=1)[:, 0] for s in slices])
         return self._line_sums(self.values * vector.take(self.positions))
 
     def line_squares(self) -> np.ndarray:
@@ -84,6 +91,9 @@ class Block(NamedTuple):
     def weighted_sum(self, weights: np.ndarray, width: int) -> np.ndarray:
         """The sum of the lines, each times its weight. If few have one, only those are read."""
         weighted = np.flatnonzero(weights)
+        if len(self.values) == len(self.ids) * width:
+            dense = self.values.reshape(len(self.ids), width)
+            return np.einsum("l,lp->p", weights[weighted], dense[weighted], dtype=float)
         if len(weighted) < GATHERED_SHARE * len(weights):
             return self.lines(weighted).weighted_sum(weights[weighted], width)
         terms = np.repeat(weights, self.sizes) * self.values
@@ -172,9 +182,25 @@ class Blocks:
                 yield pack_arrays(matrix).append_column("extras", pa.array([extras.tobytes()]))
 
         packed = map_batches(self.frame, task, f"{PACKED_SCHEMA}, extras binary")
-        placed = packed.selectExpr("*", "spark_partition_id() AS part")
-        pinned, found = pin_measured(placed, n_partitions="coalesce(max(part) + 1, 0)")
-        return Blocks(pinned.persist(), _decode_stored, **found)
+        return _cached(packed, _decode_stored)
+
+    def mapped(self, folder: str, change: Callable[[Block], Iterable[Block]]) -> Blocks:
+        """A copy for very many passes, in a folder that every executor has mounted.
+
+        The DataFrame has only the names of the files, which tasks map into their memory. So a pass
+        does not copy the matrix from the JVM to Python. The blocks last as long as the folder.
+        """
+        read = self._reader()
+
+        def task(batches: Batches) -> Batches:
+            Path(folder).mkdir(parents=True, exist_ok=True)
+            for block in _enlarged(chain.from_iterable(map(change, read(batches)))):
+                path = Path(folder, uuid.uuid4().hex)
+                with path.open("xb") as file:
+                    _write_arrays(file, block)
+                yield pa.record_batch({"path": [str(path)]})
+
+        return _cached(map_batches(self.frame, task, "path string"), _decode_mapped)
 
     def release(self) -> None:
         """Drop the cached copy. The blocks stay readable."""
@@ -204,6 +230,7 @@ class Blocks:
         measure: Callable[[Block], Arrays],
         merge: Merge = add_arrays,
         n_values: int | None = None,
+        finish: Callable[[Arrays], Arrays] = list,
     ) -> Arrays:
         """`merge_partials` for what `measure` finds in each block."""
         read = self._reader()
@@ -211,7 +238,8 @@ class Blocks:
         def partials(batches: Batches) -> Iterator[Arrays]:
             return map(measure, read(batches))
 
-        return merge_partials(self.frame, self.n_partitions, partials, zero, merge, n_values)
+        frame, n_partitions = self.frame, self.n_partitions
+        return merge_partials(frame, n_partitions, partials, zero, merge, n_values, finish)
 
     def _reader(self) -> Callable[[Batches], Iterator[Block]]:
         decode = self.decode
@@ -225,24 +253,29 @@ def merge_partials(
     zero: Arrays,
     merge: Merge = add_arrays,
     n_values: int | None = None,
+    finish: Callable[[Arrays], Arrays] = list,
 ) -> Arrays:
     """Merge the partial results of a table's rows, first within tasks and then in a tree.
 
-    `n_values` is the most numbers that a result can have, if that is more than `zero` has.
+    `n_values` is the most numbers that a result can have, if that is more than `zero` has. If the
+    tree ends in one task, `finish` may drop from its result what only further merges would need.
     """
 
-    def merged(partials: Iterator[Arrays]) -> Batches:
-        first = next(partials, None)
-        if first is not None:
-            yield pack_arrays(reduce(merge, partials, first))
+    def merging(rows: DataFrame, read: Callable[[Batches], Iterator[Arrays]]) -> DataFrame:
+        last_step = finish if n_partials == 1 else list
+
+        def task(batches: Batches) -> Batches:
+            found = read(batches)
+            if (first := next(found, None)) is not None:
+                yield pack_arrays(last_step(reduce(merge, found, first)))
 
-    def leaf(batches: Batches) -> Batches:
-        return merged(partials_of(batches))
+        return map_batches(rows, task, PACKED_SCHEMA)
 
-    def node(batches: Batches) -> Batches:
-        return merged(arrays for batch in batches for arrays in unpack_arrays(batch))
+    def unpacked(batches: Batches) -> Iterator[Arrays]:
+        return (arrays for batch in batches for arrays in unpack_arrays(batch))
 
-    partials, n_partials = map_batches(frame, leaf, PACKED_SCHEMA), n_partitions
+    n_partials = n_partitions
+    partials = merging(frame, partials_of)
     if n_partials is None:
         partials, n_partials, _ = pin_counted(partials)
     n_values = n_values or max(sum(np.size(array) for array in zero), 1)
@@ -250,10 +283,16 @@ def merge_partials(
     n_fetched = np.clip(MAX_FETCHED_VALUES // n_values, 1, MAX_FAN_IN)
     while n_partials > n_fetched:
         n_partials = math.ceil(n_partials / fan_in)
-        partials = map_batches(partials.repartition(n_partials), node, PACKED_SCHEMA)
+        partials = merging(partials.repartition(n_partials), unpacked)
     return reduce(merge, unpack_arrays(partials.toArrow()), zero)
 
 
+def _cached(frame: DataFrame, decode: Callable[[pa.RecordBatch], Iterable[Block]]) -> Blocks:
+    placed = frame.selectExpr("*", "spark_partition_id() AS part")
+    pinned, found = pin_measured(placed, n_partitions="coalesce(max(part) + 1, 0)")
+    return Blocks(pinned.persist(), decode, **found)
+
+
 def _enlarged(blocks: Iterable[Block]) -> Iterator[Block]:
     """Successive blocks, joined until they have `STORED_VALUES`."""
     remaining = iter(blocks)
@@ -275,6 +314,13 @@ def _decode_stored(batch: pa.RecordBatch) -> Iterator[Block]:
         yield Block(ids, *entries, _per_line(np.frombuffer(extras.as_py()), len(ids)))
 
 
+def _decode_mapped(batch: pa.RecordBatch) -> Iterator[Block]:
+    for path in batch["path"].to_pylist():
+        with pa.memory_map(path) as file:
+            content = file.read_buffer()
+        yield Block(*_views(pa.BufferReader(content)))
+
+
 def _per_line(numbers: np.ndarray, n_lines: int) -> np.ndarray:
     return numbers.reshape(n_lines, len(numbers) // n_lines)
 
@@ -282,9 +328,7 @@ def _per_line(numbers: np.ndarray, n_lines: int) -> np.ndarray:
 def pack_arrays(arrays: Arrays) -> pa.RecordBatch:
     """One record with the arrays in NumPy's file format, one after the other."""
     buffer = io.BytesIO()
-    for array in arrays:
-        np.save(buffer, array, allow_pickle=False)
-        buffer.write(bytes(-buffer.tell() % ALIGNMENT))
+    _write_arrays(buffer, arrays)
     return pa.record_batch({"arrays": pa.array([buffer.getvalue()], pa.binary())})
 
 
@@ -298,6 +342,12 @@ def unpack_arrays(packed: pa.RecordBatch | pa.Table) -> Iterator[Arrays]:
                 yield list(_views(pa.BufferReader(content[start:end])))
 
 
+def _write_arrays(file: BinaryIO, arrays: Arrays) -> None:
+    for array in arrays:
+        np.save(file, array, allow_pickle=False)
+        file.write(bytes(-file.tell() % ALIGNMENT))
+
+
 def _views(record: pa.BufferReader) -> Iterator[np.ndarray]:
     while record.tell() < record.size():
         np.lib.format.read_magic(record)

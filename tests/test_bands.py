@@ -1,6 +1,7 @@
 """Selecting a code and multiplying with it in one pass."""
 
 from functools import partial, reduce
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparseatoms import FitSettings
+from sparseatoms.jobs.many_atoms import learn_many_atoms
 from sparseatoms.learning.dictionary import Dictionary
 from sparseatoms.learning.fit import atoms_in_turn
 from sparseatoms.learning.prepare import prepare_cells
@@ -17,6 +19,7 @@ from sparseatoms.plans import blocks, limits
 from sparseatoms.plans.bands import Band, band_size
 from sparseatoms.plans.selection import Wanted
 from tests.support import frames
+from tests.support.compare import assert_same_rows
 from tests.support.dense_tables import Matrix
 from tests.support.jobs import counting_jobs
 
@@ -59,6 +62,15 @@ def test_random_parts_need_only_a_narrow_band(r):
     assert np.flatnonzero(band.selected(Wanted(r, 1.0))[1]).tolist() == largest(values, r)
 
 
+@pytest.mark.parametrize("r", [1, 500, 4_000])
+def test_a_finished_band_keeps_only_the_ties_of_its_cutoff(r):
+    values = np.random.default_rng(r).permutation(np.repeat(np.arange(2_000.0), 2))
+    narrowed = band_of(values, 25, r / 4_000).narrowed(Wanted(r, 1.0))
+    fetched = Band.empty(4_000).merged(narrowed, r / 4_000)
+    assert len(narrowed.ids) == 2
+    assert np.flatnonzero(fetched.selected(Wanted(r, 1.0))[1]).tolist() == largest(values, r)
+
+
 def trending(n_cols: int) -> np.ndarray:
     """Columns whose scores rise with their id, so that no range of them is a fair sample."""
     rng = np.random.default_rng(0)
@@ -90,3 +102,22 @@ def test_passes_of_a_step_on_a_wide_matrix(
     assert jobs == [8] * jobs_per_step * sum(each.steps for each in fits)
     expected = Matrix(dense, range(6), range(20_000)).learn(2, epsilon=1e-6, max_steps=N_STEPS)
     np.testing.assert_allclose(codes, [atom.z for atom in expected], atol=1e-9)
+
+
+def test_many_atoms_read_their_residuals_in_place_and_leave_none(spark, monkeypatch, tmp_path):
+    mapped, folders = blocks.Blocks.mapped, []
+
+    def noted(self, folder, change):
+        assert not any(each.exists() for each in folders[:-1])
+        copy = mapped(self, folder, change)
+        folders.append(Path(folder))
+        assert {Path(row.path).parent for row in copy.frame.collect()} == {folders[-1]}
+        return copy
+
+    monkeypatch.setattr(blocks.Blocks, "mapped", noted)
+    monkeypatch.setattr(blocks, "MAX_FETCHED_VALUES", 1)
+    matrix = Matrix(trending(400), range(6), range(400))
+    fit = FitSettings(1 / 8, max_steps=N_STEPS)
+    factors = learn_many_atoms(frames.cells(spark, matrix.values), 4, fit, 42, str(tmp_path))
+    assert len(folders) == 3 and not any(each.exists() for each in folders)
+    assert_same_rows(factors, matrix.factor_rows(matrix.learn(4, max_steps=N_STEPS)))
