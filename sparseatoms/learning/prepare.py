@@ -20,7 +20,13 @@ from sparseatoms.operators.matrix import CELL_KEYS, explode_cells, matrix_index
 from sparseatoms.operators.vectors import finite_records, sum_by_key
 from sparseatoms.plans.arrow import lists_to_matrix
 from sparseatoms.plans.blocks import Blocks
-from sparseatoms.plans.limits import MODEL_VALUES, SUMMARY_WIDTH, WIDE_RATIO, fetch_at_most
+from sparseatoms.plans.limits import (
+    FETCHED_COLUMNS,
+    MODEL_VALUES,
+    SUMMARY_WIDTH,
+    WIDE_RATIO,
+    fetch_at_most,
+)
 
 Sources = Sequence[VectorSource]
 
@@ -54,7 +60,9 @@ def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ())
     estimates = (f"hll_sketch_estimate(hll_sketch_agg({key}))" for key in CELL_KEYS)
     n_records, n_rows, n_cols = records.selectExpr("count(*)", *estimates).first()
     longest = _longest_short_axis(spark, starts, codes)
-    is_wide = n_cols > max(WIDE_RATIO.of(spark) * n_rows, SUMMARY_WIDTH.of(spark))
+    has_long_codes = n_cols > FETCHED_COLUMNS.of(spark)
+    wide_ratio = min(WIDE_RATIO.of(spark), 1) if has_long_codes else WIDE_RATIO.of(spark)
+    is_wide = n_cols > max(wide_ratio * n_rows, SUMMARY_WIDTH.of(spark))
 
     if n_cols <= longest and not is_wide:
         columns = _fetch_axis(matrix_index(records, "col_id"), codes, longest)

@@ -32,6 +32,9 @@ SUMMARY_WIDTH = Limit("spark.sparseatoms.summaryWidth", 256)
 # Columns per row beyond which a matrix is stored by column, so that its codes stay distributed.
 WIDE_RATIO = Limit("spark.sparseatoms.wideRatio", 32)
 
+# Columns of a matrix whose scores are fetched at every step. More of them stay on the cluster.
+FETCHED_COLUMNS = Limit("spark.sparseatoms.fetchedColumns", 1 << 16)
+
 # Scores of all running fits that are fetched for a selection. More are narrowed down first.
 SELECTION_VALUES = Limit("spark.sparseatoms.selectionValues", 262_144)
 
