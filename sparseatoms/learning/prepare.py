@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -52,7 +53,8 @@ def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ())
 
     Failed readings and records without an id are dropped, and repeats add up. Estimated counts
     suggest which axis is the short one; its ids are fetched only if they fit in `MODEL_VALUES`.
-    Without a short axis, joins on single cells are left for rows that are too long for a task.
+    More than `FETCHED_COLUMNS` columns stay on the cluster. Joins on single cells are left for a
+    matrix without a short axis that has a row too long for a task.
     """
     spark = records.sparkSession
     records = usable_records(records)
@@ -64,6 +66,13 @@ def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ())
     wide_ratio = min(WIDE_RATIO.of(spark), 1) if has_long_codes else WIDE_RATIO.of(spark)
     is_wide = n_cols > max(wide_ratio * n_rows, SUMMARY_WIDTH.of(spark))
 
+    @cache
+    def by_segments() -> SegmentLayout | None:
+        n_blocks = count_blocks(records, n_records, count_vectors([*starts, *codes]))
+        return SegmentLayout(records, n_blocks, starts, codes) if n_blocks else None
+
+    if has_long_codes and not is_wide and (layout := by_segments()):
+        return layout
     if n_cols <= longest and not is_wide:
         columns = _fetch_axis(matrix_index(records, "col_id"), codes, longest)
         if columns is not None:
@@ -75,9 +84,7 @@ def prepare_cells(records: DataFrame, starts: Sources = (), codes: Sources = ())
             lines = attach(_gather(cells, "col_id", "row_id"), codes)
             blocks = Blocks.of_sparse(lines.sortWithinPartitions(F.xxhash64("idx")), rows.ids)
             return ColumnLayout(blocks.stored(), rows.ids, rows.vectors, count_vectors(codes))
-    if n_blocks := count_blocks(records, n_records, count_vectors([*starts, *codes])):
-        return SegmentLayout(records, n_blocks, starts, codes)
-    return JoinLayout(cells, starts, codes)
+    return by_segments() or JoinLayout(cells, starts, codes)
 
 
 def prepare_for_joins(records: DataFrame, starts: Sources = (), codes: Sources = ()) -> Layout:

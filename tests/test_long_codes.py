@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 
 from sparseatoms import FitSettings, learn_dictionary
+from sparseatoms.learning.given import refine_atoms
 from tests.support import frames, model
 
-N_COLS = 72_000
+N_ROWS, N_COLS = 90_000, 72_000
 SCORE_BYTES = 8 * N_COLS
 TWO_STEPS = FitSettings(1 / 8, epsilon=0.0, max_steps=2)
 
@@ -54,3 +55,13 @@ def test_a_moderately_wide_matrix_has_only_its_rows_fetched(spark, fetched):
     learned = learn_dictionary(spark.createDataFrame(records), 1, TWO_STEPS, 42)
     assert max(fetched) < SCORE_BYTES / 2
     assert_first_atom(learned.atoms(), learned.codes(), records, N_COLS // 20)
+
+
+def test_refining_guesses_fetches_no_scores_of_all_columns(spark, fetched):
+    records, starts = random_records(N_ROWS), np.random.default_rng(1).normal(size=(2, N_ROWS))
+    names, ids = np.indices(starts.shape).reshape(2, -1)
+    guesses = spark.createDataFrame(pa.table({"name": names, "idx": ids, "value": starts.ravel()}))
+    refined = refine_atoms(spark.createDataFrame(records), guesses, "name", TWO_STEPS)
+    assert sum(fetched) < len(starts) * SCORE_BYTES
+    expected = [two_steps(records, start)[0] for start in starts]
+    np.testing.assert_allclose(frames.as_matrix(refined["atoms"]), expected, atol=1e-9)
