@@ -72,9 +72,9 @@ def _finished_rows(
     page_size = max(MODEL_VALUES.of(records.sparkSession) // (len(codes) + 2), top)
     for first in range(0, placed.n_rows, page_size):
         page = placed.frame.where(F.col("place").between(first, first + page_size - 1))
-        fetched = page.toArrow().sort_by("col_id")
+        fetched = page.select("col_id", "point").toArrow().sort_by("col_id")
         if first:
-            strongest = double_literal((1 + BOUND_SLACK) * fetched["norm"].to_numpy().max())
+            strongest = double_literal((1 + BOUND_SLACK) * page.agg(F.max("norm")).first()[0])
             bar = f"greatest(array_min(scores), {double_literal(min_score)})"
             is_open = F.expr(f"sqrt({squared_norm('weights')}) * {strongest} >= {bar}")
             rows = pin_counted(rows).frame

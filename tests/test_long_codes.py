@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from sparseatoms import FitSettings, learn_dictionary
+from sparseatoms.jobs.suggestions import suggest_columns
 from sparseatoms.learning.given import refine_atoms
 from tests.support import frames, model
 
@@ -65,3 +66,14 @@ def test_refining_guesses_fetches_no_scores_of_all_columns(spark, fetched):
     assert sum(fetched) < len(starts) * SCORE_BYTES
     expected = [two_steps(records, start)[0] for start in starts]
     np.testing.assert_allclose(frames.as_matrix(refined["atoms"]), expected, atol=1e-9)
+
+
+def test_suggestions_fetch_only_the_columns_that_a_code_keeps(spark, fetched):
+    records = random_records(N_ROWS)
+    suggested = suggest_columns(spark.createDataFrame(records), 1, TWO_STEPS, 42, top=1)
+    assert max(fetched) < SCORE_BYTES / 2
+    u, z = two_steps(records, model.hashed_draws(42, 0, range(N_ROWS)))
+    scores, seen = np.outer(u[:50], z), records.to_pandas().query("row_id < 50")
+    scores[seen["row_id"], seen["col_id"]] = 0
+    expected = {row: each.argmax() for row, each in enumerate(scores) if each.max() > 1e-9}
+    assert {row.row_id: row.col_id for row in suggested.where("row_id < 50").collect()} == expected
