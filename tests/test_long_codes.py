@@ -8,6 +8,7 @@ from sparseatoms import FitSettings, learn_dictionary
 from sparseatoms.jobs.suggestions import suggest_columns
 from sparseatoms.learning.given import refine_atoms
 from tests.support import frames, model
+from tests.support.losses import losing_executors
 
 N_ROWS, N_COLS = 90_000, 72_000
 SCORE_BYTES = 8 * N_COLS
@@ -77,3 +78,12 @@ def test_suggestions_fetch_only_the_columns_that_a_code_keeps(spark, fetched):
     scores[seen["row_id"], seen["col_id"]] = 0
     expected = {row: each.argmax() for row, each in enumerate(scores) if each.max() > 1e-9}
     assert {row.row_id: row.col_id for row in suggested.where("row_id < 50").collect()} == expected
+
+
+def test_a_saved_factorization_fetches_no_scores_of_all_columns(spark, fetched, tmp_path):
+    records = random_records(N_ROWS)
+    with losing_executors(spark):
+        learned = learn_dictionary(spark.createDataFrame(records), 1, TWO_STEPS, 42)
+    saved = learned.save(str(tmp_path))
+    assert sum(fetched) < SCORE_BYTES
+    assert_first_atom(saved["atoms"], saved["codes"], records, N_ROWS)
