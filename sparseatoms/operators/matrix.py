@@ -7,6 +7,7 @@ sums are pre-aggregated, so a row or column may hold any share of the cells.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from sparseatoms.operators.generate import FewNames, few_names, shared_positions
 from sparseatoms.operators.ranking import top_r
 from sparseatoms.operators.vectors import finite_records, sum_by_key, vector_norm, zero_fill
 from sparseatoms.plans.joins import lookup_join, many_to_many_join
+from sparseatoms.plans.limits import GROUPED_RECORDS
 from sparseatoms.plans.lineage import pin, pin_counted
 from sparseatoms.plans.ordering import key_positions
 from sparseatoms.plans.parallel import run_together
@@ -136,9 +138,16 @@ def axis_norms(cells: DataFrame) -> DataFrame:
 
 
 def profile_matrix(records: DataFrame) -> DataFrame:
-    """One row of exact counts, density and energy, from a single scan of the records."""
+    """One row of exact counts, density and energy, from a count and one scan of the records.
+
+    Most cells have one record, so grouping them where they are read would hold a whole file split
+    in memory and save little. They are dealt over as many tasks as their number calls for instead.
+    """
+    spark = records.sparkSession
+    n_tasks = math.ceil(records.count() / GROUPED_RECORDS.of(spark))
+    dealt = records.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *CELL_KEYS)
     reading = F.expr(f"if({is_finite('value')}, value, NULL)")
-    cells = records.groupBy(*CELL_KEYS).agg(
+    cells = dealt.groupBy(*CELL_KEYS).agg(
         F.count("*").alias("n_all"), F.count(reading).alias("n_used"), F.sum(reading).alias("cell")
     )
     return cells.selectExpr(

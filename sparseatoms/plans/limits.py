@@ -44,6 +44,9 @@ PAGE_VECTORS = Limit("spark.sparseatoms.pageVectors", 64)
 # Cells of a matrix that one task may fit alone, in some 300 MB. Larger ones are distributed.
 TASK_VALUES = Limit("spark.sparseatoms.taskValues", 4_000_000)
 
+# Records that one task of a profile adds up into cells. More are dealt over more tasks.
+GROUPED_RECORDS = Limit("spark.sparseatoms.groupedRecords", 1_000_000)
+
 # Vectors of a family that are named in the plan and handled side by side. More are joined.
 LITERAL_NAMES = Limit("spark.sparseatoms.literalNames", 32)
 

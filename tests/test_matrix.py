@@ -52,3 +52,14 @@ def test_elements_keep_their_position_when_others_are_dropped(spark):
 def test_profile_of_a_matrix_without_cells(spark):
     profile = matrix.profile_matrix(frames.records(spark, [(0, 0, None)]))
     assert profile.first() == (1, 1, 0, 0, 0, 0, None, 0)
+
+
+def test_a_profile_deals_records_over_tasks_before_it_groups_them(spark, configure):
+    configure({"spark.sparseatoms.groupedRecords": 10})
+    n_tasks = spark.sparkContext.defaultParallelism + 5
+    one_split = spark.range(10 * n_tasks, numPartitions=1)
+    records = one_split.selectExpr("id div 10 AS row_id", "id % 5 AS col_id", "1D AS value")
+    profile, n_cells = matrix.profile_matrix(records), 5 * n_tasks
+    _, before_dealing = frames.final_plan(profile).split(f", {n_tasks}), REPARTITION_BY_NUM")
+    assert "Aggregate" not in before_dealing
+    assert profile.first() == (2 * n_cells, 0, n_tasks, 5, n_cells, n_cells, 1.0, 4.0 * n_cells)
