@@ -10,6 +10,7 @@ two per block for a column that is in every row. The matrix does not move.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
@@ -26,8 +27,15 @@ from sparseatoms.learning.dense import STORED_SCHEMA, axis_records, stack, store
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Pair
 from sparseatoms.learning.segments import Segment, SegmentCode, Segments, Sum
 from sparseatoms.learning.starts import VectorSource, attach, count_vectors
-from sparseatoms.plans.arrow import Batches, map_batches
-from sparseatoms.plans.blocks import MAX_MERGED_VALUES, Arrays, Block, Blocks
+from sparseatoms.plans.arrow import Batches, map_batches, matrix_to_lists
+from sparseatoms.plans.blocks import (
+    MAX_MERGED_VALUES,
+    PACKED_SCHEMA,
+    Arrays,
+    Block,
+    Blocks,
+    pack_arrays,
+)
 from sparseatoms.plans.limits import MODEL_VALUES
 from sparseatoms.plans.lineage import pin_measured
 from sparseatoms.plans.parts import (
@@ -36,12 +44,12 @@ from sparseatoms.plans.parts import (
     delivered,
     letter,
     map_parts,
-    part_record,
     placed,
     side_by_side,
 )
 from sparseatoms.plans.selection import KEEP_ALL, KEEP_NONE
 
+BLOCK_SCHEMA = f"{PACKED_SCHEMA}, row_ids array<bigint>, n_used bigint"
 INDEX_SCHEMA = "idx bigint, part int"
 
 # Makes records of a block, given its number, its columns' ids, and entries of atoms and of codes.
@@ -86,9 +94,9 @@ class SegmentLayout(CellLayout):
         """`records` are finite and may repeat a cell. `n_blocks` comes from `count_blocks`."""
         self.spark, self._sources, self._n_blocks = records.sparkSession, (starts, codes), n_blocks
         by_block = records.repartitionById(n_blocks, F.expr(_block_of_row(n_blocks)))
-        numbered = by_block.selectExpr("*", "spark_partition_id() AS part")
-        packed = map_batches(numbered, _pack_rows, f"{PART_SCHEMA}, n_used bigint")
-        pinned, found = pin_measured(packed, n_used="sum(n_used)")
+        packed = map_batches(by_block, pack_rows, BLOCK_SCHEMA)
+        numbered = packed.selectExpr("*", "spark_partition_id() AS part")
+        pinned, found = pin_measured(numbered, n_used="sum(n_used)")
         self._rows = placed(pinned, n_blocks).persist()
         rows = side_by_side(rows=self._rows)
         self._cells = map_parts(rows, _cell_records, "row_id bigint, col_id bigint, value double")
@@ -108,7 +116,7 @@ class SegmentLayout(CellLayout):
         self.n_cols = self._columns.length
         self.sum_squares = self.column_table([]).agg(F.sum("sum_squares")).first()[0]
         self.empty_code = SegmentCode(Sum(), KEEP_NONE, 0.0)
-        self._attach_starts(starts)
+        self._attach_starts(pinned.selectExpr("explode(row_ids) AS idx", "part"), starts)
         self.given_codes = self._given_codes(codes) if count_vectors(codes) else []
 
     def encode(self, requests: Sequence[Encoding]) -> list[SegmentCode]:
@@ -160,11 +168,8 @@ class SegmentLayout(CellLayout):
         self._rows.unpersist()
         self._columns.release()
 
-    def _attach_starts(self, sources: Sequence[VectorSource]) -> None:
-        def ids_of(part: Part) -> Iterator[pa.RecordBatch]:
-            yield _index_records(part["part"], _block_of(part)[0].ids)
-
-        index = map_parts(side_by_side(rows=self._rows), ids_of, INDEX_SCHEMA)
+    def _attach_starts(self, index: DataFrame, sources: Sequence[VectorSource]) -> None:
+        """The JVM lists the `index` of rows, so that no task needs a second Python worker."""
         n_starts, entries = count_vectors(sources), _attached(index, sources).stored()
         entries.release()
         summary = summarize(entries, 1, n_starts, narrow=False)
@@ -177,7 +182,8 @@ class SegmentLayout(CellLayout):
 
     def _given_codes(self, sources: Sequence[VectorSource]) -> list[SegmentCode]:
         def ids_of(segment: Segment) -> Iterator[pa.RecordBatch]:
-            yield _index_records(segment.part["part"], segment.ids)
+            parts = np.full(len(segment.ids), segment.part["part"], np.int32)
+            yield pa.record_batch({"idx": segment.ids, "part": parts})
 
         def read(segment: Segment, letters: list[Arrays]) -> Arrays:
             return list(_by_id(letters))
@@ -255,20 +261,42 @@ def _block_of_row(n_blocks: int) -> str:
     return f"int(pmod(xxhash64(row_id), {n_blocks}))"
 
 
-def _pack_rows(batches: Batches) -> Batches:
-    """A partition's records as one block: rows by id, columns by hash, and repeats added up."""
-    if not (received := [batch for batch in batches if len(batch)]):
+def pack_rows(batches: Batches) -> Batches:
+    """A partition's records as one block: rows by id, columns by hash, and repeats added up.
+
+    Each column is let go as soon as it is used, since this is the most that a task ever holds.
+    """
+    pieces = defaultdict(list)
+    for batch in filter(len, batches):
+        for name in batch.schema.names:
+            pieces[name].append(np.array(batch[name]))
+    if not pieces:
         return
-    records = pa.Table.from_batches(received)
-    rows, row_ids = pd.factorize(records["row_id"].to_numpy(), sort=True)
-    columns, col_ids = pd.factorize(records["col_id"].to_numpy())
-    order, width = np.argsort(pd.util.hash_array(col_ids)), len(col_ids)
-    cells, places = np.unique(rows * width + np.argsort(order)[columns], return_inverse=True)
-    sizes, positions = np.bincount(cells // width), cells % width
-    values = np.bincount(places, records["value"].to_numpy())
-    arrays = row_ids, sizes.astype(np.int32), positions.astype(np.int32), values, col_ids[order]
-    packed = part_record(records["part"][0].as_py(), arrays)
-    yield packed.append_column("n_used", pa.array([width]))
+    cells, row_ids = _numbered(pieces.pop("row_id"), np.asarray)
+    positions, col_ids = _numbered(pieces.pop("col_id"), pd.util.hash_array)
+    cells *= len(col_ids)
+    cells += positions
+    del positions
+    values = np.concatenate(pieces.pop("value"))[np.argsort(cells)]
+    cells.sort()
+    is_first = np.append(True, cells[1:] != cells[:-1])
+    values = np.add.reduceat(values, np.flatnonzero(is_first))
+    cells = cells[is_first]
+    sizes = np.bincount(cells // len(col_ids)).astype(np.int32)
+    positions = (cells % len(col_ids)).astype(np.int32)
+    del cells
+    packed = pack_arrays([row_ids, sizes, positions, values, col_ids])
+    packed = packed.append_column("row_ids", matrix_to_lists(row_ids[None]))
+    yield packed.append_column("n_used", pa.array([len(col_ids)]))
+
+
+def _numbered(pieces: list[np.ndarray], key: Callable[[np.ndarray], np.ndarray]) -> Arrays:
+    """Each record's place among the distinct ids, and those by rising `key`. Empties `pieces`."""
+    places = np.concatenate(pieces)
+    pieces.clear()
+    places, ids = pd.factorize(places, size_hint=1)
+    order = np.argsort(key(ids))
+    return np.argsort(order)[places], ids[order]
 
 
 def _block_of(part: Part) -> tuple[Block, np.ndarray]:
@@ -293,10 +321,6 @@ def _to_segments(
     return (letter(sender, number, [*header, *own]) for number, own in enumerate(stretches))
 
 
-def _index_records(part: int, ids: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"idx": ids, "part": np.full(len(ids), part, np.int32)})
-
-
 def _attached(index: DataFrame, sources: Sequence[VectorSource]) -> Blocks:
     """Lines whose extras are the vectors' entries, and whose one value is their owner's number."""
     return Blocks.of_dense(attach(index.selectExpr("idx", "array(double(part)) vals"), sources), 1)

@@ -1,15 +1,20 @@
 """Fits of sparse matrices whose vectors over the columns stay on the cluster."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from sparseatoms import FitSettings, GivenVectors, learn_dictionary
 from sparseatoms.learning import prepare
+from sparseatoms.learning.by_segments import count_blocks, pack_rows
 from sparseatoms.learning.components import leading_components
 from sparseatoms.learning.layout import Encoding, Expansion, Pair
 from sparseatoms.plans import limits
+from sparseatoms.queries.factorizations import alternating_step
 from tests.support import frames
+from tests.support.answers import assert_right_answer
 from tests.support.dense_tables import Matrix
 
 # Neither axis of the matrices below is short under this limit, but their rows fit in blocks.
@@ -81,3 +86,30 @@ def test_atoms_by_segments_equal_brute_force(spark, configure):
     np.testing.assert_allclose(frames.as_matrix(learned.codes()), codes, atol=1e-9)
     residual = frames.as_matrix(learned.residual(), "row_id", "col_id")
     np.testing.assert_allclose(residual, dense - atoms.T @ codes, atol=1e-9)
+
+
+def test_a_step_of_given_atoms_needs_no_whole_vector(spark, configure, monkeypatch, odd_tables):
+    configure({limits.FETCHED_COLUMNS: 0})
+    monkeypatch.delattr(prepare, "RowLayout")
+    monkeypatch.delattr(prepare, "ColumnLayout")
+    assert_right_answer(alternating_step, alternating_step(spark, odd_tables), odd_tables)
+
+
+def test_more_records_make_more_blocks_and_not_larger_ones(spark, configure):
+    configure({limits.MODEL_VALUES: 1_000})
+    records = spark.range(100_000).selectExpr("id div 4 AS row_id")
+    assert count_blocks(records, 100_000, 4) >= 200
+    assert count_blocks(records.selectExpr("least(row_id, 24000) AS row_id"), 100_000, 4) is None
+
+
+def test_packing_a_block_takes_less_than_twice_the_memory_of_its_records():
+    numbers = np.random.default_rng(0).permutation(400_000)
+    records = pa.table({"row_id": numbers // 10, "col_id": numbers % 50_000, "value": numbers / 2})
+    tracemalloc.start()
+    try:
+        [block] = pack_rows(iter(records.to_batches(10_000)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (len(block["row_ids"][0]), block["n_used"][0].as_py()) == (40_000, 50_000)
+    assert peak < 2 * records.nbytes
