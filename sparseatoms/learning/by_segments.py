@@ -12,7 +12,8 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
+from functools import partial
 from itertools import product
 
 import numpy as np
@@ -25,7 +26,7 @@ from sparseatoms.learning.by_joins import CellLayout
 from sparseatoms.learning.by_rows import summarize
 from sparseatoms.learning.dense import STORED_SCHEMA, axis_records, stack, stored_records
 from sparseatoms.learning.layout import AXIS_SCHEMA, Centered, Encoding, Expansion, Pair
-from sparseatoms.learning.segments import Segment, SegmentCode, Segments, Sum
+from sparseatoms.learning.segments import Segment, SegmentCode, Segments, Sum, Term
 from sparseatoms.learning.starts import VectorSource, attach, count_vectors
 from sparseatoms.plans.arrow import Batches, map_batches, matrix_to_lists
 from sparseatoms.plans.blocks import (
@@ -58,18 +59,27 @@ BlockRecords = Callable[[int, Block, np.ndarray, np.ndarray, np.ndarray], Iterab
 
 @dataclass(frozen=True, eq=False)
 class SegmentVector:
-    """The centred starts times `on_starts`, plus S·`weights` - `offset`. `products` is its uᵀS."""
+    """The centred starts times `on_starts`, plus S·`weights` - `offset`. `products` is its uᵀS.
+
+    `overlaps` are its known dot products. A multiple keeps them, and a sum does not.
+    """
 
     on_starts: np.ndarray
     weights: Sum
     offset: float
     products: Sum
+    overlaps: dict[SegmentVector, float] = field(default_factory=dict)
 
     def __add__(self, other: SegmentVector) -> SegmentVector:
-        return SegmentVector(*(own + vars(other)[name] for name, own in vars(self).items()))
+        return SegmentVector(*(a + b for a, b in zip(self._recipe, other._recipe, strict=True)))
 
     def __mul__(self, factor: float) -> SegmentVector:
-        return SegmentVector(*(own * factor for own in vars(self).values()))
+        overlaps = {other: overlap * factor for other, overlap in self.overlaps.items()}
+        return SegmentVector(*(own * factor for own in self._recipe), overlaps)
+
+    @property
+    def _recipe(self) -> tuple[np.ndarray, Sum, float, Sum]:
+        return self.on_starts, self.weights, self.offset, self.products
 
 
 def count_blocks(records: DataFrame, n_records: int, n_vectors: int) -> int | None:
@@ -120,26 +130,32 @@ class SegmentLayout(CellLayout):
         self.given_codes = self._given_codes(codes) if count_vectors(codes) else []
 
     def encode(self, requests: Sequence[Encoding]) -> list[SegmentCode]:
-        overlaps = iter(self._dots([(u, each.atom) for each in requests for u, _ in each.removed]))
+        pairs = [(u, each.atom) for each in requests for u, _ in each.removed]
+        overlaps = _overlaps(pairs, self._dots)
         scores = [
             sum((Sum.of(z) * -next(overlaps) for _, z in each.removed), each.atom.products)
             for each in requests
         ]
-        return self._columns.select(scores, [each.wanted for each in requests])
+        others = [self._met_by_code(each.removed) for each in requests]
+        return self._columns.select(scores, [each.wanted for each in requests], others)
 
     def expand(self, requests: Sequence[Expansion]) -> list[Centered]:
-        pairs = [
-            (Sum.of(code), other)
-            for code, removed in requests
-            for other in [self._columns.means, *(Sum.of(z) for _, z in removed)]
-        ]
-        found, means, images = iter(self._columns.dots(pairs).tolist()), [], []
+        def measure(terms: Sequence[tuple[Term, Term]]) -> np.ndarray:
+            return self._columns.dots([(Sum.of(left), Sum.of(right)) for left, right in terms])
+
+        terms = [(other, z) for z, removed in requests for other in self._met_by_code(removed)]
+        found, means, images = _overlaps(terms, measure), [], []
         for code, removed in requests:
             means.append(next(found))
             image = SegmentVector(np.zeros(len(self.starts)), Sum.of(code), means[-1], Sum())
             images.append(sum((atom * -next(found) for atom, _ in removed), image))
-        images = self._with_products(images)
-        return _centered(images, means, self._dots([(image, image) for image in images]))
+        images = self._with_reserved_products(images)
+        earlier = {v: each.removed for v, each in zip(images, requests, strict=True)}
+        pairs = [(v, v) for v in images] + [(u, v) for v in images for u, _ in earlier[v]]
+        dots = self._dots(pairs, partial(self._store_products, images))
+        known = dict(zip(pairs, dots.tolist(), strict=True))
+        measured = [replace(v, overlaps={u: known[u, v] for u, _ in earlier[v]}) for v in images]
+        return _centered(measured, means, [known[v, v] for v in images])
 
     def gram(self, vectors: Sequence[SegmentVector]) -> np.ndarray:
         return self._dots(list(product(vectors, vectors))).reshape(len(vectors), len(vectors))
@@ -177,7 +193,8 @@ class SegmentLayout(CellLayout):
         self.n_rows, self._start_letters = int(summary.n_rows), _to_owners(entries)
         self._start_means, self._start_gram = summary.start_means, centered.T @ centered
         starts = [SegmentVector(unit, Sum(), 0.0, Sum()) for unit in np.eye(n_starts)]
-        starts = self._with_products(starts) if starts else []
+        if starts := self._with_reserved_products(starts):
+            self._store_products(starts, [])
         self.starts = _centered(starts, self._start_means, self._start_gram.diagonal())
 
     def _given_codes(self, sources: Sequence[VectorSource]) -> list[SegmentCode]:
@@ -189,21 +206,40 @@ class SegmentLayout(CellLayout):
             return list(_by_id(letters))
 
         letters = _to_owners(_attached(self._columns.transform([], ids_of, INDEX_SCHEMA), sources))
-        given = self._columns.receive(letters, count_vectors(sources), read)
-        norms = np.sqrt(self._columns.dots([(code, code) for code in given])).tolist()
+        given = self._columns.reserve(count_vectors(sources))
+        squares = self._columns.receive(letters, given, read, [(code, code) for code in given])
+        norms = np.sqrt(squares).tolist()
         return [SegmentCode(code, KEEP_ALL, norm) for code, norm in zip(given, norms, strict=True)]
 
-    def _dots(self, pairs: Sequence[tuple[SegmentVector, SegmentVector]]) -> np.ndarray:
-        """The dot product of each pair, which takes no pass over the matrix."""
+    def _met_by_code(self, removed: Sequence[Pair]) -> list[Term]:
+        """What `expand` multiplies a code with: the columns' means, and the removed codes."""
+        return [*self._columns.means.weights, *(z for _, z in removed)]
+
+    def _dots(
+        self,
+        pairs: Sequence[tuple[SegmentVector, SegmentVector]],
+        measure: Callable[[Sequence[tuple[Sum, Sum]]], np.ndarray] | None = None,
+    ) -> np.ndarray:
+        """The dot product of each pair, from some over the columns, which `measure` may take."""
+        measure = measure or self._columns.dots
         products = [start.vector.products for start in self.starts]
         of_starts = {u: sum(map(Sum.__mul__, products, u.on_starts), Sum()) for u, _ in pairs}
         terms = [(u.weights, v.products) for u, v in pairs]
         terms += [(of_starts[u], v.weights) for u, v in pairs]
         among_starts = [u.on_starts @ self._start_gram @ v.on_starts for u, v in pairs]
-        return self._columns.dots(terms).reshape(2, len(pairs)).sum(axis=0) + among_starts
+        return measure(terms).reshape(2, len(pairs)).sum(axis=0) + among_starts
 
-    def _with_products(self, vectors: Sequence[SegmentVector]) -> list[SegmentVector]:
-        """One pass over the matrix. What rounding has left of a vector's mean is taken out."""
+    def _with_reserved_products(self, vectors: Sequence[SegmentVector]) -> list[SegmentVector]:
+        products = self._columns.reserve(len(vectors))
+        return [replace(u, products=each) for u, each in zip(vectors, products, strict=True)]
+
+    def _store_products(
+        self, vectors: Sequence[SegmentVector], pairs: Sequence[tuple[Sum, Sum]]
+    ) -> np.ndarray:
+        """One pass over the matrix, which also gives the dot product of each pair.
+
+        What rounding has left of a vector's mean is taken out.
+        """
         n_segments = self._n_segments
 
         def multiply(number, block, col_ids, atoms, codes) -> Iterator[pa.RecordBatch]:
@@ -218,8 +254,7 @@ class SegmentLayout(CellLayout):
             ]
 
         letters = self._on_blocks(vectors, [], multiply, PART_SCHEMA)
-        products = self._columns.receive(letters, len(vectors), add_up)
-        return [replace(u, products=each) for u, each in zip(vectors, products, strict=True)]
+        return self._columns.receive(letters, [u.products for u in vectors], add_up, pairs)
 
     def _on_blocks(
         self,
@@ -342,6 +377,13 @@ def _by_id(letters: list[Arrays]) -> np.ndarray:
     return entries[np.argsort(ids)].T
 
 
+def _overlaps(pairs: Sequence[tuple], measure: Callable[[list], np.ndarray]) -> Iterator[float]:
+    """The dot product of each pair. It is measured unless the second of the two knows it."""
+    measured = iter(measure([(other, own) for other, own in pairs if other not in own.overlaps]))
+    for other, own in pairs:
+        yield float(own.overlaps[other] if other in own.overlaps else next(measured))
+
+
 def _centered(
     vectors: Sequence[SegmentVector], means: Iterable[float], squares: Iterable[float]
 ) -> list[Centered]:

@@ -3,6 +3,9 @@
 Only products with the matrix are stored. Every other vector is a recipe, from which each task
 works out the entries of its own segment. Columns go to segments by a hash of their id, so that a
 segment is a random sample of them, as a `Band` needs it.
+
+Every task sends Spark's driver some kilobytes of metrics, however small its result. So the passes
+that select or store a vector also take its dot products, which then need no tasks of their own.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from sparseatoms.learning.dense import dot, stack
-from sparseatoms.plans.arrow import Batches
+from sparseatoms.plans.arrow import Batches, lists_to_matrix, matrix_to_lists
 from sparseatoms.plans.bands import Band, as_bands, band_size
 from sparseatoms.plans.blocks import Arrays, Merge, add_arrays, merge_partials
 from sparseatoms.plans.limits import SELECTION_VALUES
@@ -66,11 +69,15 @@ class Sum:
 
 @dataclass(frozen=True, eq=False)
 class SegmentCode:
-    """The `scores` as far as the cutoff keeps them."""
+    """The `scores` as far as the cutoff keeps them. `overlaps` are its known dot products."""
 
     scores: Sum
     cutoff: Cutoff
     norm: float
+    overlaps: dict[Term, float] = field(default_factory=dict)
+
+
+Term = Stored | SegmentCode
 
 
 class Segment:
@@ -89,11 +96,19 @@ class Segment:
         terms = (weight * self._term(term) for term, weight in vector.weights.items())
         return sum(terms, np.zeros(len(self.ids)))
 
-    def band(self, vector: Sum, share: float) -> Band:
-        """An entry's load is its square."""
+    def dots(self, pairs: Sequence[tuple[Sum, Sum]]) -> np.ndarray:
+        values = {vector: self.values(vector) for vector in dict.fromkeys(chain(*pairs))}
+        return np.array([dot(values[left], values[right]) for left, right in pairs])
+
+    def band(self, vector: Sum, share: float, others: Sequence[Term]) -> Band:
+        """An entry's load is its square, and its products with the entries of the `others`."""
         scores = self.values(vector)
-        loads = np.square(scores)[:, None]
-        return Band.of(self.ids, scores, share, lambda at: loads[at].sum(axis=0), loads.__getitem__)
+        factors = [scores, *map(self._term, others)]
+
+        def loads(at: np.ndarray) -> np.ndarray:
+            return (np.array([factor[at] for factor in factors]) * scores[at]).T
+
+        return Band.of(self.ids, scores, share, lambda at: loads(at).sum(axis=0), loads)
 
     def _term(self, term: Stored | SegmentCode) -> np.ndarray:
         if isinstance(term, Stored):
@@ -123,7 +138,8 @@ class Segments:
         self._handles: weakref.WeakSet[Stored] = weakref.WeakSet()
         self._numbers = count()
         columns = map_parts(side_by_side(letters=delivered(letters, n_segments)), gather)
-        [self.means] = self._store("columns", columns, 1)
+        [self.means] = self._handles_of("columns", 1)
+        self._store("columns", columns)
 
     def transform(
         self,
@@ -147,31 +163,52 @@ class Segments:
 
         return self.transform(vectors, emit)
 
+    def reserve(self, n_vectors: int) -> list[Sum]:
+        """New vectors, which have no entries until they are given to `receive` together."""
+        return self._handles_of(f"vectors_{next(self._numbers)}", n_vectors)
+
     def receive(
-        self, letters: DataFrame, n_vectors: int, read: Callable[[Segment, list[Arrays]], Arrays]
-    ) -> list[Sum]:
-        """Store the vectors that `read` makes of each segment's letters."""
+        self,
+        letters: DataFrame,
+        reserved: Sequence[Sum],
+        read: Callable[[Segment, list[Arrays]], Arrays],
+        pairs: Sequence[tuple[Sum, Sum]],
+    ) -> np.ndarray:
+        """Store what `read` makes of each segment's letters as the `reserved` vectors.
+
+        The same pass takes the `dots` of the pairs, which may be made of those vectors too.
+        """
+        [name] = {term.table for vector in reserved for term in vector.weights}
 
-        def emit(segment: Segment) -> Iterator[pa.RecordBatch]:
-            yield part_record(segment.part["part"], read(segment, segment.part["letters"]))
+        def emit(part: Part) -> Iterator[pa.RecordBatch]:
+            vectors = read(Segment(part), part["letters"])
+            dots = matrix_to_lists(Segment(part | {name: vectors}).dots(pairs)[None])
+            yield part_record(part["part"], vectors).append_column("dots", dots)
 
-        table = self.transform([], emit, letters=delivered(letters, self._n_segments))
-        return self._store(f"vectors_{next(self._numbers)}", table, n_vectors)
+        tables = self._tables_of(chain(*pairs), except_for=name)
+        parts = side_by_side(**tables, letters=delivered(letters, self._n_segments))
+        stored = self._store(name, map_parts(parts, emit, f"{PART_SCHEMA}, dots array<double>"))
+        if not pairs:
+            return np.zeros(0)
+        return lists_to_matrix(stored.select("dots").toArrow()["dots"], len(pairs)).sum(axis=0)
 
     def dots(self, pairs: Sequence[tuple[Sum, Sum]]) -> np.ndarray:
         """The dot product of each pair, in one pass."""
-        vectors = list(dict.fromkeys(chain(*pairs)))
-
-        def measure(segment: Segment) -> Arrays:
-            values = {vector: segment.values(vector) for vector in vectors}
-            return [np.array([dot(values[left], values[right]) for left, right in pairs])]
-
         zero = np.zeros(len(pairs))
-        return self._aggregate(vectors, [zero], measure)[0] if pairs else zero
+        if not pairs:
+            return zero
+        return self._aggregate(chain(*pairs), [zero], lambda segment: [segment.dots(pairs)])[0]
+
+    def select(
+        self, scores: Sequence[Sum], wanted: Sequence[Wanted], others: Sequence[Sequence[Term]]
+    ) -> list[SegmentCode]:
+        """The largest entries of each vector: by bands, and if one misses, from a table.
 
-    def select(self, scores: Sequence[Sum], wanted: Sequence[Wanted]) -> list[SegmentCode]:
-        """The largest entries of each vector: by bands, and if one misses, from a table."""
-        found = self._select_by_bands(scores, wanted) or self._select_from_table(scores, wanted)
+        The bands also add up each code's overlaps with its `others`.
+        """
+        if codes := self._select_by_bands(scores, wanted, others):
+            return codes
+        found = self._select_from_table(scores, wanted)
         return [SegmentCode(each, *selected) for each, selected in zip(scores, found, strict=True)]
 
     @cached_property
@@ -183,24 +220,36 @@ class Segments:
         for table in self._tables.values():
             table.unpersist()
 
-    def _select_by_bands(self, scores: Sequence[Sum], wanted: Sequence[Wanted]) -> list[Selection]:
+    def _select_by_bands(
+        self, scores: Sequence[Sum], wanted: Sequence[Wanted], others: Sequence[Sequence[Term]]
+    ) -> list[SegmentCode]:
+        """The bands are merged on the cluster, and only the ties of each cutoff are fetched."""
         shares = [each.r / self.length for each in wanted]
         n_entries = sum(band_size(self.length, share) for share in shares)
         if n_entries > SELECTION_VALUES.of(self._spark):
             return []
 
         def measure(segment: Segment) -> Arrays:
-            return list(chain(*map(segment.band, scores, shares)))
+            return list(chain(*map(segment.band, scores, shares, others)))
 
         def merge(left: Arrays, right: Arrays) -> Arrays:
             return list(chain(*map(Band.merged, as_bands(left), as_bands(right), shares)))
 
-        zero = list(Band.empty(1)) * len(scores)
-        bands = as_bands(self._aggregate(scores, zero, measure, merge, 3 * n_entries))
-        selected = list(map(Band.selected, bands, wanted))
+        def finish(whole: Arrays) -> Arrays:
+            return list(chain(*map(Band.narrowed, as_bands(whole), wanted)))
+
+        loads = [1 + len(each) for each in others]
+        zero, n_values = list(chain(*map(Band.empty, loads))), n_entries * (max(loads) + 2)
+        whole = self._aggregate(scores, zero, measure, merge, n_values, finish, fetch_one=True)
+        selected = list(map(Band.selected, as_bands(whole), wanted))
         if not all(selected):
             return []
-        return [Selection(cutoff, math.sqrt(total[0])) for cutoff, total in selected]
+        return [
+            SegmentCode(each, cutoff, math.sqrt(squares), dict(zip(terms, overlaps, strict=True)))
+            for each, terms, (cutoff, (squares, *overlaps)) in zip(
+                scores, others, selected, strict=True
+            )
+        ]
 
     def _select_from_table(
         self, scores: Sequence[Sum], wanted: Sequence[Wanted]
@@ -220,26 +269,34 @@ class Segments:
         measure: Callable[[Segment], Arrays],
         merge: Merge = add_arrays,
         n_values: int | None = None,
+        finish: Callable[[Arrays], Arrays] = list,
+        fetch_one: bool = False,
     ) -> Arrays:
         def partials(batches: Batches) -> Iterator[Arrays]:
             return (measure(Segment(part)) for part in read_parts(batches))
 
         parts = side_by_side(**self._tables_of(vectors))
-        return merge_partials(parts, self._n_segments, partials, zero, merge, n_values)
+        return merge_partials(
+            parts, self._n_segments, partials, zero, merge, n_values, finish, fetch_one
+        )
+
+    def _handles_of(self, name: str, n_vectors: int) -> list[Sum]:
+        handles = [Stored(name, place) for place in range(n_vectors)]
+        self._handles.update(handles)
+        return list(map(Sum.of, handles))
 
-    def _store(self, name: str, table: DataFrame, n_vectors: int) -> list[Sum]:
+    def _store(self, name: str, table: DataFrame) -> DataFrame:
         pinned = pin(table)
         for unused in self._tables.keys() - {handle.table for handle in self._handles}:
             self._tables.pop(unused).unpersist()
         self._tables[name] = placed(pinned, self._n_segments).persist()
-        handles = [Stored(name, place) for place in range(n_vectors)]
-        self._handles.update(handles)
-        return list(map(Sum.of, handles))
+        return pinned
 
-    def _tables_of(self, vectors: Iterable[Sum]) -> dict[str, DataFrame]:
+    def _tables_of(self, vectors: Iterable[Sum], except_for: str = "") -> dict[str, DataFrame]:
         terms, pending = {}, [self.means, *vectors]
         while pending:
             new = [term for term in pending.pop().weights if term not in terms]
             terms |= dict.fromkeys(new)
             pending += (term.scores for term in new if isinstance(term, SegmentCode))
-        return {term.table: self._tables[term.table] for term in terms if isinstance(term, Stored)}
+        names = (term.table for term in terms if isinstance(term, Stored))
+        return {name: self._tables[name] for name in names if name != except_for}

@@ -254,11 +254,13 @@ def merge_partials(
     merge: Merge = add_arrays,
     n_values: int | None = None,
     finish: Callable[[Arrays], Arrays] = list,
+    fetch_one: bool = False,
 ) -> Arrays:
     """Merge the partial results of a table's rows, first within tasks and then in a tree.
 
     `n_values` is the most numbers that a result can have, if that is more than `zero` has. If the
     tree ends in one task, `finish` may drop from its result what only further merges would need.
+    With `fetch_one` it always ends there, however small the partial results are.
     """
 
     def merging(rows: DataFrame, read: Callable[[Batches], Iterator[Arrays]]) -> DataFrame:
@@ -280,7 +282,7 @@ def merge_partials(
         partials, n_partials, _ = pin_counted(partials)
     n_values = n_values or max(sum(np.size(array) for array in zero), 1)
     fan_in = np.clip(MAX_MERGED_VALUES // n_values, 2, MAX_FAN_IN)
-    n_fetched = np.clip(MAX_FETCHED_VALUES // n_values, 1, MAX_FAN_IN)
+    n_fetched = 1 if fetch_one else np.clip(MAX_FETCHED_VALUES // n_values, 1, MAX_FAN_IN)
     while n_partials > n_fetched:
         n_partials = math.ceil(n_partials / fan_in)
         partials = merging(partials.repartition(n_partials), unpacked)

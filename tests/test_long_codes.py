@@ -6,7 +6,11 @@ import pytest
 
 from sparseatoms import FitSettings, learn_dictionary
 from sparseatoms.jobs.suggestions import suggest_columns
+from sparseatoms.learning.dictionary import Dictionary
+from sparseatoms.learning.fit import begin_fit, learn_atom, rank1_step
 from sparseatoms.learning.given import refine_atoms
+from sparseatoms.learning.prepare import prepare_cells
+from sparseatoms.learning.starts import HashedStarts
 from tests.support import frames, model
 from tests.support.losses import losing_executors
 
@@ -87,3 +91,24 @@ def test_a_saved_factorization_fetches_no_scores_of_all_columns(spark, fetched,
     saved = learned.save(str(tmp_path))
     assert sum(fetched) < SCORE_BYTES
     assert_first_atom(saved["atoms"], saved["codes"], records, N_ROWS)
+
+
+def test_a_step_of_a_later_atom_fetches_a_few_numbers_twice(spark, fetched):
+    records = random_records(N_ROWS)
+    with prepare_cells(spark.createDataFrame(records), [HashedStarts(42, [0, 1])]) as matrix:
+        first = learn_atom(matrix, TWO_STEPS, matrix.starts[0])
+        fits = rank1_step(matrix, [begin_fit(matrix, TWO_STEPS, matrix.starts[1], first.residual)])
+        fetched.clear()
+        learned = Dictionary(matrix, rank1_step(matrix, fits))
+    assert sum(fetched) < 2_000 + 50 * spark.sparkContext.defaultParallelism
+    assert len(fetched) == 2
+
+    rows, columns, values = (column.to_numpy() for column in records.columns)
+    first_u, first_z = two_steps(records, model.hashed_draws(42, 0, range(N_ROWS)))
+    u = model.normalized(model.hashed_draws(42, 1, range(N_ROWS)))
+    for _ in range(2):
+        z = np.bincount(columns, u[rows] * values) - (u @ first_u) * first_z
+        z[np.argsort(-z, kind="stable")[N_COLS // 8 :]] = 0
+        u = model.normalized(np.bincount(rows, z[columns] * values) - (z @ first_z) * first_u)
+    np.testing.assert_allclose(frames.as_matrix(learned.atoms()), [u], atol=1e-9)
+    np.testing.assert_allclose(frames.as_matrix(learned.codes()), [z], atol=1e-9)
